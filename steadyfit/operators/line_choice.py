@@ -1,0 +1,131 @@
+"""Choices among a group's given lines that a plain score does not settle.
+
+Lines have a `model_id`, and ties go to the lowest.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from steadyfit.functions.lines import residual
+from steadyfit.kernels.losses import best_lines_around, nearest_lines
+from steadyfit.operators.groups import Groups, by_size, lowest, unite
+from steadyfit.operators.lookup import Lookup, lookup_join
+from steadyfit.operators.ordered import (
+    exact_median,
+    group_sum,
+    running_sum,
+    with_position,
+    with_totals,
+)
+from steadyfit.operators.scoring import score_lines, score_models
+from steadyfit.operators.tiles import block_rows, map_packed, pack_tiles
+from steadyfit.settings import CUTOFF, SCORE_DECIMALS
+from steadyfit.sources.workspace import materialize, materialize_and_measure
+
+
+def assign_nearest(groups: Groups, lines: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """Per `point_id`: `n_near` lines lie within the cutoff; `model_id` and `residual` name one."""
+    schema = "point_id BIGINT, n_near BIGINT, model_id BIGINT, residual DOUBLE"
+    tiles = pack_tiles(groups, lines, "left")
+    nearest = map_packed(tiles, groups.keys, partial(nearest_lines, cutoff=cutoff), schema)
+    if groups.is_large:
+        nearest = nearest.withColumnRenamed("n_near", "n_in_chunk")
+        point = [*groups.keys, "point_id"]
+        nearest = lowest(nearest, point, "residual", "model_id", n_near="sum(n_in_chunk)")
+    chosen = (f"if(n_near > 0, {name}, NULL) AS {name}" for name in ("model_id", "residual"))
+    return nearest.selectExpr("point_id", *groups.keys, "n_near", *chosen)
+
+
+def least_median_line(groups: Groups, lines: DataFrame, favourites: DataFrame) -> DataFrame:
+    """Per large group, the `model_id` with the least lower `median` residual, after rounding.
+
+    Only a favourite's median is computed. Another line matches or beats it exactly if half the
+    points lie within that distance, which tiles can count. The one that beats it most clearly
+    becomes the next favourite, until none does.
+    """
+    keys, step = groups.keys, f"0.5e-{SCORE_DECIMALS}"
+    settled = []
+    while True:
+        contested = groups.holding(groups.attach(favourites.select(*keys, "a", "b")))
+        medians = exact_median(contested, residual(), lower=True)
+        medians = Lookup(medians.withColumn("median", F.round("median", SCORE_DECIMALS)), keys)
+        bounds = (f"round(median {sign} {step}, {SCORE_DECIMALS + 1})" for sign in "-+")
+        tests = "stack(2, true, {}, false, {}) AS (beats, cutoff)".format(*bounds)
+        rivals = medians.join(lines).selectExpr(*lines.columns, "median", tests)
+        points = groups.holding(contested.rows.drop("a", "b"))
+        counted = score_models(points, rivals, measures=["n_inliers"])
+        passed = counted.filter("2 * n_inliers >= n_usable")
+        # The favourite matches itself even where its median is too large to be bracketed.
+        itself = medians.join(favourites).selectExpr("*", "false AS beats")
+        order = F.expr("if(beats, -n_inliers, 0)"), "model_id"
+        leaders = lowest(passed.unionByName(itself, allowMissingColumns=True), keys, *order)
+        leaders, open_groups = materialize_and_measure(leaders, F.expr("count_if(beats) AS n"))
+        settled.append(leaders.filter("NOT beats").select(*keys, "model_id", "median"))
+        if not open_groups["n"]:
+            return unite(settled)
+        favourites = leaders.filter("beats").select(lines.columns)
+
+
+def best_split(
+    groups: Groups, lines: DataFrame, order: Sequence[str], cutoff: float = CUTOFF
+) -> DataFrame:
+    """The cut of each group's ordered points into two runs that leaves the fewest outliers.
+
+    Each run takes its own best line. The result has `n_before`, the first order column at the
+    start of the second run, `model_before`, `model_after`, `n_outliers` and `n_outliers_unsplit`.
+    """
+    keys, mark = groups.keys, order[0]
+    points = with_position(groups, order).select(*keys, "position", mark, "x", "y")
+    schema = (
+        f"position BIGINT, {mark} {dict(points.dtypes)[mark]}, outliers_before BIGINT,"
+        " model_before BIGINT, outliers_after BIGINT, model_after BIGINT"
+    )
+
+    def sweep(runs: Groups, run_lines: DataFrame) -> DataFrame:
+        kernel = partial(best_lines_around, cutoff=cutoff)
+        cuts = map_packed(pack_tiles(runs, run_lines), runs.keys, kernel, schema)
+        return _merge_chunks(cuts, [*runs.keys, "position", mark]) if runs.is_large else cuts
+
+    if groups.is_large:
+        run = [*keys, "run_no"]
+        points = materialize(points.selectExpr("*", f"position div {block_rows(points)} AS run_no"))
+        lines = materialize(_with_outliers_elsewhere(points, lines, keys, cutoff))
+        cuts = by_size(points, run, lambda runs: sweep(runs, runs.share_of(lines)), partners=lines)
+    else:
+        cuts = sweep(groups.holding(points), lines.selectExpr("*", "0L AS before", "0L AS after"))
+    cuts = cuts.selectExpr(
+        *keys,
+        "position AS n_before",
+        mark,
+        "model_before",
+        "model_after",
+        "outliers_before + outliers_after AS n_outliers",
+    )
+    uncut = "min(n_outliers) FILTER (WHERE n_before = 0)"
+    preference = F.expr("n_before = 0"), "n_outliers", "n_before"
+    return lowest(cuts, keys, *preference, n_outliers_unsplit=uncut).filter("n_before > 0")
+
+
+def _with_outliers_elsewhere(
+    points: DataFrame, lines: DataFrame, keys: list[str], cutoff: float
+) -> DataFrame:
+    """Each line once per run of its group, with its outliers in the runs `before` and `after`."""
+    run = [*keys, "run_no"]
+    per_run = lookup_join(points.select(run).distinct(), lines, keys)
+    counted = score_lines(points.select(*run, "x", "y"), per_run, run, cutoff)
+    counted = materialize(counted.selectExpr(*per_run.columns, "n_rows - n_inliers AS within"))
+    totals = {"through": running_sum(F.col("within")), "overall": group_sum(F.col("within"))}
+    summed = by_size(counted, [*keys, "model_id"], partial(with_totals, order=["run_no"], **totals))
+    return summed.selectExpr(*per_run.columns, "through - within before", "overall - through after")
+
+
+def _merge_chunks(cuts: DataFrame, position: list[str]) -> DataFrame:
+    """Each position's best lines over all chunks of lines."""
+    merged = []
+    for side in ("before", "after"):
+        count, line = f"outliers_{side}", f"model_{side}"
+        merged += [f"min({count}) AS {count}", f"min_by({line}, struct({count}, {line})) AS {line}"]
+    return cuts.groupBy(position).agg(*map(F.expr, merged))
