@@ -1,0 +1,23 @@
+"""Scatter plots reduced to a grid of counts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def extents(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`x_min`, `x_max`, `y_min` and `y_max` of each group of finite points."""
+    ends = (f"{end}({axis}) AS {axis}_{end}" for axis in "xy" for end in ("min", "max"))
+    return points.groupBy(*keys).agg(*map(F.expr, ends))
+
+
+def grid_cells(n_cells: int) -> list[Column]:
+    """A point's `x_cell` and `y_cell`, given its group's extents cut into `n_cells` each way."""
+
+    def cell(axis: str) -> Column:
+        share = f"try_divide({axis} - {axis}_min, {axis}_max - {axis}_min)"
+        index = f"least(coalesce(floor({share} * {n_cells}), 0), {n_cells - 1})"
+        return F.expr(f"int({index}) AS {axis}_cell")
+
+    return [cell("x"), cell("y")]

@@ -64,14 +64,15 @@ class Groups:
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
         return pinned.attach(pinned.rows.groupBy(self.keys).agg(*named))
 
-    def collapsed(self) -> "Groups":
-        """Large groups with identical rows merged into one that counts its `copies`.
+    def counted_rows(self) -> DataFrame:
+        """The different rows, each with its number of `copies`."""
+        if "copies" in self.rows.columns:
+            return self.rows
+        return self.rows.groupBy(self.rows.columns).agg(F.expr("count(*) AS copies"))
 
-        No hash can spread identical rows, so this comes before any split by hash.
-        """
-        if not self.is_large or "copies" in self.rows.columns:
-            return self
-        return self.holding(self.rows.groupBy(self.rows.columns).agg(F.expr("count(*) AS copies")))
+    def collapsed(self) -> "Groups":
+        """Large groups as `counted_rows`: no hash spreads identical rows, so this comes first."""
+        return self.holding(self.counted_rows()) if self.is_large else self
 
     def pinned(self) -> "Groups":
         """The groups, ready to be read repeatedly. Small ones already sit in their shuffle files."""

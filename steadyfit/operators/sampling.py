@@ -34,50 +34,46 @@ def shuffled_samples(
 ) -> DataFrame:
     """For each seed, up to `size` rows of each group in random order, as `side` and `slot`.
 
-    Every row draws a ticket and the lowest tickets win. In a large group, rows whose ticket is
-    far too high to win are dropped where they lie, so only about `size` rows are shuffled; its
-    `population` is returned too. Each of the `strata` of a group is sampled separately.
+    Every row draws an exponential ticket, and the lowest tickets win. Copies of a row draw theirs
+    in rising order, gap by gap (Renyi's representation), so those that cannot win are never made.
+    A smaller sample is the start of a larger one. Any `strata` of a group are sampled separately,
+    and their rows say from what `population`.
     """
     keys = [*groups.keys, *strata]
-    identity = [*groups.keys, *groups.fields]
-    tickets = [uniform(seed, "ticket", *identity, "copy_no") for seed in seeds]
-    rows = groups.collapsed().rows.withColumn("size", F.lit(size).cast("bigint"))
+    identity = [*groups.keys, *sorted(groups.fields)]
+    gaps = [
+        -F.ln(uniform(seed, "ticket", *identity, "copy_no")) / F.expr("copies - copy_no")
+        for seed in seeds
+    ]
+    rows = groups.counted_rows().withColumn("size", F.lit(size).cast("bigint"))
+    n_tickets = "least(copies, size)"
     if groups.is_large:
-        populations = rows.groupBy(keys).agg(F.expr("sum(copies) AS population"))
-        scales = F.array(*(_ticket_scale(seed, identity) for seed in seeds))
-        drawn = (
-            lookup_join(rows, populations, keys)
-            .withColumn("scales", F.when(F.expr("copies > size"), scales))
-            .withColumn("copy_no", F.expr("explode(sequence(1L, least(copies, size)))"))
-            .select("*", F.posexplode(F.array(*tickets)).alias("side", "ticket"))
-            .withColumn("ticket", F.expr("ticket * coalesce(scales[side], 1)"))
-            .filter("ticket * population < size + 8 * sqrt(size) + 40")
-            .drop("scales", "copies")
-            .repartition(groups.n_tasks, *groups.keys)
-        )
-    else:
-        copy_no = F.row_number().over(Window.partitionBy(*identity).orderBy(*groups.keys))
-        drawn = rows.withColumn("copy_no", copy_no.cast("bigint")).select(
-            "*", F.posexplode(F.array(*tickets)).alias("side", "ticket")
-        )
-    by_ticket = Window.partitionBy(*keys, "side").orderBy("ticket", *groups.fields)
+        rows = _contenders(rows, keys, gaps).repartition(groups.n_tasks, *groups.keys)
+        n_tickets = f"least({n_tickets}, ceil({_ample('copies * share')}))"
+    by_copy = Window.partitionBy(*identity).orderBy("copy_no").rowsBetween(Window.unboundedPreceding, 0)
+    tickets = F.array(*(F.sum(gap).over(by_copy) for gap in gaps))
+    by_ticket = Window.partitionBy(*keys, "side").orderBy("ticket", *identity)
     return (
-        drawn.withColumn("slot", F.row_number().over(by_ticket).cast("bigint"))
+        rows.selectExpr("*", f"explode(sequence(0L, {n_tickets} - 1)) AS copy_no")
+        .withColumn("tickets", tickets)
+        .selectExpr("*", "posexplode(tickets) AS (side, ticket)")
+        .withColumn("slot", F.row_number().over(by_ticket).cast("bigint"))
         .filter("slot <= size")
-        .drop("size", "copy_no", "ticket")
+        .select(*identity, "side", "slot", *(["population"] if strata else []))
     )
 
 
-def _ticket_scale(seed: int, identity: Sequence[str]) -> Column:
-    """The lowest ticket that cannot win among more than `size` copies of a row.
-
-    Only the copies below it need to exist, and their tickets are uniform up to it. It is drawn as
-    a sum of exponential gaps (Renyi's representation of order statistics).
-    """
-    row_hash = uniform(seed, "gaps", *identity)
+def _contenders(rows: DataFrame, keys: list[str], gaps: list[Column]) -> DataFrame:
+    """The rows whose first ticket is within the `share` that can win, found without a shuffle."""
+    populations = rows.groupBy(keys).agg(F.expr("sum(copies) AS population"))
+    return (
+        lookup_join(rows, populations, keys)
+        .selectExpr("*", f"{_ample('size')} / population AS share", "0L AS copy_no")
+        .filter(-F.expm1(-F.array_min(F.array(*gaps))) <= F.col("share"))
+        .drop("copy_no")
+    )
 
-    def add_gap(total: Column, i: Column) -> Column:
-        chance = (F.shiftrightunsigned(F.xxhash64(row_hash, i), 12) + 0.5) / 2.0**52
-        return total - F.ln(chance) / (F.col("copies") - i)
 
-    return -F.expm1(-F.aggregate(F.expr("sequence(0L, size)"), F.lit(0.0), add_gap))
+def _ample(expected: str) -> str:
+    """SQL for a count so far above the expected one that chance does not bridge the gap."""
+    return f"({expected} + 8 * sqrt({expected}) + 40)"

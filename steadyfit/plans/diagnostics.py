@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions import lines
 from steadyfit.functions.numeric import all_finite, finite_or_null, snap_to_zero
+from steadyfit.operators.density import extents, grid_cells
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.line_fit import with_segment
 from steadyfit.operators.lookup import lookup_join
@@ -104,19 +105,12 @@ def scatter_density_grid(
     spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, n_cells: int = 32
 ) -> DataFrame:
     """Reduce each set's scatter plot to a grid of counts, so that sets of any size can be drawn."""
-
-    def cell(axis: str) -> Column:
-        share = f"try_divide({axis} - {axis}_min, {axis}_max - {axis}_min)"
-        index = f"least(coalesce(floor({share} * {n_cells}), 0), {n_cells - 1})"
-        return F.expr(f"int({index}) AS {axis}_cell")
-
     points = usable_points(spark, data_dir)
-    extremes = (F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in "xy" for end in ("min", "max"))
-    frames = points.groupBy("set_id").agg(*extremes).join(lines_in_use(spark, data_dir), SET, "left")
+    frames = extents(points, SET).join(lines_in_use(spark, data_dir), SET, "left")
     n_inliers = F.sum((lines.residual() < cutoff).cast("int")).alias("n_inliers")
     return (
         lookup_join(points, frames, SET)
-        .groupBy("set_id", cell("x"), cell("y"))
+        .groupBy("set_id", *grid_cells(n_cells))
         .agg(F.expr("count(*) AS n_points"), n_inliers)
     )
 

@@ -1,6 +1,7 @@
 """The Spark session, and the data that every job is tested on."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -52,11 +53,15 @@ def awkward(spark, awkward_dir) -> Tables:
 
 
 @pytest.fixture
-def tables(request, spark, awkward_dir):
+def sample_tables(spark) -> Callable[[str], Tables]:
+    return lambda name: Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture
+def tables(request, spark, awkward, sample_tables):
     name, *limits = request.param.split(":")
-    folder = awkward_dir if name == "awkward" else Path(os.environ["TEST_DATA_DIR"]) / name
     with session_settings(spark, dict(zip([GROUP_ROWS_KEY, BROADCAST_BYTES_KEY], limits))):
-        yield Tables(spark, folder)
+        yield awkward if name == "awkward" else sample_tables(name)
     spark.catalog.clearCache()
 
 

@@ -1,8 +1,10 @@
 """Helpers for running jobs and comparing their results."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from steadyfit.plain_sql import plain_sql
+from steadyfit.sources.commits import CommitFolder
 from steadyfit.sources.tables import SCHEMAS
 
 
@@ -63,11 +66,36 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stop_before_write(table: str | None, after: int = 0) -> Iterator[None]:
+    """Let `after` writes to the table of that name finish, and crash at the next."""
+    commit, writes = CommitFolder.commit, count()
+
+    def crash_or_commit(folder, *args, **options):
+        if folder.path.endswith(f"/{table}") and next(writes) >= after:
+            raise Stopped
+        return commit(folder, *args, **options)
+
+    with patch.object(CommitFolder, "commit", crash_or_commit):
+        yield
+
+
 def frame_of(spark: SparkSession, **columns) -> DataFrame:
     """A DataFrame of the given columns, in which NaN and null stay apart."""
     return spark.createDataFrame(pa.table(columns))
 
 
+def points_frame(spark: SparkSession, points: Iterable[tuple]) -> DataFrame:
+    """Pairs of x and y as the points of set 0."""
+    schema = pa.schema({"set_id": pa.int64(), "x": pa.float64(), "y": pa.float64()})
+    rows = [{"set_id": 0, "x": x, "y": y} for x, y in points]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in the sixth decimal."""
     assert actual.schema.names == expected.schema.names
