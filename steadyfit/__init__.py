@@ -1,8 +1,9 @@
 """Fit lines and other shapes to points that contain outliers, on Spark."""
 
-from steadyfit.api import fit_file, fit_samples, generate_samples, load_points
+from steadyfit.api import draw_chart, fit_file, fit_samples, generate_samples, load_points
 from steadyfit.kernels.shapes import CIRCLE, FREE_LINE, LINE, PARABOLA, PLANE
-from steadyfit.operators.consensus import Search, best_models, first_best_draw, improvements
+from steadyfit.operators.consensus import best_models, first_best_draw, improvements
+from steadyfit.operators.draws import Search
 from steadyfit.operators.line_fit import FitRules, as_points, fit_line
 from steadyfit.operators.scoring import score_lines
 from steadyfit.session import build_session
@@ -18,6 +19,7 @@ __all__ = [
     "as_points",
     "best_models",
     "build_session",
+    "draw_chart",
     "first_best_draw",
     "fit_file",
     "fit_line",

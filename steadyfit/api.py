@@ -6,9 +6,13 @@ from typing import TypedDict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from steadyfit.operators.consensus import Search, first_best_draw
-from steadyfit.operators.groups import WHOLE_TABLE, as_one_group
+from steadyfit.functions.numeric import all_finite
+from steadyfit.operators.charts import draw_charts
+from steadyfit.operators.consensus import first_best_draw
+from steadyfit.operators.draws import Search
+from steadyfit.operators.groups import WHOLE_TABLE, as_one_group, by_size
 from steadyfit.operators.line_fit import as_points, draw_pairs, fit_line
 from steadyfit.operators.synthetic import SPEC_DEFAULTS, check_specs, generate_points, with_slope
 from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, SEED, check_fit_settings
@@ -98,5 +102,14 @@ def generate_samples(
     return points, Line(a=spec.a, b=spec.b)
 
 
+def draw_chart(points: DataFrame, line: Line) -> str | None:
+    """An SVG picture of the line over any number of points, or None if none of them is usable."""
+    usable = as_one_group(as_points(points).filter(all_finite("x", "y")))
+    lines = as_one_group(points.sparkSession.range(1))
+    lines = lines.withColumns({name: F.lit(float(line[name])) for name in ("a", "b")})
+    chart = by_size(usable, WHOLE_TABLE, lambda groups: draw_charts(groups, lines)).first()
+    return chart.svg if chart else None
+
+
 def _nested(best: Row | None) -> Fit | None:
     return Fit(model=Line(a=best.a, b=best.b), score=best.total_score) if best else None

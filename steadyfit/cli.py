@@ -4,13 +4,14 @@ import argparse
 import inspect
 import time
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from steadyfit import api
 from steadyfit.catalog import all_jobs
+from steadyfit.operators.line_fit import fit_with_segment
 from steadyfit.operators.synthetic import SPEC_DEFAULTS
-from steadyfit.plans.table_fits import fit_with_segment
 from steadyfit.session import build_session
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
 from steadyfit.sources.commits import publish
@@ -37,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--cutoff", type=float, default=CUTOFF, help="cap on one point's loss")
     fit.add_argument("--seed", type=int, default=SEED)
     fit.add_argument("--show-pairs", action="store_true", help="print the first pairs drawn")
+    fit.add_argument("--plot", type=Path, metavar="FILE", help="save a chart of the fit as SVG")
     fit.set_defaults(command=_fit)
 
     generate = commands.add_parser("generate", help="write points around a random line")
@@ -82,6 +84,8 @@ def _fit(args: argparse.Namespace) -> int:
     print(f"score:   {fit.total_score}")
     print(f"segment: ({fit.x_min}, {fit.y_at_min}) to ({fit.x_max}, {fit.y_at_max})")
     print(f"elapsed: {time.perf_counter() - started:.2f} s")
+    if args.plot:
+        args.plot.write_text(api.draw_chart(points, api.Line(a=fit.a, b=fit.b)))
     return 0
 
 

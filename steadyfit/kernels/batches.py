@@ -1,4 +1,9 @@
-"""The bridge between Arrow batches of packed rows and functions over NumPy arrays."""
+"""The bridge between Arrow batches and kernels, which are functions over NumPy arrays.
+
+A kernel gets one packed row as a dict. A list of structs in it, such as a block of points, comes
+as one array per field, with NaN for a null double. The kernel yields dicts of result columns:
+arrays of equal length, or scalars that stand for a whole column.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -17,20 +22,16 @@ _UFUNC_BUFFER = 128
 def run_kernel(
     batches: Iterable[pa.RecordBatch], kernel: Kernel, keys: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Call `kernel` on each row, and put the row's keys before whatever it yields.
-
-    A list of structs reaches the kernel as one array per field, with NaN for a null double.
-    The kernel yields arrays of equal length or scalars, by column name.
-    """
+    """Call `kernel` on each packed row, and put the row's keys before whatever it yields."""
     for batch in batches:
         names = [name for name in batch.schema.names if name not in keys]
-        parents, results = [], []
+        wanted, parents, results = schema.names, [], []
         with np.errstate(all="ignore"):
             np.setbufsize(_UFUNC_BUFFER)
             for parent, values in enumerate(zip(*(_values(batch[name]) for name in names))):
                 for result in kernel(dict(zip(names, values))):
                     parents.append(parent)
-                    results.append([result[name] for name in schema.names])
+                    results.append([result[name] for name in wanted])
         if not results:
             continue
         lengths = [np.broadcast(*result).size for result in results]
@@ -38,7 +39,7 @@ def run_kernel(
         for field, parts in zip(schema, zip(*results)):
             joined = np.concatenate(parts) if np.ndim(parts[0]) else np.repeat(parts, lengths)
             columns.append(pa.array(joined, field.type))
-        yield pa.RecordBatch.from_arrays(columns, [*keys, *schema.names])
+        yield pa.RecordBatch.from_arrays(columns, [*keys, *wanted])
 
 
 def _values(column: pa.Array) -> Iterator[Any]:
@@ -52,14 +53,71 @@ def _values(column: pa.Array) -> Iterator[Any]:
         yield {name: array[start:end] for name, array in zip(names, arrays)}
 
 
+def run_in_place(
+    batches: Iterable[pa.RecordBatch],
+    run: Callable[[list[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    models: pa.Table,
+    keys: Sequence[str],
+    block_rows: int,
+    keep_all: bool,
+) -> Iterator[pa.RecordBatch]:
+    """Pack a task's points as they come, and `run` each block beside the `models` of its group.
+
+    A block whose group has no models is skipped, unless `keep_all`.
+    """
+    model_keys, model_lists = _pack(models, keys)
+    place = {tuple(key.values()): i for i, key in enumerate(model_keys.to_pylist())}
+    for rows in _gather(batches, block_rows):
+        block_keys, points = _pack(rows, keys)
+        places = [place.get(tuple(key.values())) for key in block_keys.to_pylist()]
+        beside = model_lists.take(pa.array(places, pa.int64()))
+        tiles = block_keys.append_column("points", points).append_column("models", beside)
+        yield from run((tiles if keep_all else tiles.drop_null()).to_batches())
+
+
+def _gather(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The batches, joined until they reach `n_rows`."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pack(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, pa.ListArray]:
+    """The different keys, and for each the rest of its rows as a list of structs."""
+    fields = [name for name in rows.schema.names if name not in keys]
+    grouped = rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in fields])
+    lists = [grouped[f"{name}_list"].combine_chunks() for name in fields]
+    structs = pa.StructArray.from_arrays([column.values for column in lists], fields)
+    return grouped.select(keys), pa.ListArray.from_arrays(lists[0].offsets, structs)
+
+
 def stacked(fields: Fields, names: Sequence[str]) -> np.ndarray:
     """The named fields as the rows of one matrix."""
     return np.array([fields[name] for name in names], dtype=float)
 
 
+def subset(fields: Fields, chosen: np.ndarray) -> Fields:
+    """The entries picked by a mask or by positions."""
+    return {name: values[chosen] for name, values in fields.items()}
+
+
+def usable(points: Fields, coordinates: Sequence[str]) -> Fields:
+    """The points whose coordinates are all finite."""
+    return subset(points, np.isfinite(stacked(points, coordinates)).all(axis=0))
+
+
 def usable_in_order(points: Fields, coordinates: Sequence[str]) -> Fields:
-    """The points with finite coordinates, sorted so that arrival order leaves no trace."""
+    """The usable points, sorted so that the order of their arrival leaves no trace."""
+    points = usable(points, coordinates)
     precedence = [*coordinates, *(name for name in points if name not in coordinates)]
-    order = np.lexsort([points[name] for name in reversed(precedence)])
-    order = order[np.isfinite(stacked(points, coordinates)).all(axis=0)[order]]
-    return {name: values[order] for name, values in points.items()}
+    return subset(points, np.lexsort([points[name] for name in reversed(precedence)]))
+
+
+def row_count(points: Fields) -> int:
+    """How many rows the points stand for."""
+    return points["copies"].sum() if "copies" in points else len(points["x"])

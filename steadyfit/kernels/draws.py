@@ -1,9 +1,12 @@
-"""Uniform draws of samples whose points are spread out, however rare such samples are.
+"""Independent, uniform draws among the samples whose points are spread out.
 
-Plain redrawing stalls where nearly all rows share one x. So rows are put on levels: level 0 is
-the most crowded site, the top level holds the rows that complete a sample with the most crowded
-sites, and for triples level 1 holds the rest. Listed by level, a valid sample has its j-th point on
-level j or above. Only such samples are proposed, and a good share of those is valid.
+Usually most samples are valid, and the others are simply skipped. That stalls where nearly all
+rows share one x, so there the rows are put on levels. Level 0 is the most crowded site, the top
+level holds the rows that complete a sample with the most crowded sites, and for triples level 1
+holds the rest. Listed by level, a valid sample has its j-th point on level j or above. Only such
+samples are proposed, and a good share of those is valid.
+
+Samples are columns of row numbers, which index the columns of `coords`.
 """
 
 from math import factorial
@@ -22,32 +25,63 @@ class Population(NamedTuple):
     rows: list[np.ndarray]
     sizes: list[int]
 
+    def rows_at(self, positions: np.ndarray) -> np.ndarray:
+        """The rows at the given positions. On a sampled level, each position takes its own row."""
+        starts = np.cumsum([0, *self.sizes])
+        if sum(map(len, self.rows)) == starts[-1]:
+            return np.concatenate(self.rows).take(positions)
+        found = np.empty_like(positions)
+        for rows, start, end in zip(self.rows, starts, starts[1:]):
+            on_level = (positions >= start) & (positions < end)
+            turn = np.unique(positions[on_level], return_inverse=True)[1]
+            found[on_level] = rows.take(turn, mode="wrap")
+        return found
+
+
+def pool_size(shape: Shape, count: int, by_level: bool) -> int:
+    """How many sampled rows, in all or per level, let `count` draws act as if made from all."""
+    return shape.sample_size * (3 * (count + 100) if by_level else _plain_attempts(count))
+
+
+def _plain_attempts(count: int) -> int:
+    return count * 5 // 4 + 32
+
+
+def points_of(samples: np.ndarray, coords: np.ndarray) -> list[np.ndarray]:
+    """The coordinates of the samples' first points, second points and so on."""
+    return [coords.take(rows, axis=1) for rows in samples]
+
 
-def pool_size(shape: Shape, count: int) -> int:
-    """The sampled rows per level that let `count` draws act as if made from all rows."""
-    return shape.sample_size * 3 * (count + 100)
+def valid_samples(shape: Shape, coords: np.ndarray, samples: np.ndarray) -> np.ndarray:
+    """Those of the samples that determine a model."""
+    sites = coords[: len(shape.site)]
+    return samples.compress(shape.is_spread(*points_of(samples, sites)), axis=1)
 
 
-def levels(shape: Shape, anchors: list[np.ndarray], coords: np.ndarray) -> np.ndarray:
-    """Each point's level, given a point of each of the most crowded sites."""
-    return sum(shape.is_spread(*anchors[: j + 1], coords).astype(int) for j in range(len(anchors)))
+def draw_plainly(
+    shape: Shape, coords: np.ndarray, population: Population, count: int, rng: np.random.Generator
+) -> np.ndarray:
+    """`count` valid samples, or none at all if too many attempts fail."""
+    attempts = shape.sample_size, _plain_attempts(count)
+    positions = rng.integers(sum(population.sizes), size=attempts)
+    samples = valid_samples(shape, coords, population.rows_at(positions))
+    return samples[:, : count if samples.shape[1] >= count else 0]
 
 
 def whole_population(shape: Shape, coords: np.ndarray) -> Population:
     """The levels of a group whose rows are all at hand, sorted by their coordinates."""
-    if coords.shape[1] < shape.sample_size:
-        return Population([], [0])
     site_no = np.append(0, np.cumsum(shape.is_spread(coords[:, 1:], coords[:, :-1])))
     crowded = np.argsort(-np.bincount(site_no), kind="stable")[: shape.sample_size - 1]
-    level = levels(shape, [coords[:, [row]] for row in np.searchsorted(site_no, crowded)], coords)
+    anchors = [coords[:, [row]] for row in np.searchsorted(site_no, crowded)]
+    level = sum(shape.is_spread(*anchors[: j + 1], coords).astype(int) for j in range(len(anchors)))
     rows = [np.flatnonzero(level == j) for j in range(shape.sample_size)]
     return Population(rows, [len(on_level) for on_level in rows])
 
 
-def draw_samples(
+def draw_by_level(
     shape: Shape, coords: np.ndarray, population: Population, count: int, rng: np.random.Generator
 ) -> np.ndarray:
-    """`count` independent valid samples as columns of row numbers; none if none exists."""
+    """`count` valid samples however rare those are, or none if none exists."""
     size = shape.sample_size
     if not all(population.sizes):
         return np.empty((size, 0), dtype=int)
@@ -57,28 +91,11 @@ def draw_samples(
         positions = np.array([rng.integers(start, starts[-1], attempts) for start in starts[:-1]])
         # Each set of rows can be proposed in rising order in exactly one way.
         positions = positions.compress((positions[1:] > positions[:-1]).all(axis=0), axis=1)
-        samples = _rows_at(positions, population, starts)
-        samples = samples.compress(shape.is_spread(*points_of(samples, coords)), axis=1)
+        samples = valid_samples(shape, coords, population.rows_at(positions))
         if samples.shape[1] >= count:
             break
     else:
+        # Only points that all but lie on one straight line get here. What was found is repeated.
         one_per_level = [[rows[0]] for rows in population.rows]
-        samples = np.hstack([samples, one_per_level])
+        samples = np.hstack([samples, one_per_level]).take(range(count), axis=1, mode="wrap")
     return rng.permuted(samples[:, :count], axis=0)
-
-
-def _rows_at(positions: np.ndarray, population: Population, starts: np.ndarray) -> np.ndarray:
-    """The rows at positions of the population. Of a sampled level, each position takes its own."""
-    if sum(map(len, population.rows)) == starts[-1]:
-        return np.concatenate(population.rows)[positions]
-    found = np.empty_like(positions)
-    for rows, start, end in zip(population.rows, starts, starts[1:]):
-        on_level = (positions >= start) & (positions < end)
-        turn = np.unique(positions[on_level], return_inverse=True)[1]
-        found[on_level] = rows.take(turn, mode="wrap")
-    return found
-
-
-def points_of(samples: np.ndarray, coords: np.ndarray) -> list[np.ndarray]:
-    """The coordinates of the samples' first points, second points and so on."""
-    return [coords.take(rows, axis=1) for rows in samples]

@@ -1,30 +1,33 @@
 """Every model of a tile against every point of it, reduced at once so that no pair is emitted."""
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 
-from steadyfit.kernels.batches import Fields, stacked, usable_in_order
+from steadyfit.kernels.batches import Fields, row_count, stacked, subset, usable
 from steadyfit.kernels.shapes import LINE, Shape
 
 # Distances held at a time: few enough to stay in a core's cache.
 _SLAB_CELLS = 65_536
 
+# Adding and subtracting this rounds a loss to 26 binary places.
+_SPLITTER = 2.0**26
 
-def distance_slabs(
-    shape: Shape, models: np.ndarray, coords: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """Runs of models with their distances, one row per model and one column per point."""
-    n_models, n_points = models.shape[1], coords.shape[1]
-    n_slabs = min(n_models, n_models * n_points // _SLAB_CELLS + 1)
-    for start, end in pairwise(n_models * i // max(n_slabs, 1) for i in range(n_slabs + 1)):
-        # The longer side goes innermost in memory, where NumPy is fastest.
-        if n_points * n_slabs >= n_models:
-            offsets = shape.offset(*models[:, start:end, None], *coords)
-        else:
-            offsets = shape.offset(*models[:, start:end], *coords[:, :, None]).T
-        yield slice(start, end), np.abs(offsets, out=offsets)
+
+def slabs(n_models: int, n_points: int) -> list[slice]:
+    """Runs of models whose distances from all the points are computed together."""
+    step = max(1, _SLAB_CELLS // max(1, n_points))
+    return [slice(start, min(start + step, n_models)) for start in range(0, n_models, step)]
+
+
+def distances(shape: Shape, models: np.ndarray, coords: np.ndarray) -> np.ndarray:
+    """One row per model and one column per point."""
+    # The longer side goes innermost in memory, where NumPy is fastest.
+    if coords.shape[1] >= models.shape[1]:
+        offsets = shape.offset(*models[:, :, None], *coords)
+    else:
+        offsets = shape.offset(*models, *coords[:, :, None]).T
+    return np.abs(offsets, out=offsets)
 
 
 def measure_models(
@@ -32,38 +35,38 @@ def measure_models(
     models: np.ndarray,
     coords: np.ndarray,
     cutoff: float | np.ndarray,
-    measures: Sequence[str],
+    measures: Sequence[str] = (),
     copies: np.ndarray | None = None,
 ) -> Fields:
-    """Per model, `loss` and those of `n_inliers`, `square_loss` and `median` asked for.
+    """Per model, its capped distances and any of `n_inliers`, `square_loss` and `median`.
 
+    The distances' leading digits add up to `loss` and their remainders to `loss_rest`. Neither
+    sum needs rounding, so the total is the same however the points are ordered or divided.
     `cutoff` is one number or one per model. `copies` says how often each point counts in the sums.
     """
-    found = {name: np.zeros(models.shape[1]) for name in ("loss", *measures)}
-    repeated = None if copies is None else np.flatnonzero(copies > 1)
-
-    def total(values):
-        once = values.sum(axis=1)
-        if repeated is None:
-            return once
-        return once + (values[:, repeated] * (copies[repeated] - 1)).sum(axis=1)
-
-    for run, distances in distance_slabs(shape, models, coords):
+    found = {name: np.zeros(models.shape[1]) for name in ("loss", "loss_rest", *measures)}
+    weights = np.ones(coords.shape[1]) if copies is None else copies.astype(float)
+    for run in slabs(models.shape[1], coords.shape[1]):
+        losses = distances(shape, models[:, run], coords)
         cap = cutoff[run, None] if isinstance(cutoff, np.ndarray) else cutoff
-        if "median" in found and distances.size:
+        if "median" in found and losses.size:
             middle = (coords.shape[1] - 1) // 2
-            found["median"][run] = np.partition(distances, middle, axis=1)[:, middle]
+            found["median"][run] = np.partition(losses, middle, axis=1)[:, middle]
         if "n_inliers" in found:
-            found["n_inliers"][run] = total(distances < cap)
-        found["loss"][run] = total(np.fmin(distances, cap, out=distances))
+            found["n_inliers"][run] = (losses < cap).astype(float) @ weights
+        np.fmin(losses, cap, out=losses)
         if "square_loss" in found:
-            found["square_loss"][run] = total(distances * distances)
+            found["square_loss"][run] = (losses * losses * weights).sum(axis=1)
+        leading = losses + _SPLITTER
+        leading -= _SPLITTER
+        losses -= leading
+        found["loss"][run], found["loss_rest"][run] = leading @ weights, losses @ weights
     return found
 
 
 def score_tile(tile: dict, shape: Shape, cutoff: float, measures: Sequence[str]) -> Iterator[dict]:
     """The tile's models with their measures, and its counts of rows."""
-    models, points = tile["models"], usable_in_order(tile["points"], shape.coordinates)
+    models, points = tile["models"], usable(tile["points"], shape.coordinates)
     found = measure_models(
         shape,
         stacked(models, shape.parameters),
@@ -75,20 +78,15 @@ def score_tile(tile: dict, shape: Shape, cutoff: float, measures: Sequence[str])
     yield {**models, **found, "n_rows": row_count(tile["points"]), "n_usable": row_count(points)}
 
 
-def row_count(points: Fields) -> int:
-    """How many rows the points stand for."""
-    return points["copies"].sum() if "copies" in points else len(points["x"])
-
-
 def nearest_lines(tile: dict, cutoff: float) -> Iterator[dict]:
     """Per point, the number of lines within the cutoff and the nearest of them."""
     points = tile["points"]
     n_near = np.zeros(len(points["x"]), dtype=int)
     nearest = _Lowest(len(n_near))
-    for lines, distances in _line_slabs(tile["models"], points):
-        is_near = distances < cutoff
+    for lines, residuals in _line_slabs(tile["models"], points):
+        is_near = residuals < cutoff
         n_near += is_near.sum(axis=0)
-        nearest.update(np.where(is_near, distances, np.inf), lines["model_id"])
+        nearest.update(np.where(is_near, residuals, np.inf), lines["model_id"])
     yield {**points, "n_near": n_near, "residual": nearest.value, "model_id": nearest.model_id}
 
 
@@ -97,11 +95,10 @@ def best_lines_around(tile: dict, cutoff: float) -> Iterator[dict]:
 
     The tile holds consecutive positions. Each line brings its outliers `before` and `after` them.
     """
-    order = np.argsort(tile["points"]["position"])
-    points = {name: values[order] for name, values in tile["points"].items()}
+    points = subset(tile["points"], np.argsort(tile["points"]["position"]))
     head, tail = _Lowest(len(points["x"])), _Lowest(len(points["x"]))
-    for lines, distances in _line_slabs(tile["models"], points):
-        is_outlier = ~(distances < cutoff)
+    for lines, residuals in _line_slabs(tile["models"], points):
+        is_outlier = ~(residuals < cutoff)
         so_far = np.cumsum(is_outlier, axis=1)
         earlier = so_far - is_outlier
         head.update(lines["before"][:, None] + earlier, lines["model_id"])
@@ -117,10 +114,10 @@ def best_lines_around(tile: dict, cutoff: float) -> Iterator[dict]:
 
 def _line_slabs(lines: Fields, points: Fields) -> Iterator[tuple[Fields, np.ndarray]]:
     """Runs of lines by rising `model_id`, each with its distances from the points."""
-    order = np.argsort(lines["model_id"])
-    models = stacked(lines, LINE.parameters)[:, order]
-    for run, distances in distance_slabs(LINE, models, stacked(points, LINE.coordinates)):
-        yield {name: values[order[run]] for name, values in lines.items()}, distances
+    order, coords = np.argsort(lines["model_id"]), stacked(points, LINE.coordinates)
+    for run in slabs(len(order), coords.shape[1]):
+        some = subset(lines, order[run])
+        yield some, distances(LINE, stacked(some, LINE.parameters), coords)
 
 
 class _Lowest:

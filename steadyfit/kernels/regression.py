@@ -1,13 +1,59 @@
-"""Least absolute residuals and bootstrap resamples, on one block of points."""
+"""The iterative estimators for a group that fits in one task, and bootstrap resamples."""
 
 from collections.abc import Iterator
+from math import e, factorial, sqrt, tau
 
 import numpy as np
 
 from steadyfit.kernels.batches import usable_in_order
+from steadyfit.kernels.losses import slabs
+
+# The limits within which a mixture's share of inliers and their noise are kept.
+MIN_SHARE, MAX_SHARE, MIN_SIGMA = 0.01, 0.99, 0.1
+
+# Inliers with less weight than this in all say nothing about the noise.
+MIN_WEIGHT = 1e-9
 
 _MAX_TURNS = 200
-_SLAB_CELLS = 65_536
+
+
+def refit_group(row: dict, bound: float, max_refits: int) -> Iterator[dict]:
+    """Refit the row's line by least squares to the points within `bound` until those stay put."""
+    points = usable_in_order(row["points"], ("x", "y"))
+    x, y, a, b = points["x"], points["y"], row["a"], row["b"]
+    is_inlier = np.abs(y - (a * x + b)) < bound
+    status, n_refits = "limit", 0
+    while n_refits < max_refits:
+        x_in, y_in = x[is_inlier], y[is_inlier]
+        if not len(x_in) or x_in[0] == x_in[-1]:
+            status = "stuck"
+            break
+        x_mean, y_mean = x_in.sum() / len(x_in), y_in.sum() / len(y_in)
+        dx = x_in - x_mean
+        a = dx @ (y_in - y_mean) / (dx @ dx)
+        b = y_mean - a * x_mean
+        n_refits += 1
+        was_inlier, is_inlier = is_inlier, np.abs(y - (a * x + b)) < bound
+        if (was_inlier == is_inlier).all():
+            status = "stable"
+            break
+    yield {"status": status, "n_refits": n_refits, "a": a, "b": b, "n_inliers": is_inlier.sum()}
+
+
+def mixture_of_group(
+    row: dict, n_steps: int, share: float, sigma: float, min_width: float
+) -> Iterator[dict]:
+    """Expectation-maximisation for residuals `r` that are either normal or uniform."""
+    r = np.sort(row["points"]["r"])
+    squares, width = r * r, max(r[-1] - r[0], min_width)
+    for _ in range(n_steps):
+        density = np.exp(squares / (-2 * sigma * sigma)) * (share / (sigma * sqrt(tau)))
+        weights = density / (density + (1 - share) / width)
+        total = weights.sum()
+        share = min(max(total / len(r), MIN_SHARE), MAX_SHARE)
+        if total >= MIN_WEIGHT:
+            sigma = max(sqrt(weights * r @ r / total), MIN_SIGMA)
+    yield {"n_usable": len(r), "inlier_share": share, "sigma": sigma}
 
 
 def least_absolute_in_block(row: dict) -> Iterator[dict]:
@@ -53,19 +99,26 @@ def _steepest_pivot(x: np.ndarray, weights: np.ndarray, signs: np.ndarray, on_li
 
 
 def slope_interval_in_group(row: dict, n_resamples: int, shares: tuple) -> Iterator[dict]:
-    """Quantiles of the least-squares slope over resamples of a whole group."""
+    """A whole group's least-squares slope, and quantiles of it over resamples."""
     points = usable_in_order(row["points"], ("x", "y"))
-    x, y, n = points["x"], points["y"], len(points["x"])
-    rng = np.random.default_rng(row["seed"])
-    slopes = []
-    for size in _slab_sizes(n_resamples, n):
-        picks = rng.integers(n, size=(size, n))
+    n = len(points["x"])
+    if not n or points["x"][0] == points["x"][-1]:
+        return
+    x, y = points["x"], points["y"] - points["y"][0]
+
+    def slopes_of(picks: np.ndarray) -> np.ndarray:
         picks = picks[x[picks.min(axis=1)] != x[picks.max(axis=1)]]
         dx = x.take(picks)
+        dx -= dx[:, :1].copy()
         dx -= dx.mean(axis=1, keepdims=True)
-        slopes.append(np.vecdot(dx, y.take(picks)) / np.vecdot(dx, dx))
-    low, high = np.quantile(np.concatenate(slopes), shares, method="inverted_cdf")
-    yield {"slope_low": low, "slope_high": high}
+        return np.vecdot(dx, y.take(picks)) / np.vecdot(dx, dx)
+
+    rng = np.random.default_rng(row["seed"])
+    resamples = (rng.integers(n, size=(run.stop - run.start, n)) for run in slabs(n_resamples, n))
+    slopes = np.concatenate([slopes_of(picks) for picks in resamples])
+    low, high = np.quantile(slopes, shares, method="inverted_cdf")
+    (slope,) = slopes_of(np.arange(n)[None])
+    yield {"n_points": n, "slope": slope, "slope_low": low, "slope_high": high}
 
 
 def resampled_moments(row: dict, n_resamples: int) -> Iterator[dict]:
@@ -74,20 +127,21 @@ def resampled_moments(row: dict, n_resamples: int) -> Iterator[dict]:
     Each row comes a Poisson(1) number of times, so that blocks need not agree on a total.
     """
     points = usable_in_order(row["points"], ("x", "y"))
-    x, y = points["x"], points["y"]
+    x, y, is_repeated = points["x"], points["y"], points["copies"] > 1
     terms = np.array([np.ones(len(x)), x, y, x * x, x * y])
-    rng = np.random.default_rng(row["seed"])
-    done = 0
-    for size in _slab_sizes(n_resamples, len(x)):
-        counts = rng.poisson(points["copies"], size=(size, len(x)))
-        sums = dict(zip(("n", "sx", "sy", "sxx", "sxy"), terms @ counts.T.astype(float)))
+    rng, quantiles = np.random.default_rng(row["seed"]), _poisson_quantiles()
+    for run in slabs(n_resamples, len(x)):
+        size = run.stop - run.start
+        counts = quantiles.take(rng.integers(len(quantiles), size=(size, len(x)), dtype=np.uint16))
+        counts[:, is_repeated] = rng.poisson(np.tile(points["copies"][is_repeated], (size, 1)))
+        sums = dict(zip(("n", "sx", "sy", "sxx", "sxy"), terms @ counts.T))
         present = counts > 0
         x_min = np.where(sums["n"] > 0, x[present.argmax(axis=1)], np.inf)
         x_max = np.where(sums["n"] > 0, x[::-1][present[:, ::-1].argmax(axis=1)], -np.inf)
-        yield {"resample": np.arange(done, done + size), **sums, "x_min": x_min, "x_max": x_max}
-        done += size
+        yield {"resample": np.arange(run.start, run.stop), **sums, "x_min": x_min, "x_max": x_max}
 
 
-def _slab_sizes(n_resamples: int, n_points: int) -> list[int]:
-    step = max(1, _SLAB_CELLS // n_points)
-    return [min(step, n_resamples - start) for start in range(0, n_resamples, step)]
+def _poisson_quantiles(n_quantiles: int = 2**16) -> np.ndarray:
+    """Evenly spaced quantiles of Poisson(1). Picking one is much faster than drawing afresh."""
+    cumulative = np.cumsum([1 / (e * factorial(k)) for k in range(12)])
+    return np.searchsorted(cumulative, (np.arange(n_quantiles) + 0.5) / n_quantiles).astype(float)

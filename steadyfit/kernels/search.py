@@ -1,55 +1,88 @@
-"""Draws for one block: a small group's points, or the pool sampled from a large group.
+"""Draws from one pool: all points of a small group, or a sample of a large one.
 
 A group of a hundred points gets thousands of draws, so they are made and weeded out where the
 points are. What is kept always includes the winner under Spark's final ranking.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations, count, pairwise
 from math import comb
 
 import numpy as np
 
-from steadyfit.kernels.batches import Fields, stacked, usable_in_order
-from steadyfit.kernels.draws import Population, draw_samples, points_of, whole_population
-from steadyfit.kernels.losses import measure_models
-from steadyfit.kernels.shapes import LINE, Shape
+from steadyfit.kernels.batches import Fields, stacked, subset, usable_in_order
+from steadyfit.kernels.bounds import DISTANCES_WORTH_BOUNDS, TIE_MARGIN, loss_bounds
+from steadyfit.kernels.draws import (
+    Population,
+    draw_by_level,
+    draw_plainly,
+    points_of,
+    valid_samples,
+    whole_population,
+)
+from steadyfit.kernels.losses import distances, measure_models
+from steadyfit.kernels.shapes import Shape
 
-# Losses this close may count as tied once they are rounded.
-_TIE_MARGIN = 2e-6
 
+@dataclass(frozen=True)
+class Peeling:
+    """How many models to take from a group in turn, and what each must explain for it to go on."""
 
-class _Block:
+    n_models: int
+    min_inliers: int = 0
+    min_share: float = 0.0
+
+    def accepts(self, n_inliers, n_points):
+        """The test itself, for numbers or columns. `n_points` is the group's size at the start."""
+        return (n_inliers >= self.min_inliers) & (n_inliers / n_points >= self.min_share)
+
+
+def subsets_within(shape: Shape, n_draws: int) -> np.ndarray:
+    """All samples of the largest group that has at most `n_draws`; smaller groups' come first."""
+    size = shape.sample_size
+    n_points = next(n for n in count(size) if comb(n + 1, size) > n_draws)
+    return np.array(sorted(combinations(range(n_points), size), key=max)).T
+
+
+class _Pool:
     """The usable points of a packed row, with the row's own random numbers."""
 
     def __init__(self, row: dict, shape: Shape):
-        self.row, self.shape = row, shape
+        self.shape, self.n_rows = shape, len(row["points"]["x"])
+        self.rng = np.random.default_rng(row["seed"])
         self.points = usable_in_order(row["points"], shape.coordinates)
         self.coords = stacked(self.points, shape.coordinates)
-        self._source = None
+        self.size = self.coords.shape[1]
 
     def draw(self, n_draws: int) -> np.ndarray:
-        if self._source is None:
-            self._source = self._population(), np.random.default_rng(self.row["seed"])
-        population, rng = self._source
-        return draw_samples(self.shape, self.coords, population, n_draws, rng)
-
-    def _population(self) -> Population:
-        points = self.points
-        if "level" not in points:
-            return whole_population(self.shape, self.coords)
-        shuffled = np.argsort(points["slot"], kind="stable")
-        rows = [shuffled[points["level"][shuffled] == j] for j in range(self.shape.sample_size)]
-        return Population(rows, [points["population"][on_level[:1]].sum() for on_level in rows])
+        """Valid samples. A sampled pool without levels gives none if it is too crowded."""
+        shape, coords = self.shape, self.coords
+        if self.size < shape.sample_size:
+            return np.empty((shape.sample_size, 0), dtype=int)
+        if "population" in self.points:
+            method = draw_by_level if "level" in self.points else draw_plainly
+            return method(shape, coords, self._sampled_population(), n_draws, self.rng)
+        everything = Population([np.arange(self.size)], [self.size])
+        samples = draw_plainly(shape, coords, everything, n_draws, self.rng)
+        if samples.size:
+            return samples
+        return draw_by_level(shape, coords, whole_population(shape, coords), n_draws, self.rng)
+
+    def _sampled_population(self) -> Population:
+        rows = [np.argsort(self.points["slot"], kind="stable")]
+        if "level" in self.points:
+            level = self.points["level"][rows[0]]
+            rows = [rows[0][level == j] for j in range(self.shape.sample_size)]
+        return Population(rows, [self.points["population"][some[:1]].sum() for some in rows])
 
     def try_all_or_draw(self, n_draws: int, subsets: np.ndarray) -> np.ndarray:
         """Every valid sample if there are at most `n_draws`, else that many; lower ids first."""
-        n_subsets = comb(self.coords.shape[1], self.shape.sample_size)
+        n_subsets = comb(self.size, self.shape.sample_size)
         if n_subsets > n_draws:
             samples = self.draw(n_draws)
         else:
-            samples = subsets[:, :n_subsets]
-            samples = samples[:, self.shape.is_spread(*points_of(samples, self.coords))]
+            samples = valid_samples(self.shape, self.coords, subsets[:, :n_subsets])
         if "point_id" in self.points and self.shape.sample_size == 2:
             first, second = self.points["point_id"][samples]
             samples = np.where(first > second, samples[::-1], samples)
@@ -58,24 +91,45 @@ class _Block:
     def solve(self, samples: np.ndarray) -> np.ndarray:
         return np.array(self.shape.solve(*points_of(samples, self.coords))) + 0.0
 
-    def describe(self, samples: np.ndarray, models: np.ndarray, slots: np.ndarray) -> Fields:
-        found = {"slot": slots + 1, **dict(zip(self.shape.parameters, models[:, slots]))}
+    def describe(self, samples: np.ndarray, models: np.ndarray, places: np.ndarray) -> Fields:
+        """The draws at the given places: `slot`, parameters, `point_id_1` and so on."""
+        found = {"slot": places + 1, **dict(zip(self.shape.parameters, models[:, places]))}
         if "point_id" in self.points:
-            for j, rows in enumerate(samples[:, slots], start=1):
-                found[f"point_id_{j}"] = self.points["point_id"][rows]
+            ids = self.points["point_id"][samples[:, places]]
+            found |= {f"point_id_{j}": column for j, column in enumerate(ids, start=1)}
         return found
 
-    def count_rows(self, models: np.ndarray, cutoff: float) -> dict:
-        measured = measure_models(self.shape, models, self.coords, cutoff, ["n_inliers"])
-        n_rows, n_usable = len(self.row["points"]["x"]), self.coords.shape[1]
-        return {"n_inliers": measured["n_inliers"], "n_rows": n_rows, "n_usable": n_usable}
-
-
-def subsets_within(shape: Shape, n_draws: int) -> np.ndarray:
-    """All samples of the largest group that has at most `n_draws`; smaller groups' come first."""
-    size = shape.sample_size
-    n_points = next(n for n in count(size) if comb(n + 1, size) > n_draws)
-    return np.array(sorted(combinations(range(n_points), size), key=max)).T
+    def losses(self, models: np.ndarray, cutoff: float, to_beat: Callable = np.min) -> np.ndarray:
+        """The models' losses; infinite for one that cannot reach the loss it has `to_beat`."""
+        kept = slice(None)
+        if models.shape[1] * self.size > DISTANCES_WORTH_BOUNDS:
+            lower, upper = loss_bounds(self.shape, models, self.coords, cutoff)
+            kept = lower <= to_beat(upper) + TIE_MARGIN
+        measured = measure_models(self.shape, models[:, kept], self.coords, cutoff)
+        losses = np.full(models.shape[1], np.inf)
+        losses[kept] = measured["loss"] + measured["loss_rest"]
+        return losses
+
+    def inliers(self, draws: Fields, cutoff: float) -> np.ndarray:
+        """One row per draw, which says for each point whether it is an inlier."""
+        return distances(self.shape, stacked(draws, self.shape.parameters), self.coords) < cutoff
+
+    def with_counts(self, draws: Fields, cutoff: float) -> dict:
+        n_inliers = self.inliers(draws, cutoff).sum(axis=1)
+        return {**draws, "n_inliers": n_inliers, "n_rows": self.n_rows, "n_usable": self.size}
+
+    def best(self, n_draws: int, cutoff: float, subsets: np.ndarray) -> Fields | None:
+        """The draws that can win on the lowest loss, then the lowest parameters."""
+        samples = self.try_all_or_draw(n_draws, subsets)
+        if not samples.size:
+            return None
+        models = self.solve(samples)
+        loss = self.losses(models, cutoff)
+        (tied,) = np.nonzero(loss <= loss.min() + TIE_MARGIN)
+        if len(tied) > 1:
+            tied = tied[np.lexsort(models[::-1, tied])]
+            tied = tied[_record_lows(loss[tied])]
+        return {**self.describe(samples, models, tied), "loss": loss[tied]}
 
 
 def _record_lows(values: np.ndarray) -> np.ndarray:
@@ -84,70 +138,98 @@ def _record_lows(values: np.ndarray) -> np.ndarray:
 
 
 def best_in_group(
-    row: dict, shape: Shape, n_draws: int, cutoff: float, subsets: np.ndarray
+    row: dict, shape: Shape, cutoff: float, n_draws: int, subsets: np.ndarray
 ) -> Iterator[dict]:
-    """The models of a whole group that can win on the lowest loss, then the lowest parameters."""
-    if len(row["points"]["x"]) < shape.sample_size:
-        return
-    block = _Block(row, shape)
-    samples = block.try_all_or_draw(n_draws, subsets)
+    """The models of a whole group that can be its best."""
+    if len(row["points"]["x"]) >= shape.sample_size:
+        pool = _Pool(row, shape)
+        if best := pool.best(n_draws, cutoff, subsets):
+            yield pool.with_counts(best, cutoff)
+
+
+def peel_group(
+    row: dict, shape: Shape, cutoff: float, n_draws: int, subsets: np.ndarray, peeling: Peeling
+) -> Iterator[dict]:
+    """The best model of a whole group, then the best of what it leaves over, and so on."""
+    pool = _Pool(row, shape)
+    n_points = pool.size
+    for model_no in range(1, peeling.n_models + 1):
+        if not (best := pool.best(n_draws, cutoff, subsets)):
+            return
+        found = pool.with_counts(subset(best, [best["loss"].argmin()]), cutoff)
+        accepted = peeling.accepts(found["n_inliers"][0], n_points)
+        yield {**found, "model_no": model_no, "accepted": accepted}
+        if not accepted:
+            return
+        (is_taken,) = pool.inliers(found, cutoff)
+        pool = _Pool({"points": subset(pool.points, ~is_taken), "seed": pool.rng}, shape)
+
+
+def best_of_runs_in_group(
+    row: dict, shape: Shape, cutoff: float, n_draws: int, n_runs: int
+) -> Iterator[dict]:
+    """For each run of `n_draws` from a whole group, the draws that can be its earliest best."""
+    pool = _Pool(row, shape)
+    samples = pool.draw(n_runs * n_draws)
     if not samples.size:
         return
-    models = block.solve(samples)
-    loss = measure_models(shape, models, block.coords, cutoff, ())["loss"]
-    kept = np.flatnonzero(loss <= loss.min() + _TIE_MARGIN)
-    if len(kept) > 1:
-        kept = kept[np.lexsort(models[::-1, kept])]
-        kept = kept[_record_lows(loss[kept])]
-    counts = block.count_rows(models[:, kept], cutoff)
-    yield {**block.describe(samples, models, kept), **counts, "loss": loss[kept]}
+
+    def lowest_of_run(values: np.ndarray) -> np.ndarray:
+        return values.reshape(n_runs, n_draws).min(axis=1).repeat(n_draws)
+
+    models = pool.solve(samples)
+    loss = pool.losses(models, cutoff, lowest_of_run)
+    earlier = np.full((n_runs, n_draws), np.inf)
+    np.minimum.accumulate(loss.reshape(n_runs, n_draws)[:, :-1], axis=1, out=earlier[:, 1:])
+    (kept,) = np.nonzero((loss < earlier.ravel()) & (loss <= lowest_of_run(loss) + TIE_MARGIN))
+    yield pool.with_counts({**pool.describe(samples, models, kept), "loss": loss[kept]}, cutoff)
 
 
 def improvements_in_group(
-    row: dict, shape: Shape, stage_ends: Sequence[int], cutoff: float, risk: float
+    row: dict, shape: Shape, cutoff: float, stage_ends: Sequence[int], risk: float
 ) -> Iterator[dict]:
     """For each stage of a whole group's draws, those that beat all before them in that stage.
 
     Drawing stops once the chance that no sample consisted of inliers is safely below `risk`.
     """
-    block = _Block(row, shape)
+    pool = _Pool(row, shape)
     losses, inliers = np.empty(0), np.empty(0)
     for start, end in pairwise([0, *stage_ends]):
-        samples = block.draw(end - start)
+        samples = pool.draw(end - start)
         if not samples.size:
             return
-        models = block.solve(samples)
-        loss = measure_models(shape, models, block.coords, cutoff, ())["loss"]
+        models = pool.solve(samples)
+        loss = pool.losses(models, cutoff, np.minimum.accumulate)
         kept = _record_lows(loss)
-        found, counts = block.describe(samples, models, kept), block.count_rows(models[:, kept], cutoff)
-        yield {**found, **counts, "loss": loss[kept], "slot": found["slot"] + start}
-        losses, inliers = np.append(losses, loss[kept]), np.append(inliers, counts["n_inliers"])
-        share = inliers[losses <= losses.min() + _TIE_MARGIN].min() / counts["n_usable"]
+        found = pool.with_counts(pool.describe(samples, models, kept), cutoff)
+        yield {**found, "loss": loss[kept], "slot": found["slot"] + start}
+        losses, inliers = np.append(losses, loss[kept]), np.append(inliers, found["n_inliers"])
+        share = inliers[losses <= losses.min() + TIE_MARGIN].min() / pool.size
         if (1 - share**shape.sample_size) ** end < risk * (1 - 1e-9):
             return
 
 
-def models_from_pool(
-    row: dict, shape: Shape, n_draws: int, subsets: np.ndarray | None
+def draw_from_pool(
+    row: dict, shape: Shape, n_draws: int, subsets: np.ndarray | None = None
 ) -> Iterator[dict]:
-    """All models drawn from a large group's pool; with `subsets`, all there are if they are few."""
-    block = _Block(row, shape)
-    samples = block.draw(n_draws) if subsets is None else block.try_all_or_draw(n_draws, subsets)
-    yield block.describe(samples, block.solve(samples), np.arange(samples.shape[1]))
-
+    """All the draws, unscored, with their points as `x1`, `y1`, `x2` and so on.
 
-def pairs_from_pool(row: dict, n_draws: int) -> Iterator[dict]:
-    """Drawn pairs of points with different x."""
-    block = _Block(row, LINE)
-    samples = block.draw(n_draws)
-    (x1, y1), (x2, y2) = points_of(samples, block.coords)
-    found = block.describe(samples, block.solve(samples), np.arange(samples.shape[1]))
-    yield {**found, "x1": x1, "y1": y1, "x2": x2, "y2": y2}
+    With `subsets`, they are all the valid samples where those are no more than the draws.
+    """
+    pool = _Pool(row, shape)
+    samples = pool.draw(n_draws) if subsets is None else pool.try_all_or_draw(n_draws, subsets)
+    found = pool.describe(samples, pool.solve(samples), np.arange(samples.shape[1]))
+    for j, point in enumerate(points_of(samples, pool.coords), start=1):
+        found |= {f"{axis}{j}": values for axis, values in zip(shape.coordinates, point)}
+    yield found
 
 
-def median_slope_in_pool(row: dict, n_draws: int, subsets: np.ndarray) -> Iterator[dict]:
-    """The median slope over all pairs with different x, or over drawn ones if there are many."""
-    block = _Block(row, LINE)
-    slopes = block.solve(block.try_all_or_draw(n_draws, subsets))[0]
+def median_line_in_group(
+    row: dict, shape: Shape, n_draws: int, subsets: np.ndarray
+) -> Iterator[dict]:
+    """The median slope of a whole group's pairs, and the median intercept for that slope."""
+    pool = _Pool(row, shape)
+    slopes, _ = pool.solve(pool.try_all_or_draw(n_draws, subsets))
     if len(slopes):
-        yield {"a": np.median(slopes)}
+        a, (x, y) = np.median(slopes), pool.coords
+        yield {"n_usable": pool.size, "a": a, "b": np.median(y - a * x)}

@@ -14,10 +14,14 @@ FLATNESS = 1e-10
 class Shape:
     """A family of models.
 
-    `solve` takes `sample_size` arrays of points, one row per coordinate, and gives one array per
-    parameter. `offset` takes parameters and coordinates that broadcast against each other, and
-    gives signed distances in a new array. The points of a sample must differ in their `site`
-    coordinates and, if `needs_triangle`, must not lie on one straight line.
+    coordinates: the columns of a point.
+    site: the leading coordinates, in which the points of a sample must differ.
+    parameters: the columns of a model.
+    sample_size: how many points determine a model.
+    solve: from one array per point of the samples, one array per parameter.
+    offset: from parameters and coordinates that broadcast, signed distances in a new array.
+    linear_form: if the offset is a sum of products and a constant, their factors and the constant.
+    needs_triangle: whether the points of a sample must not lie on one straight line.
     """
 
     coordinates: tuple[str, ...]
@@ -26,6 +30,7 @@ class Shape:
     sample_size: int
     solve: Callable[..., tuple[np.ndarray, ...]]
     offset: Callable[..., np.ndarray]
+    linear_form: Callable[..., tuple[list, list, np.ndarray]] | None = None
     needs_triangle: bool = False
 
     def is_spread(self, *sample: np.ndarray) -> np.ndarray:
@@ -45,6 +50,12 @@ def _is_triangle(p, q, r):
     return area > FLATNESS * np.max([(side * side).sum(axis=0) for side in (u, v, w)], axis=0)
 
 
+def _unit_normal(normal):
+    """The vectors scaled to length 1, with their first non-zero component positive."""
+    leading = np.take_along_axis(normal, (normal != 0).argmax(axis=0)[None], axis=0)
+    return normal / np.copysign(np.hypot.reduce(normal, axis=0), leading)
+
+
 def _solve_line(p, q):
     a = (p[1] - q[1]) / (p[0] - q[0])
     return a, p[1] - p[0] * a
@@ -57,6 +68,18 @@ def _line_offset(a, b, x, y):
     return offset
 
 
+# y = a*x + b, with vertical distances.
+LINE = Shape(
+    coordinates=("x", "y"),
+    site=("x",),
+    parameters=("a", "b"),
+    sample_size=2,
+    solve=_solve_line,
+    offset=_line_offset,
+    linear_form=lambda a, b, x, y: ([a, -np.ones_like(a)], [x, y], b),
+)
+
+
 def _solve_parabola(p, q, r):
     slope, intercept = _solve_line(p, q)
     c2 = (_solve_line(p, r)[0] - slope) / (r[0] - q[0])
@@ -72,6 +95,42 @@ def _parabola_offset(c2, c1, c0, x, y):
     return offset
 
 
+# y = c2*x*x + c1*x + c0, with vertical distances.
+PARABOLA = Shape(
+    coordinates=("x", "y"),
+    site=("x",),
+    parameters=("c2", "c1", "c0"),
+    sample_size=3,
+    solve=_solve_parabola,
+    offset=_parabola_offset,
+    linear_form=lambda c2, c1, c0, x, y: ([c2, c1, -np.ones_like(c1)], [x * x, x, y], c0),
+)
+
+
+def _solve_free_line(p, q):
+    normal = _unit_normal(np.array([q[1] - p[1], p[0] - q[0]]))
+    return *normal, -(normal * p).sum(axis=0)
+
+
+def _free_line_offset(nx, ny, d, x, y):
+    offset = nx * x
+    offset += ny * y
+    offset += d
+    return offset
+
+
+# nx*x + ny*y + d = 0, at any angle, with perpendicular distances.
+FREE_LINE = Shape(
+    coordinates=("x", "y"),
+    site=("x", "y"),
+    parameters=("nx", "ny", "d"),
+    sample_size=2,
+    solve=_solve_free_line,
+    offset=_free_line_offset,
+    linear_form=lambda nx, ny, d, x, y: ([nx, ny], [x, y], d),
+)
+
+
 def _solve_circle(p, q, r):
     (ux, uy), (vx, vy) = q - p, r - p
     u_square, v_square, scale = ux * ux + uy * uy, vx * vx + vy * vy, 2 * (ux * vy - uy * vx)
@@ -87,22 +146,16 @@ def _circle_offset(centre_x, centre_y, radius, x, y):
     return offset
 
 
-def _unit_normal(normal):
-    """The vectors scaled to length 1, with their first non-zero component positive."""
-    leading = np.take_along_axis(normal, (normal != 0).argmax(axis=0)[None], axis=0)
-    return normal / np.copysign(np.hypot.reduce(normal, axis=0), leading)
-
-
-def _solve_free_line(p, q):
-    normal = _unit_normal(np.array([q[1] - p[1], p[0] - q[0]]))
-    return *normal, -(normal * p).sum(axis=0)
-
-
-def _free_line_offset(nx, ny, d, x, y):
-    offset = nx * x
-    offset += ny * y
-    offset += d
-    return offset
+# Distances are from the rim.
+CIRCLE = Shape(
+    coordinates=("x", "y"),
+    site=("x", "y"),
+    parameters=("centre_x", "centre_y", "radius"),
+    sample_size=3,
+    solve=_solve_circle,
+    offset=_circle_offset,
+    needs_triangle=True,
+)
 
 
 def _solve_plane(p, q, r):
@@ -118,13 +171,14 @@ def _plane_offset(nx, ny, nz, d, x, y, z):
     return offset
 
 
-_X, _XY, _XYZ = ("x",), ("x", "y"), ("x", "y", "z")
-
-# Distances from the first two are vertical; from the others, perpendicular.
-LINE = Shape(_XY, _X, ("a", "b"), 2, _solve_line, _line_offset)
-PARABOLA = Shape(_XY, _X, ("c2", "c1", "c0"), 3, _solve_parabola, _parabola_offset)
-FREE_LINE = Shape(_XY, _XY, ("nx", "ny", "d"), 2, _solve_free_line, _free_line_offset)
-CIRCLE = Shape(
-    _XY, _XY, ("centre_x", "centre_y", "radius"), 3, _solve_circle, _circle_offset, True
+# nx*x + ny*y + nz*z + d = 0, with perpendicular distances.
+PLANE = Shape(
+    coordinates=("x", "y", "z"),
+    site=("x", "y", "z"),
+    parameters=("nx", "ny", "nz", "d"),
+    sample_size=3,
+    solve=_solve_plane,
+    offset=_plane_offset,
+    linear_form=lambda nx, ny, nz, d, x, y, z: ([nx, ny, nz], [x, y, z], d),
+    needs_triangle=True,
 )
-PLANE = Shape(_XYZ, _XYZ, ("nx", "ny", "nz", "d"), 3, _solve_plane, _plane_offset, True)

@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from steadyfit.sources.commits import CommitTable
 from steadyfit.sources.workspace import materialize_and_measure
@@ -20,8 +19,8 @@ def work_off(
     items_per_commit: int = ITEMS_PER_COMMIT,
 ) -> None:
     """Add `compute` of every pending item to `results`. Items that share a `key` go together."""
-    pending, counted = materialize_and_measure(pending, F.expr("count(*) AS n"))
-    n_instalments = math.ceil(counted["n"] / items_per_commit)
+    pending, counted = materialize_and_measure(pending, n_items="count(*)")
+    n_instalments = math.ceil(counted["n_items"] / items_per_commit)
     for instalment in range(n_instalments):
         due = pending.filter(f"pmod(xxhash64({key}), {n_instalments}) = {instalment}")
         results.append(compute(due))

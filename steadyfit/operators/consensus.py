@@ -1,51 +1,32 @@
 """Random sample consensus with replacement, for any shape and one model per group.
 
-A small group is searched within its task. From a large group Spark samples a bounded pool, models
-are drawn from the pool, and tiles score them against every point.
+A small group is searched within its task. For a large group the steps are Spark stages: draw the
+models, shortlist them by bounds, and score the shortlist against every point. Either way the
+result holds a model's parameters, `total_score`, `n_inliers`, `n_rows` and `n_usable`.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
 from steadyfit.kernels import search as kernels
 from steadyfit.kernels.batches import Kernel
-from steadyfit.kernels.draws import pool_size
-from steadyfit.kernels.shapes import FLATNESS, LINE, Shape
+from steadyfit.kernels.search import Peeling
+from steadyfit.operators.draws import Search, draw_models, draw_schema, id_columns
 from steadyfit.operators.groups import Groups, by_size, lowest, unite
 from steadyfit.operators.lookup import Lookup
-from steadyfit.operators.sampling import shuffled_samples
-from steadyfit.operators.scoring import score_level, score_models, with_total_score
-from steadyfit.operators.tiles import group_seed, map_packed, pack
-from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
-from steadyfit.sources.workspace import materialize
+from steadyfit.operators.scoring import round_score, score_level, score_models, with_total_score
+from steadyfit.operators.shortlist import shortlist
+from steadyfit.operators.tiles import map_packed, pack, with_seed
+from steadyfit.sources.workspace import materialize, materialize_and_measure
 
-# Below this many models, moving a large group's points costs more than scoring them.
-_MODELS_WORTH_A_PASS = 256
+# This many draws are scored in a first pass; they settle most groups that may stop early.
+_EARLY_DRAWS = 100
 
-
-@dataclass(frozen=True)
-class Search:
-    """How many samples to draw, of which shape, and the cap on one point's loss."""
-
-    n_draws: int = ITERATIONS
-    cutoff: float = CUTOFF
-    seed: int = SEED
-    shape: Shape = LINE
-
-    def __post_init__(self):
-        check_fit_settings(self.n_draws, self.cutoff)
-
-
-def draws_to_reach(best_share: float, risk: float = 1e-12) -> int:
-    """The draws after which missing the best `best_share` of all samples is as rare as `risk`."""
-    return math.ceil(math.log(risk) / math.log1p(-best_share))
+_MEASURES = "n_rows BIGINT, n_usable BIGINT, loss DOUBLE, n_inliers BIGINT"
 
 
 def best_models(
@@ -56,50 +37,50 @@ def best_models(
     unique: str | None = None,
     decimals: int | None = None,
 ) -> DataFrame:
-    """Each group's best model, with `total_score`, `n_inliers`, `n_rows` and `n_usable`.
+    """Each group's best model. Points that share the column `unique` count once.
 
     All samples are tried where there are no more than the draws. Ties, after any rounding to
     `decimals`, go to the lowest parameters. A group without a valid sample gives no row.
     """
-    return by_size(points, keys, partial(best_in, search=search, decimals=decimals), unique=unique)
+
+    def fit(groups: Groups) -> DataFrame:
+        return best_in(groups.pinned() if unique else groups, search, decimals)
+
+    return by_size(points, keys, fit, unique=unique)
 
 
 def best_in(groups: Groups, search: Search, decimals: int | None = None) -> DataFrame:
     """`best_models` for groups that are already split by size."""
-    shape = search.shape
-    subsets = kernels.subsets_within(shape, search.n_draws)
+    groups = _bare(groups, search)
     if groups.is_large:
-        groups = groups.collapsed().pinned()
-        tried = _score(groups, _draw_models(groups, search, subsets), search)
+        tried = _score(groups, draw_models(groups, search, "x1", all_if_few=True), search)
     else:
-        kernel = partial(kernels.best_in_group, n_draws=search.n_draws, subsets=subsets)
+        kernel = partial(kernels.best_in_group, n_draws=search.n_draws, subsets=search.subsets)
         tried = _search_in_tasks(groups, search, kernel)
-    if decimals is not None:
-        tried = tried.withColumn("total_score", F.round("total_score", decimals))
-    tried = tried.drop("slot", *_id_columns(groups, shape))
-    return lowest(tried, groups.keys, score_level(search.cutoff), *shape.parameters)
+    tried = round_score(tried, decimals).drop("slot", *id_columns(groups, search.shape))
+    return lowest(tried, groups.keys, score_level(search.cutoff), *search.shape.parameters)
 
 
-def numbered_draws(
-    points: DataFrame,
-    keys: Sequence[str],
-    search: Search,
-    stage_ends: Sequence[int] | None = None,
-    risk: float = 0.0,
-) -> DataFrame:
-    """Scored draws by `slot`: at least those that beat all earlier ones of their stage.
-
-    With a `risk`, a group's later stages may be left out once `best_by_stage` would stop it.
-    """
-    stage_ends = stage_ends or [search.n_draws]
+def best_of_runs(points: DataFrame, keys: Sequence[str], search: Search, n_runs: int) -> DataFrame:
+    """Per group and `run_no` from 1, the lowest-scoring of that run's draws; ties to the earliest."""
+    run_no = F.expr(f"int((slot - 1) div {search.n_draws}) + 1")
 
     def draw(groups: Groups) -> DataFrame:
+        groups = _bare(groups, search)
         if groups.is_large:
-            return _score_in_passes(groups.collapsed().pinned(), search, stage_ends, risk)
-        kernel = partial(kernels.improvements_in_group, stage_ends=stage_ends, risk=risk)
+            all_runs = Search(n_runs * search.n_draws, search.cutoff, search.seed, search.shape)
+            models = draw_models(groups, all_runs, "x1")
+            return _score(groups, models, search, Window.partitionBy(*keys, run_no))
+        kernel = partial(kernels.best_of_runs_in_group, n_draws=search.n_draws, n_runs=n_runs)
         return _search_in_tasks(groups, search, kernel)
 
-    return by_size(points, keys, draw)
+    draws = by_size(points, keys, draw).withColumn("run_no", run_no)
+    return lowest(draws, [*keys, "run_no"], score_level(search.cutoff), "slot")
+
+
+def first_best_draw(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
+    """Each group's draw with the lowest score, and its `slot`; ties go to the earliest."""
+    return best_of_runs(points, keys, search, n_runs=1).drop("run_no")
 
 
 def improvements(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
@@ -108,7 +89,7 @@ def improvements(points: DataFrame, keys: Sequence[str], search: Search) -> Data
     level = score_level(search.cutoff)
     record = F.min(level).over(by_slot.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        numbered_draws(points, keys, search)
+        _record_draws(points, keys, search, [search.n_draws], risk=0.0)
         .withColumn("improves", F.coalesce(level < record, F.lit(True)))
         .filter("improves")
         .withColumn("is_final", F.lead("slot").over(by_slot).isNull())
@@ -116,162 +97,131 @@ def improvements(points: DataFrame, keys: Sequence[str], search: Search) -> Data
     )
 
 
-def first_best_draw(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
-    """Each group's draw with the lowest score; ties go to the earliest."""
-    return lowest(numbered_draws(points, keys, search), keys, score_level(search.cutoff), "slot")
-
-
-def best_by_stage(
-    draws: DataFrame, keys: Sequence[str], search: Search, stage_ends: Sequence[int], risk: float
+def best_until_confident(
+    points: DataFrame, keys: Sequence[str], search: Search, stage_ends: Sequence[int], risk: float
 ) -> DataFrame:
     """The best of the first `n_drawn` draws for each stage, up to the first that `is_confident`.
 
     A stage is confident if, given the best model's share of inliers, the chance that no sample so
     far consisted of inliers is at most `risk`.
     """
-    staged = draws.withColumn("n_drawn", F.explode(F.lit(list(stage_ends)).cast("array<bigint>")))
-    staged = staged.filter("slot <= n_drawn")
-    best = lowest(staged, [*keys, "n_drawn"], score_level(search.cutoff), "slot")
-    missed = F.expr(f"pow(1 - pow(n_inliers / n_usable, {search.shape.sample_size}), n_drawn)")
-    stop = F.min(F.when(F.col("is_confident"), F.col("n_drawn"))).over(Window.partitionBy(*keys))
-    return (
-        best.withColumn("is_confident", missed <= risk)
-        .withColumn("stop", stop)
-        .filter("stop IS NULL OR n_drawn <= stop")
-        .drop("stop")
-    )
+    draws = _record_draws(points, keys, search, stage_ends, risk)
+    return _best_by_stage(draws, keys, search, stage_ends, risk)
 
 
 def peel_models(
-    points: DataFrame,
-    keys: Sequence[str],
-    search: Search,
-    distance: Column,
-    n_models: int,
-    is_accepted: Callable[[Column], Column] = lambda n_points: F.lit(True),
+    points: DataFrame, keys: Sequence[str], search: Search, peeling: Peeling, distance: Column
 ) -> DataFrame:
-    """Up to `n_models` per group, by `model_no`: each is fitted to what the earlier ones left.
+    """Several models per group, by `model_no`: each is fitted to what the earlier ones left.
 
-    A model takes the points whose `distance` is below the cutoff. A group stops after a model
-    that is not `accepted`, a test that is given the group's first number of points.
+    A model takes the usable points whose `distance` from it is below the cutoff. A group stops
+    after a model that is not `accepted`.
     """
-    keys = list(keys)
-
-    def peel(groups: Groups) -> DataFrame:
-        found: list[DataFrame] = []
-        for model_no in range(1, n_models + 1):
-            fits = best_in(groups, search)
-            if found:
-                fits = fits.join(found[0].select(*keys, "n_points"), keys)
-            else:
-                fits = fits.withColumn("n_points", F.col("n_rows"))
-            labels = {"model_no": F.lit(model_no), "accepted": is_accepted(F.col("n_points"))}
-            found.append(materialize(fits.withColumns(labels)))
-            if model_no < n_models:
-                taken = found[-1].filter("accepted").select(*keys, *search.shape.parameters)
-                left = groups.attach(taken).filter(distance >= search.cutoff)
-                groups = groups.holding(left.select(groups.rows.columns))
-        return unite(found).drop("n_points")
-
-    return by_size(points.filter(all_finite(*search.shape.coordinates)), keys, peel)
+    usable = points.filter(all_finite(*search.shape.coordinates))
+    return by_size(usable, keys, partial(peel_in, search=search, peeling=peeling, distance=distance))
+
+
+def peel_in(groups: Groups, search: Search, peeling: Peeling, distance: Column) -> DataFrame:
+    """`peel_models` for groups of usable points that are already split by size."""
+    groups, keys = groups.keeping(*search.shape.coordinates), groups.keys
+    if not groups.is_large:
+        options = {"n_draws": search.n_draws, "subsets": search.subsets, "peeling": peeling}
+        kernel, labels = partial(kernels.peel_group, **options), "model_no INT, accepted BOOLEAN"
+        return _search_in_tasks(groups, search, kernel, labels).drop("slot")
+
+    found: list[DataFrame] = []
+    for model_no in range(1, peeling.n_models + 1):
+        if found:
+            taken = found[-1].filter("accepted").select(*keys, *search.shape.parameters)
+            groups = groups.attach(taken).where(distance >= search.cutoff).keeping(*groups.fields)
+            fits = best_in(groups, search).join(found[0].select(*keys, "n_points"), keys)
+        else:
+            fits = best_in(groups, search).withColumn("n_points", F.col("n_rows"))
+        accepted = peeling.accepts(F.col("n_inliers"), F.col("n_points"))
+        fits = fits.withColumns({"model_no": F.lit(model_no), "accepted": accepted})
+        fits, counted = materialize_and_measure(fits, n_accepted="count_if(accepted)")
+        found.append(fits)
+        if not counted["n_accepted"]:
+            break
+        groups = groups.numbering(counted["n_accepted"])
+    return unite(found).drop("n_points")
 
 
 def pairs_with_replacement(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
     """Per group and `slot`, an independent, uniform, ordered pair of points with different x."""
 
     def draw(groups: Groups) -> DataFrame:
-        columns = [f"{name} BIGINT" for name in ("slot", *_id_columns(groups, LINE))]
-        columns += [f"{name} DOUBLE" for name in ("x1", "y1", "x2", "y2")]
-        kernel = partial(kernels.pairs_from_pool, n_draws=search.n_draws)
-        return map_packed(pools(groups, search), groups.keys, kernel, ", ".join(columns))
+        return draw_models(_bare(groups, search), search, "x1", "y1", "x2", "y2")
 
-    return by_size(points, keys, lambda groups: draw(groups.collapsed().pinned()))
+    return by_size(points, keys, draw).drop(*search.shape.parameters)
 
 
-def pools(groups: Groups, search: Search) -> DataFrame:
-    """Per group, a `seed` and the bounded `points` to draw from: all, or a sample of each level."""
-    rows = groups.rows
-    if groups.is_large:
-        levelled = groups.holding(_with_level(groups.collapsed(), search.shape))
-        size = pool_size(search.shape, search.n_draws)
-        rows = shuffled_samples(levelled, size, [search.seed], strata=["level"]).drop("side")
-    return pack(rows, groups.keys, "points").withColumn("seed", group_seed(search.seed, groups.keys))
-
-
-def _with_level(groups: Groups, shape: Shape) -> DataFrame:
-    """The usable rows with their `level`, as `steadyfit.kernels.draws` defines it."""
-    keys, site, ranks = groups.keys, shape.site, range(1, shape.sample_size)
-    usable = groups.rows.filter(all_finite(*shape.coordinates))
-    by_crowd = Window.partitionBy(*keys).orderBy(F.desc("crowd"), F.xxhash64(*site))
-    anchors = (
-        usable.groupBy(*keys, *site)
-        .agg(F.expr("sum(copies) AS crowd"))
-        .withColumn("rank", F.row_number().over(by_crowd))
-        .filter(f"rank < {shape.sample_size}")
-        .groupBy(keys)
-        .agg(*(F.expr(f"max(if(rank = {j}, {c}, NULL)) AS {c}{j}") for j in ranks for c in site))
-    )
-    apart = ["(" + " OR ".join(f"{c} <> {c}{j}" for c in site) + ")" for j in ranks]
-    if shape.needs_triangle:
-        apart.append(_is_triangle(site))
-    level = f"CASE WHEN {' AND '.join(apart)} THEN {len(ranks)} ELSE int({apart[0]}) END AS level"
-    return groups.holding(usable).attach(anchors).selectExpr(*usable.columns, level)
-
-
-def _is_triangle(axes: Sequence[str]) -> str:
-    """SQL for whether a point is off the straight line through the two anchors."""
-    crosses = (
-        f"pow(({i}2 - {i}1) * ({j} - {j}1) - ({j}2 - {j}1) * ({i} - {i}1), 2)"
-        for i, j in combinations(axes, 2)
-    )
-    sides = (
-        " + ".join(f"pow({c}{p} - {c}{q}, 2)" for c in axes) for p, q in combinations(["", 1, 2], 2)
-    )
-    return f"sqrt({' + '.join(crosses)}) > {FLATNESS} * greatest({', '.join(sides)})"
+def _bare(groups: Groups, search: Search) -> Groups:
+    """The groups with nothing but coordinates and any `point_id`."""
+    return groups.keeping(*search.shape.coordinates, *({"point_id"} & set(groups.fields)))
 
 
-def _id_columns(groups: Groups, shape: Shape) -> list[str]:
-    has_ids = "point_id" in groups.fields
-    return [f"point_id_{j + 1}" for j in range(shape.sample_size) if has_ids]
+def _search_in_tasks(groups: Groups, search: Search, kernel: Kernel, *labels: str) -> DataFrame:
+    """Run a search kernel on each small group."""
+    keys = groups.keys
+    schema = ", ".join([draw_schema(groups, search.shape), _MEASURES, *labels])
+    kernel = partial(kernel, shape=search.shape, cutoff=search.cutoff)
+    kept = map_packed(with_seed(pack(groups.rows, keys), keys, search.seed), keys, kernel, schema)
+    return with_total_score(kept, search.cutoff)
 
 
-def _model_schema(groups: Groups, shape: Shape) -> str:
-    whole = (f"{name} BIGINT" for name in ("slot", *_id_columns(groups, shape)))
-    return ", ".join([*whole, *(f"{name} DOUBLE" for name in shape.parameters)])
+def _score(
+    groups: Groups, models: DataFrame, search: Search, rivals: WindowSpec | None = None
+) -> DataFrame:
+    """Score those of large groups' models that can beat their rivals."""
+    contenders = shortlist(groups, models, search.shape, search.cutoff, rivals)
+    return _score_all(groups, contenders, search)
 
 
-def _search_in_tasks(groups: Groups, search: Search, kernel: Kernel) -> DataFrame:
-    measures = "n_rows BIGINT, n_usable BIGINT, loss DOUBLE, n_inliers BIGINT"
-    schema = f"{_model_schema(groups, search.shape)}, {measures}"
-    kernel = partial(kernel, shape=search.shape, cutoff=search.cutoff)
-    kept = map_packed(pools(groups, search), groups.keys, kernel, schema)
-    return with_total_score(kept, search.cutoff)
+def _score_all(groups: Groups, models: DataFrame, search: Search) -> DataFrame:
+    points = groups.keeping(*search.shape.coordinates)
+    return score_models(points, models.drop("x1"), search.shape, search.cutoff, ["n_inliers"])
 
 
-def _draw_models(groups: Groups, search: Search, subsets=None) -> DataFrame:
-    shape = search.shape
-    kernel = partial(kernels.models_from_pool, shape=shape, n_draws=search.n_draws, subsets=subsets)
-    return map_packed(pools(groups, search), groups.keys, kernel, _model_schema(groups, shape))
+def _record_draws(
+    points: DataFrame, keys: Sequence[str], search: Search, stage_ends: Sequence[int], risk: float
+) -> DataFrame:
+    """Scored draws: at least those that beat all earlier ones, up to the first confident stage."""
+    so_far = Window.partitionBy(*keys).orderBy("slot")
+    early_ends = [end for end in stage_ends if end <= _EARLY_DRAWS] if risk else []
 
+    def draw(groups: Groups) -> DataFrame:
+        groups = _bare(groups, search)
+        if not groups.is_large:
+            kernel = partial(kernels.improvements_in_group, stage_ends=stage_ends, risk=risk)
+            return _search_in_tasks(groups, search, kernel)
+        models = draw_models(groups, search, "x1")
+        if not early_ends:
+            return _score(groups, models, search, so_far)
+        is_early = F.col("slot") <= early_ends[-1]
+        early = materialize(_score_all(groups, models.filter(is_early), search))
+        stages = _best_by_stage(early, keys, search, early_ends, risk)
+        verdicts = stages.groupBy(*keys).agg(F.expr("bool_or(is_confident) AS is_settled"))
+        in_doubt = Lookup(verdicts.filter("NOT is_settled").select(*keys), keys)
+        if not in_doubt.n_rows:
+            return early
+        groups, later = groups.holding(in_doubt.join(groups.rows)), models.filter(~is_early)
+        return early.unionByName(_score(groups, in_doubt.join(later), search, so_far))
 
-def _score(groups: Groups, models: DataFrame, search: Search) -> DataFrame:
-    return score_models(groups, models, search.shape, search.cutoff, ["n_inliers"])
+    return by_size(points, keys, draw)
 
 
-def _score_in_passes(
-    groups: Groups, search: Search, stage_ends: Sequence[int], risk: float
+def _best_by_stage(
+    draws: DataFrame, keys: Sequence[str], search: Search, stage_ends: Sequence[int], risk: float
 ) -> DataFrame:
-    """Score large groups' early stages in one pass, and the rest only where those leave doubt."""
-    keys, models = groups.keys, _draw_models(groups, search)
-    early = [end for end in stage_ends if end <= _MODELS_WORTH_A_PASS]
-    if not risk or not early:
-        return _score(groups, models, search)
-    models = materialize(models)
-    first = materialize(_score(groups, models.filter(f"slot <= {early[-1]}"), search))
-    stages = best_by_stage(first, keys, search, early, risk)
-    verdicts = stages.groupBy(keys).agg(F.expr("bool_or(is_confident) AS is_settled"))
-    in_doubt = Lookup(verdicts.filter("NOT is_settled").select(keys), keys)
-    if not in_doubt.n_rows:
-        return first
-    later = in_doubt.join(models.filter(f"slot > {early[-1]}"))
-    return first.unionByName(_score(groups.holding(in_doubt.join(groups.rows)), later, search))
+    staged = draws.withColumn("n_drawn", F.explode(F.lit(list(stage_ends)).cast("array<bigint>")))
+    staged = staged.filter("slot <= n_drawn")
+    best = lowest(staged, [*keys, "n_drawn"], score_level(search.cutoff), "slot")
+    missed = F.expr(f"pow(1 - pow(n_inliers / n_usable, {search.shape.sample_size}), n_drawn)")
+    stop = F.min(F.when(F.col("is_confident"), F.col("n_drawn"))).over(Window.partitionBy(*keys))
+    return (
+        best.withColumn("is_confident", missed <= risk)
+        .withColumn("stop", stop)
+        .filter("stop IS NULL OR n_drawn <= stop")
+        .drop("stop")
+    )

@@ -2,90 +2,119 @@
 
 Small groups are shuffled once, by key, and every later step on them runs in that partitioning.
 Large groups stay spread over the cluster, and each operator has a distributed way for them.
+`by_size` makes the split, and hands each kind to the same function as a `Groups`.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from steadyfit import settings
+from steadyfit.functions.naming import named
 from steadyfit.operators.lookup import Lookup, lookup_join
-from steadyfit.sources.workspace import materialize
+from steadyfit.sources.workspace import store
 
 WHOLE_TABLE = ["whole_table"]
 
 
 @dataclass(frozen=True)
-class Groups:
-    """The rows of a table's small groups, or those of its large ones. Keys are never null.
+class Census:
+    """What one pass over a table's keys tells. Partners are the rows of a second table by key."""
+
+    large_groups: Lookup  # with their `group_rows` and `group_partners`
+    n_groups: int
+    n_large: int
+    rows_in_large: int
+    has_many_partners: bool
+    n_tasks: int
 
-    `large_sizes` lists the table's large groups with their `group_rows` and `group_partners`.
-    """
+
+@dataclass(frozen=True)
+class Groups:
+    """The rows of a table's small groups, or those of its large ones. Keys are never null."""
 
     rows: DataFrame
     keys: list[str]
     is_large: bool
-    large_sizes: Lookup
-    n_tasks: int
+    census: Census
 
     @property
     def fields(self) -> list[str]:
         """The columns that describe a row within its group."""
         return [name for name in self.rows.columns if name not in (*self.keys, "copies")]
 
-    def holding(self, rows: DataFrame) -> "Groups":
+    def holding(self, rows: DataFrame) -> Self:
         """The same groups with other rows, which must not be more."""
         return replace(self, rows=rows)
 
+    def where(self, condition: Column | str) -> Self:
+        """The same groups with the rows that meet the condition."""
+        return self.holding(self.rows.filter(condition))
+
+    def keeping(self, *fields: Column | str) -> Self:
+        """The same groups with their keys and the given fields only."""
+        return self.holding(self.rows.select(*self.keys, *fields))
+
+    def numbering(self, n_large: int) -> Self:
+        """The same groups, of which at most `n_large` are now known to be large."""
+        return replace(self, census=replace(self.census, n_large=n_large))
+
+    def split_by(self, column: str, n_parts: int) -> Self:
+        """Each group divided by a column of up to `n_parts` values. No row is moved."""
+        return replace(self, keys=[*self.keys, column]).numbering(self.census.n_large * n_parts)
+
+    def summarised_by(self, rows: DataFrame) -> Self:
+        """Small groups made of a bounded number of rows for each of these groups."""
+        by_key = rows.repartition(min(self.census.n_tasks, self.census.n_large + 1), *self.keys)
+        return replace(self, rows=by_key, is_large=False)
+
+    def of_partners(self, rows: DataFrame) -> Self:
+        """Groups of rows that are no more than the partners: large only if those are too many."""
+        return replace(self, rows=rows, is_large=self.is_large and self.census.has_many_partners)
+
     def share_of(self, table: DataFrame) -> DataFrame:
         """The rows of a table that belong to these groups, laid out like them."""
         if self.is_large:
-            return self.large_sizes.join(table, "left_semi")
-        if self.large_sizes.n_rows:
-            table = self.large_sizes.join(table, "left_anti")
-        return table.repartition(self.n_tasks, *self.keys)
+            return self.census.large_groups.join(table, "left_semi")
+        if self.census.n_large:
+            table = self.census.large_groups.join(table, "left_anti")
+        return table.repartition(self.census.n_tasks, *self.keys)
 
-    def attach(self, per_group: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows, each joined to its group's row of `per_group` without being moved."""
+    def attach(self, per_group: DataFrame, how: str = "inner") -> Self:
+        """The groups, with each row joined to its group's row of `per_group` where it lies."""
         if self.is_large:
-            return lookup_join(self.rows, per_group, self.keys, how)
-        return self.rows.join(per_group.hint("shuffle_hash"), self.keys, how)
-
-    def with_aggregates(self, **aggregates: Column) -> DataFrame:
-        """The rows, each beside the named aggregates over its group."""
-        if not self.is_large:
-            group = Window.partitionBy(*self.keys)
-            return self.rows.withColumns({name: f.over(group) for name, f in aggregates.items()})
-        pinned = self.pinned()
-        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return pinned.attach(pinned.rows.groupBy(self.keys).agg(*named))
-
-    def counted_rows(self) -> DataFrame:
-        """The different rows, each with its number of `copies`."""
-        if "copies" in self.rows.columns:
-            return self.rows
-        return self.rows.groupBy(self.rows.columns).agg(F.expr("count(*) AS copies"))
+            return self.holding(lookup_join(self.rows, per_group, self.keys, how))
+        return self.holding(self.rows.join(per_group.hint("shuffle_hash"), self.keys, how))
+
+    def look_up(self, table: DataFrame, how: str = "inner") -> Self:
+        """`attach` for a table that also lists other groups."""
+        return self.attach(self.share_of(table), how)
+
+    def aggregate(self, *columns: Column, **aggregates: Column | str) -> DataFrame:
+        """One row per group, with the given aggregates."""
+        return self.rows.groupBy(self.keys).agg(*columns, *named(aggregates))
 
-    def collapsed(self) -> "Groups":
-        """Large groups as `counted_rows`: no hash spreads identical rows, so this comes first."""
-        return self.holding(self.counted_rows()) if self.is_large else self
+    def with_aggregates(self, **aggregates: Column) -> Self:
+        """The groups, with each row beside the named aggregates over its group."""
+        if self.is_large:
+            return self.attach(self.aggregate(**aggregates))
+        group = Window.partitionBy(*self.keys)
+        windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+        return self.holding(self.rows.withColumns(windowed))
 
-    def pinned(self) -> "Groups":
-        """The groups, ready to be read repeatedly. Small ones already sit in their shuffle files."""
-        return self.holding(materialize(self.rows)) if self.is_large else self
+    def collapsed(self) -> Self:
+        """The different rows, each with its number of `copies`: no hash spreads identical rows."""
+        if "copies" in self.rows.columns:
+            return self
+        return self.holding(self.rows.groupBy(self.rows.columns).agg(F.expr("count(*) AS copies")))
 
-    @contextmanager
-    def cached(self) -> Iterator["Groups"]:
-        """Keep the rows in their partitions for a loop of jobs. A lost partition is recomputed."""
-        rows = self.rows.persist()
-        try:
-            yield self.holding(rows)
-        finally:
-            rows.unpersist()
+    def pinned(self) -> Self:
+        """The groups, ready to be read repeatedly. Small ones already sit in shuffle files."""
+        return self.holding(store(self.rows)) if self.is_large else self
 
 
 def by_size(
@@ -95,55 +124,59 @@ def by_size(
     *,
     unique: str | None = None,
     partners: DataFrame | None = None,
-    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Count the groups, run `work` on the small and on the large ones, and unite the results.
 
     Rows that share the column `unique` are copies and count once. A group is also large if it has
-    too many rows in `partners`. Where `rows` is costly, `sized_like` is a cheaper table to count
-    that has at least as many rows in every group.
+    too many rows in `partners`. Both tables are read more than once, so store costly ones first.
     """
     keys = list(keys)
-    large_sizes, n_groups, n_tasks = _measure(
-        rows if sized_like is None else sized_like, partners, keys
-    )
-    has_large = large_sizes.n_rows > 0
-    has_small = n_groups > large_sizes.n_rows or not has_large
-    if has_small and has_large and sized_like is not None:
-        rows = materialize(rows)
+    census = _take_census(rows, partners, keys)
+    has_large = census.n_large > 0
+    has_small = census.n_groups > census.n_large or not has_large
+    # Joins would add this filter to their own branch only, and branches could not share a shuffle.
+    rows = rows.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
     def run(is_large: bool) -> DataFrame:
-        groups = Groups(rows, keys, is_large, large_sizes, n_tasks)
+        groups = Groups(rows, keys, is_large, census)
         own = groups.share_of(rows) if has_small else rows
         return work(groups.holding(own.dropDuplicates([*keys, unique]) if unique else own))
 
     return unite([run(False), run(True)]) if has_small and has_large else run(has_large)
 
 
-def _measure(
-    rows: DataFrame, partners: DataFrame | None, keys: list[str]
-) -> tuple[Lookup, int, int]:
-    """The large groups' sizes, the number of groups and the number of tasks worth starting."""
+def _take_census(rows: DataFrame, partners: DataFrame | None, keys: list[str]) -> Census:
     spark = rows.sparkSession
+    limit = settings.max_group_rows(spark)
     marked = rows.select(*keys, F.expr("true AS is_row"))
     if partners is not None:
         marked = marked.union(partners.select(*keys, F.lit(False)))
-    sizes = marked.groupBy(keys).agg(
-        F.expr("count_if(is_row) AS group_rows"), F.expr("count_if(NOT is_row) AS group_partners")
+    counts = {"group_rows": "count_if(is_row)", "group_partners": "count_if(NOT is_row)"}
+    totals = {
+        "n_groups": "count(*)",
+        "n_rows": "coalesce(sum(group_rows + group_partners), 0)",
+        "n_keyless": f"count_if({' OR '.join(f'`{key}` IS NULL' for key in keys)})",
+    }
+    observation = Observation()
+    sizes = marked.groupBy(keys).agg(*named(counts)).observe(observation, *named(totals))
+    large = Lookup(
+        sizes.filter(f"greatest(group_rows, group_partners) > {limit}"),
+        keys,
+        rows_in_large="coalesce(sum(group_rows), 0)",
+        n_with_many_partners=f"count_if(group_partners > {limit})",
     )
-    totals = Observation()
-    sizes = sizes.observe(
-        totals,
-        F.expr("count(*) AS n_groups"),
-        F.expr("coalesce(sum(group_rows + group_partners), 0) AS n_rows"),
-    )
-    is_large = f"greatest(group_rows, group_partners) > {settings.max_group_rows(spark)}"
-    large_sizes = Lookup(sizes.filter(is_large), keys)
-    counted = totals.get
+    counted = observation.get
+    if counted["n_keyless"]:
+        raise ValueError(f"some rows have a null key among {keys}; fill it in or leave them out")
     n_tasks = settings.task_count(spark, counted["n_rows"])
-    if not large_sizes.n_rows:
-        n_tasks = min(n_tasks, counted["n_groups"] + 1)
-    return large_sizes, counted["n_groups"], n_tasks
+    return Census(
+        large_groups=large,
+        n_groups=counted["n_groups"],
+        n_large=large.n_rows,
+        rows_in_large=large.measured["rows_in_large"],
+        has_many_partners=large.measured["n_with_many_partners"] > 0,
+        n_tasks=n_tasks if large.n_rows else min(n_tasks, counted["n_groups"] + 1),
+    )
 
 
 def as_one_group(rows: DataFrame) -> DataFrame:
@@ -156,15 +189,14 @@ def as_one_group(rows: DataFrame) -> DataFrame:
 
 def lowest(rows: DataFrame, keys: Sequence[str], *order: str | Column, **totals: str) -> DataFrame:
     """Each group's first row in the given order, beside any SQL aggregates over the group."""
-    rest = F.struct(*(name for name in rows.columns if name not in keys))
-    first = F.min_by(rest, F.struct(*order)).alias("first")
-    others = (F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items())
-    return rows.groupBy(*keys).agg(first, *others).select(*keys, "first.*", *totals)
+    rest = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    first = F.min_by(F.expr(f"struct({rest})"), F.struct(*order)).alias("first")
+    return rows.groupBy(*keys).agg(first, *named(totals)).select(*keys, "first.*", *totals)
 
 
 def unite(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the tables, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(lambda first, second: first.unionByName(second), tables)
 
 
 def repeat_rows(rows: DataFrame, count: str, index: str) -> DataFrame:

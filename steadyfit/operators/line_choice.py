@@ -21,7 +21,7 @@ from steadyfit.operators.ordered import (
     with_totals,
 )
 from steadyfit.operators.scoring import score_lines, score_models
-from steadyfit.operators.tiles import block_rows, map_packed, pack_tiles
+from steadyfit.operators.tiles import Tiling, block_rows
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS
 from steadyfit.sources.workspace import materialize, materialize_and_measure
 
@@ -29,9 +29,9 @@ from steadyfit.sources.workspace import materialize, materialize_and_measure
 def assign_nearest(groups: Groups, lines: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Per `point_id`: `n_near` lines lie within the cutoff; `model_id` and `residual` name one."""
     schema = "point_id BIGINT, n_near BIGINT, model_id BIGINT, residual DOUBLE"
-    tiles = pack_tiles(groups, lines, "left")
-    nearest = map_packed(tiles, groups.keys, partial(nearest_lines, cutoff=cutoff), schema)
-    if groups.is_large:
+    tiling = Tiling(groups, lines)
+    nearest = tiling.map(partial(nearest_lines, cutoff=cutoff), schema, "left")
+    if tiling.splits_models:
         nearest = nearest.withColumnRenamed("n_near", "n_in_chunk")
         point = [*groups.keys, "point_id"]
         nearest = lowest(nearest, point, "residual", "model_id", n_near="sum(n_in_chunk)")
@@ -49,22 +49,21 @@ def least_median_line(groups: Groups, lines: DataFrame, favourites: DataFrame) -
     keys, step = groups.keys, f"0.5e-{SCORE_DECIMALS}"
     settled = []
     while True:
-        contested = groups.holding(groups.attach(favourites.select(*keys, "a", "b")))
+        contested = groups.attach(favourites.select(*keys, "a", "b"))
         medians = exact_median(contested, residual(), lower=True)
         medians = Lookup(medians.withColumn("median", F.round("median", SCORE_DECIMALS)), keys)
         bounds = (f"round(median {sign} {step}, {SCORE_DECIMALS + 1})" for sign in "-+")
         tests = "stack(2, true, {}, false, {}) AS (beats, cutoff)".format(*bounds)
         rivals = medians.join(lines).selectExpr(*lines.columns, "median", tests)
-        points = groups.holding(contested.rows.drop("a", "b"))
-        counted = score_models(points, rivals, measures=["n_inliers"])
+        counted = score_models(contested.keeping("x", "y"), rivals, measures=["n_inliers"])
         passed = counted.filter("2 * n_inliers >= n_usable")
         # The favourite matches itself even where its median is too large to be bracketed.
         itself = medians.join(favourites).selectExpr("*", "false AS beats")
         order = F.expr("if(beats, -n_inliers, 0)"), "model_id"
         leaders = lowest(passed.unionByName(itself, allowMissingColumns=True), keys, *order)
-        leaders, open_groups = materialize_and_measure(leaders, F.expr("count_if(beats) AS n"))
+        leaders, tally = materialize_and_measure(leaders, n_beaten="count_if(beats)")
         settled.append(leaders.filter("NOT beats").select(*keys, "model_id", "median"))
-        if not open_groups["n"]:
+        if not tally["n_beaten"]:
             return unite(settled)
         favourites = leaders.filter("beats").select(lines.columns)
 
@@ -85,13 +84,14 @@ def best_split(
     )
 
     def sweep(runs: Groups, run_lines: DataFrame) -> DataFrame:
-        kernel = partial(best_lines_around, cutoff=cutoff)
-        cuts = map_packed(pack_tiles(runs, run_lines), runs.keys, kernel, schema)
-        return _merge_chunks(cuts, [*runs.keys, "position", mark]) if runs.is_large else cuts
+        tiling = Tiling(runs, run_lines, few_models=0)
+        cuts = tiling.map(partial(best_lines_around, cutoff=cutoff), schema)
+        return _merge_chunks(cuts, [*runs.keys, "position", mark]) if tiling.splits_models else cuts
 
     if groups.is_large:
         run = [*keys, "run_no"]
-        points = materialize(points.selectExpr("*", f"position div {block_rows(points)} AS run_no"))
+        # A run fills at most one block, so each of its tiles holds all its positions.
+        points = points.selectExpr("*", f"position div {block_rows(points)} AS run_no")
         lines = materialize(_with_outliers_elsewhere(points, lines, keys, cutoff))
         cuts = by_size(points, run, lambda runs: sweep(runs, runs.share_of(lines)), partners=lines)
     else:
@@ -119,7 +119,8 @@ def _with_outliers_elsewhere(
     counted = materialize(counted.selectExpr(*per_run.columns, "n_rows - n_inliers AS within"))
     totals = {"through": running_sum(F.col("within")), "overall": group_sum(F.col("within"))}
     summed = by_size(counted, [*keys, "model_id"], partial(with_totals, order=["run_no"], **totals))
-    return summed.selectExpr(*per_run.columns, "through - within before", "overall - through after")
+    elsewhere = "through - within AS before", "overall - through AS after"
+    return summed.selectExpr(*per_run.columns, *elsewhere)
 
 
 def _merge_chunks(cuts: DataFrame, position: list[str]) -> DataFrame:

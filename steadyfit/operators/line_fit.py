@@ -1,4 +1,4 @@
-"""The main fit: zip two samples into pairs, solve them, score the different lines, take the best."""
+"""The main fit: zip two samples into pairs, score their different lines, and take the best."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import line_through_pair, segment_ends
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
 from steadyfit.operators.groups import WHOLE_TABLE, Groups, as_one_group, by_size, lowest
 from steadyfit.operators.sampling import zipped_pairs
-from steadyfit.operators.scoring import score_level, score_models
+from steadyfit.operators.scoring import round_score, score_contenders, score_level
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
 
 
@@ -57,11 +58,23 @@ def fit_line(
         return fit.drop(*WHOLE_TABLE)
 
     def fit_groups(groups: Groups) -> DataFrame:
+        if not groups.is_large:
+            # Drawing and scoring then read the same columns, so they share one shuffle.
+            groups = groups.collapsed()
         return _best_line(groups, zipped_pairs(groups, iterations, seed), cutoff, rules)
 
     return by_size(as_points(points, keys), keys, fit_groups)
 
 
+def fit_with_segment(
+    points: DataFrame, iterations: int = ITERATIONS, cutoff: float = CUTOFF, seed: int = SEED
+) -> DataFrame:
+    """`fit_line` over all the points, with the end points that draw the line across them."""
+    points = as_one_group(as_points(points))
+    fit = fit_line(points, iterations, cutoff, keys=WHOLE_TABLE, seed=seed)
+    return with_segment(fit, points, WHOLE_TABLE).drop(*WHOLE_TABLE)
+
+
 def draw_pairs(
     points: DataFrame, keys: Sequence[str], iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
@@ -92,18 +105,14 @@ def as_points(table: DataFrame, keys: Sequence[str] = (), x: str = "x", y: str =
     return table.select(*kept, *map(F.expr, doubles))
 
 
-def distinct_lines(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The different lines through the pairs, each with its `first_slot` and `n_draws`."""
-    ids = [name for name in pairs.columns if name.startswith("point_id_")]
-    return (
-        pairs.withColumns(line_through_pair())
-        .groupBy(*keys, "a", "b")
-        .agg(
-            F.expr("min(slot) AS first_slot"),
-            F.expr("count(*) AS n_draws"),
-            *(F.expr(f"min_by({name}, slot) AS {name}") for name in ids),
-        )
-    )
+def distinct_lines(pairs: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """The different lines through the pairs, with `first_slot`, `n_draws` and any `carried` columns.
+
+    Those take their values from the line's first pair.
+    """
+    tallies = {"first_slot": "min(slot)", "n_draws": "count(*)"}
+    tallies |= {name: f"min_by({name}, slot)" for name in carried}
+    return pairs.withColumns(line_through_pair()).groupBy(*keys, "a", "b").agg(*named(tallies))
 
 
 def with_segment(
@@ -116,14 +125,17 @@ def with_segment(
 
 
 def _best_line(groups: Groups, pairs: DataFrame, cutoff: float, rules: FitRules) -> DataFrame:
-    lines = distinct_lines(pairs.filter("x1 <> x2") if rules.drop_same_x else pairs, groups.keys)
+    if rules.drop_same_x:
+        pairs = pairs.filter("x1 <> x2")
+    ids = [name for name in pairs.columns if name.startswith("point_id_")]
+    lines = groups.of_partners(distinct_lines(pairs, groups.keys, "x1", *ids))
+    lines = lines.with_aggregates(n_drawn=F.sum("n_draws"), n_distinct=F.count("*")).rows
+
     points = groups.holding(groups.rows.drop("point_id"))
     measures = ["n_inliers"] if rules.count_inliers else []
-    scored = score_models(points, lines, cutoff=cutoff, measures=measures)
-    if rules.charge_repeats:
-        scored = scored.withColumn("total_score", F.expr("total_score * n_draws"))
-    if rules.decimals is not None:
-        scored = scored.withColumn("total_score", F.round("total_score", rules.decimals))
+    charge = "n_draws" if rules.charge_repeats else None
+    scored = score_contenders(points, lines, cutoff, measures, charge).drop("x1")
+    if charge:
+        scored = scored.withColumn("total_score", F.col("total_score") * F.col(charge))
     ties = ["first_slot"] if rules.ties_to_first else ["a", "b"]
-    counts = {"n_drawn": "sum(n_draws)", "n_distinct": "count(*)"}
-    return lowest(scored, groups.keys, score_level(cutoff), *ties, **counts)
+    return lowest(round_score(scored, rules.decimals), groups.keys, score_level(cutoff), *ties)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,15 +13,23 @@ _HOT_KEYS_PER_TASK = 4
 
 
 class Lookup:
-    """A materialized table of known size: broadcast if that is small, else joined with salt."""
+    """A materialized table of measured size: broadcast if that is small, else joined with salt.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.rows, size = materialize_and_measure(rows, F.expr("count(*) AS n_rows"), _bytes(rows))
-        self.n_rows: int = size["n_rows"]
-        self.fits_broadcast = size["n_bytes"] <= settings.max_broadcast_bytes(rows.sparkSession)
+    Any further SQL `aggregates` over its rows are taken in the same pass, into `measured`.
+    """
 
-    def join(self, large: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: str):
+        self.keys = list(keys)
+        self.rows, self.measured = materialize_and_measure(
+            rows, n_rows="count(*)", n_bytes=_size_in_bytes(rows), **aggregates
+        )
+        self.n_rows: int = self.measured["n_rows"]
+        limit = settings.max_broadcast_bytes(rows.sparkSession)
+        self.fits_broadcast: bool = self.measured["n_bytes"] <= limit
+
+    def join(
+        self, large: DataFrame, how: str = "inner", like: DataFrame | None = None
+    ) -> DataFrame:
         """`large` joined to this table: `inner`, `left`, `left_semi` or `left_anti`.
 
         The keys of a stream cannot be counted, so a stream names a table `like` it.
@@ -33,8 +41,10 @@ class Lookup:
         # The partition id spreads even identical rows; the join's result is the same for any salt.
         salt = F.pmod(F.xxhash64(*large.columns, F.spark_partition_id()), n_salts)
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        left = large.join(hot, self.keys, "left").withColumn("salt", salt).drop("n_salts")
-        right = self.rows.join(hot, self.keys, "left").withColumn("salt", every_salt).drop("n_salts")
+        left, right = (
+            side.join(hot, self.keys, "left").withColumn("salt", salts).drop("n_salts")
+            for side, salts in ((large, salt), (self.rows, every_salt))
+        )
         return left.join(right.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
 
@@ -45,16 +55,16 @@ def lookup_join(
     return Lookup(per_key, keys).join(large, how)
 
 
-def _bytes(rows: DataFrame) -> Column:
-    """The size in a hash table of rows made of numbers, times and strings."""
+def _size_in_bytes(rows: DataFrame) -> str:
+    """SQL for the size in a hash table of rows made of numbers, times and strings."""
     strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     sizes = [f"coalesce(octet_length(`{name}`), 0)" for name in strings]
     fixed = 32 + 8 * len(rows.columns)
-    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *sizes])}), 0) AS n_bytes")
+    return f"coalesce(sum({' + '.join([f'{fixed}L', *sizes])}), 0)"
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys with their number of salts.
+    """The most frequent keys with their number of salts. All other keys join without salt.
 
     There are at most a few per task, so any other key holds only a fraction of one task's share.
     """

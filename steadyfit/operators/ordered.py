@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from steadyfit.functions.naming import named
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.lookup import lookup_join
-from steadyfit.sources.workspace import materialize
+from steadyfit.sources.workspace import materialize, store
 
 _SKETCH_ACCURACY = 10_000
 _SKETCH_MARGIN = 4 / _SKETCH_ACCURACY
@@ -56,33 +57,53 @@ def with_totals(groups: Groups, order: Sequence[str], **totals: Total) -> DataFr
     keys = groups.keys
     if not groups.is_large:
         return _windowed(groups.rows, keys, order, totals)
-    # Range bounds come from a sample, so the ranges are fixed before they are read twice.
-    # Sorting by source partition last lets a long run of ties span several ranges.
-    ranged = materialize(
-        groups.rows.withColumn("range_no", F.spark_partition_id())
-        .repartitionByRange(groups.n_tasks, *keys, *order, "range_no")
-        .withColumn("range_no", F.spark_partition_id())
-    )
+    ranged = store(_in_ranges(groups, order))
     in_range = [*keys, "range_no"]
-    own = _windowed(ranged.repartitionById(groups.n_tasks, "range_no"), in_range, order, totals)
+    by_range = ranged.repartitionById(groups.census.n_tasks, "range_no")
+    own = _windowed(by_range, in_range, order, totals)
     merged = {
         name: total.merge(F.col(name), F.col(f"carried_{name}")) for name, total in totals.items()
     }
-    return (
-        own.join(F.broadcast(_carried(ranged, keys, totals)), in_range, "left")
-        .withColumns(merged)
-        .select(*groups.rows.columns, *totals)
-    )
+    carried = F.broadcast(_carried(ranged, keys, totals))
+    completed = own.join(carried, in_range, "left").withColumns(merged)
+    return completed.select(*groups.rows.columns, *totals)
 
 
 def with_position(
     groups: Groups, order: Sequence[str], position: str = "position", size: str | None = None
 ) -> DataFrame:
-    """The rows numbered from 0 within each group and, if `size` is named, the group's row count."""
-    totals = {position: running_sum(F.lit(1))}
-    if size:
-        totals[size] = group_sum(F.lit(1))
-    return with_totals(groups, order, **totals).withColumn(position, F.col(position) - 1)
+    """The rows numbered from 0 within each group and, if `size` is named, the group's row count.
+
+    A large group is numbered as its ranges are sorted, and each range is then given its offset.
+    """
+    keys, sizes = groups.keys, [size] if size else []
+    if not groups.is_large:
+        totals = {position: running_sum(F.lit(1))} | {name: group_sum(F.lit(1)) for name in sizes}
+        return with_totals(groups, order, **totals).withColumn(position, F.col(position) - 1)
+    ranged = _in_ranges(groups, order).sortWithinPartitions(*keys, *order)
+    ranged = store(ranged.withColumn("serial", F.monotonically_increasing_id()))
+    extents = {"first_serial": "min(serial)", "n_in_range": "count(*)"}
+    ranges = ranged.groupBy(*keys, "range_no").agg(*named(extents))
+    n_in_range = F.col("n_in_range")
+    totals = {"reached": running_sum(n_in_range)} | {name: group_sum(n_in_range) for name in sizes}
+    offsets = _windowed(ranges, keys, ["range_no"], totals).selectExpr(
+        *keys, "range_no", "reached - n_in_range - first_serial AS offset", *sizes
+    )
+    numbered = lookup_join(ranged, offsets, [*keys, "range_no"])
+    return numbered.selectExpr(*groups.rows.columns, f"serial + offset AS {position}", *sizes)
+
+
+def _in_ranges(groups: Groups, order: Sequence[str]) -> DataFrame:
+    """The rows with a `range_no` that rises with the order. Store them before reading them twice.
+
+    Range bounds come from a sample, so they differ from one computation to the next. Ordering by
+    the source partition last lets a long run of ties span several ranges.
+    """
+    return (
+        groups.rows.withColumn("range_no", F.spark_partition_id())
+        .repartitionByRange(groups.census.n_tasks, *groups.keys, *order, "range_no")
+        .withColumn("range_no", F.spark_partition_id())
+    )
 
 
 def with_rank(groups: Groups, value: str, rank: str) -> DataFrame:
@@ -140,15 +161,13 @@ def exact_median(groups: Groups, value: Column, lower: bool = False) -> DataFram
     are not sorted: a sketch brackets the middle, and only the values in the bracket are ranked.
     """
     keys = groups.keys
-    values = groups.rows.select(*keys, value.alias("value"))
+    values = groups.keeping(value.alias("value"))
     if groups.is_large:
-        middles = _middles_by_bracket(groups.holding(values))
+        middles = _middles_by_bracket(values)
     else:
-        middles = (
-            values.groupBy(keys)
-            .agg(F.expr("count(*) AS n_values"), F.expr("sort_array(collect_list(value)) AS sorted"))
-            .withColumn("low", F.expr("sorted[int((n_values - 1) div 2)]"))
-            .withColumn("high", F.expr("sorted[int(n_values div 2)]"))
+        lists = values.aggregate(n_values="count(*)", sorted="sort_array(collect_list(value))")
+        middles = lists.selectExpr(
+            "*", "sorted[int((n_values - 1) div 2)] AS low", "sorted[int(n_values div 2)] AS high"
         )
     median = "low" if lower else "low / 2 + high / 2"
     return middles.select(*keys, "n_values", F.expr(f"{median} AS median"))
@@ -170,7 +189,7 @@ def _middles_by_bracket(groups: Groups) -> DataFrame:
         .select(*keys, "floor", "ceiling")
     )
     clamped = F.expr("least(greatest(value, floor), ceiling) AS value")
-    counts = materialize(groups.attach(brackets).groupBy(*keys, clamped).count())
+    counts = materialize(groups.attach(brackets).rows.groupBy(*keys, clamped).count())
     totals = {"reached": running_sum(F.col("count")), "n_values": group_sum(F.col("count"))}
     ranked = by_size(counts, keys, lambda part: with_totals(part, ["value"], **totals))
     return ranked.groupBy(*keys, "n_values").agg(

@@ -1,4 +1,8 @@
-"""Estimators beside the consensus fit, one result per group of usable points."""
+"""Estimators beside the consensus fit, one result per group of usable points.
+
+A small group runs all its iterations within its task, so its points are read once. A large group
+takes one aggregation per iteration, and its points are not moved.
+"""
 
 from functools import partial
 
@@ -6,17 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import signed_residual
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import stable_sum
 from steadyfit.kernels import regression as kernels
-from steadyfit.kernels.search import median_slope_in_pool, subsets_within
-from steadyfit.operators.consensus import Search, pools
+from steadyfit.kernels.search import median_line_in_group
+from steadyfit.operators.draws import Search, draw_models
 from steadyfit.operators.groups import Groups, unite
+from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.ordered import exact_median
-from steadyfit.operators.tiles import group_seed, map_packed, pack, pack_blocks
-from steadyfit.settings import CUTOFF, SEED
+from steadyfit.operators.tiles import map_packed, pack, pack_blocks, with_seed
+from steadyfit.settings import CUTOFF, SCORE_DECIMALS, SEED
 from steadyfit.sources.workspace import materialize, materialize_and_measure
 
-_LEAST_ABSOLUTE = "n_usable BIGINT, a DOUBLE, b DOUBLE, abs_error DOUBLE"
+_FIRST_INLIER_SHARE = 0.95
+
+# How far a large group's absolute error may exceed the least, and the cells of each pass to it.
 _GAP_ALLOWED = 0.0005
 _CELLS_PER_UNIT = (8, 8, 8, 12, 12, 16, 16, 24, 24, 32, 32, 32)
 
@@ -33,68 +41,94 @@ def least_squares(included: str = "true") -> list[Column]:
 def refit_repeatedly(
     groups: Groups, lines: DataFrame, cutoff: float = CUTOFF, max_refits: int = 10
 ) -> DataFrame:
-    """Replace each line by the least-squares line of its inliers until those stay the same.
+    """Replace each group's line by the least-squares line of its inliers until those stay the same.
 
     The `status` is `stable`, `stuck` if the inliers lack two different x, or `limit`.
     """
-    # A residual counts as below the cutoff if it still is after rounding to six decimals.
-    bound = round(cutoff - 5e-7, 7)
-    now, before = (f"(abs(y - ({a} * x + {b})) < {bound}d)" for a, b in ("ab", ("a0", "b0")))
-    keys = groups.keys
-    moving = lines.selectExpr(*keys, "a", "b", "double(NULL) AS a0", "double(NULL) AS b0")
-    finished = []
-    with groups.cached() as groups:
-        for n_refits in range(max_refits + 1):
-            status = (
-                f"CASE WHEN is_same THEN 'stable' WHEN {n_refits == max_refits} THEN 'limit'"
-                " WHEN ols_a IS NULL THEN 'stuck' END AS status"
-            )
-            tallies = [f"count_if({now}) AS n_inliers", f"bool_and({now} = {before}) AS is_same"]
-            step = groups.attach(moving).groupBy(*keys, "a", "b")
-            step = step.agg(*map(F.expr, tallies), *least_squares(now)).selectExpr("*", status)
-            step, left = materialize_and_measure(step, F.expr("count_if(status IS NULL) AS n"))
-            finished.append(step.filter("status IS NOT NULL").selectExpr("*", f"{n_refits} n_refits"))
-            if not left["n"]:
-                break
-            moving = step.filter("status IS NULL")
-            moving = moving.selectExpr(*keys, "ols_a AS a", "ols_b AS b", "a AS a0", "b AS b0")
-    return unite(finished).select(*keys, "status", "n_refits", "a", "b", "n_inliers")
+    # A residual counts as below the cutoff if it still is after rounding.
+    bound = round(cutoff - 0.5 / 10**SCORE_DECIMALS, SCORE_DECIMALS + 1)
+    if groups.is_large:
+        return _refit_in_passes(groups.pinned(), lines, bound, max_refits)
+    packed = pack(groups.rows, groups.keys).join(lines.hint("shuffle_hash"), groups.keys)
+    kernel = partial(kernels.refit_group, bound=bound, max_refits=max_refits)
+    schema = "status STRING, n_refits INT, a DOUBLE, b DOUBLE, n_inliers BIGINT"
+    return map_packed(packed, groups.keys, kernel, schema)
+
+
+def _refit_in_passes(groups: Groups, lines: DataFrame, bound: float, max_refits: int) -> DataFrame:
+    """Each pass compares a line's inliers with those of the last line, and fits the next."""
+    keys, finished = groups.keys, []
+    is_inlier = f"(abs(y - (a * x + b)) < {bound}d)"
+    was_inlier = f"(abs(y - (last_a * x + last_b)) < {bound}d)"
+    tallies = {
+        "last_a": "first(a)",
+        "last_b": "first(b)",
+        "n_inliers": f"count_if({is_inlier})",
+        "is_same": f"bool_and({is_inlier} = {was_inlier})",
+    }
+    untried = {"status": "string(NULL)", "last_a": "double(NULL)", "last_b": "double(NULL)"}
+    state = Lookup(lines.select("*", *named(untried)), keys)
+    for n_refits in range(max_refits + 1):
+        outcome = {
+            "status": f"""CASE WHEN is_same THEN 'stable' WHEN {n_refits == max_refits} THEN 'limit'
+                WHEN ols_a IS NULL THEN 'stuck' END""",
+            "n_refits": F.lit(n_refits),
+            "a": "ols_a",
+            "b": "ols_b",
+        }
+        moving = groups.holding(state.join(groups.rows)).where("status IS NULL")
+        step = moving.aggregate(*least_squares(is_inlier), **tallies).select("*", *named(outcome))
+        state = Lookup(step, keys, n_moving="count_if(status IS NULL)")
+        finished.append(state.rows.filter("status IS NOT NULL"))
+        if not state.measured["n_moving"]:
+            break
+    last_line = "last_a AS a", "last_b AS b", "n_inliers"
+    return unite(finished).selectExpr(*keys, "status", "n_refits", *last_line)
 
 
 def fit_inlier_mixture(groups: Groups, n_steps: int = 10, cutoff: float = CUTOFF) -> DataFrame:
     """`inlier_share` and `sigma` of residuals `r` taken as normal inliers and uniform outliers.
 
-    Expectation-maximisation, starting from a share of 0.95 and half the cutoff as noise.
+    Expectation-maximisation, starting from half the cutoff as noise. The outliers spread over the
+    range of the residuals, but over at least twice the cutoff.
     """
-    groups, keys = groups.pinned(), groups.keys
-    state = groups.rows.groupBy(keys).agg(
-        F.expr(f"greatest(max(r) - min(r), {2 * cutoff}d) AS width"),
-        F.expr("0.95d AS inlier_share"),
-        F.expr(f"{cutoff / 2}d AS sigma"),
-    )
+    keys, share, sigma, min_width = groups.keys, _FIRST_INLIER_SHARE, cutoff / 2, 2.0 * cutoff
+    if not groups.is_large:
+        start = {"share": share, "sigma": sigma, "min_width": min_width}
+        kernel = partial(kernels.mixture_of_group, n_steps=n_steps, **start)
+        schema = "n_usable BIGINT, inlier_share DOUBLE, sigma DOUBLE"
+        return map_packed(pack(groups.rows, keys), keys, kernel, schema)
+
+    groups = groups.pinned()
+    width = f"greatest(max(r) - min(r), {min_width}d)"
+    state = groups.aggregate(width=width, inlier_share=F.lit(share), sigma=F.lit(sigma))
+    weights = {
+        "density": "inlier_share * exp(-r * r / (2 * sigma * sigma)) / (sigma * sqrt(2 * pi()))",
+        "p": "nanvl(try_divide(density, density + (1 - inlier_share) / width), 0)",
+    }
+    spread = f"greatest(sqrt(sum(p * r * r) / sum(p)), {kernels.MIN_SIGMA}d)"
     for _ in range(n_steps):
-        weighted = groups.attach(state).selectExpr(
-            "*",
-            "inlier_share * exp(-r * r / (2 * sigma * sigma)) / (sigma * sqrt(2 * pi())) AS density",
-            "nanvl(try_divide(density, density + (1 - inlier_share) / width), 0) AS p",
-        )
-        spread = "greatest(sqrt(sum(p * r * r) / sum(p)), 0.1d)"
-        state = weighted.groupBy(keys).agg(
-            F.expr("count(*) AS n_usable"),
-            F.expr("max(width) AS width"),
-            F.expr("least(greatest(avg(p), 0.01d), 0.99d) AS inlier_share"),
-            F.expr(f"if(sum(p) >= 1e-9, {spread}, max(sigma)) AS sigma"),
+        weighted = groups.attach(state).keeping("r", "width", "sigma", *named(weights))
+        state = weighted.aggregate(
+            n_usable="count(*)",
+            width="first(width)",
+            inlier_share=f"least(greatest(avg(p), {kernels.MIN_SHARE}d), {kernels.MAX_SHARE}d)",
+            sigma=f"if(sum(p) >= {kernels.MIN_WEIGHT}, {spread}, first(sigma))",
         )
     return state.drop("width")
 
 
 def fit_median_slope(groups: Groups, search: Search) -> DataFrame:
     """The Theil-Sen line: `a` from drawn pairs where they are many, `b` an exact median."""
-    keys, subsets = groups.keys, subsets_within(search.shape, search.n_draws)
-    kernel = partial(median_slope_in_pool, n_draws=search.n_draws, subsets=subsets)
-    slopes = map_packed(pools(groups.collapsed().pinned(), search), keys, kernel, "a DOUBLE")
-    slopes = materialize(slopes)
-    medians = exact_median(groups.holding(groups.attach(slopes)), F.expr("y - a * x"))
+    keys = groups.keys
+    if not groups.is_large:
+        options = {"shape": search.shape, "n_draws": search.n_draws, "subsets": search.subsets}
+        packed = with_seed(pack(groups.rows, keys), keys, search.seed)
+        schema = "n_usable BIGINT, a DOUBLE, b DOUBLE"
+        return map_packed(packed, keys, partial(median_line_in_group, **options), schema)
+    drawn = draw_models(groups, search, all_if_few=True)
+    slopes = drawn.groupBy(keys).agg(F.median("a").alias("a"))
+    medians = exact_median(groups.attach(slopes), F.expr("y - a * x"))
     return slopes.join(medians, keys).selectExpr(*keys, "n_values AS n_usable", "a", "median AS b")
 
 
@@ -108,45 +142,41 @@ def fit_least_absolute(groups: Groups) -> DataFrame:
     keys = groups.keys
 
     def solve(rows: DataFrame) -> DataFrame:
-        packed = pack(rows, keys, "points")
-        return map_packed(packed, keys, kernels.least_absolute_in_block, _LEAST_ABSOLUTE)
+        schema = "n_usable BIGINT, a DOUBLE, b DOUBLE, abs_error DOUBLE"
+        return map_packed(pack(rows, keys), keys, kernels.least_absolute_in_block, schema)
 
     if not groups.is_large:
         return solve(groups.rows)
-    groups = groups.pinned()
-    scales = ["avg(x) AS x_mean", "stddev_pop(x) AS x_unit", "stddev_pop(y) AS y_unit"]
-    lines = groups.rows.groupBy(keys).agg(*least_squares(), *map(F.expr, scales))
-    lines = lines.filter("ols_a IS NOT NULL").withColumnsRenamed({"ols_a": "a", "ols_b": "b"})
+    scales = {"x_mean": "avg(x)", "x_unit": "stddev_pop(x)", "y_unit": "stddev_pop(y)"}
+    lines = groups.aggregate(*least_squares(), **scales).filter("ols_a IS NOT NULL")
+    lines = lines.withColumnsRenamed({"ols_a": "a", "ols_b": "b"})
     finished = []
     for cells_per_unit in _CELLS_PER_UNIT:
-        lines = materialize(lines)
-        cells = materialize(_cells_around(groups.attach(lines), keys, cells_per_unit))
+        current = Lookup(lines, keys)
+        cells = materialize(_cells_around(current.join(groups.rows), keys, cells_per_unit))
         errors = cells.groupBy(keys).agg(F.expr("sum(abs_error) AS abs_error"))
         better = solve(cells.select(*keys, "x", "y", "copies"))
         better = better.toDF(*keys, "n_usable", "next_a", "next_b", "bound")
         is_done = F.expr(f"abs_error - bound <= {_GAP_ALLOWED} * (bound + n_usable) AS is_done")
-        step = lines.join(errors, keys).join(better, keys).select("*", is_done)
-        step, left = materialize_and_measure(step, F.expr("count_if(NOT is_done) AS n"))
+        step = current.rows.join(errors, keys).join(better, keys).select("*", is_done)
+        step, counted = materialize_and_measure(step, n_left="count_if(NOT is_done)")
         finished.append(step.filter("is_done").select(*keys, "n_usable", "a", "b", "abs_error"))
-        if not left["n"]:
+        if not counted["n_left"]:
             return unite(finished)
         lines = step.filter("NOT is_done").selectExpr(
             *keys, "next_a AS a", "next_b AS b", "x_mean", "x_unit", "bound / n_usable AS y_unit"
         )
-    raise RuntimeError(f"least absolute residuals did not converge for {left['n']} groups")
+    raise RuntimeError(f"least absolute residuals did not converge for {counted['n_left']} groups")
 
 
 def _cells_around(rows: DataFrame, keys: list[str], cells_per_unit: int) -> DataFrame:
     """Centres of cells in x and residual that widen geometrically, so that they stay few."""
-    return (
-        rows.withColumn("r", signed_residual())
-        .groupBy(
-            *keys,
-            F.expr(f"floor({cells_per_unit} * asinh(try_divide(x - x_mean, x_unit))) AS x_cell"),
-            F.expr(f"floor({cells_per_unit} * asinh(r / (y_unit / 16 + 1e-4))) AS r_cell"),
-        )
-        .agg(*map(F.expr, ["avg(x) x", "avg(y) y", "count(*) copies", "sum(abs(r)) abs_error"]))
-    )
+    cells = {
+        "x_cell": f"floor({cells_per_unit} * asinh(try_divide(x - x_mean, x_unit)))",
+        "r_cell": f"floor({cells_per_unit} * asinh(r / (y_unit / 16 + 1e-4)))",
+    }
+    summary = {"x": "avg(x)", "y": "avg(y)", "copies": "count(*)", "abs_error": "sum(abs(r))"}
+    return rows.withColumn("r", signed_residual()).groupBy(*keys, *named(cells)).agg(*named(summary))
 
 
 def bootstrap_slope(
@@ -154,19 +184,17 @@ def bootstrap_slope(
 ) -> DataFrame:
     """`n_points`, the least-squares `slope`, and its interval from `slope_low` to `slope_high`."""
     keys, shares = groups.keys, ((1 - confidence) / 2, (1 + confidence) / 2)
-    corner = ["count(*) AS n_points", "min(x) AS x0", "min(y) AS y0"]
-    fits = groups.rows.groupBy(keys).agg(*least_squares(), *map(F.expr, corner))
-    fits = fits.filter("ols_a IS NOT NULL")
-    # Slopes do not change under a shift, and sums of squares near the origin keep their digits.
-    shifted = groups.attach(fits).selectExpr(*keys, "x - x0 AS x", "y - y0 AS y")
-    blocks = pack_blocks(groups.holding(shifted))
-    blocks = blocks.withColumn("seed", group_seed(seed, [*keys, "block"]))
-    if groups.is_large:
-        intervals = _intervals_from_blocks(blocks, keys, n_resamples, shares)
-    else:
+    if not groups.is_large:
         kernel = partial(kernels.slope_interval_in_group, n_resamples=n_resamples, shares=shares)
-        intervals = map_packed(blocks, keys, kernel, "slope_low DOUBLE, slope_high DOUBLE")
-    return fits.selectExpr(*keys, "n_points", "ols_a AS slope").join(intervals, keys)
+        schema = "n_points BIGINT, slope DOUBLE, slope_low DOUBLE, slope_high DOUBLE"
+        return map_packed(with_seed(pack(groups.rows, keys), keys, seed), keys, kernel, schema)
+    fits = groups.aggregate(*least_squares(), n_points="count(*)", x0="min(x)", y0="min(y)")
+    fits = Lookup(fits.filter("ols_a IS NOT NULL"), keys)
+    # Slopes do not change under a shift, and sums of squares near the origin keep their digits.
+    shifted = fits.join(groups.rows).selectExpr(*keys, "x - x0 AS x", "y - y0 AS y")
+    blocks = with_seed(pack_blocks(groups.holding(shifted)), [*keys, "block"], seed)
+    intervals = _intervals_from_blocks(blocks, keys, n_resamples, shares)
+    return fits.rows.selectExpr(*keys, "n_points", "ols_a AS slope").join(intervals, keys)
 
 
 def _intervals_from_blocks(
@@ -175,16 +203,17 @@ def _intervals_from_blocks(
     sums = ("n", "sx", "sy", "sxx", "sxy")
     schema = ", ".join(["resample INT", *(f"{name} DOUBLE" for name in (*sums, "x_min", "x_max"))])
     kernel = partial(kernels.resampled_moments, n_resamples=n_resamples)
-    bounds = [
-        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY slope) AS {name}")
+    totals = {"is_spread": "min(x_min) < max(x_max)"} | {name: stable_sum(name) for name in sums}
+    bounds = {
+        name: f"percentile_disc({share}) WITHIN GROUP (ORDER BY slope)"
         for name, share in zip(("slope_low", "slope_high"), shares)
-    ]
+    }
     return (
         map_packed(blocks, keys, kernel, schema)
         .groupBy(*keys, "resample")
-        .agg(F.expr("min(x_min) < max(x_max) AS is_spread"), *(stable_sum(s).alias(s) for s in sums))
+        .agg(*named(totals))
         .filter("is_spread")
         .withColumn("slope", F.expr("try_divide(n * sxy - sx * sy, n * sxx - sx * sx)"))
         .groupBy(keys)
-        .agg(*bounds)
+        .agg(*named(bounds))
     )

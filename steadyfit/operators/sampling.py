@@ -1,16 +1,31 @@
-"""Uniform samples without replacement, and the pairs made by zipping two of them."""
+"""Uniform samples without replacement, and the pairs made by zipping two of them.
+
+Every row draws an exponential ticket from its own values, and the lowest tickets win. So a sample
+depends on the seed alone, and a smaller sample is the start of a larger one. Copies of a row draw
+their tickets in rising order, gap by gap (Renyi's representation), so each copy has the chance of
+any other row, and tickets that cannot win are never made.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
 from steadyfit.functions.seeded import uniform
 from steadyfit.operators.groups import Groups
-from steadyfit.operators.lookup import lookup_join
+from steadyfit.operators.lookup import Lookup, lookup_join
 from steadyfit.settings import SEED
 
+# A probe that expects to meet a row this often meets it twice, but for 3 times in a trillion.
+_SAFE_SIGHTINGS = 30
+
+# A probe pays off where it lets through less than this share of the rows.
+_WORTHWHILE_REACH = 1 / 8
+
+_PAIR_COLUMNS = {"point_id": "point_id_{}", "x": "x{}", "y": "y{}"}
+
 
 def zipped_pairs(groups: Groups, size: int | Column, seed: int = SEED) -> DataFrame:
     """Per group, up to `size` pairs of usable points: two shuffled samples matched by `slot`.
@@ -18,60 +33,94 @@ def zipped_pairs(groups: Groups, size: int | Column, seed: int = SEED) -> DataFr
     The points' columns come out as `x1`, `y1`, `point_id_1`, `x2` and so on. `size` may be a
     column that is the same throughout a group.
     """
-    usable = groups.holding(groups.rows.filter(all_finite("x", "y")))
-    names = {"point_id": "point_id_{}", "x": "x{}", "y": "y{}"}
-    ends = [
-        F.expr(f"max(if(side = {side}, {field}, NULL)) AS {name.format(side + 1)}")
+    ends = {
+        name.format(side + 1): f"max(if(side = {side}, {field}, NULL))"
         for side in (0, 1)
-        for field, name in names.items()
+        for field, name in _PAIR_COLUMNS.items()
         if field in groups.fields
-    ]
-    return shuffled_samples(usable, size, [seed, seed + 1]).groupBy(*groups.keys, "slot").agg(*ends)
+    }
+    samples = shuffled_samples(groups, size, [seed, seed + 1], among=all_finite("x", "y"))
+    return samples.groupBy(*groups.keys, "slot").agg(*named(ends))
 
 
 def shuffled_samples(
-    groups: Groups, size: int | Column, seeds: Sequence[int], strata: Sequence[str] = ()
+    groups: Groups,
+    size: int | Column,
+    seeds: Sequence[int],
+    among: Column | None = None,
+    with_population: bool = False,
 ) -> DataFrame:
     """For each seed, up to `size` rows of each group in random order, as `side` and `slot`.
 
-    Every row draws an exponential ticket, and the lowest tickets win. Copies of a row draw theirs
-    in rising order, gap by gap (Renyi's representation), so those that cannot win are never made.
-    A smaller sample is the start of a larger one. Any `strata` of a group are sampled separately,
-    and their rows say from what `population`.
+    Only rows that meet the condition `among` take part. `with_population`, for large groups, adds
+    the number of those rows.
     """
-    keys = [*groups.keys, *strata]
     identity = [*groups.keys, *sorted(groups.fields)]
-    gaps = [
-        -F.ln(uniform(seed, "ticket", *identity, "copy_no")) / F.expr("copies - copy_no")
-        for seed in seeds
-    ]
-    rows = groups.counted_rows().withColumn("size", F.lit(size).cast("bigint"))
-    n_tickets = "least(copies, size)"
+    marks = {"size": F.lit(size).cast("bigint"), "fingerprint": F.xxhash64(*identity)}
+    among, n_tickets = F.lit(True) if among is None else among, "least(copies, size)"
     if groups.is_large:
-        rows = _contenders(rows, keys, gaps).repartition(groups.n_tasks, *groups.keys)
+        rows = groups.summarised_by(_contenders(groups.where(among), marks, seeds)).rows
         n_tickets = f"least({n_tickets}, ceil({_ample('copies * share')}))"
-    by_copy = Window.partitionBy(*identity).orderBy("copy_no").rowsBetween(Window.unboundedPreceding, 0)
-    tickets = F.array(*(F.sum(gap).over(by_copy) for gap in gaps))
-    by_ticket = Window.partitionBy(*keys, "side").orderBy("ticket", *identity)
+    else:
+        rows = groups.collapsed().rows.withColumns(marks)
+
+    # As a filter, `among` would move before the shuffle, which scoring could then not share.
+    copy_no = F.explode(F.when(among, F.expr(f"sequence(0L, {n_tickets} - 1)")))
+    by_copy = Window.partitionBy("fingerprint", *identity).orderBy("copy_no")
+    by_copy = by_copy.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gaps = (_exponential(seed) / F.expr("copies - copy_no") for seed in seeds)
+    by_ticket = Window.partitionBy(*groups.keys, "side").orderBy("ticket", *identity)
     return (
-        rows.selectExpr("*", f"explode(sequence(0L, {n_tickets} - 1)) AS copy_no")
-        .withColumn("tickets", tickets)
+        rows.withColumn("copy_no", copy_no)
+        .withColumn("tickets", F.array(*(F.sum(gap).over(by_copy) for gap in gaps)))
         .selectExpr("*", "posexplode(tickets) AS (side, ticket)")
         .withColumn("slot", F.row_number().over(by_ticket).cast("bigint"))
         .filter("slot <= size")
-        .select(*identity, "side", "slot", *(["population"] if strata else []))
+        .select(*identity, "side", "slot", *(["population"] if with_population else []))
     )
 
 
-def _contenders(rows: DataFrame, keys: list[str], gaps: list[Column]) -> DataFrame:
-    """The rows whose first ticket is within the `share` that can win, found without a shuffle."""
-    populations = rows.groupBy(keys).agg(F.expr("sum(copies) AS population"))
-    return (
-        lookup_join(rows, populations, keys)
-        .selectExpr("*", f"{_ample('size')} / population AS share", "0L AS copy_no")
-        .filter(-F.expm1(-F.array_min(F.array(*gaps))) <= F.col("share"))
-        .drop("copy_no")
+def _exponential(seed: int) -> Column:
+    """A standard exponential number for the row's `copy_no`."""
+    return -F.ln(uniform(seed, "ticket", "fingerprint", "copy_no"))
+
+
+def _contenders(groups: Groups, marks: dict[str, Column], seeds: Sequence[int]) -> DataFrame:
+    """The different rows of large groups whose first ticket lies within the `share` that can win.
+
+    A first ticket is an exponential number divided by the row's copies, and has to be below the
+    `horizon`. Counting copies takes a shuffle, which most rows of a very large group are spared:
+    a row whose number exceeds the `reach` needs so many copies that a probe is sure to find it.
+    """
+    is_collapsed = "copies" in groups.rows.columns
+    population = "sum(copies)" if is_collapsed else "count(*)"
+    limits = groups.aggregate(population=population, size=F.max(marks["size"])).selectExpr(
+        *groups.keys,
+        "population",
+        f"{_ample('size')} / population AS share",
+        "if(share < 1, -log1p(-share), double('inf')) AS horizon",
+        f"sqrt({_SAFE_SIGHTINGS} * horizon) AS reach",
     )
+    mean_reach = "coalesce(sum(population * least(reach, 1)) / sum(population), 1)"
+    limits = Lookup(limits, groups.keys, mean_reach=mean_reach)
+    least_number = F.array_min(F.array(*map(_exponential, seeds)))
+
+    def marked(own: Groups) -> DataFrame:
+        return limits.join(own.rows).withColumns({**marks, "copy_no": F.expr("0L")})
+
+    if not is_collapsed and limits.measured["mean_reach"] < _WORTHWHILE_REACH:
+        may_win = (least_number <= F.col("reach")) | F.expr("reach >= 1 OR is_frequent")
+        likely = _with_frequent(marked(groups)).filter(may_win)
+        groups = groups.holding(likely).keeping(*groups.fields)
+    wins = least_number <= F.expr("horizon * copies")
+    return marked(groups.collapsed()).filter(wins).drop("copy_no")
+
+
+def _with_frequent(rows: DataFrame) -> DataFrame:
+    """Mark as `is_frequent` the rows that come twice in a random share `reach` of all rows."""
+    probe = rows.filter("reach < 1 AND rand() < reach").groupBy("fingerprint").count()
+    frequent = probe.filter("count > 1").selectExpr("fingerprint", "true AS is_frequent")
+    return lookup_join(rows, frequent, ["fingerprint"], "left")
 
 
 def _ample(expected: str) -> str:

@@ -1,4 +1,8 @@
-"""Score given models against all points of their group."""
+"""Score given models against all points of their group.
+
+A score sums the points' distances from the model, each capped at the cutoff. A point that is not
+finite costs the cutoff.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,20 +12,26 @@ from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import capped_loss, is_inlier
 from steadyfit.functions.numeric import stable_sum
-from steadyfit.kernels.losses import score_tile
+from steadyfit.kernels import bounds, losses
+from steadyfit.kernels.batches import Kernel
 from steadyfit.kernels.shapes import LINE, Shape
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.lookup import Lookup
-from steadyfit.operators.tiles import map_packed, pack_tiles
+from steadyfit.operators.shortlist import is_worth_shortlisting, shortlist
+from steadyfit.operators.tiles import Measure, Tiling
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS
+from steadyfit.sources.workspace import materialize
 
-_MEASURE_TYPES = {
-    "n_rows": "BIGINT",
-    "n_usable": "BIGINT",
-    "n_inliers": "BIGINT",
-    "loss": "DOUBLE",
-    "square_loss": "DOUBLE",
-    "median": "DOUBLE",
+_BASIC_MEASURES = {
+    "n_rows": Measure("BIGINT"),
+    "n_usable": Measure("BIGINT"),
+    "loss": Measure("DOUBLE", stable_sum),
+    "loss_rest": Measure("DOUBLE"),
+}
+_FURTHER_MEASURES = {
+    "n_inliers": Measure("BIGINT"),
+    "square_loss": Measure("DOUBLE", stable_sum),
+    "median": Measure("DOUBLE"),
 }
 
 
@@ -55,17 +65,14 @@ def score_lines(
 ) -> DataFrame:
     """The lines with `total_score`, `n_inliers`, `n_rows` and `n_usable` over their group's points.
 
-    The score sums the capped residuals, charges the cutoff for a point that is not finite, and is
-    rounded to `decimals`. Points that share the column `unique` count once.
+    The score is rounded to `decimals`. Points that share the column `unique` count once.
     """
 
     def score(groups: Groups) -> DataFrame:
-        return score_models(groups, groups.share_of(lines), cutoff=cutoff, measures=["n_inliers"])
+        own_points, own_lines = groups.keeping("x", "y"), groups.share_of(lines)
+        return score_models(own_points, own_lines, cutoff=cutoff, measures=["n_inliers"])
 
-    scored = by_size(points, keys, score, unique=unique, partners=lines)
-    if decimals is None:
-        return scored
-    return scored.withColumn("total_score", F.round("total_score", decimals))
+    return round_score(by_size(points, keys, score, unique=unique, partners=lines), decimals)
 
 
 def score_models(
@@ -80,16 +87,34 @@ def score_models(
     Models are distinct rows without nulls; a `cutoff` column gives each its own. Further measures
     are `n_inliers`, `square_loss` and, for small groups only, the lower `median` of the distances.
     """
-    keys = groups.keys
-    measured = ["n_rows", "n_usable", "loss", *measures]
-    columns = [f"`{name}` {kind}" for name, kind in models.dtypes if name not in keys]
-    columns += [f"{name} {_MEASURE_TYPES[name]}" for name in measured]
-    kernel = partial(score_tile, shape=shape, cutoff=cutoff, measures=tuple(measures))
-    scored = map_packed(pack_tiles(groups, models, "right"), keys, kernel, ", ".join(columns))
-    if groups.is_large:
-        add_up = {"BIGINT": F.sum, "DOUBLE": stable_sum}
-        sums = [add_up[_MEASURE_TYPES[name]](name).alias(name) for name in measured]
-        scored = scored.groupBy(models.columns).agg(*sums)
+    if groups.is_large and "median" in measures:
+        raise ValueError("medians do not add up over the tiles of a large group")
+    return _score(groups, models, partial(losses.score_tile, shape=shape), cutoff, measures)
+
+
+def score_contenders(
+    groups: Groups,
+    lines: DataFrame,
+    cutoff: float = CUTOFF,
+    measures: Sequence[str] = (),
+    charge: str | None = None,
+) -> DataFrame:
+    """`score_models` for at least those drawn lines whose score, times any `charge`, is lowest."""
+    if not groups.is_large:
+        kernel = partial(bounds.score_contenders, shape=LINE, charge=charge)
+        return _score(groups, lines, kernel, cutoff, measures)
+    if is_worth_shortlisting(groups, LINE):
+        lines = shortlist(groups, materialize(lines), LINE, cutoff, charge=charge)
+    return score_models(groups, lines, LINE, cutoff, measures)
+
+
+def _score(
+    groups: Groups, models: DataFrame, kernel: Kernel, cutoff: float, measures: Sequence[str]
+) -> DataFrame:
+    kernel = partial(kernel, cutoff=cutoff, measures=tuple(measures))
+    wanted = _BASIC_MEASURES | {name: _FURTHER_MEASURES[name] for name in measures}
+    scored = Tiling(groups, models).sum_per_model(kernel, wanted)
+    scored = scored.withColumn("loss", F.expr("loss + loss_rest")).drop("loss_rest")
     return with_total_score(scored, F.col("cutoff") if "cutoff" in models.columns else cutoff)
 
 
@@ -99,6 +124,13 @@ def with_total_score(scored: DataFrame, cutoff: float | Column) -> DataFrame:
     return scored.withColumn("total_score", total).drop("loss")
 
 
+def round_score(scored: DataFrame, decimals: int | None = SCORE_DECIMALS) -> DataFrame:
+    """Round `total_score`, unless `decimals` is None."""
+    if decimals is None:
+        return scored
+    return scored.withColumn("total_score", F.round("total_score", decimals))
+
+
 def score_level(cutoff: float | Column) -> Column:
     """`total_score` in steps too fine to matter, so that rounding noise does not break ties."""
     return F.rint(F.col("total_score") / F.least(F.lit(cutoff), F.lit(1.0)) * 1e9)

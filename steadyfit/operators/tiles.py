@@ -1,11 +1,16 @@
 """Tiles: a bounded block of one group's points beside a bounded chunk of its models.
 
-Comparing N points with K models is N*K work, but only blocks and chunks are ever shuffled. A small
-group is one tile. A large one is a grid of tiles, dealt out over the tasks by an equi-join.
+Comparing N points with K models is N*K work, but no row is ever made for a pair. A kernel reduces
+each tile at once, and tiles come about in one of three ways:
+
+- A small group is a single tile.
+- Where large groups have few models, those are sent to every task, and the points stay put.
+- Otherwise a large group is a grid of tiles, brought together by an equi-join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +18,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from steadyfit import settings
-from steadyfit.kernels.batches import Kernel, run_kernel
+from steadyfit.kernels.batches import Kernel, run_in_place, run_kernel
 from steadyfit.operators.groups import Groups
+from steadyfit.operators.lookup import Lookup
+
+# With more models per group, scoring a point costs more than moving it to an idle core.
+FEW_MODELS = 512
+
+# With more groups, the rows that a task reads fall apart into blocks that are too small.
+_FEW_GROUPS = 256
+
+
+class Measure(NamedTuple):
+    """The SQL type of a kernel's result for a model, and how the results of tiles add up."""
+
+    sql_type: str
+    add_up: Callable[[str], Column] = F.sum
 
 
 def block_rows(rows: DataFrame) -> int:
@@ -22,19 +41,79 @@ def block_rows(rows: DataFrame) -> int:
     return max(1, settings.max_group_rows(rows.sparkSession) // 2)
 
 
-def pack(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def pack(rows: DataFrame, keys: Sequence[str], name: str = "points") -> DataFrame:
     """One row per group, with its other columns as a list of structs. Groups must be bounded."""
-    fields = F.struct(*(column for column in rows.columns if column not in keys))
-    return rows.groupBy(*keys).agg(F.collect_list(fields).alias(name))
+    fields = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
+    return rows.groupBy(*keys).agg(F.expr(f"collect_list(struct({fields})) AS {name}"))
 
 
 def pack_blocks(groups: Groups) -> DataFrame:
     """Keys, `block` and `points`: one block per small group, several per large group."""
     if not groups.is_large:
-        return pack(groups.rows, groups.keys, "points").withColumn("block", F.lit(0))
+        return pack(groups.rows, groups.keys).withColumn("block", F.lit(0))
     return _deal(groups, groups.collapsed().rows, "points", "n_blocks", "array(block)").drop("task")
 
 
+def with_seed(packed: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Add a non-negative `seed` that depends on nothing but the given one and the row's keys."""
+    return packed.withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.expr(f"{seed}L"), *keys), 1))
+
+
+def map_packed(packed: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+    """Run a kernel on every packed row. The result has the keys and the columns of `schema`."""
+    run, result_schema = _bind(kernel, packed, keys, schema)
+    return packed.mapInArrow(run, result_schema)
+
+
+class Tiling:
+    """The tiles in which each point meets each model of its group exactly once."""
+
+    def __init__(self, groups: Groups, models: DataFrame, few_models: int = FEW_MODELS):
+        self.groups, self.models, self.is_in_place = groups, models, False
+        if groups.is_large:
+            measured, n_large = Lookup(models, groups.keys), groups.census.n_large
+            are_few = n_large <= _FEW_GROUPS and measured.n_rows <= few_models * n_large
+            self.models, self.is_in_place = measured.rows, are_few and measured.fits_broadcast
+
+    @property
+    def splits_models(self) -> bool:
+        """Whether a point may meet its group's models in more than one tile."""
+        groups = self.groups
+        return groups.is_large and groups.census.has_many_partners and not self.is_in_place
+
+    def map(self, kernel: Kernel, schema: str, how: str = "inner") -> DataFrame:
+        """`map_packed` on the tiles. With `how="left"`, points without models get tiles too."""
+        points, keys = self.groups.rows, self.groups.keys
+        if not self.is_in_place:
+            return map_packed(pack_tiles(self.groups, self.models, how), keys, kernel, schema)
+        run, result_schema = _bind(kernel, points, keys, schema)
+        # The models were measured to fit a broadcast, and go out as one with the function.
+        in_place = partial(
+            run_in_place,
+            run=run,
+            models=self.models.toArrow(),
+            keys=keys,
+            block_rows=4 * block_rows(points),
+            keep_all=how == "left",
+        )
+        return points.mapInArrow(in_place, result_schema)
+
+    def sum_per_model(self, kernel: Kernel, measures: Mapping[str, Measure]) -> DataFrame:
+        """The models that the kernel returns, with its measures over all their group's points.
+
+        Models are distinct rows without nulls. Where a group has no points, the measures are 0.
+        """
+        keys = self.groups.keys
+        columns = [f"`{name}` {kind}" for name, kind in self.models.dtypes if name not in keys]
+        columns += [f"{name} {measure.sql_type}" for name, measure in measures.items()]
+        if not self.groups.is_large:
+            return self.map(kernel, ", ".join(columns), "right")
+        zeros = self.models.selectExpr("*", *(f"0 AS {name}" for name in measures))
+        sums = (measure.add_up(name).alias(name) for name, measure in measures.items())
+        per_tile = self.map(kernel, ", ".join(columns)).unionByName(zeros)
+        return per_tile.groupBy(self.models.columns).agg(*sums)
+
+
 def pack_tiles(groups: Groups, models: DataFrame, how: str = "inner") -> DataFrame:
     """Keys, `points` and `models`, such that each point meets each model of its group once.
 
@@ -42,8 +121,7 @@ def pack_tiles(groups: Groups, models: DataFrame, how: str = "inner") -> DataFra
     """
     keys = groups.keys
     if not groups.is_large:
-        chunks = pack(models, keys, "models")
-        return pack(groups.rows, keys, "points").join(chunks.hint("merge"), keys, how)
+        return pack(groups.rows, keys).join(pack(models, keys, "models").hint("merge"), keys, how)
     # The group's tasks form a grid. A block goes to one row of it, and a chunk to one column.
     row = "sequence(block % height * width, block % height * width + width - 1)"
     column = "sequence(block % width, height * width - 1, width)"
@@ -55,17 +133,17 @@ def pack_tiles(groups: Groups, models: DataFrame, how: str = "inner") -> DataFra
 
 def _deal(groups: Groups, rows: DataFrame, name: str, n_pieces: str, cells: str) -> DataFrame:
     """Hash each group's rows into `n_pieces` blocks, and pack each in the tasks of its `cells`."""
-    keys, n_tasks, size = groups.keys, groups.n_tasks, block_rows(rows)
+    keys, n_tasks, size = groups.keys, groups.census.n_tasks, block_rows(rows)
     # This shape of grid keeps the fewest copies of blocks and chunks.
-    width = f"least(n_chunks, {n_tasks}, greatest(1, floor(sqrt({n_tasks} * n_chunks / n_blocks))))"
+    best_width = f"greatest(1, floor(sqrt({n_tasks} * n_chunks / n_blocks)))"
     first_task = F.pmod(F.xxhash64(*keys), F.lit(n_tasks))
     dealt = (
-        groups.large_sizes.join(rows)
+        groups.census.large_groups.join(rows)
         .selectExpr(
             "*",
             f"greatest(1, ceil(group_rows / {size})) AS n_blocks",
             f"greatest(1, ceil(group_partners / {size})) AS n_chunks",
-            f"{width} AS width",
+            f"least(n_chunks, {n_tasks}, {best_width}) AS width",
             f"least(n_blocks, {n_tasks} div width) AS height",
         )
         .withColumn("block", F.pmod(F.xxhash64(*rows.columns), n_pieces))
@@ -77,13 +155,10 @@ def _deal(groups: Groups, rows: DataFrame, name: str, n_pieces: str, cells: str)
     return pack(dealt, ["task", *keys, "block"], name)
 
 
-def map_packed(packed: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    """Run a kernel on every packed row. The result has the keys and the columns of `schema`."""
+def _bind(
+    kernel: Kernel, rows: DataFrame, keys: Sequence[str], schema: str
+) -> tuple[Callable, StructType]:
+    """The kernel as a function over Arrow batches, and the schema of what that returns."""
     results = StructType.fromDDL(schema)
     run = partial(run_kernel, kernel=kernel, keys=list(keys), schema=to_arrow_schema(results))
-    return packed.mapInArrow(run, StructType([packed.schema[key] for key in keys] + results.fields))
-
-
-def group_seed(seed: int, keys: Sequence[str]) -> Column:
-    """A non-negative seed of each group's own."""
-    return F.shiftrightunsigned(F.xxhash64(F.expr(f"{seed}L"), *keys), 1)
+    return run, StructType([rows.schema[key] for key in keys] + results.fields)

@@ -73,8 +73,8 @@ def _with_chain_start(linked: DataFrame) -> DataFrame:
     state = linked.selectExpr("*", "sighting AS start", "previous AS beyond")
     while True:
         # A checkpoint would keep Spark's size estimate, which a self-join squares at every pass.
-        state, unfinished = materialize_and_measure(state, F.expr("count(beyond) AS n"), keep=store)
-        if not unfinished["n"]:
+        state, counted = materialize_and_measure(state, store, n_unfinished="count(beyond)")
+        if not counted["n_unfinished"]:
             return state.drop("beyond")
         targets = state.selectExpr(
             "camera_id", "sighting AS target", "start AS far_start", "beyond AS far_beyond"

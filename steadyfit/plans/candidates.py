@@ -1,45 +1,65 @@
-"""Jobs that judge the lines proposed for each point set."""
+"""Jobs that judge the lines proposed for each point set in `candidate_lines`.
+
+Only proposals with a finite `a` and `b` count. Scores are rounded to six decimals before they are
+compared and, unless a job says otherwise, ties go to the lowest `model_id`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import capped_loss, is_inlier
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import snap_to_zero
 from steadyfit.functions.seeded import uniform
 from steadyfit.operators.groups import Groups, by_size, lowest
 from steadyfit.operators.line_choice import assign_nearest, best_split, least_median_line
-from steadyfit.operators.lookup import Lookup, lookup_join
-from steadyfit.operators.ordered import running_max, running_min, with_rank, with_totals
+from steadyfit.operators.lookup import Lookup
+from steadyfit.operators.ordered import running_max, with_rank, with_totals
 from steadyfit.operators.regression import least_squares
-from steadyfit.operators.scoring import score_lines, score_models
+from steadyfit.operators.scoring import round_score, score_lines, score_models
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS, SEED
 from steadyfit.sources.tables import SET, proposed_lines, set_points, usable_points
 from steadyfit.sources.workspace import materialize
 
 SWEPT_CUTOFFS = (5, 10, 20, 40, 80)
 
+# The losses that add up over a set's points, in terms of the scoring operator's measures.
+_SUMMED_LOSSES = {
+    "capped_absolute": "total_score",
+    "capped_square": "square_loss",
+    "outlier_count": "double(n_usable - n_inliers)",
+}
+
 
 def candidate_scores(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Score every proposed line against all points of its set, and rank the lines within the set."""
+    """Score every proposed line against all points of its set, and rank the set's lines.
+
+    One row per `model_id`. Repeats count, a set without points scores 0, and equal scores share
+    their `score_rank`.
+    """
     lines = proposed_lines(spark, data_dir)
-    scored = score_lines(set_points(spark, data_dir), lines, SET, cutoff)
-    scored = scored.select("model_id", "set_id", "total_score", "n_inliers")
 
-    def rank(groups: Groups) -> DataFrame:
-        return with_rank(groups, "total_score", "score_rank")
+    def score_and_rank(sets: Groups) -> DataFrame:
+        scored = score_models(sets, sets.share_of(lines), cutoff=cutoff, measures=["n_inliers"])
+        return with_rank(sets.of_partners(round_score(scored)), "total_score", "score_rank")
 
-    return by_size(scored, SET, rank, sized_like=lines).select(*scored.columns, "score_rank")
+    ranked = by_size(set_points(spark, data_dir), SET, score_and_rank, partners=lines)
+    return ranked.select("model_id", "set_id", "total_score", "n_inliers", "score_rank")
 
 
 def best_candidate(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Pick each set's best proposed line under both tie rules: lowest `a` and `b`, or first entry."""
+    """Pick each set's best proposed line under both tie rules.
+
+    One row per set with points. Of the `n_tied` lines with the lowest score, `model_id`, `a` and
+    `b` are those with the lowest coefficients, and the `first_` columns those entered first.
+    """
     scored = score_lines(set_points(spark, data_dir), proposed_lines(spark, data_dir), SET, cutoff)
-    ties = scored.filter("n_rows > 0").groupBy("set_id", "total_score")
-    ties = ties.agg(
-        F.expr("count(*) AS n_tied"),
-        F.expr("min(struct(a, b, model_id)) AS least"),
-        F.expr("min(struct(model_id, a, b)) AS oldest"),
-    )
+    among_ties = {
+        "n_tied": "count(*)",
+        "least": "min(struct(a, b, model_id))",
+        "oldest": "min(struct(model_id, a, b))",
+    }
+    ties = scored.filter("n_rows > 0").groupBy("set_id", "total_score").agg(*named(among_ties))
     line = ("model_id", "a", "b")
     return lowest(ties, SET, "total_score").selectExpr(
         "set_id",
@@ -51,21 +71,23 @@ def best_candidate(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -
 
 
 def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each set's best proposed line at several cutoffs, to see how much the choice matters."""
+    """Find each set's best proposed line at several cutoffs, to see how much the choice matters.
+
+    One row per set with points and cutoff. All cutoffs are scored in one pass over the points.
+    """
     cutoffs = F.explode(F.lit([float(cutoff) for cutoff in SWEPT_CUTOFFS])).alias("cutoff")
     scored = score_lines(set_points(spark, data_dir), proposed_lines(spark, data_dir, cutoffs), SET)
     best = lowest(scored.filter("n_rows > 0"), ["set_id", "cutoff"], "total_score", "model_id")
-    return best.selectExpr("set_id", "int(cutoff) AS cutoff", "model_id", "total_score", "n_inliers")
+    return best.select("set_id", F.col("cutoff").cast("int"), "model_id", "total_score", "n_inliers")
 
 
 def compare_loss_rules(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Pick each set's best proposed line under four robust losses, to see whether they agree."""
+    """Pick each set's best proposed line under four robust losses, to see whether they agree.
+
+    One row per set and `loss_rule`, over its usable rows: the sum of capped residuals, the sum of
+    their squares, the number of outliers, or the lower median of the residuals.
+    """
     proposed = proposed_lines(spark, data_dir)
-    sums = {
-        "capped_absolute": "total_score",
-        "capped_square": "square_loss",
-        "outlier_count": "double(n_usable - n_inliers)",
-    }
 
     def winners(scored: DataFrame, rules: dict[str, str]) -> DataFrame:
         entries = (f"'{rule}', round({loss}, {SCORE_DECIMALS})" for rule, loss in rules.items())
@@ -73,14 +95,15 @@ def compare_loss_rules(spark: SparkSession, data_dir: str, cutoff: float = CUTOF
         losses = scored.filter("n_rows > 0").selectExpr(*proposed.columns, by_rule)
         return lowest(losses, ["set_id", "loss_rule"], "loss", "model_id")
 
-    def compare(groups: Groups) -> DataFrame:
-        lines, measures = groups.share_of(proposed), ["n_inliers", "square_loss"]
-        if not groups.is_large:
-            scored = score_models(groups, lines, cutoff=cutoff, measures=[*measures, "median"])
-            return winners(scored, {**sums, "median_residual": "median"}).drop("a", "b")
-        best = materialize(winners(score_models(groups, lines, cutoff=cutoff, measures=measures), sums))
+    def compare(sets: Groups) -> DataFrame:
+        lines, measures = sets.share_of(proposed), ["n_inliers", "square_loss"]
+        if not sets.is_large:
+            scored = score_models(sets, lines, cutoff=cutoff, measures=[*measures, "median"])
+            return winners(scored, {**_SUMMED_LOSSES, "median_residual": "median"}).drop("a", "b")
+        scored = score_models(sets, lines, cutoff=cutoff, measures=measures)
+        best = materialize(winners(scored, _SUMMED_LOSSES))
         favourites = best.filter("loss_rule = 'capped_absolute'").select(lines.columns)
-        by_median = least_median_line(groups, lines, favourites).selectExpr(
+        by_median = least_median_line(sets, lines, favourites).selectExpr(
             "set_id", "'median_residual' AS loss_rule", "model_id", "median AS loss"
         )
         return best.drop("a", "b").unionByName(by_median)
@@ -90,40 +113,58 @@ def compare_loss_rules(spark: SparkSession, data_dir: str, cutoff: float = CUTOF
 
 
 def refit_on_inliers(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Polish each set's best proposed line with a least-squares fit to its inliers."""
-    points = set_points(spark, data_dir)
-    scored = score_lines(points, proposed_lines(spark, data_dir), SET, cutoff).filter("n_rows > 0")
-    best = lowest(scored, SET, "total_score", "model_id").select("set_id", "model_id", "a", "b")
-    inliers_only = {name: F.when(is_inlier(cutoff), F.col(name)) for name in ("x", "y")}
-    r_squared = "if(min(x) < max(x) AND min(y) < max(y), regr_r2(y, x), NULL) AS r_squared"
-    return (
-        lookup_join(points, best, SET)
-        .withColumns(inliers_only)
-        .groupBy("set_id", "model_id")
-        .agg(F.expr("count(x) AS n_inliers"), *least_squares(), F.expr(r_squared))
-        .withColumns({name: snap_to_zero(name) for name in ("ols_a", "ols_b", "r_squared")})
-        .withColumnsRenamed({"ols_a": "refit_a", "ols_b": "refit_b"})
-    )
+    """Polish each set's best proposed line with a least-squares fit to its inliers.
+
+    One row per set with points. The refit is null where the inliers lack two different x, and
+    `r_squared` also where their y are all equal.
+    """
+    lines = proposed_lines(spark, data_dir)
+    if_inlier = {axis: F.when(is_inlier(cutoff), F.col(axis)) for axis in ("x", "y")}
+
+    def refit(sets: Groups) -> DataFrame:
+        scored = round_score(score_models(sets, sets.share_of(lines), cutoff=cutoff))
+        best = lowest(scored, SET, "total_score", "model_id").select(lines.columns)
+        inliers = sets.attach(best).keeping("model_id", *named(if_inlier))
+        return inliers.aggregate(
+            *least_squares(),
+            model_id="first(model_id)",
+            n_inliers="count(x)",
+            r_squared="if(min(x) < max(x) AND min(y) < max(y), regr_r2(y, x), NULL)",
+        )
+
+    results = {"refit_a": "ols_a", "refit_b": "ols_b", "r_squared": "r_squared"}
+    snapped = {name: snap_to_zero(value) for name, value in results.items()}
+    refits = by_size(set_points(spark, data_dir), SET, refit, partners=lines)
+    return refits.select("set_id", "model_id", "n_inliers", *named(snapped))
 
 
 def assign_points_to_lines(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Assign every point to the nearest proposed line of its set, to separate mixed structures."""
+    """Assign every point to the nearest proposed line of its set, to separate mixed structures.
+
+    One row per `point_id`. `n_near` lines lie within the cutoff; if none does, `model_id` and
+    `residual` are null.
+    """
     lines = proposed_lines(spark, data_dir)
 
-    def assign(groups: Groups) -> DataFrame:
-        return assign_nearest(groups, groups.share_of(lines), cutoff)
+    def assign(sets: Groups) -> DataFrame:
+        return assign_nearest(sets, sets.share_of(lines), cutoff)
 
     points = set_points(spark, data_dir, "point_id")
     return by_size(points, SET, assign, unique="point_id", partners=lines)
 
 
 def locate_line_change(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Find when each set is best split between two proposed lines, to date a recalibration."""
+    """Find when each set is best split between two proposed lines, to date a recalibration.
+
+    A set's usable, timed points are cut into an earlier and a later run, and each run takes the
+    line that leaves it the fewest outliers. The cut with the fewest in all wins, then the earliest.
+    `n_outliers_unsplit` is what the best single line leaves. Repeats count once.
+    """
     lines = proposed_lines(spark, data_dir)
     points = usable_points(spark, data_dir, "point_id", "observed_at").dropna(subset="observed_at")
 
-    def split(groups: Groups) -> DataFrame:
-        return best_split(groups, groups.share_of(lines), ["observed_at", "point_id"], cutoff)
+    def split(sets: Groups) -> DataFrame:
+        return best_split(sets, sets.share_of(lines), ["observed_at", "point_id"], cutoff)
 
     splits = by_size(points, SET, split, unique="point_id", partners=lines)
     return splits.withColumnRenamed("observed_at", "changed_at")
@@ -132,7 +173,8 @@ def locate_line_change(spark: SparkSession, data_dir: str, cutoff: float = CUTOF
 def score_lines_as_of(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Back-test: score each point against the newest line proposed by the time it was observed.
 
-    Points and proposals are put on one timeline per set, along which the newest line is carried.
+    One row per `point_id`; `model_id` and `loss` are null if no line is early enough. Points and
+    proposals are put on one timeline per set, along which the newest line is carried forward.
     """
     points = set_points(spark, data_dir, "point_id", F.expr("observed_at AS moment"))
     proposals = proposed_lines(spark, data_dir, "proposed_at").dropna(subset="proposed_at")
@@ -140,9 +182,9 @@ def score_lines_as_of(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF
     timeline = points.unionByName(proposals, allowMissingColumns=True)
     newest = running_max(F.expr("if(point_id IS NULL, struct(moment, model_id, a, b), NULL)"))
 
-    def carry_forward(groups: Groups) -> DataFrame:
-        once = groups.holding(groups.rows.dropDuplicates(["set_id", "point_id", "model_id"]))
-        # Nulls sort first: untimed points before any proposal, and proposals before their moment's points.
+    def carry_forward(sets: Groups) -> DataFrame:
+        once = sets.holding(sets.rows.dropDuplicates(["set_id", "point_id", "model_id"]))
+        # Nulls sort first: untimed points before all, and proposals before their moment's points.
         return with_totals(once, ["moment", "point_id"], newest=newest)
 
     loss = F.when(F.col("model_id").isNotNull(), capped_loss(cutoff)).alias("loss")
@@ -163,25 +205,29 @@ def estimate_candidate_scores(
 ) -> DataFrame:
     """Estimate every proposed line's score from a sample of each large set, and pick the best.
 
-    By Hoeffding's bound, 6,000 rows miss by a twentieth of the highest possible score less than
-    once in a trillion times. Rows are sampled by their place in the files, at the scan, so copies
-    are drawn independently and the rest is never shuffled.
+    One row per `model_id` whose set has points. By Hoeffding's bound, 6,000 rows miss by a
+    twentieth of the highest possible score less than once in a trillion times. Rows are sampled by
+    their place in the files, so repeats are drawn independently and the rest is never shuffled.
     """
     lines = proposed_lines(spark, data_dir)
     points = set_points(spark, data_dir, "_metadata.file_name", "_metadata.row_index")
     sizes = points.groupBy("set_id").agg(F.expr("count(*) AS population"))
-    large = Lookup(sizes.filter(f"population > {sample_size}"), SET)
+    sampled = Lookup(sizes.filter(f"population > {sample_size}"), SET)
     ticket = uniform(seed, "estimate", "file_name", "row_index") * F.expr("coalesce(population, 0)")
-    sample = large.join(points, "left").filter(ticket < sample_size).select("set_id", "x", "y")
-    scored = large.join(score_lines(sample, lines, SET, cutoff).filter("n_rows > 0"), "left")
-    scaled = f"coalesce(least(total_score / n_rows, {cutoff}d) * population, total_score)"
-    estimates = scored.selectExpr(
-        "model_id", "set_id", "coalesce(population, n_rows) AS n_rows", f"{scaled} AS estimated_score"
-    )
-    pick = running_min(F.struct("estimated_score", "model_id")).over_group()
-
-    def mark_pick(groups: Groups) -> DataFrame:
-        return with_totals(groups, ["model_id"], pick=pick)
+    sample = sampled.join(points, "left").filter(ticket < sample_size).select("set_id", "x", "y")
+    scaled_up = f"least(total_score / n_rows, {cutoff}d) * population"
+
+    def estimate(sets: Groups) -> DataFrame:
+        scored = round_score(score_models(sets, sets.share_of(lines), cutoff=cutoff))
+        estimates = sampled.join(scored.filter("n_rows > 0"), "left").selectExpr(
+            "model_id",
+            "set_id",
+            "coalesce(population, n_rows) AS n_rows",
+            f"coalesce({scaled_up}, total_score) AS estimated_score",
+        )
+        pick = F.expr("min_by(model_id, struct(estimated_score, model_id))")
+        return sets.of_partners(estimates).pinned().with_aggregates(pick=pick).rows
 
-    marked = by_size(estimates, SET, mark_pick, sized_like=lines)
-    return marked.selectExpr(*estimates.columns, "pick.model_id = model_id AS is_pick")
+    return by_size(sample, SET, estimate, partners=lines).selectExpr(
+        "model_id", "set_id", "n_rows", "estimated_score", "pick = model_id AS is_pick"
+    )

@@ -1,16 +1,17 @@
-"""Jobs that use each set's fitted line to clean its points."""
+"""Jobs that use each set's fitted line to clean its points. Repeats count once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import is_inlier, predicted_y
 from steadyfit.functions.numeric import all_finite
-from steadyfit.operators.consensus import Search, best_models, draws_to_reach
+from steadyfit.operators.consensus import best_models
+from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.lookup import lookup_join
-from steadyfit.settings import CUTOFF
+from steadyfit.settings import CUTOFF, SEED
 from steadyfit.sources.commits import CommitTable, publish
 from steadyfit.sources.tables import SET, set_points
-from steadyfit.sources.workspace import job_folder
+from steadyfit.sources.workspace import job_folder, store
 
 
 class SavedLines:
@@ -20,9 +21,10 @@ class SavedLines:
         schema = "set_id BIGINT, a DOUBLE, b DOUBLE, total_score DOUBLE, n_inliers BIGINT"
         self.table = CommitTable(spark, path, schema)
 
-    def train(self, points: DataFrame, cutoff: float = CUTOFF) -> None:
+    def train(self, points: DataFrame, cutoff: float = CUTOFF, seed: int = SEED) -> None:
         """Fit each set's different usable points, and replace the saved lines."""
-        usable, search = points.filter(all_finite("x", "y")), Search(draws_to_reach(0.02), cutoff)
+        usable = points.filter(all_finite("x", "y"))
+        search = Search(draws_to_reach(0.02), cutoff, seed)
         self.table.replace(best_models(usable, SET, search, unique="point_id"))
 
     def apply(self, points: DataFrame) -> DataFrame:
@@ -31,33 +33,47 @@ class SavedLines:
 
 
 def fit_and_split_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Fit each set and label its points; write the tables `fits`, `clean` and `quarantine`."""
+    """Fit each set, label its points against the fit, and store the inliers apart from the rest.
+
+    One row per `point_id`, labelled `inlier`, `outlier`, `unusable`, or `no_fit` where the set
+    has no line. The lines go to the table `fits`, inliers to `clean` and others to `quarantine`.
+    """
     out_dir = job_folder(spark, "cleaning", out_dir)
     points, lines = set_points(spark, data_dir, "point_id"), SavedLines(spark, f"{out_dir}/fits")
-    lines.train(points, cutoff)
+    lines.train(points, cutoff, seed)
     label = (
         F.when(~all_finite("x", "y"), "unusable")
         .when(F.col("a").isNull(), "no_fit")
         .when(is_inlier(cutoff), "inlier")
         .otherwise("outlier")
     )
-    labelled = lines.apply(points).withColumn("label", label)
-    clean, quarantine = (
-        publish(labelled.filter(test).dropDuplicates(["point_id"]), f"{out_dir}/{table}")
-        for table, test in (("clean", "label = 'inlier'"), ("quarantine", "label <> 'inlier'"))
-    )
+    labelled = store(lines.apply(points).dropDuplicates(["point_id"])).withColumn("label", label)
+    clean = publish(labelled.filter("label = 'inlier'"), f"{out_dir}/clean")
+    quarantine = publish(labelled.filter("label <> 'inlier'"), f"{out_dir}/quarantine")
     return clean.union(quarantine).select("point_id", "set_id", "a", "b", "label")
 
 
 def learn_and_impute_y(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Train and save a line per set as `lines`, and fill in the missing responses from it."""
+    """Train a robust line per set, save it in the table `lines`, and fill in missing responses.
+
+    One row per point with a finite x but no finite y. `y_filled` comes from the reloaded line,
+    and is null where the set has none.
+    """
     lines = SavedLines(spark, f"{job_folder(spark, 'imputation', out_dir)}/lines")
     points = set_points(spark, data_dir, "point_id")
-    lines.train(points, cutoff)
+    lines.train(points, cutoff, seed)
     missing = points.filter(all_finite("x") & ~all_finite("y")).dropDuplicates(["point_id"])
     filled = predicted_y().alias("y_filled")
     return lines.apply(missing).select("point_id", "set_id", "x", "a", "b", filled)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import finite_or_null
 from steadyfit.operators.groups import lowest
 from steadyfit.operators.lookup import Lookup
@@ -36,9 +37,13 @@ class PointStore:
     def load_once(self, points: DataFrame) -> None:
         """Start from the delivered points, unless the store already exists."""
         if not self.table.commits():
-            unfixed = ["false is_deleted", "NULL::TIMESTAMP_NTZ fixed_at", "NULL::BIGINT fix_id"]
-            points = points.dropDuplicates(["point_id"])
-            self.table.replace(points.selectExpr("*", "true AS was_delivered", *unfixed))
+            unfixed = {
+                "was_delivered": "true",
+                "is_deleted": "false",
+                "fixed_at": "CAST(NULL AS TIMESTAMP_NTZ)",
+                "fix_id": "CAST(NULL AS BIGINT)",
+            }
+            self.table.replace(points.dropDuplicates(["point_id"]).select("*", *named(unfixed)))
 
     def merge(self, fixes: DataFrame) -> None:
         """Apply the valid fixes, and put the others in the quarantine."""
@@ -66,7 +71,11 @@ def deciding_fixes(fixes: DataFrame) -> DataFrame:
 
 
 def merge_point_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge corrections, additions and withdrawals into the stored points, and return those."""
+    """Merge corrections, additions and withdrawals into the stored points, and return those.
+
+    A point's latest valid fix decides. One row per point that is left, whose `origin` is
+    `original`, `updated` or `inserted`. Fixes of an unknown kind go to the table `quarantine`.
+    """
     store = PointStore(spark, job_folder(spark, "points", out_dir))
     store.load_once(set_points(spark, data_dir, "point_id"))
     store.merge(read_table(spark, data_dir, "point_fixes"))

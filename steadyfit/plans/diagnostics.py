@@ -1,13 +1,12 @@
 """Jobs that check the points, and how well each set's line in use fits them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions import lines
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite, finite_or_null, snap_to_zero
-from steadyfit.operators.density import extents, grid_cells
+from steadyfit.operators.charts import density_grid
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.line_fit import with_segment
 from steadyfit.operators.lookup import lookup_join
@@ -27,28 +26,37 @@ from steadyfit.sources.tables import (
 from steadyfit.sources.workspace import job_folder
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+# An estimated quantile is off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 2000
 
 
 def point_set_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets that cannot be fitted: empty, unusable or with one x, and unregistered ones."""
+    """Find the sets that cannot be fitted, and those missing from the register.
+
+    One row per set in either table. Its `status` is `empty`, `unusable`, `single_x` if its usable
+    rows share one x, or `ready`.
+    """
     usable_x = F.when(all_finite("x", "y"), F.col("x")).alias("x")
     points = read_table(spark, data_dir, "sample_points").select("set_id", "point_id", usable_x)
+    per_x = {"n_rows": "sum(count)", "n_repeats": "sum(count - 1)"}
+    per_set = {
+        "n_rows": "sum(n_rows)",
+        "n_repeats": "sum(n_repeats)",
+        "n_usable": "sum(n_rows) FILTER (WHERE x IS NOT NULL)",
+        "n_distinct_x": "count(x)",
+    }
     # Copies of a point share their x, so the two distinct counts nest and no row is doubled.
     counts = (
         points.groupBy("set_id", "x", "point_id")
         .count()
         .groupBy("set_id", "x")
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(count - 1) AS n_repeats"))
+        .agg(*named(per_x))
         .groupBy("set_id")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_repeats) AS n_repeats"),
-            F.expr("sum(n_rows) FILTER (WHERE x IS NOT NULL) AS n_usable"),
-            F.expr("count(x) AS n_distinct_x"),
-        )
+        .agg(*named(per_set))
     )
-    register = read_table(spark, data_dir, "point_sets").selectExpr("set_id", "true is_registered")
+    register = read_table(spark, data_dir, "point_sets")
+    register = register.selectExpr("set_id", "true AS is_registered")
     status = (
         "CASE WHEN n_rows = 0 THEN 'empty' WHEN n_usable = 0 THEN 'unusable'"
         " WHEN n_distinct_x = 1 THEN 'single_x' ELSE 'ready' END AS status"
@@ -57,21 +65,29 @@ def point_set_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_residuals(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Apply each set's line to its points: prediction, residual, capped loss and inlier flag."""
-    points = set_points(spark, data_dir, "point_id").dropDuplicates(["point_id"])
-    has_line = F.col("a").isNotNull()
-    return lookup_join(points, lines_in_use(spark, data_dir), SET, "left").select(
-        "point_id",
-        "set_id",
-        F.when(all_finite("x"), lines.predicted_y()).alias("pred_y"),
-        F.when(all_finite("x", "y"), lines.residual()).alias("residual"),
-        F.when(has_line, lines.capped_loss(cutoff)).alias("loss"),
-        F.when(has_line, lines.is_inlier(cutoff)).alias("is_inlier"),
-    )
+    """Apply each set's line in use to its points: prediction, residual, loss and inlier flag.
+
+    One row per `point_id`. All four are null where the set has no line.
+    """
+    in_use, has_line = lines_in_use(spark, data_dir), F.col("a").isNotNull()
+    applied = {
+        "pred_y": F.when(all_finite("x"), lines.predicted_y()),
+        "residual": F.when(all_finite("x", "y"), lines.residual()),
+        "loss": F.when(has_line, lines.capped_loss(cutoff)),
+        "is_inlier": F.when(has_line, lines.is_inlier(cutoff)),
+    }
+
+    def apply_line(sets: Groups) -> DataFrame:
+        return sets.look_up(in_use, "left").rows.select("point_id", "set_id", *named(applied))
+
+    return by_size(set_points(spark, data_dir, "point_id"), SET, apply_line, unique="point_id")
 
 
 def score_line_in_use(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Score each registered set's line, to see which lines in use still fit their points."""
+    """Score each registered set's line, to see which lines in use still fit their points.
+
+    One row per set of the register; repeats count. Without a line, only `n_rows` is filled.
+    """
     sets = read_table(spark, data_dir, "point_sets")
     sets = sets.select("set_id", finite_or_null("a"), finite_or_null("b"))
     scores = score_one_line_each(set_points(spark, data_dir), sets, SET, cutoff)
@@ -80,7 +96,10 @@ def score_line_in_use(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF
 
 
 def fitted_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the two end points of each set's line over the range of its points, ready to draw."""
+    """Give the two end points of each set's line in use over the range of its points.
+
+    One row per set with a finite x. Both y are null where the set has no line.
+    """
     points = set_points(spark, data_dir)
     return with_segment(lines_in_use(spark, data_dir), points, SET, "right").drop("a", "b")
 
@@ -88,7 +107,11 @@ def fitted_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_outliers(
     spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, top: int = 10
 ) -> DataFrame:
-    """List the outliers of each set that lie farthest from its line, for inspection."""
+    """List the `top` outliers of each set that lie farthest from its line in use, for inspection.
+
+    Repeats count once, and equal residuals rank by `point_id`. Each task passes on only its own
+    top rows of a set, so a large set is never ranked in one place.
+    """
     farthest_first = Window.partitionBy("set_id").orderBy(F.desc("residual"), "point_id")
     return (
         points_on_lines(spark, data_dir, "point_id")
@@ -104,74 +127,90 @@ def worst_outliers(
 def scatter_density_grid(
     spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, n_cells: int = 32
 ) -> DataFrame:
-    """Reduce each set's scatter plot to a grid of counts, so that sets of any size can be drawn."""
-    points = usable_points(spark, data_dir)
-    frames = extents(points, SET).join(lines_in_use(spark, data_dir), SET, "left")
-    n_inliers = F.sum((lines.residual() < cutoff).cast("int")).alias("n_inliers")
-    return (
-        lookup_join(points, frames, SET)
-        .groupBy("set_id", *grid_cells(n_cells))
-        .agg(F.expr("count(*) AS n_points"), n_inliers)
-    )
+    """Reduce each set's scatter plot to a grid of counts, so that sets of any size can be drawn.
+
+    One row per cell that holds a usable row. `n_inliers` is null where the set has no line in use.
+    """
+    in_use = lines_in_use(spark, data_dir)
+    n_inliers = F.sum((lines.residual() < cutoff).cast("int"))
+
+    def count_cells(sets: Groups) -> DataFrame:
+        return density_grid(sets.look_up(in_use, "left"), n_cells, n_inliers=n_inliers)
+
+    cells = by_size(usable_points(spark, data_dir), SET, count_cells)
+    return cells.select("set_id", "x_cell", "y_cell", "n_points", "n_inliers")
 
 
 def residuals_by_x_band(
     spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, n_bands: int = 10
 ) -> DataFrame:
-    """Average the residuals in equally filled bands of x, to reveal a wrong slope or a bend."""
-    points = points_on_lines(spark, data_dir, "point_id")
-    points = points.select("set_id", "point_id", "x", lines.signed_residual().alias("r"))
-    number = partial(with_position, order=["x", "point_id"], size="n_in_set")
-    clipped_mean = f"avg(greatest(least(r, {cutoff}d), -{cutoff}d))"
-    return (
-        by_size(points, SET, number, unique="point_id")
-        .groupBy("set_id", F.expr(f"int({n_bands} * position div n_in_set) AS band"))
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("min(x) AS x_from"),
-            F.expr("max(x) AS x_to"),
-            snap_to_zero(clipped_mean).alias("mean_residual"),
-            F.expr(f"count_if(r >= {cutoff}d) AS n_above"),
-            F.expr(f"count_if(r <= -{cutoff}d) AS n_below"),
-        )
-    )
+    """Average the residuals in equally filled bands of x, to reveal a wrong slope or a bend.
+
+    One row per set with a line in use and `band`, over its usable points; repeats count once.
+    Residuals keep their sign and are limited to the cutoff; those beyond it are counted by side.
+    """
+    in_use = lines_in_use(spark, data_dir)
+    band = F.expr(f"int({n_bands} * position div n_in_set) AS band")
+    summary = {
+        "n_points": "count(*)",
+        "x_from": "min(x)",
+        "x_to": "max(x)",
+        "mean_residual": snap_to_zero(f"avg(greatest(least(r, {cutoff}d), -{cutoff}d))"),
+        "n_above": f"count_if(r >= {cutoff}d)",
+        "n_below": f"count_if(r <= -{cutoff}d)",
+    }
+
+    def summarise_bands(sets: Groups) -> DataFrame:
+        sets = sets.look_up(in_use).keeping("point_id", "x", lines.signed_residual().alias("r"))
+        numbered = with_position(sets, ["x", "point_id"], size="n_in_set")
+        return numbered.groupBy("set_id", band).agg(*named(summary))
+
+    points = usable_points(spark, data_dir, "point_id")
+    return by_size(points, SET, summarise_bands, unique="point_id")
 
 
 def sensor_bias_report(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Find the sensors that read high or low against their sets, or that produce many outliers."""
-    inlier_residual = F.when(lines.is_inlier(cutoff), lines.signed_residual()).alias("r")
-    points = points_on_lines(spark, data_dir, "point_id", "sensor_id")
-    points = points.select("set_id", "point_id", "sensor_id", inlier_residual)
-
-    def against_set_level(groups: Groups) -> DataFrame:
-        tallies = ["count(*) AS n_points", "count(r) AS n_inliers", "sum(r) AS total"]
-        sensors = groups.rows.groupBy("set_id", "sensor_id").agg(*map(F.expr, tallies))
+    """Find the sensors that read high or low against their sets, or that produce many outliers.
+
+    One row per sensor, over usable points of sets with a line in use; repeats count once. `bias`
+    is how far its inliers lie, on average, above the mean of all inliers of their set. So a line
+    that is off for everyone is not held against a sensor.
+    """
+    in_use = lines_in_use(spark, data_dir)
+    r = F.when(lines.is_inlier(cutoff), lines.signed_residual())
+    per_set_and_sensor = {"n_points": "count(*)", "n_inliers": F.count(r), "total": F.sum(r)}
+    excess = "sum(total - n_inliers * try_divide(set_total, set_inliers))"
+    per_sensor = {
+        "n_points": "sum(n_points)",
+        "n_sets": "count(*)",
+        "outlier_share": snap_to_zero("sum(n_points - n_inliers) / sum(n_points)"),
+        "bias": snap_to_zero(f"try_divide({excess}, sum(n_inliers))"),
+    }
+
+    def against_set_level(sets: Groups) -> DataFrame:
+        points = sets.look_up(in_use).rows
+        sensors = points.groupBy("set_id", "sensor_id").agg(*named(per_set_and_sensor))
         set_totals = {"set_total": F.sum("total"), "set_inliers": F.sum("n_inliers")}
-        return groups.holding(sensors).with_aggregates(**set_totals)
+        return sets.holding(sensors).pinned().with_aggregates(**set_totals).rows
 
-    excess = "sum(total - n_inliers * try_divide(set_total, set_inliers))"
-    return (
-        by_size(points, SET, against_set_level, unique="point_id")
-        .filter("sensor_id IS NOT NULL")
-        .groupBy("sensor_id")
-        .agg(
-            F.expr("sum(n_points) AS n_points"),
-            F.expr("count(*) AS n_sets"),
-            snap_to_zero("sum(n_points - n_inliers) / sum(n_points)").alias("outlier_share"),
-            snap_to_zero(f"try_divide({excess}, sum(n_inliers))").alias("bias"),
-        )
-    )
+    points = usable_points(spark, data_dir, "point_id", "sensor_id")
+    sensors = by_size(points, SET, against_set_level, unique="point_id")
+    return sensors.filter("sensor_id IS NOT NULL").groupBy("sensor_id").agg(*named(per_sensor))
 
 
 def approximate_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise per rig how far points lie from the lines in use, to judge the cutoff."""
+    """Summarise per rig how far points lie from the lines in use, to judge the cutoff.
+
+    The quantiles come from a mergeable sketch, so no residual is shuffled. Repeats count.
+    """
     sets = lines_in_use(spark, data_dir, rig_name())
     sketch = F.percentile_approx(lines.residual(), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = {name: f"quantiles[{i}]" for i, name in enumerate(_QUANTILES)}
     return (
         lookup_join(usable_points(spark, data_dir), sets, SET)
         .groupBy("rig")
         .agg(F.expr("count(*) AS n_rows"), sketch.alias("quantiles"))
-        .selectExpr("rig", "n_rows", *(f"quantiles[{i}] {name}" for i, name in enumerate(_QUANTILES)))
+        .select("rig", "n_rows", *named(quantiles))
     )
 
 

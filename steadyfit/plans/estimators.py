@@ -1,4 +1,7 @@
-"""Jobs that give a second opinion on each set's line, its noise and its uncertainty."""
+"""Jobs that give a second opinion on each set's line, its noise and its uncertainty.
+
+Each gives one row per set, from its usable rows. Repeats count.
+"""
 
 from functools import partial
 
@@ -6,52 +9,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import is_inlier, signed_residual
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import snap_to_zero
 from steadyfit.operators import regression
-from steadyfit.operators.consensus import Search
+from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.ordered import exact_median
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED
-from steadyfit.sources.tables import SET, lines_in_use, points_on_lines, usable_points
+from steadyfit.sources.tables import SET, lines_in_use, usable_points
 
 # Turns the median absolute deviation of normal noise into its standard deviation.
 MAD_TO_SIGMA = 1.4826
 
 
-def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return points_on_lines(spark, data_dir).select("set_id", signed_residual().alias("r"))
-
-
 def noise_scale_and_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each set's noise from the median deviation of its residuals, and suggest a cutoff."""
+    """Estimate each set's noise around its line in use, and suggest a cutoff in its own units.
+
+    The noise comes from the exact median deviation of the signed residuals from their median,
+    which outliers hardly move. The suggestion is twice the noise, as the default cutoff is.
+    """
+    lines = lines_in_use(spark, data_dir)
 
-    def measure(groups: Groups) -> DataFrame:
-        centres = groups.holding(exact_median(groups, F.col("r"))).pinned().rows
+    def measure(sets: Groups) -> DataFrame:
+        sets = _residuals(sets, lines)
+        centres = sets.holding(exact_median(sets, F.col("r"))).pinned().rows
         centres = centres.selectExpr("set_id", "median AS centre")
-        spreads = exact_median(groups.holding(groups.attach(centres)), F.expr("abs(r - centre)"))
+        spreads = exact_median(sets.attach(centres), F.expr("abs(r - centre)"))
         return spreads.join(centres.hint("merge"), SET)
 
-    return by_size(_residuals(spark, data_dir), SET, measure).select(
-        "set_id",
-        F.expr("n_values AS n_usable"),
-        snap_to_zero("centre").alias("median_residual"),
-        snap_to_zero(f"{MAD_TO_SIGMA}d * median").alias("noise_scale"),
-        snap_to_zero(f"2 * ({MAD_TO_SIGMA}d * median)").alias("suggested_cutoff"),
-    )
+    estimates = {
+        "n_usable": "n_values",
+        "median_residual": snap_to_zero("centre"),
+        "noise_scale": snap_to_zero(f"{MAD_TO_SIGMA}d * median"),
+        "suggested_cutoff": snap_to_zero(f"2 * ({MAD_TO_SIGMA}d * median)"),
+    }
+    return by_size(usable_points(spark, data_dir), SET, measure).select("set_id", *named(estimates))
 
 
-def learn_inlier_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each set's noise level and share of inliers without labels."""
-    mixtures = by_size(_residuals(spark, data_dir), SET, regression.fit_inlier_mixture)
-    return mixtures.select("set_id", "n_usable", "inlier_share", "sigma")
+def learn_inlier_mixture(spark: SparkSession, data_dir: str, n_steps: int = 10) -> DataFrame:
+    """Learn each set's noise `sigma` and `inlier_share` around its line in use, without labels."""
+    lines = lines_in_use(spark, data_dir)
+
+    def learn(sets: Groups) -> DataFrame:
+        return regression.fit_inlier_mixture(_residuals(sets, lines), n_steps)
 
+    return by_size(usable_points(spark, data_dir), SET, learn)
 
-def refit_until_stable(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Improve each line in use by refitting it to its inliers until they stop changing."""
+
+def refit_until_stable(
+    spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, max_refits: int = 10
+) -> DataFrame:
+    """Improve each line in use by refitting it to its inliers until they stop changing.
+
+    The `status` says why it ended: `stable`, `stuck` for want of two different x, or `limit`.
+    """
     lines = lines_in_use(spark, data_dir)
 
-    def refit(groups: Groups) -> DataFrame:
-        return regression.refit_repeatedly(groups, groups.share_of(lines), cutoff)
+    def refit(sets: Groups) -> DataFrame:
+        return regression.refit_repeatedly(sets, sets.share_of(lines), cutoff, max_refits)
 
     refitted = by_size(usable_points(spark, data_dir), SET, refit)
     return refitted.withColumns({name: snap_to_zero(name) for name in ("a", "b")})
@@ -65,7 +80,10 @@ def least_absolute_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_slope_line(
     spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
-    """Fit each set by the median slope of its pairs, a robust line that needs no cutoff."""
+    """Fit each set by the median slope of its pairs, a robust line that needs no cutoff.
+
+    A set with more pairs than `iterations` gets the median of that many drawn ones.
+    """
     fit = partial(regression.fit_median_slope, search=Search(iterations, seed=seed))
     return by_size(usable_points(spark, data_dir), SET, fit)
 
@@ -73,12 +91,21 @@ def median_slope_line(
 def bootstrap_slope_interval(
     spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, seed: int = SEED
 ) -> DataFrame:
-    """Give each set a 95% confidence interval for the slope of its inliers, by resampling them."""
-    inliers = points_on_lines(spark, data_dir).filter(is_inlier(cutoff)).drop("a", "b")
-    return by_size(inliers, SET, partial(regression.bootstrap_slope, seed=seed)).select(
-        "set_id",
-        F.expr("n_points AS n_inliers"),
-        snap_to_zero("slope").alias("slope"),
-        "slope_low",
-        "slope_high",
-    )
+    """Give each set a 95% confidence interval for the slope of its inliers, by resampling them.
+
+    The inliers are those of the line in use, and `slope` is their least-squares slope.
+    """
+    lines = lines_in_use(spark, data_dir)
+
+    def resample(sets: Groups) -> DataFrame:
+        inliers = sets.look_up(lines).where(is_inlier(cutoff)).keeping("x", "y")
+        return regression.bootstrap_slope(inliers, seed=seed)
+
+    intervals = by_size(usable_points(spark, data_dir), SET, resample)
+    intervals = intervals.withColumn("slope", snap_to_zero("slope"))
+    return intervals.withColumnRenamed("n_points", "n_inliers")
+
+
+def _residuals(sets: Groups, lines: DataFrame) -> Groups:
+    """The sets that have a line, with each point's signed residual `r` in place of the point."""
+    return sets.look_up(lines).keeping(signed_residual().alias("r"))

@@ -1,70 +1,47 @@
-"""Jobs that learn from points that have been labelled by hand."""
+"""Jobs that learn from the points labelled by hand in `point_reviews`.
+
+A point's label is its latest decided one. Only usable points of sets with a line in use take
+part, and repeats count once.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import residual
-from steadyfit.kernels.shapes import PARABOLA
-from steadyfit.operators.consensus import Search, best_models, peel_models
-from steadyfit.operators.groups import lowest
+from steadyfit.functions.naming import named
+from steadyfit.operators.classifier import OutlierForest, describe_points
+from steadyfit.operators.groups import Groups, by_size, lowest
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.settings import CUTOFF, SEED
-from steadyfit.sources.commits import CommitFolder
-from steadyfit.sources.tables import (
-    SET,
-    lines_in_use,
-    points_on_lines,
-    read_table,
-    rig_name,
-    usable_points,
-)
+from steadyfit.sources.tables import SET, lines_in_use, read_table, rig_name, usable_points
 from steadyfit.sources.workspace import job_folder, materialize_and_measure, store
 
 _HELD_OUT_EVERY = 5
-_DRAWS_PER_STRUCTURE = 300
-
-# What the classifier sees of a point. Distances are from the line in use, the set's best and
-# second line and its best parabola; shares say how much of the set each of those explains.
-_FEATURES = {
-    "from_line_in_use": "abs(y - (a * x + b))",
-    "from_first": "abs(y - (a1 * x + b1))",
-    "from_second": "abs(y - (a2 * x + b2))",
-    "from_curve": "abs(y - (c2 * x * x + c1 * x + c0))",
-    "first_share": "n_first / n_points",
-    "second_share": "n_second / n_points",
-    "curve_gain": "(n_curve - n_first) / n_points",
-    "from_nearest": "least(from_first, if(second_share > 0.15, from_second, NULL), from_curve)",
-    "in_noise_units": "from_nearest / (noise + 0.1)",
-}
-
-
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point's latest decided label."""
-    decided = read_table(spark, data_dir, "point_reviews").dropna(subset="is_outlier")
-    latest = F.expr("max_by(is_outlier, struct(reviewed_at, review_id)) AS is_outlier")
-    return decided.groupBy("point_id").agg(latest)
 
 
 def learn_cutoff_from_reviews(
     spark: SparkSession, data_dir: str, max_cutoff: int = 100
 ) -> DataFrame:
-    """Learn per rig the whole-number cutoff that best matches the labels, beside the default."""
-    points = usable_points(spark, data_dir, "point_id").dropDuplicates(["point_id"])
-    labelled = points.join(_labels(spark, data_dir), "point_id")
+    """Learn per rig the whole-number cutoff that best reproduces the labels.
+
+    `n_mistakes` counts the labels that it contradicts, and `n_mistakes_default` those that the
+    default does. Residuals are counted in whole steps first, so cutoffs are tried on a histogram.
+    """
+    points = usable_points(spark, data_dir, "point_id")
+    labelled = lookup_join(points, _labels(spark, data_dir), ["point_id"])
+    labelled = labelled.dropDuplicates(["point_id"])
     whole_residual = F.floor(F.least(residual(), F.lit(max_cutoff))).alias("whole_residual")
+    per_cutoff = {
+        "n_labelled": "sum(count)",
+        "n_mistakes": "sum(if((whole_residual >= cutoff) = is_outlier, 0, count))",
+    }
     mistakes = (
         lookup_join(labelled, lines_in_use(spark, data_dir, rig_name()), SET)
         .groupBy("rig", whole_residual, "is_outlier")
         .count()
         .selectExpr("*", f"explode(sequence(1, {max_cutoff})) AS cutoff")
         .groupBy("rig", "cutoff")
-        .agg(
-            F.expr("sum(count) AS n_labelled"),
-            F.expr("sum(if((whole_residual >= cutoff) = is_outlier, 0, count)) AS n_mistakes"),
-        )
+        .agg(*named(per_cutoff))
     )
     at_default = f"max(n_mistakes) FILTER (WHERE cutoff = {CUTOFF})"
     best = lowest(mistakes, ["rig"], "n_mistakes", "cutoff", n_mistakes_default=at_default)
@@ -78,60 +55,33 @@ def learn_outlier_classifier(
 ) -> DataFrame:
     """Give every point its chance of being an outlier, from a forest trained on labelled points.
 
-    A point far from the line in use may still follow a second line or a bend, so the forest also
-    sees the structures found in its set. It is saved as `model` and scores after being reloaded.
-    Labelled points in the `test` split are held out. Without any to train on, the cutoff decides.
+    The forest is saved as `model`, and scores after being reloaded. A fifth of the labelled points
+    are held out as the `test` split. With no point to train on, the default cutoff decides.
     """
-    split = f"if(is_outlier IS NULL, 'unlabelled', if(point_id % {_HELD_OUT_EVERY} = 0, 'test', 'train'))"
-    described = _describe_points(points_on_lines(spark, data_dir, "point_id"), seed)
-    described = described.join(_labels(spark, data_dir), "point_id", "left")
-    described, counted = materialize_and_measure(
-        described.selectExpr("*", f"{split} AS split"),
-        F.expr("count_if(split = 'train') AS n_train"),
-        keep=store,
-    )
-    if counted["n_train"]:
-        training = described.filter("split = 'train'").selectExpr("*", "double(is_outlier) AS label")
-        folder = f"{job_folder(spark, 'classifier', out_dir)}/model"
-        scored = _save_and_reload(spark, _train_forest(training, seed), folder).transform(described)
-    else:
-        scored = described.selectExpr("*", f"double(from_line_in_use >= {CUTOFF}) AS prediction")
-    return scored.selectExpr("point_id", "split", "prediction AS outlier_probability")
-
-
-def _describe_points(points: DataFrame, seed: int) -> DataFrame:
-    """The features of each different point. No label goes into them."""
-    points = store(points.dropDuplicates(["point_id"]))
-    plain = points.select("set_id", "x", "y")
-    lines = peel_models(plain, SET, Search(_DRAWS_PER_STRUCTURE, seed=seed), residual(), 2)
-    noise = f"try_divide(total_score - {CUTOFF} * (n_rows - n_inliers), n_inliers) AS noise"
-    first = lines.filter("model_no = 1").selectExpr(
-        "set_id", "a AS a1", "b AS b1", "n_rows AS n_points", "n_inliers AS n_first", noise
-    )
-    second = lines.filter("model_no = 2").selectExpr("set_id", "a a2", "b b2", "n_inliers n_second")
-    curves = best_models(plain, SET, Search(_DRAWS_PER_STRUCTURE, seed=seed, shape=PARABOLA))
-    curves = curves.selectExpr("set_id", *PARABOLA.parameters, "n_inliers AS n_curve")
-    structures = first.join(second, SET, "left").join(curves, SET, "left")
-    return (
-        lookup_join(points, structures, SET, "left")
-        .selectExpr("point_id", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
-        .fillna(0.0)
-    )
+    lines = lines_in_use(spark, data_dir)
 
+    def describe(sets: Groups) -> DataFrame:
+        return describe_points(sets, sets.share_of(lines), seed)
 
-def _train_forest(training: DataFrame, seed: int) -> PipelineModel:
-    """A regression forest on labels of 0 and 1, which minimises the squared error of its chances."""
-    features = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    forest = RandomForestRegressor(
-        numTrees=24, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed
+    split = (
+        F.when(F.col("is_outlier").isNull(), "unlabelled")
+        .when(F.col("point_id") % _HELD_OUT_EVERY == 0, "test")
+        .otherwise("train")
     )
-    return Pipeline(stages=[features, forest]).fit(training)
-
+    points = by_size(usable_points(spark, data_dir, "point_id"), SET, describe, unique="point_id")
+    points = points.join(_labels(spark, data_dir), "point_id", "left").withColumn("split", split)
+    points, counted = materialize_and_measure(points, store, n_train="count_if(split = 'train')")
+    if counted["n_train"]:
+        forest = OutlierForest(spark, f"{job_folder(spark, 'classifier', out_dir)}/model")
+        forest.train(points.filter("split = 'train'"), seed)
+        points = forest.apply(points)
+    else:
+        is_beyond_cutoff = F.col("from_line_in_use") >= CUTOFF
+        points = points.withColumn("outlier_probability", is_beyond_cutoff.cast("double"))
+    return points.select("point_id", "split", "outlier_probability")
 
-def _save_and_reload(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
-    def save(folder: str) -> None:
-        model.save(f"{folder}/pipeline")
-        names = spark.range(1).select(F.explode(F.lit(list(_FEATURES))))
-        names.write.mode("append").text(folder)
 
-    return PipelineModel.load(f"{CommitFolder(spark, path).commit(save, full=True)}/pipeline")
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    decided = read_table(spark, data_dir, "point_reviews").dropna(subset="is_outlier")
+    latest = F.expr("max_by(is_outlier, struct(reviewed_at, review_id)) AS is_outlier")
+    return decided.groupBy("point_id").agg(latest)

@@ -1,19 +1,22 @@
-"""Jobs on the pairs that earlier runs drew and logged."""
+"""Jobs on the pairs that earlier runs drew and kept in `logged_pairs`.
 
-from functools import partial
+A pair with four finite values gives the line through its points. Lines are scored over all rows of
+their set, repeats included, and scores are rounded to six decimals before they are compared.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import guarded_dx, line_through_pair
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite, snap_to_zero
 from steadyfit.operators.backlog import ITEMS_PER_COMMIT, work_off
 from steadyfit.operators.groups import Groups, by_size, lowest
 from steadyfit.operators.line_fit import FitRules, distinct_lines, fit_pairs
 from steadyfit.operators.lookup import Lookup
-from steadyfit.operators.ordered import group_sum, running_min, running_sum, with_totals
+from steadyfit.operators.ordered import Total, running_min, running_sum, with_totals
 from steadyfit.operators.regression import least_squares
-from steadyfit.operators.scoring import score_lines, score_models
+from steadyfit.operators.scoring import round_score, score_lines, score_models
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS
 from steadyfit.sources.commits import CommitTable
 from steadyfit.sources.tables import SET, logged_lines, read_table, set_points, usable_pairs
@@ -27,35 +30,37 @@ _REPLAYED_FITS = (
 
 
 def lines_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every logged pair into the line through it, guarding against equal x."""
+    """Turn every logged pair into the line through it, guarding against equal x.
+
+    One row per pair. A pair with equal x gets a tiny `dx`, and so a very steep line. One with a
+    value that is not finite gets nulls.
+    """
     is_usable = all_finite("x1", "y1", "x2", "y2")
     solved = {"same_x": F.expr("x1 - x2 = 0"), "dx": guarded_dx(), **line_through_pair()}
-    columns = (F.when(is_usable, value).alias(name) for name, value in solved.items())
+    columns = named({name: F.when(is_usable, value) for name, value in solved.items()})
     return read_table(spark, data_dir, "logged_pairs").select("set_id", "slot", *columns)
 
 
 def distinct_pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each set's pairs to its different lines, with the counts before and after."""
-    counts = {"n_drawn": group_sum(F.col("n_draws")), "n_distinct": group_sum(F.lit(1))}
+    """Reduce each set's pairs to its different lines, so that none is scored twice.
 
-    def reduce_pairs(groups: Groups) -> DataFrame:
-        lines = groups.holding(distinct_lines(groups.rows, SET))
-        return with_totals(lines, ["first_slot"], **counts)
-
-    lines = by_size(usable_pairs(spark, data_dir), SET, reduce_pairs)
-    return lines.select("set_id", "first_slot", "a", "b", "n_draws", *counts)
+    Each line has the `first_slot` that gave it and its `n_draws`. `n_drawn` and `n_distinct` count
+    the set's lines before and after.
+    """
 
+    def reduce_pairs(sets: Groups) -> DataFrame:
+        lines = sets.holding(distinct_lines(sets.rows, SET)).pinned()
+        return lines.with_aggregates(n_drawn=F.sum("n_draws"), n_distinct=F.count("*")).rows
 
-def _walk_draws(spark: SparkSession, data_dir: str, cutoff: float, **totals) -> DataFrame:
-    """Every logged line with its score, and totals taken over its set in the order of drawing."""
-    lines = logged_lines(spark, data_dir)
-    scored = score_lines(set_points(spark, data_dir), lines, SET, cutoff)
-    scored = scored.select("set_id", "slot", "n_rows", "total_score")
-    return by_size(scored, SET, partial(with_totals, order=["slot"], **totals), sized_like=lines)
+    lines = by_size(usable_pairs(spark, data_dir), SET, reduce_pairs)
+    return lines.select("set_id", "first_slot", "a", "b", "n_draws", "n_drawn", "n_distinct")
 
 
 def running_best(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Walk through each set's draws in order, and show the best line so far at every step."""
+    """Walk through each set's draws in order, and show the best line so far at every step.
+
+    One row per line. Only a strictly lower score replaces the best, and that row has `improved`.
+    """
     best = running_min(F.struct("total_score", "slot"))
     return _walk_draws(spark, data_dir, cutoff, best=best).selectExpr(
         "set_id",
@@ -68,7 +73,12 @@ def running_best(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) ->
 
 
 def draw_budget_curve(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Measure across all sets how near the first few draws come to the best of all their draws."""
+    """Measure how the best score improves with more draws, to choose the number of iterations.
+
+    One row per `budget`, over the `n_sets` sets with points and at least that many lines. A set's
+    gap is how far its first `budget` lines fall short of all its lines, per point. `n_settled`
+    sets have none.
+    """
     so_far = running_min(F.col("total_score"))
     totals = {"budget": running_sum(F.lit(1)), "so_far": so_far, "best": so_far.over_group()}
     gaps = (
@@ -77,15 +87,13 @@ def draw_budget_curve(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF
         .selectExpr("int(budget) AS budget", "so_far - best AS gap", "n_rows")
     )
     every_budget = spark.range(1).select(F.explode(F.lit(list(BUDGETS))).alias("budget"))
-    return (
-        gaps.unionByName(every_budget, allowMissingColumns=True)
-        .groupBy("budget")
-        .agg(
-            F.expr("count(gap) AS n_sets"),
-            F.expr("count_if(gap = 0) AS n_settled"),
-            F.expr("avg(gap / n_rows) AS mean_gap"),
-        )
-    )
+    summary = {
+        "n_sets": "count(gap)",
+        "n_settled": "count_if(gap = 0)",
+        "mean_gap": "avg(gap / n_rows)",
+    }
+    gaps = gaps.unionByName(every_budget, allowMissingColumns=True)
+    return gaps.groupBy("budget").agg(*named(summary))
 
 
 def replay_logged_fit(
@@ -95,7 +103,11 @@ def replay_logged_fit(
     cutoff: float = CUTOFF,
     sets_per_commit: int = ITEMS_PER_COMMIT,
 ) -> DataFrame:
-    """Redo the main fit from the logged pairs into the table `fits`, skipping sets already there."""
+    """Redo the main fit for every set with points from its logged pairs, into the table `fits`.
+
+    Sets are saved in instalments, and those already there are skipped. So a run that is stopped
+    and started again with the same `out_dir` gives the rows of an unbroken one.
+    """
     fits = CommitTable(spark, f"{job_folder(spark, 'replay', out_dir)}/fits", _REPLAYED_FITS)
     points, pairs = set_points(spark, data_dir), usable_pairs(spark, data_dir)
 
@@ -112,18 +124,20 @@ def replay_logged_fit(
 def compare_fit_variants(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Show where the fit's rules on repeats, equal x and ties change the answer on the same pairs.
 
-    Each line is scored once, and then ranked under all three variants.
+    One row per set with points and `variant`. `distinct` is the main fit. `accumulate` charges a
+    line once for each time it was drawn. `first_drawn` drops pairs with equal x, and gives ties to
+    the earliest. Each line is scored once, and then ranked under all three.
     """
     drawn = logged_lines(spark, data_dir, F.expr("x1 = x2 AS same_x"))
+    per_line = {
+        "n_draws": "count(*)",
+        "only_same_x": "bool_and(same_x)",
+        "first_slot": "coalesce(min(slot) FILTER (WHERE NOT same_x), 0)",
+    }
 
-    def score(groups: Groups) -> DataFrame:
-        lines = groups.share_of(drawn).groupBy("set_id", "a", "b")
-        lines = lines.agg(
-            F.expr("count(*) AS n_draws"),
-            F.expr("bool_and(same_x) AS only_same_x"),
-            F.expr("coalesce(min(slot) FILTER (WHERE NOT same_x), 0) AS first_slot"),
-        )
-        return score_models(groups, lines, cutoff=cutoff)
+    def score(sets: Groups) -> DataFrame:
+        lines = sets.share_of(drawn).groupBy("set_id", "a", "b").agg(*named(per_line))
+        return score_models(sets, lines, cutoff=cutoff)
 
     variants = """stack(3,
         'distinct', total_score, 0L, true,
@@ -144,30 +158,38 @@ def compare_fit_variants(spark: SparkSession, data_dir: str, cutoff: float = CUT
 def least_squares_versus_robust(
     spark: SparkSession, data_dir: str, cutoff: float = CUTOFF
 ) -> DataFrame:
-    """Show what the best logged line gains over least squares, which outliers pull away."""
+    """Show what the best logged line gains over least squares, which outliers pull away.
+
+    One row per set whose usable rows have two different x. `robust_score` and `winner` are null
+    where nothing was logged.
+    """
     points = set_points(spark, data_dir)
     plain = points.filter(all_finite("x", "y")).groupBy("set_id").agg(*least_squares())
-    plain = plain.filter("ols_a IS NOT NULL").select(
-        "set_id",
-        snap_to_zero("ols_a").alias("a"),
-        snap_to_zero("ols_b").alias("b"),
-        F.expr("true AS is_plain"),
-    )
+    as_line = {"a": snap_to_zero("ols_a"), "b": snap_to_zero("ols_b"), "is_plain": "true"}
+    plain = materialize(plain.filter("ols_a IS NOT NULL").select("set_id", *named(as_line)))
     robust = logged_lines(spark, data_dir, F.expr("false AS is_plain"))
-    lines = robust.unionByName(materialize(plain).withColumn("slot", F.lit(0)))
+    lines = robust.unionByName(plain.withColumn("slot", F.lit(0)))
+    side_by_side = {
+        "ols_a": "max(a) FILTER (WHERE is_plain)",
+        "ols_b": "max(b) FILTER (WHERE is_plain)",
+        "ols_score": "max(total_score) FILTER (WHERE is_plain)",
+        "robust_score": "min(total_score) FILTER (WHERE NOT is_plain)",
+    }
     winner = (
         "CASE WHEN robust_score < ols_score THEN 'robust' WHEN robust_score = ols_score THEN 'tie'"
         " WHEN robust_score > ols_score THEN 'least_squares' END AS winner"
     )
-    return (
-        score_lines(points, lines, SET, cutoff)
-        .groupBy("set_id")
-        .agg(
-            F.expr("max(a) FILTER (WHERE is_plain) AS ols_a"),
-            F.expr("max(b) FILTER (WHERE is_plain) AS ols_b"),
-            F.expr("max(total_score) FILTER (WHERE is_plain) AS ols_score"),
-            F.expr("min(total_score) FILTER (WHERE NOT is_plain) AS robust_score"),
-        )
-        .filter("ols_score IS NOT NULL")
-        .selectExpr("*", winner)
-    )
+    sets = score_lines(points, lines, SET, cutoff).groupBy("set_id").agg(*named(side_by_side))
+    return sets.filter("ols_score IS NOT NULL").selectExpr("*", winner)
+
+
+def _walk_draws(spark: SparkSession, data_dir: str, cutoff: float, **totals: Total) -> DataFrame:
+    """Every logged line with its score, and totals taken over its set in the order of drawing."""
+    lines = logged_lines(spark, data_dir)
+
+    def walk(sets: Groups) -> DataFrame:
+        scored = round_score(score_models(sets, sets.share_of(lines), cutoff=cutoff))
+        draws = sets.of_partners(scored).keeping("slot", "n_rows", "total_score").pinned()
+        return with_totals(draws, ["slot"], **totals)
+
+    return by_size(set_points(spark, data_dir), SET, walk, partners=lines)

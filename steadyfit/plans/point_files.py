@@ -1,4 +1,8 @@
-"""Jobs on point files: fit them, check their names, load them and write them."""
+"""Jobs on point files: fit them, check their names, load them and write them.
+
+The files are archived line by line in `csv_lines`, and a path is one file or a folder of them.
+`steadyfit.sources.csv_points` says how they are parsed.
+"""
 
 from functools import partial
 
@@ -70,7 +74,10 @@ def fit_line_accumulate(
 
 
 def score_file_name_lines(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Score the line that each path's name claims against its points, to expose wrong labels."""
+    """Score the line that each path's name claims against its points, to expose wrong labels.
+
+    One row per path. For a name that carries no line, only `n_rows` is filled.
+    """
     archive = read_table(spark, data_dir, "csv_lines")
     claims = archive.select("csv_path").distinct().withColumns(line_in_file_name("csv_path"))
     points = parse_lines(archive, _SOURCE_FILE).select("csv_path", "x", "y")
@@ -88,7 +95,9 @@ def scan_point_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def csv_points_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load point files into the table `points`, and the lines it cannot use into `quarantine`.
 
-    A file whose rows a table already holds is not added to it again.
+    One row per line after a header, whose `status` is `ok`, `bad_value`, or `no_columns` if the
+    header lacks x or y. The quarantine keeps the raw text. A file whose rows a table already holds
+    is not added to it again.
     """
     out_dir = job_folder(spark, "ingest", out_dir)
     status = (

@@ -1,4 +1,4 @@
-"""Jobs on the queue of fit requests."""
+"""Jobs on the queue in `fit_requests`. Each request counts once, in its highest revision."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import line_through_pair
 from steadyfit.functions.numeric import all_finite
 from steadyfit.functions.seeded import sample_fraction
+from steadyfit.kernels.shapes import LINE
 from steadyfit.operators.backlog import ITEMS_PER_COMMIT, work_off
-from steadyfit.operators.groups import by_size, lowest
+from steadyfit.operators.groups import Groups, by_size, lowest
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.operators.sampling import zipped_pairs
-from steadyfit.operators.scoring import score_level, score_lines
+from steadyfit.operators.scoring import score_level, score_models
+from steadyfit.operators.shortlist import shortlist
 from steadyfit.settings import CUTOFF, SEED
 from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SET, read_table, set_points
@@ -25,14 +27,18 @@ _ORDER = ["set_id", "cutoff", "iterations"]
 
 def _current_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's highest revision, with its `cutoff`."""
-    requests = read_table(spark, data_dir, "fit_requests").selectExpr(
-        "request_id", "revision", "set_id", "iterations", f"coalesce(cutoff_dist, {CUTOFF}) cutoff"
-    )
+    cutoff = F.coalesce("cutoff_dist", F.lit(CUTOFF)).alias("cutoff")
+    requests = read_table(spark, data_dir, "fit_requests")
+    requests = requests.select("request_id", "revision", "set_id", "iterations", cutoff)
     return lowest(requests, ["request_id"], F.expr("-bigint(revision)"))
 
 
 def sample_fraction_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each queued fit before it runs: its points, its sampling fraction and its cost."""
+    """Size each queued fit before it runs: its points, its sampling fraction and its cost.
+
+    `n_evaluations` is the most comparisons of a point with a line that it can need. That and
+    `fraction` are null for a request without points or without a positive number of iterations.
+    """
     sizes = set_points(spark, data_dir).groupBy("set_id").agg(F.expr("count(*) AS n_points"))
     requests = lookup_join(_current_requests(spark, data_dir), sizes, SET, "left")
     will_run = F.expr("iterations >= 1")
@@ -53,7 +59,9 @@ def fit_request_batch(
 ) -> DataFrame:
     """Work off the requests that have no current result, into the table `results`.
 
-    A higher revision replaces a lower. A request that cannot be run gets a status that says why.
+    Each gets the main fit of its set, with its own iterations and cutoff, and a higher revision
+    replaces a lower. One that cannot be run gets the `status` `invalid` or `no_points` instead of
+    `fitted`, and does not stop the others.
     """
     path = f"{job_folder(spark, 'requests', out_dir)}/results"
     results = UpsertTable(spark, path, _RESULTS, ["request_id"], version="revision")
@@ -79,20 +87,26 @@ def _fit_to_order(points: DataFrame, orders: DataFrame, seed: int) -> DataFrame:
     The start of a shuffled sample is a shuffled sample. So a set is drawn once, its lines are
     scored once per cutoff, and each order takes the best line up to its own number of draws.
     """
-    most = orders.groupBy("set_id").agg(F.expr("max(iterations) AS n_wanted"))
-    points = lookup_join(points, most, SET)
-    pairs = by_size(points, SET, lambda groups: zipped_pairs(groups, F.col("n_wanted"), seed))
-    lines = pairs.withColumns(line_through_pair()).select("set_id", "slot", "a", "b")
-    cutoffs = orders.groupBy("set_id", "cutoff").agg(F.expr("max(iterations) AS n_wanted"))
-    lines = lookup_join(cutoffs, lines, SET).filter("slot <= n_wanted").drop("n_wanted")
-    scored = score_lines(points.drop("n_wanted"), lines, SET, decimals=None)
-    entry = F.struct(score_level(F.col("cutoff")), "a", "b", "total_score").alias("entry")
-    sequence = scored.select("set_id", "cutoff", F.expr("slot AS iterations"), entry)
-    sequence = sequence.unionByName(orders, allowMissingColumns=True)
-    so_far = Window.partitionBy("set_id", "cutoff").orderBy("iterations")
+    most = F.expr("max(iterations) AS n_wanted")
+    points = lookup_join(points, orders.groupBy("set_id").agg(most), SET)
+    pairs = by_size(points, SET, lambda sets: zipped_pairs(sets, F.col("n_wanted"), seed))
+    lines = pairs.withColumns(line_through_pair()).select("set_id", "slot", "a", "b", "x1")
+    lines = lookup_join(orders.groupBy("set_id", "cutoff").agg(most), lines, SET)
+    lines = lines.filter("slot <= n_wanted").drop("n_wanted")
+    so_far = Window.partitionBy("set_id", "cutoff").orderBy("slot")
+
+    def score(sets: Groups) -> DataFrame:
+        return score_models(sets, shortlist(sets, sets.share_of(lines), LINE, CUTOFF, so_far))
+
+    scored = by_size(points.drop("n_wanted"), SET, score, partners=lines)
+    entry = F.struct(score_level(F.col("cutoff")), "a", "b", "total_score", "n_usable")
+    # Each order joins its set's draws at its last slot, and reads off the best entry so far.
+    draws = scored.select("set_id", "cutoff", "slot", entry.alias("entry"))
+    ends = orders.withColumnRenamed("iterations", "slot")
     return (
-        sequence.withColumn("best", F.min("entry").over(so_far))
-        .withColumn("n_drawn", F.count("entry").over(so_far))
-        .filter("entry IS NULL AND n_drawn > 0")
+        draws.unionByName(ends, allowMissingColumns=True)
+        .withColumn("best", F.min("entry").over(so_far))
+        .filter("entry IS NULL AND best IS NOT NULL")
+        .selectExpr("*", "int(slot) AS iterations", "least(slot, best.n_usable) AS n_drawn")
         .select(*_ORDER, "n_drawn", "best.a", "best.b", "best.total_score")
     )

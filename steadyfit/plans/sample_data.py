@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from steadyfit.functions.csv_text import line_in_file_name
 from steadyfit.functions.numeric import finite_or_null
-from steadyfit.operators.consensus import Search, best_models, draws_to_reach
+from steadyfit.operators.consensus import best_models
+from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import by_size
 from steadyfit.operators.ordered import with_position
 from steadyfit.operators.scoring import score_one_line_each
 from steadyfit.operators.synthetic import check_specs, generate_points, replace_with_outliers
 from steadyfit.settings import SEED
 from steadyfit.sources.commits import CommitFolder, publish
-from steadyfit.sources.csv_points import read_points, write_points
+from steadyfit.sources.csv_points import read_written_points, write_points
 from steadyfit.sources.tables import SET, read_table
 from steadyfit.sources.workspace import job_folder, materialize_and_measure, store
 
@@ -33,12 +34,10 @@ def write_sample_files(
     `rejected_specs`, each with its `problem`.
     """
     checked = check_specs(specs, min_samples)
-    _, rejected = materialize_and_measure(
-        checked.filter("problem IS NOT NULL"),
-        F.expr("count(*) AS n"),
-        keep=partial(publish, path=f"{out_dir}/rejected_specs"),
-    )
-    _log.info("Rejected %d specs; see %s/rejected_specs", rejected["n"], out_dir)
+    report = partial(publish, path=f"{out_dir}/rejected_specs")
+    rejected = checked.filter("problem IS NOT NULL")
+    _, counted = materialize_and_measure(rejected, report, n_specs="count(*)")
+    _log.info("Rejected %d specs; see %s/rejected_specs", counted["n_specs"], out_dir)
     points = generate_points(checked.filter("problem IS NULL"), seed)
     write = partial(write_points, points, by=["spec_id", "file_name"])
     return points, CommitFolder(specs.sparkSession, f"{out_dir}/files").commit(write, full=True)
@@ -47,7 +46,10 @@ def write_sample_files(
 def generate_sample_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Make sample files to order: points around a random line, under a name that carries it."""
+    """Make sample files to order: points around a random line, under a name that carries it.
+
+    One row per valid spec and `row_index`. The first `n_outliers` rows of a spec are outliers.
+    """
     specs = read_table(spark, data_dir, "sample_specs")
     return write_sample_files(specs, job_folder(spark, "samples", out_dir), seed)[0]
 
@@ -65,12 +67,8 @@ def _write_and_read_back(
     """The points read from new sample files, and the scored lines that the files' names carry."""
     specs = read_table(spark, data_dir, "sample_specs")
     _, folder = write_sample_files(specs, job_folder(spark, "samples", out_dir), seed, 2)
-    spec_id, file_name = (
-        f"substring_index(substring_index(file, '/{name}=', -1), '/', 1)"
-        for name in ("spec_id", "file_name")
-    )
-    origin = f"bigint({spec_id}) AS spec_id", f"{file_name} AS file_name"
-    points = store(read_points(spark, folder).selectExpr(*origin, "x", "y"))
+    points = read_written_points(spark, folder, by=["spec_id BIGINT", "file_name STRING"])
+    points = store(points.drop("row_index"))
     names = points.select("spec_id", "file_name").distinct()
     points = points.drop("file_name")
     lines = names.withColumns(line_in_file_name("file_name"))
@@ -88,7 +86,11 @@ def lines_in_sample_names(
 def generate_and_recover_line(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Check the fit end to end: write sample files, fit them, and compare with their names."""
+    """Check the fit end to end: write sample files, fit them, and compare with their names.
+
+    One row per valid spec of two points or more, with the true and the fitted line and the score
+    of each on the points as read back.
+    """
     points, truth = _write_and_read_back(spark, data_dir, out_dir, seed)
     truth = truth.selectExpr(
         "spec_id", "n_rows AS n_points", "a AS true_a", "b AS true_b", "total_score AS true_score"
@@ -99,7 +101,11 @@ def generate_and_recover_line(
 
 
 def inject_outliers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Overwrite the first twentieth of each set with outliers, to test how well a fit resists."""
+    """Overwrite the first twentieth of each set with outliers, to test how well a fit resists them.
+
+    One row per `point_id`; those with the lowest ids are overwritten. Other points keep their
+    values, except that one that is not finite becomes null.
+    """
     points = read_table(spark, data_dir, "sample_points")
     points = points.select("point_id", "set_id", finite_or_null("x"), finite_or_null("y"))
     number = partial(with_position, order=["point_id"], size="n_points")

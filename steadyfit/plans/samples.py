@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.seeded import sample_fraction, uniform
-from steadyfit.operators.consensus import Search, pairs_with_replacement
+from steadyfit.operators.consensus import pairs_with_replacement
+from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import WHOLE_TABLE, as_one_group, by_size
 from steadyfit.operators.line_fit import draw_pairs
 from steadyfit.operators.ordered import with_position
@@ -17,20 +18,28 @@ PAIR_COLUMNS = ["slot", "point_id_1", "x1", "y1", "point_id_2", "x2", "y2"]
 
 
 def point_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the usable points by arrival, without gaps, within each set and over the table."""
+    """Number the usable points within each set and over the table, to address them by position.
+
+    Both numbers start at 0, have no gaps, and follow `received_at`, then `point_id`. Repeats count
+    once.
+    """
     points = usable_points(spark, data_dir, "point_id", "received_at").drop("x", "y")
     in_table = partial(with_position, order=["received_at", "point_id"], position="table_index")
     in_set = partial(with_position, order=["table_index"], position="set_index")
     numbered = by_size(as_one_group(points), WHOLE_TABLE, in_table, unique="point_id")
     numbered = numbered.select("point_id", "set_id", "table_index")
-    numbered = by_size(numbered, SET, in_set, sized_like=points)
+    numbered = by_size(numbered, SET, in_set)
     return numbered.select("point_id", "set_id", "set_index", "table_index")
 
 
 def bernoulli_sample(
     spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
-    """Take two independent samples of the usable points, each sized for `iterations` draws."""
+    """Take two independent samples of the usable points, each sized for `iterations` draws.
+
+    One row per `side` and kept point. Each side keeps a point with the chance `fraction`, decided
+    by its id, so repeats count once and the order of the rows does not matter.
+    """
     points = usable_points(spark, data_dir, "point_id")
     counted = points.agg(F.expr("count(DISTINCT point_id) AS n_points"))
     fraction = F.lit(counted.select(sample_fraction(f"{iterations}", "n_points")).first()[0])
@@ -47,7 +56,11 @@ def bernoulli_sample(
 def sample_pairs_zipped(
     spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
-    """Draw pairs per set by matching two samples without replacement, position by position."""
+    """Draw pairs per set by matching two samples without replacement, position by position.
+
+    These are the pairs of the main fit: `iterations` of them, or as many as the set has usable
+    rows. Repeats count, and a pair may have equal x.
+    """
     pairs = draw_pairs(usable_points(spark, data_dir, "point_id"), SET, iterations, seed)
     return pairs.select("set_id", *PAIR_COLUMNS)
 
@@ -55,7 +68,10 @@ def sample_pairs_zipped(
 def sample_pairs_with_replacement(
     spark: SparkSession, data_dir: str, iterations: int = 10_000, seed: int = SEED
 ) -> DataFrame:
-    """Draw pairs of points with different x from the whole table, with replacement."""
+    """Draw pairs of points with different x from the whole table, with replacement.
+
+    One row per `slot`, each an independent and uniform pick among all such pairs. Repeats count.
+    """
     points = as_one_group(usable_points(spark, data_dir, "point_id").drop("set_id"))
     pairs = pairs_with_replacement(points, WHOLE_TABLE, Search(iterations, seed=seed))
     return pairs.select(PAIR_COLUMNS)

@@ -1,47 +1,76 @@
-"""Jobs that search for each point set's line, drawing pairs with replacement."""
+"""Jobs that search for each point set's line, drawing pairs with different x with replacement.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+A set without such a pair gives no row. Repeats count unless a job says otherwise. Where a job
+takes no `iterations`, it draws enough to be all but sure of a line among the best few per cent.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import capped_loss, is_inlier, residual
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
+from steadyfit.kernels.search import Peeling
 from steadyfit.kernels.shapes import PARABOLA
 from steadyfit.operators import consensus
-from steadyfit.operators.consensus import Search, best_models, draws_to_reach
-from steadyfit.operators.groups import Groups, by_size, lowest
+from steadyfit.operators.draws import Search, draws_to_reach
+from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.lookup import lookup_join
-from steadyfit.operators.scoring import score_level
-from steadyfit.settings import CUTOFF, ITERATIONS, SCORE_DECIMALS
+from steadyfit.settings import CUTOFF, ITERATIONS, SCORE_DECIMALS, SEED
 from steadyfit.sources.tables import SET, read_table, rig_name, set_points, usable_points
+from steadyfit.sources.workspace import store
+
+_FIRST_STAGE = 10
 
 _FIT = ["a", "b", "total_score"]
 _DRAW = ["slot", "point_id_1", "point_id_2"]
 
 
 def fit_line_with_replacement(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Fit every set from pairs drawn with replacement, which also serves very small sets."""
+    """Fit every set from pairs drawn with replacement, which also serves very small sets.
+
+    One row per set: the earliest draw with the lowest score, and the two points behind it.
+    """
     points = set_points(spark, data_dir, "point_id")
-    fits = consensus.first_best_draw(points, SET, Search(iterations, cutoff))
+    fits = consensus.first_best_draw(points, SET, Search(iterations, cutoff, seed))
     return fits.select("set_id", "n_rows", *_DRAW, *_FIT)
 
 
 def fit_line_trace(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Try lines one after another and keep every improvement, to show how each fit converges."""
+    """Try lines one after another and keep every improvement, to show how each fit converges.
+
+    One row per draw that scores lower than all before it. A set's last row `is_final`.
+    """
     points = set_points(spark, data_dir, "point_id")
-    trace = consensus.improvements(points, SET, Search(iterations, cutoff))
+    trace = consensus.improvements(points, SET, Search(iterations, cutoff, seed))
     return trace.select("set_id", *_DRAW, *_FIT, "is_final")
 
 
 def fit_exhaustive_or_sampled(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Fit every set within a budget of pairs: all pairs where they fit in it, else drawn ones."""
-    points, search = set_points(spark, data_dir, "point_id"), Search(iterations, cutoff)
-    fits = best_models(points, SET, search, unique="point_id", decimals=SCORE_DECIMALS)
+    """Fit every set within a budget of pairs: all pairs where they fit in it, else drawn ones.
+
+    Repeats count once. Scores are rounded to six decimals, and ties go to the lowest `a`, then `b`.
+    """
+    points, search = set_points(spark, data_dir, "point_id"), Search(iterations, cutoff, seed)
+    fits = consensus.best_models(points, SET, search, unique="point_id", decimals=SCORE_DECIMALS)
     method = f"if(n_usable / 2 * (n_usable - 1) <= {iterations}, 'exhaustive', 'sampled') AS method"
     return fits.selectExpr("set_id", "n_usable", method, *_FIT)
 
@@ -52,13 +81,18 @@ def fit_until_confident(
     iterations: int = ITERATIONS,
     cutoff: float = CUTOFF,
     risk: float = 0.01,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Double each set's draws until an all-inlier pair is all but certain; easy sets stop early."""
-    search, stage_ends = Search(iterations, cutoff), [min(10, iterations)]
+    """Double each set's draws until a pair of inliers is all but certain, so easy sets stop early.
+
+    One row per set and stage, with the best of its first `n_drawn` lines. A set stops once the
+    chance of having drawn no such pair is at most `risk`, or at `iterations`; that row `is_final`.
+    """
+    search, stage_ends = Search(iterations, cutoff, seed), [min(_FIRST_STAGE, iterations)]
     while stage_ends[-1] < iterations:
         stage_ends.append(min(2 * stage_ends[-1], iterations))
-    draws = consensus.numbered_draws(set_points(spark, data_dir), SET, search, stage_ends, risk)
-    stages = consensus.best_by_stage(draws, SET, search, stage_ends, risk)
+    points = set_points(spark, data_dir)
+    stages = consensus.best_until_confident(points, SET, search, stage_ends, risk)
     is_final = f"is_confident OR n_drawn = {iterations} AS is_final"
     return stages.selectExpr("set_id", "n_drawn", *_FIT, "n_inliers", is_final)
 
@@ -69,61 +103,78 @@ def fit_stability_over_seeds(
     n_runs: int = 10,
     iterations: int = 100,
     cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Repeat a short fit with independent draws, to show how much the answer depends on chance."""
-    search = Search(n_runs * iterations, cutoff)
-    run_ends = list(range(iterations, search.n_draws + 1, iterations))
-    draws = consensus.numbered_draws(set_points(spark, data_dir), SET, search, run_ends)
-    draws = draws.selectExpr("*", f"int((slot - 1) div {iterations}) + 1 AS run_no")
-    runs = lowest(draws.repartition("set_id"), ["set_id", "run_no"], score_level(cutoff), "slot")
-    spreads = (
-        f"max({value}) OVER (PARTITION BY set_id) - min({value}) OVER (PARTITION BY set_id) {name}"
+    """Repeat a short fit with independent draws, to show how much the answer depends on chance.
+
+    One row per set and `run_no`. The spreads are the ranges of slope and score over a set's runs.
+    """
+    search = Search(iterations, cutoff, seed)
+    runs = consensus.best_of_runs(set_points(spark, data_dir), SET, search, n_runs)
+    in_set = Window.partitionBy("set_id")
+    spreads = {
+        name: F.max(value).over(in_set) - F.min(value).over(in_set)
         for name, value in (("a_spread", "a"), ("score_spread", "total_score"))
-    )
-    return runs.selectExpr("set_id", "run_no", *_FIT, *spreads)
+    }
+    return runs.select("set_id", "run_no", *_FIT, *named(spreads))
 
 
 def cross_validate_fit(
-    spark: SparkSession, data_dir: str, n_folds: int = 5, cutoff: float = CUTOFF
+    spark: SparkSession, data_dir: str, n_folds: int = 5, cutoff: float = CUTOFF, seed: int = SEED
 ) -> DataFrame:
-    """Measure by cross-validation how well each set's line predicts points it has not seen."""
-    fold = ["set_id", "fold"]
-    points = usable_points(spark, data_dir, "point_id")
+    """Measure by cross-validation how well each set's line predicts points it has not seen.
+
+    Usable points fall into folds by `point_id`; repeats count once. One row per set and `fold`,
+    with the line fitted to the other folds and its mean capped residual on both.
+    """
     own_fold = f"int(pmod(point_id, {n_folds}))"
-    other_folds = f"explode(array_remove(sequence(0, {n_folds - 1}), {own_fold})) AS fold"
-    search = Search(draws_to_reach(0.05), cutoff)
-    fits = best_models(points.selectExpr("*", other_folds), fold, search, unique="point_id")
-    fits = fits.selectExpr(*fold, "n_rows n_train", "a", "b", "total_score / n_rows AS train_loss")
-    held_out = points.dropDuplicates(["point_id"]).selectExpr("*", f"{own_fold} AS fold")
-    return (
-        lookup_join(held_out, fits, fold)
-        .groupBy(fits.columns)
-        .agg(F.expr("count(*) AS n_test"), F.avg(capped_loss(cutoff)).alias("test_loss"))
-        .select(*fold, "n_train", "n_test", "a", "b", "train_loss", "test_loss")
-    )
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), {own_fold})) AS fold")
+    search = Search(draws_to_reach(0.05), cutoff, seed)
+    trained = ["fold", "n_rows AS n_train", "a", "b", "total_score / n_rows AS train_loss"]
+    tested = {"n_test": "count(*)", "test_loss": F.avg(capped_loss(cutoff))}
+
+    def validate(sets: Groups) -> DataFrame:
+        sets = sets.pinned()
+        training = sets.keeping("x", "y", other_folds).split_by("fold", n_folds)
+        fits = consensus.best_in(training, search).selectExpr("set_id", *trained)
+        # Stated as an equality, the fold would become a join key and move the points again.
+        held_out = sets.attach(fits).where(f"fold - {own_fold} = 0")
+        return held_out.rows.groupBy(fits.columns).agg(*named(tested))
+
+    folds = by_size(usable_points(spark, data_dir, "point_id"), SET, validate, unique="point_id")
+    return folds.select("set_id", "fold", "n_train", "n_test", "a", "b", "train_loss", "test_loss")
 
 
-def fit_per_day(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Fit each set day by day and report how its slope moves, to spot drift."""
+def fit_per_day(
+    spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, seed: int = SEED
+) -> DataFrame:
+    """Fit each set day by day and report how its slope moves, to spot drift.
+
+    Days are UTC dates of `observed_at`. `slope_change` is measured from the `previous_day` that
+    has a fit, and is null on a set's first.
+    """
     points = set_points(spark, data_dir, "observed_at").filter("observed_at IS NOT NULL")
     points = points.selectExpr("set_id", "date(observed_at) AS day", "x", "y")
-    fits = best_models(points, ["set_id", "day"], Search(draws_to_reach(0.02), cutoff))
+    search = Search(draws_to_reach(0.02), cutoff, seed)
+    fits = consensus.best_models(points, ["set_id", "day"], search)
     by_day = Window.partitionBy("set_id").orderBy("day")
-    return fits.select(
-        "set_id",
-        "day",
-        "n_rows",
-        *_FIT,
-        F.lag("day").over(by_day).alias("previous_day"),
-        (F.col("a") - F.lag("a").over(by_day)).alias("slope_change"),
-    )
+    changes = {
+        "previous_day": F.lag("day").over(by_day),
+        "slope_change": F.col("a") - F.lag("a").over(by_day),
+    }
+    return fits.select("set_id", "day", "n_rows", *_FIT, *named(changes))
 
 
-def fit_rig_and_flag_sets(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Pool each rig's sets into one line, and flag the sets that mostly lie off it."""
+def fit_rig_and_flag_sets(
+    spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, seed: int = SEED
+) -> DataFrame:
+    """Pool the usable points of each rig's sets into one line, and flag the sets that lie off it.
+
+    One row per set whose rig is named. It `disagrees` if fewer than half of its rows are inliers.
+    """
     rigs = read_table(spark, data_dir, "point_sets").select("set_id", rig_name(missing=None))
-    points = lookup_join(usable_points(spark, data_dir), rigs.dropna(), SET)
-    fits = best_models(points.drop("set_id"), ["rig"], Search(draws_to_reach(0.02), cutoff))
+    points = store(lookup_join(usable_points(spark, data_dir), rigs.dropna(), SET))
+    fits = consensus.best_models(points, ["rig"], Search(draws_to_reach(0.02), cutoff, seed))
     fits = fits.selectExpr("rig", "a", "b", "total_score AS rig_score")
     return (
         lookup_join(points, fits, ["rig"])
@@ -139,31 +190,34 @@ def extract_multiple_lines(
     max_lines: int = 3,
     cutoff: float = CUTOFF,
     min_inliers: int = 10,
+    min_share: float = 0.2,
+    seed: int = SEED,
 ) -> DataFrame:
     """Find several lines per set by fitting one, removing its inliers and fitting the rest.
 
-    A line is accepted if it takes at least `min_inliers` points and a fifth of the set.
+    One row per set and `line_no`, fitted to the `n_remaining` usable rows. A line is `accepted` if
+    it takes `min_inliers` points and `min_share` of the set; a set stops at one that is not.
     """
-
-    def is_accepted(n_points: Column) -> Column:
-        return (F.col("n_inliers") >= min_inliers) & (5 * F.col("n_inliers") >= n_points)
-
-    points, search = set_points(spark, data_dir), Search(draws_to_reach(0.01), cutoff)
-    lines = consensus.peel_models(points, SET, search, residual(), max_lines, is_accepted)
-    return lines.selectExpr(
+    points, search = set_points(spark, data_dir), Search(draws_to_reach(0.01), cutoff, seed)
+    peeling = Peeling(max_lines, min_inliers, min_share)
+    return consensus.peel_models(points, SET, search, peeling, residual()).selectExpr(
         "set_id", "model_no AS line_no", "n_rows AS n_remaining", *_FIT, "n_inliers", "accepted"
     )
 
 
-def fit_parabola(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Fit `c2*t*t + c1*t + c0` to each set despite outliers, with t counted from its least x."""
-    search = Search(draws_to_reach(0.02), cutoff, shape=PARABOLA)
+def fit_parabola(
+    spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, seed: int = SEED
+) -> DataFrame:
+    """Fit `c2*t*t + c1*t + c0` to each set with three different x, for sets that bend.
+
+    `t` is counted from `x0`, the set's least usable x, so that a far origin costs no digits.
+    """
+    search = Search(draws_to_reach(0.02), cutoff, seed, PARABOLA)
 
-    def fit(groups: Groups) -> DataFrame:
-        usable = groups.rows.filter(all_finite("x", "y"))
-        origins = usable.groupBy("set_id").agg(F.expr("min(x) AS x0"))
-        shifted = groups.attach(origins).selectExpr("set_id", "x - x0 AS x", "y")
-        return consensus.best_in(groups.holding(shifted), search).join(origins, SET)
+    def fit(sets: Groups) -> DataFrame:
+        origins = sets.aggregate(x0=F.min(F.when(all_finite("x", "y"), F.col("x"))))
+        shifted = sets.attach(origins).keeping(F.expr("x - x0 AS x"), "y")
+        return consensus.best_in(shifted, search).join(origins, SET)
 
     fits = by_size(set_points(spark, data_dir), SET, fit)
     return fits.select("set_id", "n_rows", "x0", *PARABOLA.parameters, "total_score", "n_inliers")

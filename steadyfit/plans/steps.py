@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from steadyfit import settings
 from steadyfit.functions import lines
+from steadyfit.functions.naming import named
 from steadyfit.functions.seeded import sample_fraction, uniform
-from steadyfit.operators.consensus import Search, pairs_with_replacement
+from steadyfit.operators.charts import draw_charts
+from steadyfit.operators.consensus import pairs_with_replacement
+from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import WHOLE_TABLE, Groups, as_one_group, by_size
 from steadyfit.operators.line_fit import (
     FitRules,
@@ -33,6 +36,7 @@ from steadyfit.sources.tables import (
     usable_pairs,
     usable_points,
 )
+from steadyfit.sources.workspace import materialize
 
 _WINNER = ["set_id", "first_slot", "a", "b", "total_score"]
 
@@ -105,8 +109,12 @@ def unrestricted_pairs(
         return numbered.join(wanted.hint("merge"), ["set_id", "position"])
 
     drawn = by_size(usable_points(spark, data_dir, "point_id"), SET, draw)
-    ends = (F.expr(f"max(if(side = {i}, {axis}, NULL)) AS {axis}{i}") for i in "12" for axis in "xy")
-    return drawn.groupBy("set_id", "slot").agg(*ends)
+    ends = {
+        f"{axis}{side}": f"max(if(side = {side}, {axis}, NULL))"
+        for side in (1, 2)
+        for axis in ("x", "y")
+    }
+    return drawn.groupBy("set_id", "slot").agg(*named(ends))
 
 
 def pairs_with_different_x(
@@ -208,3 +216,12 @@ def fit_each_set(
     """Run all the steps: the main fit, once for every set."""
     fits = fit_line(set_points(spark, data_dir, "point_id"), iterations, cutoff, keys=SET)
     return fits.select("set_id", "n_rows", "n_drawn", "n_distinct", "a", "b", "total_score")
+
+
+def chart_each_set(
+    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+) -> DataFrame:
+    """Fit every set and draw the line over its points, as an `svg` picture to judge it by eye."""
+    fits = materialize(fit_each_set(spark, data_dir, iterations, cutoff).select("set_id", "a", "b"))
+    points = usable_points(spark, data_dir)
+    return by_size(points, SET, lambda sets: draw_charts(sets, sets.share_of(fits)))

@@ -1,44 +1,48 @@
-"""One line through a whole table."""
+"""Jobs that fit one line through a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steadyfit.operators.consensus import Search, first_best_draw
+from steadyfit.operators.consensus import first_best_draw
+from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import WHOLE_TABLE, as_one_group
-from steadyfit.operators.line_fit import FitRules, as_points, fit_line, with_segment
+from steadyfit.operators.line_fit import FitRules, as_points, fit_line, fit_with_segment
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED
 from steadyfit.sources.tables import read_table
 from steadyfit.sources.workspace import store
 
 
-def fit_with_segment(
-    points: DataFrame, iterations: int = ITERATIONS, cutoff: float = CUTOFF, seed: int = SEED
-) -> DataFrame:
-    """`fit_line` over all the points, with the end points that draw the line across them."""
-    points = as_one_group(as_points(points))
-    fit = fit_line(points, iterations, cutoff, keys=WHOLE_TABLE, seed=seed)
-    return with_segment(fit, points, WHOLE_TABLE).drop(*WHOLE_TABLE)
-
-
 def fit_and_plot_whole_table(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Fit one line to all measured points, whatever their set, and give the segment to draw."""
-    fit = fit_with_segment(read_table(spark, data_dir, "sample_points"), iterations, cutoff)
+    """Fit one line to all measured points, whatever their set, and give the segment to draw.
+
+    One row, with the pair of points behind the line; none if no point is usable. The command
+    `steadyfit fit` does the same for any table or file, and reports the elapsed time.
+    """
+    fit = fit_with_segment(read_table(spark, data_dir, "sample_points"), iterations, cutoff, seed)
     winner = ["point_id_1", "point_id_2", "a", "b", "total_score"]
     return fit.select("n_rows", "n_drawn", *winner, "x_min", "y_at_min", "x_max", "y_at_max")
 
 
 def fit_whole_table_with_replacement(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit one line to all measured points from pairs drawn with replacement."""
     points = as_one_group(as_points(read_table(spark, data_dir, "sample_points")))
-    fit = first_best_draw(points, WHOLE_TABLE, Search(iterations, cutoff))
+    fit = first_best_draw(points, WHOLE_TABLE, Search(iterations, cutoff, seed))
     return fit.select("n_rows", "slot", "point_id_1", "point_id_2", "a", "b", "total_score")
 
 
 def document_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as a point: its space-separated words against its characters."""
+    """Turn each document into a point: its space-separated words against its characters."""
     words = "octet_length(text) - octet_length(replace(text, ' ', '')) + 1 AS n_words"
     documents = read_table(spark, data_dir, "documents")
     measures = documents.selectExpr("doc_id AS point_id", words, "n_chars")
@@ -46,9 +50,16 @@ def document_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_document_length(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Find how many characters each further word adds to a document, ignoring junk."""
+    """Find how many characters each further word adds to a document, ignoring junk.
+
+    The texts are read once, and the fit works on two numbers per document.
+    """
     points = store(document_points(spark, data_dir).drop("point_id"))
-    fit = fit_line(points, iterations, cutoff, rules=FitRules(count_inliers=True))
+    fit = fit_line(points, iterations, cutoff, seed=seed, rules=FitRules(count_inliers=True))
     return fit.select("n_rows", "n_drawn", "a", "b", "total_score", "n_inliers")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
+from steadyfit.kernels.search import Peeling
 from steadyfit.kernels.shapes import CIRCLE, FREE_LINE, PLANE
 from steadyfit.operators import consensus
-from steadyfit.operators.consensus import Search, draws_to_reach
+from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.ordered import running_max, with_position, with_totals
 from steadyfit.operators.tracking import Tracker, track_lines
@@ -42,7 +43,10 @@ def _fit_or_null(points: DataFrame, key: str, search: Search) -> DataFrame:
 def fit_sample_lists(
     spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
 ) -> DataFrame:
-    """Fit a line to the list of points in each row, and return it nested as `model` and `score`."""
+    """Fit a line to the list of points in each row, and return it nested as `model` and `score`.
+
+    One row per frame. Pairs are drawn with replacement; without two different x, both are null.
+    """
     frames = read_table(spark, data_dir, "edge_frames")
     fits = consensus.first_best_draw(_edge_points(frames), _FRAME, Search(iterations, cutoff))
     fits = fits.selectExpr("frame_id", "struct(a, b) AS model", "total_score AS score")
@@ -51,13 +55,21 @@ def fit_sample_lists(
 
 
 def fit_circle(spark: SparkSession, data_dir: str, cutoff: float = PIXEL_CUTOFF) -> DataFrame:
-    """Find the round rim among the edge points of each dial image, despite needle and clutter."""
+    """Find the round rim among the edge points of each dial image, despite needle and clutter.
+
+    One row per dial frame. The circle passes through three of its usable points, and is null if
+    all of them lie on one straight line.
+    """
     points = _edge_points(_frames_showing(spark, data_dir, "dial"))
     return _fit_or_null(points, "frame_id", Search(draws_to_reach(0.01), cutoff, shape=CIRCLE))
 
 
 def fit_plane(spark: SparkSession, data_dir: str, cutoff: float = METRE_CUTOFF) -> DataFrame:
-    """Find the dominant plane, such as a floor or a wall, in each 3-D scan."""
+    """Find the dominant plane, such as a floor or a wall, in each 3-D scan.
+
+    One row per scan, with the plane `nx*x + ny*y + nz*z + d = 0`. Its normal has length 1, and a
+    positive last non-zero component. It is null if all usable points lie on one straight line.
+    """
     points = read_table(spark, data_dir, "cloud_points")
     return _fit_or_null(points, "scan_id", Search(draws_to_reach(0.01), cutoff, shape=PLANE))
 
@@ -65,11 +77,15 @@ def fit_plane(spark: SparkSession, data_dir: str, cutoff: float = METRE_CUTOFF)
 def detect_lane_lines(
     spark: SparkSession, data_dir: str, cutoff: float = PIXEL_CUTOFF, max_lines: int = 2
 ) -> DataFrame:
-    """Find the lane marks in each road image, at any angle, upright ones included."""
+    """Find the lane marks in each road image, at any angle, upright ones included.
+
+    One row per frame and `line_no`: the line `nx*x + ny*y + d = 0` that best fits the points which
+    earlier lines left. It `is_lane` if enough of them lie within the cutoff.
+    """
     points = _edge_points(_frames_showing(spark, data_dir, "road"))
     search = Search(draws_to_reach(0.01), cutoff, shape=FREE_LINE)
     distance = F.expr("abs(nx * x + ny * y + d)")
-    return consensus.peel_models(points, _FRAME, search, distance, max_lines).selectExpr(
+    return consensus.peel_models(points, _FRAME, search, Peeling(max_lines), distance).selectExpr(
         "frame_id",
         "model_no AS line_no",
         "n_rows AS n_remaining",

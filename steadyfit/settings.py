@@ -1,4 +1,4 @@
-"""Default fit settings, and the size limits that a session can tune."""
+"""Default fit settings, and the limits that a session can tune."""
 
 import math
 
@@ -12,7 +12,9 @@ PREVIEW_PAIRS = 20
 
 GROUP_ROWS_KEY = "spark.steadyfit.maxGroupRows"
 BROADCAST_BYTES_KEY = "spark.steadyfit.maxBroadcastBytes"
+WHOLE_FILE_BYTES_KEY = "spark.steadyfit.maxWholeFileBytes"
 BATCH_BYTES_KEY = "spark.steadyfit.maxBatchBytes"
+COPY_HORIZON_KEY = "spark.steadyfit.copyHorizon"
 
 _ROWS_PER_TASK = 250_000
 
@@ -35,9 +37,20 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(32 << 20)))
 
 
-def max_batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of new files one batch of the point stream takes."""
-    return int(spark.conf.get(BATCH_BYTES_KEY, str(256 << 30)))
+def max_whole_file_bytes(spark: SparkSession) -> int:
+    """The largest point file that is read in one piece; longer ones are read in splits."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES_KEY, str(8 << 20)))
+
+
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """How many bytes of new files one batch takes. No file is skipped for being old."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_KEY, str(256 << 30))
+    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+
+
+def copy_horizon(spark: SparkSession) -> str | None:
+    """For how long a stream remembers a point, such as `7 days`; by default, for ever."""
+    return spark.conf.get(COPY_HORIZON_KEY, None)
 
 
 def task_count(spark: SparkSession, n_rows: int | None = None) -> int:

@@ -1,7 +1,11 @@
 """Point files: CSV with a header that names `x` and `y`, often after an unnamed row index.
 
 Spark's CSV reader applies one header to all files by position, which silently swaps the columns of
-a file headed `,y,x`. So files are read as text, and each is parsed by its own header.
+a file headed `,y,x`. So files are read as text, and each is parsed by its own header: its first
+non-blank line. Every later non-blank line is a row, even one that repeats the header.
+
+Parsed rows have their file's keys, `row_index`, `x`, `y`, `has_columns` and `line_text`. A value
+that is absent or not a finite decimal number is null; no line is dropped or raises an error.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,78 +16,103 @@ from pyspark.sql import functions as F
 
 from steadyfit import settings
 from steadyfit.functions import csv_text
+from steadyfit.functions.naming import named
 from steadyfit.operators.groups import repeat_rows
-from steadyfit.operators.lookup import Lookup
+from steadyfit.operators.lookup import lookup_join
+
+FILE = ["file"]
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_LINE_COLUMNS = ("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
+_TEXT_COLUMNS = ("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
 _LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a point file, or of all files under a folder, as `parse_lines` gives them."""
+    """The parsed rows of a point file, or of all files under a folder, by `file`.
+
+    Short files are read in one piece and parsed where they are read. Long ones are read in splits.
+    """
+    is_short = F.col("_metadata.file_size") <= settings.max_whole_file_bytes(spark)
     with listing_by_core(spark):
-        text = spark.read.options(**_TEXT_OPTIONS).text(path)
-    return parse_text(text.selectExpr(*_LINE_COLUMNS))
+        short_files = spark.read.options(**_TEXT_OPTIONS).text(path, wholetext=True)
+        long_files = spark.read.options(**_TEXT_OPTIONS).text(path)
+    rows = _parse_whole_files(short_files.filter(is_short).selectExpr(*_TEXT_COLUMNS))
+    long_files = long_files.filter(~is_short).selectExpr(*_TEXT_COLUMNS)
+    return rows if long_files.isEmpty() else rows.union(_parse_splits(long_files))
 
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that arrive under a folder. Each batch is fit for `parse_text`."""
-    text = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d").text(folder)
-    return text.selectExpr(*_LINE_COLUMNS)
+    """The lines of the files that arrive under a folder. Each batch is fit for `number_lines`."""
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **settings.file_stream_options(spark))
+    return reader.text(folder).selectExpr(*_TEXT_COLUMNS)
+
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """`file`, `line_no` and `line_text` of lines straight from a scan, which keeps splits in order.
 
-def parse_text(text: DataFrame) -> DataFrame:
-    """`parse_lines` for text straight from a scan, where each split is still in file order."""
-    position = F.struct("split", F.monotonically_increasing_id()).alias("line_no")
-    return parse_lines(text.select("file", position, F.col("value").alias("line_text")), ["file"])
+    The numbers rise within a file, but two scans may number a line differently.
+    """
+    position = F.struct("split", F.monotonically_increasing_id().alias("serial"))
+    return text.select("file", position.alias("line_no"), F.col("value").alias("line_text"))
 
 
 def parse_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """One row per non-blank `line_text` after a file's first, which by `line_no` is its header.
+    """The parsed rows of a stored table of `line_no` and `line_text`."""
+    return _parse_rows(_with_header(lines, file_keys).filter("line_no <> header_no"), file_keys)
+
+
+def _parse_whole_files(files: DataFrame) -> DataFrame:
+    lines = F.split(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)), "\n")
+    files = files.select("file", F.filter(lines, lambda line: ~csv_text.is_blank(line)).alias("all"))
+    files = _with_layout(files.withColumn("header", F.get("all", 0)))
+    rows = files.select("*", F.posexplode("all").alias("line_no", "line_text")).filter("line_no > 0")
+    return _parse_rows(rows, FILE)
+
+
+def _parse_splits(text: DataFrame) -> DataFrame:
+    """Line numbers cannot single the header out in a later scan, but its copies are all alike.
 
-    Gives the file keys, `row_index`, `x`, `y`, `has_columns` and `line_text`. A value that is
-    absent or not a finite decimal number is null; no line is dropped or raises an error.
+    So they are counted, and one fewer is put back.
     """
-    keys = list(file_keys)
-    lines = lines.filter(~csv_text.is_blank("line_text"))
-    headers = Lookup(_headers(lines, keys), keys)
-    lines = headers.join(lines.select(*keys, "line_text"))
-    # A header that comes again is a row. Copies are alike, so it is enough to count them.
+    lines = _with_header(number_lines(text), FILE).drop("line_no", "header_no")
     copies = lines.filter("line_text = header").groupBy(lines.columns).count()
     repeated = repeat_rows(copies, "(count - 1)", "copy_no").select(lines.columns)
-    rows = lines.filter("line_text <> header").union(repeated)
-    texts = [
-        csv_text.field_text(F.expr(f"get(fields, {name}_at)")).alias(name)
-        for name in ("row_index", "x", "y")
-    ]
-    return (
-        rows.withColumn("fields", csv_text.split_fields(F.col("line_text")))
-        .select(*keys, *texts, F.expr("least(x_at, y_at) >= 0 AS has_columns"), "line_text")
-        .withColumns(
-            {
-                "row_index": csv_text.whole_number(F.col("row_index")),
-                "x": csv_text.decimal_number(F.col("x")),
-                "y": csv_text.decimal_number(F.col("y")),
-            }
-        )
-    )
+    return _parse_rows(lines.filter("line_text <> header").union(repeated), FILE)
 
 
-def _headers(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Each file's header, and the positions of its columns: -1 for one that it lacks."""
+def _with_header(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """The non-blank lines, each with its file's `header`, `header_no` and layout."""
+    lines = lines.filter(~csv_text.is_blank("line_text"))
+    first = {"header": "min_by(line_text, line_no)", "header_no": "min(line_no)"}
+    headers = lines.groupBy(*file_keys).agg(*named(first))
+    return lookup_join(lines, _with_layout(headers), file_keys)
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add the positions that the `header` gives each column: -1 for one that it lacks."""
     names = F.transform(csv_text.split_fields(F.lower("header")), csv_text.field_text)
+    positions = {
+        "row_index_at": "if(names[0] = '', 0, -1)",
+        "x_at": "int(array_position(names, 'x')) - 1",
+        "y_at": "int(array_position(names, 'y')) - 1",
+    }
+    return files.withColumn("names", names).select(*files.columns, *named(positions))
+
+
+def _parse_rows(rows: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """Read each `line_text` by the layout beside it."""
+    readers = {
+        "row_index": csv_text.whole_number,
+        "x": csv_text.decimal_number,
+        "y": csv_text.decimal_number,
+    }
+    texts = {name: csv_text.field_text(F.expr(f"get(fields, {name}_at)")) for name in readers}
+    has_columns = F.expr("least(x_at, y_at) >= 0 AS has_columns")
     return (
-        lines.groupBy(keys)
-        .agg(F.expr("min_by(line_text, line_no) AS header"))
-        .withColumn("names", names)
-        .selectExpr(
-            *keys,
-            "header",
-            "if(names[0] = '', 0, -1) AS row_index_at",
-            "int(array_position(names, 'x')) - 1 AS x_at",
-            "int(array_position(names, 'y')) - 1 AS y_at",
-        )
+        rows.withColumn("fields", csv_text.split_fields(F.col("line_text")))
+        .select(*file_keys, *named(texts), has_columns, "line_text")
+        .withColumns({name: read(F.col(name)) for name, read in readers.items()})
     )
 
 
@@ -97,10 +126,11 @@ def write_points(points: DataFrame, folder: str, by: Sequence[str] = ()) -> None
     layout.write.partitionBy(*by).csv(folder, header=True, emptyValue="")
 
 
-def read_written_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that `write_points` wrote. Their layout is known, so one pass reads them."""
-    schema = "row_index BIGINT, x DOUBLE, y DOUBLE"
-    return spark.read.csv(folder, schema=schema, header=True, mode="FAILFAST")
+def read_written_points(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows that `write_points` wrote, whose layout is known. `by` gives names with types."""
+    schema = ", ".join(["row_index BIGINT, x DOUBLE, y DOUBLE", *by])
+    with listing_by_core(spark):
+        return spark.read.csv(folder, schema=schema, header=True, mode="FAILFAST")
 
 
 @contextmanager

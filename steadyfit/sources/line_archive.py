@@ -10,7 +10,6 @@ from steadyfit.sources.commits import CommitFolder
 from steadyfit.sources.csv_points import read_points
 
 PATH = ["path_key"]
-FILE = ["path_key", "file_no"]
 
 _KEY_LENGTH = 32
 

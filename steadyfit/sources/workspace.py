@@ -1,11 +1,15 @@
-"""The shared folder named by `spark.checkpoint.dir`, which outlives any executor."""
+"""The shared folder named by `spark.checkpoint.dir`, which outlives any executor.
+
+Intermediate results are kept there whenever lineage is cut, so losing an executor never loses them.
+"""
 
 import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -30,13 +34,13 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, cutting their lineage."""
+    """Compute the rows now and checkpoint them. This starts fastest, so it suits summaries."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """`materialize` as Parquet: compact, prunable by column, and of a size that Spark knows."""
+    """Compute the rows now and keep them as Parquet. This reads fastest, so it suits points."""
     spark = rows.sparkSession
     folder = job_folder(spark, "stored")
     rows.write.parquet(folder)
@@ -44,9 +48,10 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(
-    rows: DataFrame, *measures: Column, keep: Callable[[DataFrame], DataFrame] = materialize
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize the rows and, in the same pass, evaluate named aggregates over them."""
+    """`keep` the rows and, in the same pass, evaluate the named SQL aggregates over them."""
     observation = Observation()
+    measures = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
     kept = keep(rows.observe(observation, *measures))
     return kept, observation.get

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
-from steadyfit.operators.consensus import Search, best_models, draws_to_reach
+from steadyfit.operators.consensus import best_models
+from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import lowest
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.operators.scoring import score_lines
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS
 from steadyfit.sources.commits import CommitTable, UpsertTable
-from steadyfit.sources.csv_points import listing_by_core, parse_text, stream_text
+from steadyfit.sources.csv_points import FILE, listing_by_core, number_lines, parse_lines, stream_text
 from steadyfit.sources.line_archive import PATH, RestoredFiles, with_origin
 from steadyfit.sources.tables import SET, point_stream, proposed_lines, read_table
 from steadyfit.sources.workspace import job_folder, store
@@ -114,7 +115,8 @@ def fit_arriving_files(
     keys = fits.schema.names[: fits.schema.names.index("n_rows")]
 
     def fit_files(text: DataFrame, batch_id: int) -> None:
-        points = store(identify(parse_text(text)).select(*keys, "x", "y"))
+        rows = parse_lines(store(number_lines(text)), FILE)
+        points = store(identify(rows).select(*keys, "x", "y"))
         sizes = points.groupBy(keys).agg(F.expr("count(*) AS n_rows"))
         lines = best_models(points, keys, Search(draws_to_reach(0.02), cutoff)).drop("n_rows")
         fits.append(sizes.join(lines, keys, "left"), batch_id)

@@ -28,8 +28,10 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
+    # The jobs are too short to repay the JVM's optimising compiler.
     # A zone with daylight saving time shows up any step that treats UTC times as local.
     chosen = {
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
@@ -61,7 +63,9 @@ def sample_tables(spark) -> Callable[[str], Tables]:
 def tables(request, spark, awkward, sample_tables):
     name, *limits = request.param.split(":")
     with session_settings(spark, dict(zip([GROUP_ROWS_KEY, BROADCAST_BYTES_KEY], limits))):
-        yield awkward if name == "awkward" else sample_tables(name)
+        chosen = awkward if name == "awkward" else sample_tables(name)
+        chosen.case = request.param
+        yield chosen
     spark.catalog.clearCache()
 
 

@@ -22,7 +22,7 @@ class Tables:
     """A folder of tables, seen by Spark jobs and by DuckDB."""
 
     def __init__(self, spark: SparkSession, folder: Path):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.case = spark, folder, folder.name
         self.database = duckdb.connect()
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
@@ -33,22 +33,27 @@ class Tables:
     def frame(self, job: Callable, **options) -> DataFrame:
         return job(self.spark, str(self.folder), **options)
 
+    def rows(self, job: Callable, **options) -> pa.Table:
+        return self.frame(job, **options).toArrow()
+
     def run(self, job: Callable, **options) -> pd.DataFrame:
-        return self.frame(job, **options).toArrow().to_pandas()
+        return self.rows(job, **options).to_pandas()
 
     def sql(self, query: str) -> pd.DataFrame:
         return self.database.sql(query).to_arrow_table().to_pandas()
 
+    def expected_rows(self, job: Callable) -> pa.Table:
+        return self.database.sql(plain_sql(job)).to_arrow_table()
+
     def expected(self, job: Callable) -> pd.DataFrame:
-        return self.sql(plain_sql(job))
+        return self.expected_rows(job).to_pandas()
 
     def points(self, once: bool = False) -> pd.DataFrame:
         points = self.sql("FROM sample_points")
         return points.drop_duplicates("point_id") if once else points
 
     def assert_matches_sql(self, job: Callable, **options) -> None:
-        expected = self.database.sql(plain_sql(job)).to_arrow_table()
-        assert_same_rows(self.frame(job, **options).toArrow(), expected)
+        assert_same_rows(self.rows(job, **options), self.expected_rows(job))
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Every job that has exactly one right answer, against its brute-force statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,13 +8,31 @@ import pytest
 import steadyfit
 from steadyfit.catalog import all_jobs
 from steadyfit.plain_sql import plain_sql
+from tests.support import assert_same_rows
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def result_of(request):
+    """A job's result. On small tables Spark mostly waits, so the selected jobs run side by side."""
+    own_tests = [item for item in request.session.items if "result_of" in item.fixturenames]
+    runs = {}
+
+    def run(tables, name):
+        if tables.case not in runs:
+            chosen = [test.callspec.params for test in own_tests]
+            names = [params["name"] for params in chosen if params["tables"] == tables.case]
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                runs[tables.case] = {job: pool.submit(tables.rows, EXACT_JOBS[job]) for job in names}
+        return runs[tables.case][name].result()
+
+    return run
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_sql(tables, name):
-    tables.assert_matches_sql(EXACT_JOBS[name])
+def test_job_matches_sql(tables, name, result_of):
+    assert_same_rows(result_of(tables, name), tables.expected_rows(EXACT_JOBS[name]))
 
 
 def test_every_sql_file_belongs_to_a_job():

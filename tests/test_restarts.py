@@ -59,7 +59,7 @@ def test_a_second_export_replaces_the_first(awkward, tmp_path, either_size):
 
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
     rows = "".join(f"{i},{-i}\ny,x\n" for i in range(500))
-    (tmp_path / "long.csv").write_text("﻿" + "\n" * 900 + "y,x\n" + rows, encoding="utf-8")
+    (tmp_path / "long.csv").write_text("\N{BYTE ORDER MARK}" + "\n" * 900 + "y,x\n" + rows, encoding="utf-8")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         points = read_points(spark, str(tmp_path)).toPandas()
     assert len(points) == 1000 and sorted(-points.x.dropna()) == list(range(500))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from steadyfit import CIRCLE, LINE, PARABOLA, Search
-from steadyfit.kernels.draws import draw_samples, whole_population
+from steadyfit.kernels.draws import draw_by_level, whole_population
 from steadyfit.operators.consensus import pairs_with_replacement
 from steadyfit.operators.groups import by_size
 from steadyfit.operators.sampling import shuffled_samples
@@ -124,7 +124,7 @@ def test_every_valid_sample_is_equally_likely(shape):
         if shape.is_spread(*(coords[:, [row]] for row in rows))[0]
     ]
     population, rng = whole_population(shape, coords), np.random.default_rng(3)
-    counts = Counter(zip(*draw_samples(shape, coords, population, 2000 * len(valid), rng)))
+    counts = Counter(zip(*draw_by_level(shape, coords, population, 2000 * len(valid), rng)))
     assert set(counts) == set(valid)
     for count in counts.values():
         assert_count_plausible(count, 2000)
