@@ -1,7 +1,8 @@
 """One-call entry points for scripts and notebooks that want a plain answer, not a DataFrame."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import TypedDict
 
 import pyarrow as pa
@@ -17,7 +18,6 @@ from steadyfit.operators.line_fit import as_points, draw_pairs, fit_line
 from steadyfit.operators.synthetic import SPEC_DEFAULTS, check_specs, generate_points, with_slope
 from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, SEED, check_fit_settings
 from steadyfit.sources.csv_points import read_points, write_points
-from steadyfit.sources.workspace import store
 
 _log = logging.getLogger(__name__)
 
@@ -38,9 +38,19 @@ class Fit(TypedDict):
 
 def load_points(spark: SparkSession, path: str) -> DataFrame:
     """The `x` and `y` of a `.parquet` table, or of the point files at any other path."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_table(path):
         return as_points(spark.read.parquet(path))
-    return store(read_points(spark, path).select("x", "y"))
+    return read_points(spark, path).select("x", "y")
+
+
+@contextmanager
+def loaded_points(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """`load_points`, ready for the several passes of a fit: text is parsed once and cached."""
+    points = load_points(spark, path)
+    try:
+        yield points if _is_table(path) else points.persist()
+    finally:
+        points.unpersist()
 
 
 def preview_pairs(points: DataFrame, iterations: int = ITERATIONS, seed: int = SEED) -> list[Row]:
@@ -58,7 +68,8 @@ def fit_file(
 ) -> Fit | None:
     """The line that best fits the points at `path`, or None if none of them is usable."""
     check_fit_settings(iterations, cutoff)
-    best = fit_line(load_points(spark, path), iterations, cutoff, seed=seed).first()
+    with loaded_points(spark, path) as points:
+        best = fit_line(points, iterations, cutoff, seed=seed).first()
     if best:
         _log.info("Tried %d lines, %d of them different", best.n_drawn, best.n_distinct)
     return _nested(best)
@@ -111,5 +122,9 @@ def draw_chart(points: DataFrame, line: Line) -> str | None:
     return chart.svg if chart else None
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _nested(best: Row | None) -> Fit | None:
     return Fit(model=Line(a=best.a, b=best.b), score=best.total_score) if best else None

@@ -70,22 +70,22 @@ def _fit(args: argparse.Namespace) -> int:
     check_fit_settings(args.iterations, args.cutoff)
     spark = _session(args)
     started = time.perf_counter()
-    points = api.load_points(spark, args.input)
-    if args.show_pairs:
-        for pair in api.preview_pairs(points, args.iterations, args.seed):
-            print(f"pair {pair.slot}: ({pair.x1}, {pair.y1}) and ({pair.x2}, {pair.y2})")
-    fit = fit_with_segment(points, args.iterations, args.cutoff, args.seed).first()
-    if fit is None:
-        print("no usable points")
-        return 1
-    print(f"points:  {fit.n_rows}, of which {fit.n_usable} usable")
-    print(f"tried:   {fit.n_drawn} lines, of which {fit.n_distinct} different")
-    print(f"line:    y = {fit.a} * x + {fit.b}")
-    print(f"score:   {fit.total_score}")
-    print(f"segment: ({fit.x_min}, {fit.y_at_min}) to ({fit.x_max}, {fit.y_at_max})")
-    print(f"elapsed: {time.perf_counter() - started:.2f} s")
-    if args.plot:
-        args.plot.write_text(api.draw_chart(points, api.Line(a=fit.a, b=fit.b)))
+    with api.loaded_points(spark, args.input) as points:
+        if args.show_pairs:
+            for pair in api.preview_pairs(points, args.iterations, args.seed):
+                print(f"pair {pair.slot}: ({pair.x1}, {pair.y1}) and ({pair.x2}, {pair.y2})")
+        fit = fit_with_segment(points, args.iterations, args.cutoff, args.seed).first()
+        if fit is None:
+            print("no usable points")
+            return 1
+        print(f"points:  {fit.n_rows}, of which {fit.n_usable} usable")
+        print(f"tried:   {fit.n_drawn} lines, of which {fit.n_distinct} different")
+        print(f"line:    y = {fit.a} * x + {fit.b}")
+        print(f"score:   {fit.total_score}")
+        print(f"segment: ({fit.x_min}, {fit.y_at_min}) to ({fit.x_max}, {fit.y_at_max})")
+        print(f"elapsed: {time.perf_counter() - started:.2f} s")
+        if args.plot:
+            args.plot.write_text(api.draw_chart(points, api.Line(a=fit.a, b=fit.b)))
     return 0
 
 

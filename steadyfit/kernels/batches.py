@@ -96,6 +96,13 @@ def _pack(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, pa.ListArray]:
     return grouped.select(keys), pa.ListArray.from_arrays(lists[0].offsets, structs)
 
 
+def drop_copies(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with only one of the rows that share a value of `key`."""
+    for batch in batches:
+        _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch.take(np.sort(firsts))
+
+
 def stacked(fields: Fields, names: Sequence[str]) -> np.ndarray:
     """The named fields as the rows of one matrix."""
     return np.array([fields[name] for name in names], dtype=float)

@@ -40,7 +40,7 @@ def loss_bounds(
     terms = np.concatenate([values - origin[:, None], np.ones((1, n_points))], dtype=np.float32)
 
     loss, caps = np.empty(n_models), np.empty(0)
-    for run in slabs(n_models, n_points):
+    for run in slabs(n_models, n_points, terms.itemsize):
         offsets = weights[:, run].T @ terms
         # NumPy compares with a whole array much faster than with one number.
         if caps.shape != offsets.shape:
@@ -92,7 +92,7 @@ def bound_lines_on_grid(tile: dict, cutoff: float) -> Iterator[dict]:
     y_size = np.abs(r_mid) + r_half + np.abs(pilot_a) * x_size + np.abs(pilot_b)
 
     lower, upper = np.empty(n_lines), np.empty(n_lines)
-    for run in slabs(n_lines, 4 * len(counts)):
+    for run in slabs(n_lines, 2 * len(counts)):
         tilt, lift = lines["a"][run, None] - pilot_a, lines["b"][run, None] - pilot_b
         cap = caps[run, None]
         slack = _CELL_ROUNDING * (y_size + np.abs(tilt) * x_size + np.abs(lift))

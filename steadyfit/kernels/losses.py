@@ -7,16 +7,16 @@ import numpy as np
 from steadyfit.kernels.batches import Fields, row_count, stacked, subset, usable
 from steadyfit.kernels.shapes import LINE, Shape
 
-# Distances held at a time: few enough to stay in a core's cache.
-_SLAB_CELLS = 65_536
+# Bytes of distances held at a time: few enough to stay in a core's cache.
+_SLAB_BYTES = 256 * 1024
 
 # Adding and subtracting this rounds a loss to 26 binary places.
 _SPLITTER = 2.0**26
 
 
-def slabs(n_models: int, n_points: int) -> list[slice]:
+def slabs(n_models: int, n_points: int, item_bytes: int = 8) -> list[slice]:
     """Runs of models whose distances from all the points are computed together."""
-    step = max(1, _SLAB_CELLS // max(1, n_points))
+    step = max(1, _SLAB_BYTES // item_bytes // max(1, n_points))
     return [slice(start, min(start + step, n_models)) for start in range(0, n_models, step)]
 
 

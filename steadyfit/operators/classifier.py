@@ -1,7 +1,7 @@
 """A learned alternative to the fixed cutoff: features of each point, and a forest over them.
 
-A point far from the line in use may still follow a better line, a second line or a bend. So the
-features also relate it to the structures that are found in its set. No label goes into them.
+The line in use may be far off, and sets differ in their noise. So the features also relate a point
+to a robust fit of its own set. No label goes into them.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,47 +9,33 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyfit.functions.lines import residual
 from steadyfit.functions.naming import named
-from steadyfit.kernels.search import Peeling
-from steadyfit.kernels.shapes import PARABOLA
-from steadyfit.operators.consensus import best_in, peel_in
+from steadyfit.operators.consensus import best_in
 from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import Groups
 from steadyfit.settings import CUTOFF, SEED
 from steadyfit.sources.commits import CommitFolder
+from steadyfit.sources.workspace import store
 
-_DRAWS_PER_STRUCTURE = 300
+_DRAWS = 300
 
-# Distances are from the line in use, the set's best and second line and its best parabola.
-# Shares say how much of the set each of those explains.
+# A point's distances from the line in use and from the fitted line, the share of its set that the
+# fitted line explains, and the distance again in units of that share's mean residual.
 FEATURES = {
     "from_line_in_use": "abs(y - (a * x + b))",
-    "from_first": "abs(y - (a1 * x + b1))",
-    "from_second": "abs(y - (a2 * x + b2))",
-    "from_curve": "abs(y - (c2 * x * x + c1 * x + c0))",
-    "first_share": "n_inliers1 / n_points",
-    "second_share": "n_inliers2 / n_points",
-    "curve_gain": "(n_on_curve - n_inliers1) / n_points",
-    "from_nearest": "least(from_first, if(second_share > 0.15, from_second, NULL), from_curve)",
-    "in_noise_units": "from_nearest / (noise + 0.1)",
+    "from_fit": "abs(y - (fit_a * x + fit_b))",
+    "inlier_share": "n_inliers / n_rows",
+    "in_noise_units": "from_fit / (noise + 0.1)",
 }
 
 
 def describe_points(groups: Groups, lines: DataFrame, seed: int = SEED) -> DataFrame:
     """`point_id` and the `FEATURES` of the usable points in groups that have one of the `lines`."""
-    groups, keys = groups.pinned(), groups.keys
-    found = peel_in(groups, Search(_DRAWS_PER_STRUCTURE, seed=seed), Peeling(2), residual())
-    inlier_loss = f"try_divide(total_score - {CUTOFF} * (n_rows - n_inliers), n_inliers)"
-    side_by_side = {"n_points": "max(n_rows)", "noise": f"min_by({inlier_loss}, model_no)"} | {
-        f"{name}{model_no}": f"max({name}) FILTER (WHERE model_no = {model_no})"
-        for model_no in (1, 2)
-        for name in ("a", "b", "n_inliers")
-    }
-    curves = best_in(groups, Search(_DRAWS_PER_STRUCTURE, seed=seed, shape=PARABOLA))
-    curves = curves.selectExpr(*keys, *PARABOLA.parameters, "n_inliers AS n_on_curve")
-    structures = lines.join(found.groupBy(keys).agg(*named(side_by_side)), keys, "left")
-    points = groups.attach(structures.join(curves, keys, "left")).rows
+    keys, groups = groups.keys, groups.pinned()
+    noise = f"try_divide(total_score - {CUTOFF} * (n_rows - n_inliers), n_inliers) AS noise"
+    fits = best_in(groups, Search(_DRAWS, seed=seed))
+    fits = fits.selectExpr(*keys, "a AS fit_a", "b AS fit_b", "n_rows", "n_inliers", noise)
+    points = groups.attach(lines.join(fits, keys, "left")).rows
     return points.select("point_id", *named(FEATURES)).fillna(0.0)
 
 
@@ -67,13 +53,13 @@ class OutlierForest:
         """Learn `is_outlier` from the features, and replace the saved forest."""
         learner = RandomForestRegressor(
             predictionCol="outlier_probability",
-            numTrees=24,
-            maxDepth=7,
+            numTrees=12,
+            maxDepth=6,
             minInstancesPerNode=5,
             featureSubsetStrategy="0.5",
             seed=seed,
         )
-        labelled = points.withColumn("label", F.col("is_outlier").cast("double"))
+        labelled = store(points.selectExpr(*FEATURES, "double(is_outlier) AS label"))
         forest = learner.fit(self.assembler.transform(labelled))
 
         def save(folder: str) -> None:

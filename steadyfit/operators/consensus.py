@@ -6,6 +6,7 @@ result holds a model's parameters, `total_score`, `n_inliers`, `n_rows` and `n_u
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,7 +20,7 @@ from steadyfit.operators.draws import Search, draw_models, draw_schema, id_colum
 from steadyfit.operators.groups import Groups, by_size, lowest, unite
 from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.scoring import round_score, score_level, score_models, with_total_score
-from steadyfit.operators.shortlist import shortlist
+from steadyfit.operators.shortlist import Contest
 from steadyfit.operators.tiles import map_packed, pack, with_seed
 from steadyfit.sources.workspace import materialize, materialize_and_measure
 
@@ -63,12 +64,12 @@ def best_in(groups: Groups, search: Search, decimals: int | None = None) -> Data
 
 def best_of_runs(points: DataFrame, keys: Sequence[str], search: Search, n_runs: int) -> DataFrame:
     """Per group and `run_no` from 1, the lowest-scoring of that run's draws; ties to the earliest."""
+    all_runs = replace(search, n_draws=n_runs * search.n_draws)
     run_no = F.expr(f"int((slot - 1) div {search.n_draws}) + 1")
 
     def draw(groups: Groups) -> DataFrame:
-        groups = _bare(groups, search)
+        groups = _bare(groups, all_runs)
         if groups.is_large:
-            all_runs = Search(n_runs * search.n_draws, search.cutoff, search.seed, search.shape)
             models = draw_models(groups, all_runs, "x1")
             return _score(groups, models, search, Window.partitionBy(*keys, run_no))
         kernel = partial(kernels.best_of_runs_in_group, n_draws=search.n_draws, n_runs=n_runs)
@@ -157,8 +158,9 @@ def pairs_with_replacement(points: DataFrame, keys: Sequence[str], search: Searc
 
 
 def _bare(groups: Groups, search: Search) -> Groups:
-    """The groups with nothing but coordinates and any `point_id`."""
-    return groups.keeping(*search.shape.coordinates, *({"point_id"} & set(groups.fields)))
+    """The groups as the search sees them, with nothing but coordinates and any `point_id`."""
+    ids = {"point_id"} & set(groups.fields)
+    return groups.keeping(*search.shape.coordinates, *ids).drawing(search.n_draws)
 
 
 def _search_in_tasks(groups: Groups, search: Search, kernel: Kernel, *labels: str) -> DataFrame:
@@ -167,20 +169,16 @@ def _search_in_tasks(groups: Groups, search: Search, kernel: Kernel, *labels: st
     schema = ", ".join([draw_schema(groups, search.shape), _MEASURES, *labels])
     kernel = partial(kernel, shape=search.shape, cutoff=search.cutoff)
     kept = map_packed(with_seed(pack(groups.rows, keys), keys, search.seed), keys, kernel, schema)
-    return with_total_score(kept, search.cutoff)
+    return with_total_score(kept, search.cutoff, "loss")
 
 
 def _score(
     groups: Groups, models: DataFrame, search: Search, rivals: WindowSpec | None = None
 ) -> DataFrame:
-    """Score those of large groups' models that can beat their rivals."""
-    contenders = shortlist(groups, models, search.shape, search.cutoff, rivals)
-    return _score_all(groups, contenders, search)
-
-
-def _score_all(groups: Groups, models: DataFrame, search: Search) -> DataFrame:
-    points = groups.keeping(*search.shape.coordinates)
-    return score_models(points, models.drop("x1"), search.shape, search.cutoff, ["n_inliers"])
+    """Score at least those of large groups' models that beat their rivals."""
+    points, contest = groups.keeping(*search.shape.coordinates), Contest(rivals)
+    scored = score_models(points, models, search.shape, search.cutoff, ["n_inliers"], contest)
+    return scored.drop("x1")
 
 
 def _record_draws(
@@ -199,7 +197,8 @@ def _record_draws(
         if not early_ends:
             return _score(groups, models, search, so_far)
         is_early = F.col("slot") <= early_ends[-1]
-        early = materialize(_score_all(groups, models.filter(is_early), search))
+        early = _score(groups.drawing(early_ends[-1]), models.filter(is_early), search, so_far)
+        early = materialize(early)
         stages = _best_by_stage(early, keys, search, early_ends, risk)
         verdicts = stages.groupBy(*keys).agg(F.expr("bool_or(is_confident) AS is_settled"))
         in_doubt = Lookup(verdicts.filter("NOT is_settled").select(*keys), keys)

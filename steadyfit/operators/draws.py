@@ -78,7 +78,7 @@ def draw_models(
 
     def pool_of(source: Groups, by_level: bool) -> DataFrame:
         size = pool_size(shape, search.n_draws, by_level)
-        return shuffled_samples(source, size, [search.seed], with_population=True).drop("side")
+        return shuffled_samples(source, size, [search.seed]).drop("side")
 
     if not groups.is_large:
         return draw_from(groups.rows)

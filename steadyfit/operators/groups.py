@@ -29,7 +29,7 @@ class Census:
     n_groups: int
     n_large: int
     rows_in_large: int
-    has_many_partners: bool
+    most_partners: int
     n_tasks: int
 
 
@@ -47,6 +47,12 @@ class Groups:
         """The columns that describe a row within its group."""
         return [name for name in self.rows.columns if name not in (*self.keys, "copies")]
 
+    @property
+    def has_many_partners(self) -> bool:
+        """Whether some group here has more partners than one task takes."""
+        limit = settings.max_group_rows(self.rows.sparkSession)
+        return self.is_large and self.census.most_partners > limit
+
     def holding(self, rows: DataFrame) -> Self:
         """The same groups with other rows, which must not be more."""
         return replace(self, rows=rows)
@@ -63,6 +69,10 @@ class Groups:
         """The same groups, of which at most `n_large` are now known to be large."""
         return replace(self, census=replace(self.census, n_large=n_large))
 
+    def drawing(self, n_models: int) -> Self:
+        """The same groups, each of which gets up to `n_models` drawn models as its partners."""
+        return replace(self, census=replace(self.census, most_partners=n_models))
+
     def split_by(self, column: str, n_parts: int) -> Self:
         """Each group divided by a column of up to `n_parts` values. No row is moved."""
         return replace(self, keys=[*self.keys, column]).numbering(self.census.n_large * n_parts)
@@ -74,7 +84,7 @@ class Groups:
 
     def of_partners(self, rows: DataFrame) -> Self:
         """Groups of rows that are no more than the partners: large only if those are too many."""
-        return replace(self, rows=rows, is_large=self.is_large and self.census.has_many_partners)
+        return replace(self, rows=rows, is_large=self.has_many_partners)
 
     def share_of(self, table: DataFrame) -> DataFrame:
         """The rows of a table that belong to these groups, laid out like them."""
@@ -163,7 +173,7 @@ def _take_census(rows: DataFrame, partners: DataFrame | None, keys: list[str]) -
         sizes.filter(f"greatest(group_rows, group_partners) > {limit}"),
         keys,
         rows_in_large="coalesce(sum(group_rows), 0)",
-        n_with_many_partners=f"count_if(group_partners > {limit})",
+        most_partners="coalesce(max(group_partners), 0)",
     )
     counted = observation.get
     if counted["n_keyless"]:
@@ -174,7 +184,7 @@ def _take_census(rows: DataFrame, partners: DataFrame | None, keys: list[str]) -
         n_groups=counted["n_groups"],
         n_large=large.n_rows,
         rows_in_large=large.measured["rows_in_large"],
-        has_many_partners=large.measured["n_with_many_partners"] > 0,
+        most_partners=large.measured["most_partners"],
         n_tasks=n_tasks if large.n_rows else min(n_tasks, counted["n_groups"] + 1),
     )
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import line_through_pair, segment_ends
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
+from steadyfit.kernels.shapes import LINE
 from steadyfit.operators.groups import WHOLE_TABLE, Groups, as_one_group, by_size, lowest
 from steadyfit.operators.sampling import zipped_pairs
-from steadyfit.operators.scoring import round_score, score_contenders, score_level
+from steadyfit.operators.scoring import round_score, score_level, score_models
+from steadyfit.operators.shortlist import Contest
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
 
 
@@ -58,10 +60,8 @@ def fit_line(
         return fit.drop(*WHOLE_TABLE)
 
     def fit_groups(groups: Groups) -> DataFrame:
-        if not groups.is_large:
-            # Drawing and scoring then read the same columns, so they share one shuffle.
-            groups = groups.collapsed()
-        return _best_line(groups, zipped_pairs(groups, iterations, seed), cutoff, rules)
+        pairs = zipped_pairs(groups, iterations, seed)
+        return _best_line(groups.drawing(iterations), pairs, cutoff, rules)
 
     return by_size(as_points(points, keys), keys, fit_groups)
 
@@ -131,10 +131,11 @@ def _best_line(groups: Groups, pairs: DataFrame, cutoff: float, rules: FitRules)
     lines = groups.of_partners(distinct_lines(pairs, groups.keys, "x1", *ids))
     lines = lines.with_aggregates(n_drawn=F.sum("n_draws"), n_distinct=F.count("*")).rows
 
-    points = groups.holding(groups.rows.drop("point_id"))
+    # Small groups keep their ids, so that drawing and scoring can share one shuffle.
+    points = groups.keeping("x", "y") if groups.is_large else groups
     measures = ["n_inliers"] if rules.count_inliers else []
     charge = "n_draws" if rules.charge_repeats else None
-    scored = score_contenders(points, lines, cutoff, measures, charge).drop("x1")
+    scored = score_models(points, lines, LINE, cutoff, measures, Contest(charge=charge)).drop("x1")
     if charge:
         scored = scored.withColumn("total_score", F.col("total_score") * F.col(charge))
     ties = ["first_slot"] if rules.ties_to_first else ["a", "b"]

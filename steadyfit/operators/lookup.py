@@ -1,6 +1,8 @@
 """Joins of a large table, in which one key may dominate, to a table with few rows per key."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ class Lookup:
         limit = settings.max_broadcast_bytes(rows.sparkSession)
         self.fits_broadcast: bool = self.measured["n_bytes"] <= limit
 
+    def by(self, keys: Sequence[str]) -> Self:
+        """The same table, to be joined on other keys."""
+        rekeyed = copy(self)
+        rekeyed.keys = list(keys)
+        return rekeyed
+
     def join(
         self, large: DataFrame, how: str = "inner", like: DataFrame | None = None
     ) -> DataFrame:

@@ -1,9 +1,8 @@
 """Uniform samples without replacement, and the pairs made by zipping two of them.
 
-Every row draws an exponential ticket from its own values, and the lowest tickets win. So a sample
-depends on the seed alone, and a smaller sample is the start of a larger one. Copies of a row draw
-their tickets in rising order, gap by gap (Renyi's representation), so each copy has the chance of
-any other row, and tickets that cannot win are never made.
+Every row gets a ticket that follows from the seed and the data, and the lowest tickets win. So a
+sample does not depend on row order, partitioning or retries, and a smaller sample is the start of
+a larger one. Each copy of a row has the chance of any other row.
 """
 
 from collections.abc import Sequence
@@ -22,70 +21,88 @@ from steadyfit.settings import SEED
 _SAFE_SIGHTINGS = 30
 
 # A probe pays off where it lets through less than this share of the rows.
-_WORTHWHILE_REACH = 1 / 8
+WORTHWHILE_REACH = 1 / 8
 
 _PAIR_COLUMNS = {"point_id": "point_id_{}", "x": "x{}", "y": "y{}"}
 
 
-def zipped_pairs(groups: Groups, size: int | Column, seed: int = SEED) -> DataFrame:
+def zipped_pairs(groups: Groups, size: int | str, seed: int = SEED) -> DataFrame:
     """Per group, up to `size` pairs of usable points: two shuffled samples matched by `slot`.
 
-    The points' columns come out as `x1`, `y1`, `point_id_1`, `x2` and so on. `size` may be a
-    column that is the same throughout a group.
+    The points' columns come out as `x1`, `y1`, `point_id_1`, `x2` and so on.
     """
-    ends = {
-        name.format(side + 1): f"max(if(side = {side}, {field}, NULL))"
+    ends = [
+        f"picks[{side}].{field} AS {name.format(side + 1)}"
         for side in (0, 1)
         for field, name in _PAIR_COLUMNS.items()
         if field in groups.fields
-    }
-    samples = shuffled_samples(groups, size, [seed, seed + 1], among=all_finite("x", "y"))
-    return samples.groupBy(*groups.keys, "slot").agg(*named(ends))
+    ]
+    samples = _samples_side_by_side(groups, size, [seed, seed + 1], all_finite("x", "y"))
+    return samples.selectExpr(*groups.keys, "slot", *ends)
 
 
-def shuffled_samples(
-    groups: Groups,
-    size: int | Column,
-    seeds: Sequence[int],
-    among: Column | None = None,
-    with_population: bool = False,
+def shuffled_samples(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFrame:
+    """For each seed, as `side`, up to `size` of each group's `population` rows by random `slot`."""
+    samples = _samples_side_by_side(groups, size, seeds, F.lit(True))
+    samples = samples.selectExpr("*", "posexplode(picks) AS (side, pick)")
+    return samples.select(*groups.keys, "pick.*", "side", "slot", "population")
+
+
+def _samples_side_by_side(
+    groups: Groups, size: int | str, seeds: Sequence[int], among: Column
 ) -> DataFrame:
-    """For each seed, up to `size` rows of each group in random order, as `side` and `slot`.
+    """Per group and `slot`, its `picks`: one for each seed, from the rows that are `among`.
 
-    Only rows that meet the condition `among` take part. `with_population`, for large groups, adds
-    the number of those rows.
+    `size` is a number, or the name of a column that is the same throughout a group.
     """
-    identity = [*groups.keys, *sorted(groups.fields)]
-    marks = {"size": F.lit(size).cast("bigint"), "fingerprint": F.xxhash64(*identity)}
-    among, n_tickets = F.lit(True) if among is None else among, "least(copies, size)"
     if groups.is_large:
-        rows = groups.summarised_by(_contenders(groups.where(among), marks, seeds)).rows
-        n_tickets = f"least({n_tickets}, ceil({_ample('copies * share')}))"
-    else:
-        rows = groups.collapsed().rows.withColumns(marks)
-
-    # As a filter, `among` would move before the shuffle, which scoring could then not share.
-    copy_no = F.explode(F.when(among, F.expr(f"sequence(0L, {n_tickets} - 1)")))
-    by_copy = Window.partitionBy("fingerprint", *identity).orderBy("copy_no")
+        return _sample_by_lottery(groups.where(among), size, seeds)
+    # A filter would move before the shuffle, which the scoring of all rows could then not share.
+    rows = F.sort_array(F.collect_list(F.when(among, _as_struct(groups))))
+    tickets = (f"xxhash64({seed}L, {', '.join(groups.keys)}, place)" for seed in seeds)
+    shuffles = [
+        f"slice(sort_array(transform(rows, (r, place) -> struct({ticket}, r AS row))), 1, wanted)"
+        for ticket in tickets
+    ]
+    picks = ", ".join(f"zipped.`{side}`.row" for side in range(len(seeds)))
+    return (
+        groups.aggregate(rows=rows, wanted=f"int(least(max({size}), count(*)))")
+        .selectExpr(
+            *groups.keys,
+            "bigint(size(rows)) AS population",
+            f"posexplode(arrays_zip({', '.join(shuffles)})) AS (place, zipped)",
+        )
+        .selectExpr(*groups.keys, "place + 1L AS slot", "population", f"array({picks}) AS picks")
+    )
+
+
+def _sample_by_lottery(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFrame:
+    """Large groups: every row draws an exponential ticket from its own values.
+
+    Copies of a row draw theirs in rising order, gap by gap (Renyi's representation), so tickets
+    that cannot win are never made. Only the few rows that can win meet in one task.
+    """
+    keys, fields = groups.keys, sorted(groups.fields)
+    n_tickets = f"least(copies, wanted, ceil({_ample('copies * share')}))"
+    by_copy = Window.partitionBy(*keys, *fields).orderBy("copy_no")
     by_copy = by_copy.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gaps = (_exponential(seed) / F.expr("copies - copy_no") for seed in seeds)
-    by_ticket = Window.partitionBy(*groups.keys, "side").orderBy("ticket", *identity)
+    tickets = F.array(*(F.sum(gap).over(by_copy) for gap in gaps))
+    by_ticket = Window.partitionBy(*keys, "side").orderBy("ticket", *fields)
+    by_side = F.sort_array(F.collect_list(F.struct("side", _as_struct(groups).alias("row"))))
     return (
-        rows.withColumn("copy_no", copy_no)
-        .withColumn("tickets", F.array(*(F.sum(gap).over(by_copy) for gap in gaps)))
+        groups.summarised_by(_contenders(groups, size, seeds))
+        .rows.withColumn("copy_no", F.expr(f"explode(sequence(0L, {n_tickets} - 1))"))
+        .withColumn("tickets", tickets)
         .selectExpr("*", "posexplode(tickets) AS (side, ticket)")
         .withColumn("slot", F.row_number().over(by_ticket).cast("bigint"))
-        .filter("slot <= size")
-        .select(*identity, "side", "slot", *(["population"] if with_population else []))
+        .filter("slot <= wanted")
+        .groupBy(*keys, "slot", "population")
+        .agg(by_side["row"].alias("picks"))
     )
 
 
-def _exponential(seed: int) -> Column:
-    """A standard exponential number for the row's `copy_no`."""
-    return -F.ln(uniform(seed, "ticket", "fingerprint", "copy_no"))
-
-
-def _contenders(groups: Groups, marks: dict[str, Column], seeds: Sequence[int]) -> DataFrame:
+def _contenders(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFrame:
     """The different rows of large groups whose first ticket lies within the `share` that can win.
 
     A first ticket is an exponential number divided by the row's copies, and has to be below the
@@ -94,26 +111,25 @@ def _contenders(groups: Groups, marks: dict[str, Column], seeds: Sequence[int])
     """
     is_collapsed = "copies" in groups.rows.columns
     population = "sum(copies)" if is_collapsed else "count(*)"
-    limits = groups.aggregate(population=population, size=F.max(marks["size"])).selectExpr(
-        *groups.keys,
-        "population",
-        f"{_ample('size')} / population AS share",
+    limits = groups.aggregate(population=population, wanted=f"bigint(max({size}))").selectExpr(
+        "*",
+        f"{_ample('wanted')} / population AS share",
         "if(share < 1, -log1p(-share), double('inf')) AS horizon",
         f"sqrt({_SAFE_SIGHTINGS} * horizon) AS reach",
     )
     mean_reach = "coalesce(sum(population * least(reach, 1)) / sum(population), 1)"
     limits = Lookup(limits, groups.keys, mean_reach=mean_reach)
     least_number = F.array_min(F.array(*map(_exponential, seeds)))
+    fingerprint = f"xxhash64({', '.join([*groups.keys, *sorted(groups.fields)])}) AS fingerprint"
 
     def marked(own: Groups) -> DataFrame:
-        return limits.join(own.rows).withColumns({**marks, "copy_no": F.expr("0L")})
+        return limits.join(own.rows).selectExpr("*", fingerprint, "0L AS copy_no")
 
-    if not is_collapsed and limits.measured["mean_reach"] < _WORTHWHILE_REACH:
+    if not is_collapsed and limits.measured["mean_reach"] < WORTHWHILE_REACH:
         may_win = (least_number <= F.col("reach")) | F.expr("reach >= 1 OR is_frequent")
         likely = _with_frequent(marked(groups)).filter(may_win)
         groups = groups.holding(likely).keeping(*groups.fields)
-    wins = least_number <= F.expr("horizon * copies")
-    return marked(groups.collapsed()).filter(wins).drop("copy_no")
+    return marked(groups.collapsed()).filter(least_number <= F.expr("horizon * copies"))
 
 
 def _with_frequent(rows: DataFrame) -> DataFrame:
@@ -123,6 +139,15 @@ def _with_frequent(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, frequent, ["fingerprint"], "left")
 
 
+def _as_struct(groups: Groups) -> Column:
+    return F.expr(f"struct({', '.join(sorted(groups.fields))})")
+
+
+def _exponential(seed: int) -> Column:
+    """A standard exponential number for the row's `copy_no`."""
+    return -F.ln(uniform(seed, "ticket", "fingerprint", "copy_no"))
+
+
 def _ample(expected: str) -> str:
     """SQL for a count so far above the expected one that chance does not bridge the gap."""
     return f"({expected} + 8 * sqrt({expected}) + 40)"

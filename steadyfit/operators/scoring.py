@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import capped_loss, is_inlier
 from steadyfit.functions.numeric import stable_sum
 from steadyfit.kernels import bounds, losses
-from steadyfit.kernels.batches import Kernel
 from steadyfit.kernels.shapes import LINE, Shape
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.lookup import Lookup
-from steadyfit.operators.shortlist import is_worth_shortlisting, shortlist
-from steadyfit.operators.tiles import Measure, Tiling
+from steadyfit.operators.shortlist import Contest, is_worth_shortlisting, shortlist
+from steadyfit.operators.tiles import FEW_MODELS, Measure, Tiling
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS
-from steadyfit.sources.workspace import materialize
 
 _BASIC_MEASURES = {
     "n_rows": Measure("BIGINT"),
@@ -81,47 +79,33 @@ def score_models(
     shape: Shape = LINE,
     cutoff: float = CUTOFF,
     measures: Sequence[str] = (),
+    contest: Contest | None = None,
 ) -> DataFrame:
     """The models with `total_score`, `n_rows`, `n_usable` and any further measures.
 
     Models are distinct rows without nulls; a `cutoff` column gives each its own. Further measures
     are `n_inliers`, `square_loss` and, for small groups only, the lower `median` of the distances.
+    With a `contest`, models that cannot win it may be left out.
     """
     if groups.is_large and "median" in measures:
         raise ValueError("medians do not add up over the tiles of a large group")
-    return _score(groups, models, partial(losses.score_tile, shape=shape), cutoff, measures)
+    kernel, may_be_few = losses.score_tile, groups.census.most_partners <= FEW_MODELS
+    if contest and is_worth_shortlisting(groups, shape):
+        models, may_be_few = shortlist(groups, models, shape, cutoff, contest), True
+    elif contest and contest.rivals is None and not groups.is_large:
+        kernel = partial(bounds.score_contenders, charge=contest.charge)
 
-
-def score_contenders(
-    groups: Groups,
-    lines: DataFrame,
-    cutoff: float = CUTOFF,
-    measures: Sequence[str] = (),
-    charge: str | None = None,
-) -> DataFrame:
-    """`score_models` for at least those drawn lines whose score, times any `charge`, is lowest."""
-    if not groups.is_large:
-        kernel = partial(bounds.score_contenders, shape=LINE, charge=charge)
-        return _score(groups, lines, kernel, cutoff, measures)
-    if is_worth_shortlisting(groups, LINE):
-        lines = shortlist(groups, materialize(lines), LINE, cutoff, charge=charge)
-    return score_models(groups, lines, LINE, cutoff, measures)
-
-
-def _score(
-    groups: Groups, models: DataFrame, kernel: Kernel, cutoff: float, measures: Sequence[str]
-) -> DataFrame:
-    kernel = partial(kernel, cutoff=cutoff, measures=tuple(measures))
+    kernel = partial(kernel, shape=shape, cutoff=cutoff, measures=tuple(measures))
     wanted = _BASIC_MEASURES | {name: _FURTHER_MEASURES[name] for name in measures}
-    scored = Tiling(groups, models).sum_per_model(kernel, wanted)
-    scored = scored.withColumn("loss", F.expr("loss + loss_rest")).drop("loss_rest")
-    return with_total_score(scored, F.col("cutoff") if "cutoff" in models.columns else cutoff)
+    scored = Tiling(groups, models, FEW_MODELS if may_be_few else 0).sum_per_model(kernel, wanted)
+    own_cutoff = "cutoff" if "cutoff" in models.columns else cutoff
+    return with_total_score(scored, own_cutoff, "loss", "loss_rest")
 
 
-def with_total_score(scored: DataFrame, cutoff: float | Column) -> DataFrame:
-    """Turn the usable rows' `loss` into `total_score` by charging the cutoff for all others."""
-    total = F.col("loss") + F.expr("double(n_rows - n_usable)") * cutoff
-    return scored.withColumn("total_score", total).drop("loss")
+def with_total_score(scored: DataFrame, cutoff: float | str, *parts: str) -> DataFrame:
+    """Replace the `parts` of the usable rows' loss by `total_score`, which charges all rows."""
+    total = f"{' + '.join(parts)} + double(n_rows - n_usable) * {_double(cutoff)} AS total_score"
+    return scored.selectExpr(f"* EXCEPT ({', '.join(parts)})", total)
 
 
 def round_score(scored: DataFrame, decimals: int | None = SCORE_DECIMALS) -> DataFrame:
@@ -131,6 +115,11 @@ def round_score(scored: DataFrame, decimals: int | None = SCORE_DECIMALS) -> Dat
     return scored.withColumn("total_score", F.round("total_score", decimals))
 
 
-def score_level(cutoff: float | Column) -> Column:
+def score_level(cutoff: float | str) -> Column:
     """`total_score` in steps too fine to matter, so that rounding noise does not break ties."""
-    return F.rint(F.col("total_score") / F.least(F.lit(cutoff), F.lit(1.0)) * 1e9)
+    return F.expr(f"rint(total_score / least({_double(cutoff)}, 1d) * 1e9)")
+
+
+def _double(cutoff: float | str) -> str:
+    """SQL for a cutoff that is a number or the name of a column."""
+    return cutoff if isinstance(cutoff, str) else f"{float(cutoff)}d"

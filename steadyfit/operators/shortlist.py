@@ -7,6 +7,7 @@ work per point no longer grows with the number of draws.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,42 +21,44 @@ from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.tiles import FEW_MODELS, Measure, Tiling, block_rows, pack
 from steadyfit.sources.workspace import materialize
 
-# A group's grid has at most this many columns and rows.
-_X_CELLS, _RESIDUAL_CELLS = 32, 128
+# To each side of the pilot, a grid has this many fine columns and rows, and as many more of both
+# as there are doublings of the distance. That makes at most some 13,000 cells.
+_X_CELLS, _RESIDUAL_CELLS, _DOUBLINGS = 16, 64, 22
 
 _PILOT_CANDIDATES = 160
 _SUM_ROUNDING = 1e-9
 _BOUNDS = {"lower": Measure("DOUBLE"), "upper": Measure("DOUBLE")}
 
 
+class Contest(NamedTuple):
+    """Says that only the lowest scores are wanted, so that other models need not be scored.
+
+    A model competes with its whole group, or with its window of `rivals`. With `charge`, its score
+    is first multiplied by that column. Lines need `x1`, the x of a point they were drawn through.
+    """
+
+    rivals: WindowSpec | None = None
+    charge: str | None = None
+
+
 def is_worth_shortlisting(groups: Groups, shape: Shape) -> bool:
-    """Whether the groups hold enough points to repay one more pass over them."""
+    """Whether scoring every model would take long enough to repay one more pass over the points."""
     n_cores = groups.rows.sparkSession.sparkContext.defaultParallelism
-    has_many_points = groups.census.rows_in_large > n_cores * block_rows(groups.rows)
-    return groups.is_large and has_many_points and shape.linear_form is not None
+    n_comparisons = groups.census.rows_in_large * groups.census.most_partners
+    n_tiles = n_comparisons / block_rows(groups.rows) ** 2
+    return groups.is_large and shape.linear_form is not None and n_tiles > 2 * n_cores
 
 
 def shortlist(
-    groups: Groups,
-    models: DataFrame,
-    shape: Shape,
-    cutoff: float,
-    rivals: WindowSpec | None = None,
-    charge: str | None = None,
+    groups: Groups, models: DataFrame, shape: Shape, cutoff: float, contest: Contest
 ) -> DataFrame:
-    """At least those models that score lowest in their group, or in their window of `rivals`.
-
-    With `charge`, scores are first multiplied by that column. Lines need `x1`, the x of a point
-    that they were drawn through, and may have a `cutoff` of their own. The models are read twice.
-    """
-    if not is_worth_shortlisting(groups, shape):
-        return models
-    bounded = with_score_bounds(groups, models, shape, cutoff)
-    lower, upper = (F.expr(f"{end} * {charge or 1}") for end in _BOUNDS)
-    if rivals is None:
+    """At least those models that win the contest. Lines may have a `cutoff` of their own."""
+    bounded = with_score_bounds(groups, materialize(models), shape, cutoff)
+    lower, upper = (F.expr(f"{end} * {contest.charge or 1}") for end in _BOUNDS)
+    if contest.rivals is None:
         bounded = groups.of_partners(bounded).pinned().with_aggregates(to_beat=F.min(upper)).rows
     else:
-        bounded = bounded.withColumn("to_beat", F.min(upper).over(rivals))
+        bounded = bounded.withColumn("to_beat", F.min(upper).over(contest.rivals))
     may_win = lower <= F.expr(f"to_beat * {1 + _SUM_ROUNDING}d + {TIE_MARGIN}")
     return bounded.filter(may_win).select(models.columns)
 
@@ -64,17 +67,18 @@ def with_score_bounds(groups: Groups, models: DataFrame, shape: Shape, cutoff: f
     """The models with a `lower` and an `upper` bound on their score."""
     if shape is not LINE:
         kernel = partial(bound_tile, shape=shape, cutoff=cutoff)
-        return Tiling(groups, models, 8 * FEW_MODELS).sum_per_model(kernel, _BOUNDS)
+        return Tiling(groups, models, 4 * FEW_MODELS).sum_per_model(kernel, _BOUNDS)
 
     def bound(cells: Groups, lines: DataFrame) -> DataFrame:
         kernel = partial(bound_lines_on_grid, cutoff=cutoff)
         return Tiling(cells, lines).sum_per_model(kernel, _BOUNDS)
 
-    cells = _grid_cells(groups.attach(_pilots(models, groups.keys, cutoff)))
-    if not groups.census.has_many_partners:
+    keys = groups.keys
+    cells = _grid_cells(groups.attach(_pilots(models, keys, cutoff)))
+    if not groups.has_many_partners:
         return bound(groups.summarised_by(cells), models)
     cells = materialize(cells)
-    return by_size(cells, groups.keys, lambda own: bound(own, own.share_of(models)), partners=models)
+    return by_size(cells, keys, lambda own: bound(own, own.share_of(models)), partners=models)
 
 
 def _pilots(lines: DataFrame, keys: list[str], cutoff: float) -> DataFrame:
@@ -118,7 +122,9 @@ def _grid_cells(groups: Groups) -> DataFrame:
     """
 
     def cell(offset: str, unit: str, n_cells: int) -> str:
-        return f"floor({n_cells / 2}d * try_divide({offset}, abs({offset}) + {unit}))"
+        stretch = f"(1 + abs({offset}) / coalesce(nullif({unit}, 0), 1))"
+        steps = f"{n_cells} * (1 - 1 / {stretch}) + least(log2({stretch}), {_DOUBLINGS})"
+        return f"floor(sign({offset}) * ({steps}))"
 
     is_usable = all_finite("x", "y")
     placed = {"x": F.when(is_usable, F.col("x")), "r": F.when(is_usable, signed_residual())}

@@ -23,7 +23,7 @@ from steadyfit.operators.groups import Groups
 from steadyfit.operators.lookup import Lookup
 
 # With more models per group, scoring a point costs more than moving it to an idle core.
-FEW_MODELS = 512
+FEW_MODELS = 1024
 
 # With more groups, the rows that a task reads fall apart into blocks that are too small.
 _FEW_GROUPS = 256
@@ -66,20 +66,23 @@ def map_packed(packed: DataFrame, keys: Sequence[str], kernel: Kernel, schema: s
 
 
 class Tiling:
-    """The tiles in which each point meets each model of its group exactly once."""
+    """The tiles in which each point meets each model of its group exactly once.
+
+    Large groups stay in place if they have no more than `few_models` on average.
+    """
 
     def __init__(self, groups: Groups, models: DataFrame, few_models: int = FEW_MODELS):
         self.groups, self.models, self.is_in_place = groups, models, False
-        if groups.is_large:
-            measured, n_large = Lookup(models, groups.keys), groups.census.n_large
-            are_few = n_large <= _FEW_GROUPS and measured.n_rows <= few_models * n_large
-            self.models, self.is_in_place = measured.rows, are_few and measured.fits_broadcast
+        n_large = groups.census.n_large
+        if groups.is_large and few_models and n_large <= _FEW_GROUPS:
+            measured = Lookup(models, groups.keys)
+            self.models = measured.rows
+            self.is_in_place = measured.fits_broadcast and measured.n_rows <= few_models * n_large
 
     @property
     def splits_models(self) -> bool:
         """Whether a point may meet its group's models in more than one tile."""
-        groups = self.groups
-        return groups.is_large and groups.census.has_many_partners and not self.is_in_place
+        return self.groups.has_many_partners and not self.is_in_place
 
     def map(self, kernel: Kernel, schema: str, how: str = "inner") -> DataFrame:
         """`map_packed` on the tiles. With `how="left"`, points without models get tiles too."""
@@ -106,11 +109,13 @@ class Tiling:
         keys = self.groups.keys
         columns = [f"`{name}` {kind}" for name, kind in self.models.dtypes if name not in keys]
         columns += [f"{name} {measure.sql_type}" for name, measure in measures.items()]
+        per_tile = self.map(kernel, ", ".join(columns), "right")
         if not self.groups.is_large:
-            return self.map(kernel, ", ".join(columns), "right")
-        zeros = self.models.selectExpr("*", *(f"0 AS {name}" for name in measures))
+            return per_tile
+        if self.is_in_place:
+            zeros = (f"0 AS {name}" for name in measures)
+            per_tile = per_tile.unionByName(self.models.selectExpr("*", *zeros))
         sums = (measure.add_up(name).alias(name) for name, measure in measures.items())
-        per_tile = self.map(kernel, ", ".join(columns)).unionByName(zeros)
         return per_tile.groupBy(self.models.columns).agg(*sums)
 
 

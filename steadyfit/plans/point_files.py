@@ -13,21 +13,17 @@ from steadyfit.functions.csv_text import line_in_file_name
 from steadyfit.functions.numeric import finite_or_null
 from steadyfit.operators.groups import WHOLE_TABLE, as_one_group, by_size
 from steadyfit.operators.line_fit import FitRules, draw_pairs, fit_line, fit_pairs, with_segment
-from steadyfit.operators.lookup import Lookup, lookup_join
+from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.ordered import with_position
 from steadyfit.operators.scoring import score_one_line_each
-from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, check_fit_settings
+from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, SEED, check_fit_settings
 from steadyfit.sources.commits import CommitFolder, CommitTable, publish
 from steadyfit.sources.csv_points import parse_lines, read_written_points, write_points
-from steadyfit.sources.line_archive import PATH, RestoredFiles
+from steadyfit.sources.line_archive import SOURCE_FILE, RestoredFiles
 from steadyfit.sources.tables import read_table
 from steadyfit.sources.workspace import job_folder, store
 
-_SOURCE_FILE = ["csv_path", "file_no"]
-
-
-def _restore(spark: SparkSession, data_dir: str, out_dir: str) -> RestoredFiles:
-    return RestoredFiles(read_table(spark, data_dir, "csv_lines"), f"{out_dir}/files")
+_PATH = ["csv_path"]
 
 
 def fit_line_from_csv(
@@ -36,20 +32,21 @@ def fit_line_from_csv(
     out_dir: str | None = None,
     iterations: int = ITERATIONS,
     cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
     """Read the point files, and find for each path the line that fits best despite outliers.
 
-    `n_drawn` and `n_distinct` count its lines before and after repeats are dropped. Each path's
-    first pairs are reported in the table `first_pairs`.
+    One row per path with a usable row. `n_drawn` and `n_distinct` count its lines before and after
+    repeats are dropped, and its first pairs are reported in the table `first_pairs`. For files
+    that are not archived, `steadyfit.fit_file` and `steadyfit fit` take a path directly.
     """
     check_fit_settings(iterations, cutoff)
     out_dir = job_folder(spark, "file-fits", out_dir)
-    files = _restore(spark, data_dir, out_dir)
-    points = store(files.read_points().select(*PATH, "x", "y"))
-    first_pairs = draw_pairs(points, PATH, min(PREVIEW_PAIRS, iterations))
-    publish(files.paths.join(first_pairs, PATH).drop(*PATH), f"{out_dir}/first_pairs")
-    fits = fit_line(points, iterations, cutoff, keys=PATH).join(files.paths, PATH)
-    return fits.select("csv_path", "n_rows", "n_drawn", "n_distinct", "a", "b", "total_score")
+    points = store(scan_point_files(spark, data_dir, out_dir).select(*_PATH, "x", "y"))
+    first_pairs = draw_pairs(points, _PATH, min(PREVIEW_PAIRS, iterations), seed)
+    publish(first_pairs, f"{out_dir}/first_pairs")
+    fits = fit_line(points, iterations, cutoff, keys=_PATH, seed=seed)
+    return fits.select(*_PATH, "n_rows", "n_drawn", "n_distinct", "a", "b", "total_score")
 
 
 def fit_line_accumulate(
@@ -58,19 +55,19 @@ def fit_line_accumulate(
     out_dir: str | None = None,
     iterations: int = ITERATIONS,
     cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit each path without dropping repeated lines: one drawn m times is charged m times.
 
-    The draws go to the table `pairs`, and the winners' end points to `segments`.
+    The draws go to the table `pairs`, and the winners' end points to `segments`, for a plot.
     """
     check_fit_settings(iterations, cutoff)
     out_dir = job_folder(spark, "accumulating-fits", out_dir)
-    files, path = _restore(spark, data_dir, out_dir), ["csv_path"]
-    points = store(lookup_join(files.read_points(), files.paths, PATH).select(*path, "x", "y"))
-    pairs = publish(draw_pairs(points, path, iterations), f"{out_dir}/pairs")
-    fits = fit_pairs(points, pairs, path, cutoff, FitRules(charge_repeats=True))
-    fits = publish(with_segment(fits, points, path), f"{out_dir}/segments")
-    return fits.select(*path, "n_rows", "n_drawn", "a", "b", "n_draws", "total_score")
+    points = store(scan_point_files(spark, data_dir, out_dir).select(*_PATH, "x", "y"))
+    pairs = publish(draw_pairs(points, _PATH, iterations, seed), f"{out_dir}/pairs")
+    fits = fit_pairs(points, pairs, _PATH, cutoff, FitRules(charge_repeats=True))
+    fits = publish(with_segment(fits, points, _PATH), f"{out_dir}/segments")
+    return fits.select(*_PATH, "n_rows", "n_drawn", "a", "b", "n_draws", "total_score")
 
 
 def score_file_name_lines(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
@@ -80,16 +77,15 @@ def score_file_name_lines(spark: SparkSession, data_dir: str, cutoff: float = CU
     """
     archive = read_table(spark, data_dir, "csv_lines")
     claims = archive.select("csv_path").distinct().withColumns(line_in_file_name("csv_path"))
-    points = parse_lines(archive, _SOURCE_FILE).select("csv_path", "x", "y")
+    points = parse_lines(archive, SOURCE_FILE).select("csv_path", "x", "y")
     scores = score_one_line_each(points, claims, ["csv_path"], cutoff)
     return scores.select("csv_path", "n_rows", "a", "b", "total_score", "n_inliers")
 
 
 def scan_point_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every point file by its own header, into typed columns beside the raw line."""
-    files = _restore(spark, data_dir, job_folder(spark, "scan", out_dir))
-    rows = lookup_join(files.read_points(), files.paths, PATH)
-    return rows.select(*_SOURCE_FILE, "row_index", "x", "y", "has_columns", "line_text")
+    folder = f"{job_folder(spark, 'scan', out_dir)}/files"
+    return RestoredFiles(read_table(spark, data_dir, "csv_lines"), folder).read_points()
 
 
 def csv_points_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +103,7 @@ def csv_points_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     rows = scan_point_files(spark, data_dir, out_dir).withColumn("status", status)
     rows = store(rows.withColumn("line_text", F.expr("if(status = 'ok', NULL, line_text)")))
-    typed = [*_SOURCE_FILE, "row_index", "x", "y", "status"]
+    typed = [*SOURCE_FILE, "row_index", "x", "y", "status"]
     points = _add_new_files(rows.filter("status = 'ok'").select(typed), f"{out_dir}/points")
     rejected = rows.filter("status <> 'ok'").select(*typed, "line_text")
     return points.union(_add_new_files(rejected, f"{out_dir}/quarantine").select(typed))
@@ -116,7 +112,7 @@ def csv_points_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _add_new_files(rows: DataFrame, path: str) -> DataFrame:
     table = CommitTable(rows.sparkSession, path, rows.schema)
     if table.commits():
-        loaded = Lookup(table.read().select(_SOURCE_FILE).distinct(), _SOURCE_FILE)
+        loaded = Lookup(table.read().select(SOURCE_FILE).distinct(), SOURCE_FILE)
         rows = loaded.join(rows, "left_anti")
     table.append(rows)
     return table.read()
@@ -133,7 +129,9 @@ def csv_points_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _export(by_size(points, WHOLE_TABLE, number), job_folder(spark, "export", out_dir))
 
 
-def export_points_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_points_by_id(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write all points as point files whose index is `point_id`, which needs no shuffle."""
     points = read_table(spark, data_dir, "sample_points")
     index = F.col("point_id").alias("row_index")

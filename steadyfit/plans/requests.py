@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import line_through_pair
 from steadyfit.functions.numeric import all_finite
 from steadyfit.functions.seeded import sample_fraction
-from steadyfit.kernels.shapes import LINE
 from steadyfit.operators.backlog import ITEMS_PER_COMMIT, work_off
 from steadyfit.operators.groups import Groups, by_size, lowest
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.operators.sampling import zipped_pairs
 from steadyfit.operators.scoring import score_level, score_models
-from steadyfit.operators.shortlist import shortlist
+from steadyfit.operators.shortlist import Contest
 from steadyfit.settings import CUTOFF, SEED
 from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SET, read_table, set_points
@@ -89,14 +88,14 @@ def _fit_to_order(points: DataFrame, orders: DataFrame, seed: int) -> DataFrame:
     """
     most = F.expr("max(iterations) AS n_wanted")
     points = lookup_join(points, orders.groupBy("set_id").agg(most), SET)
-    pairs = by_size(points, SET, lambda sets: zipped_pairs(sets, F.col("n_wanted"), seed))
+    pairs = by_size(points, SET, lambda sets: zipped_pairs(sets, "n_wanted", seed))
     lines = pairs.withColumns(line_through_pair()).select("set_id", "slot", "a", "b", "x1")
     lines = lookup_join(orders.groupBy("set_id", "cutoff").agg(most), lines, SET)
     lines = lines.filter("slot <= n_wanted").drop("n_wanted")
     so_far = Window.partitionBy("set_id", "cutoff").orderBy("slot")
 
     def score(sets: Groups) -> DataFrame:
-        return score_models(sets, shortlist(sets, sets.share_of(lines), LINE, CUTOFF, so_far))
+        return score_models(sets, sets.share_of(lines), contest=Contest(so_far))
 
     scored = by_size(points.drop("n_wanted"), SET, score, partners=lines)
     entry = F.struct(score_level(F.col("cutoff")), "a", "b", "total_score", "n_usable")

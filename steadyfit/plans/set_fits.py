@@ -138,7 +138,7 @@ def cross_validate_fit(
         training = sets.keeping("x", "y", other_folds).split_by("fold", n_folds)
         fits = consensus.best_in(training, search).selectExpr("set_id", *trained)
         # Stated as an equality, the fold would become a join key and move the points again.
-        held_out = sets.attach(fits).where(f"fold - {own_fold} = 0")
+        held_out = sets.attach(fits).where(f"fold - {own_fold} <=> 0")
         return held_out.rows.groupBy(fits.columns).agg(*named(tested))
 
     folds = by_size(usable_points(spark, data_dir, "point_id"), SET, validate, unique="point_id")

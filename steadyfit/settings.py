@@ -10,6 +10,9 @@ SEED = 42
 SCORE_DECIMALS = 6
 PREVIEW_PAIRS = 20
 
+# By default, a file stream would skip files that are a week older than its newest.
+ANY_FILE_AGE = "36500d"
+
 GROUP_ROWS_KEY = "spark.steadyfit.maxGroupRows"
 BROADCAST_BYTES_KEY = "spark.steadyfit.maxBroadcastBytes"
 WHOLE_FILE_BYTES_KEY = "spark.steadyfit.maxWholeFileBytes"
@@ -42,10 +45,9 @@ def max_whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_BYTES_KEY, str(8 << 20)))
 
 
-def file_stream_options(spark: SparkSession) -> dict[str, str]:
-    """How many bytes of new files one batch takes. No file is skipped for being old."""
-    batch_bytes = spark.conf.get(BATCH_BYTES_KEY, str(256 << 30))
-    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of new files one batch of the point stream takes."""
+    return int(spark.conf.get(BATCH_BYTES_KEY, str(256 << 30)))
 
 
 def copy_horizon(spark: SparkSession) -> str | None:

@@ -115,19 +115,20 @@ class UpsertTable(CommitTable):
             self._write(self.read(), full=True, number=self.commits()[-1].number)
         return super().append(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows of every key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows of every key.
+
+        `narrow` picks rows before their versions are compared, so that the rest is not shuffled.
+        If it keeps a row, it must keep the later rows of that key.
+        """
         folders = self.current_folders()
         rows = self._scan(folders)
         if len(folders) <= 1:
-            return rows
+            return narrow(rows)
+        rows = rows.withColumn("written_to", F.expr("split_part(_metadata.file_path, '/', -2)"))
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.precedence))
-        return (
-            rows.withColumn("written_to", F.expr("split_part(_metadata.file_path, '/', -2)"))
-            .withColumn("age", F.rank().over(newest_first))
-            .filter("age = 1")
-            .select(self.schema.names)
-        )
+        current = narrow(rows).withColumn("age", F.rank().over(newest_first)).filter("age = 1")
+        return current.select(self.schema.names)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -44,7 +44,7 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that arrive under a folder. Each batch is fit for `number_lines`."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, **settings.file_stream_options(spark))
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=settings.ANY_FILE_AGE)
     return reader.text(folder).selectExpr(*_TEXT_COLUMNS)
 
 

@@ -1,63 +1,59 @@
 """Turn an archive of text lines, the `csv_lines` table, back into the files that it came from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from steadyfit import settings
 from steadyfit.functions.csv_text import is_blank
+from steadyfit.functions.naming import named
 from steadyfit.operators.lookup import Lookup
 from steadyfit.sources.commits import CommitFolder
 from steadyfit.sources.csv_points import read_points
 
-PATH = ["path_key"]
-
-_KEY_LENGTH = 32
+SOURCE_FILE = ["csv_path", "file_no"]
 
 
 class RestoredFiles:
-    """The archive's files, written to a new `folder` under `root` as `file=<path_key>_<file_no>`.
+    """The archive's files, written to a new `folder` under `root` as `file=<file_key>`.
 
-    A `csv_path` may be any text, so its digest `path_key` stands for it in names, and `paths`
-    maps it back. A long file is written by several tasks, as parts that each start with its
-    header. With `once`, the files of an earlier run under the same root are used as they are.
+    A `csv_path` may be any text, so a digest stands for it in names. A long file is written by
+    several tasks, as parts that each start with its header. With `once`, the files of an earlier
+    run under the same root are used as they are.
     """
 
     def __init__(self, archive: DataFrame, root: str, once: bool = False):
         self.spark = archive.sparkSession
-        n_tasks, part_lines = settings.task_count(self.spark), settings.max_group_rows(self.spark)
-        source = ["csv_path", "file_no"]
-        summary = archive.groupBy(source).agg(
-            F.min(F.when(~is_blank("line_text"), F.col("line_no"))).alias("header_no"),
-            F.expr(f"least(ceil(count(*) / {part_lines}), {n_tasks}) AS n_parts"),
-            F.expr(f"left(sha2(csv_path, 256), {_KEY_LENGTH}) AS path_key"),
-        )
-        files = Lookup(summary, source)
-        own_part = "array(pmod(xxhash64(line_no), n_parts))"
-        lines = files.join(archive).selectExpr(
-            "concat(path_key, '_', file_no) AS file",
-            f"explode(if(line_no = header_no, sequence(0, n_parts - 1), {own_part})) AS part",
-            "line_no",
-            "line_text",
-        )
-        writer = (
-            lines.repartitionById(n_tasks, F.expr(f"int(pmod(hash(file) + part, {n_tasks}))"))
+        self._n_tasks = settings.task_count(self.spark)
+        part_lines = settings.max_group_rows(self.spark)
+        summary = {
+            "file_key": "concat(left(sha2(csv_path, 256), 32), '_', file_no)",
+            "header_no": F.min(F.when(~is_blank("line_text"), F.col("line_no"))),
+            "n_parts": f"least(ceil(count(*) / {part_lines}), {self._n_tasks})",
+        }
+        self._files = Lookup(archive.groupBy(SOURCE_FILE).agg(*named(summary)), SOURCE_FILE)
+        write = self._writer(archive).text
+        self.folder = CommitFolder(self.spark, root).commit(write, True, 0 if once else None)
+
+    def read_points(self) -> DataFrame:
+        """The rows of all the files, parsed by their headers, with `csv_path` and `file_no`."""
+        return self.identify(read_points(self.spark, self.folder))
+
+    def identify(self, rows: DataFrame) -> DataFrame:
+        """Replace `file`, the path of a restored part, by its `csv_path` and `file_no`."""
+        file_key = "substring_index(substring_index(file, '/file=', -1), '/', 1) AS file_key"
+        known = self._files.by(["file_key"]).join(rows.selectExpr("*", file_key))
+        return known.select(*SOURCE_FILE, *(name for name in rows.columns if name != "file"))
+
+    def _writer(self, archive: DataFrame) -> DataFrameWriter:
+        """Each part of a file goes to a task of its own, and the header goes to all of them."""
+        own_part, every_part = "array(pmod(xxhash64(line_no), n_parts))", "sequence(0, n_parts - 1)"
+        part = F.expr(f"explode(if(line_no = header_no, {every_part}, {own_part})) AS part")
+        task = F.expr(f"int(pmod(hash(file) + part, {self._n_tasks}))")
+        return (
+            self._files.join(archive)
+            .select(F.col("file_key").alias("file"), part, "line_no", "line_text")
+            .repartitionById(self._n_tasks, task)
             .sortWithinPartitions("file", "line_no")
             .select("file", "line_text")
             .write.partitionBy("file")
         )
-        self.folder = CommitFolder(self.spark, root).commit(writer.text, True, 0 if once else None)
-        self.paths = files.rows.select("path_key", "csv_path").distinct()
-
-    def read_points(self) -> DataFrame:
-        """The rows of all the files, parsed by their headers, with `path_key` and `file_no`."""
-        return with_origin(read_points(self.spark, self.folder))
-
-
-def with_origin(rows: DataFrame) -> DataFrame:
-    """Replace `file`, the path of a restored part, by `path_key` and `file_no`."""
-    name = "substring_index(substring_index(file, '/', -2), '/', 1)"
-    return rows.selectExpr(
-        f"substring({name}, length('file=') + 1, {_KEY_LENGTH}) AS path_key",
-        f"int(substring_index({name}, '_', -1)) AS file_no",
-        "* EXCEPT (file)",
-    )

@@ -51,8 +51,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def point_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of points as a stream of its files, however old they are."""
-    reader = spark.readStream.schema(SCHEMAS["sample_points"])
-    reader = reader.options(**settings.file_stream_options(spark))
+    reader = spark.readStream.schema(SCHEMAS["sample_points"]).options(
+        maxBytesPerTrigger=settings.max_batch_bytes(spark), maxFileAge=settings.ANY_FILE_AGE
+    )
     # As a pattern, the name matches a folder of files as well as a single file.
     return reader.parquet(f"{data_dir}/sample_points.{{parquet}}")
 

@@ -1,16 +1,19 @@
 """What the streaming jobs share: rules for arriving points, and how their queries are run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from steadyfit import settings
+from steadyfit.kernels.batches import drop_copies
 from steadyfit.operators.lookup import Lookup
+from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SET, lines_in_use, set_points
-from steadyfit.sources.workspace import materialize
 
-MAX_DELAY = "INTERVAL 1 HOUR"
+MAX_DELAY = "1 hour"
 
 
 def is_on_time() -> Column:
@@ -18,43 +21,79 @@ def is_on_time() -> Column:
 
     Lateness is read from the row. A watermark would depend on batch boundaries and file order.
     """
-    return F.expr(f"coalesce(received_at <= observed_at + {MAX_DELAY}, false)")
+    return F.expr(f"coalesce(received_at <= observed_at + INTERVAL {MAX_DELAY}, false)")
 
 
 def first_deliveries(points: DataFrame) -> DataFrame:
-    """Each point once. A copy may come at any time, so the state keeps every `point_id`."""
-    return points.dropDuplicates(["point_id"])
+    """Each point once. Its id is remembered for ever, or for the session's copy horizon.
+
+    The horizon runs from when the stream first saw a point, so it never drops one for being late.
+    """
+    # A stream's deduplication has no map side, so all copies of a point would go to one task.
+    points = points.mapInArrow(partial(drop_copies, key="point_id"), points.schema)
+    horizon = settings.copy_horizon(points.sparkSession)
+    if horizon is None:
+        return points.dropDuplicates(["point_id"])
+    timed = points.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", horizon)
+    return timed.dropDuplicatesWithinWatermark(["point_id"]).drop("seen_at")
 
 
-def with_line_in_use(points: DataFrame, data_dir: str) -> DataFrame:
-    """The arriving points of sets that have a line, with the `a` and `b` it had at the start."""
+def with_line_in_use(points: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
+    """The arriving points with the `a` and `b` that their set had when the run started."""
     spark = points.sparkSession
-    return Lookup(lines_in_use(spark, data_dir), SET).join(points, like=set_points(spark, data_dir))
+    lines = Lookup(lines_in_use(spark, data_dir), SET)
+    return lines.join(points, how, like=set_points(spark, data_dir))
 
 
-def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls `handle(batch, batch_id)` on every batch, computed once and in full.
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `handle(batch, batch_id)` on every batch that has rows.
 
-    The stream's state only advances if the batch is read, even where a replay has nothing to add.
+    The stream's state only advances if the batch is read in full, even where a replay adds nothing.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        handle(materialize(batch), batch_id)
+        try:
+            if batch.persist().count():
+                handle(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-    return stream.writeStream.outputMode(mode).foreachBatch(run)
+    return stream.writeStream.foreachBatch(run)
 
 
-def catch_up(out_dir: str, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side until they have handled all that has arrived."""
-    queries = []
+def catch_up(writer: DataStreamWriter, out_dir: str) -> None:
+    """Run the query until it has handled all that has arrived, keeping its place in `out_dir`."""
+    writer = writer.option("checkpointLocation", f"{out_dir}/progress")
+    query = writer.trigger(availableNow=True).start()
     try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", f"{out_dir}/progress/{name}")
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+
+
+def time_span(points: DataFrame, margin: str) -> tuple[Column, Column]:
+    """The first and last `observed_at`, widened by a margin, as literals that can skip files."""
+    ends = (
+        f"string({end}(observed_at) {sign} INTERVAL {margin})"
+        for end, sign in (("min", "-"), ("max", "+"))
+    )
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in points.selectExpr(*ends).first())
+    return first, last
+
+
+def plus_stored(
+    added: DataFrame, table: UpsertTable, sums: Sequence[str], within: Column | None = None
+) -> DataFrame:
+    """A batch's `sums` by the table's keys, plus those that the table holds for the same keys.
+
+    `within` is a condition on the keys that all the batch's rows meet, so that files are skipped.
+    """
+    if not table.commits():
+        return added.select(*table.keys, *sums)
+    touched = Lookup(added.select(*table.keys, *sums), table.keys)
+
+    def only_touched(rows: DataFrame) -> DataFrame:
+        return touched.join(rows if within is None else rows.filter(within), "left_semi")
+
+    both = touched.rows.unionByName(table.read(only_touched).select(touched.rows.columns))
+    return both.groupBy(table.keys).agg(*(F.sum(name).alias(name) for name in sums))

@@ -10,11 +10,11 @@ from steadyfit.operators.consensus import best_models
 from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import lowest
 from steadyfit.operators.lookup import lookup_join
-from steadyfit.operators.scoring import score_lines
-from steadyfit.settings import CUTOFF, SCORE_DECIMALS
+from steadyfit.operators.scoring import round_score, score_lines
+from steadyfit.settings import CUTOFF, SEED
+from steadyfit.sources import csv_points
 from steadyfit.sources.commits import CommitTable, UpsertTable
-from steadyfit.sources.csv_points import FILE, listing_by_core, number_lines, parse_lines, stream_text
-from steadyfit.sources.line_archive import PATH, RestoredFiles, with_origin
+from steadyfit.sources.line_archive import RestoredFiles
 from steadyfit.sources.tables import SET, point_stream, proposed_lines, read_table
 from steadyfit.sources.workspace import job_folder, store
 from steadyfit.streaming import feeds
@@ -24,6 +24,8 @@ WINDOW_STEP = "3 hours"
 
 _SCORES = "set_id BIGINT, n_points BIGINT, model_id BIGINT, total_score DOUBLE"
 _FIT = "a DOUBLE, b DOUBLE, total_score DOUBLE"
+_TIMED_POINTS = "set_id BIGINT, observed_at TIMESTAMP_NTZ, x DOUBLE, y DOUBLE"
+_WINDOW_FITS = f"set_id BIGINT, window_start TIMESTAMP_NTZ, n_points BIGINT, {_FIT}"
 
 
 def stream_best_candidate(
@@ -31,71 +33,62 @@ def stream_best_candidate(
 ) -> DataFrame:
     """Keep every proposed line's score current in `scores`, and each set's best in `leaders`.
 
-    Scores are sums, so each batch scores only its own points and adds the stored totals.
+    Scores are sums, so each batch scores only its own points and adds the stored totals. Late
+    points all count, and ties go to the lowest `model_id`.
     """
     out_dir = job_folder(spark, "leaders", out_dir)
-    scores = UpsertTable(spark, f"{out_dir}/scores", _SCORES, ["model_id"])
+    scores = UpsertTable(spark, f"{out_dir}/scores", _SCORES, ["set_id", "model_id"])
     leaders = UpsertTable(spark, f"{out_dir}/leaders", _SCORES, SET)
 
     def add_points(batch: DataFrame, batch_id: int) -> None:
         lines = proposed_lines(batch.sparkSession, data_dir)
-        added = score_lines(batch, lines, SET, cutoff, decimals=None).filter("n_rows > 0")
-        stored = scores.read().selectExpr("model_id", "n_points", "total_score AS stored_score")
-        totals = added.join(stored, "model_id", "left").selectExpr(
-            "set_id",
-            "n_rows + coalesce(n_points, 0) AS n_points",
-            "model_id",
-            "total_score + coalesce(stored_score, 0) AS total_score",
-        )
-        totals = scores.append(totals, batch_id)
-        rounded = totals.withColumn("total_score", F.round("total_score", SCORE_DECIMALS))
-        leaders.append(lowest(rounded, SET, "total_score", "model_id"), batch_id)
+        added = score_lines(batch, lines, SET, cutoff, decimals=None)
+        added = added.filter("n_rows > 0").withColumnRenamed("n_rows", "n_points")
+        totals = feeds.plus_stored(added, scores, ["n_points", "total_score"])
+        totals = round_score(scores.append(totals, batch_id))
+        leaders.append(lowest(totals, SET, "total_score", "model_id"), batch_id)
 
     points = point_stream(spark, data_dir).select("point_id", "set_id", "x", "y")
     points = feeds.first_deliveries(points).drop("point_id")
-    feeds.catch_up(out_dir, leaders=feeds.each_batch(points, add_points))
+    feeds.catch_up(feeds.each_batch(points, add_points), out_dir)
     return leaders.read()
 
 
 def stream_window_fits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Fit a fresh line to each set's sliding windows of points, into the table `fits`.
+    """Fit a fresh line to each set's sliding windows of usable, on-time points, into `fits`.
 
-    A window may hold more points than one state row should. So points are kept in the table
+    A window may hold more points than one row of state should. So points are kept in the table
     `points`, and each batch refits just the windows that it adds to.
     """
-    out_dir, window = job_folder(spark, "window-fits", out_dir), ["set_id", "window_start"]
-    arriving = point_stream(spark, data_dir).filter(feeds.is_on_time() & all_finite("x", "y"))
-    arriving = feeds.first_deliveries(arriving.select("point_id", "set_id", "observed_at", "x", "y"))
-    arriving = arriving.drop("point_id")
-    points = CommitTable(spark, f"{out_dir}/points", arriving.schema)
-    schema = f"set_id BIGINT, window_start TIMESTAMP_NTZ, n_points BIGINT, {_FIT}"
-    fits = UpsertTable(spark, f"{out_dir}/fits", schema, window)
-
-    def in_windows(rows: DataFrame) -> DataFrame:
-        sliding = rows.withColumn("window", F.window("observed_at", WINDOW_LENGTH, WINDOW_STEP))
-        return sliding.selectExpr("set_id", "window.start AS window_start", "x", "y")
+    out_dir = job_folder(spark, "window-fits", out_dir)
+    search = Search(draws_to_reach(0.02), cutoff, seed)
+    points = CommitTable(spark, f"{out_dir}/points", _TIMED_POINTS)
+    fits = UpsertTable(spark, f"{out_dir}/fits", _WINDOW_FITS, ["set_id", "window_start"])
 
     def refit_touched_windows(batch: DataFrame, batch_id: int) -> None:
-        added = points.append(batch, batch_id)
-        members = in_windows(added)
+        members = _in_windows(points.append(batch, batch_id))
         if batch_id > 0:
-            nearby = in_windows(_observed_near(points.read(), added))
-            members = lookup_join(nearby, members.select(window).distinct(), window)
-        fitted = best_models(members, window, Search(draws_to_reach(0.02), cutoff))
+            is_near = F.col("observed_at").between(*feeds.time_span(batch, WINDOW_LENGTH))
+            touched = members.select(fits.keys).distinct()
+            members = lookup_join(_in_windows(points.read().filter(is_near)), touched, fits.keys)
+        fitted = best_models(members, fits.keys, search)
         fits.append(fitted.withColumnRenamed("n_rows", "n_points"), batch_id)
 
-    feeds.catch_up(out_dir, fits=feeds.each_batch(arriving, refit_touched_windows))
+    arriving = point_stream(spark, data_dir).filter(feeds.is_on_time() & all_finite("x", "y"))
+    arriving = feeds.first_deliveries(arriving.select("point_id", *points.schema.names))
+    feeds.catch_up(feeds.each_batch(arriving, refit_touched_windows), out_dir)
     return fits.read()
 
 
-def _observed_near(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The stored points within a window of the added ones' times, as a filter that skips files."""
-    reach = f"INTERVAL {WINDOW_LENGTH}"
-    ends = f"string(min(observed_at) - {reach})", f"string(max(observed_at) + {reach})"
-    first, last = (F.lit(end).cast("timestamp_ntz") for end in added.selectExpr(*ends).first())
-    return stored.filter(F.col("observed_at").between(first, last))
+def _in_windows(points: DataFrame) -> DataFrame:
+    sliding = points.withColumn("window", F.window("observed_at", WINDOW_LENGTH, WINDOW_STEP))
+    return sliding.selectExpr("set_id", "window.start AS window_start", "x", "y")
 
 
 def fit_arriving_files(
@@ -103,38 +96,44 @@ def fit_arriving_files(
     inbox: str,
     out_dir: str,
     cutoff: float = CUTOFF,
+    seed: int = SEED,
     identify: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     identity: str = "file STRING",
 ) -> DataFrame:
     """Fit each point file that is new under `inbox`, append the fit to `fits`, and return those.
 
-    Files must appear whole, as by a rename. One without a line gets a null fit. Where a file is
-    not simply its path `file`, `identify` adds the columns that `identity` lists.
+    Files must appear whole, as by a rename. One without a line gets a null fit, so a bad file stops
+    nothing. Where a file is not simply its path `file`, `identify` adds the columns of `identity`.
     """
+    search = Search(draws_to_reach(0.02), cutoff, seed)
     fits = CommitTable(spark, f"{out_dir}/fits", f"{identity}, n_rows BIGINT, {_FIT}")
     keys = fits.schema.names[: fits.schema.names.index("n_rows")]
 
     def fit_files(text: DataFrame, batch_id: int) -> None:
-        rows = parse_lines(store(number_lines(text)), FILE)
+        rows = csv_points.parse_lines(store(csv_points.number_lines(text)), csv_points.FILE)
         points = store(identify(rows).select(*keys, "x", "y"))
         sizes = points.groupBy(keys).agg(F.expr("count(*) AS n_rows"))
-        lines = best_models(points, keys, Search(draws_to_reach(0.02), cutoff)).drop("n_rows")
+        lines = best_models(points, keys, search).drop("n_rows")
         fits.append(sizes.join(lines, keys, "left"), batch_id)
 
-    with listing_by_core(spark):
-        feeds.catch_up(out_dir, fits=stream_text(spark, inbox).writeStream.foreachBatch(fit_files))
+    with csv_points.listing_by_core(spark):
+        arriving = csv_points.stream_text(spark, inbox)
+        feeds.catch_up(arriving.writeStream.foreachBatch(fit_files), out_dir)
     return fits.read()
 
 
 def stream_fit_arriving_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Deliver the archived point files to a watched folder, and fit each once as it arrives."""
+    """Deliver the archived point files to a watched folder, and fit each once as it arrives.
+
+    One row per `csv_path` and `file_no` that has a row.
+    """
     out_dir = job_folder(spark, "arriving-files", out_dir)
     files = RestoredFiles(read_table(spark, data_dir, "csv_lines"), f"{out_dir}/inbox", once=True)
-
-    def identify(rows: DataFrame) -> DataFrame:
-        return lookup_join(with_origin(rows), files.paths, PATH)
-
     identity = "csv_path STRING, file_no INT"
-    return fit_arriving_files(spark, files.folder, out_dir, cutoff, identify, identity)
+    return fit_arriving_files(spark, files.folder, out_dir, cutoff, seed, files.identify, identity)

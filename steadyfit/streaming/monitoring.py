@@ -4,39 +4,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import capped_loss, is_inlier, residual, signed_residual
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.settings import CUTOFF
-from steadyfit.sources.commits import UpsertTable
-from steadyfit.sources.tables import SET, point_stream
+from steadyfit.sources.commits import CommitTable, UpsertTable
+from steadyfit.sources.tables import SCHEMAS, SET, point_stream
 from steadyfit.sources.workspace import job_folder
 from steadyfit.streaming import feeds
 
 BURST_GAP = "10 minutes"
 MIN_BURST_SIZE = 3
 
+_HOURS = (
+    "set_id BIGINT, hour_start TIMESTAMP_NTZ, n_points BIGINT, n_inliers BIGINT, total_loss DOUBLE,"
+    " mean_loss DOUBLE, needs_refit BOOLEAN"
+)
 _BURSTS = (
     "set_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_outliers BIGINT,"
     " max_residual DOUBLE"
 )
 
 
-def _outliers(points: DataFrame, data_dir: str, cutoff: float) -> DataFrame:
-    """Each arriving outlier once. Inliers are dropped first, so that they take up no state."""
-    judged = feeds.with_line_in_use(points.filter(all_finite("x", "y")), data_dir)
-    return feeds.first_deliveries(judged.filter(residual() >= cutoff))
-
-
 def stream_outlier_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: float = CUTOFF
 ) -> DataFrame:
-    """Append to `alerts` one row for each arriving point beyond the cutoff of its set's line."""
+    """Raise one alert for each arriving point beyond the cutoff of its set's line in use.
+
+    Alerts are appended to the table `alerts`. Late points raise theirs like any other.
+    """
     out_dir = job_folder(spark, "alerts", out_dir)
-    alerts = _outliers(point_stream(spark, data_dir), data_dir, cutoff).select(
-        "point_id", "set_id", "sensor_id", "observed_at", signed_residual().alias("signed_residual")
-    )
+    outliers = _outliers(point_stream(spark, data_dir), data_dir, cutoff)
+    alert = "point_id", "set_id", "sensor_id", "observed_at", "signed_residual"
+    alerts = feeds.first_deliveries(outliers.select(*alert))
     path = f"{out_dir}/alerts"
-    feeds.catch_up(out_dir, alerts=alerts.writeStream.format("parquet").option("path", path))
+    feeds.catch_up(alerts.writeStream.format("parquet").option("path", path), out_dir)
     return spark.read.schema(alerts.schema).parquet(path)
 
 
@@ -47,78 +49,108 @@ def stream_hourly_fit_quality(
     cutoff: float = CUTOFF,
     min_points: int = 10,
 ) -> DataFrame:
-    """Track in `hours` how well each set's line fits, and flag the hours that call for a new fit.
+    """Track hour by hour how well each set's line in use fits, in the table `hours`.
 
-    Late and untimed points go to the table `set_aside`.
+    An hour `needs_refit` if it has `min_points` points, and fewer than half are inliers. Late and
+    untimed points go to the table `set_aside` instead.
     """
     out_dir = job_folder(spark, "hourly-quality", out_dir)
-    points = point_stream(spark, data_dir)
-    set_aside = feeds.first_deliveries(points.filter(~feeds.is_on_time()))
-    on_time = feeds.with_line_in_use(points.filter(feeds.is_on_time()), data_dir)
-    hourly = (
-        feeds.first_deliveries(on_time.select("point_id", "set_id", "observed_at", *"xyab"))
-        .groupBy("set_id", F.window("observed_at", "1 hour"))
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.count_if(is_inlier(cutoff)).alias("n_inliers"),
-            F.avg(capped_loss(cutoff)).alias("mean_loss"),
-        )
-        .selectExpr("set_id", "window.start AS hour_start", "n_points", "n_inliers", "mean_loss")
-        .withColumn("needs_refit", F.expr(f"n_points >= {min_points} AND 2 * n_inliers < n_points"))
-    )
-    hours = UpsertTable(spark, f"{out_dir}/hours", hourly.schema, ["set_id", "hour_start"])
-    feeds.catch_up(
-        out_dir,
-        hours=feeds.each_batch(hourly, hours.append, "update"),
-        set_aside=set_aside.writeStream.format("parquet").option("path", f"{out_dir}/set_aside"),
-    )
-    return hours.read()
+    hours = UpsertTable(spark, f"{out_dir}/hours", _HOURS, ["set_id", "hour_start"])
+    set_aside = CommitTable(spark, f"{out_dir}/set_aside", SCHEMAS["sample_points"])
+    sums = {
+        "n_points": "count(*)",
+        "n_inliers": F.count_if(is_inlier(cutoff)),
+        "total_loss": F.sum(capped_loss(cutoff)),
+    }
+    verdicts = {
+        "mean_loss": "total_loss / n_points",
+        "needs_refit": f"n_points >= {min_points} AND 2 * n_inliers < n_points",
+    }
+
+    def add_points(batch: DataFrame, batch_id: int) -> None:
+        set_aside.append(batch.filter(~feeds.is_on_time()), batch_id)
+        judged = batch.filter(feeds.is_on_time() & F.col("a").isNotNull())
+        added = judged.groupBy("set_id", F.window("observed_at", "1 hour")).agg(*named(sums))
+        added = added.withColumn("hour_start", F.col("window.start"))
+        is_near = F.col("hour_start").between(*feeds.time_span(judged, "1 hour"))
+        totals = feeds.plus_stored(added, hours, list(sums), is_near)
+        hours.append(totals.select("*", *named(verdicts)), batch_id)
+
+    points = feeds.with_line_in_use(point_stream(spark, data_dir), data_dir, "left")
+    feeds.catch_up(feeds.each_batch(feeds.first_deliveries(points), add_points), out_dir)
+    return hours.read().drop("total_loss")
 
 
 def stream_outlier_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: float = CUTOFF
 ) -> DataFrame:
-    """Group outliers that lie close in time into `bursts`, to tell a disturbance from strays.
+    """Group outliers that lie close in time into bursts, to tell a disturbance from stray points.
 
-    The stream's state sums outliers up in spans as long as the gap, within which no burst can
-    end. Bursts are chained from those spans, so an outlier that arrives out of order can still
-    extend or join them, and a set's work grows with elapsed time, not with its points.
+    A gap longer than `BURST_GAP` starts a new burst; late and untimed points are left out. The
+    table `bursts` also keeps those that are still too small to report, because an outlier that
+    arrives out of order can extend them or join two of them.
     """
     out_dir = job_folder(spark, "bursts", out_dir)
+    bursts = UpsertTable(spark, f"{out_dir}/bursts", _BURSTS, ["set_id", "started_at"])
+
+    def add_outliers(batch: DataFrame, batch_id: int) -> None:
+        pieces = _burst_pieces(batch)
+        if not bursts.commits():
+            bursts.append(_chain(pieces), batch_id)
+            return
+        first, last = feeds.time_span(batch, BURST_GAP)
+        is_near = (F.col("ended_at") >= first) & (F.col("started_at") <= last)
+        sets = batch.select(SET).distinct()
+        near = bursts.read(lambda rows: lookup_join(rows.filter(is_near), sets, SET))
+        near = near.filter("n_outliers > 0")
+        chained = _chain(pieces.unionByName(near))
+        # A burst that now starts earlier has a new key, so its old row is emptied.
+        absorbed = near.join(chained, bursts.keys, "left_anti").withColumn("n_outliers", F.lit(0))
+        bursts.append(chained.unionByName(absorbed), batch_id)
+
     on_time = point_stream(spark, data_dir).filter(feeds.is_on_time())
-    updates = (
-        _outliers(on_time, data_dir, cutoff)
-        .groupBy("set_id", F.window("observed_at", BURST_GAP).alias("span"))
-        .agg(
-            F.expr("min(observed_at) AS started_at"),
-            F.expr("max(observed_at) AS ended_at"),
-            F.expr("count(*) AS n_outliers"),
-            F.max(residual()).alias("max_residual"),
-        )
-    )
-    spans = UpsertTable(spark, f"{out_dir}/spans", updates.schema, ["set_id", "span"])
-    bursts = UpsertTable(spark, f"{out_dir}/bursts", _BURSTS, SET)
+    outliers = _outliers(on_time, data_dir, cutoff)
+    outliers = outliers.select("point_id", "set_id", "observed_at", "signed_residual")
+    feeds.catch_up(feeds.each_batch(feeds.first_deliveries(outliers), add_outliers), out_dir)
+    return bursts.read().filter(f"n_outliers >= {MIN_BURST_SIZE}")
 
-    def rebuild_touched_sets(batch: DataFrame, batch_id: int) -> None:
-        touched = spans.append(batch, batch_id).select(SET).distinct()
-        bursts.append(_chain_spans(lookup_join(spans.read(), touched, SET)), batch_id)
 
-    feeds.catch_up(out_dir, bursts=feeds.each_batch(updates, rebuild_touched_sets, "update"))
-    return bursts.read()
+def _outliers(points: DataFrame, data_dir: str, cutoff: float) -> DataFrame:
+    """The usable points beyond the cutoff. Inliers are dropped first, so they take up no state."""
+    judged = feeds.with_line_in_use(points.filter(all_finite("x", "y")), data_dir)
+    return judged.filter(residual() >= cutoff).withColumn("signed_residual", signed_residual())
 
 
-def _chain_spans(spans: DataFrame) -> DataFrame:
+def _burst_pieces(outliers: DataFrame) -> DataFrame:
+    """The outliers summed up in windows as long as the gap, within which no burst can end.
+
+    So the rows of a set that are put in order grow with elapsed time, not with its points.
+    """
+    summary = {
+        "started_at": "min(observed_at)",
+        "ended_at": "max(observed_at)",
+        "n_outliers": "count(*)",
+        "max_residual": "max(abs(signed_residual))",
+    }
+    windows = outliers.groupBy("set_id", F.window("observed_at", BURST_GAP))
+    return windows.agg(*named(summary)).drop("window")
+
+
+def _chain(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of bursts that overlap, or that follow each other within the gap."""
     in_time = Window.partitionBy("set_id").orderBy("started_at")
-    follows_gap = F.expr(f"started_at > previous_end + INTERVAL {BURST_GAP}")
+    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    follows_gap = F.expr(f"started_at > reached + INTERVAL {BURST_GAP}")
+    summary = {
+        "started_at": "min(started_at)",
+        "ended_at": "max(ended_at)",
+        "n_outliers": "sum(n_outliers)",
+        "max_residual": "max(max_residual)",
+    }
     return (
-        spans.withColumn("previous_end", F.lag("ended_at").over(in_time))
+        pieces.withColumn("reached", reached)
         .withColumn("burst_no", F.count_if(follows_gap).over(in_time))
         .groupBy("set_id", "burst_no")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(n_outliers) AS n_outliers"),
-            F.expr("max(max_residual) AS max_residual"),
-        )
-        .filter(f"n_outliers >= {MIN_BURST_SIZE}")
+        .agg(*named(summary))
+        .drop("burst_no")
     )

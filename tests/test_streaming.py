@@ -51,7 +51,7 @@ def test_late_and_untimed_points_are_set_aside(awkward, tmp_path):
     awkward.frame(monitoring.stream_hourly_fit_quality, out_dir=str(tmp_path))
     points = awkward.points(once=True)
     is_on_time = points.received_at - points.observed_at <= pd.Timedelta(hours=1)
-    set_aside = awkward.sql(f"FROM '{tmp_path}/set_aside/*.parquet'")
+    set_aside = awkward.sql(f"FROM '{tmp_path}/set_aside/*/*.parquet'")
     assert sorted(set_aside.point_id) == sorted(points.point_id[~is_on_time])
 
 
