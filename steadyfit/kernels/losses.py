@@ -79,14 +79,13 @@ def score_tile(tile: dict, shape: Shape, cutoff: float, measures: Sequence[str])
 
 
 def nearest_lines(tile: dict, cutoff: float) -> Iterator[dict]:
-    """Per point, the number of lines within the cutoff and the nearest of them."""
+    """Per point, the number of lines within the cutoff and, if there are any, the nearest."""
     points = tile["points"]
     n_near = np.zeros(len(points["x"]), dtype=int)
     nearest = _Lowest(len(n_near))
     for lines, residuals in _line_slabs(tile["models"], points):
-        is_near = residuals < cutoff
-        n_near += is_near.sum(axis=0)
-        nearest.update(np.where(is_near, residuals, np.inf), lines["model_id"])
+        n_near += (residuals < cutoff).sum(axis=0)
+        nearest.update(np.fmin(residuals, cutoff, out=residuals), lines["model_id"])
     yield {**points, "n_near": n_near, "residual": nearest.value, "model_id": nearest.model_id}
 
 
@@ -129,6 +128,6 @@ class _Lowest:
 
     def update(self, values: np.ndarray, model_ids: np.ndarray) -> None:
         lowest = values.min(axis=0)
-        is_lower = lowest < self.value
-        self.value[is_lower] = lowest[is_lower]
-        self.model_id[is_lower] = model_ids[values.argmin(axis=0)][is_lower]
+        (improved,) = np.nonzero(lowest < self.value)
+        self.value[improved] = lowest[improved]
+        self.model_id[improved] = model_ids[values[:, improved].argmin(axis=0)]

@@ -98,7 +98,7 @@ def _fit_to_order(points: DataFrame, orders: DataFrame, seed: int) -> DataFrame:
         return score_models(sets, sets.share_of(lines), contest=Contest(so_far))
 
     scored = by_size(points.drop("n_wanted"), SET, score, partners=lines)
-    entry = F.struct(score_level(F.col("cutoff")), "a", "b", "total_score", "n_usable")
+    entry = F.struct(score_level("cutoff"), "a", "b", "total_score", "n_usable")
     # Each order joins its set's draws at its last slot, and reads off the best entry so far.
     draws = scored.select("set_id", "cutoff", "slot", entry.alias("entry"))
     ends = orders.withColumnRenamed("iterations", "slot")

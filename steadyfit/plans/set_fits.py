@@ -1,7 +1,8 @@
-"""Jobs that search for each point set's line, drawing pairs with different x with replacement.
+"""Jobs that search for each point set's line. Repeats count unless a job says otherwise.
 
-A set without such a pair gives no row. Repeats count unless a job says otherwise. Where a job
-takes no `iterations`, it draws enough to be all but sure of a line among the best few per cent.
+Apart from the main fit, they draw pairs with different x with replacement, and a set without such
+a pair gives no row. Where a job takes no `iterations`, it draws enough to be all but sure of a
+line among the best few per cent.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,12 +14,14 @@ from steadyfit.functions.numeric import all_finite
 from steadyfit.kernels.search import Peeling
 from steadyfit.kernels.shapes import PARABOLA
 from steadyfit.operators import consensus
+from steadyfit.operators.charts import draw_charts
 from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import Groups, by_size
+from steadyfit.operators.line_fit import fit_line
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.settings import CUTOFF, ITERATIONS, SCORE_DECIMALS, SEED
 from steadyfit.sources.tables import SET, read_table, rig_name, set_points, usable_points
-from steadyfit.sources.workspace import store
+from steadyfit.sources.workspace import materialize, store
 
 _FIRST_STAGE = 10
 
@@ -26,6 +29,37 @@ _FIT = ["a", "b", "total_score"]
 _DRAW = ["slot", "point_id_1", "point_id_2"]
 
 
+def fit_each_set(
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
+) -> DataFrame:
+    """Run the main fit once for every set that has a usable point.
+
+    Its pairs come from two zipped samples without replacement, so a set draws no more pairs than
+    it has usable rows. `n_distinct` of its `n_drawn` lines are different.
+    """
+    points = set_points(spark, data_dir, "point_id")
+    fits = fit_line(points, iterations, cutoff, keys=SET, seed=seed)
+    return fits.select("set_id", "n_rows", "n_drawn", "n_distinct", *_FIT)
+
+
+def chart_each_set(
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
+) -> DataFrame:
+    """Draw each set's main fit over its points, as an `svg` picture to judge the fit by eye."""
+    fits = fit_each_set(spark, data_dir, iterations, cutoff, seed)
+    fits = materialize(fits.select("set_id", "a", "b"))
+    points = usable_points(spark, data_dir)
+    return by_size(points, SET, lambda sets: draw_charts(sets, sets.share_of(fits)))
+
+
 def fit_line_with_replacement(
     spark: SparkSession,
     data_dir: str,

@@ -9,17 +9,10 @@ from steadyfit import settings
 from steadyfit.functions import lines
 from steadyfit.functions.naming import named
 from steadyfit.functions.seeded import sample_fraction, uniform
-from steadyfit.operators.charts import draw_charts
 from steadyfit.operators.consensus import pairs_with_replacement
 from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import WHOLE_TABLE, Groups, as_one_group, by_size
-from steadyfit.operators.line_fit import (
-    FitRules,
-    distinct_lines,
-    draw_pairs,
-    fit_line,
-    fit_pairs,
-)
+from steadyfit.operators.line_fit import FitRules, distinct_lines, draw_pairs, fit_pairs
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.operators.ordered import with_position
 from steadyfit.operators.sampling import shuffled_samples
@@ -36,7 +29,6 @@ from steadyfit.sources.tables import (
     usable_pairs,
     usable_points,
 )
-from steadyfit.sources.workspace import materialize
 
 _WINNER = ["set_id", "first_slot", "a", "b", "total_score"]
 
@@ -208,20 +200,3 @@ def best_logged_line(spark: SparkSession, data_dir: str, ties_to_first: bool = F
 def earliest_best_logged_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each set's logged line with the lowest score, then the earliest draw."""
     return best_logged_line(spark, data_dir, ties_to_first=True)
-
-
-def fit_each_set(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
-) -> DataFrame:
-    """Run all the steps: the main fit, once for every set."""
-    fits = fit_line(set_points(spark, data_dir, "point_id"), iterations, cutoff, keys=SET)
-    return fits.select("set_id", "n_rows", "n_drawn", "n_distinct", "a", "b", "total_score")
-
-
-def chart_each_set(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
-) -> DataFrame:
-    """Fit every set and draw the line over its points, as an `svg` picture to judge it by eye."""
-    fits = materialize(fit_each_set(spark, data_dir, iterations, cutoff).select("set_id", "a", "b"))
-    points = usable_points(spark, data_dir)
-    return by_size(points, SET, lambda sets: draw_charts(sets, sets.share_of(fits)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from steadyfit import FitRules, Search, best_models, first_best_draw, fit_line
 from steadyfit.operators.line_fit import draw_pairs, fit_pairs
-from steadyfit.plans import point_files, requests, steps, table_fits
+from steadyfit.plans import point_files, requests, set_fits, table_fits
 from steadyfit.sources.tables import set_points
 from tests import brute_force as brute
 from tests.awkward_tables import FOUR_WAY_TIE, ON_A_LINE, UNUSABLE
@@ -115,7 +115,7 @@ def test_fewer_iterations_draw_the_first_pairs_of_more(awkward, either_size):
 
 def test_each_set(tables):
     sets = groups_with_a_line(tables.points(), "set_id", n_sites=1)
-    fits = tables.run(steps.fit_each_set)
+    fits = tables.run(set_fits.fit_each_set)
     assert sorted(fits.set_id) == sorted(sets)
     for fit in fits.itertuples():
         assert_good_zipped_fit(sets[fit.set_id], fit)

@@ -1,6 +1,7 @@
 """The building blocks for skewed keys, against pandas, and the shape of the plans they make."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.tiles import pack_tiles
 from steadyfit.plans import candidates, diagnostics
 from steadyfit.settings import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
+from steadyfit.sources.workspace import CHECKPOINT_DIR_KEY, shared_folder, store
 from steadyfit.streaming import monitoring
 from tests.support import assert_same_rows, frame_of, session_settings
 
@@ -88,6 +90,46 @@ def test_scores_rise_with_the_cutoff_and_stay_below_it(spark, skewed, either_siz
     assert len(both.query("0 < total_score_low < total_score_high <= 9 * n_rows")) == 2
 
 
+def test_a_large_group_is_scored_against_few_lines_where_it_lies(spark, skewed, capsys):
+    points = store(skewed.filter("set_id = 0"))
+    lines = frame_of(spark, set_id=[0], a=[1.0], b=[0.0])
+    with session_settings(spark, {GROUP_ROWS_KEY: "100"}):
+        score_lines(points, lines, ["set_id"]).explain()
+    _, before_scoring = capsys.readouterr().out.split("MapInArrow")
+    assert "Exchange" not in before_scoring
+
+
+def test_a_score_is_the_same_to_the_last_bit_on_every_path(spark, skewed):
+    slopes = np.random.default_rng(7).normal(size=9)
+    lines = frame_of(spark, set_id=[0] * 9, a=slopes, b=slopes / 3)
+    results = set()
+    for limits in ({}, {GROUP_ROWS_KEY: "100"}, NO_BROADCAST):
+        with session_settings(spark, limits):
+            results.add(frozenset(score_lines(skewed, lines, ["set_id"], decimals=None).collect()))
+    assert len(results) == 1
+
+
+def test_a_null_key_is_rejected_rather_than_dropped(spark):
+    points = frame_of(spark, rig=["a", None], x=[1.0, 2.0], y=[1.0, 2.0])
+    with pytest.raises(ValueError, match="null key"):
+        fit_line(points, keys=["rig"])
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_KEY):
+        shared_folder(cluster)
+
+
+def test_stored_rows_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    shared_folder(spark)
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {CHECKPOINT_DIR_KEY: str(tmp_path)}):
+            assert store(spark.range(5)).count() == 5
+    assert any(tmp_path.glob("*/*.parquet"))
+
+
 def test_totals_in_order(skewed, either_size):
     totals = {
         "place": ordered.running_sum(F.lit(1)),

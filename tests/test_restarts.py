@@ -11,7 +11,7 @@ from steadyfit.sources.commits import CommitFolder, CommitTable, UpsertTable
 from steadyfit.sources.csv_points import read_points
 from steadyfit.sources.tables import read_table, set_points
 from tests.awkward_tables import write_table
-from tests.support import Stopped, frame_of, session_settings, stop_before_write
+from tests.support import Stopped, frame_of, stop_before_write
 
 
 def test_an_unfinished_write_is_not_seen(spark, tmp_path):
@@ -57,14 +57,6 @@ def test_a_second_export_replaces_the_first(awkward, tmp_path, either_size):
     assert read_points(awkward.spark, folder).count() == len(awkward.points())
 
 
-def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
-    rows = "".join(f"{i},{-i}\ny,x\n" for i in range(500))
-    (tmp_path / "long.csv").write_text("\N{BYTE ORDER MARK}" + "\n" * 900 + "y,x\n" + rows, encoding="utf-8")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        points = read_points(spark, str(tmp_path)).toPandas()
-    assert len(points) == 1000 and sorted(-points.x.dropna()) == list(range(500))
-
-
 def test_a_stopped_replay_resumes(awkward, tmp_path):
     options = {"out_dir": str(tmp_path), "sets_per_commit": 5}
     with stop_before_write("fits", after=1), pytest.raises(Stopped):

@@ -10,6 +10,7 @@ import pytest
 
 from steadyfit import CIRCLE, LINE, PARABOLA, Search
 from steadyfit.kernels.draws import draw_by_level, whole_population
+from steadyfit.operators import sampling
 from steadyfit.operators.consensus import pairs_with_replacement
 from steadyfit.operators.groups import by_size
 from steadyfit.operators.sampling import shuffled_samples
@@ -76,6 +77,20 @@ def test_copies_are_sampled_like_any_other_rows(spark, either_size):
     assert not drawn[drawn.x > 0].duplicated(["set_id", "x"]).any()
 
 
+def test_the_probe_for_copies_changes_no_sample(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    x = np.repeat(np.arange(5000.0), rng.zipf(1.6, 5000).clip(max=2000))
+    rows = frame_of(spark, set_id=np.repeat([1, 2], len(x)), x=np.tile(x, 2))
+
+    def sample(worthwhile_reach: float) -> list:
+        monkeypatch.setattr(sampling, "WORTHWHILE_REACH", worthwhile_reach)
+        draw = partial(shuffled_samples, size=100, seeds=[5, 6])
+        return sorted(by_size(rows, ["set_id"], draw).collect())
+
+    with_probe = sample(1.0)
+    assert len(with_probe) == 400 and with_probe == sample(0.0)
+
+
 def test_pairs_with_replacement_from_the_whole_table(tables):
     points = usable_rows(tables)
     pairs = tables.run(samples.sample_pairs_with_replacement)
@@ -130,6 +145,15 @@ def test_every_valid_sample_is_equally_likely(shape):
         assert_count_plausible(count, 2000)
 
 
+def test_draws_from_a_pool_repeat_as_rarely_as_draws_from_all_rows(spark):
+    n_rows, n_draws = 40_000, 2000
+    points = frame_of(spark, set_id=[0] * n_rows, x=np.arange(1.0, n_rows + 1), y=[0.0] * n_rows)
+    pairs = pairs_with_replacement(points, ["set_id"], Search(n_draws)).toPandas()
+    n_different = n_rows * (1 - (1 - 1 / n_rows) ** (2 * n_draws))
+    n_repeats = pd.concat([pairs.x1, pairs.x2]).duplicated().sum()
+    assert_count_plausible(n_repeats, 2 * n_draws - n_different)
+
+
 @pytest.mark.parametrize("iterations", [200, 5000])
 def test_bernoulli_samples(tables, iterations):
     points = usable_rows(tables, once=True)

@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from steadyfit.plans import point_files
-from steadyfit.settings import BATCH_BYTES_KEY
+from steadyfit.settings import BATCH_BYTES_KEY, COPY_HORIZON_KEY
 from steadyfit.streaming import fitting, monitoring
+from tests.awkward_tables import at, write_table
 from tests.brute_force import assert_good_line, groups_with_a_line
 from tests.support import assert_same_rows, session_settings, stop_before_write
 
@@ -47,6 +48,31 @@ def test_batches_and_restarts_do_not_change_the_result(awkward, tmp_path, job, l
     assert_same_rows(result.toArrow(), awkward.frame(job).toArrow())
 
 
+def deliver_outliers(folder, delivery: int, minutes: list[int]) -> None:
+    """Outliers of a level line, observed at the given minutes, which are also their ids."""
+    rows = [(minute, 1, None, 0, 99, at(minute), at(minute)) for minute in minutes]
+    write_table(folder / "sample_points.parquet" / f"{delivery}.parquet", "sample_points", rows)
+    write_table(folder / "point_sets.parquet", "point_sets", [(1, None, 0, 0, at(0), None)])
+
+
+def test_an_outlier_that_comes_out_of_order_joins_two_bursts(spark, tmp_path):
+    sizes = []
+    for delivery, minutes in enumerate([[20, 25, 30, 50, 55, 60, 99], [40], [10, 22]]):
+        deliver_outliers(tmp_path, delivery, minutes)
+        bursts = monitoring.stream_outlier_bursts(spark, str(tmp_path), f"{tmp_path}/out")
+        sizes.append([burst.n_outliers for burst in bursts.collect()])
+    assert sizes == [[3, 3], [7], [9]]
+
+
+@pytest.mark.parametrize(("horizon", "ids"), [("1 day", [1, 2, 9]), ("0 seconds", [1, 2, 9, 9])])
+def test_a_horizon_forgets_old_ids_but_drops_no_late_point(spark, tmp_path, horizon, ids):
+    with session_settings(spark, {COPY_HORIZON_KEY: horizon}):
+        for delivery, minutes in enumerate([[9, 9], [2], [9, 1]]):
+            deliver_outliers(tmp_path, delivery, minutes)
+            alerts = monitoring.stream_outlier_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(alert.point_id for alert in alerts.collect()) == ids
+
+
 def test_late_and_untimed_points_are_set_aside(awkward, tmp_path):
     awkward.frame(monitoring.stream_hourly_fit_quality, out_dir=str(tmp_path))
     points = awkward.points(once=True)
