@@ -7,6 +7,7 @@ from steadyfit.operators.draws import Search
 from steadyfit.operators.line_fit import FitRules, as_points, fit_line
 from steadyfit.operators.scoring import score_lines
 from steadyfit.session import build_session
+from steadyfit.sources.commits import read_output
 
 __all__ = [
     "CIRCLE",
@@ -27,5 +28,6 @@ __all__ = [
     "generate_samples",
     "improvements",
     "load_points",
+    "read_output",
     "score_lines",
 ]

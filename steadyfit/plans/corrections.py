@@ -36,7 +36,7 @@ class PointStore:
 
     def load_once(self, points: DataFrame) -> None:
         """Start from the delivered points, unless the store already exists."""
-        if not self.table.commits():
+        if not self.table.exists():
             unfixed = {
                 "was_delivered": "true",
                 "is_deleted": "false",

@@ -111,7 +111,7 @@ def csv_points_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _add_new_files(rows: DataFrame, path: str) -> DataFrame:
     table = CommitTable(rows.sparkSession, path, rows.schema)
-    if table.commits():
+    if table.exists():
         loaded = Lookup(table.read().select(SOURCE_FILE).distinct(), SOURCE_FILE)
         rows = loaded.join(rows, "left_anti")
     table.append(rows)

@@ -19,7 +19,8 @@ WHOLE_FILE_BYTES_KEY = "spark.steadyfit.maxWholeFileBytes"
 BATCH_BYTES_KEY = "spark.steadyfit.maxBatchBytes"
 COPY_HORIZON_KEY = "spark.steadyfit.copyHorizon"
 
-_ROWS_PER_TASK = 250_000
+_FEWEST_ROWS_PER_TASK = 250_000
+_MOST_ROWS_PER_TASK = 20_000_000
 
 
 def check_fit_settings(iterations: int, cutoff: float) -> None:
@@ -58,9 +59,10 @@ def copy_horizon(spark: SparkSession) -> str | None:
 def task_count(spark: SparkSession, n_rows: int | None = None) -> int:
     """Tasks for a compute-heavy stage: one per core, rising with the rows to the shuffle width.
 
-    Adaptive execution sizes stages by bytes, which would leave most cores idle here.
+    They go beyond it only where tasks would otherwise be too large. Adaptive execution sizes
+    stages by bytes, which would leave most cores idle here.
     """
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if n_rows is not None:
-        width = min(width, n_rows // _ROWS_PER_TASK)
+        width = max(min(width, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
     return max(width, spark.sparkContext.defaultParallelism)

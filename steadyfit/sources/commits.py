@@ -6,7 +6,7 @@ Readers skip unfinished folders, and those that a later full write has replaced.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +16,12 @@ from pyspark.sql.types import StructType
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-[0-9a-f]+")
 _WRITES_BETWEEN_COMPACTIONS = 16
 
+# Column metadata by which a table's files say how their rows replace each other.
+_ROLE = "upsert_role"
+
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One write."""
 
     number: int
     is_full: bool
@@ -32,35 +35,43 @@ class CommitFolder:
         self.spark = spark
         self.path = path
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.path)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = []
-        for entry in files.listStatus(root) if files.exists(root) else []:
-            name = _FOLDER_NAME.fullmatch(entry.getPath().getName())
-            if name and files.exists(hadoop_path(entry.getPath(), "_SUCCESS")):
-                found.append(Commit(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}"))
-        return sorted(found)
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(self._finished())
 
     def current_folders(self) -> list[str]:
         """The folders that make up the data now: the last full write and all after it."""
-        commits = self.commits()
-        start = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-        return [commit.folder for commit in commits[start:]]
+        folders = []
+        for commit in self._finished():
+            folders.append(commit.folder)
+            if commit.is_full:
+                break
+        return folders[::-1]
 
     def commit(self, write: Callable[[str], None], full: bool, number: int | None = None) -> str:
         """Call `write` with a new folder and return it; or return that of a finished `number`."""
-        finished = {(commit.number, commit.is_full): commit.folder for commit in self.commits()}
-        if number is None:
-            number = max(finished)[0] + 1 if finished else 0
-        if (number, full) in finished:
-            return finished[number, full]
-        folder = f"{self.path}/{number:010d}-{'full' if full else 'part'}-{uuid.uuid4().hex}"
+        for commit in self._finished():
+            number = commit.number + 1 if number is None else number
+            if (commit.number, commit.is_full) == (number, full):
+                return commit.folder
+            if commit.number < number:
+                break
+        folder = f"{self.path}/{number or 0:010d}-{'full' if full else 'part'}-{uuid.uuid4().hex}"
         write(folder)
         return folder
 
+    def _finished(self) -> Iterator[Commit]:
+        """The finished writes, newest first. PySpark has no listing of its own, so Hadoop lists."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        root = hadoop_path(self.path)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        entries = files.listStatus(root) if files.exists(root) else []
+        names = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
+        begun = (Commit(int(n[1]), n[2] == "full", f"{self.path}/{n[0]}") for n in names if n)
+        for commit in sorted(begun, reverse=True):
+            if files.exists(hadoop_path(commit.folder, "_SUCCESS")):
+                yield commit
+
 
 class CommitTable(CommitFolder):
     """A Parquet table with all-or-nothing appends and replacement."""
@@ -92,9 +103,9 @@ class CommitTable(CommitFolder):
 
 
 class UpsertTable(CommitTable):
-    """A table in which the rows written for a key replace those written for it earlier.
+    """A table in which the row written for a key replaces those written for it earlier.
 
-    With a `version` column, they do so only if their version is not lower.
+    With a `version` column, it does so only if its version is not lower.
     """
 
     def __init__(
@@ -107,16 +118,16 @@ class UpsertTable(CommitTable):
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.precedence = [version, "written_to"] if version else ["written_to"]
+        self.versions = [version] if version else []
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Upsert rows and return them as stored. Now and then, earlier writes are compacted."""
         if len(self.current_folders()) >= _WRITES_BETWEEN_COMPACTIONS:
-            self._write(self.read(), full=True, number=self.commits()[-1].number)
+            self._write(self.read(), full=True, number=next(self._finished()).number)
         return super().append(rows, batch_id)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows of every key.
+        """The current row of every key.
 
         `narrow` picks rows before their versions are compared, so that the rest is not shuffled.
         If it keeps a row, it must keep the later rows of that key.
@@ -126,11 +137,32 @@ class UpsertTable(CommitTable):
         if len(folders) <= 1:
             return narrow(rows)
         rows = rows.withColumn("written_to", F.expr("split_part(_metadata.file_path, '/', -2)"))
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.precedence))
-        current = narrow(rows).withColumn("age", F.rank().over(newest_first)).filter("age = 1")
-        return current.select(self.schema.names)
+        newest_first = map(F.desc, [*self.versions, "written_to"])
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*newest_first))
+        return narrow(rows).withColumn("age", age).filter("age = 1").select(self.schema.names)
+
+    def _write(self, rows: DataFrame, full: bool, number: int | None) -> DataFrame:
+        for role, names in (("key", self.keys), ("version", self.versions)):
+            for name in names:
+                rows = rows.withMetadata(name, {_ROLE: role})
+        return super()._write(rows, full, number)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the content of the table at `path`, and return them as read back."""
     return CommitTable(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a Parquet table that a job wrote."""
+    folders = CommitFolder(spark, path).current_folders()
+    if len(folders) <= 1:
+        return spark.read.parquet(*folders or [path])
+    schema = spark.read.parquet(folders[-1]).schema
+    keys, versions = (
+        [field.name for field in schema if field.metadata.get(_ROLE) == role]
+        for role in ("key", "version")
+    )
+    if keys:
+        return UpsertTable(spark, path, schema, keys, *versions).read()
+    return CommitTable(spark, path, schema).read()

@@ -88,7 +88,7 @@ def plus_stored(
 
     `within` is a condition on the keys that all the batch's rows meet, so that files are skipped.
     """
-    if not table.commits():
+    if not table.exists():
         return added.select(*table.keys, *sums)
     touched = Lookup(added.select(*table.keys, *sums), table.keys)
 

@@ -95,7 +95,7 @@ def stream_outlier_bursts(
 
     def add_outliers(batch: DataFrame, batch_id: int) -> None:
         pieces = _burst_pieces(batch)
-        if not bursts.commits():
+        if not bursts.exists():
             bursts.append(_chain(pieces), batch_id)
             return
         first, last = feeds.time_span(batch, BURST_GAP)

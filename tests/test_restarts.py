@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from steadyfit.plans import corrections, logged_draws, point_files, requests
-from steadyfit.sources.commits import CommitFolder, CommitTable, UpsertTable
+from steadyfit.sources.commits import CommitFolder, CommitTable, UpsertTable, read_output
 from steadyfit.sources.csv_points import read_points
 from steadyfit.sources.tables import read_table, set_points
 from tests.awkward_tables import write_table
@@ -24,7 +24,7 @@ def test_an_unfinished_write_is_not_seen(spark, tmp_path):
     table.commit(unmarked.parquet, full=True)
     assert table.read().count() == 3
     table.append(spark.range(1))
-    assert table.read().count() == 4
+    assert table.read().count() == read_output(spark, str(tmp_path)).count() == 4
 
 
 def test_upserts_survive_compaction_and_replay(spark, tmp_path):
@@ -40,6 +40,7 @@ def test_a_lower_version_does_not_replace_a_higher(spark, tmp_path):
     table.append(frame_of(spark, key=[1, 2], v=[5, 5]))
     table.append(frame_of(spark, key=[1, 2], v=[4, 6]))
     assert dict(table.read().collect()) == {1: 5, 2: 6}
+    assert dict(read_output(spark, str(tmp_path)).collect()) == {1: 5, 2: 6}
 
 
 def test_a_second_ingest_adds_no_rows(awkward, tmp_path):
