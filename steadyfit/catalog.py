@@ -15,9 +15,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            members = inspect.getmembers(importlib.import_module(entry.name), _is_job)
+            jobs |= {name: job for name, job in members if job.__module__ == entry.name}
     return dict(sorted(jobs.items()))
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

@@ -27,7 +27,7 @@ def standard_normal(seed: int, purpose: str, *names: str) -> Column:
 def sample_fraction(iterations: str, n_points: str) -> Column:
     """The share of `n_points` to sample for that many draws; null where there are no points.
 
-    The quotient is rounded to hundredths, halves to even, in whole numbers so that halves are exact.
+    The quotient is rounded to hundredths, halves to even. Whole numbers keep the halves exact.
     """
     scaled, total = f"(100L * {iterations})", f"nullif({n_points}, 0)"
     below, twice_rest = f"({scaled} div {total})", f"2 * ({scaled} % {total})"

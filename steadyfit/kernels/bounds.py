@@ -8,8 +8,8 @@ from steadyfit.kernels.batches import row_count, stacked, subset, usable
 from steadyfit.kernels.losses import score_tile, slabs
 from steadyfit.kernels.shapes import Shape
 
-# Losses this close may count as tied once they are rounded.
-TIE_MARGIN = 2e-6
+# Scores this close, in absolute or relative terms, may count as tied once they are rounded.
+_TIE_MARGIN, _TIE_SHARE = 2e-6, 1e-11
 
 # With fewer distances than this, bounding them takes longer than computing them.
 DISTANCES_WORTH_BOUNDS = 30_000
@@ -21,6 +21,11 @@ _DOUBLE_EPS = np.finfo(np.float64).eps
 _CELL_ROUNDING = 1e-9
 
 
+def may_win(score, to_beat):
+    """Whether a score is lower than another or may tie with it, for arrays and columns alike."""
+    return score <= to_beat * (1 + _TIE_SHARE) + _TIE_MARGIN
+
+
 def loss_bounds(
     shape: Shape,
     models: np.ndarray,
@@ -66,12 +71,16 @@ def score_contenders(
     tile: dict, shape: Shape, cutoff: float, measures: Sequence[str], charge: str | None
 ) -> Iterator[dict]:
     """`score_tile` for a whole group, leaving out the models that cannot score lowest."""
-    models = tile["models"]
-    if len(models[shape.parameters[0]]) * len(tile["points"]["x"]) > DISTANCES_WORTH_BOUNDS:
+    models, points = tile["models"], tile["points"]
+    if len(models[shape.parameters[0]]) * len(points["x"]) > DISTANCES_WORTH_BOUNDS:
         (bounds,) = bound_tile(tile, shape, cutoff)
         lower, upper = (bounds[end] * models.get(charge, 1) for end in ("lower", "upper"))
-        models = subset(models, lower <= upper.min() + TIE_MARGIN)
-    return score_tile({**tile, "models": models}, shape, cutoff, measures)
+        models = subset(models, may_win(lower, upper.min()))
+    (scored,) = score_tile({"models": models, "points": points}, shape, cutoff, measures)
+    counts = {name: scored.pop(name) for name in ("n_rows", "n_usable")}
+    unusable = cutoff * (counts["n_rows"] - counts["n_usable"])
+    totals = (scored["loss"] + scored["loss_rest"] + unusable) * models.get(charge, 1)
+    yield {**subset(scored, may_win(totals, totals.min())), **counts}
 
 
 def bound_lines_on_grid(tile: dict, cutoff: float) -> Iterator[dict]:

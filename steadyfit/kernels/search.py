@@ -12,7 +12,7 @@ from math import comb
 import numpy as np
 
 from steadyfit.kernels.batches import Fields, stacked, subset, usable_in_order
-from steadyfit.kernels.bounds import DISTANCES_WORTH_BOUNDS, TIE_MARGIN, loss_bounds
+from steadyfit.kernels.bounds import DISTANCES_WORTH_BOUNDS, loss_bounds, may_win
 from steadyfit.kernels.draws import (
     Population,
     draw_by_level,
@@ -104,7 +104,7 @@ class _Pool:
         kept = slice(None)
         if models.shape[1] * self.size > DISTANCES_WORTH_BOUNDS:
             lower, upper = loss_bounds(self.shape, models, self.coords, cutoff)
-            kept = lower <= to_beat(upper) + TIE_MARGIN
+            kept = may_win(lower, to_beat(upper))
         measured = measure_models(self.shape, models[:, kept], self.coords, cutoff)
         losses = np.full(models.shape[1], np.inf)
         losses[kept] = measured["loss"] + measured["loss_rest"]
@@ -125,7 +125,7 @@ class _Pool:
             return None
         models = self.solve(samples)
         loss = self.losses(models, cutoff)
-        (tied,) = np.nonzero(loss <= loss.min() + TIE_MARGIN)
+        (tied,) = np.nonzero(may_win(loss, loss.min()))
         if len(tied) > 1:
             tied = tied[np.lexsort(models[::-1, tied])]
             tied = tied[_record_lows(loss[tied])]
@@ -181,7 +181,7 @@ def best_of_runs_in_group(
     loss = pool.losses(models, cutoff, lowest_of_run)
     earlier = np.full((n_runs, n_draws), np.inf)
     np.minimum.accumulate(loss.reshape(n_runs, n_draws)[:, :-1], axis=1, out=earlier[:, 1:])
-    (kept,) = np.nonzero((loss < earlier.ravel()) & (loss <= lowest_of_run(loss) + TIE_MARGIN))
+    (kept,) = np.nonzero((loss < earlier.ravel()) & may_win(loss, lowest_of_run(loss)))
     yield pool.with_counts({**pool.describe(samples, models, kept), "loss": loss[kept]}, cutoff)
 
 
@@ -204,7 +204,7 @@ def improvements_in_group(
         found = pool.with_counts(pool.describe(samples, models, kept), cutoff)
         yield {**found, "loss": loss[kept], "slot": found["slot"] + start}
         losses, inliers = np.append(losses, loss[kept]), np.append(inliers, found["n_inliers"])
-        share = inliers[losses <= losses.min() + TIE_MARGIN].min() / pool.size
+        share = inliers[may_win(losses, losses.min())].min() / pool.size
         if (1 - share**shape.sample_size) ** end < risk * (1 - 1e-9):
             return
 

@@ -16,7 +16,8 @@ _CHART = """<svg xmlns="http://www.w3.org/2000/svg" width="1000" height="560" fo
 <rect x="90" y="40" width="890" height="480" fill="white" stroke="gray"/>
 <svg x="90" y="40" width="890" height="480" viewBox="0 -%1$d %1$d %1$d" preserveAspectRatio="none">
 <g transform="scale(1 -1)" fill="steelblue">%2$s
-<line x2="%1$d" y1="%3$s" y2="%4$s" stroke="red" stroke-width="2" vector-effect="non-scaling-stroke"/>
+<line x2="%1$d" y1="%3$s" y2="%4$s"
+ stroke="red" stroke-width="2" vector-effect="non-scaling-stroke"/>
 </g></svg>
 <text x="90" y="26">y = %5$.6g * x %6$+.6g, over %7$d points</text>
 <text x="90" y="542">%8$.4g</text><text x="980" y="542" text-anchor="end">%9$.4g</text>

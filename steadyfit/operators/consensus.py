@@ -63,7 +63,7 @@ def best_in(groups: Groups, search: Search, decimals: int | None = None) -> Data
 
 
 def best_of_runs(points: DataFrame, keys: Sequence[str], search: Search, n_runs: int) -> DataFrame:
-    """Per group and `run_no` from 1, the lowest-scoring of that run's draws; ties to the earliest."""
+    """Per group and `run_no` from 1, the earliest of that run's draws with the lowest score."""
     all_runs = replace(search, n_draws=n_runs * search.n_draws)
     run_no = F.expr(f"int((slot - 1) div {search.n_draws}) + 1")
 
@@ -119,11 +119,10 @@ def peel_models(
     after a model that is not `accepted`.
     """
     usable = points.filter(all_finite(*search.shape.coordinates))
-    return by_size(usable, keys, partial(peel_in, search=search, peeling=peeling, distance=distance))
+    return by_size(usable, keys, partial(_peel, search=search, peeling=peeling, distance=distance))
 
 
-def peel_in(groups: Groups, search: Search, peeling: Peeling, distance: Column) -> DataFrame:
-    """`peel_models` for groups of usable points that are already split by size."""
+def _peel(groups: Groups, search: Search, peeling: Peeling, distance: Column) -> DataFrame:
     groups, keys = groups.keeping(*search.shape.coordinates), groups.keys
     if not groups.is_large:
         options = {"n_draws": search.n_draws, "subsets": search.subsets, "peeling": peeling}

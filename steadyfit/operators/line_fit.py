@@ -106,9 +106,9 @@ def as_points(table: DataFrame, keys: Sequence[str] = (), x: str = "x", y: str =
 
 
 def distinct_lines(pairs: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """The different lines through the pairs, with `first_slot`, `n_draws` and any `carried` columns.
+    """The different lines through the pairs, each with its `first_slot` and `n_draws`.
 
-    Those take their values from the line's first pair.
+    Any `carried` columns take their values from the line's first pair.
     """
     tallies = {"first_slot": "min(slot)", "n_draws": "count(*)"}
     tallies |= {name: f"min_by({name}, slot)" for name in carried}

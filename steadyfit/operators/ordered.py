@@ -1,29 +1,29 @@
-"""Running totals, positions and exact medians within groups of any size."""
+"""Running totals, positions and ranks within groups of any size."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions.naming import named
-from steadyfit.operators.groups import Groups, by_size
+from steadyfit.operators.groups import Groups
 from steadyfit.operators.lookup import lookup_join
-from steadyfit.sources.workspace import materialize, store
-
-_SKETCH_ACCURACY = 10_000
-_SKETCH_MARGIN = 4 / _SKETCH_ACCURACY
+from steadyfit.sources.workspace import store
 
 
 class Total(NamedTuple):
-    """An aggregate over a group's rows up to the current one or, if `whole`, over all of them."""
+    """An aggregate over a group's rows up to the current one or, if `whole`, over all of them.
+
+    `merge` joins the result over one range of rows with what other ranges carry in, if anything.
+    """
 
     value: Column
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
     whole: bool = False
 
-    def over_group(self) -> "Total":
+    def over_group(self) -> Self:
         """The same aggregate over all the group's rows."""
         return self._replace(whole=True)
 
@@ -152,47 +152,3 @@ def _carried(ranged: DataFrame, keys: list[str], totals: dict[str, Total]) -> Da
             carried = F.coalesce(total.merge(carried, following), following)
         columns.append(carried.alias(f"carried_{name}"))
     return subtotals.select(*keys, "range_no", *columns).filter("n_ranges > 1").drop("n_ranges")
-
-
-def exact_median(groups: Groups, value: Column, lower: bool = False) -> DataFrame:
-    """Per group, `n_values` and the `median` of a value that is never null.
-
-    An even count gives the mean of the two middle values, or the smaller if `lower`. Large groups
-    are not sorted: a sketch brackets the middle, and only the values in the bracket are ranked.
-    """
-    keys = groups.keys
-    values = groups.keeping(value.alias("value"))
-    if groups.is_large:
-        middles = _middles_by_bracket(values)
-    else:
-        lists = values.aggregate(n_values="count(*)", sorted="sort_array(collect_list(value))")
-        middles = lists.selectExpr(
-            "*", "sorted[int((n_values - 1) div 2)] AS low", "sorted[int(n_values div 2)] AS high"
-        )
-    median = "low" if lower else "low / 2 + high / 2"
-    return middles.select(*keys, "n_values", F.expr(f"{median} AS median"))
-
-
-def _middles_by_bracket(groups: Groups) -> DataFrame:
-    keys = groups.keys
-    shares = [0.5 - _SKETCH_MARGIN, 0.5 + _SKETCH_MARGIN]
-    # With too few rows the margin is less than one row, and nothing needs to be left out anyway.
-    is_narrowed = f"n_values * {_SKETCH_MARGIN} > 4"
-    brackets = (
-        groups.rows.groupBy(keys)
-        .agg(
-            F.expr("count(*) AS n_values"),
-            F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("bounds"),
-        )
-        .withColumn("floor", F.expr(f"if({is_narrowed}, bounds[0], NULL)"))
-        .withColumn("ceiling", F.expr(f"if({is_narrowed}, bounds[1], NULL)"))
-        .select(*keys, "floor", "ceiling")
-    )
-    clamped = F.expr("least(greatest(value, floor), ceiling) AS value")
-    counts = materialize(groups.attach(brackets).rows.groupBy(*keys, clamped).count())
-    totals = {"reached": running_sum(F.col("count")), "n_values": group_sum(F.col("count"))}
-    ranked = by_size(counts, keys, lambda part: with_totals(part, ["value"], **totals))
-    return ranked.groupBy(*keys, "n_values").agg(
-        F.expr("min(value) FILTER (WHERE reached > (n_values - 1) div 2) AS low"),
-        F.expr("min(value) FILTER (WHERE reached > n_values div 2) AS high"),
-    )

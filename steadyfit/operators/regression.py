@@ -17,7 +17,7 @@ from steadyfit.kernels.search import median_line_in_group
 from steadyfit.operators.draws import Search, draw_models
 from steadyfit.operators.groups import Groups, unite
 from steadyfit.operators.lookup import Lookup
-from steadyfit.operators.ordered import exact_median
+from steadyfit.operators.medians import exact_median
 from steadyfit.operators.tiles import map_packed, pack, pack_blocks, with_seed
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS, SEED
 from steadyfit.sources.workspace import materialize, materialize_and_measure
@@ -176,7 +176,8 @@ def _cells_around(rows: DataFrame, keys: list[str], cells_per_unit: int) -> Data
         "r_cell": f"floor({cells_per_unit} * asinh(r / (y_unit / 16 + 1e-4)))",
     }
     summary = {"x": "avg(x)", "y": "avg(y)", "copies": "count(*)", "abs_error": "sum(abs(r))"}
-    return rows.withColumn("r", signed_residual()).groupBy(*keys, *named(cells)).agg(*named(summary))
+    residuals = rows.withColumn("r", signed_residual())
+    return residuals.groupBy(*keys, *named(cells)).agg(*named(summary))
 
 
 def bootstrap_slope(

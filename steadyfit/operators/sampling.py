@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
 from steadyfit.functions.seeded import uniform
 from steadyfit.operators.groups import Groups

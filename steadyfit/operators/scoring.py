@@ -102,6 +102,22 @@ def score_models(
     return with_total_score(scored, own_cutoff, "loss", "loss_rest")
 
 
+def assign_nearest(groups: Groups, lines: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """Per `point_id`, the `n_near` lines within the cutoff, and the nearest with its `residual`.
+
+    Ties go to the lowest `model_id`. Both are null for a point with no line near it.
+    """
+    schema = "point_id BIGINT, n_near BIGINT, model_id BIGINT, residual DOUBLE"
+    tiling = Tiling(groups, lines)
+    nearest = tiling.map(partial(losses.nearest_lines, cutoff=cutoff), schema, "left")
+    if tiling.splits_models:
+        nearest = nearest.withColumnRenamed("n_near", "n_in_chunk")
+        point = [*groups.keys, "point_id"]
+        nearest = lowest(nearest, point, "residual", "model_id", n_near="sum(n_in_chunk)")
+    chosen = (f"if(n_near > 0, {name}, NULL) AS {name}" for name in ("model_id", "residual"))
+    return nearest.selectExpr("point_id", *groups.keys, "n_near", *chosen)
+
+
 def with_total_score(scored: DataFrame, cutoff: float | str, *parts: str) -> DataFrame:
     """Replace the `parts` of the usable rows' loss by `total_score`, which charges all rows."""
     total = f"{' + '.join(parts)} + double(n_rows - n_usable) * {_double(cutoff)} AS total_score"

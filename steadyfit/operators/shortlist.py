@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import signed_residual
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
-from steadyfit.kernels.bounds import TIE_MARGIN, bound_lines_on_grid, bound_tile
+from steadyfit.kernels.bounds import bound_lines_on_grid, bound_tile, may_win
 from steadyfit.kernels.shapes import LINE, Shape
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.tiles import FEW_MODELS, Measure, Tiling, block_rows, pack
@@ -26,7 +26,6 @@ from steadyfit.sources.workspace import materialize
 _X_CELLS, _RESIDUAL_CELLS, _DOUBLINGS = 16, 64, 22
 
 _PILOT_CANDIDATES = 160
-_SUM_ROUNDING = 1e-9
 _BOUNDS = {"lower": Measure("DOUBLE"), "upper": Measure("DOUBLE")}
 
 
@@ -59,8 +58,7 @@ def shortlist(
         bounded = groups.of_partners(bounded).pinned().with_aggregates(to_beat=F.min(upper)).rows
     else:
         bounded = bounded.withColumn("to_beat", F.min(upper).over(contest.rivals))
-    may_win = lower <= F.expr(f"to_beat * {1 + _SUM_ROUNDING}d + {TIE_MARGIN}")
-    return bounded.filter(may_win).select(models.columns)
+    return bounded.filter(may_win(lower, F.col("to_beat"))).select(models.columns)
 
 
 def with_score_bounds(groups: Groups, models: DataFrame, shape: Shape, cutoff: float) -> DataFrame:
@@ -133,10 +131,13 @@ def _grid_cells(groups: Groups) -> DataFrame:
         "x_cell": cell("x - x_centre", "x_unit", _X_CELLS),
         "r_cell": cell("r", "2 * r_unit", _RESIDUAL_CELLS),
     }
-    summary = {"copies": "count(*)", "pilot_a": "first(a)", "pilot_b": "first(b)"}
-    for axis in ("x", "r"):
-        summary |= {axis: f"avg({axis})", f"{axis}_min": f"min({axis})"}
-        summary |= {f"{axis}_max": f"max({axis})"}
+    summary = {
+        "copies": "count(*)",
+        "pilot_a": "first(a)",
+        "pilot_b": "first(b)",
+        **{axis: f"avg({axis})" for axis in placed},
+        **{f"{axis}_{end}": f"{end}({axis})" for axis in placed for end in ("min", "max")},
+    }
     return (
         groups.rows.withColumns(placed)
         .groupBy(*groups.keys, *named(cells))

@@ -1,4 +1,4 @@
-"""Follow lines `nx*x + ny*y + d = 0` through numbered frames, without a per-camera loop.
+"""Follow lines `nx*x + ny*y + d = 0` through numbered frames, without a loop over a camera.
 
 Sightings are linked to their neighbours in time, the links are followed to each chain's start,
 and each chain is smoothed by a local regression. Every step touches a few frames only, so a
@@ -10,8 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from steadyfit.functions.naming import named
 from steadyfit.sources.workspace import materialize_and_measure, store
 
+# A sighting weighs this many times less for each frame that it is away.
+_WEIGHT_DECAY = 3
+
 
 @dataclass(frozen=True)
 class Tracker:
@@ -44,7 +48,7 @@ def track_lines(sightings: DataFrame, tracker: Tracker) -> DataFrame:
 
 
 def _links(sightings: DataFrame, tracker: Tracker) -> DataFrame:
-    """Each sighting's `previous` one, where the two are each other's nearest in time, then place."""
+    """Each sighting's `previous` one, if the two are each other's nearest in time, then place."""
     earlier = sightings.selectExpr(
         "camera_id",
         "sighting.frame_no AS frame_no",
@@ -69,7 +73,10 @@ def _links(sightings: DataFrame, tracker: Tracker) -> DataFrame:
 
 
 def _with_chain_start(linked: DataFrame) -> DataFrame:
-    """Add each chain's `start` by pointer jumping: every pass looks twice as far back."""
+    """Add each chain's `start` by pointer jumping: every pass looks twice as far back.
+
+    Meanwhile, `start` is the earliest sighting reached so far, and `beyond` the one before that.
+    """
     state = linked.selectExpr("*", "sighting AS start", "previous AS beyond")
     while True:
         # A checkpoint would keep Spark's size estimate, which a self-join squares at every pass.
@@ -88,7 +95,7 @@ def _with_chain_start(linked: DataFrame) -> DataFrame:
 
 
 def _smooth(chains: DataFrame, tracker: Tracker) -> DataFrame:
-    """Fit each frame's line to the sightings around it, with weights that fall off by thirds."""
+    """Fit each frame's line to its track's sightings nearby, each of which is a `step` away."""
     # The doubled angle and the foot of the perpendicular do not depend on the normal's sign.
     features = {
         "cos2": "nx * nx - ny * ny",
@@ -96,20 +103,19 @@ def _smooth(chains: DataFrame, tracker: Tracker) -> DataFrame:
         "foot_x": f"{tracker.focus_x} - offset * nx",
         "foot_y": f"{tracker.focus_y} - offset * ny",
     }
-    local_fits = [
-        f"if(count(*) = 1, max({value}),"
-        f" (sum(w * k * k) * sum(w * ({value})) - sum(w * k) * sum(w * k * ({value})))"
-        f" / (sum(w) * sum(w * k * k) - pow(sum(w * k), 2))) AS {name}"
-        for name, value in features.items()
-    ]
-    in_track = "bool_or(k = 0 OR k < 0 AND frame_no > previous.frame_no) AS in_track"
-    seen_as = "max(if(k = 0, sighting.line_no, NULL)) AS line_no"
+    per_frame = {
+        "is_in_track": "bool_or(step = 0 OR (step < 0 AND frame_no > previous.frame_no))",
+        "line_no": "max(sighting.line_no) FILTER (WHERE step = 0)",
+        **{name: _local_trend(value) for name, value in features.items()},
+    }
+    steps = f"explode(sequence(-{tracker.max_missed}, {tracker.max_missed})) AS step"
+    weight = f"pow({_WEIGHT_DECAY}, -abs(step)) AS weight"
     return (
-        chains.selectExpr("*", f"explode(sequence(-{tracker.max_missed}, {tracker.max_missed})) k")
-        .selectExpr("*", "sighting.frame_no + k AS frame_no", "pow(3, -abs(k)) AS w")
+        chains.selectExpr("*", steps)
+        .selectExpr("*", "sighting.frame_no + step AS frame_no", weight)
         .groupBy("camera_id", "start", "frame_no")
-        .agg(*map(F.expr, [in_track, seen_as, *local_fits]))
-        .filter("in_track")
+        .agg(*named(per_frame))
+        .filter("is_in_track")
         .selectExpr(
             "camera_id",
             "start.frame_no AS first_frame_no",
@@ -121,3 +127,11 @@ def _smooth(chains: DataFrame, tracker: Tracker) -> DataFrame:
             "-(nx * foot_x + ny * foot_y) AS d",
         )
     )
+
+
+def _local_trend(value: str) -> str:
+    """SQL for the weighted least-squares line of a value over `step`, taken at step 0."""
+    total, first, second = "sum(weight)", "sum(weight * step)", "sum(weight * step * step)"
+    plain, moment = f"sum(weight * ({value}))", f"sum(weight * step * ({value}))"
+    trend = f"({second} * {plain} - {first} * {moment}) / ({total} * {second} - pow({first}, 2))"
+    return f"if(count(*) = 1, max({value}), {trend})"

@@ -6,7 +6,7 @@ Their docstrings share a few terms:
 - A *repeat* is a row delivered again under the same `point_id`. Each job says whether it counts.
 - A set's *line in use* is the finite `a` and `b` that `point_sets` lists for it.
 - A *residual* is the vertical distance `|y - (a*x + b)|`. An *inlier* has one below the cutoff.
-- A line's *score* sums the residuals, each capped at the cutoff. An unusable point costs the cutoff.
+- A line's *score* sums the residuals, capped at the cutoff. An unusable point costs the cutoff.
 
 Jobs that write take an `out_dir`; without one they use a new folder in the shared checkpoint
 folder. `sql/` restates the jobs that have one right answer in plain SQL, for the tests.

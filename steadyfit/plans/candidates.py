@@ -11,12 +11,13 @@ from steadyfit.functions.lines import capped_loss, is_inlier
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import snap_to_zero
 from steadyfit.functions.seeded import uniform
+from steadyfit.operators.change_point import best_split
 from steadyfit.operators.groups import Groups, by_size, lowest
-from steadyfit.operators.line_choice import assign_nearest, best_split, least_median_line
 from steadyfit.operators.lookup import Lookup
+from steadyfit.operators.medians import least_median_line
 from steadyfit.operators.ordered import running_max, with_rank, with_totals
 from steadyfit.operators.regression import least_squares
-from steadyfit.operators.scoring import round_score, score_lines, score_models
+from steadyfit.operators.scoring import assign_nearest, round_score, score_lines, score_models
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS, SEED
 from steadyfit.sources.tables import SET, proposed_lines, set_points, usable_points
 from steadyfit.sources.workspace import materialize
@@ -78,7 +79,8 @@ def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoffs = F.explode(F.lit([float(cutoff) for cutoff in SWEPT_CUTOFFS])).alias("cutoff")
     scored = score_lines(set_points(spark, data_dir), proposed_lines(spark, data_dir, cutoffs), SET)
     best = lowest(scored.filter("n_rows > 0"), ["set_id", "cutoff"], "total_score", "model_id")
-    return best.select("set_id", F.col("cutoff").cast("int"), "model_id", "total_score", "n_inliers")
+    whole_cutoff = F.col("cutoff").cast("int")
+    return best.select("set_id", whole_cutoff, "model_id", "total_score", "n_inliers")
 
 
 def compare_loss_rules(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:

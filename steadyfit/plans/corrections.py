@@ -49,18 +49,23 @@ class PointStore:
         """Apply the valid fixes, and put the others in the quarantine."""
         self.quarantine.append(fixes.filter(f"NOT {_IS_VALID}").dropDuplicates(["fix_id"]))
         changes = deciding_fixes(fixes).selectExpr("point_id", "struct(*) AS new")
-        is_newer = "(fix_id IS NULL OR (new.fixed_at, new.fix_id) > (fixed_at, fix_id))"
+        is_later = "(new.fixed_at, new.fix_id) > (fixed_at, fix_id)"
+        is_newer = f"new IS NOT NULL AND (fix_id IS NULL OR {is_later})"
         changing = ("set_id", "x", "y", "is_deleted", "fixed_at", "fix_id")
-        merged = (f"if(new IS NOT NULL AND {is_newer}, new.{c}, {c}) AS {c}" for c in changing)
+        merged = (f"if({is_newer}, new.{name}, {name}) AS {name}" for name in changing)
         joined = self.table.read().join(changes, "point_id", "full")
         was_delivered = "coalesce(was_delivered, false) AS was_delivered"
         self.table.replace(joined.selectExpr("point_id", was_delivered, *merged))
 
     def read(self) -> DataFrame:
         """The points that are left, each with its `origin`."""
-        origin = "if(fix_id IS NULL, 'original', if(was_delivered, 'updated', 'inserted')) AS origin"
-        left = self.table.read().filter("NOT is_deleted")
-        return left.select("point_id", "set_id", *map(finite_or_null, "xy"), F.expr(origin))
+        origin = (
+            F.when(F.col("fix_id").isNull(), "original")
+            .when(F.col("was_delivered"), "updated")
+            .otherwise("inserted")
+        )
+        left = self.table.read().filter("NOT is_deleted").withColumn("origin", origin)
+        return left.select("point_id", "set_id", finite_or_null("x"), finite_or_null("y"), "origin")
 
 
 def deciding_fixes(fixes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from steadyfit.functions.numeric import snap_to_zero
 from steadyfit.operators import regression
 from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import Groups, by_size
-from steadyfit.operators.ordered import exact_median
+from steadyfit.operators.medians import exact_median
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED
 from steadyfit.sources.tables import SET, lines_in_use, usable_points
 

@@ -71,7 +71,9 @@ def shuffled_points(
     return sample.select("set_id", "slot", "point_id", "x", "y")
 
 
-def whole_table_pairs(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
+def whole_table_pairs(
+    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS
+) -> DataFrame:
     """Zip two samples of all points into the pairs that the fit of the whole table tries."""
     points = as_one_group(set_points(spark, data_dir, "point_id"))
     return draw_pairs(points, WHOLE_TABLE, iterations).select(PAIR_COLUMNS)
@@ -174,7 +176,8 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_losses(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Give what each point, usable or not, adds to the score of its set's line in use."""
-    points = lookup_join(set_points(spark, data_dir, "point_id"), lines_in_use(spark, data_dir), SET)
+    points = set_points(spark, data_dir, "point_id")
+    points = lookup_join(points, lines_in_use(spark, data_dir), SET)
     return points.select("point_id", "set_id", lines.capped_loss(cutoff).alias("loss"))
 
 

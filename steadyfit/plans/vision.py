@@ -1,81 +1,135 @@
-"""Jobs on camera images and range scans: lines, lane marks, rims and planes."""
+"""Jobs on the edge points of camera images in `edge_frames`, and the scans in `cloud_points`.
+
+Apart from `fit_sample_lists`, distances are perpendicular and points that are not finite are
+ignored. Repeated points count.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
 from steadyfit.kernels.search import Peeling
-from steadyfit.kernels.shapes import CIRCLE, FREE_LINE, PLANE
+from steadyfit.kernels.shapes import CIRCLE, FREE_LINE, PLANE, Shape
 from steadyfit.operators import consensus
 from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.ordered import running_max, with_position, with_totals
 from steadyfit.operators.tracking import Tracker, track_lines
-from steadyfit.settings import CUTOFF, ITERATIONS
+from steadyfit.settings import CUTOFF, ITERATIONS, SEED
 from steadyfit.sources.tables import read_table
 from steadyfit.sources.workspace import materialize
 
 PIXEL_CUTOFF = 3.0
 METRE_CUTOFF = 0.05
 MIN_LANE_POINTS = 10
+MIN_NEEDLE_POINTS = 5
 
 _FRAME = ["frame_id"]
-
-
-def _edge_points(frames: DataFrame) -> DataFrame:
-    """One row per list element. A frame without any keeps one row of nulls."""
-    return frames.selectExpr("frame_id", "inline_outer(samples)")
-
-
-def _frames_showing(spark: SparkSession, data_dir: str, scene: str) -> DataFrame:
-    return read_table(spark, data_dir, "edge_frames").filter(F.col("scene") == scene)
-
-
-def _fit_or_null(points: DataFrame, key: str, search: Search) -> DataFrame:
-    """Every group with its `n_usable`, and its best model if it has one."""
-    is_usable = all_finite(*search.shape.coordinates)
-    counts = points.groupBy(key).agg(F.count_if(is_usable).alias("n_usable"))
-    fits = consensus.best_models(points.filter(is_usable), [key], search)
-    fits = fits.select(key, *search.shape.parameters, "total_score", "n_inliers")
-    return counts.join(fits, key, "left")
+_FROM_LINE = "abs(nx * x + ny * y + d)"
+_FROM_PLANE = "abs(nx * x + ny * y + nz * z + d)"
 
 
 def fit_sample_lists(
-    spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, cutoff: float = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit a line to the list of points in each row, and return it nested as `model` and `score`.
 
     One row per frame. Pairs are drawn with replacement; without two different x, both are null.
     """
-    frames = read_table(spark, data_dir, "edge_frames")
-    fits = consensus.first_best_draw(_edge_points(frames), _FRAME, Search(iterations, cutoff))
+    frames, search = read_table(spark, data_dir, "edge_frames"), Search(iterations, cutoff, seed)
+    fits = consensus.first_best_draw(_edge_points(frames), _FRAME, search)
     fits = fits.selectExpr("frame_id", "struct(a, b) AS model", "total_score AS score")
     sizes = frames.selectExpr("frame_id", "bigint(coalesce(array_size(samples), 0)) AS n_samples")
     return sizes.join(fits, _FRAME, "left")
 
 
-def fit_circle(spark: SparkSession, data_dir: str, cutoff: float = PIXEL_CUTOFF) -> DataFrame:
+def fit_circle(
+    spark: SparkSession, data_dir: str, cutoff: float = PIXEL_CUTOFF, seed: int = SEED
+) -> DataFrame:
     """Find the round rim among the edge points of each dial image, despite needle and clutter.
 
     One row per dial frame. The circle passes through three of its usable points, and is null if
     all of them lie on one straight line.
     """
     points = _edge_points(_frames_showing(spark, data_dir, "dial"))
-    return _fit_or_null(points, "frame_id", Search(draws_to_reach(0.01), cutoff, shape=CIRCLE))
+    return _fit_or_null(points, "frame_id", _search(CIRCLE, cutoff, seed))
+
 
+def read_dial_needles(
+    spark: SparkSession, data_dir: str, cutoff: float = PIXEL_CUTOFF, seed: int = SEED
+) -> DataFrame:
+    """Read each dial: find its rim, then the straight needle among the points inside the rim.
 
-def fit_plane(spark: SparkSession, data_dir: str, cutoff: float = METRE_CUTOFF) -> DataFrame:
+    One row per frame that shows both. `needle_degrees` runs from the x axis towards the y axis, to
+    the side of the centre on which the needle's points lie. A line that has few points, or that
+    passes the centre by more than a tenth of the radius, is clutter, and `is_needle` is false.
+    """
+    along = "(x - centre_x) * ny - (y - centre_y) * nx"
+    reading = {
+        "radius": "first(radius)",
+        "needle_degrees": f"pmod(degrees(atan2(-sum(nx * ({along})), sum(ny * ({along})))), 360)",
+        "off_centre": "first(abs(nx * centre_x + ny * centre_y + d))",
+        "n_needle_points": "count(*)",
+    }
+
+    def read(frames: Groups) -> DataFrame:
+        rims = consensus.best_in(frames, _search(CIRCLE, cutoff, seed))
+        faces = frames.attach(materialize(rims.select(*_FRAME, *CIRCLE.parameters)))
+        faces = faces.where(f"hypot(x - centre_x, y - centre_y) <= radius - {cutoff}")
+        needles = consensus.best_in(faces, _search(FREE_LINE, cutoff, seed))
+        on_needle = faces.attach(needles.select(*_FRAME, *FREE_LINE.parameters))
+        return on_needle.where(f"{_FROM_LINE} < {cutoff}").aggregate(**reading)
+
+    points = _edge_points(_frames_showing(spark, data_dir, "dial")).filter(all_finite("x", "y"))
+    is_needle = F.expr(f"n_needle_points >= {MIN_NEEDLE_POINTS} AND off_centre <= radius / 10")
+    return by_size(points, _FRAME, read).withColumn("is_needle", is_needle)
+
+
+def fit_plane(
+    spark: SparkSession, data_dir: str, cutoff: float = METRE_CUTOFF, seed: int = SEED
+) -> DataFrame:
     """Find the dominant plane, such as a floor or a wall, in each 3-D scan.
 
     One row per scan, with the plane `nx*x + ny*y + nz*z + d = 0`. Its normal has length 1, and a
     positive last non-zero component. It is null if all usable points lie on one straight line.
     """
     points = read_table(spark, data_dir, "cloud_points")
-    return _fit_or_null(points, "scan_id", Search(draws_to_reach(0.01), cutoff, shape=PLANE))
+    return _fit_or_null(points, "scan_id", _search(PLANE, cutoff, seed))
+
+
+def extract_planes(
+    spark: SparkSession,
+    data_dir: str,
+    max_planes: int = 3,
+    cutoff: float = METRE_CUTOFF,
+    min_inliers: int = 10,
+    min_share: float = 0.1,
+    seed: int = SEED,
+) -> DataFrame:
+    """Find the surfaces of each 3-D scan by fitting a plane, removing its inliers and going on.
+
+    One row per scan and `plane_no`, for the planes that take `min_inliers` points and `min_share`
+    of the scan. `tilt_degrees` is 0 for a level floor and 90 for an upright wall.
+    """
+    points, search = read_table(spark, data_dir, "cloud_points"), _search(PLANE, cutoff, seed)
+    peeling = Peeling(max_planes, min_inliers, min_share)
+    planes = consensus.peel_models(points, ["scan_id"], search, peeling, F.expr(_FROM_PLANE))
+    tilt = "degrees(atan2(hypot(nx, ny), nz)) AS tilt_degrees"
+    return planes.filter("accepted").selectExpr(
+        "scan_id", "model_no AS plane_no", *PLANE.parameters, tilt, "n_inliers"
+    )
 
 
 def detect_lane_lines(
-    spark: SparkSession, data_dir: str, cutoff: float = PIXEL_CUTOFF, max_lines: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: float = PIXEL_CUTOFF,
+    max_lines: int = 2,
+    seed: int = SEED,
 ) -> DataFrame:
     """Find the lane marks in each road image, at any angle, upright ones included.
 
@@ -83,9 +137,8 @@ def detect_lane_lines(
     earlier lines left. It `is_lane` if enough of them lie within the cutoff.
     """
     points = _edge_points(_frames_showing(spark, data_dir, "road"))
-    search = Search(draws_to_reach(0.01), cutoff, shape=FREE_LINE)
-    distance = F.expr("abs(nx * x + ny * y + d)")
-    return consensus.peel_models(points, _FRAME, search, Peeling(max_lines), distance).selectExpr(
+    search, peeling = _search(FREE_LINE, cutoff, seed), Peeling(max_lines)
+    return consensus.peel_models(points, _FRAME, search, peeling, F.expr(_FROM_LINE)).selectExpr(
         "frame_id",
         "model_no AS line_no",
         "n_rows AS n_remaining",
@@ -97,7 +150,7 @@ def detect_lane_lines(
 
 
 def track_lanes_over_frames(
-    spark: SparkSession, data_dir: str, tracker: Tracker | None = None
+    spark: SparkSession, data_dir: str, tracker: Tracker | None = None, seed: int = SEED
 ) -> DataFrame:
     """Follow each lane mark through its camera's frames, smoothing its line and bridging gaps.
 
@@ -115,7 +168,7 @@ def track_lanes_over_frames(
     frames = read_table(spark, data_dir, "edge_frames")
     frames = frames.select("camera_id", "frame_id", "captured_at")
     frames = materialize(by_size(frames, ["camera_id"], number_frames))
-    sightings = detect_lane_lines(spark, data_dir).filter("is_lane").join(frames, _FRAME)
+    sightings = detect_lane_lines(spark, data_dir, seed=seed).filter("is_lane").join(frames, _FRAME)
     tracks = track_lines(materialize(sightings), tracker or Tracker())
     return tracks.join(frames, ["camera_id", "frame_no"]).selectExpr(
         "camera_id",
@@ -126,3 +179,26 @@ def track_lanes_over_frames(
         "line_no IS NULL AS is_bridged",
         *FREE_LINE.parameters,
     )
+
+
+def _search(shape: Shape, cutoff: float, seed: int) -> Search:
+    """Enough draws to be all but sure of a model among the best one per cent."""
+    return Search(draws_to_reach(0.01), cutoff, seed, shape)
+
+
+def _frames_showing(spark: SparkSession, data_dir: str, scene: str) -> DataFrame:
+    return read_table(spark, data_dir, "edge_frames").filter(F.col("scene") == scene)
+
+
+def _edge_points(frames: DataFrame) -> DataFrame:
+    """One row per list element. A frame without any keeps one row of nulls."""
+    return frames.selectExpr("frame_id", "inline_outer(samples)")
+
+
+def _fit_or_null(points: DataFrame, key: str, search: Search) -> DataFrame:
+    """Every group with its `n_usable`, and its best model if it has one."""
+    is_usable = all_finite(*search.shape.coordinates)
+    counts = points.groupBy(key).agg(F.count_if(is_usable).alias("n_usable"))
+    fits = consensus.best_models(points.filter(is_usable), [key], search)
+    fits = fits.select(key, *search.shape.parameters, "total_score", "n_inliers")
+    return counts.join(fits, key, "left")

@@ -64,10 +64,10 @@ def parse_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
 def _parse_whole_files(files: DataFrame) -> DataFrame:
     lines = F.split(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)), "\n")
-    files = files.select("file", F.filter(lines, lambda line: ~csv_text.is_blank(line)).alias("all"))
-    files = _with_layout(files.withColumn("header", F.get("all", 0)))
-    rows = files.select("*", F.posexplode("all").alias("line_no", "line_text")).filter("line_no > 0")
-    return _parse_rows(rows, FILE)
+    files = files.withColumn("lines", F.filter(lines, lambda line: ~csv_text.is_blank(line)))
+    files = _with_layout(files.withColumn("header", F.get("lines", 0)))
+    numbered = files.selectExpr("*", "posexplode(lines) AS (line_no, line_text)")
+    return _parse_rows(numbered.filter("line_no > 0"), FILE)
 
 
 def _parse_splits(text: DataFrame) -> DataFrame:

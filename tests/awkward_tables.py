@@ -228,9 +228,10 @@ def _csv_lines(rng) -> list[tuple]:
     broken += ["", "   ", ",x,y", ",x,y", ",,", '8," 1.5 ","+2E1"', "9, .5 ,-3.,surplus", "1.0,1,2"]
     broken += ["9223372036854775808,1,2", "-4,1,2", "-4,1,2", "10,1,2\r", "11,١,2"]
     remark = '"' + 'said ""so"", twice, ' * 400 + '"'
+    two_files = "in/samples_for_line_a_7.5_b_-1e1.csv"
     files = {
-        ("in/samples_for_line_a_7.5_b_-1e1.csv", 0): ["", ",x,y", *body(150, 7.5, -10, "{i},{x},{y}")],
-        ("in/samples_for_line_a_7.5_b_-1e1.csv", 3): [",Y, X", *body(30, 7.5, -10, "{i},{y},{x}")],
+        (two_files, 0): ["", ",x,y", *body(150, 7.5, -10, "{i},{x},{y}")],
+        (two_files, 3): [",Y, X", *body(30, 7.5, -10, "{i},{y},{x}")],
         ("samples_for_line_a_1_b_1.csv", 0): [",x,y", *broken],
         ("ünï code/a=b%20:*.csv", -1): ['note,"x",y,x', *body(25, 2, 0, remark + ",{x},{y},0")],
         ("in/samples_for_line_a_nan_b_1.csv", 0): [",u,v", "0,1,2", "1,2,3"],
@@ -258,7 +259,8 @@ def _edge_frames(rng) -> list[tuple]:
         for lane in (0,) if frame_no in (5, 6) else (0, 1):
             y = rng.uniform(360, 720, 30)
             samples += zip(lane_x(frame_no, lane, y) + rng.normal(0, 0.7 * (frame_no != 4), 30), y)
-        rows.append((1, "road", None if frame_no == 3 else frame_no, None if frame_no == 9 else samples))
+        minute = None if frame_no == 3 else frame_no
+        rows.append((1, "road", minute, None if frame_no == 9 else samples))
     angles = rng.uniform(0, 6.3, 50)
     rim = list(zip(600 + 200 * np.cos(angles), 300 + 200 * np.sin(angles) + rng.normal(0, 1, 50)))
     straight = [(0.1 * i, 0.3 * i + 7) for i in range(70)]

@@ -21,7 +21,8 @@ def usable(rows: pd.DataFrame, axes: str = "xy") -> np.ndarray:
 
 
 def groups_with_a_line(points: pd.DataFrame, keys, n_sites: int = 2) -> dict:
-    return {key: rows for key, rows in points.groupby(keys) if len({*usable(rows)[:, 0]}) >= n_sites}
+    groups = points.groupby(keys)
+    return {key: rows for key, rows in groups if len({*usable(rows)[:, 0]}) >= n_sites}
 
 
 def samples_of(points: np.ndarray, size: int) -> np.ndarray:
@@ -44,8 +45,8 @@ def line_distances(points: np.ndarray, a, b) -> np.ndarray:
 def line_scores(rows: pd.DataFrame, a, b, cutoff: float = 20.0):
     points = usable(rows)
     if np.size(a) > 500:
-        runs = range(0, len(a), 500)
-        return np.concatenate([line_scores(rows, a[i : i + 500], b[i : i + 500], cutoff) for i in runs])
+        runs = (slice(start, start + 500) for start in range(0, len(a), 500))
+        return np.concatenate([line_scores(rows, a[run], b[run], cutoff) for run in runs])
     capped = np.minimum(line_distances(points, a, b), cutoff)
     return capped.sum(axis=-1) + cutoff * (len(rows) - len(points))
 

@@ -24,7 +24,8 @@ def result_of(request):
             chosen = [test.callspec.params for test in own_tests]
             names = [params["name"] for params in chosen if params["tables"] == tables.case]
             with ThreadPoolExecutor(max_workers=5) as pool:
-                runs[tables.case] = {job: pool.submit(tables.rows, EXACT_JOBS[job]) for job in names}
+                started = {job: pool.submit(tables.rows, EXACT_JOBS[job]) for job in names}
+            runs[tables.case] = started
         return runs[tables.case][name].result()
 
     return run

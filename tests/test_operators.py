@@ -14,6 +14,7 @@ from steadyfit.functions.seeded import sample_fraction
 from steadyfit.operators import ordered
 from steadyfit.operators.groups import by_size, repeat_rows
 from steadyfit.operators.lookup import Lookup
+from steadyfit.operators.medians import exact_median
 from steadyfit.operators.tiles import pack_tiles
 from steadyfit.plans import candidates, diagnostics
 from steadyfit.settings import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
@@ -61,7 +62,11 @@ def test_salt_spreads_a_hot_key_and_its_copies(spark, skewed):
 
 @pytest.mark.parametrize(
     "job",
-    [candidates.candidate_scores, diagnostics.residuals_by_x_band, monitoring.stream_outlier_alerts],
+    [
+        candidates.candidate_scores,
+        diagnostics.residuals_by_x_band,
+        monitoring.stream_outlier_alerts,
+    ],
 )
 def test_jobs_work_without_any_broadcast(awkward, job):
     with session_settings(awkward.spark, NO_BROADCAST):
@@ -73,7 +78,8 @@ def test_tiles_are_bounded_and_spread_whichever_side_is_hot(spark, skewed, n_lin
     lines = frame_of(spark, set_id=[0] * n_lines, a=np.arange(n_lines, dtype=float))
 
     def tile(groups):
-        return pack_tiles(groups, groups.share_of(lines)).selectExpr("size(points) n", "size(models) k")
+        packed = pack_tiles(groups, groups.share_of(lines))
+        return packed.selectExpr("size(points) AS n", "size(models) AS k")
 
     with session_settings(spark, {GROUP_ROWS_KEY: "100"}):
         tiles = by_size(skewed, ["set_id"], tile, partners=lines)
@@ -147,11 +153,12 @@ def test_totals_in_order(skewed, either_size):
 
 
 @pytest.mark.parametrize(("lower", "rule"), [(False, "midpoint"), (True, "lower")])
-def test_medians_are_exact_beyond_the_sketch(spark, lower, rule):
+def test_medians_of_large_groups_are_exact(spark, lower, rule):
     rng = np.random.default_rng(6)
-    groups = [rng.normal(size=90_000), rng.normal(size=50_001), np.repeat([1.0, 9.0], 20_000), [4.0]]
+    two_values = np.repeat([1.0, 9.0], 20_000)
+    groups = [rng.normal(size=90_000), rng.normal(size=50_001), two_values, [4.0]]
     rows = pd.concat(pd.DataFrame({"set_id": i, "v": values}) for i, values in enumerate(groups))
-    median = partial(ordered.exact_median, value=F.col("v"), lower=lower)
+    median = partial(exact_median, value=F.col("v"), lower=lower)
     found = by_size(frame_of(spark, **rows).repartition(7), ["set_id"], median).toPandas()
     expected = rows.groupby("set_id").v.quantile(interpolation=rule)
     assert found.set_index("set_id")["median"].to_dict() == expected.to_dict()
@@ -180,8 +187,8 @@ def test_sample_fraction_rounds_exact_halves_to_even(spark):
 def test_the_fit_has_no_cross_join_and_reads_only_what_it_needs(awkward, either_size, capsys):
     points = awkward.spark.read.parquet(f"{awkward.folder}/sample_points.parquet")
     plan = plan_of(fit_line(points.filter("sensor_id = 2")), capsys)
-    for unwanted in ("Cartesian", "NestedLoop", "BatchEvalPython", "SinglePartition", "observed_at"):
-        assert unwanted not in plan
+    unwanted = ("Cartesian", "NestedLoop", "BatchEvalPython", "SinglePartition", "observed_at")
+    assert [part for part in unwanted if part in plan] == []
 
 
 def test_filters_reach_the_scan(awkward, capsys):

@@ -18,10 +18,11 @@ def test_an_unfinished_write_is_not_seen(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), "id BIGINT")
     assert table.read().collect() == []
     table.replace(spark.range(3))
+    failing = spark.range(99).selectExpr("if(id < 90, id, raise_error('made-up failure')) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(99).selectExpr("if(id < 90, id, raise_error('made-up failure')) id"))
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    table.commit(unmarked.parquet, full=True)
+        table.replace(failing)
+    without_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    table.commit(spark.range(5).write.options(**without_marker).parquet, full=True)
     assert table.read().count() == 3
     table.append(spark.range(1))
     assert table.read().count() == read_output(spark, str(tmp_path)).count() == 4

@@ -54,7 +54,8 @@ def test_zipped_pairs(tables, iterations):
     for side in (1, 2):
         drawn = side_of(pairs, side, points)
         assert_without_replacement(drawn, points)
-        assert_count_plausible(drawn.point_id.isin(points.point_id[is_early]).sum(), chance[is_early])
+        n_early = drawn.point_id.isin(points.point_id[is_early]).sum()
+        assert_count_plausible(n_early, chance[is_early])
 
 
 def test_steps_of_the_zipped_sampler_agree(tables):

@@ -7,7 +7,7 @@ import pytest
 from steadyfit.operators.tracking import Tracker, track_lines
 from steadyfit.plans import vision
 from tests import brute_force as brute
-from tests.awkward_tables import lane_x
+from tests.awkward_tables import lane_x, write_table
 from tests.brute_force import assert_good_line, close, usable
 from tests.support import frame_of
 
@@ -85,6 +85,36 @@ def test_planes(tables):
             assert_good_model(fit, np.abs((points * normal).sum(axis=1) + fit.d), rivals, 0.05, 3)
 
 
+def test_needles_are_read_at_any_angle(spark, tmp_path, either_size):
+    rng, degrees = np.random.default_rng(3), [5, 90, 135, 180, 270, 310]
+
+    def on_dial(distance, angle):
+        spots = 600 + 300j + distance * np.exp(1j * angle) + rng.normal(0, 0.5, np.shape(angle))
+        return list(zip(spots.real, spots.imag))
+
+    rim = on_dial(200, rng.uniform(0, 6.3, 50))
+    clutter = on_dial(rng.uniform(60, 400, 12), rng.uniform(0, 6.3, 12)) + [None, (np.nan, 1)]
+    needles = [on_dial(np.linspace(10, 160, 12), np.radians([angle] * 12)) for angle in degrees]
+    frames = [rim + clutter + needle for needle in [*needles, []]] + [None, rim[:2]]
+    rows = [(i, 1, "dial", None, samples) for i, samples in enumerate(frames)]
+    write_table(tmp_path / "edge_frames.parquet", "edge_frames", rows)
+    readings = vision.read_dial_needles(spark, str(tmp_path)).toPandas().sort_values("frame_id")
+    assert list(readings.is_needle) == [True] * len(degrees) + [False]
+    assert list(readings.needle_degrees[readings.is_needle]) == pytest.approx(degrees, abs=1.5)
+
+
+def test_floor_and_wall_are_extracted_and_clutter_is_not(spark, tmp_path, either_size):
+    rng = np.random.default_rng(4)
+    floor = [(x, y, x / 10) for x, y in rng.uniform(0, 5, (120, 2))]
+    wall = [(6, y, z) for y, z in rng.uniform(1, 5, (60, 2))]
+    scan = [*floor, *wall, *rng.uniform(1, 5, (30, 3)), (np.nan, 0, 0), (None, 0, 0)]
+    rows = [(1, *point) for point in scan] + [(2, 0, 0, 0)]
+    write_table(tmp_path / "cloud_points.parquet", "cloud_points", rows)
+    planes = vision.extract_planes(spark, str(tmp_path)).toPandas().sort_values("plane_no")
+    assert list(planes.n_inliers) == [120, 60]
+    assert list(planes.tilt_degrees) == pytest.approx([np.degrees(np.arctan(0.1)), 90])
+
+
 def test_lane_marks(tables):
     frames = frames_of(tables, "road")
     found = tables.run(vision.detect_lane_lines).set_index(["frame_id", "line_no"])
@@ -124,7 +154,8 @@ def test_tracks_follow_the_planted_marks_across_gaps(awkward):
     for lane, track in enumerate(by_place):
         assert list(track.frame_id) == list(range(14))
         for y in (400, 700):
-            assert abs(track.nx * lane_x(track.frame_id, lane, y) + track.ny * y + track.d).max() < 2
+            x = lane_x(track.frame_id, lane, y)
+            assert abs(track.nx * x + track.ny * y + track.d).max() < 2
 
 
 def test_smoothing_lowers_noise_and_a_long_gap_ends_a_track(spark):
