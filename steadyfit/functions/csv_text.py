@@ -1,5 +1,7 @@
 """Expressions that read the text of point files: fields, numbers and file names."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ SAMPLE_FILE_PATTERN = r"(?:^|/)samples_for_line_a_([^_/\s]+)_b_([^_/\s]+)\.csv\z
 
 _FIELD = r',(\s*+"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 _QUOTED = r'^\s*"(.*)"\s*\z'
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_WHOLE = r"^[+-]?\d++\z"
+_DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_WHOLE = r"^\s*+[+-]?\d++\s*+\z"
 _PADDING = " \t\r\n\f\v"
 
 
-def is_blank(line: Column | str) -> Column:
-    """Whether a line holds nothing but white space."""
-    return F.btrim(line, F.lit(_PADDING)) == ""
+def has_text(line: Column) -> Column:
+    """Whether a line holds anything but white space."""
+    return line.rlike(r"\S")
 
 
 def split_fields(line: Column) -> Column:
@@ -25,19 +27,23 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def field_text(field: Column) -> Column:
-    """A raw field without its enclosing quotes and padding."""
-    unquoted = F.when(field.contains('"'), F.regexp_replace(field, _QUOTED, "$1")).otherwise(field)
-    return F.btrim(unquoted, F.lit(_PADDING))
+def unquoted(field: Column) -> Column:
+    """A raw field without its enclosing quotes."""
+    return F.when(field.contains('"'), F.regexp_replace(field, _QUOTED, "$1")).otherwise(field)
+
+
+def column_names(header: Column) -> Column:
+    """The names in a header, in lower case and without quotes or padding."""
+    fields = split_fields(F.lower(header))
+    return F.transform(fields, lambda field: F.btrim(unquoted(field), F.lit(_PADDING)))
 
 
 def decimal_number(text: Column) -> Column:
-    """The text as a double if it is a finite decimal number, else null.
+    """The text as a double if it is a decimal number, else null. One such as `1e999` is infinite.
 
-    A plain cast would also let `nan`, `inf`, `1e999`, `1d` and hexadecimal numbers through.
+    A plain cast would also let `nan`, `1d` and hexadecimal numbers through.
     """
-    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def whole_number(text: Column) -> Column:
@@ -53,4 +59,5 @@ def sample_file_name() -> Column:
 def line_in_file_name(path: Column | str) -> dict[str, Column]:
     """The `a` and `b` that a path's last part claims; both null for any other name."""
     a, b = (decimal_number(F.regexp_extract(path, SAMPLE_FILE_PATTERN, i)) for i in (1, 2))
-    return {"a": F.when(b.isNotNull(), a), "b": F.when(a.isNotNull(), b)}
+    are_finite = (F.abs(a) < math.inf) & (F.abs(b) < math.inf)
+    return {"a": F.when(are_finite, a), "b": F.when(are_finite, b)}

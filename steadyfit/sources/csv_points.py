@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 from steadyfit import settings
 from steadyfit.functions import csv_text
 from steadyfit.functions.naming import named
+from steadyfit.functions.numeric import finite_or_null
 from steadyfit.operators.groups import repeat_rows
 from steadyfit.operators.lookup import lookup_join
 
 FILE = ["file"]
 
+# On a local disk, Hadoop would otherwise put a checksum file beside each of many small files.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _TEXT_COLUMNS = ("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
 _LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -64,9 +71,10 @@ def parse_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
 def _parse_whole_files(files: DataFrame) -> DataFrame:
     lines = F.split(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)), "\n")
-    files = files.withColumn("lines", F.filter(lines, lambda line: ~csv_text.is_blank(line)))
+    files = files.withColumn("lines", F.filter(lines, csv_text.has_text))
     files = _with_layout(files.withColumn("header", F.get("lines", 0)))
-    numbered = files.selectExpr("*", "posexplode(lines) AS (line_no, line_text)")
+    # For an inner explode, Spark would split each file twice more to check that it has lines.
+    numbered = files.selectExpr("*", "posexplode_outer(lines) AS (line_no, line_text)")
     return _parse_rows(numbered.filter("line_no > 0"), FILE)
 
 
@@ -83,7 +91,7 @@ def _parse_splits(text: DataFrame) -> DataFrame:
 
 def _with_header(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """The non-blank lines, each with its file's `header`, `header_no` and layout."""
-    lines = lines.filter(~csv_text.is_blank("line_text"))
+    lines = lines.filter(csv_text.has_text(F.col("line_text")))
     first = {"header": "min_by(line_text, line_no)", "header_no": "min(line_no)"}
     headers = lines.groupBy(*file_keys).agg(*named(first))
     return lookup_join(lines, _with_layout(headers), file_keys)
@@ -91,7 +99,7 @@ def _with_header(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add the positions that the `header` gives each column: -1 for one that it lacks."""
-    names = F.transform(csv_text.split_fields(F.lower("header")), csv_text.field_text)
+    names = csv_text.column_names(F.col("header"))
     positions = {
         "row_index_at": "if(names[0] = '', 0, -1)",
         "x_at": "int(array_position(names, 'x')) - 1",
@@ -107,12 +115,13 @@ def _parse_rows(rows: DataFrame, file_keys: Sequence[str]) -> DataFrame:
         "x": csv_text.decimal_number,
         "y": csv_text.decimal_number,
     }
-    texts = {name: csv_text.field_text(F.expr(f"get(fields, {name}_at)")) for name in readers}
+    texts = {name: csv_text.unquoted(F.expr(f"get(fields, {name}_at)")) for name in readers}
     has_columns = F.expr("least(x_at, y_at) >= 0 AS has_columns")
     return (
         rows.withColumn("fields", csv_text.split_fields(F.col("line_text")))
         .select(*file_keys, *named(texts), has_columns, "line_text")
         .withColumns({name: read(F.col(name)) for name, read in readers.items()})
+        .withColumns({axis: finite_or_null(axis) for axis in ("x", "y")})
     )
 
 
@@ -123,7 +132,8 @@ def write_points(points: DataFrame, folder: str, by: Sequence[str] = ()) -> None
     """
     ordered = points.sortWithinPartitions(*by, "row_index")
     layout = ordered.select(*by, F.col("row_index").alias(""), "x", "y")
-    layout.write.partitionBy(*by).csv(folder, header=True, emptyValue="")
+    writer = layout.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*by)
+    writer.csv(folder, header=True, emptyValue="")
 
 
 def read_written_points(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:

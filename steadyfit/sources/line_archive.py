@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from steadyfit import settings
-from steadyfit.functions.csv_text import is_blank
+from steadyfit.functions.csv_text import has_text
 from steadyfit.functions.naming import named
 from steadyfit.operators.lookup import Lookup
 from steadyfit.sources.commits import CommitFolder
-from steadyfit.sources.csv_points import read_points
+from steadyfit.sources.csv_points import WITHOUT_CHECKSUM_FILES, read_points
 
 SOURCE_FILE = ["csv_path", "file_no"]
 
@@ -27,7 +27,7 @@ class RestoredFiles:
         part_lines = settings.max_group_rows(self.spark)
         summary = {
             "file_key": "concat(left(sha2(csv_path, 256), 32), '_', file_no)",
-            "header_no": F.min(F.when(~is_blank("line_text"), F.col("line_no"))),
+            "header_no": F.min(F.when(has_text(F.col("line_text")), F.col("line_no"))),
             "n_parts": f"least(ceil(count(*) / {part_lines}), {self._n_tasks})",
         }
         self._files = Lookup(archive.groupBy(SOURCE_FILE).agg(*named(summary)), SOURCE_FILE)
@@ -55,5 +55,6 @@ class RestoredFiles:
             .repartitionById(self._n_tasks, task)
             .sortWithinPartitions("file", "line_no")
             .select("file", "line_text")
-            .write.partitionBy("file")
+            .write.options(**WITHOUT_CHECKSUM_FILES)
+            .partitionBy("file")
         )
