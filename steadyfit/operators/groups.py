@@ -138,7 +138,8 @@ def by_size(
     """Count the groups, run `work` on the small and on the large ones, and unite the results.
 
     Rows that share the column `unique` are copies and count once. A group is also large if it has
-    too many rows in `partners`. Both tables are read more than once, so store costly ones first.
+    too many rows in `partners`, where a row with `copies` stands for that many. Both tables are
+    read more than once, so store costly ones first.
     """
     keys = list(keys)
     census = _take_census(rows, partners, keys)
@@ -158,10 +159,11 @@ def by_size(
 def _take_census(rows: DataFrame, partners: DataFrame | None, keys: list[str]) -> Census:
     spark = rows.sparkSession
     limit = settings.max_group_rows(spark)
-    marked = rows.select(*keys, F.expr("true AS is_row"))
+    marked = rows.selectExpr(*keys, "1L AS n_rows", "0L AS n_partners")
     if partners is not None:
-        marked = marked.union(partners.select(*keys, F.lit(False)))
-    counts = {"group_rows": "count_if(is_row)", "group_partners": "count_if(NOT is_row)"}
+        weight = "copies" if "copies" in partners.columns else "1L"
+        marked = marked.union(partners.selectExpr(*keys, "0L", weight))
+    counts = {"group_rows": "sum(n_rows)", "group_partners": "sum(n_partners)"}
     totals = {
         "n_groups": "count(*)",
         "n_rows": "coalesce(sum(group_rows + group_partners), 0)",

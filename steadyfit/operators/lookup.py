@@ -12,6 +12,7 @@ from steadyfit import settings
 from steadyfit.sources.workspace import materialize, materialize_and_measure
 
 _HOT_KEYS_PER_TASK = 4
+_SIGHTINGS_PER_SALT = 64
 
 
 class Lookup:
@@ -74,15 +75,19 @@ def _size_in_bytes(rows: DataFrame) -> str:
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The most frequent keys with their number of salts. All other keys join without salt.
 
-    There are at most a few per task, so any other key holds only a fraction of one task's share.
+    They are found from a probe, as a missed one costs time but no row. There are at most a few per
+    task, so any other key holds only a fraction of one task's share.
     """
     spark = rows.sparkSession
     limit, n_tasks = settings.max_group_rows(spark), settings.task_count(spark)
+    sightings_per_salt = min(limit, _SIGHTINGS_PER_SALT)
     return materialize(
-        rows.groupBy(keys)
+        rows.select(keys)
+        .sample(sightings_per_salt / limit)
+        .groupBy(keys)
         .count()
-        .filter(f"count > {limit}")
+        .filter(f"count > {sightings_per_salt}")
         .orderBy(F.desc("count"))
         .limit(_HOT_KEYS_PER_TASK * n_tasks)
-        .select(*keys, F.expr(f"least(ceil(count / {limit}), {n_tasks}) AS n_salts"))
+        .select(*keys, F.expr(f"least(ceil(count / {sightings_per_salt}), {n_tasks}) AS n_salts"))
     )

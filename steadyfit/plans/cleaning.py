@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyfit.functions.lines import is_inlier, predicted_y
+from steadyfit.functions.lines import capped_loss, is_inlier, predicted_y
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
-from steadyfit.operators.consensus import best_models
+from steadyfit.operators.consensus import best_in, best_models
 from steadyfit.operators.draws import Search, draws_to_reach
+from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.settings import CUTOFF, SEED
 from steadyfit.sources.commits import CommitTable, publish
@@ -45,15 +47,24 @@ def fit_and_split_outliers(
     has no line. The lines go to the table `fits`, inliers to `clean` and others to `quarantine`.
     """
     out_dir = job_folder(spark, "cleaning", out_dir)
-    points, lines = set_points(spark, data_dir, "point_id"), SavedLines(spark, f"{out_dir}/fits")
-    lines.train(points, cutoff, seed)
+    search = Search(draws_to_reach(0.02), cutoff, seed)
     label = (
         F.when(~all_finite("x", "y"), "unusable")
         .when(F.col("a").isNull(), "no_fit")
         .when(is_inlier(cutoff), "inlier")
         .otherwise("outlier")
     )
-    labelled = store(lines.apply(points).dropDuplicates(["point_id"])).withColumn("label", label)
+
+    def fit_and_label(sets: Groups) -> DataFrame:
+        sets = sets.pinned()
+        lines = best_in(sets, search).select("set_id", "a", "b")
+        return sets.attach(lines, "left").rows.withColumn("label", label)
+
+    points = set_points(spark, data_dir, "point_id")
+    labelled = store(by_size(points, SET, fit_and_label, unique="point_id"))
+    totals = {"total_score": F.sum(capped_loss(cutoff)), "n_inliers": "count_if(label = 'inlier')"}
+    fitted = labelled.filter("label IN ('inlier', 'outlier')")
+    publish(fitted.groupBy("set_id", "a", "b").agg(*named(totals)), f"{out_dir}/fits")
     clean = publish(labelled.filter("label = 'inlier'"), f"{out_dir}/clean")
     quarantine = publish(labelled.filter("label <> 'inlier'"), f"{out_dir}/quarantine")
     return clean.union(quarantine).select("point_id", "set_id", "a", "b", "label")

@@ -9,7 +9,7 @@ from steadyfit.operators.groups import lowest
 from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.scoring import score_lines
 from steadyfit.settings import CUTOFF
-from steadyfit.sources.commits import CommitTable, UpsertTable
+from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SCHEMAS, SET, proposed_lines, read_table, set_points
 from steadyfit.sources.workspace import job_folder
 
@@ -18,19 +18,20 @@ _STORED_POINTS = (
     " is_deleted BOOLEAN, fixed_at TIMESTAMP_NTZ, fix_id BIGINT"
 )
 _SCORES = "set_id BIGINT, model_id BIGINT, total_score DOUBLE"
+_POINT = ["point_id"]
 _KIND = "lower(trim(fix_kind))"
 _IS_VALID = f"coalesce({_KIND} IN ('put', 'delete'), false)"
 
 
 class PointStore:
-    """The current points under a folder. A merge swaps in a whole new version or changes nothing.
+    """The current points under a folder. A merge writes the points it changes, all or none.
 
     Each point remembers the fix that decided it, even if that deleted it. So fixes may come in
     any order, in any batches and more than once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = CommitTable(spark, f"{folder}/points", _STORED_POINTS)
+        self.table = UpsertTable(spark, f"{folder}/points", _STORED_POINTS, _POINT)
         fixes = SCHEMAS["point_fixes"]
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", fixes, ["fix_id"])
 
@@ -43,19 +44,21 @@ class PointStore:
                 "fixed_at": "CAST(NULL AS TIMESTAMP_NTZ)",
                 "fix_id": "CAST(NULL AS BIGINT)",
             }
-            self.table.replace(points.dropDuplicates(["point_id"]).select("*", *named(unfixed)))
+            self.table.replace(points.dropDuplicates(_POINT).select("*", *named(unfixed)))
 
     def merge(self, fixes: DataFrame) -> None:
         """Apply the valid fixes, and put the others in the quarantine."""
         self.quarantine.append(fixes.filter(f"NOT {_IS_VALID}").dropDuplicates(["fix_id"]))
-        changes = deciding_fixes(fixes).selectExpr("point_id", "struct(*) AS new")
-        is_later = "(new.fixed_at, new.fix_id) > (fixed_at, fix_id)"
-        is_newer = f"new IS NOT NULL AND (fix_id IS NULL OR {is_later})"
-        changing = ("set_id", "x", "y", "is_deleted", "fixed_at", "fix_id")
-        merged = (f"if({is_newer}, new.{name}, {name}) AS {name}" for name in changing)
-        joined = self.table.read().join(changes, "point_id", "full")
-        was_delivered = "coalesce(was_delivered, false) AS was_delivered"
-        self.table.replace(joined.selectExpr("point_id", was_delivered, *merged))
+        decided = Lookup(deciding_fixes(fixes), _POINT)
+        stored = self.table.read(lambda points: decided.join(points, "left_semi"))
+        last_fix = "if(fix_id IS NULL, NULL, struct(fixed_at, fix_id)) AS last_fix"
+        stored = stored.selectExpr("point_id", "was_delivered", last_fix)
+        changes = (
+            decided.rows.join(stored, _POINT, "left")
+            .filter("last_fix IS NULL OR struct(fixed_at, fix_id) > last_fix")
+            .fillna({"was_delivered": False})
+        )
+        self.table.append(changes)
 
     def read(self) -> DataFrame:
         """The points that are left, each with its `origin`."""
@@ -92,6 +95,7 @@ def refresh_best_after_fixes(
 ) -> DataFrame:
     """Bring the table `scores` up to date after fixes, and show where the best line changes.
 
+    One row per set with a proposed line: its best before and after, and whether that `changed`.
     The scores from before the fixes are stored once. Only sets that lose or gain a point by a
     fix are scored again.
     """
@@ -100,7 +104,7 @@ def refresh_best_after_fixes(
     points, lines = set_points(spark, data_dir, "point_id"), proposed_lines(spark, data_dir)
     before = scores.append(score_lines(points, lines, SET, cutoff, unique="point_id"), batch_id=0)
 
-    fixes = Lookup(deciding_fixes(read_table(spark, data_dir, "point_fixes")), ["point_id"])
+    fixes = Lookup(deciding_fixes(read_table(spark, data_dir, "point_fixes")), _POINT)
     put = fixes.rows.filter("NOT is_deleted").select(points.columns)
     touched = Lookup(fixes.join(points, "left_semi").unionByName(put).select(SET).distinct(), SET)
     current = fixes.join(touched.join(points), "left_anti").unionByName(put)

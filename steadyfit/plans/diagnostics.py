@@ -46,15 +46,14 @@ def point_set_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_usable": "sum(n_rows) FILTER (WHERE x IS NOT NULL)",
         "n_distinct_x": "count(x)",
     }
-    # Copies of a point share their x, so the two distinct counts nest and no row is doubled.
-    counts = (
-        points.groupBy("set_id", "x", "point_id")
-        .count()
-        .groupBy("set_id", "x")
-        .agg(*named(per_x))
-        .groupBy("set_id")
-        .agg(*named(per_set))
-    )
+
+    def count(sets: Groups) -> DataFrame:
+        # Copies of a point share their x, so the two distinct counts nest and no row is doubled.
+        different_points = sets.rows.groupBy("set_id", "x", "point_id").count()
+        different_x = different_points.groupBy("set_id", "x").agg(*named(per_x))
+        return different_x.groupBy("set_id").agg(*named(per_set))
+
+    counts = by_size(points, SET, count)
     register = read_table(spark, data_dir, "point_sets")
     register = register.selectExpr("set_id", "true AS is_registered")
     status = (

@@ -15,7 +15,7 @@ from steadyfit.operators.shortlist import Contest
 from steadyfit.settings import CUTOFF, SEED
 from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SET, read_table, set_points
-from steadyfit.sources.workspace import job_folder
+from steadyfit.sources.workspace import job_folder, materialize
 
 _RESULTS = (
     "request_id BIGINT, revision INT, set_id BIGINT, status STRING, n_drawn BIGINT,"
@@ -86,18 +86,21 @@ def _fit_to_order(points: DataFrame, orders: DataFrame, seed: int) -> DataFrame:
     The start of a shuffled sample is a shuffled sample. So a set is drawn once, its lines are
     scored once per cutoff, and each order takes the best line up to its own number of draws.
     """
-    most = F.expr("max(iterations) AS n_wanted")
-    points = lookup_join(points, orders.groupBy("set_id").agg(most), SET)
-    pairs = by_size(points, SET, lambda sets: zipped_pairs(sets, "n_wanted", seed))
-    lines = pairs.withColumns(line_through_pair()).select("set_id", "slot", "a", "b", "x1")
-    lines = lookup_join(orders.groupBy("set_id", "cutoff").agg(most), lines, SET)
-    lines = lines.filter("slot <= n_wanted").drop("n_wanted")
     so_far = Window.partitionBy("set_id", "cutoff").orderBy("slot")
-
-    def score(sets: Groups) -> DataFrame:
-        return score_models(sets, sets.share_of(lines), contest=Contest(so_far))
-
-    scored = by_size(points.drop("n_wanted"), SET, score, partners=lines)
+    sizes = points.filter(all_finite("x", "y")).groupBy("set_id").count()
+    cutoffs = orders.groupBy("set_id", "cutoff").agg(F.expr("max(iterations) AS most"))
+    cutoffs = lookup_join(cutoffs, sizes, SET)
+    # Each row stands for as many lines to score as it has `copies`.
+    cutoffs = materialize(cutoffs.selectExpr("set_id", "cutoff", "least(most, count) AS copies"))
+    n_pairs = cutoffs.groupBy("set_id").agg(F.expr("max(copies) AS n_pairs"))
+
+    def draw_and_score(sets: Groups) -> DataFrame:
+        lines = zipped_pairs(sets, "n_pairs", seed).withColumns(line_through_pair())
+        lines = lines.select("set_id", "slot", "a", "b", "x1")
+        lines = sets.holding(sets.share_of(cutoffs)).attach(lines).where("slot <= copies").rows
+        return score_models(sets, lines.drop("copies"), contest=Contest(so_far))
+
+    scored = by_size(lookup_join(points, n_pairs, SET), SET, draw_and_score, partners=cutoffs)
     entry = F.struct(score_level("cutoff"), "a", "b", "total_score", "n_usable")
     # Each order joins its set's draws at its last slot, and reads off the best entry so far.
     draws = scored.select("set_id", "cutoff", "slot", entry.alias("entry"))

@@ -19,6 +19,8 @@ _WRITES_BETWEEN_COMPACTIONS = 16
 # Column metadata by which a table's files say how their rows replace each other.
 _ROLE = "upsert_role"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
     """One write."""
@@ -126,16 +128,24 @@ class UpsertTable(CommitTable):
             self._write(self.read(), full=True, number=next(self._finished()).number)
         return super().append(rows, batch_id)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The current row of every key.
 
         `narrow` picks rows before their versions are compared, so that the rest is not shuffled.
         If it keeps a row, it must keep the later rows of that key.
         """
         folders = self.current_folders()
+        if self.versions or len(folders) <= 1:
+            return self._newest_rows(folders, narrow)
+        # The first write holds most rows. They stay where they are if the later ones are few.
+        later = self._newest_rows(folders[1:], narrow)
+        unchanged = narrow(self._scan(folders[:1])).join(later, self.keys, "left_anti")
+        return later.unionByName(unchanged)
+
+    def _newest_rows(self, folders: list[str], narrow: Narrowing) -> DataFrame:
         rows = self._scan(folders)
         if len(folders) <= 1:
-            return narrow(rows)
+            return narrow(rows).select(self.schema.names)
         rows = rows.withColumn("written_to", F.expr("split_part(_metadata.file_path, '/', -2)"))
         newest_first = map(F.desc, [*self.versions, "written_to"])
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*newest_first))

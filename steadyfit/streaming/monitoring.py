@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import capped_loss, is_inlier, residual, signed_residual
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
-from steadyfit.operators.lookup import lookup_join
+from steadyfit.operators.lookup import Lookup
 from steadyfit.settings import CUTOFF
 from steadyfit.sources.commits import CommitTable, UpsertTable
 from steadyfit.sources.tables import SCHEMAS, SET, point_stream
@@ -100,9 +100,8 @@ def stream_outlier_bursts(
             return
         first, last = feeds.time_span(batch, BURST_GAP)
         is_near = (F.col("ended_at") >= first) & (F.col("started_at") <= last)
-        sets = batch.select(SET).distinct()
-        near = bursts.read(lambda rows: lookup_join(rows.filter(is_near), sets, SET))
-        near = near.filter("n_outliers > 0")
+        sets = Lookup(batch.select(SET).distinct(), SET)
+        near = bursts.read(lambda rows: sets.join(rows.filter(is_near))).filter("n_outliers > 0")
         chained = _chain(pieces.unionByName(near))
         # A burst that now starts earlier has a new key, so its old row is emptied.
         absorbed = near.join(chained, bursts.keys, "left_anti").withColumn("n_outliers", F.lit(0))
