@@ -1,6 +1,13 @@
 """Fit lines and other shapes to points that contain outliers, on Spark."""
 
-from steadyfit.api import draw_chart, fit_file, fit_samples, generate_samples, load_points
+from steadyfit.api import (
+    draw_chart,
+    fit_file,
+    fit_samples,
+    generate_samples,
+    load_points,
+    score_samples,
+)
 from steadyfit.kernels.shapes import CIRCLE, FREE_LINE, LINE, PARABOLA, PLANE
 from steadyfit.operators.consensus import best_models, first_best_draw, improvements
 from steadyfit.operators.draws import Search
@@ -30,4 +37,5 @@ __all__ = [
     "load_points",
     "read_output",
     "score_lines",
+    "score_samples",
 ]

@@ -6,21 +6,25 @@ from contextlib import contextmanager
 from typing import TypedDict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from steadyfit.functions.lines import capped_loss
 from steadyfit.functions.numeric import all_finite
 from steadyfit.operators.charts import draw_charts
 from steadyfit.operators.consensus import first_best_draw
 from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import WHOLE_TABLE, as_one_group, by_size
-from steadyfit.operators.line_fit import as_points, draw_pairs, fit_line
+from steadyfit.operators.line_fit import DEFAULT_RULES, FitRules, as_points, draw_pairs, fit_line
 from steadyfit.operators.synthetic import SPEC_DEFAULTS, check_specs, generate_points, with_slope
 from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, SEED, check_fit_settings
 from steadyfit.sources.csv_points import read_points, write_points
 
 _log = logging.getLogger(__name__)
 
+# Points with an `x` and a `y`: a table, or a few that are at hand.
+Samples = DataFrame | Iterable[Mapping[str, float]]
+
 
 class Line(TypedDict):
     """The line `y = a*x + b`."""
@@ -38,7 +42,7 @@ class Fit(TypedDict):
 
 def load_points(spark: SparkSession, path: str) -> DataFrame:
     """The `x` and `y` of a `.parquet` table, or of the point files at any other path."""
-    if _is_table(path):
+    if _is_parquet(path):
         return as_points(spark.read.parquet(path))
     return read_points(spark, path).select("x", "y")
 
@@ -48,14 +52,14 @@ def loaded_points(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """`load_points`, ready for the several passes of a fit: text is parsed once and cached."""
     points = load_points(spark, path)
     try:
-        yield points if _is_table(path) else points.persist()
+        yield points if _is_parquet(path) else points.persist()
     finally:
         points.unpersist()
 
 
 def preview_pairs(points: DataFrame, iterations: int = ITERATIONS, seed: int = SEED) -> list[Row]:
     """The first few pairs that `fit_line` draws from these points."""
-    pairs = draw_pairs(as_one_group(points), WHOLE_TABLE, min(iterations, PREVIEW_PAIRS), seed)
+    pairs = draw_pairs(points, keys=(), iterations=min(iterations, PREVIEW_PAIRS), seed=seed)
     return sorted(pairs.select("slot", "x1", "y1", "x2", "y2").collect())
 
 
@@ -65,11 +69,12 @@ def fit_file(
     iterations: int = ITERATIONS,
     cutoff: float = CUTOFF,
     seed: int = SEED,
+    rules: FitRules = DEFAULT_RULES,
 ) -> Fit | None:
     """The line that best fits the points at `path`, or None if none of them is usable."""
     check_fit_settings(iterations, cutoff)
     with loaded_points(spark, path) as points:
-        best = fit_line(points, iterations, cutoff, seed=seed).first()
+        best = fit_line(points, iterations, cutoff, seed=seed, rules=rules).first()
     if best:
         _log.info("Tried %d lines, %d of them different", best.n_drawn, best.n_distinct)
     return _nested(best)
@@ -77,17 +82,22 @@ def fit_file(
 
 def fit_samples(
     spark: SparkSession,
-    samples: DataFrame | Iterable[Mapping[str, float]],
+    samples: Samples,
     iterations: int = ITERATIONS,
     cutoff: float = CUTOFF,
     seed: int = SEED,
 ) -> Fit | None:
     """The best line through pairs drawn with replacement, or None without two different x."""
     search = Search(iterations, cutoff, seed)
-    if not isinstance(samples, DataFrame):
-        schema = pa.schema({"x": pa.float64(), "y": pa.float64()})
-        samples = spark.createDataFrame(pa.Table.from_pylist(list(samples), schema))
-    return _nested(first_best_draw(as_one_group(as_points(samples)), WHOLE_TABLE, search).first())
+    return _nested(first_best_draw(_as_table(spark, samples), keys=(), search=search).first())
+
+
+def score_samples(
+    spark: SparkSession, samples: Samples, line: Line, cutoff: float = CUTOFF
+) -> float:
+    """The score of one given line."""
+    points = _as_table(spark, samples).withColumns(_as_columns(line))
+    return points.agg(F.sum(capped_loss(cutoff))).first()[0] or 0.0
 
 
 def generate_samples(
@@ -116,13 +126,23 @@ def generate_samples(
 def draw_chart(points: DataFrame, line: Line) -> str | None:
     """An SVG picture of the line over any number of points, or None if none of them is usable."""
     usable = as_one_group(as_points(points).filter(all_finite("x", "y")))
-    lines = as_one_group(points.sparkSession.range(1))
-    lines = lines.withColumns({name: F.lit(float(line[name])) for name in ("a", "b")})
+    lines = as_one_group(points.sparkSession.range(1)).withColumns(_as_columns(line))
     chart = by_size(usable, WHOLE_TABLE, lambda groups: draw_charts(groups, lines)).first()
     return chart.svg if chart else None
 
 
-def _is_table(path: str) -> bool:
+def _as_table(spark: SparkSession, samples: Samples) -> DataFrame:
+    if isinstance(samples, DataFrame):
+        return as_points(samples)
+    schema = pa.schema({"x": pa.float64(), "y": pa.float64()})
+    return spark.createDataFrame(pa.Table.from_pylist(list(samples), schema))
+
+
+def _as_columns(line: Line) -> dict[str, Column]:
+    return {name: F.lit(float(line[name])) for name in ("a", "b")}
+
+
+def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 

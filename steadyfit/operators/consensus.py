@@ -2,7 +2,8 @@
 
 A small group is searched within its task. For a large group the steps are Spark stages: draw the
 models, shortlist them by bounds, and score the shortlist against every point. Either way the
-result holds a model's parameters, `total_score`, `n_inliers`, `n_rows` and `n_usable`.
+result holds a model's parameters, `total_score`, `n_inliers`, `n_rows` and `n_usable`. Without
+keys, all points form one group.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from steadyfit.kernels import search as kernels
 from steadyfit.kernels.batches import Kernel
 from steadyfit.kernels.search import Peeling
 from steadyfit.operators.draws import Search, draw_models, draw_schema, id_columns
-from steadyfit.operators.groups import Groups, by_size, lowest, unite
+from steadyfit.operators.groups import Groups, by_size, lowest, on_any_keys, unite
 from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.scoring import round_score, score_level, score_models, with_total_score
 from steadyfit.operators.shortlist import Contest
@@ -30,6 +31,7 @@ _EARLY_DRAWS = 100
 _MEASURES = "n_rows BIGINT, n_usable BIGINT, loss DOUBLE, n_inliers BIGINT"
 
 
+@on_any_keys
 def best_models(
     points: DataFrame,
     keys: Sequence[str],
@@ -62,6 +64,7 @@ def best_in(groups: Groups, search: Search, decimals: int | None = None) -> Data
     return lowest(tried, groups.keys, score_level(search.cutoff), *search.shape.parameters)
 
 
+@on_any_keys
 def best_of_runs(points: DataFrame, keys: Sequence[str], search: Search, n_runs: int) -> DataFrame:
     """Per group and `run_no` from 1, the earliest of that run's draws with the lowest score."""
     all_runs = replace(search, n_draws=n_runs * search.n_draws)
@@ -84,6 +87,7 @@ def first_best_draw(points: DataFrame, keys: Sequence[str], search: Search) -> D
     return best_of_runs(points, keys, search, n_runs=1).drop("run_no")
 
 
+@on_any_keys
 def improvements(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
     """Each draw that scores lower than all before it. The last, marked `is_final`, is the fit."""
     by_slot = Window.partitionBy(*keys).orderBy("slot")
@@ -98,6 +102,7 @@ def improvements(points: DataFrame, keys: Sequence[str], search: Search) -> Data
     )
 
 
+@on_any_keys
 def best_until_confident(
     points: DataFrame, keys: Sequence[str], search: Search, stage_ends: Sequence[int], risk: float
 ) -> DataFrame:
@@ -110,6 +115,7 @@ def best_until_confident(
     return _best_by_stage(draws, keys, search, stage_ends, risk)
 
 
+@on_any_keys
 def peel_models(
     points: DataFrame, keys: Sequence[str], search: Search, peeling: Peeling, distance: Column
 ) -> DataFrame:
@@ -147,6 +153,7 @@ def _peel(groups: Groups, search: Search, peeling: Peeling, distance: Column) ->
     return unite(found).drop("n_points")
 
 
+@on_any_keys
 def pairs_with_replacement(points: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
     """Per group and `slot`, an independent, uniform, ordered pair of points with different x."""
 

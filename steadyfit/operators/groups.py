@@ -7,7 +7,8 @@ Large groups stay spread over the cluster, and each operator has a distributed w
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import reduce, wraps
+from inspect import signature
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -199,6 +200,27 @@ def as_one_group(rows: DataFrame) -> DataFrame:
     return rows.withColumn(WHOLE_TABLE[0], F.expr("explode(array(0))"))
 
 
+def on_any_keys(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator's `keys` have any names, or be none to take its tables as one group.
+
+    The operator itself sees plain names, which cannot clash with the columns that it adds.
+    """
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        arguments = signature(operator).bind(*args, **options).arguments
+        plain = {key: f"group_key_{i}" for i, key in enumerate(arguments.get("keys", ()))}
+        for name, value in arguments.items():
+            if isinstance(value, DataFrame):
+                arguments[name] = value.withColumnsRenamed(plain) if plain else as_one_group(value)
+        result = operator(**{**arguments, "keys": list(plain.values()) or WHOLE_TABLE})
+        if not plain:
+            return result.drop(*WHOLE_TABLE)
+        return result.withColumnsRenamed({name: key for key, name in plain.items()})
+
+    return run
+
+
 def lowest(rows: DataFrame, keys: Sequence[str], *order: str | Column, **totals: str) -> DataFrame:
     """Each group's first row in the given order, beside any SQL aggregates over the group."""
     rest = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)

@@ -10,7 +10,7 @@ from steadyfit.functions.lines import line_through_pair, segment_ends
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
 from steadyfit.kernels.shapes import LINE
-from steadyfit.operators.groups import WHOLE_TABLE, Groups, as_one_group, by_size, lowest
+from steadyfit.operators.groups import Groups, by_size, lowest, on_any_keys
 from steadyfit.operators.sampling import zipped_pairs
 from steadyfit.operators.scoring import round_score, score_level, score_models
 from steadyfit.operators.shortlist import Contest
@@ -38,6 +38,7 @@ class FitRules:
 DEFAULT_RULES = FitRules()
 
 
+@on_any_keys
 def fit_line(
     points: DataFrame,
     iterations: int = ITERATIONS,
@@ -54,10 +55,6 @@ def fit_line(
     `n_draws`. If the points have a `point_id`, it also has those of the winning pair.
     """
     check_fit_settings(iterations, cutoff)
-    if not keys:
-        points = as_one_group(points)
-        fit = fit_line(points, iterations, cutoff, keys=WHOLE_TABLE, seed=seed, rules=rules)
-        return fit.drop(*WHOLE_TABLE)
 
     def fit_groups(groups: Groups) -> DataFrame:
         pairs = zipped_pairs(groups, iterations, seed)
@@ -70,11 +67,10 @@ def fit_with_segment(
     points: DataFrame, iterations: int = ITERATIONS, cutoff: float = CUTOFF, seed: int = SEED
 ) -> DataFrame:
     """`fit_line` over all the points, with the end points that draw the line across them."""
-    points = as_one_group(as_points(points))
-    fit = fit_line(points, iterations, cutoff, keys=WHOLE_TABLE, seed=seed)
-    return with_segment(fit, points, WHOLE_TABLE).drop(*WHOLE_TABLE)
+    return with_segment(fit_line(points, iterations, cutoff, seed=seed), as_points(points), keys=())
 
 
+@on_any_keys
 def draw_pairs(
     points: DataFrame, keys: Sequence[str], iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
@@ -82,6 +78,7 @@ def draw_pairs(
     return by_size(as_points(points, keys), keys, lambda part: zipped_pairs(part, iterations, seed))
 
 
+@on_any_keys
 def fit_pairs(
     points: DataFrame,
     pairs: DataFrame,
@@ -115,6 +112,7 @@ def distinct_lines(pairs: DataFrame, keys: Sequence[str], *carried: str) -> Data
     return pairs.withColumns(line_through_pair()).groupBy(*keys, "a", "b").agg(*named(tallies))
 
 
+@on_any_keys
 def with_segment(
     lines: DataFrame, points: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from steadyfit.functions.lines import capped_loss, is_inlier
 from steadyfit.functions.numeric import stable_sum
 from steadyfit.kernels import bounds, losses
 from steadyfit.kernels.shapes import LINE, Shape
-from steadyfit.operators.groups import Groups, by_size, lowest
+from steadyfit.operators.groups import Groups, by_size, lowest, on_any_keys
 from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.shortlist import Contest, is_worth_shortlisting, shortlist
 from steadyfit.operators.tiles import FEW_MODELS, Measure, Tiling
@@ -52,6 +52,7 @@ def score_one_line_each(
     )
 
 
+@on_any_keys
 def score_lines(
     points: DataFrame,
     lines: DataFrame,

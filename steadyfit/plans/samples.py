@@ -72,6 +72,6 @@ def sample_pairs_with_replacement(
 
     One row per `slot`, each an independent and uniform pick among all such pairs. Repeats count.
     """
-    points = as_one_group(usable_points(spark, data_dir, "point_id").drop("set_id"))
-    pairs = pairs_with_replacement(points, WHOLE_TABLE, Search(iterations, seed=seed))
+    points = usable_points(spark, data_dir, "point_id")
+    pairs = pairs_with_replacement(points, keys=(), search=Search(iterations, seed=seed))
     return pairs.select(PAIR_COLUMNS)

@@ -11,7 +11,7 @@ from steadyfit.functions.naming import named
 from steadyfit.functions.seeded import sample_fraction, uniform
 from steadyfit.operators.consensus import pairs_with_replacement
 from steadyfit.operators.draws import Search
-from steadyfit.operators.groups import WHOLE_TABLE, Groups, as_one_group, by_size
+from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.line_fit import FitRules, distinct_lines, draw_pairs, fit_pairs
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.operators.ordered import with_position
@@ -75,8 +75,8 @@ def whole_table_pairs(
     spark: SparkSession, data_dir: str, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Zip two samples of all points into the pairs that the fit of the whole table tries."""
-    points = as_one_group(set_points(spark, data_dir, "point_id"))
-    return draw_pairs(points, WHOLE_TABLE, iterations).select(PAIR_COLUMNS)
+    points = set_points(spark, data_dir, "point_id")
+    return draw_pairs(points, keys=(), iterations=iterations).select(PAIR_COLUMNS)
 
 
 def first_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steadyfit.operators.consensus import first_best_draw
 from steadyfit.operators.draws import Search
-from steadyfit.operators.groups import WHOLE_TABLE, as_one_group
 from steadyfit.operators.line_fit import FitRules, as_points, fit_line, fit_with_segment
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED
 from steadyfit.sources.tables import read_table
@@ -36,8 +35,8 @@ def fit_whole_table_with_replacement(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit one line to all measured points from pairs drawn with replacement."""
-    points = as_one_group(as_points(read_table(spark, data_dir, "sample_points")))
-    fit = first_best_draw(points, WHOLE_TABLE, Search(iterations, cutoff, seed))
+    points = read_table(spark, data_dir, "sample_points")
+    fit = first_best_draw(points, keys=(), search=Search(iterations, cutoff, seed))
     return fit.select("n_rows", "slot", "point_id_1", "point_id_2", "a", "b", "total_score")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 import steadyfit
 from steadyfit.cli import main
-from tests.awkward_tables import ON_A_LINE
+from tests.awkward_tables import ON_A_LINE, UNUSABLE
 
 
 def test_generate_write_and_fit(spark, tmp_path):
@@ -28,6 +28,12 @@ def test_fit_a_list_of_samples(spark):
     assert steadyfit.fit_samples(spark, samples[:1]) is None
 
 
+def test_score_a_given_line(spark):
+    samples, line = [{"x": x, "y": y} for x, y in ON_A_LINE + UNUSABLE], {"a": 2, "b": 1}
+    assert steadyfit.score_samples(spark, samples, line, cutoff=50) == 45 + 50 + 5 * 50
+    assert steadyfit.score_samples(spark, [], line) == 0
+
+
 def test_fit_command(spark, tmp_path, capsys):
     path = tmp_path / "my points.csv"
     path.write_text(",y,x\r\n" + "".join(f"{i},{3 * i + 1},{i}\r\n" for i in range(50)) + "50,,1")

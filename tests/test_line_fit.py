@@ -1,5 +1,6 @@
 """The main fit: cases worked out by hand, and the jobs built on it."""
 
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -68,6 +69,14 @@ def test_no_line_gives_no_row(spark, either_size, points):
     assert first_best_draw(points, ["set_id"], Search()).collect() == []
 
 
+def test_keys_may_have_any_name_and_type(spark, either_size):
+    keys = {"test stand": ["north"] * 40, "seed": [date(2025, 3, 1 + i % 2) for i in range(40)]}
+    points = frame_of(spark, **keys, x=range(40), y=[i * (1 + i % 2) for i in range(40)])
+    for fits in (fit_line(points, keys=list(keys)), best_models(points, list(keys), Search(50))):
+        found = [(fit["test stand"], fit.seed.day, fit.a) for fit in fits.collect()]
+        assert sorted(found) == [("north", 1, 1), ("north", 2, 2)]
+
+
 def test_text_columns_are_read_as_numbers(spark):
     x = [*map(str, range(30)), "abc"]
     fit = fit_line(frame_of(spark, x=x, y=x)).first()
