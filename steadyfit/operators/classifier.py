@@ -19,6 +19,9 @@ from steadyfit.sources.workspace import store
 
 _DRAWS = 300
 
+# The forest rejects infinity, which the distance of a finite but absurd point can reach.
+_LARGEST_FEATURE = 1e100
+
 # A point's distances from the line in use and from the fitted line, the share of its set that the
 # fitted line explains, and the distance again in units of that share's mean residual.
 FEATURES = {
@@ -36,7 +39,8 @@ def describe_points(groups: Groups, lines: DataFrame, seed: int = SEED) -> DataF
     fits = best_in(groups, Search(_DRAWS, seed=seed))
     fits = fits.selectExpr(*keys, "a AS fit_a", "b AS fit_b", "n_rows", "n_inliers", noise)
     points = groups.attach(lines.join(fits, keys, "left")).rows
-    return points.select("point_id", *named(FEATURES)).fillna(0.0)
+    features = points.select("point_id", *named(FEATURES)).fillna(0.0)
+    return features.withColumns({name: F.least(name, F.lit(_LARGEST_FEATURE)) for name in FEATURES})
 
 
 class OutlierForest:

@@ -95,11 +95,12 @@ def bootstrap_slope_interval(
 
     The inliers are those of the line in use, and `slope` is their least-squares slope.
     """
-    lines = lines_in_use(spark, data_dir)
+    lines, bootstrap = lines_in_use(spark, data_dir), partial(regression.bootstrap_slope, seed=seed)
 
     def resample(sets: Groups) -> DataFrame:
         inliers = sets.look_up(lines).where(is_inlier(cutoff)).keeping("x", "y")
-        return regression.bootstrap_slope(inliers, seed=seed)
+        # A large set may have only a few inliers, and those are resampled exactly.
+        return by_size(inliers.rows, SET, bootstrap) if sets.is_large else bootstrap(inliers)
 
     intervals = by_size(usable_points(spark, data_dir), SET, resample)
     intervals = intervals.withColumn("slope", snap_to_zero("slope"))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from steadyfit.kernels.regression import least_absolute_in_block
 from steadyfit.plans import candidates, diagnostics, estimators, learning
 from tests import brute_force as brute
+from tests.awkward_tables import START, write_table
 from tests.brute_force import close, groups_with_a_line, usable
 
 RESIDUALS = """
@@ -128,6 +129,16 @@ def test_classifier_scores_every_point(awkward):
     assert list(points.split) == list(np.select(cases, ["unlabelled", "test"], "train"))
 
 
+def test_classifier_copes_with_a_distance_that_overflows(spark, tmp_path):
+    points = [(i, 1, None, 1.7e308 if i == 1 else i, 5 * i, START, START) for i in range(30)]
+    labels = [(i, i, i == 1, START) for i in range(30)]
+    write_table(tmp_path / "sample_points.parquet", "sample_points", points)
+    write_table(tmp_path / "point_reviews.parquet", "point_reviews", labels)
+    write_table(tmp_path / "point_sets.parquet", "point_sets", [(1, None, 5, 0, START, None)])
+    chances = learning.learn_outlier_classifier(spark, str(tmp_path)).toPandas()
+    assert chances.outlier_probability.between(0, 1).sum() == 30
+
+
 def test_classifier_beats_both_baselines_on_held_out_points(sample_tables):
     points = classify(sample_tables("sf0.01"))
     held_out, trained_on = (points[points.split == split] for split in ("test", "train"))
