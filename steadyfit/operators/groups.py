@@ -42,12 +42,18 @@ class Groups:
     keys: list[str]
     is_large: bool
     census: Census
+    unique: str | None = None  # a column whose values differ within a group
 
     @property
     def fields(self) -> list[str]:
         """The columns that describe a row within its group."""
         return [name for name in self.rows.columns if name not in (*self.keys, "copies")]
 
+    @property
+    def are_distinct(self) -> bool:
+        """Whether the rows are known to differ, so that collapsing them costs nothing."""
+        return not {self.unique, "copies"}.isdisjoint(self.rows.columns)
+
     @property
     def has_many_partners(self) -> bool:
         """Whether some group here has more partners than one task takes."""
@@ -121,6 +127,8 @@ class Groups:
         """The different rows, each with its number of `copies`: no hash spreads identical rows."""
         if "copies" in self.rows.columns:
             return self
+        if self.are_distinct:
+            return self.holding(self.rows.selectExpr("*", "1L AS copies"))
         return self.holding(self.rows.groupBy(self.rows.columns).agg(F.expr("count(*) AS copies")))
 
     def pinned(self) -> Self:
@@ -150,7 +158,7 @@ def by_size(
     rows = rows.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
     def run(is_large: bool) -> DataFrame:
-        groups = Groups(rows, keys, is_large, census)
+        groups = Groups(rows, keys, is_large, census, unique)
         own = groups.share_of(rows) if has_small else rows
         return work(groups.holding(own.dropDuplicates([*keys, unique]) if unique else own))
 

@@ -108,8 +108,7 @@ def _contenders(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFr
     `horizon`. Counting copies takes a shuffle, which most rows of a very large group are spared:
     a row whose number exceeds the `reach` needs so many copies that a probe is sure to find it.
     """
-    is_collapsed = "copies" in groups.rows.columns
-    population = "sum(copies)" if is_collapsed else "count(*)"
+    population = "sum(copies)" if "copies" in groups.rows.columns else "count(*)"
     limits = groups.aggregate(population=population, wanted=f"bigint(max({size}))").selectExpr(
         "*",
         f"{_ample('wanted')} / population AS share",
@@ -124,7 +123,7 @@ def _contenders(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFr
     def marked(own: Groups) -> DataFrame:
         return limits.join(own.rows).selectExpr("*", fingerprint, "0L AS copy_no")
 
-    if not is_collapsed and limits.measured["mean_reach"] < WORTHWHILE_REACH:
+    if not groups.are_distinct and limits.measured["mean_reach"] < WORTHWHILE_REACH:
         may_win = (least_number <= F.col("reach")) | F.expr("reach >= 1 OR is_frequent")
         likely = _with_frequent(marked(groups)).filter(may_win)
         groups = groups.holding(likely).keeping(*groups.fields)

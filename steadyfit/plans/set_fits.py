@@ -169,7 +169,7 @@ def cross_validate_fit(
 
     def validate(sets: Groups) -> DataFrame:
         sets = sets.pinned()
-        training = sets.keeping("x", "y", other_folds).split_by("fold", n_folds)
+        training = sets.keeping(*sets.fields, other_folds).split_by("fold", n_folds)
         fits = consensus.best_in(training, search).selectExpr("set_id", *trained)
         # Stated as an equality, the fold would become a join key and move the points again.
         held_out = sets.attach(fits).where(f"fold - {own_fold} <=> 0")
