@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
+from steadyfit.functions.points import point_columns
 from steadyfit.kernels import search as kernels
 from steadyfit.kernels.batches import Kernel
 from steadyfit.kernels.search import Peeling
@@ -149,7 +150,7 @@ def _peel(groups: Groups, search: Search, peeling: Peeling, distance: Column) ->
         found.append(fits)
         if not counted["n_accepted"]:
             break
-        groups = groups.numbering(counted["n_accepted"])
+        groups = groups.with_count(counted["n_accepted"])
     return unite(found).drop("n_points")
 
 
@@ -165,8 +166,8 @@ def pairs_with_replacement(points: DataFrame, keys: Sequence[str], search: Searc
 
 def _bare(groups: Groups, search: Search) -> Groups:
     """The groups as the search sees them, with nothing but coordinates and any `point_id`."""
-    ids = {"point_id"} & set(groups.fields)
-    return groups.keeping(*search.shape.coordinates, *ids).drawing(search.n_draws)
+    columns = point_columns(groups.rows, **{axis: axis for axis in search.shape.coordinates})
+    return groups.keeping(*columns).with_draws(search.n_draws)
 
 
 def _search_in_tasks(groups: Groups, search: Search, kernel: Kernel, *labels: str) -> DataFrame:
@@ -203,7 +204,7 @@ def _record_draws(
         if not early_ends:
             return _score(groups, models, search, so_far)
         is_early = F.col("slot") <= early_ends[-1]
-        early = _score(groups.drawing(early_ends[-1]), models.filter(is_early), search, so_far)
+        early = _score(groups.with_draws(early_ends[-1]), models.filter(is_early), search, so_far)
         early = materialize(early)
         stages = _best_by_stage(early, keys, search, early_ends, risk)
         verdicts = stages.groupBy(*keys).agg(F.expr("bool_or(is_confident) AS is_settled"))

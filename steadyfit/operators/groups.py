@@ -24,9 +24,17 @@ WHOLE_TABLE = ["whole_table"]
 
 @dataclass(frozen=True)
 class Census:
-    """What one pass over a table's keys tells. Partners are the rows of a second table by key."""
+    """What one pass over a table's keys tells.
 
-    large_groups: Lookup  # with their `group_rows` and `group_partners`
+    A group's partners are the rows of a second table that its rows will meet, such as its lines.
+
+    large_groups: their keys, each with its `group_rows` and `group_partners`.
+    rows_in_large: the rows of all large groups together.
+    most_partners: the most partners that any large group has.
+    n_tasks: how many tasks a heavy stage over this table is worth.
+    """
+
+    large_groups: Lookup
     n_groups: int
     n_large: int
     rows_in_large: int
@@ -36,7 +44,11 @@ class Census:
 
 @dataclass(frozen=True)
 class Groups:
-    """The rows of a table's small groups, or those of its large ones. Keys are never null."""
+    """The rows of a table's small groups, or those of its large ones. Keys are never null.
+
+    A row with a column `copies` stands for that many. The methods choose the way that suits the
+    size, so most jobs need not ask which kind they were given.
+    """
 
     rows: DataFrame
     keys: list[str]
@@ -72,17 +84,17 @@ class Groups:
         """The same groups with their keys and the given fields only."""
         return self.holding(self.rows.select(*self.keys, *fields))
 
-    def numbering(self, n_large: int) -> Self:
+    def with_count(self, n_large: int) -> Self:
         """The same groups, of which at most `n_large` are now known to be large."""
         return replace(self, census=replace(self.census, n_large=n_large))
 
-    def drawing(self, n_models: int) -> Self:
+    def with_draws(self, n_models: int) -> Self:
         """The same groups, each of which gets up to `n_models` drawn models as its partners."""
         return replace(self, census=replace(self.census, most_partners=n_models))
 
     def split_by(self, column: str, n_parts: int) -> Self:
         """Each group divided by a column of up to `n_parts` values. No row is moved."""
-        return replace(self, keys=[*self.keys, column]).numbering(self.census.n_large * n_parts)
+        return replace(self, keys=[*self.keys, column]).with_count(self.census.n_large * n_parts)
 
     def summarised_by(self, rows: DataFrame) -> Self:
         """Small groups made of a bounded number of rows for each of these groups."""

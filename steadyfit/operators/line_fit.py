@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import line_through_pair, segment_ends
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
+from steadyfit.functions.points import point_columns
 from steadyfit.kernels.shapes import LINE
 from steadyfit.operators.groups import Groups, by_size, lowest, on_any_keys
 from steadyfit.operators.sampling import zipped_pairs
@@ -58,7 +59,7 @@ def fit_line(
 
     def fit_groups(groups: Groups) -> DataFrame:
         pairs = zipped_pairs(groups, iterations, seed)
-        return _best_line(groups.drawing(iterations), pairs, cutoff, rules)
+        return _best_line(groups.with_draws(iterations), pairs, cutoff, rules)
 
     return by_size(as_points(points, keys), keys, fit_groups)
 
@@ -96,10 +97,8 @@ def fit_pairs(
 
 
 def as_points(table: DataFrame, keys: Sequence[str] = (), x: str = "x", y: str = "y") -> DataFrame:
-    """Keys, any `point_id`, and two columns as doubles `x` and `y`; other text becomes null."""
-    kept = [*keys, *({"point_id"} & set(table.columns))]
-    doubles = f"try_cast(`{x}` AS DOUBLE) AS x", f"try_cast(`{y}` AS DOUBLE) AS y"
-    return table.select(*kept, *map(F.expr, doubles))
+    """Any table as points: its keys, any `point_id`, and two of its columns as `x` and `y`."""
+    return table.select(*keys, *point_columns(table, x=x, y=y))
 
 
 def distinct_lines(pairs: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:

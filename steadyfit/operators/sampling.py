@@ -56,6 +56,13 @@ def _samples_side_by_side(
     """
     if groups.is_large:
         return _sample_by_lottery(groups.where(among), size, seeds)
+    return _sample_by_sorting(groups, size, seeds, among)
+
+
+def _sample_by_sorting(
+    groups: Groups, size: int | str, seeds: Sequence[int], among: Column
+) -> DataFrame:
+    """Small groups: each is put in order as one list, and a row's ticket follows from its place."""
     # A filter would move before the shuffle, which the scoring of all rows could then not share.
     rows = F.sort_array(F.collect_list(F.when(among, _as_struct(groups))))
     tickets = (f"xxhash64({seed}L, {', '.join(groups.keys)}, place)" for seed in seeds)

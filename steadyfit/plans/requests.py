@@ -97,7 +97,10 @@ def _fit_to_order(points: DataFrame, orders: DataFrame, seed: int) -> DataFrame:
     def draw_and_score(sets: Groups) -> DataFrame:
         lines = zipped_pairs(sets, "n_pairs", seed).withColumns(line_through_pair())
         lines = lines.select("set_id", "slot", "a", "b", "x1")
-        lines = sets.holding(sets.share_of(cutoffs)).attach(lines).where("slot <= copies").rows
+        # A large set may have any number of cutoffs, so there it is they that stay spread out.
+        own_cutoffs = sets.share_of(cutoffs)
+        spread, attached = (own_cutoffs, lines) if sets.is_large else (lines, own_cutoffs)
+        lines = sets.holding(spread).attach(attached).where("slot <= copies").rows
         return score_models(sets, lines.drop("copies"), contest=Contest(so_far))
 
     scored = by_size(lookup_join(points, n_pairs, SET), SET, draw_and_score, partners=cutoffs)

@@ -20,7 +20,7 @@ BATCH_BYTES_KEY = "spark.steadyfit.maxBatchBytes"
 COPY_HORIZON_KEY = "spark.steadyfit.copyHorizon"
 
 _FEWEST_ROWS_PER_TASK = 250_000
-_MOST_ROWS_PER_TASK = 20_000_000
+_MOST_ROWS_PER_TASK = 10_000_000
 
 
 def check_fit_settings(iterations: int, cutoff: float) -> None:

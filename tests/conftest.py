@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from steadyfit import build_session
+from steadyfit.catalog import all_jobs
 from steadyfit.settings import BROADCAST_BYTES_KEY, GROUP_ROWS_KEY
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Tables, session_settings
@@ -15,6 +16,8 @@ from tests.support import Tables, session_settings
 # Low limits send small data down the paths that large data takes.
 DEFAULT_CASES = ["awkward", "awkward:60", "sf0.001"]
 
+MANY_TESTS = 50
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="FOLDER[:GROUP_ROWS[:BROADCAST_BYTES]]")
@@ -59,13 +62,22 @@ def sample_tables(spark) -> Callable[[str], Tables]:
     return lambda name: Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@pytest.fixture(scope="session")
+def opened_cases() -> dict[str, Tables]:
+    return {}
+
+
 @pytest.fixture
-def tables(request, spark, awkward, sample_tables):
+def tables(request, spark, awkward_dir, sample_tables, opened_cases):
+    """One case. On small tables Spark mostly waits, so for many tests all jobs run side by side."""
     name, *limits = request.param.split(":")
     with session_settings(spark, dict(zip([GROUP_ROWS_KEY, BROADCAST_BYTES_KEY], limits))):
-        chosen = awkward if name == "awkward" else sample_tables(name)
-        chosen.case = request.param
-        yield chosen
+        if request.param not in opened_cases:
+            case = Tables(spark, awkward_dir) if name == "awkward" else sample_tables(name)
+            if sum("tables" in test.fixturenames for test in request.session.items) > MANY_TESTS:
+                case.run_side_by_side(all_jobs().values())
+            opened_cases[request.param] = case
+        yield opened_cases[request.param]
     spark.catalog.clearCache()
 
 

@@ -1,6 +1,7 @@
 """Helpers for running jobs and comparing their results."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -22,7 +23,8 @@ class Tables:
     """A folder of tables, seen by Spark jobs and by DuckDB."""
 
     def __init__(self, spark: SparkSession, folder: Path):
-        self.spark, self.folder, self.case = spark, folder, folder.name
+        self.spark, self.folder = spark, folder
+        self.run_ahead: dict[Callable, Future] = {}
         self.database = duckdb.connect()
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
@@ -34,8 +36,16 @@ class Tables:
         return job(self.spark, str(self.folder), **options)
 
     def rows(self, job: Callable, **options) -> pa.Table:
+        if job in self.run_ahead and not options:
+            return self.run_ahead[job].result()
         return self.frame(job, **options).toArrow()
 
+    def run_side_by_side(self, jobs: Iterable[Callable]) -> None:
+        """Run the jobs now, with their default settings, and keep each result or error."""
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            started = {job: pool.submit(self.rows, job) for job in jobs}
+        self.run_ahead = started
+
     def run(self, job: Callable, **options) -> pd.DataFrame:
         return self.rows(job, **options).to_pandas()
 

@@ -79,8 +79,9 @@ def test_keys_may_have_any_name_and_type(spark, either_size):
 
 def test_text_columns_are_read_as_numbers(spark):
     x = [*map(str, range(30)), "abc"]
-    fit = fit_line(frame_of(spark, x=x, y=x)).first()
-    assert (fit.a, fit.b, fit.total_score) == (1, 0, 20)
+    points = frame_of(spark, point_id=x, x=x, y=x)
+    for fit in (fit_line(points).first(), first_best_draw(points, [], Search()).first()):
+        assert (fit.a, fit.b, fit.total_score) == (1, 0, 20)
 
 
 @pytest.mark.parametrize("unit", [1e-12, 1e12])
@@ -112,8 +113,9 @@ def test_senseless_settings_are_rejected(spark, iterations, cutoff):
 def test_only_the_seed_changes_the_result(awkward, either_size, operator):
     points = set_points(awkward.spark, awkward.folder, "point_id")
     reordered = points.repartition(5).sortWithinPartitions(F.desc("y"))
-    assert sorted(operator(points, 1).collect()) == sorted(operator(reordered, 1).collect())
-    assert sorted(operator(points, 1).collect()) != sorted(operator(points, 7).collect())
+    result = sorted(operator(points, 1).collect())
+    assert result == sorted(operator(reordered, 1).collect())
+    assert result != sorted(operator(points, 7).collect())
 
 
 def test_fewer_iterations_draw_the_first_pairs_of_more(awkward, either_size):
