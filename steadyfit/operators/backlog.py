@@ -3,24 +3,32 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from steadyfit.sources.commits import CommitTable
 from steadyfit.sources.workspace import materialize_and_measure
 
-ITEMS_PER_COMMIT = 50_000_000
+ITEMS_PER_COMMIT = 1_000_000
+
+# Every instalment scans the input again, so a long backlog gets larger instalments, not more.
+_MOST_INSTALMENTS = 8
 
 
 def work_off(
     pending: DataFrame,
     key: str,
-    compute: Callable[[DataFrame], DataFrame],
+    compute: Callable[[DataFrame, Column], DataFrame],
     results: CommitTable,
     items_per_commit: int = ITEMS_PER_COMMIT,
 ) -> None:
-    """Add `compute` of every pending item to `results`. Items that share a `key` go together."""
+    """Add the result of every pending item to `results`. Items that share a `key` go together.
+
+    `compute` gets an instalment's items, and the condition on `key` that picked them. Applied to
+    other tables at their scan, it keeps the rows of other instalments out of every shuffle.
+    """
     pending, counted = materialize_and_measure(pending, n_items="count(*)")
-    n_instalments = math.ceil(counted["n_items"] / items_per_commit)
+    n_instalments = min(math.ceil(counted["n_items"] / items_per_commit), _MOST_INSTALMENTS)
     for instalment in range(n_instalments):
-        due = pending.filter(f"pmod(xxhash64({key}), {n_instalments}) = {instalment}")
-        results.append(compute(due))
+        is_due = F.pmod(F.xxhash64(F.lit("instalment"), key), n_instalments) == instalment
+        results.append(compute(pending.filter(is_due), is_due))

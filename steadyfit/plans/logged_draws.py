@@ -4,7 +4,7 @@ A pair with four finite values gives the line through its points. Lines are scor
 their set, repeats included, and scores are rounded to six decimals before they are compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import guarded_dx, line_through_pair
@@ -110,11 +110,14 @@ def replay_logged_fit(
     """
     fits = CommitTable(spark, f"{job_folder(spark, 'replay', out_dir)}/fits", _REPLAYED_FITS)
     points, pairs = set_points(spark, data_dir), usable_pairs(spark, data_dir)
-
-    def replay(sets: DataFrame) -> DataFrame:
-        due = Lookup(sets, SET)
-        rules = FitRules(decimals=SCORE_DECIMALS)
-        return fit_pairs(due.join(points), due.join(pairs), SET, cutoff, rules)
+    is_resumed = fits.exists()
+
+    def replay(sets: DataFrame, is_due: Column) -> DataFrame:
+        due_points, due_pairs = points.filter(is_due), pairs.filter(is_due)
+        if is_resumed:
+            unsaved = Lookup(sets, SET)
+            due_points, due_pairs = unsaved.join(due_points), unsaved.join(due_pairs)
+        return fit_pairs(due_points, due_pairs, SET, cutoff, FitRules(decimals=SCORE_DECIMALS))
 
     pending = pairs.select("set_id").distinct().join(fits.read(), SET, "left_anti")
     work_off(pending, "set_id", replay, fits, sets_per_commit)

@@ -1,6 +1,6 @@
 """Jobs on the queue in `fit_requests`. Each request counts once, in its highest revision."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import line_through_pair
@@ -67,9 +67,9 @@ def fit_request_batch(
     is_valid = F.expr("coalesce(iterations >= 1, false) AND cutoff > 0") & all_finite("cutoff")
     status = F.when(~is_valid, "invalid").when(F.col("n_drawn").isNull(), "no_points")
 
-    def answer(requests: DataFrame) -> DataFrame:
+    def answer(requests: DataFrame, is_due: Column) -> DataFrame:
         orders = requests.filter(is_valid).select(_ORDER).dropna().distinct()
-        fits = _fit_to_order(set_points(spark, data_dir), orders, seed)
+        fits = _fit_to_order(set_points(spark, data_dir).filter(is_due), orders, seed)
         answered = lookup_join(requests, fits, _ORDER, "left")
         return answered.withColumn("status", status.otherwise("fitted"))
 

@@ -42,6 +42,8 @@ def stream_best_candidate(
 
     def add_points(batch: DataFrame, batch_id: int) -> None:
         lines = proposed_lines(batch.sparkSession, data_dir)
+        if batch_id > 0:
+            lines = lookup_join(lines, batch.select(SET).distinct(), SET, "left_semi")
         added = score_lines(batch, lines, SET, cutoff, decimals=None)
         added = added.filter("n_rows > 0").withColumnRenamed("n_rows", "n_points")
         totals = feeds.plus_stored(added, scores, ["n_points", "total_score"])
