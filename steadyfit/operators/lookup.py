@@ -48,7 +48,10 @@ class Lookup:
         hot = F.broadcast(_hot_keys(large if like is None else like, self.keys))
         n_salts = F.expr("coalesce(n_salts, 1)")
         # The partition id spreads even identical rows; the join's result is the same for any salt.
-        salt = F.pmod(F.xxhash64(*large.columns, F.spark_partition_id()), n_salts)
+        spread = F.xxhash64(*large.columns, F.spark_partition_id())
+        # Rows with a null key match nothing, so they can go anywhere.
+        is_keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.keys))
+        salt = F.when(is_keyless, spread).otherwise(F.pmod(spread, n_salts))
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         left, right = (
             side.join(hot, self.keys, "left").withColumn("salt", salts).drop("n_salts")

@@ -27,8 +27,9 @@ from steadyfit.sources.workspace import job_folder
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# An estimated quantile is off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is exact up to that many values, and off by some 0.04% of ranks beyond.
+_SKETCH_SIZE = 8192
+_MERGE_BRANCHES = 256
 
 
 def point_set_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,15 +201,23 @@ def sensor_bias_report(spark: SparkSession, data_dir: str, cutoff: float = CUTOF
 def approximate_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise per rig how far points lie from the lines in use, to judge the cutoff.
 
-    The quantiles come from a mergeable sketch, so no residual is shuffled. Repeats count.
+    The quantiles come from sketches, so no residual is shuffled. Those are merged in two steps,
+    because every task has one for a large rig. Repeats count.
     """
     sets = lines_in_use(spark, data_dir, rig_name())
-    sketch = F.percentile_approx(lines.residual(), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    quantiles = {name: f"quantiles[{i}]" for i, name in enumerate(_QUANTILES)}
+    sketch = F.kll_sketch_agg_double(lines.residual(), _SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    quantiles = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+        for name, share in _QUANTILES.items()
+    }
     return (
         lookup_join(usable_points(spark, data_dir), sets, SET)
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("rig", "branch")
+        .agg(F.expr("count(*) AS n_rows"), sketch.alias("sketch"))
         .groupBy("rig")
-        .agg(F.expr("count(*) AS n_rows"), sketch.alias("quantiles"))
+        .agg(F.expr("sum(n_rows) AS n_rows"), merged.alias("sketch"))
         .select("rig", "n_rows", *named(quantiles))
     )
 

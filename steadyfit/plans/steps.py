@@ -30,6 +30,7 @@ from steadyfit.sources.tables import (
     usable_points,
 )
 
+_PAIRS_PER_SET = 128
 _WINNER = ["set_id", "first_slot", "a", "b", "total_score"]
 
 
@@ -86,15 +87,14 @@ def first_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrestricted_pairs(
-    spark: SparkSession, data_dir: str, iterations: int = 128, seed: int = SEED
+    spark: SparkSession, data_dir: str, iterations: int = _PAIRS_PER_SET, seed: int = SEED
 ) -> DataFrame:
     """Draw both points of each pair by position, with replacement; they may share their x."""
 
     def draw(groups: Groups) -> DataFrame:
         ticket = uniform(seed, "position", "set_id", "slot", "side") * F.col("n_points")
         wanted = (
-            groups.rows.groupBy("set_id")
-            .agg(F.expr("count(*) AS n_points"))
+            groups.aggregate(n_points="count(*)")
             .selectExpr("*", f"explode(sequence(1L, {iterations})) AS slot")
             .selectExpr("*", "explode(array(1, 2)) AS side")
             .select("set_id", "slot", "side", F.floor(ticket).alias("position"))
@@ -112,7 +112,7 @@ def unrestricted_pairs(
 
 
 def pairs_with_different_x(
-    spark: SparkSession, data_dir: str, iterations: int = 128, seed: int = SEED
+    spark: SparkSession, data_dir: str, iterations: int = _PAIRS_PER_SET, seed: int = SEED
 ) -> DataFrame:
     """Draw each set's pairs with replacement, among those whose points differ in x."""
     points = usable_points(spark, data_dir, "point_id")

@@ -110,6 +110,16 @@ def test_residual_quantiles(tables):
             assert (residuals <= estimate).sum() >= (share - 0.002) * len(residuals) - 1
 
 
+def test_residual_quantiles_of_a_rig_that_overflows_its_sketch(spark, tmp_path):
+    n_rows = 500_000
+    points = spark.range(n_rows).selectExpr("1L AS set_id", "0d AS x", "double(id) AS y")
+    points.write.parquet(str(tmp_path / "sample_points.parquet"))
+    write_table(tmp_path / "point_sets.parquet", "point_sets", [(1, None, 0, 0, START, None)])
+    (summary,) = diagnostics.approximate_residual_quantiles(spark, str(tmp_path)).collect()
+    ranks = np.array([summary.p50, summary.p90, summary.p99]) / n_rows
+    assert summary.n_rows == n_rows and ranks == pytest.approx([0.5, 0.9, 0.99], abs=0.002)
+
+
 def classify(tables):
     """The classifier's output beside each point's residual and label."""
     labels = tables.sql(

@@ -54,9 +54,11 @@ def test_a_table_too_large_to_broadcast_joins_the_same(spark, skewed, how):
     assert_same_rows(salted, skewed.join(per_key, "set_id", how).toArrow())
 
 
-def test_salt_spreads_a_hot_key_and_its_copies(spark, skewed):
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salt_spreads_a_hot_key_and_its_copies(spark, skewed, hot_key):
+    rows = skewed.replace(0, hot_key, "set_id")
     with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
-        joined = Lookup(frame_of(spark, set_id=range(60)), ["set_id"]).join(skewed)
+        joined = Lookup(frame_of(spark, set_id=range(60)), ["set_id"]).join(rows, "left")
         assert largest_task_share(joined) < 1 / 3
 
 
