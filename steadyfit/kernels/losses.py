@@ -10,6 +10,9 @@ from steadyfit.kernels.shapes import LINE, Shape
 # Bytes of distances held at a time: few enough to stay in a core's cache.
 _SLAB_BYTES = 256 * 1024
 
+# With more distances than this, it pays to find the equal models of a tile and score them once.
+_DISTANCES_WORTH_SORTING = 1_000_000
+
 # Adding and subtracting this rounds a loss to 26 binary places.
 _SPLITTER = 2.0**26
 
@@ -67,24 +70,25 @@ def measure_models(
 def score_tile(tile: dict, shape: Shape, cutoff: float, measures: Sequence[str]) -> Iterator[dict]:
     """The tile's models with their measures, and its counts of rows."""
     models, points = tile["models"], usable(tile["points"], shape.coordinates)
-    found = measure_models(
-        shape,
-        stacked(models, shape.parameters),
-        stacked(points, shape.coordinates),
-        models.get("cutoff", cutoff),
-        measures,
-        points.get("copies"),
-    )
-    yield {**models, **found, "n_rows": row_count(tile["points"]), "n_usable": row_count(points)}
+    coords = stacked(points, shape.coordinates)
+    different, places = models, slice(None)
+    if len(models[shape.parameters[0]]) * coords.shape[1] > _DISTANCES_WORTH_SORTING:
+        names = [name for name in (*shape.parameters, "cutoff") if name in models]
+        values, places = np.unique(stacked(models, names), axis=1, return_inverse=True)
+        different, places = dict(zip(names, values)), places.ravel()
+    parameters, cutoffs = stacked(different, shape.parameters), different.get("cutoff", cutoff)
+    found = measure_models(shape, parameters, coords, cutoffs, measures, points.get("copies"))
+    counts = {"n_rows": row_count(tile["points"]), "n_usable": row_count(points)}
+    yield {**models, **subset(found, places), **counts}
 
 
 def nearest_lines(tile: dict, cutoff: float) -> Iterator[dict]:
     """Per point, the number of lines within the cutoff and, if there are any, the nearest."""
     points = tile["points"]
-    n_near = np.zeros(len(points["x"]), dtype=int)
+    n_near = np.zeros(len(points["x"]))
     nearest = _Lowest(len(n_near))
     for lines, residuals in _line_slabs(tile["models"], points):
-        n_near += (residuals < cutoff).sum(axis=0)
+        n_near += lines["copies"].astype(float) @ (residuals < cutoff)
         nearest.update(np.fmin(residuals, cutoff, out=residuals), lines["model_id"])
     yield {**points, "n_near": n_near, "residual": nearest.value, "model_id": nearest.model_id}
 

@@ -16,7 +16,7 @@ from steadyfit.kernels.losses import best_lines_around
 from steadyfit.operators.groups import Groups, by_size, lowest
 from steadyfit.operators.lookup import lookup_join
 from steadyfit.operators.ordered import group_sum, running_sum, with_position, with_totals
-from steadyfit.operators.scoring import score_lines
+from steadyfit.operators.scoring import merge_equal_lines, score_lines
 from steadyfit.operators.tiles import Tiling, block_rows
 from steadyfit.settings import CUTOFF
 from steadyfit.sources.workspace import materialize
@@ -36,6 +36,7 @@ def best_split(
     `n_outliers_unsplit` is what the best single line leaves.
     """
     keys, mark = groups.keys, order[0]
+    lines = merge_equal_lines(lines, keys).drop("copies")
     numbered = groups.holding(with_position(groups, order)).keeping("position", mark, "x", "y")
     if groups.is_large:
         cuts = _sweep_in_stretches(numbered, lines, mark, cutoff)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import capped_loss, is_inlier
+from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import stable_sum
 from steadyfit.kernels import bounds, losses
 from steadyfit.kernels.shapes import LINE, Shape
@@ -103,13 +104,19 @@ def score_models(
     return with_total_score(scored, own_cutoff, "loss", "loss_rest")
 
 
+def merge_equal_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's different lines, under their lowest `model_id` and with their `copies`."""
+    merged = {"model_id": "min(model_id)", "copies": "count(*)"}
+    return lines.groupBy(*keys, "a", "b").agg(*named(merged))
+
+
 def assign_nearest(groups: Groups, lines: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Per `point_id`, the `n_near` lines within the cutoff, and the nearest with its `residual`.
 
     Ties go to the lowest `model_id`. Both are null for a point with no line near it.
     """
     schema = "point_id BIGINT, n_near BIGINT, model_id BIGINT, residual DOUBLE"
-    tiling = Tiling(groups, lines)
+    tiling = Tiling(groups, merge_equal_lines(lines, groups.keys))
     nearest = tiling.map(partial(losses.nearest_lines, cutoff=cutoff), schema, "left")
     if tiling.splits_models:
         nearest = nearest.withColumnRenamed("n_near", "n_in_chunk")

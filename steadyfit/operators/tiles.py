@@ -137,7 +137,12 @@ def pack_tiles(groups: Groups, models: DataFrame, how: str = "inner") -> DataFra
 
 
 def _deal(groups: Groups, rows: DataFrame, name: str, n_pieces: str, cells: str) -> DataFrame:
-    """Hash each group's rows into `n_pieces` blocks, and pack each in the tasks of its `cells`."""
+    """Hash each group's rows into `n_pieces` blocks, and pack each in the tasks of its `cells`.
+
+    Both are SQL over the group's layout: `n_blocks` of points and `n_chunks` of models, which meet
+    in a grid of `height` by `width` cells. Cells go to consecutive tasks, because a few tiles that
+    were hashed would often share a task while others stay idle.
+    """
     keys, n_tasks, size = groups.keys, groups.census.n_tasks, block_rows(rows)
     # This shape of grid keeps the fewest copies of blocks and chunks.
     best_width = f"greatest(1, floor(sqrt({n_tasks} * n_chunks / n_blocks)))"

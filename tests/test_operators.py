@@ -117,6 +117,16 @@ def test_a_score_is_the_same_to_the_last_bit_on_every_path(spark, skewed):
     assert len(results) == 1
 
 
+def test_many_copies_of_a_line_all_get_its_score(spark, skewed):
+    slopes, cutoffs = np.arange(3000) % 7 / 2, 1.0 + np.arange(3000) % 2
+    line = {"a": slopes, "b": 0 * slopes, "cutoff": cutoffs}
+    lines = frame_of(spark, set_id=[0] * 3000, model_id=range(3000), **line)
+    scored = score_lines(skewed, lines, ["set_id"]).toPandas().sort_values("model_id")
+    x, y = skewed.filter("set_id = 0").select("x", "y").toPandas().to_numpy().T
+    expected = np.minimum(abs(y - np.outer(slopes, x)), cutoffs[:, None]).sum(axis=1)
+    assert list(scored.total_score) == pytest.approx(expected)
+
+
 def test_a_null_key_is_rejected_rather_than_dropped(spark):
     points = frame_of(spark, rig=["a", None], x=[1.0, 2.0], y=[1.0, 2.0])
     with pytest.raises(ValueError, match="null key"):
