@@ -15,6 +15,7 @@ from steadyfit.operators.line_fit import FitRules, as_points, fit_line
 from steadyfit.operators.scoring import score_lines
 from steadyfit.session import build_session
 from steadyfit.sources.commits import read_output
+from steadyfit.sources.workspace import scratch_scope
 
 __all__ = [
     "CIRCLE",
@@ -38,4 +39,5 @@ __all__ = [
     "read_output",
     "score_lines",
     "score_samples",
+    "scratch_scope",
 ]

@@ -5,7 +5,9 @@ Intermediate results are kept there whenever lineage is cut, so losing an execut
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -41,10 +45,40 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as Parquet. This reads fastest, so it suits points."""
-    spark = rows.sparkSession
-    folder = job_folder(spark, "stored")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate copies that the library stored within, in this thread.
+
+    Write or collect a job's result inside the scope, as it may read those copies.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            files, path = hadoop_path(spark, folder)
+            files.delete(path, True)
+
+
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `build` returns, and free the copies and shuffle files that it took."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark):
+        result = _written(build(), folder)
+    # Spark drops the files of finished shuffles at a collection, by default every half hour.
+    spark._jvm.System.gc()
+    return result
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path for a location, as PySpark has no file calls of its own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def materialize_and_measure(
@@ -55,3 +89,14 @@ def materialize_and_measure(
     measures = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
     kept = keep(rows.observe(observation, *measures))
     return kept, observation.get
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = job_folder(spark, "stored")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
