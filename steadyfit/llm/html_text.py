@@ -40,7 +40,9 @@ _BLOCKS = _HEADINGS | frozenset(
     table tbody td tfoot th thead tr ul
     """.split()
 )
-_EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_EMPTY_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNSHOWN_TAGS = frozenset(
     """
     audio button canvas datalist iframe noscript object script select style svg template textarea
@@ -72,6 +74,13 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar widget
     """.split()
 )
+# A heading like these turns the rest of its container into furniture.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|\d+ (?:comment|replies|responses)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 # A class that starts like this describes the page, as in `has-sidebar`, and not its element.
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -289,6 +298,10 @@ class _BlockReader(HTMLParser):
     def _end_block(self):
         if self.start:
             text = " ".join("".join(self.parts).split())
+            if self.start.in_heading and _FURNITURE_HEADING.fullmatch(text):
+                self.start = self.start._replace(furniture="heading")
+                container = min(max(self.start.box_depth - 1, 0), len(self.places) - 1)
+                self.places[container] = self.places[container]._replace(furniture="heading")
             self.blocks.append(Block(text, self.link_chars / len(text), self.start))
         self.parts, self.start, self.link_chars = [], None, 0
 

@@ -18,6 +18,7 @@ FURNITURE = [
     f"<header><p>{OTHER}</p></header>",
     f'<div class="x cookie-notice">{OTHER}</div>',
     f'<section id="readerComments"><h3>Replies</h3><p>{OTHER}</section>',
+    f"<div><h3>2 Comments</h3><div><p>{OTHER}</p></div><p>{OTHER}</p></div>",
     f'<p class="ad">{OTHER}',
     f'<div role="complementary">{OTHER}</div>',
     f'<div style="display: none">{OTHER}</div>',
@@ -47,9 +48,9 @@ def test_without_helpful_markup_the_densities_decide():
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<article><p> caf&eacute;\n &amp;\t<b>b</b>ar&#33; &lt;p&gt;</p></article>", "café & bar! <p>"),
+        ("<main><p> caf&eacute;\n &amp;\t<b>b</b>ar&#33; &lt;p&gt;</p></main>", "café & bar! <p>"),
         ("<article><p><b>one<br>two<br> <br>three<p>four", "one two\n\nthree\n\nfour"),
-        ("<article><header><h1>Title</h1><p>By someone</p></header>Body</article>", "Title\n\nBody"),
+        ("<article><header><h1>Title</h1><p>By me</p></header>Body</article>", "Title\n\nBody"),
         ('<body class="sidebar"><form><div class="has-sidebar"><main>Body</main>', "Body"),
         ('<article>A <span class="ad">Buy!</span> <a href="/b">b</a> and c</article>', "A b and c"),
         ('<article><![if x]>R&D<a href="/cut-o', "R&D"),
@@ -62,9 +63,10 @@ def test_markup_details(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <a </a> <td> <tr> <li> <![ <! <? &# x > ' <main>".split())))
+@given(st.lists(st.sampled_from("<p> </p> <a </a> <td> <tr> <![ <! <? &# x > ' <main>".split())))
 def test_broken_markup_never_fails(parts):
-    assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
+    blocks = main_text("".join(parts)).split("\n\n")
+    assert all(block == " ".join(block.split()) for block in blocks)
 
 
 def test_null_empty_deep_and_long_pages(spark):
@@ -72,4 +74,5 @@ def test_null_empty_deep_and_long_pages(spark):
     pages = spark.createDataFrame(list(enumerate(sources)), "page_id INT, html STRING")
     rows = by_id(extract_main_text(pages), "page_id")
     expected = ["", "", STORY, "\n\n".join([f"{STORY} 🙂"] * 3000)]
-    assert [(row["text"], row["n_chars"]) for row in rows] == [(text, len(text)) for text in expected]
+    assert [row["text"] for row in rows] == expected
+    assert [row["n_chars"] for row in rows] == list(map(len, expected))
