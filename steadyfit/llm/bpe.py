@@ -23,7 +23,7 @@ from steadyfit.llm.kernels.merges import GONE, Merges, merge_words
 
 _REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
 
 
@@ -84,7 +84,8 @@ class Codec:
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.decodes_bytes = spec["decoder"] is not None
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = Merges.in_order([(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs])
+        ids = self.ids
+        self.merges = Merges.in_order([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self.text_rules = Tokenizer.from_str(json.dumps(spec | no_model))
         self.remembered: dict[bytes, bytes] = {}

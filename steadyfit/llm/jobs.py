@@ -94,7 +94,8 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return tokenized(docs, tokenizer_dir).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = tokenized(docs, tokenizer_dir)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def language_models(docs: DataFrame) -> LanguageModels:
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`bpe.round_trip` with SHA-256 digests of both results. The folder defaults to TOKENIZER_DIR."""
+    """`bpe.round_trip` with digests of both results. The folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return bpe.round_trip(docs, path).withColumns(digests)

@@ -92,7 +92,7 @@ def _identify(texts: pa.Array, models: LanguageModels) -> dict:
 
 
 def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Each language's nodes from the lowest power of two in count that keeps it within its share."""
+    """Each language's nodes, from the lowest power of two in count that fits its share."""
     nodes = nodes.withColumn("magnitude", F.floor(F.log2("n")))
     histogram = nodes.groupBy("lang", "magnitude").count().limit(64 * _MOST_LANGUAGES + 1).collect()
     languages = {row["lang"] for row in histogram}

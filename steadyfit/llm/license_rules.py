@@ -222,10 +222,10 @@ _EXACT_NAMES = [
     ("cc-by-sa", "cc commons", "(?:cc|creative commons) by sa"),
     ("cc-by", "cc commons", f"(?:cc|creative commons) by (?:[1-4] [05]|{LIC})"),
     ("cc0", "cc0 zero", "cc0(?: 1 0)?|(?:cc|creative commons) zero"),
-    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
+    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle)"),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by-nd", "namensnennung", "namensnennung keine ?bearbeitung(?:en)?"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale"),
+    ("cc-by-nc", "commerciale", f"(?:{CC}|attribution) pas d(?: |’)utilisation commerciale"),
     ("cc-by-sa", "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
     ("cc-by-nc", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial"),
     ("cc-by-sa", "atribución reconocimiento", "(?:atribución|reconocimiento) compartir ?igual"),
@@ -332,12 +332,13 @@ _NAMES = [
 # Notices that grant or reserve rights without naming a license.
 _NOTICES = [
     ("creative-commons", "commons", f"creative commons {LIC}|(?:{LIC}|licencia) creative commons"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", "(?:is|are) in the public domain"),
     ("public-domain", "domain", "public domain (?:mark|dedication)"),
     ("public-domain", "gemeinfrei", "(?:ist|sind) gemeinfrei"),
     ("public-domain", "domaine", "dans le domaine public"),
     ("public-domain", "dominio", "(?:de|en el) dominio público"),
-    ("us-government-work", "government", "work of the (?:united states|u s) (?:federal )?government"),
+    ("us-government", "government", "work of the (?:united states|u s) (?:federal )?government"),
     ("crown-copyright", "crown", "crown copyright"),
     ("all-rights-reserved", "reserved", "all rights (?:are )?reserved"),
     ("all-rights-reserved", "vorbehalten", "alle rechte vorbehalten"),
@@ -349,7 +350,7 @@ _NOTICES = [
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {LIC} agreement"),
     ("no-copying", "reproduced", r"no part of this (?:\S+ ){1,3}may be reproduced"),
-    ("no-copying", "prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,12}prohibited"),
+    ("no-copying", "prohibited", r"unauthori[sz]ed (?:copying|use) (?:\S+ ){0,12}prohibited"),
     ("no-copying", "redistributed", "may not be published broadcast rewritten or redistributed"),
     ("non-commercial", "commercial noncommercial", f"for {NC} (?:use|purposes) only"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),

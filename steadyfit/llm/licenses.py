@@ -65,7 +65,7 @@ class Scanner:
     def scan(self, text: bytes) -> tuple[int, list[Detection]]:
         """The number of words in UTF-8 text, and the detections that stand."""
         words = text.translate(_TO_WORDS).split()
-        opened = {number for word in self.keywords.intersection(words) for number in self.gates[word]}
+        opened = {rule for word in self.keywords.intersection(words) for rule in self.gates[word]}
         if not opened:
             return len(words), []
         spaced = b" ".join([b"", *words, b""])

@@ -5,8 +5,8 @@ The whole part is taken for sure. The fraction is settled by the cube method, so
 the documents taken both match their expected totals, where coin flips would only come near.
 
 A source is dealt into bounded blocks. Each block settles all but a few of its units, and those are
-dealt again, until one block is left to land. Blocks and random numbers follow from the rows' values,
-so the mix does not depend on their order or partitioning.
+dealt again, until one block is left to land. Blocks and random numbers follow from the rows'
+values, so the mix does not depend on their order or partitioning.
 """
 
 from collections.abc import Mapping, Sequence

@@ -93,7 +93,8 @@ def ablate(
     `words_regained`, fail no other. `fails_with` has the bits of all rules ever failed beside it.
     An empty ledger gives no rows.
     """
-    patterns = ledger.groupBy("failed_rules").agg(*named({"n": "count(*)", "words": "sum(n_words)"}))
+    sizes = {"n": "count(*)", "words": "sum(n_words)"}
+    patterns = ledger.groupBy("failed_rules").agg(*named(sizes))
     cases = [
         F.struct(*map(F.lit, (policy.version, policy.mask, rule, BITS[rule])))
         for policy in policies
@@ -140,7 +141,7 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the runs of five words, so that equal ones are neighbours, and count what those cover."""
+    """Sort the runs of five words, so that equal ones are neighbours, and count their words."""
 
     def run_at(start: Column) -> Column:
         phrase = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WORDS)))

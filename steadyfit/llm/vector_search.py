@@ -21,8 +21,8 @@ def top_inner_products(
     `floor(scale * x)`; other columns are ignored. The score is the integer inner product, and ties
     go to the lower id. A query never finds its own id. Rows with a null id, a null vector, or a
     component that is null or not finite take no part. Components missing from a shorter vector are
-    0, and values beyond 64 bits become the nearest that fit. A repeated vector row is found as often
-    as it is there; query rows that share an id share one ranking.
+    0, and values beyond 64 bits become the nearest that fit. A repeated vector row is found as
+    often as it is there; query rows that share an id share one ranking.
 
     Every block of `block_rows` queries meets every block of as many vectors in a tile of its own.
     Blocks go by id, so equal vectors spread evenly, and nothing is broadcast.
@@ -61,5 +61,6 @@ def _quantised(rows: DataFrame, scale: int) -> DataFrame:
         f"vec_id IS NOT NULL AND forall(embedding, x -> {is_finite})"
     )
     return usable.selectExpr(
-        "bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
+        "bigint(vec_id) AS vec_id",
+        f"transform(embedding, x -> floor({scale} * double(x))) AS vector",
     )

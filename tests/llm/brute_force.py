@@ -18,7 +18,8 @@ def repeated_spans(texts: list[str | None], window: int) -> list[tuple[list[dict
         for i in range(len(data) - window + 1):
             if seen[data[i : i + window]] > 1:
                 marked[i : i + window] = [True] * window
-        runs = [list(run) for is_marked, run in groupby(range(len(data)), marked.__getitem__) if is_marked]
+        alike = groupby(range(len(data)), marked.__getitem__)
+        runs = [list(run) for is_marked, run in alike if is_marked]
         kept = bytes(byte for byte, is_marked in zip(data, marked) if not is_marked)
         results.append(([{"start": run[0], "stop": run[-1] + 1} for run in runs], kept))
     return results
@@ -58,12 +59,13 @@ def measurements(text: str | None) -> dict[str, int]:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     runs = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(runs)
+    covered = {i + j for i, run in enumerate(runs) if seen[run] > 1 for j in range(5)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + j for i, run in enumerate(runs) if seen[run] > 1 for j in range(5)}),
+        "n_repeat_words": len(covered),
     }
 
 
@@ -76,7 +78,8 @@ def top_inner_products(vectors: list[tuple], query_ids: set[int], k: int) -> lis
     hits = []
     for query_id, query in sorted(dict(usable).items()):
         if query_id in query_ids:
-            ranked = sorted((-sum(map(int.__mul__, query, v)), n) for n, v in usable if n != query_id)
+            others = [(-sum(map(int.__mul__, query, v)), n) for n, v in usable if n != query_id]
+            ranked = sorted(others)
             hits += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(ranked[:k], 1)]
     return hits
 

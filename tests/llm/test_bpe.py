@@ -51,7 +51,8 @@ def test_all_three_operators_match_the_library(spark, path, library):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert row["token_ids"] == ids
         assert at_once["packed_ids"] == struct.pack(f"<{at_once['n_tokens']}I", *ids)
-        assert row["decoded"] == at_once["decoded"] == library.decode(ids, skip_special_tokens=False)
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert row["decoded"] == at_once["decoded"] == decoded
 
 
 def test_null_and_unknown_ids_are_skipped(spark, path, library):

@@ -19,7 +19,8 @@ def example(seed: int) -> tuple[str, int]:
 def labelled(spark, seeds):
     texts, labels = zip(*map(example, seeds))
     rows = list(zip(seeds, labels))
-    return documents(spark, texts, ids=seeds), spark.createDataFrame(rows, "doc_id BIGINT, label INT")
+    docs = documents(spark, texts, ids=seeds)
+    return docs, spark.createDataFrame(rows, "doc_id BIGINT, label INT")
 
 
 def test_unseen_junk_is_told_from_prose(spark):
@@ -34,7 +35,8 @@ def test_order_repeats_and_unusable_labels_change_nothing(spark):
     docs, labels = labelled(spark, range(60))
     unusable = spark.createDataFrame([(1, None), (2, 7), (None, 1), (999, 0)], labels.schema)
     plain = train_classifier(docs, labels)
-    shuffled = train_classifier(docs.union(docs).repartition(5), labels.union(labels).union(unusable))
+    labels = labels.union(labels).union(unusable)
+    shuffled = train_classifier(docs.union(docs).repartition(5), labels)
     np.testing.assert_array_equal(plain.weights, shuffled.weights)
 
 

@@ -40,7 +40,8 @@ def test_the_whole_text_counts(spark):
 def test_texts_without_letters_ties_and_null_labels(spark):
     examples = documents(spark, ["same", "same", "other", None], langs=["yy", "xx", None, "zz"])
     docs = documents(spark, [None, "", "12 + 3 🙂", "same"])
-    verdicts = [(r["lang_pred"], r["score"]) for r in by_id(identify_language(docs, learn_languages(examples)))]
+    rows = by_id(identify_language(docs, learn_languages(examples)))
+    verdicts = [(row["lang_pred"], row["score"]) for row in rows]
     assert verdicts == [("und", 0)] * 3 + [("xx", 0.5)]
     untaught = identify_language(docs, learn_languages(docs))
     assert {row["lang_pred"] for row in untaught.collect()} == {"und"}

@@ -35,7 +35,8 @@ def test_components_of_a_path_a_star_and_a_random_graph(spark):
     links = [(n, n + 1) for n in range(-10, 20)] + [(199, n) for n in range(100, 199)]
     links += [(chance.randrange(200, 300), chance.randrange(200, 300)) for _ in range(70)]
     found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
-    assert dict(found.collect()) == brute_force.components({n for link in links for n in link}, links)
+    nodes = {node for link in links for node in link}
+    assert dict(found.collect()) == brute_force.components(nodes, links)
 
 
 def assert_matches_brute_force(spark, texts, similarity, **options):
@@ -76,6 +77,7 @@ def test_large_circles_lose_no_link(spark):
 def test_null_ids_are_kept_and_repeated_rows_stay_once(spark):
     text = prose(50, 1)
     docs = documents(spark, [text, text, text, text, None], ids=[3, 3, 9, None, 5])
-    groups = [(row["doc_id"], row["component_id"], row["kept"]) for row in by_id(near_duplicate_groups(docs))]
+    rows = by_id(near_duplicate_groups(docs))
+    groups = [(row["doc_id"], row["component_id"], row["kept"]) for row in rows]
     assert groups == [(3, 3, True), (3, 3, True), (5, 5, True), (9, 3, False), (None, None, True)]
     assert [row["doc_id"] for row in by_id(drop_near_duplicates(docs))] == [3, 5, None]

@@ -37,7 +37,8 @@ def test_odd_vectors_and_fewer_candidates_than_asked(spark):
     usable = [[], [0.0, 0.0], [-0.0001], [1.0, 2.0, 3.0], [3e6, -1.0], [-1.0, 0.5]]
     vectors = [*enumerate(unusable + usable), (9, [-1.0, 0.5]), (None, [5.0, 5.0])]
     query_ids = set(range(10))
-    assert search(spark, vectors, query_ids, 10) == brute_force.top_inner_products(vectors, query_ids, 10)
+    expected = brute_force.top_inner_products(vectors, query_ids, 10)
+    assert search(spark, vectors, query_ids, 10) == expected
     assert search(spark, [], {0}, 10) == search(spark, [(0, [1.0])], {0}, 10) == []
 
 
