@@ -56,7 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, with digests of them and of their decoded text; null is empty."""
+    """Each row's packed token ids, with digests of them and of their decoding; null is empty."""
     return jobs.tokenized(docs).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "packed_ids"
     )
