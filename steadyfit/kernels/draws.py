@@ -1,5 +1,9 @@
 """Independent, uniform draws among the samples whose points are spread out.
 
+Draws are made as positions. A position that comes up for the first time takes the next row in the
+order of the rows' tickets. So draws need only the start of that order, and a pool of a large
+group's first rows gives the very same draws as all its rows.
+
 Usually most samples are valid, and the others are simply skipped. That stalls where nearly all
 rows share one x, so there the rows are put on levels. Level 0 is the most crowded site, the top
 level holds the rows that complete a sample with the most crowded sites, and for triples level 1
@@ -9,38 +13,78 @@ samples are proposed, and a good share of those is valid.
 Samples are columns of row numbers, which index the columns of `coords`.
 """
 
-from math import factorial
-from typing import NamedTuple
+from itertools import pairwise
+from math import factorial, prod
 
 import numpy as np
+import pandas as pd
 
 from steadyfit.kernels.shapes import Shape
 
-_MAX_DOUBLINGS = 7
+_PROPOSALS_AT_ONCE = 1 << 17
+
+# The five primes of the XXH64 hash.
+_PRIMES = np.array(
+    [
+        0x9E3779B185EBCA87,
+        0xC2B2AE3D27D4EB4F,
+        0x165667B19E3779F9,
+        0x85EBCA77C2B2AE63,
+        0x27D4EB2F165667C5,
+    ],
+    np.uint64,
+)
+
 
+class PoolTooSmall(Exception):
+    """The draws need more of the group's rows than the pool holds."""
 
-class Population(NamedTuple):
-    """Rows to draw from: `rows[j]` indexes a uniform sample of the `sizes[j]` rows on level j."""
 
-    rows: list[np.ndarray]
-    sizes: list[int]
+class Population:
+    """Rows to draw from: `rows[j]` lists the first of the `sizes[j]` rows on level j, by ticket."""
+
+    def __init__(self, rows: list[np.ndarray], sizes: list[int] | None = None):
+        self.rows, self.sizes = rows, sizes or [len(on_level) for on_level in rows]
+        self.starts = np.cumsum([0, *self.sizes])
+        self._taken = [np.empty(0, dtype=int) for _ in rows]
 
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
-        """The rows at the given positions. On a sampled level, each position takes its own row."""
-        starts = np.cumsum([0, *self.sizes])
-        if sum(map(len, self.rows)) == starts[-1]:
-            return np.concatenate(self.rows).take(positions)
+        """The rows at the given positions, which keep their rows in later calls."""
         found = np.empty_like(positions)
-        for rows, start, end in zip(self.rows, starts, starts[1:]):
-            on_level = (positions >= start) & (positions < end)
-            turn = np.unique(positions[on_level], return_inverse=True)[1]
-            found[on_level] = rows.take(turn, mode="wrap")
+        for level, (start, end) in enumerate(pairwise(self.starts)):
+            on_level, earlier = (positions >= start) & (positions < end), self._taken[level]
+            turns, self._taken[level] = pd.factorize(np.append(earlier, positions[on_level]))
+            if len(self._taken[level]) > len(self.rows[level]):
+                raise PoolTooSmall
+            found[on_level] = self.rows[level].take(turns[len(earlier) :])
         return found
 
 
-def pool_size(shape: Shape, count: int, by_level: bool) -> int:
-    """How many sampled rows, in all or per level, let `count` draws act as if made from all."""
-    return shape.sample_size * (3 * (count + 100) if by_level else _plain_attempts(count))
+def by_ticket(lots: np.ndarray) -> np.ndarray:
+    """The rows in the order that `steadyfit.operators.sampling` gives them; copies are adjacent."""
+    firsts = np.flatnonzero(np.append(True, lots[1:] != lots[:-1]))
+    copies = np.diff(firsts, append=len(lots))
+    copy_no = np.arange(len(lots)) - firsts.repeat(copies)
+    hashed = _xxh64(copy_no.view(np.uint64), lots.view(np.uint64))
+    tickets = -np.log(((hashed >> 12) + 0.5) / 2**52) / (copies.repeat(copies) - copy_no)
+    for step in 1 << np.arange(int(copy_no.max()).bit_length()):
+        tickets[step:] += np.where(copy_no[step:] >= step, tickets[:-step], 0)
+    return np.argsort(tickets)
+
+
+def _xxh64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The hash of each 64-bit value, by which Spark's `xxhash64` takes in one more column."""
+    lane = values * _PRIMES[1]
+    state = (seeds + _PRIMES[4] + 8) ^ (lane << 31 | lane >> 33) * _PRIMES[0]
+    state = (state << 27 | state >> 37) * _PRIMES[0] + _PRIMES[3]
+    state = (state ^ state >> 33) * _PRIMES[1]
+    state = (state ^ state >> 29) * _PRIMES[2]
+    return state ^ state >> 32
+
+
+def pool_size(shape: Shape, count: int) -> int:
+    """The most rows that `count` plain draws can take."""
+    return shape.sample_size * _plain_attempts(count)
 
 
 def _plain_attempts(count: int) -> int:
@@ -68,34 +112,45 @@ def draw_plainly(
     return samples[:, : count if samples.shape[1] >= count else 0]
 
 
-def whole_population(shape: Shape, coords: np.ndarray) -> Population:
-    """The levels of a group whose rows are all at hand, sorted by their coordinates."""
-    site_no = np.append(0, np.cumsum(shape.is_spread(coords[:, 1:], coords[:, :-1])))
-    crowded = np.argsort(-np.bincount(site_no), kind="stable")[: shape.sample_size - 1]
-    anchors = [coords[:, [row]] for row in np.searchsorted(site_no, crowded)]
+def on_levels(shape: Shape, coords: np.ndarray, lots: np.ndarray) -> Population:
+    """The levels of a group whose rows are all at hand, sorted by their coordinates.
+
+    Of equally crowded sites, the one with the lowest lot comes first.
+    """
+    sites = np.flatnonzero(np.append(True, shape.is_spread(coords[:, 1:], coords[:, :-1])))
+    crowded = np.lexsort([np.minimum.reduceat(lots, sites), -np.diff(sites, append=len(lots))])
+    anchors = [coords[:, [row]] for row in sites[crowded[: shape.sample_size - 1]]]
     level = sum(shape.is_spread(*anchors[: j + 1], coords).astype(int) for j in range(len(anchors)))
-    rows = [np.flatnonzero(level == j) for j in range(shape.sample_size)]
-    return Population(rows, [len(on_level) for on_level in rows])
+    order = by_ticket(lots)
+    return Population([order[level[order] == j] for j in range(shape.sample_size)])
 
 
 def draw_by_level(
     shape: Shape, coords: np.ndarray, population: Population, count: int, rng: np.random.Generator
 ) -> np.ndarray:
-    """`count` valid samples however rare those are, or none if none exists."""
-    size = shape.sample_size
+    """`count` valid samples however rare those are, or none if none exists.
+
+    Once proposing at random has cost as much as listing all proposals, the valid ones are listed.
+    """
+    size, starts = shape.sample_size, population.starts[:-1, None]
     if not all(population.sizes):
         return np.empty((size, 0), dtype=int)
-    starts = np.cumsum([0, *population.sizes])
-    for doubling in range(_MAX_DOUBLINGS):
-        attempts = (count * 9 // 8 + 16) * factorial(size) << doubling
-        positions = np.array([rng.integers(start, starts[-1], attempts) for start in starts[:-1]])
+    choices = (population.starts[-1] - population.starts[:-1]).tolist()
+
+    def valid_among(offsets: np.ndarray) -> np.ndarray:
+        positions = starts + offsets
         # Each set of rows can be proposed in rising order in exactly one way.
         positions = positions.compress((positions[1:] > positions[:-1]).all(axis=0), axis=1)
-        samples = valid_samples(shape, coords, population.rows_at(positions))
-        if samples.shape[1] >= count:
-            break
-    else:
-        # Only points that all but lie on one straight line get here. What was found is repeated.
-        one_per_level = [[rows[0]] for rows in population.rows]
-        samples = np.hstack([samples, one_per_level]).take(range(count), axis=1, mode="wrap")
+        return valid_samples(shape, coords, population.rows_at(positions))
+
+    samples, n_proposed = np.empty((size, 0), dtype=int), 0
+    while samples.shape[1] < count and n_proposed < prod(choices):
+        attempts = max((count * 9 // 8 + 16) * factorial(size), min(n_proposed, _PROPOSALS_AT_ONCE))
+        proposed = np.array([rng.integers(n, size=attempts) for n in choices])
+        samples, n_proposed = np.hstack([samples, valid_among(proposed)]), n_proposed + attempts
+    if samples.shape[1] < count:
+        cuts = [*range(0, prod(choices), _PROPOSALS_AT_ONCE), prod(choices)]
+        runs = (np.unravel_index(np.arange(start, stop), choices) for start, stop in pairwise(cuts))
+        listed = np.hstack([valid_among(np.array(run)) for run in runs])
+        samples = rng.choice(listed, count if listed.size else 0, axis=1)
     return rng.permuted(samples[:, :count], axis=0)

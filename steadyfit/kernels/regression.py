@@ -1,7 +1,8 @@
 """The iterative estimators for a group that fits in one task, and bootstrap resamples."""
 
 from collections.abc import Iterator
-from math import e, factorial, sqrt, tau
+from itertools import count
+from math import sqrt, tau
 
 import numpy as np
 
@@ -14,7 +15,15 @@ MIN_SHARE, MAX_SHARE, MIN_SIGMA = 0.01, 0.99, 0.1
 # Inliers with less weight than this in all say nothing about the noise.
 MIN_WEIGHT = 1e-9
 
-_MAX_TURNS = 200
+# How far an absolute error may exceed the least, as a share of that plus the number of points.
+GAP_ALLOWED = 0.0005
+
+# The bootstrap cuts a group's sorted rows into strata of this many.
+STRATUM_ROWS = 8192
+MOMENTS = ("n", "x_mean", "y_mean", "sxx", "sxy", "x_min", "x_max")
+
+# Sums that differ by a smaller share than this are tied.
+_NOISE = 1e-11
 
 
 def refit_group(row: dict, bound: float, max_refits: int) -> Iterator[dict]:
@@ -56,6 +65,36 @@ def mixture_of_group(
     yield {"n_usable": len(r), "inlier_share": share, "sigma": sigma}
 
 
+def cells_per_unit(pass_no: int) -> int:
+    """How fine the cells of a pass are. They keep getting finer, so the passes come to an end."""
+    return 8 << pass_no // 3
+
+
+def least_absolute_in_group(row: dict) -> Iterator[dict]:
+    """All passes of `steadyfit.operators.regression.fit_least_absolute` for a whole group."""
+    points = usable_in_order(row["points"], ("x", "y"))
+    x, y = points["x"], points["y"]
+    if not len(x) or x[0] == x[-1]:
+        return
+    dx, y_unit = x - x.mean(), y.std()
+    a = dx @ (y - y.mean()) / (dx @ dx)
+    b, across = y.mean() - a * x.mean(), np.arcsinh(dx / x.std())
+    for fineness in map(cells_per_unit, count()):
+        r = y - (a * x + b)
+        places = np.rint(fineness * (across + 1j * np.arcsinh(r / (y_unit / 16 + 1e-4))))
+        _, firsts, cell_of, copies = np.unique(places, True, True, True)
+        centres = {
+            axis: values[firsts] + np.bincount(cell_of, values - values[firsts][cell_of]) / copies
+            for axis, values in (("x", x), ("y", y))
+        }
+        better = next(least_absolute_in_block({"points": centres | {"copies": copies}}), None)
+        error, bound = np.abs(r).sum(), better["abs_error"] if better else np.nan
+        if not error - bound > GAP_ALLOWED * (bound + len(x)):
+            yield {"n_usable": len(x), "a": a, "b": b, "abs_error": error}
+            return
+        a, b, y_unit = better["a"], better["b"], bound / len(x)
+
+
 def least_absolute_in_block(row: dict) -> Iterator[dict]:
     """The line with the least sum of absolute residuals, each counted `copies` times.
 
@@ -68,12 +107,12 @@ def least_absolute_in_block(row: dict) -> Iterator[dict]:
         return
     weights = points.get("copies", np.ones(len(x)))
     pivot, best = len(x) // 2, None
-    for _ in range(_MAX_TURNS):
+    while True:
         dx, dy = x - x[pivot], y - y[pivot]
         a = _weighted_median((dy / dx)[dx != 0], (weights * np.abs(dx))[dx != 0])
         residuals = dy - a * dx
         error = (weights * np.abs(residuals)).sum()
-        if best is not None and error >= best[0]:
+        if best is not None and not error < best[0] * (1 - _NOISE):
             break
         best = error, a, y[pivot] - a * x[pivot]
         on_line = np.abs(residuals) <= 1e-12 * (np.abs(y) + np.abs(a * x) + np.abs(dy))
@@ -86,7 +125,7 @@ def least_absolute_in_block(row: dict) -> Iterator[dict]:
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
     order = np.argsort(values)
     reached = np.cumsum(weights[order])
-    return values[order[np.searchsorted(reached, reached[-1] / 2)]]
+    return values[order[np.searchsorted(reached, reached[-1] / 2 * (1 - _NOISE))]]
 
 
 def _steepest_pivot(x: np.ndarray, weights: np.ndarray, signs: np.ndarray, on_line: np.ndarray):
@@ -104,44 +143,65 @@ def slope_interval_in_group(row: dict, n_resamples: int, shares: tuple) -> Itera
     n = len(points["x"])
     if not n or points["x"][0] == points["x"][-1]:
         return
-    x, y = points["x"], points["y"] - points["y"][0]
-
-    def slopes_of(picks: np.ndarray) -> np.ndarray:
-        picks = picks[x[picks.min(axis=1)] != x[picks.max(axis=1)]]
-        dx = x.take(picks)
-        dx -= dx[:, :1].copy()
-        dx -= dx.mean(axis=1, keepdims=True)
-        return np.vecdot(dx, y.take(picks)) / np.vecdot(dx, dx)
-
-    rng = np.random.default_rng(row["seed"])
-    resamples = (rng.integers(n, size=(run.stop - run.start, n)) for run in slabs(n_resamples, n))
-    slopes = np.concatenate([slopes_of(picks) for picks in resamples])
-    low, high = np.quantile(slopes, shares, method="inverted_cdf")
-    (slope,) = slopes_of(np.arange(n)[None])
-    yield {"n_points": n, "slope": slope, "slope_low": low, "slope_high": high}
+    x, y = (points[axis] - points[axis].mean() for axis in ("x", "y"))
+    strata = [
+        _resample(x[rows], y[rows], stratum, n, row["seed"], n_resamples)
+        for stratum, rows in enumerate(np.split(np.arange(n), range(STRATUM_ROWS, n, STRATUM_ROWS)))
+    ]
+    parts = {name: np.concatenate([stratum[name] for stratum in strata]) for name in strata[0]}
+    resample, sizes = parts["resample"], parts["n"]
+    dx, dy = (
+        means - (np.bincount(resample, sizes / n * means))[resample]
+        for means in (parts["x_mean"], parts["y_mean"])
+    )
+    lowest, highest = np.full(n_resamples, np.inf), np.full(n_resamples, -np.inf)
+    np.minimum.at(lowest, resample, parts["x_min"])
+    np.maximum.at(highest, resample, parts["x_max"])
+    sxy = np.bincount(resample, parts["sxy"] + sizes * dx * dy)
+    slopes = sxy / np.bincount(resample, parts["sxx"] + sizes * dx * dx)
+    low, high = np.quantile(slopes[lowest < highest], shares, method="inverted_cdf")
+    yield {"n_points": n, "slope": x @ y / (x @ x), "slope_low": low, "slope_high": high}
 
 
 def resampled_moments(row: dict, n_resamples: int) -> Iterator[dict]:
-    """A block's part of the sums behind each resample's slope.
-
-    Each row comes a Poisson(1) number of times, so that blocks need not agree on a total.
-    """
+    """One `stratum` of a group of `n_points`, as it appears in each resample."""
     points = usable_in_order(row["points"], ("x", "y"))
-    x, y, is_repeated = points["x"], points["y"], points["copies"] > 1
-    terms = np.array([np.ones(len(x)), x, y, x * x, x * y])
-    rng, quantiles = np.random.default_rng(row["seed"]), _poisson_quantiles()
-    for run in slabs(n_resamples, len(x)):
-        size = run.stop - run.start
-        counts = quantiles.take(rng.integers(len(quantiles), size=(size, len(x)), dtype=np.uint16))
-        counts[:, is_repeated] = rng.poisson(np.tile(points["copies"][is_repeated], (size, 1)))
-        sums = dict(zip(("n", "sx", "sy", "sxx", "sxy"), terms @ counts.T))
-        present = counts > 0
-        x_min = np.where(sums["n"] > 0, x[present.argmax(axis=1)], np.inf)
-        x_max = np.where(sums["n"] > 0, x[::-1][present[:, ::-1].argmax(axis=1)], -np.inf)
-        yield {"resample": np.arange(run.start, run.stop), **sums, "x_min": x_min, "x_max": x_max}
-
-
-def _poisson_quantiles(n_quantiles: int = 2**16) -> np.ndarray:
-    """Evenly spaced quantiles of Poisson(1). Picking one is much faster than drawing afresh."""
-    cumulative = np.cumsum([1 / (e * factorial(k)) for k in range(12)])
-    return np.searchsorted(cumulative, (np.arange(n_quantiles) + 0.5) / n_quantiles).astype(float)
+    place = row["stratum"], row["n_points"], row["seed"]
+    yield _resample(points["x"], points["y"], *place, n_resamples)
+
+
+def _resample(
+    x: np.ndarray, y: np.ndarray, stratum: int, n_points: int, seed: int, n_resamples: int
+) -> dict:
+    """The size, means, centred sums and range of a stratum's part of each resample that has one."""
+    quotas = _quotas(stratum, n_points, seed, n_resamples)
+    resamples, rng, parts = np.flatnonzero(quotas), np.random.default_rng([seed, stratum]), []
+    for run in slabs(len(resamples), len(x)):
+        sizes = quotas[resamples[run]]
+        starts, picks = sizes.cumsum() - sizes, rng.integers(len(x), size=sizes.sum())
+        dx, dy = x.take(picks), y.take(picks)
+        ends = [end.reduceat(dx, starts) for end in (np.minimum, np.maximum)]
+        means = [np.add.reduceat(values, starts) / sizes for values in (dx, dy)]
+        dx -= means[0].repeat(sizes)
+        dy -= means[1].repeat(sizes)
+        sums = [np.add.reduceat(dx * values, starts) for values in (dx, dy)]
+        parts.append([sizes, *means, *sums, *ends])
+    return {"resample": resamples, **dict(zip(MOMENTS, np.hstack(parts)))}
+
+
+def _quotas(stratum: int, n_points: int, seed: int, n_resamples: int) -> np.ndarray:
+    """How many of each resample's `n_points` draws fall into a stratum.
+
+    The draws are divided between the two halves of the strata, then between the halves of each
+    half. Every division has its own seed, so the strata agree on the outcome without meeting.
+    """
+    first, stop, quotas = 0, -(-n_points // STRATUM_ROWS), np.full(n_resamples, n_points)
+    while stop - first > 1:
+        middle = (first + stop) // 2
+        share = (middle - first) / (min(stop, n_points / STRATUM_ROWS) - first)
+        lower = np.random.default_rng([seed, first, stop]).binomial(quotas, share)
+        if stratum < middle:
+            stop, quotas = middle, lower
+        else:
+            first, quotas = middle, quotas - lower
+    return quotas

@@ -14,16 +14,23 @@ import numpy as np
 from steadyfit.kernels.batches import Fields, stacked, subset, usable_in_order
 from steadyfit.kernels.bounds import DISTANCES_WORTH_BOUNDS, loss_bounds, may_win
 from steadyfit.kernels.draws import (
+    PoolTooSmall,
     Population,
+    by_ticket,
     draw_by_level,
     draw_plainly,
+    on_levels,
     points_of,
     valid_samples,
-    whole_population,
 )
 from steadyfit.kernels.losses import distances, measure_models
 from steadyfit.kernels.shapes import Shape
 
+NEEDS_LARGER_POOL = 0
+
+# Scores are compared in this many steps per unit, so that rounding noise does not break ties.
+SCORE_STEPS = 1e9
+
 
 @dataclass(frozen=True)
 class Peeling:
@@ -49,25 +56,26 @@ class _Pool:
     """The usable points of a packed row, with the row's own random numbers."""
 
     def __init__(self, row: dict, shape: Shape):
-        self.shape, self.n_rows = shape, len(row["points"]["x"])
-        self.rng = np.random.default_rng(row["seed"])
+        self.shape, self.n_rows, self.seed = shape, len(row["points"]["x"]), row["seed"]
         self.points = usable_in_order(row["points"], shape.coordinates)
         self.coords = stacked(self.points, shape.coordinates)
         self.size = self.coords.shape[1]
 
     def draw(self, n_draws: int) -> np.ndarray:
         """Valid samples. A sampled pool without levels gives none if it is too crowded."""
-        shape, coords = self.shape, self.coords
+        shape, coords, rng = self.shape, self.coords, np.random.default_rng(self.seed)
         if self.size < shape.sample_size:
             return np.empty((shape.sample_size, 0), dtype=int)
         if "population" in self.points:
             method = draw_by_level if "level" in self.points else draw_plainly
-            return method(shape, coords, self._sampled_population(), n_draws, self.rng)
-        everything = Population([np.arange(self.size)], [self.size])
-        samples = draw_plainly(shape, coords, everything, n_draws, self.rng)
+            return method(shape, coords, self._sampled_population(), n_draws, rng)
+        lots = self.points["lot"]
+        samples = draw_plainly(shape, coords, Population([by_ticket(lots)]), n_draws, rng)
         if samples.size:
             return samples
-        return draw_by_level(shape, coords, whole_population(shape, coords), n_draws, self.rng)
+        # The numbers start afresh, as they do for the second pool of a large group.
+        rng = np.random.default_rng(self.seed)
+        return draw_by_level(shape, coords, on_levels(shape, coords, lots), n_draws, rng)
 
     def _sampled_population(self) -> Population:
         rows = [np.argsort(self.points["slot"], kind="stable")]
@@ -156,13 +164,14 @@ def peel_group(
     for model_no in range(1, peeling.n_models + 1):
         if not (best := pool.best(n_draws, cutoff, subsets)):
             return
-        found = pool.with_counts(subset(best, [best["loss"].argmin()]), cutoff)
+        levels = np.rint(best["loss"] / min(cutoff, 1.0) * SCORE_STEPS)
+        found = pool.with_counts(subset(best, [levels.argmin()]), cutoff)
         accepted = peeling.accepts(found["n_inliers"][0], n_points)
         yield {**found, "model_no": model_no, "accepted": accepted}
         if not accepted:
             return
         (is_taken,) = pool.inliers(found, cutoff)
-        pool = _Pool({"points": subset(pool.points, ~is_taken), "seed": pool.rng}, shape)
+        pool = _Pool({"points": subset(pool.points, ~is_taken), "seed": row["seed"]}, shape)
 
 
 def best_of_runs_in_group(
@@ -190,14 +199,15 @@ def improvements_in_group(
 ) -> Iterator[dict]:
     """For each stage of a whole group's draws, those that beat all before them in that stage.
 
-    Drawing stops once the chance that no sample consisted of inliers is safely below `risk`.
+    Scoring stops once the chance that no sample consisted of inliers is safely below `risk`.
     """
     pool = _Pool(row, shape)
+    drawn = pool.draw(stage_ends[-1])
+    if not drawn.size:
+        return
     losses, inliers = np.empty(0), np.empty(0)
     for start, end in pairwise([0, *stage_ends]):
-        samples = pool.draw(end - start)
-        if not samples.size:
-            return
+        samples = drawn[:, start:end]
         models = pool.solve(samples)
         loss = pool.losses(models, cutoff, np.minimum.accumulate)
         kept = _record_lows(loss)
@@ -214,11 +224,15 @@ def draw_from_pool(
 ) -> Iterator[dict]:
     """All the draws, unscored, with their points as `x1`, `y1`, `x2` and so on.
 
-    With `subsets`, they are all the valid samples where those are no more than the draws.
+    With `subsets`, they are all the valid samples where those are no more than the draws. A pool
+    that proves too small gives one row with the slot `NEEDS_LARGER_POOL` instead.
     """
-    pool = _Pool(row, shape)
-    samples = pool.draw(n_draws) if subsets is None else pool.try_all_or_draw(n_draws, subsets)
-    found = pool.describe(samples, pool.solve(samples), np.arange(samples.shape[1]))
+    pool, overrides = _Pool(row, shape), {}
+    try:
+        samples = pool.draw(n_draws) if subsets is None else pool.try_all_or_draw(n_draws, subsets)
+    except PoolTooSmall:
+        samples, overrides = np.zeros((shape.sample_size, 1), int), {"slot": [NEEDS_LARGER_POOL]}
+    found = pool.describe(samples, pool.solve(samples), np.arange(samples.shape[1])) | overrides
     for j, point in enumerate(points_of(samples, pool.coords), start=1):
         found |= {f"{axis}{j}": values for axis, values in zip(shape.coordinates, point)}
     yield found

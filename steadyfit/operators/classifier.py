@@ -13,11 +13,12 @@ from steadyfit.functions.naming import named
 from steadyfit.operators.consensus import best_in
 from steadyfit.operators.draws import Search
 from steadyfit.operators.groups import Groups
-from steadyfit.settings import CUTOFF, SEED
+from steadyfit.settings import CUTOFF, SCORE_DECIMALS, SEED
 from steadyfit.sources.commits import CommitFolder
-from steadyfit.sources.workspace import store
+from steadyfit.sources.workspace import materialize_and_measure, store
 
 _DRAWS = 300
+_ROWS_PER_TASK = 500_000
 
 # The forest rejects infinity, which the distance of a finite but absurd point can reach.
 _LARGEST_FEATURE = 1e100
@@ -40,7 +41,8 @@ def describe_points(groups: Groups, lines: DataFrame, seed: int = SEED) -> DataF
     fits = fits.selectExpr(*keys, "a AS fit_a", "b AS fit_b", "n_rows", "n_inliers", noise)
     points = groups.attach(lines.join(fits, keys, "left")).rows
     features = points.select("point_id", *named(FEATURES)).fillna(0.0)
-    return features.withColumns({name: F.least(name, F.lit(_LARGEST_FEATURE)) for name in FEATURES})
+    bounded = {name: F.least(name, F.lit(_LARGEST_FEATURE)) for name in FEATURES}
+    return features.withColumns({name: F.round(bounded[name], SCORE_DECIMALS) for name in FEATURES})
 
 
 class OutlierForest:
@@ -63,8 +65,11 @@ class OutlierForest:
             featureSubsetStrategy="0.5",
             seed=seed,
         )
-        labelled = store(points.selectExpr(*FEATURES, "double(is_outlier) AS label"))
-        forest = learner.fit(self.assembler.transform(labelled))
+        labelled = points.selectExpr("point_id", *FEATURES, "double(is_outlier) AS label")
+        labelled, counted = materialize_and_measure(labelled, store, n_rows="count(*)")
+        # The forest samples rows by their place, so that has to follow from their ids.
+        laid_out = labelled.repartition(counted["n_rows"] // _ROWS_PER_TASK + 1, "point_id")
+        forest = learner.fit(self.assembler.transform(laid_out.sortWithinPartitions("point_id")))
 
         def save(folder: str) -> None:
             forest.save(f"{folder}/forest")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
@@ -18,12 +18,13 @@ from steadyfit.functions.points import point_columns
 from steadyfit.kernels import search as kernels
 from steadyfit.kernels.batches import Kernel
 from steadyfit.kernels.search import Peeling
-from steadyfit.operators.draws import Search, draw_models, draw_schema, id_columns
+from steadyfit.operators.draws import Search, draw_models, draw_schema, id_columns, pack_for_draws
 from steadyfit.operators.groups import Groups, by_size, lowest, on_any_keys, unite
 from steadyfit.operators.lookup import Lookup
+from steadyfit.operators.sampling import population_tally
 from steadyfit.operators.scoring import round_score, score_level, score_models, with_total_score
 from steadyfit.operators.shortlist import Contest
-from steadyfit.operators.tiles import map_packed, pack, with_seed
+from steadyfit.operators.tiles import map_packed
 from steadyfit.sources.workspace import materialize, materialize_and_measure
 
 # This many draws are scored in a first pass; they settle most groups that may stop early.
@@ -50,7 +51,8 @@ def best_models(
     def fit(groups: Groups) -> DataFrame:
         return best_in(groups.pinned() if unique else groups, search, decimals)
 
-    return by_size(points, keys, fit, unique=unique)
+    tallies = {} if unique else population_tally(*search.shape.coordinates)
+    return by_size(points, keys, fit, unique=unique, tallies=tallies)
 
 
 def best_in(groups: Groups, search: Search, decimals: int | None = None) -> DataFrame:
@@ -75,11 +77,12 @@ def best_of_runs(points: DataFrame, keys: Sequence[str], search: Search, n_runs:
         groups = _bare(groups, all_runs)
         if groups.is_large:
             models = draw_models(groups, all_runs, "x1")
-            return _score(groups, models, search, Window.partitionBy(*keys, run_no))
+            return _score(groups, models, search, Contest(heat=run_no))
         kernel = partial(kernels.best_of_runs_in_group, n_draws=search.n_draws, n_runs=n_runs)
         return _search_in_tasks(groups, search, kernel)
 
-    draws = by_size(points, keys, draw).withColumn("run_no", run_no)
+    draws = by_size(points, keys, draw, tallies=population_tally(*search.shape.coordinates))
+    draws = draws.withColumn("run_no", run_no)
     return lowest(draws, [*keys, "run_no"], score_level(search.cutoff), "slot")
 
 
@@ -130,7 +133,7 @@ def peel_models(
 
 
 def _peel(groups: Groups, search: Search, peeling: Peeling, distance: Column) -> DataFrame:
-    groups, keys = groups.keeping(*search.shape.coordinates), groups.keys
+    groups, keys = _bare(groups.keeping(*search.shape.coordinates), search), groups.keys
     if not groups.is_large:
         options = {"n_draws": search.n_draws, "subsets": search.subsets, "peeling": peeling}
         kernel, labels = partial(kernels.peel_group, **options), "model_no INT, accepted BOOLEAN"
@@ -161,7 +164,8 @@ def pairs_with_replacement(points: DataFrame, keys: Sequence[str], search: Searc
     def draw(groups: Groups) -> DataFrame:
         return draw_models(_bare(groups, search), search, "x1", "y1", "x2", "y2")
 
-    return by_size(points, keys, draw).drop(*search.shape.parameters)
+    tallies = population_tally(*search.shape.coordinates)
+    return by_size(points, keys, draw, tallies=tallies).drop(*search.shape.parameters)
 
 
 def _bare(groups: Groups, search: Search) -> Groups:
@@ -172,18 +176,17 @@ def _bare(groups: Groups, search: Search) -> Groups:
 
 def _search_in_tasks(groups: Groups, search: Search, kernel: Kernel, *labels: str) -> DataFrame:
     """Run a search kernel on each small group."""
-    keys = groups.keys
     schema = ", ".join([draw_schema(groups, search.shape), _MEASURES, *labels])
     kernel = partial(kernel, shape=search.shape, cutoff=search.cutoff)
-    kept = map_packed(with_seed(pack(groups.rows, keys), keys, search.seed), keys, kernel, schema)
+    kept = map_packed(pack_for_draws(groups, search.seed), groups.keys, kernel, schema)
     return with_total_score(kept, search.cutoff, "loss")
 
 
 def _score(
-    groups: Groups, models: DataFrame, search: Search, rivals: WindowSpec | None = None
+    groups: Groups, models: DataFrame, search: Search, contest: Contest = Contest()
 ) -> DataFrame:
-    """Score at least those of large groups' models that beat their rivals."""
-    points, contest = groups.keeping(*search.shape.coordinates), Contest(rivals)
+    """Score at least those of large groups' models that win the contest."""
+    points = groups.keeping(*search.shape.coordinates)
     scored = score_models(points, models, search.shape, search.cutoff, ["n_inliers"], contest)
     return scored.drop("x1")
 
@@ -192,7 +195,7 @@ def _record_draws(
     points: DataFrame, keys: Sequence[str], search: Search, stage_ends: Sequence[int], risk: float
 ) -> DataFrame:
     """Scored draws: at least those that beat all earlier ones, up to the first confident stage."""
-    so_far = Window.partitionBy(*keys).orderBy("slot")
+    so_far = Contest(so_far=True)
     early_ends = [end for end in stage_ends if end <= _EARLY_DRAWS] if risk else []
 
     def draw(groups: Groups) -> DataFrame:
@@ -214,7 +217,7 @@ def _record_draws(
         groups, later = groups.holding(in_doubt.join(groups.rows)), models.filter(~is_early)
         return early.unionByName(_score(groups, in_doubt.join(later), search, so_far))
 
-    return by_size(points, keys, draw)
+    return by_size(points, keys, draw, tallies=population_tally(*search.shape.coordinates))
 
 
 def _best_by_stage(

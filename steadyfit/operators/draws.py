@@ -1,7 +1,7 @@
 """Samples drawn with replacement from groups of any size, and the models through them.
 
-A small group is drawn from within its task. From a large group Spark first samples a bounded pool,
-large enough that draws from it are distributed exactly like draws from all the rows.
+A small group is drawn from within its task. From a large group Spark first takes a pool of the
+rows with the lowest tickets, which are the only ones that the same draws can reach.
 """
 
 import math
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
 from steadyfit.kernels.draws import pool_size
-from steadyfit.kernels.search import draw_from_pool, subsets_within
+from steadyfit.kernels.search import NEEDS_LARGER_POOL, draw_from_pool, subsets_within
 from steadyfit.kernels.shapes import FLATNESS, LINE, Shape
-from steadyfit.operators.groups import Groups
-from steadyfit.operators.sampling import shuffled_samples
+from steadyfit.operators.groups import Groups, unite
+from steadyfit.operators.sampling import lot, shuffled_samples, with_fingerprint
 from steadyfit.operators.tiles import map_packed, pack, with_seed
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
-from steadyfit.sources.workspace import materialize, materialize_and_measure
+from steadyfit.sources.workspace import materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -71,36 +71,48 @@ def draw_models(
     keys, shape = groups.keys, search.shape
     subsets = search.subsets if all_if_few else None
     kernel = partial(draw_from_pool, shape=shape, n_draws=search.n_draws, subsets=subsets)
-
-    def draw_from(pool: DataFrame) -> DataFrame:
-        packed = with_seed(pack(pool, keys), keys, search.seed)
-        return map_packed(packed, keys, kernel, draw_schema(groups, shape, *coordinates))
-
-    def pool_of(source: Groups, by_level: bool) -> DataFrame:
-        size = pool_size(shape, search.n_draws, by_level)
-        return shuffled_samples(source, size, [search.seed]).drop("side")
-
+    schema = draw_schema(groups, shape, *coordinates)
     if not groups.is_large:
-        return draw_from(groups.rows)
-    usable = groups.where(all_finite(*shape.coordinates))
-    drawn = draw_from(pool_of(usable, by_level=False))
-    drawn, counted = materialize_and_measure(drawn, n_served="count_if(slot = 1)")
+        return map_packed(pack_for_draws(groups, search.seed), keys, kernel, schema)
+
+    def draw_from(source: Groups, size: int) -> tuple[DataFrame, dict]:
+        pool = shuffled_samples(source.with_draws(0), size, [search.seed]).drop("side")
+        return materialize_and_measure(
+            map_packed(with_seed(pack(pool, keys), keys, search.seed), keys, kernel, schema),
+            n_served="count_if(slot = 1)",
+            n_short=f"count_if(slot = {NEEDS_LARGER_POOL})",
+        )
+
+    usable, size = groups.where(all_finite(*shape.coordinates)), pool_size(shape, search.n_draws)
+    drawn, counted = draw_from(usable, size)
     if counted["n_served"] == groups.census.n_large:
         return drawn
     # In the other groups too few samples were valid, so their rows are sampled level by level.
-    crowded = usable.attach(drawn.filter("slot = 1").select(keys), "left_anti")
-    levels = _with_level(crowded.collapsed().pinned(), shape).split_by("level", shape.sample_size)
-    return drawn.union(materialize(draw_from(pool_of(levels, by_level=True))))
+    crowded = with_fingerprint(usable.attach(drawn.filter("slot = 1").select(keys), "left_anti"))
+    levels, found = _with_level(crowded.collapsed().pinned(), shape, search.seed), [drawn]
+    while True:
+        size *= 4
+        drawn, counted = draw_from(levels.split_by("level", shape.sample_size), size)
+        found.append(drawn.filter(f"slot <> {NEEDS_LARGER_POOL}"))
+        if not counted["n_short"]:
+            return unite(found)
+        levels = levels.attach(drawn.filter(f"slot = {NEEDS_LARGER_POOL}").select(keys))
+
+
+def pack_for_draws(groups: Groups, seed: int) -> DataFrame:
+    """One row per small group, with its `seed` and its `points`, each of which has its `lot`."""
+    points = with_fingerprint(groups).keeping(*groups.fields, lot(seed).alias("lot"))
+    return with_seed(pack(points.rows, groups.keys), groups.keys, seed)
 
 
-def _with_level(groups: Groups, shape: Shape) -> Groups:
+def _with_level(groups: Groups, shape: Shape, seed: int) -> Groups:
     """The collapsed rows with their `level`, as `steadyfit.kernels.draws` defines it."""
     keys, site, ranks = groups.keys, shape.site, range(1, shape.sample_size)
-    by_crowd = Window.partitionBy(*keys).orderBy(F.desc("crowd"), F.xxhash64(*site))
+    by_crowd = Window.partitionBy(*keys).orderBy(F.desc("crowd"), "lot")
     places = {f"{axis}{j}": f"max(if(rank = {j}, {axis}, NULL))" for j in ranks for axis in site}
     anchors = (
         groups.rows.groupBy(*keys, *site)
-        .agg(F.expr("sum(copies) AS crowd"))
+        .agg(F.expr("sum(copies) AS crowd"), F.min(lot(seed)).alias("lot"))
         .withColumn("rank", F.row_number().over(by_crowd))
         .filter(f"rank < {shape.sample_size}")
         .groupBy(keys)

@@ -5,11 +5,11 @@ Large groups stay spread over the cluster, and each operator has a distributed w
 `by_size` makes the split, and hands each kind to the same function as a `Groups`.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce, wraps
 from inspect import signature
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,16 @@ from steadyfit.sources.workspace import store
 
 WHOLE_TABLE = ["whole_table"]
 
+# Up to this many large groups are named in a filter, which can skip files.
+_NAMED_GROUPS = 64
+
+
+class Tally(NamedTuple):
+    """An aggregate of a value over each group, taken in the pass that counts the groups."""
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+
 
 @dataclass(frozen=True)
 class Census:
@@ -32,6 +42,7 @@ class Census:
     rows_in_large: the rows of all large groups together.
     most_partners: the most partners that any large group has.
     n_tasks: how many tasks a heavy stage over this table is worth.
+    tallies: what else was taken for each group; `large_groups` has it as `group_<name>`.
     """
 
     large_groups: Lookup
@@ -40,6 +51,7 @@ class Census:
     rows_in_large: int
     most_partners: int
     n_tasks: int
+    tallies: Mapping[str, Tally]
 
 
 @dataclass(frozen=True)
@@ -55,6 +67,7 @@ class Groups:
     is_large: bool
     census: Census
     unique: str | None = None  # a column whose values differ within a group
+    stored: DataFrame | None = None  # rows that are known to lie in the shared folder
 
     @property
     def fields(self) -> list[str]:
@@ -127,6 +140,14 @@ class Groups:
         """One row per group, with the given aggregates."""
         return self.rows.groupBy(self.keys).agg(*columns, *named(aggregates))
 
+    def tallied(self, *names: str) -> DataFrame:
+        """One row per group, with the named tallies. The rows must be as they were counted."""
+        if self.is_large:
+            counted = (f"group_{name} AS {name}" for name in names)
+            return self.census.large_groups.rows.selectExpr(*self.keys, *counted)
+        tallies = {name: self.census.tallies[name] for name in names}
+        return self.aggregate(**{name: take(value) for name, (take, value) in tallies.items()})
+
     def with_aggregates(self, **aggregates: Column) -> Self:
         """The groups, with each row beside the named aggregates over its group."""
         if self.is_large:
@@ -145,7 +166,10 @@ class Groups:
 
     def pinned(self) -> Self:
         """The groups, ready to be read repeatedly. Small ones already sit in shuffle files."""
-        return self.holding(store(self.rows)) if self.is_large else self
+        if not self.is_large or self.rows is self.stored:
+            return self
+        stored = store(self.rows)
+        return replace(self, rows=stored, stored=stored)
 
 
 def by_size(
@@ -155,15 +179,20 @@ def by_size(
     *,
     unique: str | None = None,
     partners: DataFrame | None = None,
+    tallies: Mapping[str, Tally] | None = None,
+    reads_once: bool = False,
 ) -> DataFrame:
     """Count the groups, run `work` on the small and on the large ones, and unite the results.
 
     Rows that share the column `unique` are copies and count once. A group is also large if it has
     too many rows in `partners`, where a row with `copies` stands for that many. Both tables are
     read more than once, so store costly ones first.
+
+    Unless the work `reads_once`, large groups are first set aside from the small ones. Their passes
+    then read only their own rows, and the table is scanned three times.
     """
     keys = list(keys)
-    census = _take_census(rows, partners, keys)
+    census = _take_census(rows, partners, keys, tallies or {})
     has_large = census.n_large > 0
     has_small = census.n_groups > census.n_large or not has_large
     # Joins would add this filter to their own branch only, and branches could not share a shuffle.
@@ -171,20 +200,36 @@ def by_size(
 
     def run(is_large: bool) -> DataFrame:
         groups = Groups(rows, keys, is_large, census, unique)
-        own = groups.share_of(rows) if has_small else rows
-        return work(groups.holding(own.dropDuplicates([*keys, unique]) if unique else own))
+        is_set_aside = is_large and has_small
+        own = _named_in_filter(rows, census) if is_set_aside else rows
+        own = groups.share_of(own) if has_small else own
+        groups = groups.holding(own.dropDuplicates([*keys, unique]) if unique else own)
+        return work(groups.pinned() if is_set_aside and not reads_once else groups)
 
     return unite([run(False), run(True)]) if has_small and has_large else run(has_large)
 
 
-def _take_census(rows: DataFrame, partners: DataFrame | None, keys: list[str]) -> Census:
+def _named_in_filter(rows: DataFrame, census: Census) -> DataFrame:
+    """At least the rows of the large groups, by a filter on their first key if they are few."""
+    key = census.large_groups.keys[0]
+    if census.n_large > _NAMED_GROUPS or dict(rows.dtypes)[key] not in ("int", "bigint", "string"):
+        return rows
+    values = [value for (value,) in census.large_groups.rows.select(key).collect()]
+    return rows.filter(F.col(key).isin(values))
+
+
+def _take_census(
+    rows: DataFrame, partners: DataFrame | None, keys: list[str], tallies: Mapping[str, Tally]
+) -> Census:
     spark = rows.sparkSession
     limit = settings.max_group_rows(spark)
-    marked = rows.selectExpr(*keys, "1L AS n_rows", "0L AS n_partners")
+    values = {name: tally.value for name, tally in tallies.items()}
+    marked = rows.select(*keys, *named({"n_rows": "1L", "n_partners": "0L"} | values))
     if partners is not None:
         weight = "copies" if "copies" in partners.columns else "1L"
-        marked = marked.union(partners.selectExpr(*keys, "0L", weight))
+        marked = marked.union(partners.selectExpr(*keys, "0L", weight, *["NULL"] * len(values)))
     counts = {"group_rows": "sum(n_rows)", "group_partners": "sum(n_partners)"}
+    counts |= {f"group_{name}": tally.aggregate(F.col(name)) for name, tally in tallies.items()}
     totals = {
         "n_groups": "count(*)",
         "n_rows": "coalesce(sum(group_rows + group_partners), 0)",
@@ -209,6 +254,7 @@ def _take_census(rows: DataFrame, partners: DataFrame | None, keys: list[str]) -
         rows_in_large=large.measured["rows_in_large"],
         most_partners=large.measured["most_partners"],
         n_tasks=n_tasks if large.n_rows else min(n_tasks, counted["n_groups"] + 1),
+        tallies=tallies,
     )
 
 

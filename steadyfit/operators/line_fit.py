@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
 from steadyfit.functions.points import point_columns
 from steadyfit.kernels.shapes import LINE
-from steadyfit.operators.groups import Groups, by_size, lowest, on_any_keys
-from steadyfit.operators.sampling import zipped_pairs
+from steadyfit.operators.groups import Groups, Tally, by_size, lowest, on_any_keys, unite
+from steadyfit.operators.sampling import population_tally, zipped_pairs
 from steadyfit.operators.scoring import round_score, score_level, score_models
 from steadyfit.operators.shortlist import Contest
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
+from steadyfit.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -56,19 +58,30 @@ def fit_line(
     `n_draws`. If the points have a `point_id`, it also has those of the winning pair.
     """
     check_fit_settings(iterations, cutoff)
-
-    def fit_groups(groups: Groups) -> DataFrame:
-        pairs = zipped_pairs(groups, iterations, seed)
-        return _best_line(groups.with_draws(iterations), pairs, cutoff, rules)
-
-    return by_size(as_points(points, keys), keys, fit_groups)
+    fit = partial(_draw_and_fit, iterations=iterations, cutoff=cutoff, seed=seed, rules=rules)
+    return by_size(as_points(points, keys), keys, fit, tallies=population_tally("x", "y"))
 
 
+@on_any_keys
 def fit_with_segment(
-    points: DataFrame, iterations: int = ITERATIONS, cutoff: float = CUTOFF, seed: int = SEED
+    points: DataFrame,
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
+    *,
+    keys: Sequence[str] = (),
+    rules: FitRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """`fit_line` over all the points, with the end points that draw the line across them."""
-    return with_segment(fit_line(points, iterations, cutoff, seed=seed), as_points(points), keys=())
+    """`fit_line`, with the end points that draw each line across the finite x of its points."""
+    check_fit_settings(iterations, cutoff)
+    x = F.when(all_finite("x"), F.col("x"))
+    extent = {"x_min": Tally(F.min, x), "x_max": Tally(F.max, x)}
+
+    def fit(groups: Groups) -> DataFrame:
+        lines = _draw_and_fit(groups, iterations, cutoff, seed, rules)
+        return lines.join(groups.tallied(*extent), keys).select(*lines.columns, *segment_ends())
+
+    return by_size(as_points(points, keys), keys, fit, tallies=population_tally("x", "y") | extent)
 
 
 @on_any_keys
@@ -76,7 +89,12 @@ def draw_pairs(
     points: DataFrame, keys: Sequence[str], iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
     """The first half of `fit_line`: its pairs by `slot`, to be logged or inspected."""
-    return by_size(as_points(points, keys), keys, lambda part: zipped_pairs(part, iterations, seed))
+
+    def draw(groups: Groups) -> DataFrame:
+        return zipped_pairs(groups.with_draws(iterations), iterations, seed)
+
+    tallies = population_tally("x", "y")
+    return by_size(as_points(points, keys), keys, draw, tallies=tallies, reads_once=True)
 
 
 @on_any_keys
@@ -96,6 +114,26 @@ def fit_pairs(
     return by_size(as_points(points, keys), keys, fit_groups, partners=pairs).filter("n_rows > 0")
 
 
+def fit_and_keep_pairs(
+    points: DataFrame,
+    keys: Sequence[str],
+    iterations: int = ITERATIONS,
+    cutoff: float = CUTOFF,
+    seed: int = SEED,
+    rules: FitRules = DEFAULT_RULES,
+) -> tuple[DataFrame, DataFrame]:
+    """The results of both `fit_line` and `draw_pairs`, from one count and one draw."""
+    drawn = []
+
+    def fit(groups: Groups) -> DataFrame:
+        groups = groups.with_draws(iterations)
+        drawn.append(materialize(zipped_pairs(groups, iterations, seed)))
+        return _best_line(groups, groups.share_of(drawn[-1]), cutoff, rules)
+
+    fits = by_size(as_points(points, keys), keys, fit, tallies=population_tally("x", "y"))
+    return fits, unite(drawn)
+
+
 def as_points(table: DataFrame, keys: Sequence[str] = (), x: str = "x", y: str = "y") -> DataFrame:
     """Any table as points: its keys, any `point_id`, and two of its columns as `x` and `y`."""
     return table.select(*keys, *point_columns(table, x=x, y=y))
@@ -121,6 +159,13 @@ def with_segment(
     return lines.join(extent, list(keys), how).select(*lines.columns, *segment_ends())
 
 
+def _draw_and_fit(
+    groups: Groups, iterations: int, cutoff: float, seed: int, rules: FitRules
+) -> DataFrame:
+    groups = groups.with_draws(iterations)
+    return _best_line(groups, zipped_pairs(groups, iterations, seed), cutoff, rules)
+
+
 def _best_line(groups: Groups, pairs: DataFrame, cutoff: float, rules: FitRules) -> DataFrame:
     if rules.drop_same_x:
         pairs = pairs.filter("x1 <> x2")

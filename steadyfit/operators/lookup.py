@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import types as T
 
 from steadyfit import settings
 from steadyfit.sources.workspace import materialize, materialize_and_measure
@@ -68,11 +68,29 @@ def lookup_join(
 
 
 def _size_in_bytes(rows: DataFrame) -> str:
-    """SQL for the size in a hash table of rows made of numbers, times and strings."""
-    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    sizes = [f"coalesce(octet_length(`{name}`), 0)" for name in strings]
-    fixed = 32 + 8 * len(rows.columns)
-    return f"coalesce(sum({' + '.join([f'{fixed}L', *sizes])}), 0)"
+    """SQL for the size of the rows in a hash table."""
+    sizes = (_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return f"coalesce(sum({' + '.join(['32L', *sizes])}), 0)"
+
+
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the size of a value of any type, with all that it contains."""
+
+    def summed(array: str, element: T.DataType) -> str:
+        total = f"aggregate({array}, 16L, (total, item) -> total + {_value_bytes('item', element)})"
+        return f"coalesce({total}, 8)"
+
+    if isinstance(kind, T.ArrayType):
+        return summed(value, kind.elementType)
+    if isinstance(kind, T.MapType):
+        keys, values = f"map_keys({value})", f"map_values({value})"
+        return f"{summed(keys, kind.keyType)} + {summed(values, kind.valueType)}"
+    if isinstance(kind, T.StructType):
+        fields = (_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
+    if isinstance(kind, T.StringType | T.BinaryType | T.VariantType | T.UserDefinedType):
+        return f"8 + coalesce(octet_length(string({value})), 0)"
+    return "8"
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -5,29 +5,26 @@ takes one aggregation per iteration, and its points are not moved.
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import signed_residual
 from steadyfit.functions.naming import named
-from steadyfit.functions.numeric import stable_sum
 from steadyfit.kernels import regression as kernels
 from steadyfit.kernels.search import median_line_in_group
-from steadyfit.operators.draws import Search, draw_models
+from steadyfit.operators.draws import Search, draw_models, pack_for_draws
 from steadyfit.operators.groups import Groups, unite
 from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.medians import exact_median
-from steadyfit.operators.tiles import map_packed, pack, pack_blocks, with_seed
+from steadyfit.operators.ordered import with_position
+from steadyfit.operators.tiles import map_packed, pack, with_seed
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS, SEED
 from steadyfit.sources.workspace import materialize, materialize_and_measure
 
 _FIRST_INLIER_SHARE = 0.95
 
-# How far a large group's absolute error may exceed the least, and the cells of each pass to it.
-_GAP_ALLOWED = 0.0005
-_CELLS_PER_UNIT = (8, 8, 8, 12, 12, 16, 16, 24, 24, 32, 32, 32)
-
 
 def least_squares(included: str = "true") -> list[Column]:
     """Aggregates `ols_a` and `ols_b` over the included rows; null without two different x."""
@@ -123,7 +120,7 @@ def fit_median_slope(groups: Groups, search: Search) -> DataFrame:
     keys = groups.keys
     if not groups.is_large:
         options = {"shape": search.shape, "n_draws": search.n_draws, "subsets": search.subsets}
-        packed = with_seed(pack(groups.rows, keys), keys, search.seed)
+        packed = pack_for_draws(groups, search.seed)
         schema = "n_usable BIGINT, a DOUBLE, b DOUBLE"
         return map_packed(packed, keys, partial(median_line_in_group, **options), schema)
     drawn = draw_models(groups, search, all_if_few=True)
@@ -133,32 +130,29 @@ def fit_median_slope(groups: Groups, search: Search) -> DataFrame:
 
 
 def fit_least_absolute(groups: Groups) -> DataFrame:
-    """The line with the least `abs_error`: exactly for small groups, within 0.05% for large ones.
+    """A line whose `abs_error` is within 0.05% of the least.
 
-    A large group is summarised in cells around its current line, and the cells' centres are
-    fitted exactly. Averaging can only lower an absolute error, so that fit is both a better line
-    and a lower bound. A group is done when its line's true error is close to the bound.
+    A group is summarised in cells around its current line, and the cells' centres are fitted
+    exactly. Averaging can only lower an absolute error, so that fit is both a better line and a
+    lower bound. The passes go on until the line's true error is close to the bound.
     """
-    keys = groups.keys
-
-    def solve(rows: DataFrame) -> DataFrame:
-        schema = "n_usable BIGINT, a DOUBLE, b DOUBLE, abs_error DOUBLE"
-        return map_packed(pack(rows, keys), keys, kernels.least_absolute_in_block, schema)
-
+    keys, schema = groups.keys, "n_usable BIGINT, a DOUBLE, b DOUBLE, abs_error DOUBLE"
     if not groups.is_large:
-        return solve(groups.rows)
+        return map_packed(pack(groups.rows, keys), keys, kernels.least_absolute_in_group, schema)
     scales = {"x_mean": "avg(x)", "x_unit": "stddev_pop(x)", "y_unit": "stddev_pop(y)"}
     lines = groups.aggregate(*least_squares(), **scales).filter("ols_a IS NOT NULL")
     lines = lines.withColumnsRenamed({"ols_a": "a", "ols_b": "b"})
+    excess = f"abs_error - bound - {kernels.GAP_ALLOWED} * (bound + n_usable)"
+    totals = named({"n_usable": "sum(copies)", "abs_error": "sum(abs_error)"})
     finished = []
-    for cells_per_unit in _CELLS_PER_UNIT:
+    for fineness in map(kernels.cells_per_unit, count()):
         current = Lookup(lines, keys)
-        cells = materialize(_cells_around(current.join(groups.rows), keys, cells_per_unit))
-        errors = cells.groupBy(keys).agg(F.expr("sum(abs_error) AS abs_error"))
-        better = solve(cells.select(*keys, "x", "y", "copies"))
-        better = better.toDF(*keys, "n_usable", "next_a", "next_b", "bound")
-        is_done = F.expr(f"abs_error - bound <= {_GAP_ALLOWED} * (bound + n_usable) AS is_done")
-        step = current.rows.join(errors, keys).join(better, keys).select("*", is_done)
+        cells = materialize(_cells_around(current.join(groups.rows), keys, fineness))
+        centres = pack(cells.select(*keys, "x", "y", "copies"), keys)
+        better = map_packed(centres, keys, kernels.least_absolute_in_block, schema)
+        better = better.drop("n_usable").toDF(*keys, "next_a", "next_b", "bound")
+        step = current.rows.join(cells.groupBy(keys).agg(*totals), keys).join(better, keys, "left")
+        step = step.selectExpr("*", f"coalesce(nanvl({excess}, 0), 0) <= 0 AS is_done")
         step, counted = materialize_and_measure(step, n_left="count_if(NOT is_done)")
         finished.append(step.filter("is_done").select(*keys, "n_usable", "a", "b", "abs_error"))
         if not counted["n_left"]:
@@ -166,16 +160,16 @@ def fit_least_absolute(groups: Groups) -> DataFrame:
         lines = step.filter("NOT is_done").selectExpr(
             *keys, "next_a AS a", "next_b AS b", "x_mean", "x_unit", "bound / n_usable AS y_unit"
         )
-    raise RuntimeError(f"least absolute residuals did not converge for {counted['n_left']} groups")
 
 
-def _cells_around(rows: DataFrame, keys: list[str], cells_per_unit: int) -> DataFrame:
+def _cells_around(rows: DataFrame, keys: list[str], fineness: int) -> DataFrame:
     """Centres of cells in x and residual that widen geometrically, so that they stay few."""
     cells = {
-        "x_cell": f"floor({cells_per_unit} * asinh(try_divide(x - x_mean, x_unit)))",
-        "r_cell": f"floor({cells_per_unit} * asinh(r / (y_unit / 16 + 1e-4)))",
+        "x_cell": f"rint({fineness} * asinh(try_divide(x - x_mean, x_unit)))",
+        "r_cell": f"rint({fineness} * asinh(r / (y_unit / 16 + 1e-4)))",
     }
-    summary = {"x": "avg(x)", "y": "avg(y)", "copies": "count(*)", "abs_error": "sum(abs(r))"}
+    summary = {axis: f"least(greatest(avg({axis}), min({axis})), max({axis}))" for axis in "xy"}
+    summary |= {"copies": "count(*)", "abs_error": "sum(abs(r))"}
     residuals = rows.withColumn("r", signed_residual())
     return residuals.groupBy(*keys, *named(cells)).agg(*named(summary))
 
@@ -183,38 +177,52 @@ def _cells_around(rows: DataFrame, keys: list[str], cells_per_unit: int) -> Data
 def bootstrap_slope(
     groups: Groups, confidence: float = 0.95, n_resamples: int = 1200, seed: int = SEED
 ) -> DataFrame:
-    """`n_points`, the least-squares `slope`, and its interval from `slope_low` to `slope_high`."""
+    """`n_points`, the least-squares `slope`, and its interval from `slope_low` to `slope_high`.
+
+    A resample has exactly `n_points` draws, which are shared out among strata of the sorted rows.
+    The strata of a large group are resampled in different tasks.
+    """
     keys, shares = groups.keys, ((1 - confidence) / 2, (1 + confidence) / 2)
     if not groups.is_large:
         kernel = partial(kernels.slope_interval_in_group, n_resamples=n_resamples, shares=shares)
         schema = "n_points BIGINT, slope DOUBLE, slope_low DOUBLE, slope_high DOUBLE"
         return map_packed(with_seed(pack(groups.rows, keys), keys, seed), keys, kernel, schema)
-    fits = groups.aggregate(*least_squares(), n_points="count(*)", x0="min(x)", y0="min(y)")
+    fits = groups.aggregate(*least_squares(), n_points="count(*)", x0="avg(x)", y0="avg(y)")
     fits = Lookup(fits.filter("ols_a IS NOT NULL"), keys)
     # Slopes do not change under a shift, and sums of squares near the origin keep their digits.
-    shifted = fits.join(groups.rows).selectExpr(*keys, "x - x0 AS x", "y - y0 AS y")
-    blocks = with_seed(pack_blocks(groups.holding(shifted)), [*keys, "block"], seed)
-    intervals = _intervals_from_blocks(blocks, keys, n_resamples, shares)
+    shifted = fits.join(with_position(groups, ["x", "y"])).selectExpr(
+        *keys, f"position div {kernels.STRATUM_ROWS} AS stratum", "n_points", "x - x0 x", "y - y0 y"
+    )
+    spread = shifted.repartition(groups.census.n_tasks, *keys, "stratum")
+    strata = with_seed(pack(spread, [*keys, "stratum", "n_points"]), keys, seed)
+    intervals = _intervals_from_strata(strata, keys, n_resamples, shares)
     return fits.rows.selectExpr(*keys, "n_points", "ols_a AS slope").join(intervals, keys)
 
 
-def _intervals_from_blocks(
-    blocks: DataFrame, keys: list[str], n_resamples: int, shares: tuple[float, float]
+def _intervals_from_strata(
+    strata: DataFrame, keys: list[str], n_resamples: int, shares: tuple[float, float]
 ) -> DataFrame:
-    sums = ("n", "sx", "sy", "sxx", "sxy")
-    schema = ", ".join(["resample INT", *(f"{name} DOUBLE" for name in (*sums, "x_min", "x_max"))])
+    def centred(axis: str) -> str:
+        """The sum of products with x within the strata, plus that between their means."""
+        between = f"sum(n * x_mean * {axis}_mean) - sum(n * x_mean) * sum(n * {axis}_mean) / sum(n)"
+        return f"sum(sx{axis}) + if(count(*) > 1, {between}, 0)"
+
+    schema = ", ".join(["resample INT", *(f"{name} DOUBLE" for name in kernels.MOMENTS)])
     kernel = partial(kernels.resampled_moments, n_resamples=n_resamples)
-    totals = {"is_spread": "min(x_min) < max(x_max)"} | {name: stable_sum(name) for name in sums}
+    totals = {
+        "is_spread": "min(x_min) < max(x_max)",
+        "slope": f"try_divide({centred('y')}, {centred('x')})",
+    }
     bounds = {
-        name: f"percentile_disc({share}) WITHIN GROUP (ORDER BY slope)"
+        name: f"get(slopes, int(ceil({share}d * size(slopes))) - 1)"
         for name, share in zip(("slope_low", "slope_high"), shares)
     }
     return (
-        map_packed(blocks, keys, kernel, schema)
+        map_packed(strata, keys, kernel, schema)
         .groupBy(*keys, "resample")
         .agg(*named(totals))
         .filter("is_spread")
-        .withColumn("slope", F.expr("try_divide(n * sxy - sx * sy, n * sxx - sx * sx)"))
         .groupBy(keys)
-        .agg(*named(bounds))
+        .agg(F.expr("sort_array(collect_list(slope)) AS slopes"))
+        .select(*keys, *named(bounds))
     )

@@ -1,8 +1,8 @@
 """Uniform samples without replacement, and the pairs made by zipping two of them.
 
 Every row gets a ticket that follows from the seed and the data, and the lowest tickets win. So a
-sample does not depend on row order, partitioning or retries, and a smaller sample is the start of
-a larger one. Each copy of a row has the chance of any other row.
+sample does not depend on row order, partitioning, retries or whether its group counts as large, and
+a smaller sample is the start of a larger one. Each copy of a row has the chance of any other row.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
 from steadyfit.functions.seeded import uniform
-from steadyfit.operators.groups import Groups
+from steadyfit.operators.groups import Groups, Tally
 from steadyfit.operators.lookup import Lookup, lookup_join
+from steadyfit.operators.ordered import with_position
 from steadyfit.settings import SEED
 
 # A probe that expects to meet a row this often meets it twice, but for 3 times in a trillion.
@@ -22,6 +23,7 @@ _SAFE_SIGHTINGS = 30
 # A probe pays off where it lets through less than this share of the rows.
 WORTHWHILE_REACH = 1 / 8
 
+_PURPOSE = "ticket"
 _PAIR_COLUMNS = {"point_id": "point_id_{}", "x": "x{}", "y": "y{}"}
 
 
@@ -47,65 +49,71 @@ def shuffled_samples(groups: Groups, size: int | str, seeds: Sequence[int]) -> D
     return samples.select(*groups.keys, "pick.*", "side", "slot", "population")
 
 
-def _samples_side_by_side(
-    groups: Groups, size: int | str, seeds: Sequence[int], among: Column
-) -> DataFrame:
-    """Per group and `slot`, its `picks`: one for each seed, from the rows that are `among`.
+def population_tally(*coordinates: str) -> dict[str, Tally]:
+    """For `by_size`: spares a pass over large groups whose usable rows are sampled as they are."""
+    is_usable = all_finite(*(f"try_cast({axis} AS DOUBLE)" for axis in coordinates))
+    return {"population": Tally(F.count_if, is_usable)}
 
-    `size` is a number, or the name of a column that is the same throughout a group.
-    """
-    if groups.is_large:
-        return _sample_by_lottery(groups.where(among), size, seeds)
-    return _sample_by_sorting(groups, size, seeds, among)
+
+def with_fingerprint(groups: Groups, ignoring: int | str | None = None) -> Groups:
+    """The rows with the hash that their tickets follow from. Once made, it is kept."""
+    if "fingerprint" in groups.fields:
+        return groups
+    fingerprint = F.xxhash64(*groups.keys, *sorted(set(groups.fields) - {ignoring}))
+    return groups.holding(groups.rows.withColumn("fingerprint", fingerprint))
 
 
-def _sample_by_sorting(
+def lot(seed: int) -> Column:
+    """The hash behind a row's tickets, short of the copy's number, for a kernel to finish."""
+    return F.expr(f"xxhash64({seed}L, '{_PURPOSE}', fingerprint)")
+
+
+def _samples_side_by_side(
     groups: Groups, size: int | str, seeds: Sequence[int], among: Column
 ) -> DataFrame:
-    """Small groups: each is put in order as one list, and a row's ticket follows from its place."""
-    # A filter would move before the shuffle, which the scoring of all rows could then not share.
-    rows = F.sort_array(F.collect_list(F.when(among, _as_struct(groups))))
-    tickets = (f"xxhash64({seed}L, {', '.join(groups.keys)}, place)" for seed in seeds)
-    shuffles = [
-        f"slice(sort_array(transform(rows, (r, place) -> struct({ticket}, r AS row))), 1, wanted)"
-        for ticket in tickets
-    ]
-    picks = ", ".join(f"zipped.`{side}`.row" for side in range(len(seeds)))
-    return (
-        groups.aggregate(rows=rows, wanted=f"int(least(max({size}), count(*)))")
-        .selectExpr(
-            *groups.keys,
-            "bigint(size(rows)) AS population",
-            f"posexplode(arrays_zip({', '.join(shuffles)})) AS (place, zipped)",
-        )
-        .selectExpr(*groups.keys, "place + 1L AS slot", "population", f"array({picks}) AS picks")
-    )
-
+    """Per group and `slot`, its `picks`: one for each seed, from the rows that are `among`.
 
-def _sample_by_lottery(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFrame:
-    """Large groups: every row draws an exponential ticket from its own values.
+    `size` is a number, or the name of a column that is the same throughout a group.
 
-    Copies of a row draw theirs in rising order, gap by gap (Renyi's representation), so tickets
-    that cannot win are never made. Only the few rows that can win meet in one task.
+    Tickets are exponential. Copies of a row draw theirs in rising order, gap by gap (Renyi's
+    representation), so tickets that cannot win are never made. The rows of a large group that can
+    win are ranked in one task, or in ranges if the group has many partners.
     """
     keys, fields = groups.keys, sorted(groups.fields)
+    if not groups.is_large:
+        entrants = _everyone(groups, size, among)
+    else:
+        laid_out = groups.holding if groups.has_many_partners else groups.summarised_by
+        entrants = laid_out(_contenders(groups.where(among), size, seeds))
+
     n_tickets = f"least(copies, wanted, ceil({_ample('copies * share')}))"
     by_copy = Window.partitionBy(*keys, *fields).orderBy("copy_no")
     by_copy = by_copy.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gaps = (_exponential(seed) / F.expr("copies - copy_no") for seed in seeds)
     tickets = F.array(*(F.sum(gap).over(by_copy) for gap in gaps))
-    by_ticket = Window.partitionBy(*keys, "side").orderBy("ticket", *fields)
-    by_side = F.sort_array(F.collect_list(F.struct("side", _as_struct(groups).alias("row"))))
-    return (
-        groups.summarised_by(_contenders(groups, size, seeds))
-        .rows.withColumn("copy_no", F.expr(f"explode(sequence(0L, {n_tickets} - 1))"))
+    ticketed = (
+        entrants.rows.withColumn("copy_no", F.expr(f"explode(sequence(0L, {n_tickets} - 1))"))
         .withColumn("tickets", tickets)
-        .selectExpr("*", "posexplode(tickets) AS (side, ticket)")
-        .withColumn("slot", F.row_number().over(by_ticket).cast("bigint"))
-        .filter("slot <= wanted")
-        .groupBy(*keys, "slot", "population")
-        .agg(by_side["row"].alias("picks"))
+        .selectExpr(*keys, *fields, "population", "wanted", "posexplode(tickets) AS (side, ticket)")
     )
+    sides = entrants.holding(ticketed).split_by("side", len(seeds))
+    picks = f"sort_array(collect_list(struct(side, struct({', '.join(fields)}) AS row))).row"
+    return (
+        with_position(sides, ["ticket", *fields])
+        .filter("position < wanted")
+        .groupBy(*keys, F.expr("position + 1 AS slot"), "population")
+        .agg(F.expr(f"{picks} AS picks"))
+    )
+
+
+def _everyone(groups: Groups, size: int | str, among: Column) -> Groups:
+    """The different rows of small groups, with the columns of `_contenders`."""
+    # A filter would move before the shuffle, which the scoring of all rows could then not share.
+    counted = groups.rows.groupBy(groups.rows.columns).agg(F.count_if(among).alias("copies"))
+    different = with_fingerprint(groups.holding(counted.filter("copies > 0")), ignoring=size)
+    population = f"sum(copies) OVER (PARTITION BY {', '.join(groups.keys)}) AS population"
+    limits = population, f"bigint({size}) AS wanted", "1d AS share"
+    return groups.holding(different.rows.selectExpr("*", *limits))
 
 
 def _contenders(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFrame:
@@ -115,8 +123,13 @@ def _contenders(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFr
     `horizon`. Counting copies takes a shuffle, which most rows of a very large group are spared:
     a row whose number exceeds the `reach` needs so many copies that a probe is sure to find it.
     """
-    population = "sum(copies)" if "copies" in groups.rows.columns else "count(*)"
-    limits = groups.aggregate(population=population, wanted=f"bigint(max({size}))").selectExpr(
+    if "copies" in groups.rows.columns:
+        limits = groups.aggregate(population="sum(copies)", wanted=f"bigint(max({size}))")
+    elif "population" in groups.census.tallies:
+        limits = groups.tallied("population").withColumn("wanted", F.expr(f"bigint({size})"))
+    else:
+        limits = groups.aggregate(population="count(*)", wanted=f"bigint(max({size}))")
+    limits = limits.filter("population > 0").selectExpr(
         "*",
         f"{_ample('wanted')} / population AS share",
         "if(share < 1, -log1p(-share), double('inf')) AS horizon",
@@ -125,10 +138,10 @@ def _contenders(groups: Groups, size: int | str, seeds: Sequence[int]) -> DataFr
     mean_reach = "coalesce(sum(population * least(reach, 1)) / sum(population), 1)"
     limits = Lookup(limits, groups.keys, mean_reach=mean_reach)
     least_number = F.array_min(F.array(*map(_exponential, seeds)))
-    fingerprint = f"xxhash64({', '.join([*groups.keys, *sorted(groups.fields)])}) AS fingerprint"
 
     def marked(own: Groups) -> DataFrame:
-        return limits.join(own.rows).selectExpr("*", fingerprint, "0L AS copy_no")
+        rows = with_fingerprint(own, ignoring=size).rows
+        return limits.join(rows).selectExpr("*", "0L AS copy_no")
 
     if not groups.are_distinct and limits.measured["mean_reach"] < WORTHWHILE_REACH:
         may_win = (least_number <= F.col("reach")) | F.expr("reach >= 1 OR is_frequent")
@@ -144,13 +157,9 @@ def _with_frequent(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, frequent, ["fingerprint"], "left")
 
 
-def _as_struct(groups: Groups) -> Column:
-    return F.expr(f"struct({', '.join(sorted(groups.fields))})")
-
-
 def _exponential(seed: int) -> Column:
     """A standard exponential number for the row's `copy_no`."""
-    return -F.ln(uniform(seed, "ticket", "fingerprint", "copy_no"))
+    return -F.ln(uniform(seed, _PURPOSE, "fingerprint", "copy_no"))
 
 
 def _ample(expected: str) -> str:

@@ -14,6 +14,7 @@ from steadyfit.functions.lines import capped_loss, is_inlier
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import stable_sum
 from steadyfit.kernels import bounds, losses
+from steadyfit.kernels.search import SCORE_STEPS
 from steadyfit.kernels.shapes import LINE, Shape
 from steadyfit.operators.groups import Groups, by_size, lowest, on_any_keys
 from steadyfit.operators.lookup import Lookup
@@ -72,7 +73,8 @@ def score_lines(
         own_points, own_lines = groups.keeping("x", "y"), groups.share_of(lines)
         return score_models(own_points, own_lines, cutoff=cutoff, measures=["n_inliers"])
 
-    return round_score(by_size(points, keys, score, unique=unique, partners=lines), decimals)
+    scored = by_size(points, keys, score, unique=unique, partners=lines, reads_once=True)
+    return round_score(scored, decimals)
 
 
 def score_models(
@@ -94,7 +96,7 @@ def score_models(
     kernel, may_be_few = losses.score_tile, groups.census.most_partners <= FEW_MODELS
     if contest and is_worth_shortlisting(groups, shape):
         models, may_be_few = shortlist(groups, models, shape, cutoff, contest), True
-    elif contest and contest.rivals is None and not groups.is_large:
+    elif contest and contest.has_one_winner and not groups.is_large:
         kernel = partial(bounds.score_contenders, charge=contest.charge)
 
     kernel = partial(kernel, shape=shape, cutoff=cutoff, measures=tuple(measures))
@@ -141,7 +143,7 @@ def round_score(scored: DataFrame, decimals: int | None = SCORE_DECIMALS) -> Dat
 
 def score_level(cutoff: float | str) -> Column:
     """`total_score` in steps too fine to matter, so that rounding noise does not break ties."""
-    return F.expr(f"rint(total_score / least({_double(cutoff)}, 1d) * 1e9)")
+    return F.expr(f"rint(total_score / least({_double(cutoff)}, 1d) * {SCORE_STEPS}d)")
 
 
 def _double(cutoff: float | str) -> str:

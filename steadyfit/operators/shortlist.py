@@ -9,7 +9,7 @@ work per point no longer grows with the number of draws.
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import signed_residual
@@ -18,6 +18,7 @@ from steadyfit.functions.numeric import all_finite
 from steadyfit.kernels.bounds import bound_lines_on_grid, bound_tile, may_win
 from steadyfit.kernels.shapes import LINE, Shape
 from steadyfit.operators.groups import Groups, by_size
+from steadyfit.operators.ordered import running_min, with_totals
 from steadyfit.operators.tiles import FEW_MODELS, Measure, Tiling, block_rows, pack
 from steadyfit.sources.workspace import materialize
 
@@ -32,13 +33,20 @@ _BOUNDS = {"lower": Measure("DOUBLE"), "upper": Measure("DOUBLE")}
 class Contest(NamedTuple):
     """Says that only the lowest scores are wanted, so that other models need not be scored.
 
-    A model competes with its whole group, or with its window of `rivals`. With `charge`, its score
-    is first multiplied by that column. Lines need `x1`, the x of a point they were drawn through.
+    A model competes with those of its group that have the same `heat`, if there is one, and with
+    `so_far` only up to its own `slot`. With `charge`, its score is first multiplied by that column.
+    Lines need `x1`, the x of a point they were drawn through.
     """
 
-    rivals: WindowSpec | None = None
+    heat: Column | None = None
+    so_far: bool = False
     charge: str | None = None
 
+    @property
+    def has_one_winner(self) -> bool:
+        """Whether all models of a group compete with each other."""
+        return self.heat is None and not self.so_far
+
 
 def is_worth_shortlisting(groups: Groups, shape: Shape) -> bool:
     """Whether scoring every model would take long enough to repay one more pass over the points."""
@@ -54,10 +62,14 @@ def shortlist(
     """At least those models that win the contest. Lines may have a `cutoff` of their own."""
     bounded = with_score_bounds(groups, materialize(models), shape, cutoff)
     lower, upper = (F.expr(f"{end} * {contest.charge or 1}") for end in _BOUNDS)
-    if contest.rivals is None:
-        bounded = groups.of_partners(bounded).pinned().with_aggregates(to_beat=F.min(upper)).rows
+    rivals = groups.of_partners(bounded)
+    if contest.heat is not None:
+        rivals = rivals.holding(bounded.withColumn("heat", contest.heat))
+        rivals = rivals.split_by("heat", groups.census.most_partners)
+    if contest.so_far:
+        bounded = with_totals(rivals, ["slot"], to_beat=running_min(upper))
     else:
-        bounded = bounded.withColumn("to_beat", F.min(upper).over(contest.rivals))
+        bounded = rivals.pinned().with_aggregates(to_beat=F.min(upper)).rows
     return bounded.filter(may_win(lower, F.col("to_beat"))).select(models.columns)
 
 

@@ -47,13 +47,6 @@ def pack(rows: DataFrame, keys: Sequence[str], name: str = "points") -> DataFram
     return rows.groupBy(*keys).agg(F.expr(f"collect_list(struct({fields})) AS {name}"))
 
 
-def pack_blocks(groups: Groups) -> DataFrame:
-    """Keys, `block` and `points`: one block per small group, several per large group."""
-    if not groups.is_large:
-        return pack(groups.rows, groups.keys).withColumn("block", F.lit(0))
-    return _deal(groups, groups.collapsed().rows, "points", "n_blocks", "array(block)").drop("task")
-
-
 def with_seed(packed: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Add a non-negative `seed` that depends on nothing but the given one and the row's keys."""
     return packed.withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.expr(f"{seed}L"), *keys), 1))

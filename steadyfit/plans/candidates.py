@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from steadyfit.functions.lines import capped_loss, is_inlier
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import snap_to_zero
-from steadyfit.functions.seeded import uniform
 from steadyfit.operators.change_point import best_split
-from steadyfit.operators.groups import Groups, by_size, lowest
-from steadyfit.operators.lookup import Lookup
+from steadyfit.operators.groups import Groups, Tally, by_size, lowest
 from steadyfit.operators.medians import least_median_line
 from steadyfit.operators.ordered import running_max, with_rank, with_totals
 from steadyfit.operators.regression import least_squares
+from steadyfit.operators.sampling import shuffled_samples
 from steadyfit.operators.scoring import assign_nearest, round_score, score_lines, score_models
 from steadyfit.settings import CUTOFF, SCORE_DECIMALS, SEED
 from steadyfit.sources.tables import SET, proposed_lines, set_points, usable_points
-from steadyfit.sources.workspace import materialize
+from steadyfit.sources.workspace import materialize, store
 
 SWEPT_CUTOFFS = (5, 10, 20, 40, 80)
 
@@ -44,7 +43,8 @@ def candidate_scores(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF)
         scored = score_models(sets, sets.share_of(lines), cutoff=cutoff, measures=["n_inliers"])
         return with_rank(sets.of_partners(round_score(scored)), "total_score", "score_rank")
 
-    ranked = by_size(set_points(spark, data_dir), SET, score_and_rank, partners=lines)
+    points = set_points(spark, data_dir)
+    ranked = by_size(points, SET, score_and_rank, partners=lines, reads_once=True)
     return ranked.select("model_id", "set_id", "total_score", "n_inliers", "score_rank")
 
 
@@ -152,7 +152,7 @@ def assign_points_to_lines(spark: SparkSession, data_dir: str, cutoff: float = C
         return assign_nearest(sets, sets.share_of(lines), cutoff)
 
     points = set_points(spark, data_dir, "point_id")
-    return by_size(points, SET, assign, unique="point_id", partners=lines)
+    return by_size(points, SET, assign, unique="point_id", partners=lines, reads_once=True)
 
 
 def locate_line_change(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
@@ -208,28 +208,28 @@ def estimate_candidate_scores(
     """Estimate every proposed line's score from a sample of each large set, and pick the best.
 
     One row per `model_id` whose set has points. By Hoeffding's bound, 6,000 rows miss by a
-    twentieth of the highest possible score less than once in a trillion times. Rows are sampled by
-    their place in the files, so repeats are drawn independently and the rest is never shuffled.
+    twentieth of the highest possible score less than once in a trillion times. The sample follows
+    from the rows' values, and each copy of a row has the chance of any other row. A set that has no
+    more rows than that is scored exactly.
     """
     lines = proposed_lines(spark, data_dir)
-    points = set_points(spark, data_dir, "_metadata.file_name", "_metadata.row_index")
-    sizes = points.groupBy("set_id").agg(F.expr("count(*) AS population"))
-    sampled = Lookup(sizes.filter(f"population > {sample_size}"), SET)
-    ticket = uniform(seed, "estimate", "file_name", "row_index") * F.expr("coalesce(population, 0)")
-    sample = sampled.join(points, "left").filter(ticket < sample_size).select("set_id", "x", "y")
     scaled_up = f"least(total_score / n_rows, {cutoff}d) * population"
+    estimated = f"if(n_rows < population, {scaled_up}, total_score) AS estimated_score"
+    pick = F.expr("min_by(model_id, struct(estimated_score, model_id))")
 
-    def estimate(sets: Groups) -> DataFrame:
-        scored = round_score(score_models(sets, sets.share_of(lines), cutoff=cutoff))
-        estimates = sampled.join(scored.filter("n_rows > 0"), "left").selectExpr(
-            "model_id",
-            "set_id",
-            "coalesce(population, n_rows) AS n_rows",
-            f"coalesce({scaled_up}, total_score) AS estimated_score",
-        )
-        pick = F.expr("min_by(model_id, struct(estimated_score, model_id))")
-        return sets.of_partners(estimates).pinned().with_aggregates(pick=pick).rows
+    def draw(sets: Groups) -> DataFrame:
+        return shuffled_samples(sets.with_draws(sample_size), sample_size, [seed])
 
+    def estimate(sets: Groups) -> DataFrame:
+        scored = score_models(sets, sets.share_of(lines), cutoff=cutoff).filter("n_rows > 0")
+        sizes = sets.aggregate(population="max(population)")
+        estimates = sets.of_partners(round_score(scored)).attach(sizes)
+        estimates = estimates.keeping("model_id", "population", F.expr(estimated))
+        return estimates.pinned().with_aggregates(pick=pick).rows
+
+    every_row = {"population": Tally(F.count, F.lit(1))}
+    sample = by_size(set_points(spark, data_dir), SET, draw, tallies=every_row, reads_once=True)
+    sample = store(sample.select("set_id", "x", "y", "population"))
     return by_size(sample, SET, estimate, partners=lines).selectExpr(
-        "model_id", "set_id", "n_rows", "estimated_score", "pick = model_id AS is_pick"
+        "model_id", "set_id", "population n_rows", "estimated_score", "pick = model_id AS is_pick"
     )

@@ -98,9 +98,7 @@ def bootstrap_slope_interval(
     lines, bootstrap = lines_in_use(spark, data_dir), partial(regression.bootstrap_slope, seed=seed)
 
     def resample(sets: Groups) -> DataFrame:
-        inliers = sets.look_up(lines).where(is_inlier(cutoff)).keeping("x", "y")
-        # A large set may have only a few inliers, and those are resampled exactly.
-        return by_size(inliers.rows, SET, bootstrap) if sets.is_large else bootstrap(inliers)
+        return bootstrap(sets.look_up(lines).where(is_inlier(cutoff)).keeping("x", "y"))
 
     intervals = by_size(usable_points(spark, data_dir), SET, resample)
     intervals = intervals.withColumn("slope", snap_to_zero("slope"))

@@ -1,6 +1,6 @@
 """Jobs on the queue in `fit_requests`. Each request counts once, in its highest revision."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import line_through_pair
@@ -8,11 +8,12 @@ from steadyfit.functions.numeric import all_finite
 from steadyfit.functions.seeded import sample_fraction
 from steadyfit.operators.backlog import ITEMS_PER_COMMIT, work_off
 from steadyfit.operators.groups import Groups, by_size, lowest
-from steadyfit.operators.lookup import lookup_join
+from steadyfit.operators.lookup import Lookup, lookup_join
+from steadyfit.operators.ordered import running_min, with_totals
 from steadyfit.operators.sampling import zipped_pairs
 from steadyfit.operators.scoring import score_level, score_models
 from steadyfit.operators.shortlist import Contest
-from steadyfit.settings import CUTOFF, SEED
+from steadyfit.settings import CUTOFF, SEED, max_group_rows
 from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SET, read_table, set_points
 from steadyfit.sources.workspace import job_folder, materialize
@@ -84,34 +85,40 @@ def _fit_to_order(points: DataFrame, orders: DataFrame, seed: int) -> DataFrame:
     """The main fit for each different set, cutoff and number of iterations.
 
     The start of a shuffled sample is a shuffled sample. So a set is drawn once, its lines are
-    scored once per cutoff, and each order takes the best line up to its own number of draws.
+    scored once per cutoff, and each order takes the best line up to its own number of draws. Where
+    those are too many for one task, they are ranked and compared in ranges.
     """
-    so_far = Window.partitionBy("set_id", "cutoff").orderBy("slot")
     sizes = points.filter(all_finite("x", "y")).groupBy("set_id").count()
     cutoffs = orders.groupBy("set_id", "cutoff").agg(F.expr("max(iterations) AS most"))
     cutoffs = lookup_join(cutoffs, sizes, SET)
     # Each row stands for as many lines to score as it has `copies`.
     cutoffs = materialize(cutoffs.selectExpr("set_id", "cutoff", "least(most, count) AS copies"))
     n_pairs = cutoffs.groupBy("set_id").agg(F.expr("max(copies) AS n_pairs"))
+    n_pairs = Lookup(n_pairs, SET, most="coalesce(max(n_pairs), 0)")
+    most_pairs, limit = n_pairs.measured["most"], max_group_rows(points.sparkSession)
+    entry = F.struct(score_level("cutoff"), "a", "b", "total_score", "n_usable").alias("entry")
 
     def draw_and_score(sets: Groups) -> DataFrame:
         lines = zipped_pairs(sets, "n_pairs", seed).withColumns(line_through_pair())
         lines = lines.select("set_id", "slot", "a", "b", "x1")
-        # A large set may have any number of cutoffs, so there it is they that stay spread out.
-        own_cutoffs = sets.share_of(cutoffs)
-        spread, attached = (own_cutoffs, lines) if sets.is_large else (lines, own_cutoffs)
+        # A large set may have any number of cutoffs, so they stay spread out unless its lines must.
+        own_cutoffs, few_lines = sets.share_of(cutoffs), sets.is_large and most_pairs <= limit
+        spread, attached = (own_cutoffs, lines) if few_lines else (lines, own_cutoffs)
         lines = sets.holding(spread).attach(attached).where("slot <= copies").rows
-        return score_models(sets, lines.drop("copies"), contest=Contest(so_far))
-
-    scored = by_size(lookup_join(points, n_pairs, SET), SET, draw_and_score, partners=cutoffs)
-    entry = F.struct(score_level("cutoff"), "a", "b", "total_score", "n_usable")
-    # Each order joins its set's draws at its last slot, and reads off the best entry so far.
-    draws = scored.select("set_id", "cutoff", "slot", entry.alias("entry"))
-    ends = orders.withColumnRenamed("iterations", "slot")
+        contest = Contest(heat=F.col("cutoff"), so_far=True)
+        draws = score_models(sets, lines.drop("copies"), contest=contest)
+        # Each order joins its set's draws just after its last slot, and reads off the best so far.
+        turns = draws.select("set_id", "cutoff", F.expr("2 * slot AS turn"), entry).unionByName(
+            sets.share_of(orders).selectExpr("*", "2L * iterations + 1 AS turn"),
+            allowMissingColumns=True,
+        )
+        by_cutoff = sets.of_partners(turns).split_by("cutoff", sets.census.most_partners)
+        return with_totals(by_cutoff, ["turn"], best=running_min(F.col("entry")))
+
+    partners = cutoffs.select("set_id", "copies").union(orders.selectExpr("set_id", "1L"))
     return (
-        draws.unionByName(ends, allowMissingColumns=True)
-        .withColumn("best", F.min("entry").over(so_far))
+        by_size(n_pairs.join(points), SET, draw_and_score, partners=partners)
         .filter("entry IS NULL AND best IS NOT NULL")
-        .selectExpr("*", "int(slot) AS iterations", "least(slot, best.n_usable) AS n_drawn")
+        .selectExpr("*", "least(iterations, best.n_usable) AS n_drawn")
         .select(*_ORDER, "n_drawn", "best.a", "best.b", "best.total_score")
     )

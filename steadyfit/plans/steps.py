@@ -17,7 +17,6 @@ from steadyfit.operators.lookup import lookup_join
 from steadyfit.operators.ordered import with_position
 from steadyfit.operators.sampling import shuffled_samples
 from steadyfit.operators.scoring import score_lines, score_one_line_each
-from steadyfit.operators.tiles import pack_tiles
 from steadyfit.plans.samples import PAIR_COLUMNS
 from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, SCORE_DECIMALS, SEED
 from steadyfit.sources.tables import (
@@ -67,8 +66,11 @@ def shuffled_points(
     spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
     """Take one side of the pairs: up to `iterations` usable points per set, in random order."""
-    points = usable_points(spark, data_dir, "point_id")
-    sample = by_size(points, SET, partial(shuffled_samples, size=iterations, seeds=[seed]))
+
+    def draw(sets: Groups) -> DataFrame:
+        return shuffled_samples(sets.with_draws(iterations), iterations, [seed])
+
+    sample = by_size(usable_points(spark, data_dir, "point_id"), SET, draw)
     return sample.select("set_id", "slot", "point_id", "x", "y")
 
 
@@ -149,17 +151,10 @@ def line_at_position(spark: SparkSession, data_dir: str, position: int = 5) -> D
 
 
 def count_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring each set's points and proposed lines together in tiles, and count the meetings."""
-    proposed = proposed_lines(spark, data_dir)
-
-    def tile_sizes(groups: Groups) -> DataFrame:
-        weighted = "aggregate(points.copies, 0L, (total, copies) -> total + copies)"
-        n_points = weighted if groups.is_large else "bigint(size(points))"
-        tiles = pack_tiles(groups, groups.share_of(proposed))
-        return tiles.selectExpr("set_id", f"{n_points} * size(models) AS n")
-
-    tiles = by_size(set_points(spark, data_dir), SET, tile_sizes, partners=proposed)
-    return tiles.groupBy("set_id").agg(F.expr("sum(n) AS n_comparisons"))
+    """Count the comparisons of a point with a proposed line that scoring each set takes."""
+    n_lines = proposed_lines(spark, data_dir).groupBy("set_id").count()
+    sizes = count_points(spark, data_dir).join(n_lines, SET)
+    return sizes.selectExpr("set_id", "n_points * count AS n_comparisons")
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

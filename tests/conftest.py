@@ -1,7 +1,8 @@
 """The Spark session, and the data that every job is tested on."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from tests.support import Tables, session_settings
 # Low limits send small data down the paths that large data takes.
 DEFAULT_CASES = ["awkward", "awkward:60", "sf0.001"]
 
-MANY_TESTS = 50
+MANY_TESTS = 40
 
 
 def pytest_addoption(parser):
@@ -68,17 +69,29 @@ def opened_cases() -> dict[str, Tables]:
 
 
 @pytest.fixture
-def tables(request, spark, awkward_dir, sample_tables, opened_cases):
-    """One case. On small tables Spark mostly waits, so for many tests all jobs run side by side."""
-    name, *limits = request.param.split(":")
-    with session_settings(spark, dict(zip([GROUP_ROWS_KEY, BROADCAST_BYTES_KEY], limits))):
-        if request.param not in opened_cases:
-            case = Tables(spark, awkward_dir) if name == "awkward" else sample_tables(name)
-            if sum("tables" in test.fixturenames for test in request.session.items) > MANY_TESTS:
-                case.run_side_by_side(all_jobs().values())
-            opened_cases[request.param] = case
-        yield opened_cases[request.param]
-    spark.catalog.clearCache()
+def case_named(request, spark, awkward_dir, sample_tables, opened_cases):
+    """Opens a case. On small tables Spark mostly waits, so for many tests jobs run side by side."""
+
+    @contextmanager
+    def opened(case: str, run_ahead: Iterable[Callable]) -> Iterator[Tables]:
+        name, *limits = case.split(":")
+        with session_settings(spark, dict(zip([GROUP_ROWS_KEY, BROADCAST_BYTES_KEY], limits))):
+            if case not in opened_cases:
+                tables = Tables(spark, awkward_dir) if name == "awkward" else sample_tables(name)
+                n_tests = sum("case_named" in test.fixturenames for test in request.session.items)
+                if n_tests > MANY_TESTS:
+                    tables.run_side_by_side(run_ahead)
+                opened_cases[case] = tables
+            yield opened_cases[case]
+        spark.catalog.clearCache()
+
+    return opened
+
+
+@pytest.fixture
+def tables(request, case_named):
+    with case_named(request.param, run_ahead=all_jobs().values()) as opened:
+        yield opened
 
 
 @pytest.fixture(params=[{}, {GROUP_ROWS_KEY: "4"}], ids=["small", "large"])

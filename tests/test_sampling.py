@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from steadyfit import CIRCLE, LINE, PARABOLA, Search
-from steadyfit.kernels.draws import draw_by_level, whole_population
+from steadyfit.kernels.draws import PoolTooSmall, Population, draw_by_level, on_levels
 from steadyfit.operators import sampling
 from steadyfit.operators.consensus import pairs_with_replacement
 from steadyfit.operators.groups import by_size
@@ -139,13 +139,31 @@ def test_every_valid_sample_is_equally_likely(shape):
         for rows in permutations(range(8), shape.sample_size)
         if shape.is_spread(*(coords[:, [row]] for row in rows))[0]
     ]
-    population, rng = whole_population(shape, coords), np.random.default_rng(3)
+    lots, rng = np.array([1, 1, 1, 2, 3, 3, 4, 5]), np.random.default_rng(3)
+    population = on_levels(shape, coords, lots)
     counts = Counter(zip(*draw_by_level(shape, coords, population, 2000 * len(valid), rng)))
     assert set(counts) == set(valid)
     for count in counts.values():
         assert_count_plausible(count, 2000)
 
 
+def test_the_only_triangle_among_points_on_a_line_is_found():
+    tiny_triangle = [(0, 0), (5e-7, 1e-12), (1e-6, 0)]
+    coords = np.array([*tiny_triangle, *((x, 0) for x in range(1, 300))]).T
+    lots = np.array([0, 2, 1, *range(3, 302)])
+    population = on_levels(CIRCLE, coords, lots)
+    drawn = draw_by_level(CIRCLE, coords, population, 600, np.random.default_rng(0))
+    counts = Counter(zip(*drawn))
+    assert set(counts) == set(permutations(range(3))) and counts.total() == 600
+
+
+def test_a_pool_never_hands_out_a_row_for_two_positions():
+    pool = Population([np.array([7, 8])], [1000])
+    assert pool.rows_at(np.array([500, 3, 500])).tolist() == [7, 8, 7]
+    with pytest.raises(PoolTooSmall):
+        pool.rows_at(np.array([3, 4]))
+
+
 def test_draws_from_a_pool_repeat_as_rarely_as_draws_from_all_rows(spark):
     n_rows, n_draws = 40_000, 2000
     points = frame_of(spark, set_id=[0] * n_rows, x=np.arange(1.0, n_rows + 1), y=[0.0] * n_rows)
