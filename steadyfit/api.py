@@ -18,6 +18,7 @@ from steadyfit.operators.groups import WHOLE_TABLE, as_one_group, by_size
 from steadyfit.operators.line_fit import DEFAULT_RULES, FitRules, as_points, draw_pairs, fit_line
 from steadyfit.operators.synthetic import SPEC_DEFAULTS, check_specs, generate_points, with_slope
 from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, SEED, check_fit_settings
+from steadyfit.sources.commits import CommitFolder
 from steadyfit.sources.csv_points import read_points, write_points
 
 _log = logging.getLogger(__name__)
@@ -41,10 +42,14 @@ class Fit(TypedDict):
 
 
 def load_points(spark: SparkSession, path: str) -> DataFrame:
-    """The `x` and `y` of a `.parquet` table, or of the point files at any other path."""
+    """The `x` and `y` of a `.parquet` table, or of the point files at any other path.
+
+    Of a folder that a job exported to, only the latest finished export is read.
+    """
     if _is_parquet(path):
         return as_points(spark.read.parquet(path))
-    return read_points(spark, path).select("x", "y")
+    exports = [] if path.endswith((".csv", "*")) else CommitFolder(spark, path).current_folders()
+    return read_points(spark, exports[-1] if exports else path).select("x", "y")
 
 
 @contextmanager

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 SAMPLE_FILE_FORMAT = "samples_for_line_a_%s_b_%s.csv"
 SAMPLE_FILE_PATTERN = r"(?:^|/)samples_for_line_a_([^_/\s]+)_b_([^_/\s]+)\.csv\z"
 
+# Spark writes a file as a folder of parts, and puts a partition column's name before the folder's.
+_WRITTEN_NAME = r"([^/=]*)(?:/part-[^/]*)?\z"
+
 _FIELD = r',(\s*+"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 _QUOTED = r'^\s*"(.*)"\s*\z'
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
@@ -56,6 +59,11 @@ def sample_file_name() -> Column:
     return F.format_string(SAMPLE_FILE_FORMAT, "a", "b")
 
 
+def written_name(path: Column | str) -> Column:
+    """The name of the file at a path, also where the path is that of one of its parts."""
+    return F.regexp_extract(path, _WRITTEN_NAME, 1)
+
+
 def line_in_file_name(path: Column | str) -> dict[str, Column]:
     """The `a` and `b` that a path's last part claims; both null for any other name."""
     a, b = (decimal_number(F.regexp_extract(path, SAMPLE_FILE_PATTERN, i)) for i in (1, 2))

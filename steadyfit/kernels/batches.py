@@ -18,6 +18,8 @@ Kernel = Callable[[dict[str, Any]], Iterable[dict[str, Any]]]
 # NumPy copies broadcast operands whose rows are shorter than its buffer, which halves its speed.
 _UFUNC_BUFFER = 128
 
+_RESULT_ROWS = 1 << 17
+
 
 def run_kernel(
     batches: Iterable[pa.RecordBatch], kernel: Kernel, keys: Sequence[str], schema: pa.Schema
@@ -25,21 +27,29 @@ def run_kernel(
     """Call `kernel` on each packed row, and put the row's keys before whatever it yields."""
     for batch in batches:
         names = [name for name in batch.schema.names if name not in keys]
-        wanted, parents, results = schema.names, [], []
-        with np.errstate(all="ignore"):
-            np.setbufsize(_UFUNC_BUFFER)
-            for parent, values in enumerate(zip(*(_values(batch[name]) for name in names))):
+        wanted, held, n_held = schema.names, [], 0
+        for parent, values in enumerate(zip(*(_values(batch[name]) for name in names))):
+            with np.errstate(all="ignore"):
+                np.setbufsize(_UFUNC_BUFFER)
                 for result in kernel(dict(zip(names, values))):
-                    parents.append(parent)
-                    results.append([result[name] for name in wanted])
-        if not results:
-            continue
-        lengths = [np.broadcast(*result).size for result in results]
-        columns = batch.select(keys).take(np.repeat(parents, lengths)).columns
-        for field, parts in zip(schema, zip(*results)):
-            joined = np.concatenate(parts) if np.ndim(parts[0]) else np.repeat(parts, lengths)
-            columns.append(pa.array(joined, field.type))
-        yield pa.RecordBatch.from_arrays(columns, [*keys, *wanted])
+                    columns = [result[name] for name in wanted]
+                    held.append((parent, np.broadcast(*columns).size, columns))
+                    n_held += held[-1][1]
+            if n_held >= _RESULT_ROWS:
+                yield _as_batch(batch.select(keys), held, schema)
+                held, n_held = [], 0
+        if held:
+            yield _as_batch(batch.select(keys), held, schema)
+
+
+def _as_batch(keys: pa.RecordBatch, held: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Results, each as its parent row, its length and its columns, behind their parents' keys."""
+    parents, lengths, results = zip(*held)
+    columns = keys.take(np.repeat(parents, lengths)).columns
+    for field, parts in zip(schema, zip(*results)):
+        joined = np.concatenate(parts) if np.ndim(parts[0]) else np.repeat(parts, lengths)
+        columns.append(pa.array(joined, field.type))
+    return pa.RecordBatch.from_arrays(columns, [*keys.schema.names, *schema.names])
 
 
 def _values(column: pa.Array) -> Iterator[Any]:
@@ -96,13 +106,6 @@ def _pack(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, pa.ListArray]:
     return grouped.select(keys), pa.ListArray.from_arrays(lists[0].offsets, structs)
 
 
-def drop_copies(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Each batch with only one of the rows that share a value of `key`."""
-    for batch in batches:
-        _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-        yield batch.take(np.sort(firsts))
-
-
 def stacked(fields: Fields, names: Sequence[str]) -> np.ndarray:
     """The named fields as the rows of one matrix."""
     return np.array([fields[name] for name in names], dtype=float)

@@ -1,23 +1,31 @@
 """Jobs that apply later corrections to the stored points and to what was computed from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import finite_or_null
-from steadyfit.operators.groups import lowest
-from steadyfit.operators.lookup import Lookup
+from steadyfit.operators.lookup import Lookup, lookup_join
 from steadyfit.operators.scoring import score_lines
 from steadyfit.settings import CUTOFF
 from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SCHEMAS, SET, proposed_lines, read_table, set_points
-from steadyfit.sources.workspace import job_folder
+from steadyfit.sources.workspace import job_folder, store
 
 _STORED_POINTS = (
     "point_id BIGINT, set_id BIGINT, x DOUBLE, y DOUBLE, was_delivered BOOLEAN,"
     " is_deleted BOOLEAN, fixed_at TIMESTAMP_NTZ, fix_id BIGINT"
 )
-_SCORES = "set_id BIGINT, model_id BIGINT, total_score DOUBLE"
+_UNFIXED = {
+    "was_delivered": "true",
+    "is_deleted": "false",
+    "fixed_at": "CAST(NULL AS TIMESTAMP_NTZ)",
+    "fix_id": "CAST(NULL AS BIGINT)",
+}
+_SCORES = (
+    "set_id BIGINT, model_id BIGINT, unfixed_score DOUBLE, total_score DOUBLE,"
+    " input_digest BIGINT, fixes_digest BIGINT"
+)
 _POINT = ["point_id"]
 _KIND = "lower(trim(fix_kind))"
 _IS_VALID = f"coalesce({_KIND} IN ('put', 'delete'), false)"
@@ -35,30 +43,32 @@ class PointStore:
         fixes = SCHEMAS["point_fixes"]
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", fixes, ["fix_id"])
 
-    def load_once(self, points: DataFrame) -> None:
-        """Start from the delivered points, unless the store already exists."""
-        if not self.table.exists():
-            unfixed = {
-                "was_delivered": "true",
-                "is_deleted": "false",
-                "fixed_at": "CAST(NULL AS TIMESTAMP_NTZ)",
-                "fix_id": "CAST(NULL AS BIGINT)",
-            }
-            self.table.replace(points.dropDuplicates(_POINT).select("*", *named(unfixed)))
-
-    def merge(self, fixes: DataFrame) -> None:
-        """Apply the valid fixes, and put the others in the quarantine."""
+    def merge(self, delivered: DataFrame, fixes: DataFrame) -> None:
+        """Take in the delivered points that are new and apply the valid fixes, in one write.
+
+        The other fixes go to the quarantine. An empty store first takes the points as they are.
+        """
+        arrivals = delivered.dropDuplicates(_POINT).select("*", *named(_UNFIXED))
+        news = deciding_fixes(fixes).withColumn("was_delivered", F.lit(False))
+        if self.table.exists():
+            known = self.table.read(lambda points: points.filter("was_delivered"))
+            news = news.unionByName(arrivals.join(known, _POINT, "left_anti"))
+        else:
+            self.table.replace(arrivals)
         self.quarantine.append(fixes.filter(f"NOT {_IS_VALID}").dropDuplicates(["fix_id"]))
-        decided = Lookup(deciding_fixes(fixes), _POINT)
-        stored = self.table.read(lambda points: decided.join(points, "left_semi"))
-        last_fix = "if(fix_id IS NULL, NULL, struct(fixed_at, fix_id)) AS last_fix"
-        stored = stored.selectExpr("point_id", "was_delivered", last_fix)
-        changes = (
-            decided.rows.join(stored, _POINT, "left")
-            .filter("last_fix IS NULL OR struct(fixed_at, fix_id) > last_fix")
-            .fillna({"was_delivered": False})
-        )
-        self.table.append(changes)
+
+        news = store(news)
+        named_ids = Lookup(news.select(_POINT), _POINT)
+        stored = self.table.read(lambda points: named_ids.join(points, "left_semi"))
+        versions = news.unionByName(stored.withColumn("is_stored", F.lit(True)), True)
+        # Nulls sort first, so any fix outranks the point as it was delivered.
+        outcome = {
+            "latest": "max(struct(fixed_at, fix_id, set_id, x, y, is_deleted))",
+            "was_delivered": "bool_or(was_delivered)",
+            "as_stored": "max(if(is_stored, struct(fix_id, was_delivered), NULL))",
+        }
+        merged = versions.groupBy(_POINT).agg(*named(outcome)).select("*", "latest.*")
+        self.table.append(merged.filter("NOT as_stored <=> struct(fix_id, was_delivered)"))
 
     def read(self) -> DataFrame:
         """The points that are left, each with its `origin`."""
@@ -82,12 +92,13 @@ def merge_point_fixes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge corrections, additions and withdrawals into the stored points, and return those.
 
     A point's latest valid fix decides. One row per point that is left, whose `origin` is
-    `original`, `updated` or `inserted`. Fixes of an unknown kind go to the table `quarantine`.
+    `original`, `updated` or `inserted`. Fixes of an unknown kind go to the table `quarantine`. A
+    later run also takes in the points that were delivered since.
     """
-    store = PointStore(spark, job_folder(spark, "points", out_dir))
-    store.load_once(set_points(spark, data_dir, "point_id"))
-    store.merge(read_table(spark, data_dir, "point_fixes"))
-    return store.read()
+    points = PointStore(spark, job_folder(spark, "points", out_dir))
+    fixes = read_table(spark, data_dir, "point_fixes")
+    points.merge(set_points(spark, data_dir, "point_id"), fixes)
+    return points.read()
 
 
 def refresh_best_after_fixes(
@@ -96,23 +107,46 @@ def refresh_best_after_fixes(
     """Bring the table `scores` up to date after fixes, and show where the best line changes.
 
     One row per set with a proposed line: its best before and after, and whether that `changed`.
-    The scores from before the fixes are stored once. Only sets that lose or gain a point by a
-    fix are scored again.
+    Each stored score carries digests of the line, the points and the fixes behind it. It is
+    renewed only if one of them differs, so fixes cost only the sets that lose or gain a point.
     """
     path = f"{job_folder(spark, 'scores', out_dir)}/scores"
     scores = UpsertTable(spark, path, _SCORES, ["model_id"])
-    points, lines = set_points(spark, data_dir, "point_id"), proposed_lines(spark, data_dir)
-    before = scores.append(score_lines(points, lines, SET, cutoff, unique="point_id"), batch_id=0)
+    points = set_points(spark, data_dir, "point_id")
 
-    fixes = Lookup(deciding_fixes(read_table(spark, data_dir, "point_fixes")), _POINT)
-    put = fixes.rows.filter("NOT is_deleted").select(points.columns)
-    touched = Lookup(fixes.join(points, "left_semi").unionByName(put).select(SET).distinct(), SET)
-    current = fixes.join(touched.join(points), "left_anti").unionByName(put)
-    scores.append(score_lines(current, touched.join(lines), SET, cutoff, unique="point_id"))
+    def score_anew(due: DataFrame, current: DataFrame, **results: Column) -> None:
+        due = store(due)
+        sets = Lookup(due.select(SET).distinct(), SET)
+        if sets.n_rows:
+            scored = score_lines(sets.join(current), due, SET, cutoff, unique="point_id")
+            scores.append(scored.withColumns(results))
 
-    def best(scored: DataFrame, when: str) -> DataFrame:
-        leaders = lowest(scored, SET, "total_score", "model_id")
-        return leaders.toDF("set_id", f"{when}_model_id", f"{when}_score")
+    lines = lookup_join(proposed_lines(spark, data_dir), _digests(points), SET, "left")
+    lines = lines.withColumn("input_digest", F.xxhash64(*lines.columns)).drop("digest")
+    new_lines = lines.join(scores.read(), ["model_id", "input_digest"], "left_anti")
+    score_anew(new_lines, points, unfixed_score=F.col("total_score"), fixes_digest=F.expr("0L"))
 
-    both = best(before, "old").join(best(scores.read(), "new"), SET)
-    return both.withColumn("changed", F.expr("old_model_id <> new_model_id"))
+    fixes = Lookup(deciding_fixes(read_table(spark, data_dir, "point_fixes")), _POINT)
+    put = fixes.rows.filter("NOT is_deleted")
+    lost = fixes.join(points.selectExpr("point_id", "set_id AS was_in")).select("was_in", "fix_id")
+    touched = _digests(put.select("set_id", "fix_id").union(lost))
+    stored = scores.read().selectExpr("model_id", "unfixed_score", "fixes_digest AS applied")
+    stale = lookup_join(lines.join(stored, "model_id"), touched, SET, "left")
+    stale = stale.withColumn("fixes_digest", F.expr("coalesce(digest, 0)"))
+    fixed = fixes.join(points, "left_anti").unionByName(put.select(points.columns))
+    score_anew(stale.filter("fixes_digest <> applied").drop("digest", "applied"), fixed)
+
+    leaders = {
+        "old": "min(struct(unfixed_score AS score, model_id))",
+        "new": "min(struct(total_score AS score, model_id))",
+    }
+    proposed = scores.read().join(proposed_lines(spark, data_dir), "model_id", "left_semi")
+    columns = (f"{age}.{name} AS {age}_{name}" for age in leaders for name in ("model_id", "score"))
+    best = proposed.groupBy(SET).agg(*named(leaders))
+    return best.selectExpr("set_id", *columns, "old.model_id <> new.model_id AS changed")
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """Per set, a `digest` of its rows that does not depend on their order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))
+    return rows.groupBy(SET).agg(F.xxhash64(total).alias("digest"))

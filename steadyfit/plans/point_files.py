@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from steadyfit.functions.csv_text import line_in_file_name
 from steadyfit.functions.numeric import finite_or_null
 from steadyfit.operators.groups import WHOLE_TABLE, as_one_group, by_size
-from steadyfit.operators.line_fit import FitRules, draw_pairs, fit_line, fit_pairs, with_segment
+from steadyfit.operators.line_fit import FitRules, fit_and_keep_pairs, with_segment
 from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.ordered import with_position
 from steadyfit.operators.scoring import score_one_line_each
 from steadyfit.settings import CUTOFF, ITERATIONS, PREVIEW_PAIRS, SEED, check_fit_settings
 from steadyfit.sources.commits import CommitFolder, CommitTable, publish
 from steadyfit.sources.csv_points import parse_lines, read_written_points, write_points
-from steadyfit.sources.line_archive import SOURCE_FILE, RestoredFiles
+from steadyfit.sources.line_archive import SOURCE_FILE, LineArchive
 from steadyfit.sources.tables import read_table
 from steadyfit.sources.workspace import job_folder, store
 
@@ -43,9 +43,8 @@ def fit_line_from_csv(
     check_fit_settings(iterations, cutoff)
     out_dir = job_folder(spark, "file-fits", out_dir)
     points = store(scan_point_files(spark, data_dir, out_dir).select(*_PATH, "x", "y"))
-    first_pairs = draw_pairs(points, _PATH, min(PREVIEW_PAIRS, iterations), seed)
-    publish(first_pairs, f"{out_dir}/first_pairs")
-    fits = fit_line(points, iterations, cutoff, keys=_PATH, seed=seed)
+    fits, pairs = fit_and_keep_pairs(points, _PATH, iterations, cutoff, seed)
+    publish(pairs.filter(f"slot <= {PREVIEW_PAIRS}"), f"{out_dir}/first_pairs")
     return fits.select(*_PATH, "n_rows", "n_drawn", "n_distinct", "a", "b", "total_score")
 
 
@@ -64,8 +63,9 @@ def fit_line_accumulate(
     check_fit_settings(iterations, cutoff)
     out_dir = job_folder(spark, "accumulating-fits", out_dir)
     points = store(scan_point_files(spark, data_dir, out_dir).select(*_PATH, "x", "y"))
-    pairs = publish(draw_pairs(points, _PATH, iterations, seed), f"{out_dir}/pairs")
-    fits = fit_pairs(points, pairs, _PATH, cutoff, FitRules(charge_repeats=True))
+    rules = FitRules(charge_repeats=True)
+    fits, pairs = fit_and_keep_pairs(points, _PATH, iterations, cutoff, seed, rules)
+    publish(pairs, f"{out_dir}/pairs")
     fits = publish(with_segment(fits, points, _PATH), f"{out_dir}/segments")
     return fits.select(*_PATH, "n_rows", "n_drawn", "a", "b", "n_draws", "total_score")
 
@@ -85,7 +85,7 @@ def score_file_name_lines(spark: SparkSession, data_dir: str, cutoff: float = CU
 def scan_point_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every point file by its own header, into typed columns beside the raw line."""
     folder = f"{job_folder(spark, 'scan', out_dir)}/files"
-    return RestoredFiles(read_table(spark, data_dir, "csv_lines"), folder).read_points()
+    return LineArchive(read_table(spark, data_dir, "csv_lines")).read_points(folder)
 
 
 def csv_points_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyfit.functions.csv_text import line_in_file_name
+from steadyfit.functions.csv_text import line_in_file_name, written_name
 from steadyfit.functions.numeric import finite_or_null
 from steadyfit.operators.consensus import best_models
 from steadyfit.operators.draws import Search, draws_to_reach
@@ -62,13 +62,14 @@ def generate_line_points(spark: SparkSession, data_dir: str, seed: int = SEED) -
 
 
 def _write_and_read_back(
-    spark: SparkSession, data_dir: str, out_dir: str | None, seed: int
+    spark: SparkSession, data_dir: str, out_dir: str | None, seed: int, min_samples: int
 ) -> tuple[DataFrame, DataFrame]:
     """The points read from new sample files, and the scored lines that the files' names carry."""
     specs = read_table(spark, data_dir, "sample_specs")
-    _, folder = write_sample_files(specs, job_folder(spark, "samples", out_dir), seed, 2)
-    points = read_written_points(spark, folder, by=["spec_id BIGINT", "file_name STRING"])
-    points = store(points.drop("row_index"))
+    _, folder = write_sample_files(specs, job_folder(spark, "samples", out_dir), seed, min_samples)
+    points = read_written_points(spark, folder, by=["spec_id BIGINT"])
+    name = written_name("_metadata.file_path").alias("file_name")
+    points = store(points.select("spec_id", "x", "y", name))
     names = points.select("spec_id", "file_name").distinct()
     points = points.drop("file_name")
     lines = names.withColumns(line_in_file_name("file_name"))
@@ -79,7 +80,7 @@ def lines_in_sample_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Write sample files and list the true line that each one's name gives back."""
-    _, truth = _write_and_read_back(spark, data_dir, out_dir, seed)
+    _, truth = _write_and_read_back(spark, data_dir, out_dir, seed, min_samples=1)
     return truth.selectExpr("spec_id", "file_name", "a", "b", "n_rows AS n_points")
 
 
@@ -91,7 +92,7 @@ def generate_and_recover_line(
     One row per valid spec of two points or more, with the true and the fitted line and the score
     of each on the points as read back.
     """
-    points, truth = _write_and_read_back(spark, data_dir, out_dir, seed)
+    points, truth = _write_and_read_back(spark, data_dir, out_dir, seed, min_samples=2)
     truth = truth.selectExpr(
         "spec_id", "n_rows AS n_points", "a AS true_a", "b AS true_b", "total_score AS true_score"
     )

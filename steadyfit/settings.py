@@ -17,7 +17,6 @@ GROUP_ROWS_KEY = "spark.steadyfit.maxGroupRows"
 BROADCAST_BYTES_KEY = "spark.steadyfit.maxBroadcastBytes"
 WHOLE_FILE_BYTES_KEY = "spark.steadyfit.maxWholeFileBytes"
 BATCH_BYTES_KEY = "spark.steadyfit.maxBatchBytes"
-COPY_HORIZON_KEY = "spark.steadyfit.copyHorizon"
 
 _FEWEST_ROWS_PER_TASK = 250_000
 _MOST_ROWS_PER_TASK = 10_000_000
@@ -47,15 +46,10 @@ def max_whole_file_bytes(spark: SparkSession) -> int:
 
 
 def max_batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of new files one batch of the point stream takes."""
+    """How many bytes of new files one batch of a stream takes."""
     return int(spark.conf.get(BATCH_BYTES_KEY, str(256 << 30)))
 
 
-def copy_horizon(spark: SparkSession) -> str | None:
-    """For how long a stream remembers a point, such as `7 days`; by default, for ever."""
-    return spark.conf.get(COPY_HORIZON_KEY, None)
-
-
 def task_count(spark: SparkSession, n_rows: int | None = None) -> int:
     """Tasks for a compute-heavy stage: one per core, rising with the rows to the shuffle width.
 

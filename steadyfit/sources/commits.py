@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from steadyfit.sources.workspace import hadoop_path
+
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-[0-9a-f]+")
 _WRITES_BETWEEN_COMPACTIONS = 16
 
@@ -63,15 +65,13 @@ class CommitFolder:
         return folder
 
     def _finished(self) -> Iterator[Commit]:
-        """The finished writes, newest first. PySpark has no listing of its own, so Hadoop lists."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.path)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        entries = files.listStatus(root) if files.exists(root) else []
+        """The finished writes, newest first."""
+        files, pattern = hadoop_path(self.spark, f"{self.path}/[0-9]*-{{full,part}}-*")
+        entries = files.globStatus(pattern) or []
         names = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
         begun = (Commit(int(n[1]), n[2] == "full", f"{self.path}/{n[0]}") for n in names if n)
         for commit in sorted(begun, reverse=True):
-            if files.exists(hadoop_path(commit.folder, "_SUCCESS")):
+            if files.exists(hadoop_path(self.spark, f"{commit.folder}/_SUCCESS")[1]):
                 yield commit
 
 

@@ -8,8 +8,7 @@ Parsed rows have their file's keys, `row_index`, `x`, `y`, `has_columns` and `li
 that is absent or not a finite decimal number is null; no line is dropped or raises an error.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,6 @@ WITHOUT_CHECKSUM_FILES = {
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _TEXT_COLUMNS = ("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
-_LISTING_TASKS_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -41,17 +39,20 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     Short files are read in one piece and parsed where they are read. Long ones are read in splits.
     """
     is_short = F.col("_metadata.file_size") <= settings.max_whole_file_bytes(spark)
-    with listing_by_core(spark):
-        short_files = spark.read.options(**_TEXT_OPTIONS).text(path, wholetext=True)
-        long_files = spark.read.options(**_TEXT_OPTIONS).text(path)
-    rows = _parse_whole_files(short_files.filter(is_short).selectExpr(*_TEXT_COLUMNS))
-    long_files = long_files.filter(~is_short).selectExpr(*_TEXT_COLUMNS)
-    return rows if long_files.isEmpty() else rows.union(_parse_splits(long_files))
+    whole = spark.read.options(**_TEXT_OPTIONS).text(path, wholetext=True)
+    rows = _parse_whole_files(whole.filter(is_short).selectExpr(*_TEXT_COLUMNS))
+    # The filter is applied to the listing, so this reads no file.
+    if not whole.filter(~is_short).rdd.getNumPartitions():
+        return rows
+    long_files = spark.read.options(**_TEXT_OPTIONS).text(path).filter(~is_short)
+    return rows.union(_parse_splits(long_files.selectExpr(*_TEXT_COLUMNS)))
 
 
-def stream_text(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The lines of the files that arrive under a folder. Each batch is fit for `number_lines`."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=settings.ANY_FILE_AGE)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.text(folder).selectExpr(*_TEXT_COLUMNS)
 
 
@@ -139,16 +140,4 @@ def write_points(points: DataFrame, folder: str, by: Sequence[str] = ()) -> None
 def read_written_points(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows that `write_points` wrote, whose layout is known. `by` gives names with types."""
     schema = ", ".join(["row_index BIGINT, x DOUBLE, y DOUBLE", *by])
-    with listing_by_core(spark):
-        return spark.read.csv(folder, schema=schema, header=True, mode="FAILFAST")
-
-
-@contextmanager
-def listing_by_core(spark: SparkSession) -> Iterator[None]:
-    """List folders with about one task per core, where Spark would start one per subfolder."""
-    before = spark.conf.get(_LISTING_TASKS_KEY)
-    spark.conf.set(_LISTING_TASKS_KEY, min(int(before), settings.task_count(spark)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS_KEY, before)
+    return spark.read.csv(folder, schema=schema, header=True, mode="FAILFAST")

@@ -1,5 +1,8 @@
 """Turn an archive of text lines, the `csv_lines` table, back into the files that it came from."""
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -9,34 +12,54 @@ from steadyfit.functions.naming import named
 from steadyfit.operators.lookup import Lookup
 from steadyfit.sources.commits import CommitFolder
 from steadyfit.sources.csv_points import WITHOUT_CHECKSUM_FILES, read_points
+from steadyfit.sources.workspace import hadoop_path
 
 SOURCE_FILE = ["csv_path", "file_no"]
 
 
-class RestoredFiles:
-    """The archive's files, written to a new `folder` under `root` as `file=<file_key>`.
+class LineArchive:
+    """The files of an archive, each of which is written as a folder `file=<file_key>`.
 
     A `csv_path` may be any text, so a digest stands for it in names. A long file is written by
-    several tasks, as parts that each start with its header. With `once`, the files of an earlier
-    run under the same root are used as they are.
+    several tasks, as parts that each start with its header.
     """
 
-    def __init__(self, archive: DataFrame, root: str, once: bool = False):
-        self.spark = archive.sparkSession
+    def __init__(self, lines: DataFrame):
+        self.spark, self._lines = lines.sparkSession, lines
         self._n_tasks = settings.task_count(self.spark)
         part_lines = settings.max_group_rows(self.spark)
         summary = {
             "file_key": "concat(left(sha2(csv_path, 256), 32), '_', file_no)",
             "header_no": F.min(F.when(has_text(F.col("line_text")), F.col("line_no"))),
             "n_parts": f"least(ceil(count(*) / {part_lines}), {self._n_tasks})",
+            "file_bytes": "sum(octet_length(line_text) + 1)",
         }
-        self._files = Lookup(archive.groupBy(SOURCE_FILE).agg(*named(summary)), SOURCE_FILE)
-        write = self._writer(archive).text
-        self.folder = CommitFolder(self.spark, root).commit(write, True, 0 if once else None)
+        self._files = Lookup(lines.groupBy(SOURCE_FILE).agg(*named(summary)), SOURCE_FILE)
+
+    def read_points(self, root: str) -> DataFrame:
+        """Write all files to a new folder under `root`, and parse each by its header."""
+        folder = CommitFolder(self.spark, root).commit(self._writer(self._files).text, full=True)
+        return self.identify(read_points(self.spark, folder))
+
+    def deliver(self, inbox: str, staging: str, done: DataFrame) -> Iterator[None]:
+        """Put the files that are not `done` into the inbox, pausing after each batch's worth.
 
-    def read_points(self) -> DataFrame:
-        """The rows of all the files, parsed by their headers, with `csv_path` and `file_no`."""
-        return self.identify(read_points(self.spark, self.folder))
+        A delivery is written under `staging` and appears by one rename, so every file comes whole.
+        """
+        due = self._files.rows.join(done, SOURCE_FILE, "left_anti")
+        due = Lookup(due, SOURCE_FILE, total="coalesce(sum(file_bytes), 0)")
+        if not due.n_rows:
+            return
+        n_deliveries = due.measured["total"] // settings.max_batch_bytes(self.spark) + 1
+        n_deliveries, name = min(n_deliveries, due.n_rows), uuid.uuid4().hex
+        self._writer(due, n_deliveries).text(f"{staging}/{name}")
+        for delivery in range(n_deliveries):
+            files, staged = hadoop_path(self.spark, f"{staging}/{name}/delivery={delivery}")
+            _, delivered = hadoop_path(self.spark, f"{inbox}/{name}-{delivery}")
+            if files.exists(staged):
+                if not (files.mkdirs(delivered.getParent()) and files.rename(staged, delivered)):
+                    raise OSError(f"could not deliver files to {inbox}")
+                yield
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Replace `file`, the path of a restored part, by its `csv_path` and `file_no`."""
@@ -44,17 +67,18 @@ class RestoredFiles:
         known = self._files.by(["file_key"]).join(rows.selectExpr("*", file_key))
         return known.select(*SOURCE_FILE, *(name for name in rows.columns if name != "file"))
 
-    def _writer(self, archive: DataFrame) -> DataFrameWriter:
+    def _writer(self, files: Lookup, n_deliveries: int = 1) -> DataFrameWriter:
         """Each part of a file goes to a task of its own, and the header goes to all of them."""
         own_part, every_part = "array(pmod(xxhash64(line_no), n_parts))", "sequence(0, n_parts - 1)"
         part = F.expr(f"explode(if(line_no = header_no, {every_part}, {own_part})) AS part")
         task = F.expr(f"int(pmod(hash(file) + part, {self._n_tasks}))")
         return (
-            self._files.join(archive)
+            files.join(self._lines)
             .select(F.col("file_key").alias("file"), part, "line_no", "line_text")
             .repartitionById(self._n_tasks, task)
-            .sortWithinPartitions("file", "line_no")
-            .select("file", "line_text")
+            .withColumn("delivery", F.pmod(F.xxhash64("file"), n_deliveries))
+            .sortWithinPartitions("delivery", "file", "line_no")
+            .select("delivery", "file", "line_text")
             .write.options(**WITHOUT_CHECKSUM_FILES)
-            .partitionBy("file")
+            .partitionBy("delivery", "file")
         )

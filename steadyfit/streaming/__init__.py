@@ -4,6 +4,6 @@ Each works off whatever has arrived and then returns its current result. Run aga
 `out_dir`, it goes on where it stopped: nothing is lost or counted twice, and neither the batches
 nor the order of arrival change the result.
 
-Spark's state holds only the ids of the points seen. Running results live in tables, and a batch
-revises just the rows that it touches, so a point that comes out of order still counts.
+No state is held in memory. The ids seen and the running results live in tables, and a batch reads
+and revises just the rows that it touches, so a point that comes out of order still counts.
 """

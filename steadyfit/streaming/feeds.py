@@ -1,17 +1,16 @@
 """What the streaming jobs share: rules for arriving points, and how their queries are run."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from steadyfit import settings
-from steadyfit.kernels.batches import drop_copies
 from steadyfit.operators.lookup import Lookup
 from steadyfit.sources.commits import UpsertTable
 from steadyfit.sources.tables import SET, lines_in_use, set_points
+from steadyfit.sources.workspace import hadoop_path, materialize_and_measure, scratch_scope, store
+
+Handler = Callable[[DataFrame, int], None]
 
 MAX_DELAY = "1 hour"
 
@@ -24,18 +23,47 @@ def is_on_time() -> Column:
     return F.expr(f"coalesce(received_at <= observed_at + INTERVAL {MAX_DELAY}, false)")
 
 
-def first_deliveries(points: DataFrame) -> DataFrame:
-    """Each point once. Its id is remembered for ever, or for the session's copy horizon.
+class SeenPoints:
+    """The points that a stream has handled, in the table `seen`, with one folder per day.
 
-    The horizon runs from when the stream first saw a point, so it never drops one for being late.
+    Copies of a point are equal rows, so they share the day of their `time` column, which must not
+    be null. A batch therefore reads only the days that it touches, and a copy counts once however
+    late it comes. Beside `point_id`, the columns `kept` are recorded.
     """
-    # A stream's deduplication has no map side, so all copies of a point would go to one task.
-    points = points.mapInArrow(partial(drop_copies, key="point_id"), points.schema)
-    horizon = settings.copy_horizon(points.sparkSession)
-    if horizon is None:
-        return points.dropDuplicates(["point_id"])
-    timed = points.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", horizon)
-    return timed.dropDuplicatesWithinWatermark(["point_id"]).drop("seen_at")
+
+    def __init__(self, out_dir: str, time: str = "received_at", kept: Sequence[str] = ()):
+        self.path, self.columns = f"{out_dir}/seen", ["point_id", *kept]
+        self.day = f"unix_date(date({time}))"
+
+    def only_new(self, handle: Handler) -> Handler:
+        """A handler that passes on each point once, and skips a batch that has none."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            points, found = materialize_and_measure(
+                batch.dropDuplicates(["point_id"]), store, days=f"collect_set({self.day})"
+            )
+            if batch_id > 0:
+                earlier = self.before(batch_id, found["days"], like=points)
+                points = store(points.join(earlier, "point_id", "left_anti"))
+            if not points.isEmpty():
+                self._record(points, batch_id)
+                handle(points, batch_id)
+
+        return run
+
+    def before(self, batch_id: int, days: Sequence[int], like: DataFrame) -> DataFrame:
+        """What earlier batches recorded on the given days; twice, where one was replayed."""
+        spark, nothing = like.sparkSession, like.select(self.columns).limit(0)
+        places = (hadoop_path(spark, f"{self.path}/day={day}") for day in sorted(set(days)))
+        folders = [folder.toString() for files, folder in places if files.exists(folder)]
+        if not folders:
+            return nothing
+        recorded = spark.read.schema(nothing.selectExpr("*", "0L AS batch_id").schema)
+        return recorded.parquet(*folders).filter(f"batch_id < {batch_id}").drop("batch_id")
+
+    def _record(self, points: DataFrame, batch_id: int) -> None:
+        rows = points.selectExpr(*self.columns, f"{batch_id}L AS batch_id", f"{self.day} AS day")
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(self.path, mode="append")
 
 
 def with_line_in_use(points: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
@@ -45,26 +73,15 @@ def with_line_in_use(points: DataFrame, data_dir: str, how: str = "inner") -> Da
     return lines.join(points, how, like=set_points(spark, data_dir))
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that calls `handle(batch, batch_id)` on every batch that has rows.
-
-    The stream's state only advances if the batch is read in full, even where a replay adds nothing.
-    """
+def catch_up(stream: DataFrame, handle: Handler, out_dir: str) -> None:
+    """Call `handle(batch, batch_id)` on all that has arrived, keeping the place in `out_dir`."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        try:
-            if batch.persist().count():
-                handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.foreachBatch(run)
-
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
 
-def catch_up(writer: DataStreamWriter, out_dir: str) -> None:
-    """Run the query until it has handled all that has arrived, keeping its place in `out_dir`."""
-    writer = writer.option("checkpointLocation", f"{out_dir}/progress")
-    query = writer.trigger(availableNow=True).start()
+    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/progress")
+    query = writer.foreachBatch(run).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -1,6 +1,7 @@
 """Streaming jobs that keep scores and fits current as points and files arrive."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,14 @@ from steadyfit.functions.numeric import all_finite
 from steadyfit.operators.consensus import best_models
 from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import lowest
-from steadyfit.operators.lookup import lookup_join
+from steadyfit.operators.lookup import Lookup, lookup_join
 from steadyfit.operators.scoring import round_score, score_lines
-from steadyfit.settings import CUTOFF, SEED
+from steadyfit.settings import CUTOFF, SEED, max_batch_bytes
 from steadyfit.sources import csv_points
 from steadyfit.sources.commits import CommitTable, UpsertTable
-from steadyfit.sources.line_archive import RestoredFiles
+from steadyfit.sources.line_archive import LineArchive
 from steadyfit.sources.tables import SET, point_stream, proposed_lines, read_table
-from steadyfit.sources.workspace import job_folder, store
+from steadyfit.sources.workspace import hadoop_path, job_folder, store
 from steadyfit.streaming import feeds
 
 WINDOW_LENGTH = "6 hours"
@@ -24,8 +25,11 @@ WINDOW_STEP = "3 hours"
 
 _SCORES = "set_id BIGINT, n_points BIGINT, model_id BIGINT, total_score DOUBLE"
 _FIT = "a DOUBLE, b DOUBLE, total_score DOUBLE"
-_TIMED_POINTS = "set_id BIGINT, observed_at TIMESTAMP_NTZ, x DOUBLE, y DOUBLE"
 _WINDOW_FITS = f"set_id BIGINT, window_start TIMESTAMP_NTZ, n_points BIGINT, {_FIT}"
+_DAYS_OF_WINDOWS = {
+    "first_days": "collect_set(unix_date(date(window_start)))",
+    "last_days": f"collect_set(unix_date(date(window_start + INTERVAL {WINDOW_LENGTH})))",
+}
 
 
 def stream_best_candidate(
@@ -51,8 +55,7 @@ def stream_best_candidate(
         leaders.append(lowest(totals, SET, "total_score", "model_id"), batch_id)
 
     points = point_stream(spark, data_dir).select("point_id", "set_id", "x", "y")
-    points = feeds.first_deliveries(points).drop("point_id")
-    feeds.catch_up(feeds.each_batch(points, add_points), out_dir)
+    feeds.catch_up(points, feeds.SeenPoints(out_dir).only_new(add_points), out_dir)
     return leaders.read()
 
 
@@ -66,31 +69,31 @@ def stream_window_fits(
     """Fit a fresh line to each set's sliding windows of usable, on-time points, into `fits`.
 
     A window may hold more points than one row of state should. So points are kept in the table
-    `points`, and each batch refits just the windows that it adds to.
+    `seen`, by day, and each batch refits just the windows that it adds to.
     """
     out_dir = job_folder(spark, "window-fits", out_dir)
     search = Search(draws_to_reach(0.02), cutoff, seed)
-    points = CommitTable(spark, f"{out_dir}/points", _TIMED_POINTS)
+    seen = feeds.SeenPoints(out_dir, "observed_at", kept=["set_id", "observed_at", "x", "y"])
     fits = UpsertTable(spark, f"{out_dir}/fits", _WINDOW_FITS, ["set_id", "window_start"])
 
     def refit_touched_windows(batch: DataFrame, batch_id: int) -> None:
-        members = _in_windows(points.append(batch, batch_id))
+        members = _in_windows(batch)
         if batch_id > 0:
-            is_near = F.col("observed_at").between(*feeds.time_span(batch, WINDOW_LENGTH))
-            touched = members.select(fits.keys).distinct()
-            members = lookup_join(_in_windows(points.read().filter(is_near)), touched, fits.keys)
-        fitted = best_models(members, fits.keys, search)
+            touched = Lookup(members.select(fits.keys).distinct(), fits.keys, **_DAYS_OF_WINDOWS)
+            days = [day for name in _DAYS_OF_WINDOWS for day in touched.measured[name]]
+            earlier = touched.join(_in_windows(seen.before(batch_id, days, like=batch)))
+            members = members.unionByName(earlier)
+        fitted = best_models(members, fits.keys, search, unique="point_id")
         fits.append(fitted.withColumnRenamed("n_rows", "n_points"), batch_id)
 
     arriving = point_stream(spark, data_dir).filter(feeds.is_on_time() & all_finite("x", "y"))
-    arriving = feeds.first_deliveries(arriving.select("point_id", *points.schema.names))
-    feeds.catch_up(feeds.each_batch(arriving, refit_touched_windows), out_dir)
+    feeds.catch_up(arriving.select(seen.columns), seen.only_new(refit_touched_windows), out_dir)
     return fits.read()
 
 
 def _in_windows(points: DataFrame) -> DataFrame:
     sliding = points.withColumn("window", F.window("observed_at", WINDOW_LENGTH, WINDOW_STEP))
-    return sliding.selectExpr("set_id", "window.start AS window_start", "x", "y")
+    return sliding.selectExpr("set_id", "window.start AS window_start", "point_id", "x", "y")
 
 
 def fit_arriving_files(
@@ -99,13 +102,14 @@ def fit_arriving_files(
     out_dir: str,
     cutoff: float = CUTOFF,
     seed: int = SEED,
-    identify: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    identify: Callable[[DataFrame], DataFrame] | None = None,
     identity: str = "file STRING",
 ) -> DataFrame:
     """Fit each point file that is new under `inbox`, append the fit to `fits`, and return those.
 
     Files must appear whole, as by a rename. One without a line gets a null fit, so a bad file stops
     nothing. Where a file is not simply its path `file`, `identify` adds the columns of `identity`.
+    Such a file may have several parts, so it is then the delivery that has to bound a batch.
     """
     search = Search(draws_to_reach(0.02), cutoff, seed)
     fits = CommitTable(spark, f"{out_dir}/fits", f"{identity}, n_rows BIGINT, {_FIT}")
@@ -113,14 +117,15 @@ def fit_arriving_files(
 
     def fit_files(text: DataFrame, batch_id: int) -> None:
         rows = csv_points.parse_lines(store(csv_points.number_lines(text)), csv_points.FILE)
-        points = store(identify(rows).select(*keys, "x", "y"))
+        points = store((identify(rows) if identify else rows).select(*keys, "x", "y"))
         sizes = points.groupBy(keys).agg(F.expr("count(*) AS n_rows"))
         lines = best_models(points, keys, search).drop("n_rows")
         fits.append(sizes.join(lines, keys, "left"), batch_id)
 
-    with csv_points.listing_by_core(spark):
-        arriving = csv_points.stream_text(spark, inbox)
-        feeds.catch_up(arriving.writeStream.foreachBatch(fit_files), out_dir)
+    files, folder = hadoop_path(spark, inbox)
+    if files.exists(folder):
+        batch_bytes = None if identify else max_batch_bytes(spark)
+        feeds.catch_up(csv_points.stream_text(spark, inbox, batch_bytes), fit_files, out_dir)
     return fits.read()
 
 
@@ -133,9 +138,14 @@ def stream_fit_arriving_files(
 ) -> DataFrame:
     """Deliver the archived point files to a watched folder, and fit each once as it arrives.
 
-    One row per `csv_path` and `file_no` that has a row.
+    One row per `csv_path` and `file_no` that has a row. A later run first finishes what was
+    delivered, and then delivers the files that the archive has gained.
     """
     out_dir = job_folder(spark, "arriving-files", out_dir)
-    files = RestoredFiles(read_table(spark, data_dir, "csv_lines"), f"{out_dir}/inbox", once=True)
-    identity = "csv_path STRING, file_no INT"
-    return fit_arriving_files(spark, files.folder, out_dir, cutoff, seed, files.identify, identity)
+    archive, inbox = LineArchive(read_table(spark, data_dir, "csv_lines")), f"{out_dir}/inbox"
+    naming = {"identify": archive.identify, "identity": "csv_path STRING, file_no INT"}
+    catch_up = partial(fit_arriving_files, spark, inbox, out_dir, cutoff, seed, **naming)
+    fits = catch_up()
+    for _ in archive.deliver(inbox, staging=f"{out_dir}/staging", done=fits):
+        fits = catch_up()
+    return fits

@@ -16,6 +16,10 @@ from steadyfit.streaming import feeds
 BURST_GAP = "10 minutes"
 MIN_BURST_SIZE = 3
 
+_ALERTS = (
+    "point_id BIGINT, set_id BIGINT, sensor_id BIGINT, observed_at TIMESTAMP_NTZ,"
+    " signed_residual DOUBLE"
+)
 _HOURS = (
     "set_id BIGINT, hour_start TIMESTAMP_NTZ, n_points BIGINT, n_inliers BIGINT, total_loss DOUBLE,"
     " mean_loss DOUBLE, needs_refit BOOLEAN"
@@ -34,12 +38,11 @@ def stream_outlier_alerts(
     Alerts are appended to the table `alerts`. Late points raise theirs like any other.
     """
     out_dir = job_folder(spark, "alerts", out_dir)
+    alerts = CommitTable(spark, f"{out_dir}/alerts", _ALERTS)
     outliers = _outliers(point_stream(spark, data_dir), data_dir, cutoff)
-    alert = "point_id", "set_id", "sensor_id", "observed_at", "signed_residual"
-    alerts = feeds.first_deliveries(outliers.select(*alert))
-    path = f"{out_dir}/alerts"
-    feeds.catch_up(alerts.writeStream.format("parquet").option("path", path), out_dir)
-    return spark.read.schema(alerts.schema).parquet(path)
+    outliers = outliers.select(*alerts.schema.names, "received_at")
+    feeds.catch_up(outliers, feeds.SeenPoints(out_dir).only_new(alerts.append), out_dir)
+    return alerts.read()
 
 
 def stream_hourly_fit_quality(
@@ -77,7 +80,7 @@ def stream_hourly_fit_quality(
         hours.append(totals.select("*", *named(verdicts)), batch_id)
 
     points = feeds.with_line_in_use(point_stream(spark, data_dir), data_dir, "left")
-    feeds.catch_up(feeds.each_batch(feeds.first_deliveries(points), add_points), out_dir)
+    feeds.catch_up(points, feeds.SeenPoints(out_dir).only_new(add_points), out_dir)
     return hours.read().drop("total_loss")
 
 
@@ -110,12 +113,13 @@ def stream_outlier_bursts(
     on_time = point_stream(spark, data_dir).filter(feeds.is_on_time())
     outliers = _outliers(on_time, data_dir, cutoff)
     outliers = outliers.select("point_id", "set_id", "observed_at", "signed_residual")
-    feeds.catch_up(feeds.each_batch(feeds.first_deliveries(outliers), add_outliers), out_dir)
+    seen = feeds.SeenPoints(out_dir, "observed_at")
+    feeds.catch_up(outliers, seen.only_new(add_outliers), out_dir)
     return bursts.read().filter(f"n_outliers >= {MIN_BURST_SIZE}")
 
 
 def _outliers(points: DataFrame, data_dir: str, cutoff: float) -> DataFrame:
-    """The usable points beyond the cutoff. Inliers are dropped first, so they take up no state."""
+    """The usable points beyond the cutoff. Inliers are dropped first, so their ids are not kept."""
     judged = feeds.with_line_in_use(points.filter(all_finite("x", "y")), data_dir)
     return judged.filter(residual() >= cutoff).withColumn("signed_residual", signed_residual())
 

@@ -1,17 +1,21 @@
 """Batch jobs that write: running them again, and stopping them half-way."""
 
 from datetime import datetime
+from pathlib import Path
 from shutil import copy
 
 import pytest
 from pyspark.sql import functions as F
 
+from steadyfit import load_points, scratch_scope
 from steadyfit.plans import corrections, logged_draws, point_files, requests
-from steadyfit.sources.commits import CommitFolder, CommitTable, UpsertTable, read_output
-from steadyfit.sources.csv_points import read_points
+from steadyfit.settings import BATCH_BYTES_KEY
+from steadyfit.sources.commits import CommitTable, UpsertTable, read_output
 from steadyfit.sources.tables import read_table, set_points
+from steadyfit.sources.workspace import shared_folder, store
+from steadyfit.streaming import fitting
 from tests.awkward_tables import write_table
-from tests.support import Stopped, frame_of, stop_before_write
+from tests.support import Stopped, assert_same_rows, frame_of, session_settings, stop_before_write
 
 
 def test_an_unfinished_write_is_not_seen(spark, tmp_path):
@@ -54,9 +58,8 @@ def test_a_second_ingest_adds_no_rows(awkward, tmp_path):
 def test_a_second_export_replaces_the_first(awkward, tmp_path, either_size):
     for _ in range(2):
         awkward.assert_matches_sql(point_files.csv_points_export, out_dir=str(tmp_path))
-    (folder,) = CommitFolder(awkward.spark, str(tmp_path)).current_folders()
     assert all(part.read_text().startswith(",x,y\n") for part in tmp_path.glob("*/*.csv"))
-    assert read_points(awkward.spark, folder).count() == len(awkward.points())
+    assert load_points(awkward.spark, str(tmp_path)).count() == len(awkward.points())
 
 
 def test_a_stopped_replay_resumes(awkward, tmp_path):
@@ -84,19 +87,62 @@ def test_only_new_requests_and_revisions_are_run(awkward, tmp_path):
 def test_fixes_merge_in_any_order_and_a_stop_changes_nothing(awkward, tmp_path):
     spark = awkward.spark
     fixes = read_table(spark, awkward.folder, "point_fixes")
-    store = corrections.PointStore(spark, str(tmp_path))
-    store.load_once(set_points(spark, awkward.folder, "point_id"))
+    stored = corrections.PointStore(spark, str(tmp_path))
+    points = set_points(spark, awkward.folder, "point_id")
+    stored.merge(points, fixes.limit(0))
     with stop_before_write("points"), pytest.raises(Stopped):
-        store.merge(fixes)
-    assert store.read().filter("origin <> 'original'").count() == 0
+        stored.merge(points, fixes)
+    assert stored.read().filter("origin <> 'original'").count() == 0
     for remainder in (1, 0, 1):
-        store.merge(fixes.filter(F.col("fix_id") % 2 == remainder))
+        stored.merge(points, fixes.filter(F.col("fix_id") % 2 == remainder))
     at_once = awkward.frame(corrections.merge_point_fixes)
-    assert set(store.read().collect()) == set(at_once.collect())
-    assert sorted(store.quarantine.read().toPandas().fix_id) == [6, 7]
+    assert set(stored.read().collect()) == set(at_once.collect())
+    assert sorted(stored.quarantine.read().toPandas().fix_id) == [6, 7]
 
 
 def test_only_touched_sets_are_scored_again(awkward, tmp_path):
     awkward.assert_matches_sql(corrections.refresh_best_after_fixes, out_dir=str(tmp_path))
     assert set(awkward.sql(f"FROM '{tmp_path}/scores/*1-part-*/*.parquet'").set_id) == {1, 3, 13}
     awkward.assert_matches_sql(corrections.refresh_best_after_fixes, out_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("scores/*"))) == 2
+
+
+EARLY_ROWS = {
+    "sample_points": "point_id % 2 = 0 AND set_id <> 3",
+    "candidate_lines": "model_id % 3 = 0",
+    "point_fixes": "fix_id % 4 <> 0",
+    "csv_lines": "hash(csv_path, file_no) % 2 = 0",
+}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        corrections.merge_point_fixes,
+        corrections.refresh_best_after_fixes,
+        fitting.stream_fit_arriving_files,
+        point_files.csv_points_ingest,
+        point_files.csv_points_export,
+    ],
+)
+def test_a_second_run_takes_in_what_has_arrived_since(awkward, tmp_path, job):
+    for table, is_early in EARLY_ROWS.items():
+        rows = awkward.database.sql(f"FROM {table} WHERE {is_early}")
+        rows.to_parquet(f"{tmp_path}/{table}.parquet")
+    early = job(awkward.spark, str(tmp_path), f"{tmp_path}/out").collect()
+    with session_settings(awkward.spark, {BATCH_BYTES_KEY: "4000"}):
+        rerun = awkward.frame(job, out_dir=f"{tmp_path}/out")
+    assert_same_rows(rerun.toArrow(), awkward.frame(job).toArrow())
+    assert set(early) != set(rerun.collect())
+
+
+def test_a_scope_frees_its_own_copies_only(spark):
+    def copies() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("stored-*"))
+
+    shared_folder(spark)
+    outside = store(spark.range(3))
+    before = copies()
+    with scratch_scope(spark):
+        assert store(spark.range(5)).count() == 5 and len(copies() - before) == 1
+    assert copies() == before and outside.count() == 3

@@ -62,7 +62,8 @@ def test_points_before_outliers(tables):
 def test_names_give_the_true_line_back(awkward):
     named = awkward.run(sample_data.lines_in_sample_names)
     made = awkward.run(sample_data.generate_line_points).groupby(["spec_id", "a", "b"]).size()
-    assert named.set_index(["spec_id", "a", "b"]).n_points.to_dict() == made[made > 1].to_dict()
+    assert named.set_index(["spec_id", "a", "b"]).n_points.to_dict() == made.to_dict()
+    assert made.min() == 1
 
 
 def test_the_fit_recovers_the_generated_line(tables, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from steadyfit.plans import point_files
-from steadyfit.settings import BATCH_BYTES_KEY, COPY_HORIZON_KEY
+from steadyfit.settings import BATCH_BYTES_KEY
 from steadyfit.streaming import fitting, monitoring
 from tests.awkward_tables import at, write_table
 from tests.brute_force import assert_good_line, groups_with_a_line
@@ -64,13 +64,19 @@ def test_an_outlier_that_comes_out_of_order_joins_two_bursts(spark, tmp_path):
     assert sizes == [[3, 3], [7], [9]]
 
 
-@pytest.mark.parametrize(("horizon", "ids"), [("1 day", [1, 2, 9]), ("0 seconds", [1, 2, 9, 9])])
-def test_a_horizon_forgets_old_ids_but_drops_no_late_point(spark, tmp_path, horizon, ids):
-    with session_settings(spark, {COPY_HORIZON_KEY: horizon}):
-        for delivery, minutes in enumerate([[9, 9], [2], [9, 1]]):
-            deliver_outliers(tmp_path, delivery, minutes)
-            alerts = monitoring.stream_outlier_alerts(spark, str(tmp_path), f"{tmp_path}/out")
-    assert sorted(alert.point_id for alert in alerts.collect()) == ids
+def test_a_late_copy_counts_once_and_a_batch_reads_only_its_days(spark, tmp_path):
+    def run(delivery: int, minutes: list[int]) -> list[int]:
+        deliver_outliers(tmp_path, delivery, minutes)
+        alerts = monitoring.stream_outlier_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+        return sorted(alert.point_id for alert in alerts.collect())
+
+    for delivery, minutes in enumerate([[9, 9], [2000], [4000]]):
+        run(delivery, minutes)
+    _, *later_days = sorted((tmp_path / "out/seen").glob("day=*"))
+    for day in later_days:
+        (day / "part-broken.parquet").write_text("made-up damage, which only a read would notice")
+    assert len(later_days) == 2 and run(3, [9, 1]) == [1, 9, 2000, 4000]
+    assert not (tmp_path / "out/progress/state").exists()
 
 
 def test_late_and_untimed_points_are_set_aside(awkward, tmp_path):
