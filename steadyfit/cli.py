@@ -6,15 +6,24 @@ import time
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from steadyfit import api
 from steadyfit.catalog import all_jobs
-from steadyfit.operators.line_fit import fit_with_segment
+from steadyfit.operators.consensus import first_best_draw
+from steadyfit.operators.draws import Search
+from steadyfit.operators.line_fit import FitRules, fit_with_segment, with_segment
 from steadyfit.operators.synthetic import SPEC_DEFAULTS
 from steadyfit.session import build_session
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
 from steadyfit.sources.commits import publish
+from steadyfit.sources.workspace import scratch_scope
+
+_VARIANTS = {
+    "zipped": "pairs from two shuffled samples",
+    "accumulate": "the same, but a line drawn m times is charged m times",
+    "replacement": "pairs drawn with replacement, which suits few points",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,6 +46,12 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--iterations", type=int, default=ITERATIONS, help="pairs to draw")
     fit.add_argument("--cutoff", type=float, default=CUTOFF, help="cap on one point's loss")
     fit.add_argument("--seed", type=int, default=SEED)
+    fit.add_argument(
+        "--variant",
+        choices=_VARIANTS,
+        default="zipped",
+        help="; ".join(f"{name}: {meaning}" for name, meaning in _VARIANTS.items()),
+    )
     fit.add_argument("--show-pairs", action="store_true", help="print the first pairs drawn")
     fit.add_argument("--plot", type=Path, metavar="FILE", help="save a chart of the fit as SVG")
     fit.set_defaults(command=_fit)
@@ -68,18 +83,21 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 def _fit(args: argparse.Namespace) -> int:
     check_fit_settings(args.iterations, args.cutoff)
+    if args.show_pairs and args.variant == "replacement":
+        raise ValueError("--show-pairs shows zipped pairs, which that variant does not draw")
     spark = _session(args)
     started = time.perf_counter()
-    with api.loaded_points(spark, args.input) as points:
+    with scratch_scope(spark), api.loaded_points(spark, args.input) as points:
         if args.show_pairs:
             for pair in api.preview_pairs(points, args.iterations, args.seed):
                 print(f"pair {pair.slot}: ({pair.x1}, {pair.y1}) and ({pair.x2}, {pair.y2})")
-        fit = fit_with_segment(points, args.iterations, args.cutoff, args.seed).first()
+        fit = _fit_variant(points, args).first()
         if fit is None:
             print("no usable points")
             return 1
         print(f"points:  {fit.n_rows}, of which {fit.n_usable} usable")
-        print(f"tried:   {fit.n_drawn} lines, of which {fit.n_distinct} different")
+        if "n_drawn" in fit:
+            print(f"tried:   {fit.n_drawn} lines, of which {fit.n_distinct} different")
         print(f"line:    y = {fit.a} * x + {fit.b}")
         print(f"score:   {fit.total_score}")
         print(f"segment: ({fit.x_min}, {fit.y_at_min}) to ({fit.x_max}, {fit.y_at_max})")
@@ -89,6 +107,15 @@ def _fit(args: argparse.Namespace) -> int:
     return 0
 
 
+def _fit_variant(points: DataFrame, args: argparse.Namespace) -> DataFrame:
+    options = args.iterations, args.cutoff, args.seed
+    if args.variant == "replacement":
+        fit = first_best_draw(points, keys=(), search=Search(*options))
+        return with_segment(fit, points, keys=())
+    rules = FitRules(charge_repeats=args.variant == "accumulate")
+    return fit_with_segment(points, *options, rules=rules)
+
+
 def _generate(args: argparse.Namespace) -> int:
     order = args.samples, args.outliers, args.intercept, args.out_dir, args.seed
     _, line = api.generate_samples(_session(args), *order)
@@ -106,10 +133,12 @@ def _run(args: argparse.Namespace) -> int:
     check_fit_settings(options.get("iterations", ITERATIONS), options.get("cutoff", CUTOFF))
     if "out_dir" in accepted:
         options["out_dir"] = args.out_dir
-    result = job(_session(args), args.data_dir, **options)
-    if args.out_dir:
-        result = publish(result, f"{args.out_dir}/result")
-    result.show(truncate=False)
+    spark = _session(args)
+    with scratch_scope(spark):
+        result = job(spark, args.data_dir, **options)
+        if args.out_dir:
+            result = publish(result, f"{args.out_dir}/result")
+        result.show(truncate=False)
     return 0
 
 

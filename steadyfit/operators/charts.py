@@ -13,7 +13,9 @@ _EXTENT = {"x_min": "min(x)", "x_max": "max(x)", "y_min": "min(y)", "y_max": "ma
 
 # The inner picture is measured in cells, with y upward, and clips the line to the points' extent.
 _CHART = """<svg xmlns="http://www.w3.org/2000/svg" width="1000" height="560" font-size="14">
-<rect x="90" y="40" width="890" height="480" fill="white" stroke="gray"/>
+<pattern id="grid" x="90" y="40" width="89" height="48" patternUnits="userSpaceOnUse">
+<path d="M0 0H89V48H0Z" fill="white" stroke="gainsboro"/></pattern>
+<rect x="90" y="40" width="890" height="480" fill="url(#grid)" stroke="gray"/>
 <svg x="90" y="40" width="890" height="480" viewBox="0 -%1$d %1$d %1$d" preserveAspectRatio="none">
 <g transform="scale(1 -1)" fill="steelblue">%2$s
 <line x2="%1$d" y1="%3$s" y2="%4$s"
