@@ -18,16 +18,17 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or fit no language better than all others.
+    """Drop the documents that are null, have no letter, or are not clearly in a known language.
 
-    The languages are learned from the documents' own `lang`. Where that teaches none, no text can
-    be judged, and all that have a letter stay.
+    The best language must be likelier than all others together, and must code the text in fewer
+    bits than its raw bytes. Languages are learned from the documents' own `lang`. Where that
+    teaches none, no text can be judged, and all that have a letter stay.
     """
     models = jobs.language_models(docs)
     if not models.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), models)
-    return judged.filter(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
+    return judged.filter(f"score >= {LEAST_LANGUAGE_SCORE} AND bits_per_byte < 8").select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
