@@ -14,6 +14,7 @@ PLANTED = {
     "first quote": f"{prose(150, 101)}.\n{PASSAGE}",
     "second quote": f"{PASSAGE}\n{prose(150, 102)}",
     "no letter": "12 + 30 = 42",
+    "unknown language": "это совсем другой язык",
 }
 IDS = {name: number for number, name in enumerate(PLANTED, len(CLEAN))}
 
@@ -34,6 +35,7 @@ def test_each_stage_does_its_work_and_leaves_clean_documents_alone(spark):
     identified, different, shortened, _ = ({r["doc_id"]: r for r in rows} for rows in outputs[:4])
 
     assert IDS["no letter"] not in identified and None not in [r["text"] for r in outputs[0]]
+    assert IDS["unknown language"] not in identified
     assert set(identified) - set(different) == {IDS["exact copy"], IDS["near copy"]}
     assert len(different) == len(outputs[1])
     assert shortened[IDS["first quote"]]["text"] == f"{prose(150, 101)}.\n"
