@@ -10,11 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from steadyfit import settings
+from steadyfit.functions.naming import named
 from steadyfit.llm.kernels.arrays import groups_in, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BYTES_PER_TASK = 64 << 20
+_SIEVE_WORD_BITS = 19
 
 Columns = Mapping[str, Any]
 
@@ -47,11 +49,32 @@ def with_found(
 
     `keys` gives a row's value for each key column of the table. Null keys match each other.
     """
-    holder = _unused_name(rows, "found")
-    found = F.col(holder)
-    matches = [value.eqNullSafe(found[name]) for name, value in keys.items()]
-    joined = rows.join(table.select(F.struct("*").alias(holder)), matches, "left")
-    return with_fields(joined, result(found)).drop(holder)
+    holder, own = _unused_name(rows, "found"), _unused_name(rows, "keys")
+    # The keys are made before the join, so a text that serves only them is not shuffled.
+    keyed = rows.withColumn(own, F.struct(*named(keys)))
+    matches = [F.col(own)[name].eqNullSafe(F.col(holder)[name]) for name in keys]
+    joined = keyed.join(table.select(F.struct("*").alias(holder)), matches, "left")
+    return with_fields(joined, result(F.col(holder))).drop(holder, own)
+
+
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the only column of `wanted`, and those whose key is surely not.
+
+    So only the first need be shuffled for a join. The test is a broadcast bitmap of fixed size: the
+    more keys are wanted, the more other rows pass it too.
+    """
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+        return F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS), bit
+
+    word, bit = word_and_bit(wanted[0])
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word, bit = word_and_bit(key)
+    is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    maybe, never = (rows.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
+    return maybe, never
 
 
 def per_text(

@@ -10,23 +10,21 @@ from steadyfit.llm.kernels.words import find_words, hash_shingles, hash_words, s
 
 SUMMARY = "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
 LINKS = "a BIGINT, b BIGINT"
+HOLDERS = "block BIGINT, entries ARRAY<BIGINT>"
+OWN_COUNTS = "doc_id BIGINT, n_own BIGINT"
 
 _ROUND_SHIFT = 52
 _EMPTY = np.iinfo(np.uint64).max
 _MATRIX_CELLS = 1 << 22
+_HOLDERS_LISTED = 4
 
 MOST_BINS = 1 << (63 - _ROUND_SHIFT)
 
 
 def summarise(texts: pa.Array, shingle_words: int, n_bands: int, band_rows: int) -> dict:
     """Each text's set of shingles as its size, a 128-bit digest and the keys of its bands."""
-    words = find_words(pc.ascii_lower(texts))
-    hashes, counts = hash_shingles(hash_words(words), words.counts, shingle_words)
-    sets = [pd.unique(part) for part in np.split(hashes, offsets_of(counts)[1:-1])]
-    sizes = np.array([len(members) for members in sets])
-    members = np.concatenate(sets)
-
-    digests = np.zeros((len(sets), 2), np.uint64)
+    members, sizes = _hashed_sets(texts, shingle_words)
+    digests = np.zeros((len(sizes), 2), np.uint64)
     halves = np.column_stack([members, mix(members)])
     digests[sizes > 0] = np.add.reduceat(halves, offsets_of(sizes)[:-1][sizes > 0])
     sketches = fill_sketches(members, sizes, n_bands * band_rows)
@@ -34,7 +32,7 @@ def summarise(texts: pa.Array, shingle_words: int, n_bands: int, band_rows: int)
     return {
         "n_shingles": sizes,
         "digest": [digest.tobytes() for digest in digests],
-        "bands": pa.ListArray.from_arrays(n_bands * np.arange(len(sets) + 1), bands),
+        "bands": pa.ListArray.from_arrays(n_bands * np.arange(len(sizes) + 1), bands),
     }
 
 
@@ -78,6 +76,45 @@ def link_tile(tile: pa.RecordBatch, shingle_words: int, percent: int) -> dict:
     return {"a": ids[lowest != ids], "b": lowest[lowest != ids]}
 
 
+def list_holders(docs: pa.RecordBatch, shingle_words: int, n_blocks: int) -> dict:
+    """Entries of shingle, label and id, packed into blocks by shingle.
+
+    A common shingle lists only a few of its holders, the lowest and highest label among them. That
+    still shows whether labels share it, and can only make a count of own shingles too low.
+    """
+    members, sizes = _hashed_sets(docs["text"], shingle_words)
+    labels, ids = (np.repeat(docs[name].to_numpy(), sizes) for name in ("label", "doc_id"))
+    entries, n_holders = _by_shingle(np.column_stack([members.view(np.int64), labels, ids]))
+    place = ranges(1, n_holders)
+    entries = entries[(place < _HOLDERS_LISTED) | (place == np.repeat(n_holders, n_holders))]
+    entries = entries[np.argsort(entries[:, 0] % n_blocks)]
+    starts = run_starts(entries[:, 0] % n_blocks)
+    packed = pa.ListArray.from_arrays(3 * np.append(starts, len(entries)), entries.ravel())
+    return {"block": entries[starts, 0] % n_blocks, "entries": packed}
+
+
+def count_own(block: pa.RecordBatch) -> dict:
+    """For each document in a block of `list_holders`, its shingles that no other label has."""
+    entries, n_holders = _by_shingle(block["entries"].flatten().to_numpy().reshape(-1, 3))
+    bounds = offsets_of(n_holders)
+    is_own = np.repeat(entries[bounds[:-1], 1] == entries[bounds[1:] - 1, 1], n_holders)
+    return dict(zip(("doc_id", "n_own"), np.unique(entries[is_own, 2], return_counts=True)))
+
+
+def _by_shingle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries sorted by shingle and label, and how many each shingle has."""
+    entries = entries[np.lexsort([entries[:, 1], entries[:, 0]])]
+    return entries, np.diff(run_starts(entries[:, 0]), append=len(entries))
+
+
+def _hashed_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's different shingles, end to end, and their numbers."""
+    words = find_words(pc.ascii_lower(texts))
+    hashes, counts = hash_shingles(hash_words(words), words.counts, shingle_words)
+    sets = [pd.unique(part) for part in np.split(hashes, offsets_of(counts)[1:-1])]
+    return np.concatenate(sets), np.array([len(members) for members in sets])
+
+
 def _number_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The different pairs of text and shingle, by shingle. Equal numbers mean equal words."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))

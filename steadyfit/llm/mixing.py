@@ -24,9 +24,11 @@ from steadyfit.functions.naming import named
 from steadyfit.llm.frames import WORD, or_empty, per_block, with_found
 from steadyfit.llm.kernels import cube
 from steadyfit.operators.groups import WHOLE_TABLE, as_one_group, by_size, unite
+from steadyfit.operators.lookup import Lookup, lookup_join
 from steadyfit.operators.ordered import with_position
 from steadyfit.sources.workspace import materialize_and_measure, store, store_only_result
 
+_SOURCE = ["source"]
 _UNIT = ["source", "doc_id", "content"]
 
 
@@ -64,7 +66,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     `doc_id` and `text` all count, and all get the same number of copies. The id may be null.
     """
     keys = {
-        "source": F.col("source").cast("string"),
+        "source": _source_key(F.col("source")),
         "doc_id": F.col("doc_id").cast("bigint"),
         "content": F.xxhash64("text"),
     }
@@ -84,7 +86,7 @@ def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
     units = store(sized.groupBy(*_UNIT, "size").agg(F.count("*").alias("n_rows")))
     sizes = units.groupBy("source").agg(F.expr("sum(size * n_rows) AS source_size"))
     targets = _targets(store(sizes), mixture)
-    rated = _by_source(units, targets).withColumn("chance", F.expr("rate - floor(rate)"))
+    rated = lookup_join(units, targets, _SOURCE).selectExpr("*", "rate - floor(rate) AS chance")
     return _settle(rated, units, mixture).selectExpr(
         *_UNIT, "size", "source_size", "target", "int(floor(rate) + chance) AS copies"
     )
@@ -118,11 +120,10 @@ def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _weighted(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        names = F.array(*(F.struct(F.lit(name).cast("string").alias("source")) for name in weights))
-        position = F.array_position(names, F.struct("source"))
+        names = F.array(*(_source_key(F.lit(name)) for name in weights))
+        position = F.array_position(names, F.col("source"))
         return sources.withColumn("weight", _numbers([0, *weights.values()])[position])
-    ordered = as_one_group(sources.withColumn("is_null", F.isnull("source")))
-    ranked = by_size(ordered, WHOLE_TABLE, partial(with_position, order=["is_null", "source"]))
+    ranked = by_size(as_one_group(sources), WHOLE_TABLE, partial(with_position, order=_SOURCE))
     weight = _numbers(weights)[F.col("position") % len(weights)]
     return ranked.select(*sources.columns, weight.alias("weight"))
 
@@ -135,18 +136,16 @@ def _settle(units: DataFrame, counted: DataFrame, mixture: Mixture) -> DataFrame
     """The units with every `chance` made 0 or 1. `counted` has as many rows for each source."""
     settled = []
     for stage in count():
-        layout, totals = materialize_and_measure(
-            counted.groupBy("source").count(), store, n_units="coalesce(sum(count), 0)"
-        )
+        layout = Lookup(counted.groupBy(_SOURCE).count(), _SOURCE, n="coalesce(sum(count), 0)")
         n_blocks = F.ceil(F.col("count") / mixture.block_units)
         salt = [F.lit(mixture.seed), F.lit(stage)]
         block = F.xxhash64(*salt, "source", F.pmod(F.xxhash64(*salt, *_UNIT), n_blocks))
-        dealt = _by_source(units, layout).withColumns({"block": block, "lands": n_blocks == 1})
+        dealt = layout.join(units).withColumns({"block": block, "lands": n_blocks == 1})
         balanced = per_block(
             dealt,
             partial(_balance, columns=units.columns),
             ", ".join(f"{name} {kind}" for name, kind in units.dtypes),
-            settings.task_count(units.sparkSession, totals["n_units"]),
+            settings.task_count(units.sparkSession, layout.measured["n"]),
         )
         is_open = "chance > 0 AND chance < 1"
         balanced, totals = materialize_and_measure(balanced, store, n_open=f"count_if({is_open})")
@@ -167,6 +166,6 @@ def _balance(block: pa.RecordBatch, columns: list[str]) -> dict:
     return {name: block[name] for name in columns} | {"chance": chances}
 
 
-def _by_source(units: DataFrame, per_source: DataFrame) -> DataFrame:
-    same_source = {"source": F.col("source")}
-    return with_found(units, per_source, same_source, lambda found: found.dropFields("source"))
+def _source_key(name: Column) -> Column:
+    """A key that is never null, and that sorts the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), name.cast("string")), F.lit("1"))

@@ -7,8 +7,11 @@
 4. The connected components of those links are the groups.
 
 A circle that is too large for one tile is first dealt into blocks twice over, which connects a
-crowd of near copies at linear cost. Its members outside the largest component found are then
-compared with the whole circle, block by block. So no bucket is capped and no link is passed over.
+crowd of near copies at linear cost. Next, a count rules out the members with too many shingles that
+no other component has, such as pages on one template. Those that remain outside the circle's
+largest component meet all the rest, block by block. So no bucket is capped and no link is lost.
+
+Aggregates are stored before they are joined back, which lets Spark split a hot key in that join.
 """
 
 import math
@@ -19,11 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit.llm.components import connected_components, relabel
-from steadyfit.llm.frames import or_empty, per_block, per_text, tasks_for, with_fields
+from steadyfit.llm.frames import (
+    or_empty,
+    per_block,
+    per_slice,
+    per_text,
+    sieve,
+    tasks_for,
+    with_fields,
+)
 from steadyfit.llm.kernels import sketches
 from steadyfit.sources.workspace import materialize_and_measure, store, store_only_result
 
 _SHINGLES_PER_PLACE = 2048
+_SHINGLES_PER_BLOCK = 1 << 19
 _BYTES_PER_SHINGLE = 8
 
 
@@ -71,9 +83,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
-    surplus = near_duplicate_groups(docs, similarity).filter("NOT kept").select("doc_id")
-    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    groups = near_duplicate_groups(docs, similarity)
+    surplus = groups.filter("NOT kept").select("doc_id")
+    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    in_doubt, alone = sieve(docs, F.col("doc_id").cast("bigint"), surplus.union(repeated))
+    kept = in_doubt.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(kept)
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
@@ -91,7 +106,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFra
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("doc_id"),
-            F.ceil(F.first("n_shingles") / _SHINGLES_PER_PLACE).alias("places"),
+            F.first("n_shingles").alias("n_shingles"),
             F.first("bands").alias("bands"),
         )
     )
@@ -107,22 +122,24 @@ def _groups(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFra
 
 
 def _circles(sets: DataFrame) -> DataFrame:
-    """`circle`, `doc_id` and `places` in a block of each document that shares a bucket."""
-    entries = sets.select("doc_id", "places", F.explode("bands").alias("bucket"))
-    buckets = (
+    """The documents that share a bucket, by `circle`, with the `places` they take in a block."""
+    entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = store(
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("circle"), F.count("*").alias("n"))
         .filter("n > 1")
     )
-    return entries.join(buckets, "bucket").select("circle", "doc_id", "places").distinct()
+    members = entries.join(buckets, "bucket").select("circle", "doc_id", "n_shingles").distinct()
+    return members.withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
 
 
 def _components(
     docs: DataFrame, circles: DataFrame, similarity: Similarity, block_docs: int
 ) -> DataFrame:
     """The components of all links within circles."""
-    candidates = docs.join(circles.select("doc_id").distinct(), "doc_id")
-    texts = store(candidates.distinct())
+    candidates = circles.select("doc_id")
+    likely, _ = sieve(docs, F.col("doc_id"), candidates)
+    texts = store(likely.join(candidates, "doc_id", "left_semi").distinct())
     compare = partial(
         sketches.link_tile, shingle_words=similarity.shingle_words, percent=similarity.percent
     )
@@ -139,11 +156,10 @@ def _components(
     if totals["n_deals"] != 2:
         return labels
 
-    members = seats.filter("deal = 1").selectExpr("circle", "doc_id", "places", "doc_id AS label")
+    members = seats.filter("deal = 1").selectExpr(*circles.columns, "doc_id AS label")
+    members = _able_to_link(store(relabel(members, "label", labels)), texts, similarity)
     seats, totals = materialize_and_measure(
-        _remaining_seats(store(relabel(members, "label", labels)), block_docs),
-        store,
-        n_places="sum(places)",
+        _remaining_seats(members, block_docs), store, n_places="sum(places)"
     )
     if not totals["n_places"]:
         return labels
@@ -154,11 +170,38 @@ def _components(
 def _first_seats(circles: DataFrame, block_docs: int) -> DataFrame:
     """Each member's `block`: the circle's only one, or one in each of two independent deals."""
     sizes = circles.groupBy("circle").agg(F.ceil(F.sum("places") / block_docs).alias("n_blocks"))
-    dealt = circles.join(sizes, "circle").selectExpr(
+    dealt = circles.join(store(sizes), "circle").selectExpr(
         "*", "explode(sequence(0, int(n_blocks > 1))) AS deal"
     )
     block = "xxhash64(circle, deal, pmod(xxhash64(circle, deal, doc_id), n_blocks))"
-    return dealt.selectExpr("circle", "doc_id", "places", "deal", f"{block} AS block", "0 AS side")
+    return dealt.selectExpr(*circles.columns, "deal", f"{block} AS block", "0 AS side")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with other labels to be linked with one of them.
+
+    A link needs so many, measured against the member's own size and against its circle's least.
+    """
+    docs, totals = materialize_and_measure(
+        members.select("doc_id", "label", "n_shingles").distinct(), store, n="sum(n_shingles)"
+    )
+    n_blocks = totals["n"] // _SHINGLES_PER_BLOCK + 1
+    deal = partial(sketches.list_holders, shingle_words=similarity.shingle_words, n_blocks=n_blocks)
+    holders = per_slice(texts.join(docs, "doc_id"), "text", deal, sketches.HOLDERS, 4 << 20)
+    n_tasks = tasks_for(members.sparkSession, totals["n"] * _BYTES_PER_SHINGLE)
+    own = per_block(holders, sketches.count_own, sketches.OWN_COUNTS, n_tasks)
+    # The counts say nothing about an id that has several texts.
+    single = texts.groupBy("doc_id").count().filter("count = 1")
+    own = own.groupBy("doc_id").agg(F.sum("n_own").alias("n_own")).join(single, "doc_id", "right")
+    percent = similarity.percent
+    likely = store(
+        members.join(own, "doc_id", "left")
+        .withColumn("n_shared", F.expr("if(count = 1, n_shingles - coalesce(n_own, 0), NULL)"))
+        .filter(f"n_shared IS NULL OR 100 * n_shared >= {percent} * n_shingles")
+    )
+    least = likely.groupBy("circle").agg(F.expr("min(nvl2(n_shared, n_shingles, 0)) AS least"))
+    may_link = f"n_shared IS NULL OR {100 + percent} * n_shared >= {percent} * (n_shingles + least)"
+    return store(likely.join(store(least), "circle").filter(may_link).select(members.columns))
 
 
 def _remaining_seats(members: DataFrame, block_docs: int) -> DataFrame:
@@ -178,7 +221,7 @@ def _remaining_seats(members: DataFrame, block_docs: int) -> DataFrame:
     )
     met = "sequence(0, n_stray + if(label = commonest, 0, n_rest) - 1)"
     return (
-        members.join(layouts.filter("n_stray > 0"), "circle")
+        members.join(store(layouts.filter("n_stray > 0")), "circle")
         .selectExpr("circle", "doc_id", "places", f"{own} AS own", f"explode({met}) AS met")
         .selectExpr(
             "doc_id",

@@ -74,7 +74,10 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     text = or_empty("text")
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = let(words, lambda words: let(lines, lambda lines: _measure(text, words, lines)))
+    # Most characters are plain, so the classes of the others are tested on a much shorter string.
+    unplain = F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "")
+    parts = F.struct(*named({"words": words, "lines": lines, "unplain": unplain}))
+    measured = let(parts, lambda part: _measure(text, part.words, part.lines, part.unplain))
     bits = " | ".join(f"if({fails}, {BITS[name]}L, 0L)" for name, fails in RULES.items())
     return with_fields(docs, measured).withColumn("failed_rules", F.expr(bits))
 
@@ -111,9 +114,9 @@ def ablate(
     return by_case.groupBy("policy", "rule").agg(*named(totals))
 
 
-def _measure(text: Column, words: Column, lines: Column) -> Column:
+def _measure(text: Column, words: Column, lines: Column, unplain: Column) -> Column:
     def characters_of(kind: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{kind}]+", ""))
+        return F.length(F.regexp_replace(unplain, f"[^{kind}]+", ""))
 
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
@@ -122,14 +125,15 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
         trimmed = F.rtrim(line, F.lit(" \t\r"))
         return trimmed.endswith("...") | trimmed.endswith("…")
 
+    word_chars = F.length(F.array_join(words, ""))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": word_chars,
         "n_symbols": characters_of("#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
-        "n_letters": characters_of(r"\p{L}\p{M}"),
+        "n_letters": word_chars - F.length(unplain) + characters_of(r"\p{L}\p{M}"),
         "n_capitals": characters_of(r"\p{Lu}"),
         "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
         "n_ellipsis_lines": F.size(F.filter(lines, ends_in_ellipsis)),
@@ -141,11 +145,17 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the runs of five words, so that equal ones are neighbours, and count their words."""
+    """Sort the runs of five words, so that equal ones are neighbours, and count their words.
 
-    def run_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WORDS)))
-        return F.struct(F.hash(phrase).alias("hash"), phrase.alias("phrase"), start.alias("start"))
+    A text whose runs all differ in their hashes has no equal ones, and is spared the sorting.
+    """
+
+    def words_from(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(REPEAT_WORDS)]
+
+    def run_at(hashed: Column, start: Column) -> Column:
+        phrase = F.concat_ws(" ", *words_from(start))
+        return F.struct(*named({"hash": hashed, "phrase": phrase, "start": start}))
 
     def repeated_starts(runs: Column) -> Column:
         def has_twin(run: Column, i: Column) -> Column:
@@ -160,6 +170,10 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
 
-    runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS), run_at))
-    n_covered = let(let(runs, repeated_starts), covered)
-    return F.when(F.size(words) > REPEAT_WORDS, n_covered).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        n_covered = let(let(F.sort_array(F.transform(hashes, run_at)), repeated_starts), covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), n_covered).otherwise(0)
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*words_from(start)))
+    return F.when(F.size(words) > REPEAT_WORDS, let(hashes, counted)).otherwise(0)

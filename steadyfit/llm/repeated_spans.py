@@ -12,19 +12,31 @@ An anchor that occurs very often is split over several blocks. Their shards pass
 of each different window, and the same steps run on those, until no anchor is split.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from steadyfit.llm.frames import let, or_empty, per_block, per_slice, tasks_for, with_found
+from steadyfit.functions.naming import named
+from steadyfit.llm.frames import (
+    let,
+    or_empty,
+    per_block,
+    per_slice,
+    sieve,
+    tasks_for,
+    with_fields,
+    with_found,
+)
 from steadyfit.llm.kernels import windows
 from steadyfit.operators.groups import unite
 from steadyfit.sources.workspace import materialize_and_measure, store, store_only_result
 
 WINDOW = 200
 
+_PIECE_WINDOWS = 1 << 17
 _PLACE_BYTES = 4096
 _SHARD_BYTES = 2 << 20
 
@@ -58,18 +70,26 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_copies: int = 25
     return _with_spans(docs, window, block_copies, shortened)
 
 
-def _with_spans(docs: DataFrame, window: int, block_copies: int, result) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, window: int, block_copies: int, result: Callable[[Column], Column]
+) -> DataFrame:
+    """The documents with the fields that `result` makes of their spans."""
     if window < 1 or block_copies < 4:
         raise ValueError("window must be at least 1, and block_copies at least 4")
     keys = {"doc_id": F.col("doc_id").cast("bigint"), "content": F.xxhash64(or_empty("text"))}
-    pieces = docs.select(
-        *(value.alias(name) for name, value in keys.items()),
-        F.lit(0).cast("bigint").alias("first"),
-        or_empty("text").cast("binary").alias("data"),
+    # A long text is cut into pieces that overlap, such that each window lies in exactly one.
+    firsts = f"sequence(0L, greatest(length(data) - {window}, 0), {_PIECE_WINDOWS})"
+    piece = f"substring(data, int(first) + 1, {_PIECE_WINDOWS + window - 1})"
+    pieces = (
+        docs.select(*named(keys), or_empty("text").cast("binary").alias("data"))
+        .selectExpr("*", f"explode({firsts}) AS first")
+        .selectExpr(*keys, "first", f"{piece} AS data")
     )
     spans = store_only_result(docs.sparkSession, lambda: _spans(pieces, window, block_copies))
     none = F.array().cast(spans.schema["spans"].dataType)
-    return with_found(docs, spans, keys, lambda found: result(F.coalesce(found["spans"], none)))
+    likely, untouched = sieve(docs, keys["content"], spans.select("content"))
+    likely = with_found(likely, spans, keys, lambda found: result(F.coalesce(found["spans"], none)))
+    return likely.union(with_fields(untouched, result(none)))
 
 
 def _spans(pieces: DataFrame, window: int, block_copies: int) -> DataFrame:
@@ -112,7 +132,8 @@ def _search(
         n_bytes="sum(stop - first)",
     )
     runs = runs.withColumn("place", F.expr(f"xxhash64(piece, first div {_PLACE_BYTES}, {seed})"))
-    shared = (
+    # Stored, so that Spark can split a hot anchor when it is joined back.
+    shared = store(
         runs.groupBy("anchor")
         .agg(F.sum("sightings").alias("n"), F.min("place").alias("home"))
         .filter("n > 1")
@@ -121,13 +142,14 @@ def _search(
     n_parts = F.expr(f"shiftleft(1L, int(greatest(ceil(log2(n / {block_copies})), 0)))")
     block = F.xxhash64("home", n_parts, F.pmod("place", n_parts))
     routed = F.struct("first", "stop", block.alias("block"), (n_parts > 1).alias("is_split"))
-    routes = (
+    routes = store(
         runs.join(shared, "anchor")
         .groupBy("piece")
         .agg(F.sort_array(F.collect_set(routed)).alias("runs"))
     )
+    likely, _ = sieve(pieces, F.col("piece"), routes.select("piece"))
     regions = per_slice(
-        pieces.join(routes, "piece"),
+        likely.join(routes, "piece"),
         "data",
         partial(windows.cut_regions, window=window),
         windows.REGIONS,

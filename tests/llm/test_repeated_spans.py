@@ -47,7 +47,7 @@ def test_passages_copies_and_odd_texts(spark):
         *(f"{prose(40, seed)} {passage} {prose(30, -seed - 99)}" for seed in range(10, 15)),
         *(original, original, edited(original, 9, 3)),
         f"{prose(50, 4)} between {prose(50, 4)}",
-        prose(20_000, 5),
+        *(prose(45_000, 5), prose(45_000, 5)[130_000:132_000]),
     ]
     assert_matches_brute_force(spark, texts, 200)
 
