@@ -47,6 +47,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def run_sizes(*columns: np.ndarray) -> np.ndarray:
+    """The lengths of the runs that begin at `run_starts`."""
+    return np.diff(run_starts(*columns), append=len(columns[0]))
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit word at each position and at the end, with zeros beyond it."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

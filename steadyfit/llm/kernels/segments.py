@@ -6,46 +6,43 @@ bounds the inner product from above by the sum of `n * (mean * mean' + deviation
 Finer segments cost more and bound more tightly.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-from steadyfit.llm.kernels.arrays import owners_of, ranges, run_starts
+from steadyfit.llm.kernels.arrays import owners_of, ranges, run_sizes, run_starts
 
 HITS = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 _LONG = np.iinfo(np.int64)
 # Far more than rounding can cost, as a share of the product of the two lengths.
 _SLACK = 1e-9
+_QUERIES_AT_ONCE = 256
+_LARGEST_WAVE = 2048
 _COMPONENTS_AT_ONCE = 1 << 20
 
 
+class _Rows(NamedTuple):
+    """A tile's vectors with their ids, lengths and `segment_statistics`."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    levels: list[np.ndarray]
+
+
 def search_tile(tile: pa.RecordBatch, k: int) -> dict:
     """Each query's best `k` candidates, leaving out those with its own id."""
     is_query, ids = np.array(tile["is_query"]), tile["vec_id"].to_numpy()
     vectors = _as_matrix(tile["vector"])
-    levels = segment_statistics(vectors)
-    lengths = np.linalg.norm(vectors.astype(float), axis=1)
-    queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-
-    hits = np.zeros((3, 0), np.int64)
-    to_beat = np.full(len(tile), -np.inf)
-    # The candidates come in waves of doubling size, and each wave raises the scores to beat.
-    for wave in np.split(candidates, k << np.arange(len(candidates).bit_length())):
-        is_open = ids[queries, None] != ids[wave]
-        bar = to_beat[queries, None] - _SLACK * lengths[queries, None] * lengths[wave]
-        rows, columns = queries, wave
-        for statistics in levels:
-            is_open &= statistics[rows] @ statistics[columns].T >= bar
-            alive = np.ix_(is_open.any(axis=1), is_open.any(axis=0))
-            rows, columns = rows[alive[0].ravel()], columns[alive[1].ravel()]
-            is_open, bar = is_open[alive], bar[alive]
-        asking, found = (side[at] for side, at in zip((rows, columns), np.nonzero(is_open)))
-        hits = np.hstack([hits, [asking, ids[found], _exact(vectors, lengths, asking, found)]])
-        hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
-        ranks = ranges(1, np.diff(run_starts(hits[0]), append=hits.shape[1]))
-        last = hits[:, (ranks == k) & (hits[2] > _LONG.min)]
-        to_beat[last[0]], hits = last[2], hits[:, ranks <= k]
-    return {"query_id": ids[hits[0]], "vec_id": hits[1], "score": hits[2]}
+    rows = _Rows(ids, vectors, np.linalg.norm(vectors, axis=1), segment_statistics(vectors))
+    queries, candidates = np.flatnonzero(is_query), _contenders(rows, np.flatnonzero(~is_query), k)
+    growing = k << np.arange((_LARGEST_WAVE // k).bit_length())
+    waves = np.split(candidates, [*growing, *range(_LARGEST_WAVE, len(candidates), _LARGEST_WAVE)])
+    parts = np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1)
+    asking, found, scores = np.hstack([_best(rows, part, waves, k) for part in parts])
+    return {"query_id": ids[asking], "vec_id": found, "score": scores}
 
 
 def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
@@ -60,16 +57,52 @@ def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
-def _exact(
-    vectors: np.ndarray, lengths: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
+def _contenders(rows: _Rows, candidates: np.ndarray, k: int) -> np.ndarray:
+    """The candidates, short of those that lose every tie to an equal vector's `k + 1` lower ids."""
+    as_bytes = pa.array([vector.tobytes() for vector in rows.vectors[candidates]], pa.binary())
+    kinds, ids = as_bytes.dictionary_encode().indices.to_numpy(), rows.ids[candidates]
+    order = np.lexsort((ids, kinds))
+    kinds, ids = kinds[order], ids[order]
+    lower_ids = ranges(0, run_sizes(kinds[run_starts(kinds, ids)]))
+    return candidates[order[np.repeat(lower_ids <= k, run_sizes(kinds, ids))]]
+
+
+def _best(rows: _Rows, queries: np.ndarray, waves: list[np.ndarray], k: int) -> np.ndarray:
+    """Query row, candidate id and score of the best hits. Each wave raises the scores to beat."""
+    hits, to_beat = np.zeros((3, 0), np.int64), np.full(len(rows.ids), -np.inf)
+    for wave in waves:
+        asking, found = _survivors(rows, queries, wave, to_beat[queries])
+        hits = np.hstack([hits, [asking, rows.ids[found], _exact(rows, asking, found)]])
+        hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
+        ranks = ranges(1, run_sizes(hits[0]))
+        last = hits[:, (ranks == k) & (hits[2] > _LONG.min)]
+        to_beat[last[0]], hits = last[2], hits[:, ranks <= k]
+    return hits
+
+
+def _survivors(
+    rows: _Rows, queries: np.ndarray, candidates: np.ndarray, to_beat: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of query and candidate whose bound at every level reaches the score to beat."""
+    is_open = rows.ids[queries, None] != rows.ids[candidates]
+    bars = to_beat - _SLACK * rows.lengths[queries] * rows.lengths[candidates].max(initial=0)
+    for statistics in rows.levels:
+        is_open &= statistics[queries] @ statistics[candidates].T >= bars[:, None]
+        asking, alive = is_open.any(axis=1), is_open.any(axis=0)
+        queries, bars, candidates = queries[asking], bars[asking], candidates[alive]
+        is_open = is_open[asking].compress(alive, axis=1)
+    down, across = np.nonzero(is_open)
+    return queries[down], candidates[across]
+
+
+def _exact(rows: _Rows, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The inner products of pairs of rows. One beyond 64 bits becomes the nearest that fits."""
-    scores = np.empty(len(left), np.int64)
+    vectors, scores = rows.vectors, np.empty(len(left), np.int64)
     step = _COMPONENTS_AT_ONCE // max(vectors.shape[1], 1) + 1
     for start in range(0, len(left), step):
         part = slice(start, start + step)
         scores[part] = np.einsum("ij,ij->i", vectors[left[part]], vectors[right[part]])
-    for pair in np.flatnonzero(lengths[left] * lengths[right] > _LONG.max / 2):
+    for pair in np.flatnonzero(rows.lengths[left] * rows.lengths[right] > _LONG.max / 2):
         score = vectors[left[pair]].astype(object) @ vectors[right[pair]].astype(object)
         scores[pair] = min(max(score, _LONG.min), _LONG.max)
     return scores

@@ -1,4 +1,9 @@
-"""Exact search for the highest inner products of quantised vectors."""
+"""Exact search for the highest inner products of quantised vectors.
+
+The vectors are dealt into bounded blocks. In each pass, one bounded block of queries is copied to
+all of those, so a pass shuffles about twice the vectors however many queries there are. Nothing is
+broadcast, and a block returns only each query's best few.
+"""
 
 import math
 from functools import partial
@@ -6,51 +11,64 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steadyfit.llm.frames import per_block, tasks_for
+from steadyfit import settings
+from steadyfit.llm.frames import per_block
 from steadyfit.llm.kernels import segments
-
-_BYTES_PER_COMPONENT = 8
+from steadyfit.operators.groups import unite
+from steadyfit.sources.workspace import store_only_result
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, scale: int = 1024, block_rows: int = 2048
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    scale: int = 1024,
+    block_components: int = 1 << 21,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best vectors, or of all.
 
     Both tables have an integer `vec_id` and an `embedding`, whose components x become
     `floor(scale * x)`; other columns are ignored. The score is the integer inner product, and ties
     go to the lower id. A query never finds its own id. Rows with a null id, a null vector, or a
-    component that is null or not finite take no part. Components missing from a shorter vector are
-    0, and values beyond 64 bits become the nearest that fit. A repeated vector row is found as
-    often as it is there; query rows that share an id share one ranking.
-
-    Every block of `block_rows` queries meets every block of as many vectors in a tile of its own.
-    Blocks go by id, so equal vectors spread evenly, and nothing is broadcast.
+    component that is null or not finite take no part, and an empty table gives no rows. Components
+    missing from a shorter vector are 0, and values beyond 64 bits become the nearest that fit. A
+    repeated vector row is found as often as it is there; query rows that share an id share one
+    ranking. `block_components` is the size of a block, and never changes the result.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
-    queries, vectors = _quantised(queries, scale).distinct(), _quantised(vectors, scale)
-    n_vectors, n_components = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    n_query_blocks, n_vector_blocks = (
-        max(math.ceil(n_rows / block_rows), 1) for n_rows in (queries.count(), n_vectors)
+    if min(k, block_components) < 1:
+        raise ValueError("k and block_components must be at least 1")
+    spark = vectors.sparkSession
+    queries, vectors = _quantised(queries, scale), _quantised(vectors, scale)
+    both = queries.withColumn("is_query", F.lit(True)).unionByName(vectors, True)
+    n_queries, n_rows, width = both.selectExpr(
+        "count(is_query)", "count(*)", "greatest(max(size(vector)), 1)"
+    ).first()
+    n_passes, n_blocks = (
+        math.ceil(n * width / block_components) for n in (n_queries, n_rows - n_queries)
     )
+    n_passes, n_blocks = max(n_passes, 1), max(n_blocks, settings.task_count(spark))
 
-    def seated(rows: DataFrame, is_query: bool, n_own: int, n_met: int) -> DataFrame:
-        own, met = f"pmod(xxhash64(vec_id), {n_own})", "met"
-        across, down = (own, met) if is_query else (met, own)
-        return rows.selectExpr("*", f"explode(sequence(0L, {n_met - 1})) AS met").selectExpr(
-            "vec_id",
-            "vector",
-            f"{is_query} AS is_query",
-            f"{across} * {n_vector_blocks} + {down} AS block",
-        )
+    def search(number: int) -> DataFrame:
+        asked = queries.filter(F.pmod(F.xxhash64("vec_id", "vector"), n_passes) == number)
+        kernel = partial(segments.search_tile, k=k)
+        hits = per_block(_tiles(asked, vectors, n_blocks), kernel, segments.HITS, n_blocks)
+        return _best(hits, k)
 
-    tiles = seated(queries, True, n_query_blocks, n_vector_blocks).union(
-        seated(vectors, False, n_vector_blocks, n_query_blocks)
-    )
-    n_bytes = 2 * n_query_blocks * (n_components or 0) * _BYTES_PER_COMPONENT
-    search = partial(segments.search_tile, k=k)
-    hits = per_block(tiles, search, segments.HITS, tasks_for(vectors.sparkSession, n_bytes))
+    passes = (store_only_result(spark, partial(search, number)) for number in range(n_passes))
+    return _best(unite(passes), k)
+
+
+def _tiles(queries: DataFrame, vectors: DataFrame, n_blocks: int) -> DataFrame:
+    """Each vector in one `block`, and each different query in all of them."""
+    spread = queries.repartition(settings.task_count(queries.sparkSession), "vec_id", "vector")
+    everywhere = f"explode(sequence(0L, {n_blocks - 1})) AS block"
+    # The partition id spreads even identical rows; any block finds the same scores.
+    anywhere = f"pmod(xxhash64(vec_id, spark_partition_id()), {n_blocks}) AS block"
+    asking = spread.distinct().selectExpr("*", "true AS is_query", everywhere)
+    return asking.union(vectors.selectExpr("*", "false AS is_query", anywhere))
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 

@@ -1,9 +1,10 @@
 """The search for the highest inner products, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from steadyfit.llm.kernels.segments import segment_statistics
+from steadyfit.llm.kernels.segments import search_tile, segment_statistics
 from steadyfit.llm.vector_search import top_inner_products
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashes
@@ -22,16 +23,28 @@ def test_finer_segments_bound_more_tightly():
     assert all((coarse >= fine - 1e-3).all() for coarse, fine in zip(bounds, bounds[1:]))
 
 
-@pytest.mark.parametrize("width, block_rows", [(64, 2048), (37, 16), (1, 50)])
+@pytest.mark.parametrize("width, block_rows", [(64, 2048), (37, 16), (1, 30)])
 def test_random_smooth_and_equal_vectors(spark, width, block_rows):
     values = np.random.default_rng(width).normal(size=(400, width))
     values[100:250] = values[100:250].cumsum(axis=1)
     values[250:] = values[250]
     vectors, query_ids = list(enumerate(values.tolist())), set(range(0, 400, 10))
-    found = search(spark, vectors, query_ids, 10, block_rows=block_rows)
+    found = search(spark, vectors, query_ids, 10, block_components=width * block_rows)
     assert found == brute_force.top_inner_products(vectors, query_ids, 10)
 
 
+def test_a_tile_of_many_waves_and_many_copies():
+    vectors = np.random.default_rng(0).integers(-9, 9, (7000, 16))
+    vectors[::3] = 9
+    ids, rows = np.arange(7000), [*range(7000), *range(300)]
+    is_query = np.arange(len(rows)) >= len(ids)
+    tile = pa.record_batch({"vec_id": rows, "vector": list(vectors[rows]), "is_query": is_query})
+    scores = vectors[:300] @ vectors.T
+    np.fill_diagonal(scores, -9999)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    assert search_tile(tile, 5)["vec_id"].tolist() == best.ravel().tolist()
+
+
 def test_odd_vectors_and_fewer_candidates_than_asked(spark):
     unusable = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [[], [0.0, 0.0], [-0.0001], [1.0, 2.0, 3.0], [3e6, -1.0], [-1.0, 0.5]]
