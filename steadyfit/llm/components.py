@@ -1,44 +1,56 @@
 """Connected components of a graph that is spread over the cluster."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadyfit.sources.workspace import materialize_and_measure, store
+from steadyfit.llm.frames import stash
+from steadyfit.llm.kernels.graphs import lowest_reachable
+
+_LABELS = "node BIGINT, component BIGINT"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tail_links: int = 100_000) -> DataFrame:
     """Each `node` at an end `a` or `b` of a link, with its `component`: the lowest node it reaches.
 
-    Every node moves to the first of itself and its neighbours, until no link is left. The order is
-    by id, which collapses a star at once, and every other time random, which shrinks any graph by
-    a constant factor (Bögeholz, Brand and Todor, 2020). No step gathers a node's neighbours.
+    Every node moves to the first of itself and its neighbours, again and again. The order is by id,
+    which collapses a star at once, and every other time random, which shrinks any graph by a
+    constant factor (Bögeholz, Brand and Todor, 2020). No step gathers a node's neighbours. Once at
+    most `tail_links` links are left over, one task resolves them, which spares many tiny steps.
+
+    The links are read several times, so they should be stored.
     """
-    moves: list[DataFrame] = []
-    links = store(links)
+    n_nodes, moves = 2 * links.count(), []
     while True:
-        ends = links.selectExpr(
-            "a", "b", "explode(array(a, b)) AS node", "explode(array(a, b)) AS choice"
-        )
+        ends = links.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS choice")
         order = F.xxhash64("choice", F.lit(len(moves))) if len(moves) % 2 else F.col("choice")
-        moves.append(store(ends.groupBy("node").agg(F.min_by("choice", order).alias("component"))))
+        move = ends.groupBy("node").agg(F.min_by("choice", order).alias("component"))
+        moves.append(stash(move, n_nodes).rows)
         moved = relabel(relabel(links, "a", moves[-1]), "b", moves[-1]).filter("a != b")
-        links, totals = materialize_and_measure(
-            moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(),
-            store,
-            n_links="count(*)",
-        )
-        if not totals["n_links"]:
+        different = moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        links, n_links, _ = stash(different, n_nodes)
+        if n_links <= tail_links:
             break
-    labels = moves.pop()
-    if not moves:
-        return labels
+    labels = links.coalesce(1).mapInArrow(_resolve, _LABELS)
     for earlier in reversed(moves):
-        labels = store(relabel(earlier, "component", labels))
+        labels = stash(relabel(earlier, "component", labels), n_nodes).rows
+    if len(moves) == 1:
+        return labels
+    # A random move may have led away from the lowest node.
     lowest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return store(relabel(labels, "component", lowest))
+    return stash(relabel(labels, "component", stash(lowest, n_nodes).rows), n_nodes).rows
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """The rows with each value of the column that is a `node` replaced by its `component`."""
     joined = rows.join(labels.toDF(column, "new_label"), column, "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
+
+
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        links = pa.concat_batches(batches)
+        labels = lowest_reachable(links["a"].to_numpy(), links["b"].to_numpy())
+        yield pa.record_batch(list(labels), names=["node", "component"])

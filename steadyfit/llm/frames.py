@@ -1,7 +1,7 @@
-"""Ways to add results to a caller's rows without disturbing their other columns."""
+"""What the operators share: adding results to a caller's rows, and running kernels on blocks."""
 
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from steadyfit import settings
 from steadyfit.functions.naming import named
 from steadyfit.llm.kernels.arrays import groups_in, slices
+from steadyfit.sources.workspace import materialize_and_measure, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -21,6 +22,28 @@ _SIEVE_WORD_BITS = 19
 Columns = Mapping[str, Any]
 
 
+class Stash(NamedTuple):
+    """Stored rows, their number, and whatever else was `measured` while they were written."""
+
+    rows: DataFrame
+    n_rows: int
+    measured: Mapping[str, Any]
+
+
+def stash(rows: DataFrame, about_rows: int, **aggregates: str) -> Stash:
+    """Store narrow rows, of which there are very roughly so many, and take SQL aggregates."""
+    stored, measured = materialize_and_measure(
+        in_few_files(rows, about_rows), store, n_rows="count(*)", **aggregates
+    )
+    return Stash(stored, measured["n_rows"], measured)
+
+
+def in_few_files(rows: DataFrame, about_rows: int) -> DataFrame:
+    """The rows, gathered for writing if the shuffle width would leave them in tiny files."""
+    n_files = settings.task_count(rows.sparkSession, about_rows)
+    return rows.repartition(n_files) if n_files < settings.task_count(rows.sparkSession) else rows
+
+
 def or_empty(column: str) -> Column:
     """The column as text, with null as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -61,8 +84,10 @@ def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, D
     """The rows whose key may be in the only column of `wanted`, and those whose key is surely not.
 
     So only the first need be shuffled for a join. The test is a broadcast bitmap of fixed size: the
-    more keys are wanted, the more other rows pass it too.
+    more keys are wanted, the more other rows pass it too. With more keys than bits, all do.
     """
+    if wanted.count() > 64 << _SIEVE_WORD_BITS:
+        return rows, rows.limit(0)
 
     def word_and_bit(value: Column) -> tuple[Column, Column]:
         hashed = F.xxhash64(value)

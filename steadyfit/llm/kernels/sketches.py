@@ -1,17 +1,26 @@
-"""Similarity sketches of shingle sets, and the exact comparison of a tile of texts."""
+"""Sketches of sets of shingles of `size` words, and the exact comparison of a tile of texts."""
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from steadyfit.llm.kernels.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_starts
+from steadyfit.llm.kernels.arrays import (
+    GOLDEN,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_sizes,
+    run_starts,
+)
+from steadyfit.llm.kernels.graphs import lowest_reachable
 from steadyfit.llm.kernels.words import find_words, hash_shingles, hash_words, shingle_columns
 
 SUMMARY = "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
 LINKS = "a BIGINT, b BIGINT"
 HOLDERS = "block BIGINT, entries ARRAY<BIGINT>"
-OWN_COUNTS = "doc_id BIGINT, n_own BIGINT"
+OWN_COUNTS = "member BIGINT, n_own BIGINT"
 
 _ROUND_SHIFT = 52
 _EMPTY = np.iinfo(np.uint64).max
@@ -21,9 +30,9 @@ _HOLDERS_LISTED = 4
 MOST_BINS = 1 << (63 - _ROUND_SHIFT)
 
 
-def summarise(texts: pa.Array, shingle_words: int, n_bands: int, band_rows: int) -> dict:
+def summarise(texts: pa.Array, size: int, n_bands: int, band_rows: int) -> dict:
     """Each text's set of shingles as its size, a 128-bit digest and the keys of its bands."""
-    members, sizes = _hashed_sets(texts, shingle_words)
+    members, sizes = _hashed_sets(texts, size)
     digests = np.zeros((len(sizes), 2), np.uint64)
     halves = np.column_stack([members, mix(members)])
     digests[sizes > 0] = np.add.reduceat(halves, offsets_of(sizes)[:-1][sizes > 0])
@@ -58,33 +67,32 @@ def fill_sketches(members: np.ndarray, sizes: np.ndarray, n_bins: int) -> np.nda
     return sketches
 
 
-def link_tile(tile: pa.RecordBatch, shingle_words: int, percent: int) -> dict:
-    """Compare a tile's texts on their whole sets, and link each to the lowest id that it reaches.
+def link_tile(tile: pa.RecordBatch, size: int, percent: int) -> dict:
+    """Compare a tile's texts on their whole sets, and link each label to the lowest it reaches.
 
     Side 0 is compared with side 1, or with itself where there is no side 1.
     """
     sides = tile["side"].to_numpy()
     left, right = np.flatnonzero(sides == 0), np.flatnonzero(sides == sides.max())
-    rows, shingles = _number_shingles(tile["text"], shingle_words)
+    rows, shingles = _number_shingles(tile["text"], size)
     sizes = np.bincount(rows, minlength=len(tile))
     shared = _intersections(rows, shingles, len(tile), left, right)
-    is_linked = np.zeros((len(tile), len(tile)), bool)
     is_similar = 100 * shared >= percent * (sizes[left, None] + sizes[right] - shared)
-    is_linked[np.ix_(left, right)] = is_similar & (shared > 0)
-    ids = tile["doc_id"].to_numpy()
-    lowest = _lowest_reachable(is_linked | is_linked.T, ids)
-    return {"a": ids[lowest != ids], "b": lowest[lowest != ids]}
+    down, across = np.nonzero(is_similar & (shared > 0))
+    labels = tile["label"].to_numpy()
+    nodes, lowest = lowest_reachable(labels[left[down]], labels[right[across]])
+    return {"a": nodes[lowest != nodes], "b": lowest[lowest != nodes]}
 
 
-def list_holders(docs: pa.RecordBatch, shingle_words: int, n_blocks: int) -> dict:
-    """Entries of shingle, label and id, packed into blocks by shingle.
+def list_holders(docs: pa.RecordBatch, size: int, n_blocks: int) -> dict:
+    """Entries of shingle, label and member, packed into blocks by shingle.
 
     A common shingle lists only a few of its holders, the lowest and highest label among them. That
     still shows whether labels share it, and can only make a count of own shingles too low.
     """
-    members, sizes = _hashed_sets(docs["text"], shingle_words)
-    labels, ids = (np.repeat(docs[name].to_numpy(), sizes) for name in ("label", "doc_id"))
-    entries, n_holders = _by_shingle(np.column_stack([members.view(np.int64), labels, ids]))
+    shingles, sizes = _hashed_sets(docs["text"], size)
+    holders = (np.repeat(docs[name].to_numpy(), sizes) for name in ("label", "member"))
+    entries, n_holders = _by_shingle(np.column_stack([shingles.view(np.int64), *holders]))
     place = ranges(1, n_holders)
     entries = entries[(place < _HOLDERS_LISTED) | (place == np.repeat(n_holders, n_holders))]
     entries = entries[np.argsort(entries[:, 0] % n_blocks)]
@@ -98,19 +106,19 @@ def count_own(block: pa.RecordBatch) -> dict:
     entries, n_holders = _by_shingle(block["entries"].flatten().to_numpy().reshape(-1, 3))
     bounds = offsets_of(n_holders)
     is_own = np.repeat(entries[bounds[:-1], 1] == entries[bounds[1:] - 1, 1], n_holders)
-    return dict(zip(("doc_id", "n_own"), np.unique(entries[is_own, 2], return_counts=True)))
+    return dict(zip(("member", "n_own"), np.unique(entries[is_own, 2], return_counts=True)))
 
 
 def _by_shingle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries sorted by shingle and label, and how many each shingle has."""
     entries = entries[np.lexsort([entries[:, 1], entries[:, 0]])]
-    return entries, np.diff(run_starts(entries[:, 0]), append=len(entries))
+    return entries, run_sizes(entries[:, 0])
 
 
-def _hashed_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _hashed_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's different shingles, end to end, and their numbers."""
     words = find_words(pc.ascii_lower(texts))
-    hashes, counts = hash_shingles(hash_words(words), words.counts, shingle_words)
+    hashes, counts = hash_shingles(hash_words(words), words.counts, size)
     sets = [pd.unique(part) for part in np.split(hashes, offsets_of(counts)[1:-1])]
     return np.concatenate(sets), np.array([len(members) for members in sets])
 
@@ -134,7 +142,7 @@ def _intersections(
     rows: np.ndarray, shingles: np.ndarray, n_rows: int, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
     """The shingles that each left row shares with each right one, by products of 0/1 matrices."""
-    holders = np.diff(run_starts(shingles), append=len(shingles))
+    holders = run_sizes(shingles)
     rows, columns = rows[np.repeat(holders > 1, holders)], owners_of(holders[holders > 1])
     shared = np.zeros((len(left), len(right)), np.int64)
     width = _MATRIX_CELLS // n_rows + 1
@@ -143,13 +151,3 @@ def _intersections(
         holds[rows[part], columns[part] % width] = 1
         shared += (holds[left] @ holds[right].T).astype(np.int64)
     return shared
-
-
-def _lowest_reachable(is_linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    lowest, is_seen = ids.copy(), ~is_linked.any(axis=1)
-    for root in np.argsort(ids):
-        frontier = [] if is_seen[root] else [root]
-        while len(frontier):
-            lowest[frontier], is_seen[frontier] = ids[root], True
-            frontier = np.flatnonzero(is_linked[frontier].any(axis=0) & ~is_seen)
-    return lowest

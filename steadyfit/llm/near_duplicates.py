@@ -3,15 +3,8 @@
 1. Each set is sketched, and its sketch is cut into bands. Equal sets go on as one document.
 2. Documents that agree in a band form a bucket. All buckets with the same lowest id make up that
    document's *circle*, so a text travels once per circle and not once per band or pair.
-3. Each circle is compared exactly, on whole sets, in tiles that return only a spanning forest.
+3. Each circle is compared exactly, on whole sets; `circles` says how that works at any size.
 4. The connected components of those links are the groups.
-
-A circle that is too large for one tile is first dealt into blocks twice over, which connects a
-crowd of near copies at linear cost. Next, a count rules out the members with too many shingles that
-no other component has, such as pages on one template. Those that remain outside the circle's
-largest component meet all the rest, block by block. So no bucket is capped and no link is lost.
-
-Aggregates are stored before they are joined back, which lets Spark split a hot key in that join.
 """
 
 import math
@@ -21,23 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadyfit.llm.components import connected_components, relabel
-from steadyfit.llm.frames import (
-    or_empty,
-    per_block,
-    per_slice,
-    per_text,
-    sieve,
-    tasks_for,
-    with_fields,
-)
+from steadyfit.llm.circles import MEMBER, Comparison
+from steadyfit.llm.components import relabel
+from steadyfit.llm.frames import in_few_files, or_empty, per_text, sieve, stash, with_fields
 from steadyfit.llm.kernels import sketches
 from steadyfit.sources.workspace import materialize_and_measure, store, store_only_result
 
-_SHINGLES_PER_PLACE = 2048
-_SHINGLES_PER_BLOCK = 1 << 19
-_BYTES_PER_SHINGLE = 8
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,7 +50,7 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = 512
+    docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = 128
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`, and no other column.
 
@@ -92,141 +74,41 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
-    summarise = partial(
-        sketches.summarise,
-        shingle_words=similarity.shingle_words,
-        n_bands=similarity.n_bands,
-        band_rows=similarity.band_rows,
-    )
-    summary = per_text(F.col("text"), summarise, sketches.SUMMARY)
-    summaries = store(with_fields(docs, summary).drop("text"))
-    takes_part = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = store(
-        summaries.filter(takes_part)
-        .groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("bands").alias("bands"),
-        )
-    )
-    labels = _components(docs, store(_circles(sets)), similarity, block_docs)
+    summaries, totals = materialize_and_measure(_summaries(docs, similarity), store, n="count(*)")
+    n_docs, takes_part = totals["n"], F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+    speaker = F.min(F.struct("doc_id", "member", "n_shingles", "bands")).alias("speaker")
+    sets = summaries.filter(takes_part).groupBy("digest").agg(speaker).select("digest", "speaker.*")
+    sets = stash(sets, n_docs).rows
+
+    comparison = Comparison(docs, similarity.shingle_words, similarity.percent, block_docs)
+    labels = comparison.components(_circles(sets, n_docs), n_docs)
     by_digest = relabel(sets.selectExpr("digest", "doc_id AS lowest"), "lowest", labels)
     component = F.when(takes_part, F.col("lowest")).otherwise(F.col("doc_id"))
-    return summaries.join(by_digest, "digest", "left").select(
+    groups = summaries.join(by_digest, "digest", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
+    return in_few_files(groups, n_docs)
 
 
-def _circles(sets: DataFrame) -> DataFrame:
-    """The documents that share a bucket, by `circle`, with the `places` they take in a block."""
-    entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = store(
-        entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("circle"), F.count("*").alias("n"))
-        .filter("n > 1")
-    )
-    members = entries.join(buckets, "bucket").select("circle", "doc_id", "n_shingles").distinct()
-    return members.withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-
-
-def _components(
-    docs: DataFrame, circles: DataFrame, similarity: Similarity, block_docs: int
-) -> DataFrame:
-    """The components of all links within circles."""
-    candidates = circles.select("doc_id")
-    likely, _ = sieve(docs, F.col("doc_id"), candidates)
-    texts = store(likely.join(candidates, "doc_id", "left_semi").distinct())
-    compare = partial(
-        sketches.link_tile, shingle_words=similarity.shingle_words, percent=similarity.percent
-    )
-
-    def links(seats: DataFrame, n_places: int | None) -> DataFrame:
-        n_bytes = (n_places or 0) * _SHINGLES_PER_PLACE * _BYTES_PER_SHINGLE
-        tiles = seats.select("doc_id", "block", "side").join(texts, "doc_id")
-        return per_block(tiles, compare, sketches.LINKS, tasks_for(docs.sparkSession, n_bytes))
-
-    seats, totals = materialize_and_measure(
-        _first_seats(circles, block_docs), store, n_places="sum(places)", n_deals="max(deal) + 1"
-    )
-    labels = connected_components(links(seats, totals["n_places"]))
-    if totals["n_deals"] != 2:
-        return labels
-
-    members = seats.filter("deal = 1").selectExpr(*circles.columns, "doc_id AS label")
-    members = _able_to_link(store(relabel(members, "label", labels)), texts, similarity)
-    seats, totals = materialize_and_measure(
-        _remaining_seats(members, block_docs), store, n_places="sum(places)"
-    )
-    if not totals["n_places"]:
-        return labels
-    known = labels.toDF("a", "b")
-    return connected_components(known.union(links(seats, totals["n_places"])).distinct())
-
-
-def _first_seats(circles: DataFrame, block_docs: int) -> DataFrame:
-    """Each member's `block`: the circle's only one, or one in each of two independent deals."""
-    sizes = circles.groupBy("circle").agg(F.ceil(F.sum("places") / block_docs).alias("n_blocks"))
-    dealt = circles.join(store(sizes), "circle").selectExpr(
-        "*", "explode(sequence(0, int(n_blocks > 1))) AS deal"
-    )
-    block = "xxhash64(circle, deal, pmod(xxhash64(circle, deal, doc_id), n_blocks))"
-    return dealt.selectExpr(*circles.columns, "deal", f"{block} AS block", "0 AS side")
-
-
-def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with other labels to be linked with one of them.
-
-    A link needs so many, measured against the member's own size and against its circle's least.
-    """
-    docs, totals = materialize_and_measure(
-        members.select("doc_id", "label", "n_shingles").distinct(), store, n="sum(n_shingles)"
-    )
-    n_blocks = totals["n"] // _SHINGLES_PER_BLOCK + 1
-    deal = partial(sketches.list_holders, shingle_words=similarity.shingle_words, n_blocks=n_blocks)
-    holders = per_slice(texts.join(docs, "doc_id"), "text", deal, sketches.HOLDERS, 4 << 20)
-    n_tasks = tasks_for(members.sparkSession, totals["n"] * _BYTES_PER_SHINGLE)
-    own = per_block(holders, sketches.count_own, sketches.OWN_COUNTS, n_tasks)
-    # The counts say nothing about an id that has several texts.
-    single = texts.groupBy("doc_id").count().filter("count = 1")
-    own = own.groupBy("doc_id").agg(F.sum("n_own").alias("n_own")).join(single, "doc_id", "right")
-    percent = similarity.percent
-    likely = store(
-        members.join(own, "doc_id", "left")
-        .withColumn("n_shared", F.expr("if(count = 1, n_shingles - coalesce(n_own, 0), NULL)"))
-        .filter(f"n_shared IS NULL OR 100 * n_shared >= {percent} * n_shingles")
+def _summaries(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    summarise = partial(
+        sketches.summarise,
+        size=similarity.shingle_words,
+        n_bands=similarity.n_bands,
+        band_rows=similarity.band_rows,
     )
-    least = likely.groupBy("circle").agg(F.expr("min(nvl2(n_shared, n_shingles, 0)) AS least"))
-    may_link = f"n_shared IS NULL OR {100 + percent} * n_shared >= {percent} * (n_shingles + least)"
-    return store(likely.join(store(least), "circle").filter(may_link).select(members.columns))
-
+    summary = per_text(F.col("text"), summarise, sketches.SUMMARY)
+    return with_fields(docs.selectExpr("*", MEMBER), summary).drop("text")
 
-def _remaining_seats(members: DataFrame, block_docs: int) -> DataFrame:
-    """The tiles in which a circle's strays, who lack its commonest `label`, meet all its members.
 
-    The strays fill the circle's first blocks. Each of those meets itself and every later block.
-    """
-    by_label = members.groupBy("circle", "label").agg(F.sum("places").alias("places"))
-    layouts = by_label.groupBy("circle").agg(
-        F.max(F.struct("places", "label"))["label"].alias("commonest"),
-        F.ceil((F.sum("places") - F.max("places")) / block_docs).alias("n_stray"),
-        F.ceil(F.max("places") / block_docs).alias("n_rest"),
-    )
-    own = (
-        "if(label = commonest, n_stray + pmod(xxhash64(doc_id), n_rest),"
-        " pmod(xxhash64(doc_id), n_stray))"
-    )
-    met = "sequence(0, n_stray + if(label = commonest, 0, n_rest) - 1)"
-    return (
-        members.join(store(layouts.filter("n_stray > 0")), "circle")
-        .selectExpr("circle", "doc_id", "places", f"{own} AS own", f"explode({met}) AS met")
-        .selectExpr(
-            "doc_id",
-            "places",
-            "xxhash64(circle, least(own, met), greatest(own, met)) AS block",
-            "int(own > met) AS side",
-        )
-    )
+def _circles(sets: DataFrame, n_docs: int) -> DataFrame:
+    """The documents that share a bucket, by `circle`."""
+    entries = sets.select("doc_id", "member", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.expr("min(doc_id) circle"), F.expr("count(*) n"))
+    # Stored, so that Spark can split a hot bucket when it is joined back.
+    shared = stash(buckets.filter("n > 1"), n_docs).rows
+    likely, _ = sieve(entries, F.col("bucket"), shared.select("bucket"))
+    return likely.join(shared, "bucket").drop("bucket", "n").distinct()

@@ -30,11 +30,12 @@ def test_agreement_is_concentrated_at_the_similarity(size):
     assert agreement.std() <= 1.1 * np.sqrt(0.8 * 0.2 / 128)
 
 
-def test_components_of_a_path_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("tail_links", [0, 30, 1000])
+def test_components_of_a_path_a_star_and_a_random_graph(spark, tail_links):
     chance = random.Random(0)
     links = [(n, n + 1) for n in range(-10, 20)] + [(199, n) for n in range(100, 199)]
     links += [(chance.randrange(200, 300), chance.randrange(200, 300)) for _ in range(70)]
-    found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
+    found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"), tail_links)
     nodes = {node for link in links for node in link}
     assert dict(found.collect()) == brute_force.components(nodes, links)
 
@@ -71,7 +72,7 @@ def test_large_circles_lose_no_link(spark):
     on_one_template = [f"{prose(100, 2)} {prose(5 + seed % 20, 100 + seed)}" for seed in range(70)]
     partners = [f"{text} end" for text in on_one_template[::3]]
     texts = crowd + on_one_template + partners
-    assert_matches_brute_force(spark, texts, Similarity(3, 85), block_docs=6)
+    assert_matches_brute_force(spark, texts, Similarity(3, 85), block_docs=2)
 
 
 def test_null_ids_are_kept_and_repeated_rows_stay_once(spark):
