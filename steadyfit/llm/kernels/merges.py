@@ -1,5 +1,7 @@
 """Byte-pair merging with one segment tree per word, for many words in step."""
 
+from bisect import bisect_left
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +11,9 @@ from steadyfit.llm.kernels.arrays import offsets_of, ranges
 GONE = -1
 
 _NEVER = (1 << 30) - 1
+_PLACE = 0xFFFFFFFF
+# For so few words, a step over arrays costs more than a step in each of them.
+_FEW_WORDS = 4
 
 
 class Merges(NamedTuple):
@@ -43,40 +48,71 @@ def merge_words(symbols: np.ndarray, sizes: np.ndarray, merges: Merges) -> np.nd
         leaves = ranges(np.arange(len(words)) << depth, sizes[words])
         padded = np.full(len(words) << depth, GONE)
         padded[leaves] = symbols[places]
-        merged[places] = _merge_padded(padded, depth, merges)[leaves]
+        merged[places] = _Forest(padded, depth, merges).merge_all()[leaves]
     return merged
 
 
-def _merge_padded(symbols: np.ndarray, depth: int, merges: Merges) -> np.ndarray:
-    """Merge words that each fill `2 ** depth` leaves, of which at least the last is padding.
+class _Forest:
+    """The trees of words that each fill `2 ** depth` leaves, of which at least the last is padding.
 
     A leaf holds the rank of the pair that starts there, then its own place. Every node above holds
     the lower of its two children, so a word's root names its leftmost pair of the lowest rank. A
     merge changes three leaves, and only the paths from them to the root are renewed.
     """
-    places = np.arange(len(symbols))
-    before, after = np.roll(places, 1), np.roll(places, -1)
-
-    def leaves(at: np.ndarray) -> np.ndarray:
-        return merges.rank_of(symbols[at], symbols[after[at]]) << 32 | at
-
-    tree = [leaves(places)]
-    for _ in range(depth):
-        tree.append(np.minimum(tree[-1][::2], tree[-1][1::2]))
-
-    roots = tree[-1]
-    while len(roots := roots[roots < _NEVER << 32]):
-        left = roots & 0xFFFFFFFF
-        right = after[left]
-        symbols[left], symbols[right] = merges.products[roots >> 32], GONE
-        after[left] = after[right]
-        before[after[left]] = left
-        renewed = np.concatenate([before[left], left])
-        tree[0][renewed], tree[0][right] = leaves(renewed), _NEVER << 32
-        nodes = np.concatenate([renewed, right])
-        for children, parents in zip(tree, tree[1:]):
+
+    def __init__(self, symbols: np.ndarray, depth: int, merges: Merges):
+        places = np.arange(len(symbols))
+        self.symbols, self.merges = symbols, merges
+        self.before, self.after = np.roll(places, 1), np.roll(places, -1)
+        self.levels = [self._leaves(places)]
+        for _ in range(depth):
+            self.levels.append(np.minimum(self.levels[-1][::2], self.levels[-1][1::2]))
+
+    def merge_all(self) -> np.ndarray:
+        """The symbols once no root names a mergeable pair."""
+        roots = self.levels[-1]
+        words = np.arange(len(roots))
+        while len(words := words[roots[words] < _NEVER << 32]) > _FEW_WORDS:
+            self._merge_once_in_each(roots[words])
+        for word in words.tolist():
+            self._finish(word)
+        return self.symbols
+
+    def _leaves(self, at: np.ndarray) -> np.ndarray:
+        return self.merges.rank_of(self.symbols[at], self.symbols[self.after[at]]) << 32 | at
+
+    def _merge_once_in_each(self, roots: np.ndarray) -> None:
+        nodes = np.concatenate(
+            _join(roots, self.merges.products, self.symbols, self.before, self.after)
+        )
+        self.levels[0][nodes] = self._leaves(nodes)
+        for children, parents in pairwise(self.levels):
             lower = np.minimum(children[nodes], children[nodes ^ 1])
             nodes >>= 1
             parents[nodes] = lower
-        roots = tree[-1][left >> depth]
-    return symbols
+
+    def _finish(self, word: int) -> None:
+        pairs, ranks, products = map(memoryview, self.merges)
+        symbols, before, after = map(memoryview, (self.symbols, self.before, self.after))
+        levels = [memoryview(level) for level in self.levels]
+        while (root := levels[-1][word]) < _NEVER << 32:
+            for node in _join(root, products, symbols, before, after):
+                pair = symbols[node] << 32 | symbols[after[node]]
+                at = bisect_left(pairs, pair)
+                levels[0][node] = (ranks[at] if pairs[at] == pair else _NEVER) << 32 | node
+                for children, parents in pairwise(levels):
+                    lower = min(children[node], children[node ^ 1])
+                    node >>= 1
+                    if parents[node] == lower:
+                        break
+                    parents[node] = lower
+
+
+def _join(roots, products, symbols, before, after) -> tuple:
+    """Merge the pair that a root names, or that each of many does. Returns the changed places."""
+    left = roots & _PLACE
+    right = after[left]
+    symbols[left], symbols[right] = products[roots >> 32], GONE
+    after[left] = after[right]
+    before[after[left]] = left
+    return before[left], right, left

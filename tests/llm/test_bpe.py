@@ -17,7 +17,8 @@ TEXTS = [
     "It's 2024, they'll say: don't!! ''s <|endoftext|>x<|startoftext|> <|ENDOFTEXT|> </w>",
     "aaaaaaa abababab hahahahaha ......... 1000000",
     prose(5000, 1, "de"),
-    prose(800, 2).replace(" ", ""),
+    *(prose(800, seed).replace(" ", "") for seed in range(6)),
+    "x" * 100_000,
 ]
 
 
