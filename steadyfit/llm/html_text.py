@@ -89,7 +89,7 @@ _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
-GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
+GOOD, BAD, LIKELY, SHORT, NO_PROSE = "good", "bad", "likely", "short", "no prose"
 
 
 @dataclass(frozen=True)
@@ -106,17 +106,26 @@ class BlockRules:
 
 
 class Place(NamedTuple):
-    """An open element, with what it and the elements around it say about their text."""
+    """An open element, with what it and the elements around it say about their text.
+
+    `article` numbers the nearest element that the markup names as an article or as the main part.
+    """
 
     tag: str = ""
     boxes: tuple[int, int] = (0, 0)
     box_depth: int = 0
+    box_tag: str = ""
     is_unshown: bool = False
     furniture: str = ""
-    in_article: bool = False
+    article: int = 0
     in_link: bool = False
     in_heading: bool = False
 
+    @property
+    def in_article(self) -> bool:
+        """Whether there is such an element."""
+        return self.article > 0
+
 
 class Block(NamedTuple):
     """A run of text between two breaks, and the share of it that lies in links."""
@@ -136,7 +145,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """
 
     def extracted(sources: pa.Array) -> dict:
-        texts = [main_text(html, rules) for html in sources.to_pylist()]
+        raw = sources.cast(pa.large_binary()).to_pylist()
+        texts = [main_text(html.decode(errors="replace"), rules) for html in raw]
         return {"text": texts, "n_chars": [len(text) for text in texts]}
 
     return with_fields(pages, per_text(or_empty("html"), extracted, "text STRING, n_chars BIGINT"))
@@ -145,13 +155,37 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """One page's main text. Where the markup names an article, only its blocks are candidates."""
     blocks = _BlockReader().read(html)
-    article = [block for block in blocks if block.place.in_article and not block.place.furniture]
+    article = _named_article(blocks)
     blocks = article or blocks
+    kept = _follow_neighbours(blocks, _first_labels(blocks, rules), edge=GOOD if article else BAD)
+    return "\n\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
+
+
+def _named_article(blocks: list[Block]) -> list[Block]:
+    """The headline, and the article with more text than all others, such as teasers and replies."""
+    named = [block for block in blocks if block.place.in_article and not block.place.furniture]
+    sizes = Counter()
+    for block in named:
+        sizes[block.place.article] += len(block.text)
+    dominant = [number for number, size in sizes.items() if 2 * size > sizes.total()]
+    return dominant and [
+        block
+        for block in named
+        if block.place.article in dominant or block.place.box_tag == "h1" and not block.link_density
+    ]
+
+
+def _first_labels(blocks: list[Block], rules: BlockRules) -> list[str]:
+    """The first pass. A paragraph that is no prose stays undecided among paragraphs that are."""
     labels = [_judge_alone(block, rules) for block in blocks]
     if GOOD not in labels:
         labels = [GOOD if label == LIKELY else label for label in labels]
-    kept = _follow_neighbours(blocks, labels, edge=GOOD if article else BAD)
-    return "\n\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
+    with_prose = {block.place.boxes[0] for block, label in zip(blocks, labels) if label == GOOD}
+    for i, (_, _, place) in enumerate(blocks):
+        if labels[i] == NO_PROSE:
+            is_among_prose = place.box_tag in ("p", "pre") and place.boxes[0] in with_prose
+            labels[i] = SHORT if is_among_prose else BAD
+    return labels
 
 
 def _judge_alone(block: Block, rules: BlockRules) -> str:
@@ -169,7 +203,7 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
     density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density >= rules.many_stop_words and len(block.text) >= rules.long:
         return GOOD
-    return LIKELY if density >= rules.few_stop_words or place.in_article else BAD
+    return LIKELY if density >= rules.few_stop_words or place.in_article else NO_PROSE
 
 
 def _follow_neighbours(blocks: list[Block], labels: list[str], edge: str) -> list[bool]:
@@ -203,7 +237,7 @@ class _BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.places, self.n_open, self.n_boxes = [Place()], Counter(), 0
+        self.places, self.n_open, self.n_elements = [Place()], Counter(), 0
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.start: Place | None = None
@@ -260,30 +294,19 @@ class _BlockReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> Place:
         around = self.places[-1]
+        self.n_elements += 1
         role = attributes.get("role", "").lower()
         is_main = "main" in (tag, role) or attributes.get("itemprop") == "articleBody"
-        furniture = around.furniture
-        # Some sites wrap the whole page in a form, and an article's header holds its headline.
-        if is_main or (furniture, tag) in (("form", "article"), ("article header", "h1")):
-            furniture = ""
-        if furniture in ("", "form", "article header") and not is_main:
-            if tag == "header" and around.in_article:
-                furniture = "article header"
-            elif tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
-                furniture = tag
-            elif tag not in ("html", "body", "h1") and _is_named_as_furniture(attributes):
-                furniture = tag
-        boxes, box_depth = around.boxes, around.box_depth
+        opens_article = tag == "article" or is_main and not around.in_article
+        box = around.boxes, around.box_depth, around.box_tag
         if tag in _BLOCKS:
-            self.n_boxes += 1
-            boxes, box_depth = (boxes[1], self.n_boxes), len(self.places)
+            box = (around.boxes[1], self.n_elements), len(self.places), tag
         return Place(
             tag,
-            boxes,
-            box_depth,
+            *box,
             around.is_unshown or tag in _UNSHOWN_TAGS or _is_hidden(attributes),
-            furniture,
-            around.in_article or is_main or tag == "article",
+            "" if is_main else _furniture_of(tag, role, attributes, around),
+            self.n_elements if opens_article else around.article,
             around.in_link or tag == "a" and "href" in attributes,
             around.in_heading or tag in _HEADINGS,
         )
@@ -306,6 +329,19 @@ class _BlockReader(HTMLParser):
         self.parts, self.start, self.link_chars = [], None, 0
 
 
+def _furniture_of(tag: str, role: str, attributes: dict[str, str], around: Place) -> str:
+    """The kind of furniture that an element is or lies in, or the empty string."""
+    # Some sites wrap the whole page in a form, and an article's header holds its headline.
+    is_freed = (around.furniture, tag) in (("form", "article"), ("article header", "h1"))
+    inherited = "" if is_freed else around.furniture
+    if inherited not in ("", "form", "article header"):
+        return inherited
+    if tag == "header" and around.in_article:
+        return "article header"
+    is_named = tag not in ("html", "body", "h1") and _is_named_as_furniture(attributes)
+    return tag if is_named or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES else inherited
+
+
 def _is_named_as_furniture(attributes: dict[str, str]) -> bool:
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = [word.lower() for word in _NAME_PART.findall(name)]

@@ -45,6 +45,19 @@ def test_without_helpful_markup_the_densities_decide():
     assert main_text(page).split("\n\n") == [STORY, "Really.", OTHER]
 
 
+def test_teasers_and_replies_are_not_the_article():
+    teaser = '<article><h1><a href="/tide">Tide</a></h1><p>Read why it rose.</p></article>'
+    story = f"<h1>Flood</h1><article><p>{STORY}</p><article>So true!</article></article>"
+    assert main_text(f"<main>{story}{teaser}<p>Back to top</p></main>") == f"Flood\n\n{STORY}"
+    assert STORY in main_text(f"<div><p>{STORY}</p></div>{LINKS}{teaser * 3}")
+
+
+def test_a_listing_among_prose_stays():
+    listing = " ".join(f"gauge{n}=12.{n};" for n in range(20))
+    page = f"{LINKS}<div><p>{STORY}</p><pre>{listing}</pre></div><div><p>{listing}</p></div>"
+    assert main_text(page).split("\n\n") == [STORY, listing]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
