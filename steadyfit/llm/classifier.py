@@ -4,14 +4,16 @@ Shards of the examples learn side by side with follow-the-regularised-leader upd
 states are averaged in between. Only that state, whose size is fixed, passes between the tasks.
 """
 
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steadyfit.functions.seeded import uniform
 from steadyfit.llm.frames import or_empty, per_block, per_text, tasks_for, with_fields
 from steadyfit.llm.kernels import logistic
 from steadyfit.llm.kernels.logistic import Training
@@ -26,6 +28,17 @@ class Classifier(NamedTuple):
     weights: np.ndarray
     training: Training
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later jobs can score without training."""
+        model = pa.table({"weights": [self.weights], "training": [asdict(self.training)]})
+        spark.createDataFrame(model).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """The model that `save` wrote."""
+        (model,) = spark.read.parquet(path).toArrow().to_pylist()
+        return cls(np.array(model["weights"]), Training(**model["training"]))
+
 
 def train_classifier(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
@@ -36,15 +49,7 @@ def train_classifier(
     Without examples all weights are 0, which scores 0.5. The sample of `training.max_examples`
     labels is broadcast, so the documents are not shuffled. One seed gives one model.
     """
-    spark = docs.sparkSession
-    chosen = (
-        labels.select("doc_id", F.col("label").cast("double"))
-        .filter("doc_id IS NOT NULL AND label IN (0, 1)")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id", "label")
-        .limit(training.max_examples)
-    )
+    spark, chosen = docs.sparkSession, _sampled_labels(docs, labels, training)
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     state = np.zeros((2, 1 << training.hash_bits))
     with scratch_scope(spark):
@@ -77,6 +82,20 @@ def score_quality(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return with_fields(docs, per_text(or_empty("text"), scored, "score DOUBLE", 1 << 18))
 
 
+def _sampled_labels(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The usable labels with the lowest tickets. Only those that can be among them are ranked."""
+    usable = (
+        labels.select("doc_id", F.col("label").cast("double"))
+        .filter("doc_id IS NOT NULL AND label IN (0, 1)")
+        .distinct()
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+    )
+    ticket = uniform(training.seed, "example", "doc_id")
+    ample_share = (2 * training.max_examples + 100) / max(usable.count(), 1)
+    contenders = usable.filter(ticket < ample_share)
+    return contenders.orderBy(ticket, "doc_id", "label").limit(training.max_examples)
+
+
 def _summed(changes: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """The shards' changes, added as decimals so that their order does not matter."""
     sums = (F.sum(F.col(name).cast("decimal(28, 15)")).cast("double") for name in ("z", "n"))

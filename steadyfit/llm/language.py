@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadyfit.llm.frames import or_empty, per_slice, per_text, with_fields
+from steadyfit.llm.frames import or_empty, per_slice, per_text, stash, with_fields
 from steadyfit.llm.kernels import context_trees
-from steadyfit.sources.workspace import scratch_scope, store
+from steadyfit.sources.workspace import scratch_scope
 
 UNDETERMINED = "und"
+ORDER = 3
+MAX_NODES = 2_000_000
 
 _MOST_LANGUAGES = 10_000
 _SLICE_BYTES = 2 << 20
@@ -29,34 +31,41 @@ class LanguageModels(NamedTuple):
 
 
 def learn_languages(
-    examples: DataFrame, order: int = 3, max_nodes: int = 2_000_000
+    examples: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES
 ) -> LanguageModels:
-    """Count byte contexts of up to `order` bytes over every `text` that has a `lang`.
+    """`freeze_models` of the examples' `count_contexts`."""
+    return freeze_models(count_contexts(examples, order), max_nodes)
 
-    Null and empty texts teach nothing, and repeated rows count each time. The models are sent to
-    every task, so `max_nodes` bounds them together: a language that would exceed its even share
-    leaves out its rarest grams, for which it then escapes to shorter contexts.
+
+def count_contexts(examples: DataFrame, order: int = ORDER) -> DataFrame:
+    """Count each byte after contexts of up to `order` bytes, over every `text` that has a `lang`.
+
+    Null and empty texts teach nothing, and repeated rows count each time. Rows equal in `lang`,
+    context `depth` and `gram` add up their `n`, so counts can be kept and united with later ones.
     """
     if not 0 <= order <= 5:
         raise ValueError(f"order must be from 0 to 5, got {order}")
-    labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
+    labelled = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     count = partial(context_trees.count_grams, order=order)
     longest = per_slice(labelled, "text", count, "lang STRING, gram BIGINT, n BIGINT", _SLICE_BYTES)
     tails = [F.col("gram").bitwiseAND(context_trees.gram_mask(k)) for k in range(order + 1)]
-    total = F.sum("n").alias("n")
-    with scratch_scope(examples.sparkSession):
-        nodes = store(
-            longest.groupBy("lang", "gram")
-            .agg(total)
-            .select("lang", "n", F.posexplode(F.array(*tails)).alias("depth", "gram"))
-            .groupBy("lang", "depth", "gram")
-            .agg(total)
-        )
-        kept = _commonest(nodes, max_nodes).toArrow().to_pandas().sort_values("gram")
+    totals = longest.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return totals.select("lang", F.posexplode(F.array(*tails)).alias("depth", "gram"), "n")
+
+
+def freeze_models(counts: DataFrame, max_nodes: int = MAX_NODES) -> LanguageModels:
+    """One context tree for each language of `count_contexts`; none for an empty table.
+
+    The models are sent to every task, so `max_nodes` bounds them together. A language that would
+    exceed its even share leaves out its rarest grams, for which it escapes to shorter contexts.
+    """
+    with scratch_scope(counts.sparkSession):
+        nodes = counts.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))
+        kept = _commonest(stash(nodes, max_nodes).rows, max_nodes).toArrow().to_pandas()
 
     languages, trees, n_bytes = [], [], []
-    for language, own in kept.groupby("lang"):
-        levels = [own[own["depth"] == depth] for depth in range(order + 1)]
+    for language, own in kept.sort_values("gram").groupby("lang"):
+        levels = [own[own["depth"] == depth] for depth in range(kept["depth"].max() + 1)]
         languages.append(language)
         trees.append(context_trees.freeze([(at["gram"].values, at["n"].values) for at in levels]))
         n_bytes.append(levels[0]["n"].sum())

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from steadyfit.llm.classifier import Training, score_quality, train_classifier
+from steadyfit.llm.classifier import Classifier, Training, score_quality, train_classifier
 from steadyfit.llm.kernels import logistic
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -46,6 +46,13 @@ def test_without_examples_everything_scores_one_half(spark):
     assert [row["score"] for row in scored.collect()] == [0.5] * 3
 
 
+def test_a_saved_model_loads_unchanged(spark, tmp_path):
+    model = Classifier(np.random.default_rng(0).normal(size=32), Training(hash_bits=5, l1=0.5))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Classifier.load(spark, f"{tmp_path}/model")
+    assert loaded.training == model.training and (loaded.weights == model.weights).all()
+
+
 def test_updates_follow_the_regularised_leader():
     training = Training(n_passes=3)
     shard = pa.record_batch({"text": [""], "label": [1.0], "ticket": [0]})

@@ -2,7 +2,7 @@
 
 import pytest
 
-from steadyfit.llm.language import identify_language, learn_languages
+from steadyfit.llm.language import count_contexts, freeze_models, identify_language, learn_languages
 from tests.llm.brute_force import partial_matching_bits
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
@@ -31,6 +31,13 @@ def test_new_texts_are_identified(spark, max_nodes):
     assert all(row["lang_pred"] == row["lang"] and 0.9 < row["score"] <= 1 for row in rows)
 
 
+def test_counts_of_two_deliveries_add_up(spark):
+    first, second = (in_each_language(spark, 50, range(seed, seed + 2)) for seed in (0, 5))
+    in_parts = freeze_models(count_contexts(first).union(count_contexts(second)))
+    at_once = learn_languages(first.union(second))
+    assert by_id(identify_language(first, in_parts)) == by_id(identify_language(first, at_once))
+
+
 def test_the_whole_text_counts(spark):
     models = learn_languages(in_each_language(spark, 300, range(3)))
     mostly_german = documents(spark, [f"{prose(20_000, 1)} {prose(60_000, 2, 'de')}"])
