@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,15 +12,20 @@ from steadyfit import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `plans` and `streaming` that takes a session and a data folder."""
+    """The jobs in all modules of `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(entry.name), _is_job)
-            jobs |= {name: job for name, job in members if job.__module__ == entry.name}
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(jobs.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions that take a session and a data folder."""
+    members = inspect.getmembers(module, _is_job)
+    return {name: job for name, job in members if job.__module__ == module.__name__}
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

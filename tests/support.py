@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steadyfit.plain_sql import plain_sql
 from steadyfit.sources.commits import CommitFolder
-from steadyfit.sources.tables import SCHEMAS
 
 
 class Tables:
@@ -26,11 +25,9 @@ class Tables:
         self.spark, self.folder = spark, folder
         self.run_ahead: dict[Callable, Future] = {}
         self.database = duckdb.connect()
-        for name in SCHEMAS:
-            path = folder / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                self.database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in folder.glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            self.database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
 
     def frame(self, job: Callable, **options) -> DataFrame:
         return job(self.spark, str(self.folder), **options)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-import steadyfit
+from steadyfit import plans, streaming
 from steadyfit.catalog import all_jobs
 from steadyfit.plain_sql import plain_sql
 
@@ -17,5 +17,6 @@ def test_job_matches_sql(tables, name):
 
 
 def test_every_sql_file_belongs_to_a_job():
-    stated = {path.stem for path in Path(steadyfit.__file__).parent.rglob("*.sql")}
+    folders = (Path(package.__file__).parent for package in (plans, streaming))
+    stated = {path.stem for folder in folders for path in folder.rglob("*.sql")}
     assert stated - {"shared_terms"} == set(EXACT_JOBS)
