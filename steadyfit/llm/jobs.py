@@ -76,12 +76,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each document's measurements, and whether the standard policy keeps it.
 
-    `base_failed` says that even the minimal policy rejects it. The ledger is written to `out_dir`,
-    where other policies and ablations can read it.
+    `base_failed` says that even the minimal policy rejects it. Other policies can read the table
+    `ledger`, and the table `ablations` shows what each rule of each policy alone removes.
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    folder = job_folder(spark, "quality_ledger", out_dir)
-    ledger = publish(quality_rules.rule_ledger(docs).drop("text"), folder)
+    out_dir = job_folder(spark, "quality-rules", out_dir)
+    ledger = publish(quality_rules.rule_ledger(docs).drop("text"), f"{out_dir}/ledger")
+    publish(quality_rules.ablate(ledger), f"{out_dir}/ablations")
     return quality_rules.apply_policy(ledger).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality_rules.MINIMAL.keeps()).alias("base_failed"),

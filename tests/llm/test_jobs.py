@@ -1,19 +1,23 @@
-"""The jobs on the sample tables, against brute force and held-out labels."""
+"""The jobs on the sample tables, against plain SQL, brute force and held-out labels."""
 
 import html
 import os
 import re
 import struct
 from hashlib import sha256
+from pathlib import Path
 from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from steadyfit.llm import jobs
+from steadyfit import read_output
+from steadyfit.llm import cli, jobs
+from steadyfit.plain_sql import plain_sql
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
+from tests.support import Tables
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +34,19 @@ def texts(folder) -> dict[int, str]:
     return {row["doc_id"]: row["text"] or "" for row in table(folder, "documents")}
 
 
+@pytest.mark.parametrize("job", [job for job in cli.JOBS.values() if plain_sql(job)])
+def test_exact_jobs_match_their_sql(spark, job):
+    Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01").assert_matches_sql(job)
+
+
+def test_the_command_writes_a_jobs_result_and_tables(spark, folder, texts, tmp_path):
+    cli.main(["quality_verdicts", folder, str(tmp_path)])
+    result = read_output(spark, f"{tmp_path}/result")
+    ablations = read_output(spark, f"{tmp_path}/ablations")
+    assert result.count() == len(texts)
+    assert ablations.filter("policy = 'standard-1'").first().n_kept == result.filter("kept").count()
+
+
 def test_license_report(spark, folder, texts):
     phrases = {
         "under the mit license": "mit",
