@@ -125,7 +125,7 @@ def _with_saving(histogram: DataFrame) -> DataFrame:
     def distances_up_to(reach: int) -> Column:
         below = in_stretch.rangeBetween(Window.unboundedPreceding, reach)
         n, moment = (F.expr(f"sum({term})").over(below) for term in ("n", "n * place"))
-        return (F.col("place") + reach) * n - moment
+        return F.zeroifnull((F.col("place") + reach) * n - moment)
 
     saving = distances_up_to(_STEPS) - 2 * distances_up_to(0) + distances_up_to(-_STEPS)
     return (
