@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from steadyfit.llm.language import identify_language
 from steadyfit.llm.mixing import mix_sources
 from steadyfit.llm.near_duplicates import drop_near_duplicates
 from steadyfit.llm.repeated_spans import remove_repeats
-from steadyfit.sources.workspace import store, store_only_result
+from steadyfit.session import build_session
+from steadyfit.sources.commits import CommitFolder, read_output
+from steadyfit.sources.workspace import job_folder, scratch_scope
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -72,13 +76,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `<sf_dir>/documents.parquet`, through Parquet in the shared folder."""
-
-    def apply_stages() -> DataFrame:
-        docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-        for _, stage in STAGES[:-1]:
-            docs = store(stage(spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `<sf_dir>/documents.parquet`, and return the last one's rows.
 
-    return store_only_result(spark, apply_stages)
+    Each stage's output is written under `out_dir`, by default a new part of the shared folder, and
+    is read back for the next. A run that was stopped goes on after its last finished stage if it is
+    given the same `out_dir`. Once the input files have changed, it starts over in a new subfolder.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    out_dir = f"{job_folder(spark, 'corpus', out_dir)}/input-{_digest_of_listing(docs)}"
+    for name, stage in STAGES:
+        output = CommitFolder(spark, f"{out_dir}/{name}")
+        if not output.exists():
+            with scratch_scope(spark):
+                output.commit(stage(spark, docs, sf_dir).write.parquet, full=True)
+        docs = read_output(spark, output.path)
+    return docs
+
+
+def _digest_of_listing(table: DataFrame) -> str:
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    return table.selectExpr(f"hex(coalesce(bit_xor(DISTINCT {file}), 0))").first()[0]
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where each stage's output goes")
+    print(f"wrote {run(build_session(), **vars(parser.parse_args())).count()} tokenized documents")
