@@ -1,10 +1,12 @@
 """The pipeline on a corpus with planted cases."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from steadyfit.sources.workspace import store
 from tests.llm.corpus import ODD_TEXTS, by_id, document_table, edited, prose, with_clashes
+from tests.support import Stopped, stop_before_write
 
 CLEAN = [prose(200, seed, lang) for seed, lang in enumerate(["en", "de", "fr"] * 8)]
 PASSAGE = prose(60, 100)
@@ -53,3 +55,22 @@ def test_each_stage_does_its_work_and_leaves_clean_documents_alone(spark):
 def test_an_empty_table_runs_through(spark, tmp_path):
     pq.write_table(corpus()[:0], tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def drop_first(spark, docs, sf_dir):
+        seen.append(docs.count())
+        return docs.orderBy("doc_id").offset(1)
+
+    def run() -> int:
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    pq.write_table(corpus()[:5], tmp_path / "documents.parquet")
+    with stop_before_write("two"), pytest.raises(Stopped):
+        run()
+    assert run() == 3 and seen == [5, 4, 4]
+    pq.write_table(corpus()[:9], tmp_path / "documents.parquet")
+    assert run() == 7 and seen[3:] == [9, 8]
