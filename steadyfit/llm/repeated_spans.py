@@ -14,18 +14,20 @@ of each different window, and the same steps run on those, until no anchor is sp
 
 from collections.abc import Callable
 from functools import partial
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit.functions.naming import named
 from steadyfit.llm.frames import (
+    Stash,
+    in_few_files,
     let,
     or_empty,
     per_block,
     per_slice,
     sieve,
+    stash,
     tasks_for,
     with_fields,
     with_found,
@@ -36,6 +38,7 @@ from steadyfit.sources.workspace import materialize_and_measure, store, store_on
 
 WINDOW = 200
 
+_ANCHOR_GROWTH = 12
 _PIECE_WINDOWS = 1 << 17
 _PLACE_BYTES = 4096
 _SHARD_BYTES = 2 << 20
@@ -94,70 +97,61 @@ def _with_spans(
 
 def _spans(pieces: DataFrame, window: int, block_copies: int) -> DataFrame:
     """The `spans` of each document that has any, from pieces that start at byte `first` of it."""
-    repeats = []
-    for level in count():
-        # What a split anchor passes on would gather at that anchor again, so longer ones are used.
-        anchor_bytes = window if level else max(window // 3, 1)
-        found, totals = materialize_and_measure(
-            _search(pieces, window, anchor_bytes, block_copies, level), store, n_open="count(data)"
-        )
-        repeats.append(found.filter("data IS NULL"))
-        if not totals["n_open"]:
-            break
-        pieces = found.filter("data IS NOT NULL").drop("stop")
+    levels: list[Stash] = []
+    while not levels or levels[-1].measured["n_open"]:
+        levels.append(_search(pieces, window, block_copies, len(levels)))
+        pieces = levels[-1].rows.filter("data IS NOT NULL").drop("stop")
     edges = (
-        unite(repeats)
+        unite(found.rows.filter("data IS NULL") for found in levels)
         .groupBy("doc_id", "content")
-        .agg(
-            F.sort_array(F.collect_list("first")).alias("starts"),
-            F.sort_array(F.collect_list(F.col("stop") + window - 1)).alias("stops"),
-        )
+        .agg(F.collect_set(F.struct("first", "stop")).alias("runs"))
+        .withColumn("starts", F.expr("sort_array(runs.first)"))
+        .withColumn("stops", F.expr(f"sort_array(transform(runs.stop, at -> at + {window - 1}))"))
     )
     # With both ends sorted apart, the cover breaks exactly where a start lies beyond the last stop.
     opening = "filter(starts, (start, i) -> i = 0 OR start > stops[i - 1])"
     closing = "filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < starts[i + 1])"
     spans = f"zip_with({opening}, {closing}, (a, b) -> named_struct('start', a, 'stop', b))"
-    return edges.selectExpr("doc_id", "content", f"{spans} AS spans")
+    by_document = edges.selectExpr("doc_id", "content", f"{spans} AS spans")
+    return in_few_files(by_document, levels[0].n_rows)
 
 
-def _search(
-    pieces: DataFrame, window: int, anchor_bytes: int, block_copies: int, seed: int
-) -> DataFrame:
-    """One pass of the three steps."""
+def _search(pieces: DataFrame, window: int, block_copies: int, level: int) -> Stash:
+    """One pass of the three steps. Its `n_open` rows that have `data` need another."""
+    spark = pieces.sparkSession
     pieces = pieces.withColumn("piece", F.xxhash64("doc_id", "content", "first"))
-    cut = partial(windows.anchor_runs, window=window, anchor_bytes=anchor_bytes, seed=seed)
-    runs, totals = materialize_and_measure(
-        per_slice(pieces.select("piece", "data"), "data", cut, windows.RUNS, 1 << 16),
-        store,
-        n_bytes="sum(stop - first)",
+    routes = store_only_result(spark, lambda: _routes(pieces, window, block_copies, level))
+    n_runs, n_windows = (
+        routes.select(F.inline("runs")).selectExpr("count(*)", "sum(stop - first)").first()
     )
-    runs = runs.withColumn("place", F.expr(f"xxhash64(piece, first div {_PLACE_BYTES}, {seed})"))
+    likely, _ = sieve(pieces, F.col("piece"), routes.select("piece"))
+    cut = partial(windows.cut_regions, window=window)
+    regions = per_slice(likely.join(routes, "piece"), "data", cut, windows.REGIONS, 32 << 20)
+    find = partial(windows.find_repeats, window=window)
+    found = per_block(regions, find, windows.FINDINGS, tasks_for(spark, n_windows), _SHARD_BYTES)
+    return stash(found, n_runs, n_open="count(data)")
+
+
+def _routes(pieces: DataFrame, window: int, block_copies: int, level: int) -> DataFrame:
+    """Per `piece` that has any, its `runs` of windows with a shared anchor, and their blocks."""
+    # What a split anchor passes on would gather at that anchor again, so anchors grow with each
+    # level, from a third of the window to all of it. The longer they are, the more runs there are.
+    anchor_bytes = window - 2 * window // 3 // _ANCHOR_GROWTH**level
+    cut = partial(windows.anchor_runs, window=window, anchor_bytes=anchor_bytes, seed=level)
+    runs = per_slice(pieces.select("piece", "data"), "data", cut, windows.RUNS, 1 << 16)
+    runs, totals = materialize_and_measure(runs, store, n="count(*)")
+    place = F.expr(f"xxhash64(piece, first div {_PLACE_BYTES}, {level})")
+    anchors = runs.groupBy("anchor").agg(F.sum("sightings").alias("n"), F.min(place).alias("home"))
     # Stored, so that Spark can split a hot anchor when it is joined back.
-    shared = store(
-        runs.groupBy("anchor")
-        .agg(F.sum("sightings").alias("n"), F.min("place").alias("home"))
-        .filter("n > 1")
-    )
+    shared = stash(anchors.filter("n > 1"), totals["n"]).rows
+    likely, _ = sieve(runs, F.col("anchor"), shared.select("anchor"))
     # A power of two, so that the anchors along one passage are nearly always split alike.
     n_parts = F.expr(f"shiftleft(1L, int(greatest(ceil(log2(n / {block_copies})), 0)))")
-    block = F.xxhash64("home", n_parts, F.pmod("place", n_parts))
+    block = F.xxhash64("home", n_parts, F.pmod(place, n_parts))
     routed = F.struct("first", "stop", block.alias("block"), (n_parts > 1).alias("is_split"))
-    routes = store(
-        runs.join(shared, "anchor")
-        .groupBy("piece")
-        .agg(F.sort_array(F.collect_set(routed)).alias("runs"))
-    )
-    likely, _ = sieve(pieces, F.col("piece"), routes.select("piece"))
-    regions = per_slice(
-        likely.join(routes, "piece"),
-        "data",
-        partial(windows.cut_regions, window=window),
-        windows.REGIONS,
-        n_bytes=32 << 20,
-    )
-    n_tasks = tasks_for(pieces.sparkSession, totals["n_bytes"])
-    find = partial(windows.find_repeats, window=window)
-    return per_block(regions, find, windows.FINDINGS, n_tasks, _SHARD_BYTES)
+    by_piece = likely.join(shared, "anchor").groupBy("piece")
+    routes = by_piece.agg(F.sort_array(F.collect_set(routed)).alias("runs"))
+    return in_few_files(routes, totals["n"])
 
 
 def _kept(spans: Column, whole_characters: bool = False) -> Column:
