@@ -6,7 +6,8 @@ large for one tile takes three steps, so that none is capped and no link is lost
 1. It is dealt into blocks twice over, which connects a crowd of near copies at linear cost.
 2. A count rules out the members with too many shingles that no other component has, such as pages
    on one template.
-3. The *strays*, who are still outside the circle's largest component, meet all other members.
+3. The *strays*, who are still outside the circle's largest component, meet all other members. If
+   they are many, that takes several passes, none of which copies a text more than a few times.
 
 Aggregates are stored before they are joined back, which lets Spark split a hot key in that join.
 """
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit.llm.components import connected_components, relabel
-from steadyfit.llm.frames import Stash, per_block, per_slice, sieve, stash, tasks_for
+from steadyfit.llm.frames import Stash, in_few_files, per_block, per_slice, sieve, stash, tasks_for
 from steadyfit.llm.kernels import sketches
-from steadyfit.sources.workspace import materialize_and_measure, store
+from steadyfit.operators.groups import unite
+from steadyfit.sources.workspace import materialize_and_measure, store, store_only_result
 
 # What tells the rows of a circle apart, as an id may come with several texts.
 MEMBER = "xxhash64(doc_id, text) AS member"
@@ -30,7 +32,8 @@ _PLACES = f"ceil(n_shingles / {_SHINGLES_PER_PLACE})"
 _SHINGLES_PER_COUNT = 1 << 19
 _BYTES_PER_SHINGLE = 8
 # A stray's text is copied once for each block of its circle, so those blocks are larger.
-_STRAY_BLOCK_FACTOR = 4
+_STRAY_BLOCK_FACTOR = 2
+_COPIES_PER_PASS = 8
 
 
 @dataclass(frozen=True)
@@ -53,40 +56,49 @@ class Comparison:
         large = stash(sizes.filter("n_blocks > 1"), members.n_rows)
         texts = self._texts_of(members.rows).withColumnRenamed("doc_id", "label")
         links = self._links(_first_seats(members.rows, large.rows), texts, members.measured["size"])
-        labels = connected_components(links.rows)
+        labels = connected_components(store(links))
         if not large.n_rows:
             return labels
 
         crowded = members.rows.join(large.rows, "circle", "left_semi")
         crowded = relabel(crowded.selectExpr("*", "doc_id AS label"), "label", labels)
         links = self._links_of_strays(stash(crowded, members.n_rows))
-        if not links.n_rows:
-            return labels
-        return connected_components(links.rows.union(labels))
+        return labels if links.isEmpty() else connected_components(links.union(labels))
 
     def _texts_of(self, members: DataFrame) -> DataFrame:
         """At least the members' documents, each once."""
         likely, _ = sieve(self.docs, F.col("doc_id"), members.select("doc_id"))
         return likely.selectExpr("*", MEMBER).dropDuplicates(["member"])
 
-    def _links(self, seats: DataFrame, texts: DataFrame, n_shingles: int) -> Stash:
+    def _links(self, seats: DataFrame, texts: DataFrame, n_shingles: int) -> DataFrame:
         """The links between the `label`s of texts that have a seat in the same block."""
         compare = partial(sketches.link_tile, size=self.shingle_words, percent=self.percent)
         tiles = seats.join(texts, "member").select("block", "side", "label", "text")
         links = per_block(tiles, compare, sketches.LINKS, self._tasks_for(n_shingles))
-        return stash(links, n_shingles // _SHINGLES_PER_PLACE)
+        return in_few_files(links, n_shingles // _SHINGLES_PER_PLACE)
 
-    def _links_of_strays(self, members: Stash) -> Stash:
+    def _links_of_strays(self, members: Stash) -> DataFrame:
         labels = members.rows.select("member", "label", "n_shingles").dropDuplicates(["member"])
         texts, totals = materialize_and_measure(
             self._texts_of(members.rows).join(labels, "member"), store, size="sum(n_shingles)"
         )
         able = self._able_to_link(members, self._own_shingles(texts, totals["size"]))
         places = self.block_docs * _STRAY_BLOCK_FACTOR
-        n_copies = "coalesce(sum(n_stray * (n_stray + 2 * n_rest)), 0)"
-        layouts = stash(_stray_layouts(able, places), members.n_rows, n_copies=n_copies)
-        n_shingles = layouts.measured["n_copies"] * places * _SHINGLES_PER_PLACE
-        return self._links(_stray_seats(able, layouts.rows), texts, n_shingles)
+        layouts, _, blocks = stash(
+            _stray_layouts(able, places),
+            members.n_rows,
+            different="coalesce(sum(n_stray + n_rest), 1)",
+            seated="coalesce(sum(n_stray * (n_stray + 2 * n_rest)), 0)",
+        )
+        n_passes = blocks["seated"] // (blocks["different"] * _COPIES_PER_PASS) + 1
+        shingles_per_pass = blocks["seated"] * places * _SHINGLES_PER_PLACE // n_passes
+
+        def compare(number: int) -> DataFrame:
+            seats = _stray_seats(able, layouts).filter(F.pmod("block", n_passes) == number)
+            return self._links(seats, texts, shingles_per_pass)
+
+        spark = self.docs.sparkSession
+        return unite(store_only_result(spark, partial(compare, n)) for n in range(n_passes))
 
     def _own_shingles(self, texts: DataFrame, n_shingles: int) -> DataFrame:
         """For each member that has any, at most `n_own`: its shingles that no other label has."""
