@@ -33,7 +33,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for themselves.
-CLASHING = "result found row block piece data content first score size count label side".split()
+CLASHING = """
+    result found keys row block piece data content first score size count label side member
+    word bits
+""".split()
 
 
 def prose(n_words: int, seed: int, lang: str = "en") -> str:

@@ -82,6 +82,11 @@ def test_broken_markup_never_fails(parts):
     assert all(block == " ".join(block.split()) for block in blocks)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    page = spark.createDataFrame([(b"<main>caf\xe9 au lait</main>",)], "html BINARY")
+    assert extract_main_text(page).first()["text"] == "caf\N{REPLACEMENT CHARACTER} au lait"
+
+
 def test_null_empty_deep_and_long_pages(spark):
     sources = [None, "", "<div>" * 20_000 + STORY, f"<p>{STORY} 🙂" * 3000]
     pages = spark.createDataFrame(list(enumerate(sources)), "page_id INT, html STRING")
