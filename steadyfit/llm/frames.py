@@ -1,5 +1,7 @@
 """What the operators share: adding results to a caller's rows, and running kernels on blocks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, NamedTuple
 
@@ -109,9 +111,11 @@ def per_text(
     layout = _arrow_schema(schema)
 
     @F.arrow_udf(schema)
-    def apply(batch: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(kernel(batch[part]), layout) for part in slices(batch, n_bytes)]
-        return pa.concat_batches(parts).to_struct_array()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch, n_bytes):
+                yield pa.record_batch(kernel(batch[part]), layout).to_struct_array()
+        _return_freed_memory()
 
     return apply(texts)
 
@@ -130,6 +134,7 @@ def per_slice(
         for batch in batches:
             for part in slices(batch[texts], n_bytes):
                 yield pa.record_batch(kernel(batch[part]), layout)
+        _return_freed_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -157,6 +162,7 @@ def per_block(
             size += block.get_total_buffer_size()
         if pack:
             yield pa.record_batch(kernel(pa.concat_batches(pack)), layout)
+        _return_freed_memory()
 
     by_block = rows.repartition(n_tasks, "block").sortWithinPartitions("block")
     return by_block.mapInArrow(apply, schema)
@@ -167,6 +173,13 @@ def tasks_for(spark: SparkSession, n_bytes: int | None) -> int:
     return max(settings.task_count(spark), (n_bytes or 0) // _BYTES_PER_TASK)
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and its allocators would each keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:

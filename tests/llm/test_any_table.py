@@ -48,3 +48,11 @@ def test_odd_rows_pass_with_their_other_columns_and_no_rows_give_none(spark, nam
 
     nothing = operator(docs.filter("doc_id < 0"))
     assert nothing.columns == result.columns and nothing.collect() == []
+
+
+def test_operators_on_single_texts_run_side_by_side_and_once_each(spark, capsys):
+    scored = OPERATORS["quality"][0](scan_licenses(round_trip(documents(spark, ["CC BY-NC"]))))
+    row = scored.first()
+    assert (row["n_words"], row["score"]) == (3, 0.5) and row["decoded"].startswith("cc")
+    scored.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 3
