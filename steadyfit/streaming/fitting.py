@@ -54,7 +54,7 @@ def stream_best_candidate(
         totals = round_score(scores.append(totals, batch_id))
         leaders.append(lowest(totals, SET, "total_score", "model_id"), batch_id)
 
-    points = point_stream(spark, data_dir).select("point_id", "set_id", "x", "y")
+    points = point_stream(spark, data_dir).select("point_id", "set_id", "x", "y", "received_at")
     feeds.catch_up(points, feeds.SeenPoints(out_dir).only_new(add_points), out_dir)
     return leaders.read()
 
