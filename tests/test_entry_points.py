@@ -44,6 +44,15 @@ def test_fit_command(spark, tmp_path, capsys):
         assert part in report
 
 
+@pytest.mark.parametrize("variant, score", [("zipped", 7), ("accumulate", 70), ("replacement", 7)])
+def test_fit_command_variants(spark, tmp_path, capsys, variant, score):
+    path = tmp_path / "points.csv"
+    path.write_text("x,y\n" + "".join(f"{i},{3 * i + 1}\n" for i in range(500)) + "1,")
+    assert main(["fit", str(path), "--iterations=10", "--cutoff=7", "--variant", variant]) == 0
+    report = capsys.readouterr().out
+    assert "y = 3.0 * x + 1.0" in report and f"score:   {score}.0" in report
+
+
 def test_fit_command_without_usable_points(spark, tmp_path):
     (tmp_path / "empty.csv").write_text(",x,y\n")
     assert main(["fit", str(tmp_path)]) == 1

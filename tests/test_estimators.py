@@ -6,10 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from steadyfit.kernels.regression import least_absolute_in_block
+from steadyfit.operators.groups import by_size
+from steadyfit.operators.regression import fit_least_absolute
 from steadyfit.plans import candidates, diagnostics, estimators, learning
 from tests import brute_force as brute
 from tests.awkward_tables import START, write_table
 from tests.brute_force import close, groups_with_a_line, usable
+from tests.support import points_frame
 
 RESIDUALS = """
     SELECT *, abs(y - (a * x + b)) AS residual FROM sample_points JOIN point_sets USING (set_id)
@@ -43,6 +46,17 @@ def test_least_absolute_lines(tables):
         assert fit.abs_error <= 1.001 * least_absolute_error(points) + 0.001 * len(points)
 
 
+def test_a_set_that_converges_slowly_is_followed_to_the_end(spark, either_size):
+    # Two crossing lines of almost equal pull, between which the fit creeps for 17 passes.
+    random = np.random.default_rng(110)
+    x = random.lognormal(0, 3, 300)
+    y = 1000 * x * random.choice([1, 1, -1], 300) + random.normal(size=300)
+    points = np.column_stack([x, y])
+    fit = by_size(points_frame(spark, points), ["set_id"], fit_least_absolute).first()
+    assert fit.abs_error == close(brute.line_distances(points, fit.a, fit.b).sum())
+    assert fit.abs_error <= 1.001 * least_absolute_error(points)
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(-4, 4)), min_size=2, max_size=30))
 def test_descent_is_exact_where_many_points_are_collinear(grid_points):
