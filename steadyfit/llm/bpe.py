@@ -7,7 +7,7 @@ The merging and the decoding are done by this module.
 import json
 import re
 from functools import cached_property
-from itertools import chain, pairwise, repeat
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -92,18 +92,12 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        chunks = [text.split() if self._drops_spaces else [text] for text in raw]
-        if len(self.remembered) > _REMEMBERED:
-            self.remembered.clear()
-        known = self.remembered
-        fresh = list(set(chain.from_iterable(chunks)).difference(known))
-        known.update(zip(fresh, self._encode_chunks(fresh)))
-        packed = [b"".join(map(known.__getitem__, of_text)) for of_text in chunks]
-        for chunk in fresh:
-            if len(chunk) > _LONGEST_REMEMBERED:
-                del known[chunk]
-        return pa.array(packed, pa.binary())
+        if not self._drops_spaces:
+            return self._recall_or_encode(texts)
+        split = pc.ascii_split_whitespace(texts)
+        chunks = split.flatten().dictionary_encode()
+        packed = self._recall_or_encode(chunks.dictionary).take(chunks.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed), b"")
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -118,29 +112,48 @@ class Codec:
         joined = pc.binary_join(lists, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def _recall_or_encode(self, texts: pa.Array) -> pa.Array:
+        if len(self.remembered) > _REMEMBERED:
+            # Common chunks are met early, so it is the later ones that make room.
+            self.remembered = dict(islice(self.remembered.items(), _REMEMBERED * 3 // 4))
+        chunks = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self.remembered.get, chunks))
+        fresh = [i for i, ids in enumerate(packed) if ids is None]
+        for i, ids in zip(fresh, self._encode_chunks([chunks[i] for i in fresh])):
+            packed[i] = ids
+            if len(chunks[i]) <= _LONGEST_REMEMBERED:
+                self.remembered[chunks[i]] = ids
+        return pa.array(packed, pa.binary())
+
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        symbols, sizes, ends = [], [], [0]
-        id_of, unknown = self.ids.get, repeat(GONE)
-        for chunk in chunks:
-            for part in self._split_at_added(chunk.decode(errors="replace")):
-                if part in self.added:
-                    symbols.append(self.added[part])
-                    sizes.append(1)
-                    continue
-                for word in self._words(part):
-                    symbols += map(id_of, word, unknown)
-                    symbols[-1] = id_of(word[-1] + self.word_end, GONE)
-                    sizes.append(len(word))
-            ends.append(len(symbols))
+        symbols, word_bounds, chunk_bounds = self._spell(chunks)
         # A character that the vocabulary lacks is dropped before merging.
-        symbols = np.array(symbols, np.int64)
         known_before = offsets_of(symbols != GONE)
-        sizes = np.diff(known_before[offsets_of(sizes)])
+        sizes = np.diff(known_before[word_bounds])
         merged = merge_words(symbols[symbols != GONE], sizes, self.merges)
         packed = merged[merged != GONE].astype("<u4").tobytes()
-        cuts = 4 * offsets_of(merged != GONE)[known_before[ends]]
+        cuts = 4 * offsets_of(merged != GONE)[known_before[chunk_bounds]]
         return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
 
+    def _spell(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of single characters and added tokens, and the offsets of words and chunks."""
+        words, added_at, ends = [], {}, [0]
+        for chunk in chunks:
+            for part in self._split_at_added(chunk.decode(errors="replace")):
+                if part in self.added:
+                    added_at[len(words)] = self.added[part]
+                    words.append(part[0])
+                else:
+                    words += self._words(part)
+            ends.append(len(words))
+        bounds = offsets_of(np.fromiter(map(len, words), int))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        inner, final = self._character_ids
+        symbols = inner.take(characters, mode="clip")
+        symbols[bounds[1:] - 1] = final.take(characters[bounds[1:] - 1], mode="clip")
+        symbols[bounds[list(added_at)]] = list(added_at.values())
+        return symbols, bounds, bounds[ends]
+
     def _words(self, text: str) -> list[str]:
         normalise, cut = self._text_steps
         return [word for word, _ in cut(normalise(text))]
@@ -151,6 +164,15 @@ class Codec:
         normalise = str if normalizer is None else normalizer.normalize_str
         return normalise, self.text_rules.pre_tokenizer.pre_tokenize_str
 
+    @cached_property
+    def _character_ids(self) -> np.ndarray:
+        """By code point, the id within a word and that at its end. The last entries are `GONE`."""
+        highest = max(ord(token[0]) for token in self.ids)
+        characters = [chr(point) for point in range(highest + 2)]
+        return np.array(
+            [[self.ids.get(one + end, GONE) for one in characters] for end in ("", self.word_end)]
+        )
+
     @cached_property
     def _split_at_added(self):
         longest_first = sorted(self.added, key=len, reverse=True)

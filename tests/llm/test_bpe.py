@@ -45,6 +45,13 @@ def test_any_text_gets_the_librarys_ids(codec, library, texts):
         assert packed == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_forgetting_chunks_changes_nothing(codec, monkeypatch):
+    texts = pa.array([prose(500, 3)])
+    remembering = codec.encode(texts)
+    monkeypatch.setattr(bpe, "_REMEMBERED", 40)
+    assert codec.encode(texts) == remembering and len(codec.remembered) <= 540
+
+
 def test_all_three_operators_match_the_library(spark, path, library):
     docs = documents(spark, TEXTS)
     in_two_steps = by_id(bpe.decode(bpe.encode(docs, path), path))
