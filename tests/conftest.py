@@ -33,10 +33,12 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     # The jobs are too short to repay the JVM's optimising compiler.
+    # Hadoop starts a process for each local file, so checksum files would double that cost.
     # A zone with daylight saving time shows up any step that treats UTC times as local.
     chosen = {
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
     }

@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
-from pyspark.sql import Window
 
 from steadyfit import FREE_LINE, LINE, PARABOLA, PLANE, FitRules, fit_line
 from steadyfit.kernels.bounds import loss_bounds
@@ -81,7 +80,7 @@ def test_grid_bounds_hold_every_score(spark, sets, points, cutoffs):
 def test_few_lines_are_scored_and_every_improvement_is_among_them(spark, sets, points):
     lines = with_exact_scores(pd.concat(map(drawn_lines, sets), ignore_index=True), sets)
     models = frame_of(spark, **lines.drop(columns="exact"))
-    contest = Contest(rivals=Window.partitionBy("set_id").orderBy("slot"))
+    contest = Contest(so_far=True)
     score = partial(score_models, models=models, contest=contest)
     scored = by_size(points, ["set_id"], score, partners=models).toPandas().merge(lines)
     improvements = lines[lines.exact <= lines.groupby("set_id").exact.cummin()]
