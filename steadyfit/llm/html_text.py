@@ -108,7 +108,8 @@ class BlockRules:
 class Place(NamedTuple):
     """An open element, with what it and the elements around it say about their text.
 
-    `article` numbers the nearest element that the markup names as an article or as the main part.
+    `article` numbers the nearest element that the markup names as an article or as the main part,
+    and `outer_article` the next such element around that.
     """
 
     tag: str = ""
@@ -118,6 +119,7 @@ class Place(NamedTuple):
     is_unshown: bool = False
     furniture: str = ""
     article: int = 0
+    outer_article: int = 0
     in_link: bool = False
     in_heading: bool = False
 
@@ -134,6 +136,16 @@ class Block(NamedTuple):
     link_density: float
     place: Place
 
+    @property
+    def is_named(self) -> bool:
+        """Whether the markup counts it to an article's own text."""
+        return self.place.in_article and not self.place.furniture
+
+    @property
+    def is_headline(self) -> bool:
+        """Whether it is a top heading that does not lead to another page."""
+        return self.place.box_tag == "h1" and not self.link_density
+
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """The pages with `text`, the main text of their whole `html`, and its length `n_chars`.
@@ -153,28 +165,63 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """One page's main text. Where the markup names an article, only its blocks are candidates."""
-    blocks = _BlockReader().read(html)
+    """One page's main text. Both passes see all blocks, and a named article can only add some."""
+    blocks = _unname_cards(_BlockReader().read(html), rules)
+    labels = _first_labels(blocks, rules)
+    kept = _follow_neighbours(blocks, labels, edge=BAD)
     article = _named_article(blocks)
-    blocks = article or blocks
-    kept = _follow_neighbours(blocks, _first_labels(blocks, rules), edge=GOOD if article else BAD)
+    within = _follow_neighbours([blocks[i] for i in article], [labels[i] for i in article], GOOD)
+    for i, is_kept in zip(article, within):
+        kept[i] |= is_kept
     return "\n\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 
-def _named_article(blocks: list[Block]) -> list[Block]:
-    """The headline, and the article with more text than all others, such as teasers and replies."""
-    named = [block for block in blocks if block.place.in_article and not block.place.furniture]
-    sizes = Counter()
-    for block in named:
-        sizes[block.place.article] += len(block.text)
-    dominant = [number for number, size in sizes.items() if 2 * size > sizes.total()]
+def _unname_cards(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks, with cards as plain containers if the page has prose elsewhere.
+
+    A card is named as an article but has little text of its own: a teaser that links away, a reply
+    within a longer article, or a frame around another one.
+    """
+    sizes = _article_sizes(blocks)
+    named = [block for block in blocks if block.is_named]
+    teasers = {place.article for _, links, place in named if links > rules.many_links_in_article}
+    teasers -= {block.place.article for block in named if block.is_headline}
+    replies = {place.article for _, _, place in named if sizes[place.outer_article] >= rules.long}
+    frames = {place.outer_article for _, _, place in named if sizes[place.article] >= rules.long}
+    cards = {number for number in teasers | replies | frames if 0 < sizes[number] < rules.long}
+    others = (block for block in blocks if block.place.article not in cards)
+    if not cards or not any(_judge_alone(block, rules) in (GOOD, LIKELY) for block in others):
+        return blocks
+
+    def unnamed(block: Block) -> Block:
+        place = block.place
+        if place.article not in cards or block.is_headline:
+            return block
+        boxes = place.article, place.boxes[1]
+        return block._replace(place=place._replace(article=0, boxes=boxes))
+
+    return list(map(unnamed, blocks))
+
+
+def _named_article(blocks: list[Block]) -> list[int]:
+    """The positions of the headline and of the article with more text than all others together."""
+    sizes = _article_sizes(blocks)
+    dominant = [number for number, size in sizes.most_common(1) if 2 * size > sizes.total()]
     return dominant and [
-        block
-        for block in named
-        if block.place.article in dominant or block.place.box_tag == "h1" and not block.link_density
+        i
+        for i, block in enumerate(blocks)
+        if block.is_named and (block.place.article in dominant or block.is_headline)
     ]
 
 
+def _article_sizes(blocks: list[Block]) -> Counter:
+    sizes = Counter()
+    for block in blocks:
+        if block.is_named:
+            sizes[block.place.article] += len(block.text)
+    return sizes
+
+
 def _first_labels(blocks: list[Block], rules: BlockRules) -> list[str]:
     """The first pass. A paragraph that is no prose stays undecided among paragraphs that are."""
     labels = [_judge_alone(block, rules) for block in blocks]
@@ -190,7 +237,7 @@ def _first_labels(blocks: list[Block], rules: BlockRules) -> list[str]:
 
 def _judge_alone(block: Block, rules: BlockRules) -> str:
     place = block.place
-    if place.in_article and place.in_heading:
+    if block.is_named and place.in_heading:
         return SHORT
     many_links = rules.many_links_in_article if place.in_article else rules.many_links
     if place.furniture or block.link_density > many_links:
@@ -307,6 +354,7 @@ class _BlockReader(HTMLParser):
             around.is_unshown or tag in _UNSHOWN_TAGS or _is_hidden(attributes),
             "" if is_main else _furniture_of(tag, role, attributes, around),
             self.n_elements if opens_article else around.article,
+            around.article if opens_article else around.outer_article,
             around.in_link or tag == "a" and "href" in attributes,
             around.in_heading or tag in _HEADINGS,
         )

@@ -52,6 +52,29 @@ def test_teasers_and_replies_are_not_the_article():
     assert STORY in main_text(f"<div><p>{STORY}</p></div>{LINKS}{teaser * 3}")
 
 
+TEASER = '<article><h1><a href="/tide">Tide</a></h1><p>Read why it rose.</p></article>'
+LONGER_TEASER = TEASER.replace("it rose", "it rose, and when it will fall again")
+
+
+@pytest.mark.parametrize("teasers", [TEASER, TEASER + LONGER_TEASER], ids=["one", "unequal"])
+@pytest.mark.parametrize("between", ["", LINKS], ids=["adjacent", "apart"])
+def test_teasers_do_not_displace_an_unmarked_story(teasers, between):
+    story = f"<div><h1>Flood</h1><p>{STORY}</p><p>The end.</p></div>"
+    for page in (story + between + teasers, teasers + between + story):
+        assert main_text(page).split("\n\n") == ["Flood", STORY, "The end."]
+
+
+@pytest.mark.parametrize("rest", [OTHER, OTHER[:100], "The end.", "河水上涨。" * 20], ids=len)
+def test_a_story_in_two_articles_stays_whole(rest):
+    page = f"<article><p>{STORY}<p>{STORY}</article><article><h2>Later</h2><p>{rest}</article>"
+    assert main_text(page).split("\n\n") == [STORY, STORY, "Later", rest]
+
+
+def test_good_prose_outside_the_article_stays():
+    page = f"<article><p>{STORY}<p>{STORY}</article>{LINKS}<div><p>{OTHER}</p></div>"
+    assert main_text(page).split("\n\n") == [STORY, STORY, OTHER]
+
+
 def test_a_listing_among_prose_stays():
     listing = " ".join(f"gauge{n}=12.{n};" for n in range(20))
     page = f"{LINKS}<div><p>{STORY}</p><pre>{listing}</pre></div><div><p>{listing}</p></div>"
