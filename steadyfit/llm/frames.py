@@ -58,7 +58,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """The rows with each field of a struct as a column, in place of any column of its name."""
-    holder = _unused_name(rows, "result")
+    holder = unused_name(rows, "result")
     held = rows.withColumn(holder, result)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
@@ -74,7 +74,7 @@ def with_found(
 
     `keys` gives a row's value for each key column of the table. Null keys match each other.
     """
-    holder, own = _unused_name(rows, "found"), _unused_name(rows, "keys")
+    holder, own = unused_name(rows, "found"), unused_name(rows, "keys")
     # The keys are made before the join, so a text that serves only them is not shuffled.
     keyed = rows.withColumn(own, F.struct(*named(keys)))
     matches = [F.col(own)[name].eqNullSafe(F.col(holder)[name]) for name in keys]
@@ -180,7 +180,8 @@ def _return_freed_memory() -> None:
         c_library.malloc_trim(0)
 
 
-def _unused_name(rows: DataFrame, name: str) -> str:
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until no column has it."""
     taken = {column.lower() for column in rows.columns}
     while name in taken:
         name += "_"

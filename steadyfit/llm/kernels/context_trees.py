@@ -3,6 +3,7 @@
 A *gram* is a byte with the bytes before it, packed into one integer with the newest byte lowest.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,9 @@ from steadyfit.llm.kernels.arrays import flat_bytes, owners_of, run_starts
 
 _SPACES = int.from_bytes(b" " * 7)
 
+# Bits come in this many steps, so sums below 2^21 bits are exact in any order.
+_BIT_STEPS = 2.0**32
+
 
 class Level(NamedTuple):
     """A tree's contexts of one length, with the bits to code a byte seen there or to escape."""
@@ -74,21 +78,54 @@ def freeze(counts: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
             whole = shorter_totals[levels[-1].contexts.searchsorted(tails[starts] >> 8)]
         else:
             left_out, whole = np.minimum(kinds, 255), 256
-        escape_bits = np.log2(totals / kinds * (whole - left_out) / whole)
-        levels.append(Level(grams, np.log2(totals[owners_of(kinds)] / n), contexts, escape_bits))
+        escape_bits = _escape_bits(totals, kinds, whole, left_out)
+        levels.append(Level(grams, _bits(totals[owners_of(kinds)] / n), contexts, escape_bits))
         shorter_counts, shorter_totals = n, totals
     return levels
 
 
+def freeze_part(nodes: pd.DataFrame, order: int) -> list[Level]:
+    """Any of a tree's nodes, sorted by gram, as terms that add up to its code lengths.
+
+    A byte costs 8 bits and the escape of every known context, which lies with the context's first
+    node. A node that saw the byte takes back that escape and its tail's bits, and adds its own.
+    """
+    levels = []
+    for depth in range(order + 1):
+        at = {name: column.to_numpy() for name, column in nodes[nodes["depth"] == depth].items()}
+        escapes = _escape_bits(at["total"], at["kinds"], at["whole"], at["left_out"])
+        changes = _bits(at["total"] / at["n"]) - _bits(at["whole"] / at["tail_n"]) - escapes
+        firsts = at["is_first"]
+        levels.append(Level(at["gram"], changes, at["gram"][firsts] >> 8, escapes[firsts]))
+    return levels
+
+
+def _escape_bits(totals, kinds, whole, left_out) -> np.ndarray:
+    return _bits(totals / kinds * (whole - left_out) / whole)
+
+
+def _bits(odds: np.ndarray) -> np.ndarray:
+    return np.rint(np.log2(odds) * _BIT_STEPS) / _BIT_STEPS
+
+
 def code_lengths(texts: pa.Array, trees: list[list[Level]]) -> np.ndarray:
     """The bits that each tree needs for each whole text, with one column per tree."""
+    return _sum_over_grams(texts, trees, _gram_bits)
+
+
+def length_changes(texts: pa.Array, parts: list[list[Level]]) -> np.ndarray:
+    """What each `freeze_part` adds to each text's 8 bits a byte, with one column per part."""
+    return _sum_over_grams(texts, parts, _gram_changes)
+
+
+def _sum_over_grams(texts: pa.Array, trees: list[list[Level]], bits_of: Callable) -> np.ndarray:
     grams, offsets = grams_of(texts, len(trees[0]) - 1)
     codes, different = pd.factorize(grams, size_hint=1 << 15)
     by_gram = np.argsort(different)
     has_bytes = np.diff(offsets) > 0
     lengths, bits = np.zeros((len(texts), len(trees))), np.empty(len(different))
     for column, tree in enumerate(trees):
-        bits[by_gram] = _gram_bits(different[by_gram], tree)
+        bits[by_gram] = bits_of(different[by_gram], tree)
         lengths[has_bytes, column] = np.add.reduceat(bits.take(codes), offsets[:-1][has_bytes])
     return lengths
 
@@ -109,6 +146,19 @@ def _gram_bits(grams: np.ndarray, tree: list[Level]) -> np.ndarray:
     return bits
 
 
+def _gram_changes(grams: np.ndarray, part: list[Level]) -> np.ndarray:
+    bits = np.zeros(len(grams))
+    for order, level in enumerate(part):
+        tails = grams & gram_mask(order)
+        if len(level.grams):
+            at, is_seen = _find(level.grams, tails)
+            bits += level.symbol_bits[at] * is_seen
+        if len(level.contexts):
+            at, is_known = _find(level.contexts, tails >> 8)
+            bits += level.escape_bits[at] * is_known
+    return bits
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = keys.searchsorted(wanted).clip(max=len(keys) - 1)
     return at, keys[at] == wanted

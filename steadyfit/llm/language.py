@@ -1,18 +1,26 @@
 """Language identification by compression: a text has the language whose model codes it shortest."""
 
-from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from steadyfit.llm.frames import or_empty, per_slice, per_text, stash, with_fields
+from steadyfit.llm.frames import (
+    or_empty,
+    per_slice,
+    per_text,
+    stash,
+    unused_name,
+    with_fields,
+    with_found,
+)
 from steadyfit.llm.kernels import context_trees
-from steadyfit.sources.workspace import scratch_scope
+from steadyfit.llm.kernels.arrays import flat_bytes, offsets_of, owners_of
+from steadyfit.sources.workspace import materialize, scratch_scope, store
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -20,14 +28,28 @@ MAX_NODES = 2_000_000
 
 _MOST_LANGUAGES = 10_000
 _SLICE_BYTES = 2 << 20
+_VERDICT = "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE"
+_CHANGE = np.dtype([("language", "<i4"), ("bits", "<f8")])
+
+
+class StoredTrees(NamedTuple):
+    """The nodes of trees that are too large to send at once, each with the number of its `part`."""
+
+    nodes: DataFrame
+    n_parts: int
+    order: int
 
 
 class LanguageModels(NamedTuple):
-    """The languages in sorted order, each with its frozen context tree and its bytes learned."""
+    """The languages in sorted order, each with its frozen context tree and its bytes learned.
+
+    Trees that are too large to send at once are `stored` instead.
+    """
 
     languages: list[str]
     trees: list[list[context_trees.Level]]
     n_bytes: np.ndarray
+    stored: StoredTrees | None = None
 
 
 def learn_languages(
@@ -56,20 +78,30 @@ def count_contexts(examples: DataFrame, order: int = ORDER) -> DataFrame:
 def freeze_models(counts: DataFrame, max_nodes: int = MAX_NODES) -> LanguageModels:
     """One context tree for each language of `count_contexts`; none for an empty table.
 
-    The models are sent to every task, so `max_nodes` bounds them together. A language that would
-    exceed its even share leaves out its rarest grams, for which it escapes to shorter contexts.
+    Every counted gram is kept. `max_nodes` bounds only what is sent to the tasks at once: larger
+    trees stay in the shared folder, and texts are read once for each part of that size.
     """
+    if max_nodes < 1:
+        raise ValueError(f"max_nodes must be at least 1, got {max_nodes}")
     with scratch_scope(counts.sparkSession):
-        nodes = counts.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))
-        kept = _commonest(stash(nodes, max_nodes).rows, max_nodes).toArrow().to_pandas()
-
-    languages, trees, n_bytes = [], [], []
-    for language, own in kept.sort_values("gram").groupby("lang"):
-        levels = [own[own["depth"] == depth] for depth in range(kept["depth"].max() + 1)]
-        languages.append(language)
+        summed = counts.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))
+        nodes = stash(summed, MAX_NODES, deepest="max(depth)")
+        roots = nodes.rows.filter("depth = 0").groupBy("lang").agg(F.sum("n"))
+        learned = dict(sorted(roots.limit(_MOST_LANGUAGES + 1).collect()))
+        if len(learned) > _MOST_LANGUAGES:
+            raise ValueError(f"lang has more than {_MOST_LANGUAGES} different values")
+        languages, n_bytes = list(learned), np.array(list(learned.values()))
+        order, n_parts = nodes.measured["deepest"], -(-nodes.n_rows // max_nodes)
+        if n_parts > 1:
+            parts = _in_parts(_with_context_counts(nodes.rows), max_nodes)
+            return LanguageModels(languages, [], n_bytes, StoredTrees(parts, n_parts, order))
+        collected = nodes.rows.toArrow().to_pandas()
+
+    trees = []
+    for _, own in collected.sort_values("gram").groupby("lang"):
+        levels = [own[own["depth"] == depth] for depth in range(order + 1)]
         trees.append(context_trees.freeze([(at["gram"].values, at["n"].values) for at in levels]))
-        n_bytes.append(levels[0]["n"].sum())
-    return LanguageModels(languages, trees, np.array(n_bytes))
+    return LanguageModels(languages, trees, n_bytes)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -79,41 +111,119 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     prior. Ties go to the language that sorts first. A text that is null or has no letter is `und`
     with score 0 and null bits, and so is every text if no language was learned.
     """
-    schema = "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE"
-    verdict = per_text(or_empty("text"), partial(_identify, models=models), schema, _SLICE_BYTES)
+    if models.stored:
+        return _identify_in_passes(docs, models)
+    verdict = per_text(or_empty("text"), partial(_identify, models=models), _VERDICT, _SLICE_BYTES)
     return with_fields(docs, verdict)
 
 
 def _identify(texts: pa.Array, models: LanguageModels) -> dict:
     predicted = np.full(len(texts), UNDETERMINED, object)
     scores, rates = np.zeros(len(texts)), np.full(len(texts), np.nan)
-    judged = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
+    judged = _with_letters(texts)
     if models.languages and len(judged):
         texts = texts.take(judged)
         bits = context_trees.code_lengths(texts, models.trees)
-        costs = bits - np.log2(models.n_bytes)
-        best = costs.argmin(axis=1)
-        predicted[judged] = np.array(models.languages, object)[best]
-        scores[judged] = 1 / np.exp2(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-        rates[judged] = bits[np.arange(len(best)), best] / pc.binary_length(texts).to_numpy()
+        sizes = pc.binary_length(texts).to_numpy()
+        predicted[judged], scores[judged], rates[judged] = _choose(bits, sizes, models)
     rates = pa.array(rates, from_pandas=True)
     return {"lang_pred": predicted, "score": scores, "bits_per_byte": rates}
 
 
-def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Each language's nodes, from the lowest power of two in count that fits its share."""
-    nodes = nodes.withColumn("magnitude", F.floor(F.log2("n")))
-    histogram = nodes.groupBy("lang", "magnitude").count().limit(64 * _MOST_LANGUAGES + 1).collect()
-    languages = {row["lang"] for row in histogram}
-    if len(languages) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {_MOST_LANGUAGES} different values")
-    reached: dict[str, int] = defaultdict(int)
-    too_rare = {}
-    for language, magnitude, n_nodes in sorted(histogram, reverse=True):
-        reached[language] += n_nodes
-        if reached[language] > max_nodes // len(languages):
-            too_rare.setdefault(language, magnitude)
-    if not too_rare:
-        return nodes
-    bars = F.map_from_arrays(F.lit(list(too_rare)), F.lit(list(too_rare.values())))
-    return nodes.filter(F.col("magnitude") > F.coalesce(bars[F.col("lang")], F.lit(-1)))
+def _with_letters(texts: pa.Array) -> np.ndarray:
+    return np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
+
+
+def _choose(bits: np.ndarray, sizes: np.ndarray, models: LanguageModels) -> tuple[np.ndarray, ...]:
+    """Each text's best language, with its score and its bits per byte."""
+    costs = bits - np.log2(models.n_bytes)
+    best = costs.argmin(axis=1)
+    scores = 1 / np.exp2(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
+    rates = bits[np.arange(len(best)), best] / sizes
+    return np.array(models.languages, object)[best], scores, rates
+
+
+def _with_context_counts(nodes: DataFrame) -> DataFrame:
+    """Each node with the counts of its context and its tail, so that it can be frozen alone.
+
+    No context or tail has more than 256 nodes. Below the empty context, each byte counts once.
+    """
+    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
+    kinds = F.count("*").over(context)
+    nodes = nodes.withColumns({"kinds": kinds, "total": F.sum("n").over(context) + kinds})
+    tails = nodes.selectExpr(
+        "lang", "depth + 1 AS depth", "gram AS tail", "n AS tail_n", "total AS whole"
+    )
+    return (
+        nodes.withColumn("tail", F.expr("gram & (shiftleft(1L, 8 * depth) - 1)"))
+        .join(tails.hint("merge"), ["lang", "depth", "tail"], "left")
+        .withColumn("left_out", F.nvl(F.sum("tail_n").over(context), F.expr("least(kinds, 255)")))
+        .withColumn("is_first", F.col("gram") == F.min("gram").over(context))
+        .fillna({"tail_n": 1, "whole": 256})
+        .drop("tail")
+    )
+
+
+def _in_parts(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """The nodes with their `part`: runs of `max_nodes`, language after language."""
+    # Such an id is its partition's number, followed by 33 bits that count the rows within it.
+    ordered = nodes.orderBy("lang", "depth", "gram")
+    numbered = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    partition = F.shiftright("id", 33).cast("int")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    starts = offsets_of([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    position = F.lit(starts)[partition] + F.col("id") % (1 << 33)
+    return numbered.withColumn("part", F.floor(position / max_nodes)).drop("id")
+
+
+def _identify_in_passes(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """Read the texts once for each part of the trees, and add up what the parts say."""
+    own_id = unused_name(docs, "id")
+    rows = store(docs.withColumn(own_id, F.monotonically_increasing_id()))
+    texts = rows.select(F.col(own_id).alias("id"), or_empty("text").alias("text"))
+    passes = (store(_changes_by_part(texts, models, part)) for part in range(models.stored.n_parts))
+    joined = F.expr("aggregate(collect_list(changes), X'', (some, more) -> concat(some, more))")
+    changes = reduce(DataFrame.union, passes).groupBy("id", "size").agg(joined.alias("changes"))
+    decide = partial(_add_up, models=models._replace(stored=None))
+    verdicts = per_slice(changes, "changes", decide, f"id BIGINT, {_VERDICT}", _SLICE_BYTES)
+    return with_found(rows, verdicts, {"id": F.col(own_id)}, _or_undetermined).drop(own_id)
+
+
+def _or_undetermined(found: Column) -> Column:
+    return F.struct(
+        F.coalesce(found["lang_pred"], F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(found["score"], F.lit(0.0)).alias("score"),
+        found["bits_per_byte"].alias("bits_per_byte"),
+    )
+
+
+def _changes_by_part(texts: DataFrame, models: LanguageModels, part: int) -> DataFrame:
+    """For each text with a letter, its `size` and the packed `changes` that the part makes."""
+    nodes = models.stored.nodes.filter(F.col("part") == part).drop("part").toArrow().to_pandas()
+    numbers = {language: number for number, language in enumerate(models.languages)}
+    trees = {
+        numbers[language]: context_trees.freeze_part(own, models.stored.order)
+        for language, own in nodes.sort_values("gram").groupby("lang")
+    }
+    schema = "id BIGINT, size BIGINT, changes BINARY"
+    return per_slice(texts, "text", partial(_pack_changes, trees=trees), schema, _SLICE_BYTES)
+
+
+def _pack_changes(rows: pa.RecordBatch, trees: dict[int, list[context_trees.Level]]) -> dict:
+    rows = rows.take(_with_letters(rows["text"]))
+    changes = np.zeros((len(rows), len(trees)), _CHANGE)
+    if len(rows):
+        changes["language"] = list(trees)
+        changes["bits"] = context_trees.length_changes(rows["text"], list(trees.values()))
+    sizes = pc.binary_length(rows["text"]).cast(pa.int64())
+    return {"id": rows["id"], "size": sizes, "changes": [own.tobytes() for own in changes]}
+
+
+def _add_up(rows: pa.RecordBatch, models: LanguageModels) -> dict:
+    data, offsets = flat_bytes(rows["changes"])
+    changes, owners = data.view(_CHANGE), owners_of(np.diff(offsets) // _CHANGE.itemsize)
+    sizes = rows["size"].to_numpy()
+    bits = np.repeat(8.0 * sizes[:, None], len(models.languages), axis=1)
+    np.add.at(bits, (owners, changes["language"]), changes["bits"])
+    predicted, scores, rates = _choose(bits, sizes, models)
+    return {"id": rows["id"], "lang_pred": predicted, "score": scores, "bits_per_byte": rates}

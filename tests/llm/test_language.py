@@ -4,7 +4,7 @@ import pytest
 
 from steadyfit.llm.language import count_contexts, freeze_models, identify_language, learn_languages
 from tests.llm.brute_force import partial_matching_bits
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
 
 
 def in_each_language(spark, n_words: int, seeds: range):
@@ -31,6 +31,26 @@ def test_new_texts_are_identified(spark, max_nodes):
     assert all(row["lang_pred"] == row["lang"] and 0.9 < row["score"] <= 1 for row in rows)
 
 
+@pytest.mark.parametrize("order, max_nodes", [(0, 25), (3, 600), (5, 2500)])
+def test_the_node_limit_changes_no_result(spark, order, max_nodes):
+    examples = in_each_language(spark, 60, range(2))
+    texts = [*(prose(40, 9, lang) for lang in SYLLABLES), *ODD_TEXTS, "one"]
+    docs = with_clashes(documents(spark, texts))
+    in_parts, at_once = (learn_languages(examples, order, n) for n in (max_nodes, 2_000_000))
+    assert by_id(identify_language(docs, in_parts)) == by_id(identify_language(docs, at_once))
+    sizes = [size for _, size in in_parts.stored.nodes.groupBy("part").count().collect()]
+    assert len(sizes) == in_parts.stored.n_parts > 1 and max(sizes) <= max_nodes
+
+
+def test_rare_labels_take_nothing_from_a_common_language(spark):
+    learned, text = prose(300, 1), prose(60, 2)
+    langs = ["en", *(f"rare{n}" for n in range(60))]
+    models = learn_languages(documents(spark, [learned, *"q" * 60], langs=langs), max_nodes=5000)
+    row = identify_language(documents(spark, [text]), models).first()
+    expected = partial_matching_bits([learned], text, 3)
+    assert row["bits_per_byte"] * len(text) == pytest.approx(expected)
+
+
 def test_counts_of_two_deliveries_add_up(spark):
     first, second = (in_each_language(spark, 50, range(seed, seed + 2)) for seed in (0, 5))
     in_parts = freeze_models(count_contexts(first).union(count_contexts(second)))
