@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.llm import jobs
-from steadyfit.llm.language import identify_language
+from steadyfit.llm.language import identify_language, learn_languages
 from steadyfit.llm.mixing import mix_sources
 from steadyfit.llm.near_duplicates import drop_near_duplicates
 from steadyfit.llm.repeated_spans import remove_repeats
@@ -25,10 +25,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that are null, have no letter, or are not clearly in a known language.
 
     The best language must be likelier than all others together, and must code the text in fewer
-    bits than its raw bytes. Languages are learned from the documents' own `lang`. Where that
+    bits than its raw bytes. Languages are learned from all documents with a `lang`. Where that
     teaches none, no text can be judged, and all that have a letter stay.
     """
-    models = jobs.language_models(docs)
+    models = learn_languages(docs)
     if not models.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), models)

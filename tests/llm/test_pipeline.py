@@ -1,5 +1,7 @@
 """The pipeline on a corpus with planted cases."""
 
+import zlib
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,6 +54,16 @@ def test_each_stage_does_its_work_and_leaves_clean_documents_alone(spark):
     assert all(4 * row["n_tokens"] == len(row["packed_ids"]) > 0 for row in outputs[4])
 
 
+def test_a_language_with_one_document_is_learned_whatever_its_id(spark):
+    # The sentences are made up for the test. Their ids leave each remainder of CRC-32 by three.
+    rare = {"ru": "это совсем другой язык", "ja": "これはべつのことばです", "ka": "ეს სხვა ენაა"}
+    ids = {zlib.crc32(b"%d" % number) % 3: number for number in range(100, 130)}.values()
+    ids, langs = [*range(len(CLEAN)), *sorted(ids)], ["en", "de", "fr"] * 8 + list(rare)
+    docs = spark.createDataFrame(document_table([*CLEAN, *rare.values()], ids, langs))
+    kept = by_id(corpus_pipeline.keep_identified(spark, docs, "unused"))
+    assert [row["doc_id"] for row in kept] == ids
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     pq.write_table(corpus()[:0], tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
