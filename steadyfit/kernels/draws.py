@@ -21,7 +21,10 @@ import pandas as pd
 
 from steadyfit.kernels.shapes import Shape
 
-_PROPOSALS_AT_ONCE = 1 << 17
+PROPOSALS_AT_ONCE = 1 << 17
+
+# A pool serves this many times the proposals that usually suffice.
+_PATIENCE = 4
 
 # The five primes of the XXH64 hash.
 _PRIMES = np.array(
@@ -40,6 +43,10 @@ class PoolTooSmall(Exception):
     """The draws need more of the group's rows than the pool holds."""
 
 
+class SamplesTooRare(Exception):
+    """Valid samples are so rare that the search in a large group must be shared among tasks."""
+
+
 class Population:
     """Rows to draw from: `rows[j]` lists the first of the `sizes[j]` rows on level j, by ticket."""
 
@@ -126,31 +133,91 @@ def on_levels(shape: Shape, coords: np.ndarray, lots: np.ndarray) -> Population:
 
 
 def draw_by_level(
-    shape: Shape, coords: np.ndarray, population: Population, count: int, rng: np.random.Generator
+    shape: Shape,
+    coords: np.ndarray,
+    population: Population,
+    count: int,
+    rng: np.random.Generator,
+    sweep_seed: int | None = 0,
 ) -> np.ndarray:
     """`count` valid samples however rare those are, or none if none exists.
 
     Once proposing at random has cost as much as listing all proposals, the valid ones are listed.
+    If that takes more than a fixed multiple of `count`, a sweep over all rows starts afresh.
+    A pool cannot sweep, so it has no `sweep_seed` and gives up there.
     """
-    size, starts = shape.sample_size, population.starts[:-1, None]
+    size = shape.sample_size
     if not all(population.sizes):
         return np.empty((size, 0), dtype=int)
-    choices = (population.starts[-1] - population.starts[:-1]).tolist()
+    choices, at_least = _choices(population.sizes), (count * 9 // 8 + 16) * factorial(size)
 
     def valid_among(offsets: np.ndarray) -> np.ndarray:
-        positions = starts + offsets
-        # Each set of rows can be proposed in rising order in exactly one way.
-        positions = positions.compress((positions[1:] > positions[:-1]).all(axis=0), axis=1)
-        return valid_samples(shape, coords, population.rows_at(positions))
+        return valid_samples(shape, coords, population.rows_at(_rising(offsets, choices)))
 
     samples, n_proposed = np.empty((size, 0), dtype=int), 0
     while samples.shape[1] < count and n_proposed < prod(choices):
-        attempts = max((count * 9 // 8 + 16) * factorial(size), min(n_proposed, _PROPOSALS_AT_ONCE))
+        if n_proposed >= _PATIENCE * at_least:
+            if sweep_seed is None:
+                raise SamplesTooRare
+            return _sweep(shape, coords, population, count, sweep_seed)
+        attempts = max(at_least, min(n_proposed, PROPOSALS_AT_ONCE))
         proposed = np.array([rng.integers(n, size=attempts) for n in choices])
         samples, n_proposed = np.hstack([samples, valid_among(proposed)]), n_proposed + attempts
     if samples.shape[1] < count:
-        cuts = [*range(0, prod(choices), _PROPOSALS_AT_ONCE), prod(choices)]
-        runs = (np.unravel_index(np.arange(start, stop), choices) for start, stop in pairwise(cuts))
-        listed = np.hstack([valid_among(np.array(run)) for run in runs])
+        runs = range(runs_to_list(population.sizes))
+        listed = np.hstack([valid_among(_listed(choices, run)) for run in runs])
         samples = rng.choice(listed, count if listed.size else 0, axis=1)
     return rng.permuted(samples[:, :count], axis=0)
+
+
+def _choices(sizes: list[int]) -> list[int]:
+    return np.cumsum(sizes[::-1])[::-1].tolist()
+
+
+def _rising(offsets: np.ndarray, choices: list[int]) -> np.ndarray:
+    positions = choices[0] - np.array(choices)[:, None] + offsets
+    # Each set of rows can be proposed in rising order in exactly one way.
+    return positions.compress((positions[1:] > positions[:-1]).all(axis=0), axis=1)
+
+
+def _listed(choices: list[int], run: int) -> np.ndarray:
+    start = run * PROPOSALS_AT_ONCE
+    numbers = np.arange(start, min(start + PROPOSALS_AT_ONCE, prod(choices)))
+    return np.array(np.unravel_index(numbers, choices))
+
+
+def runs_to_list(sizes: list[int]) -> int:
+    """How many runs list all proposals for levels of these sizes."""
+    return -(-prod(_choices(sizes)) // PROPOSALS_AT_ONCE)
+
+
+def sweep_run(sizes: list[int], seed: int, run: int) -> np.ndarray:
+    """The positions that one run proposes. `runs_to_list` random runs precede those that list."""
+    choices, n_random = _choices(sizes), runs_to_list(sizes)
+    if run >= n_random:
+        return _rising(_listed(choices, run - n_random), choices)
+    rng = np.random.default_rng([seed, run + 1])
+    return _rising(np.array([rng.integers(n, size=PROPOSALS_AT_ONCE) for n in choices]), choices)
+
+
+def end_sweep(valid: np.ndarray, n_random: int, count: int, seed: int) -> np.ndarray:
+    """The draws from a sweep's valid samples: its random ones if they suffice, else listed ones."""
+    rng = np.random.default_rng(seed).spawn(1)[0]
+    if n_random < count:
+        listed = valid[:, n_random:]
+        valid = rng.choice(listed, count if listed.size else 0, axis=1)
+    return rng.permuted(valid[:, :count], axis=0)
+
+
+def _sweep(
+    shape: Shape, coords: np.ndarray, population: Population, count: int, seed: int
+) -> np.ndarray:
+    """Here a position is a rank by level and ticket, so no run depends on the runs before it."""
+    rows, n_runs = np.concatenate(population.rows), runs_to_list(population.sizes)
+    found, n_random = [], 0
+    for run in range(2 * n_runs):
+        found.append(valid_samples(shape, coords, rows[sweep_run(population.sizes, seed, run)]))
+        n_random += found[-1].shape[1] * (run < n_runs)
+        if n_random >= count:
+            break
+    return end_sweep(np.hstack(found), n_random, count, seed)

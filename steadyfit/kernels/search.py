@@ -6,6 +6,7 @@ points are. What is kept always includes the winner under Spark's final ranking.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, count, pairwise
 from math import comb
 
@@ -16,17 +17,21 @@ from steadyfit.kernels.bounds import DISTANCES_WORTH_BOUNDS, loss_bounds, may_wi
 from steadyfit.kernels.draws import (
     PoolTooSmall,
     Population,
+    SamplesTooRare,
     by_ticket,
     draw_by_level,
     draw_plainly,
+    end_sweep,
     on_levels,
     points_of,
+    runs_to_list,
+    sweep_run,
     valid_samples,
 )
 from steadyfit.kernels.losses import distances, measure_models
 from steadyfit.kernels.shapes import Shape
 
-NEEDS_LARGER_POOL = 0
+NEEDS_LARGER_POOL, NEEDS_SWEEP = 0, -1
 
 # Scores are compared in this many steps per unit, so that rounding noise does not break ties.
 SCORE_STEPS = 1e9
@@ -67,7 +72,8 @@ class _Pool:
         if self.size < shape.sample_size:
             return np.empty((shape.sample_size, 0), dtype=int)
         if "population" in self.points:
-            method = draw_by_level if "level" in self.points else draw_plainly
+            by_level = partial(draw_by_level, sweep_seed=None)
+            method = by_level if "level" in self.points else draw_plainly
             return method(shape, coords, self._sampled_population(), n_draws, rng)
         lots = self.points["lot"]
         samples = draw_plainly(shape, coords, Population([by_ticket(lots)]), n_draws, rng)
@@ -75,7 +81,7 @@ class _Pool:
             return samples
         # The numbers start afresh, as they do for the second pool of a large group.
         rng = np.random.default_rng(self.seed)
-        return draw_by_level(shape, coords, on_levels(shape, coords, lots), n_draws, rng)
+        return draw_by_level(shape, coords, on_levels(shape, coords, lots), n_draws, rng, self.seed)
 
     def _sampled_population(self) -> Population:
         rows = [np.argsort(self.points["slot"], kind="stable")]
@@ -225,19 +231,45 @@ def draw_from_pool(
     """All the draws, unscored, with their points as `x1`, `y1`, `x2` and so on.
 
     With `subsets`, they are all the valid samples where those are no more than the draws. A pool
-    that proves too small gives one row with the slot `NEEDS_LARGER_POOL` instead.
+    that proves too small gives one row with the slot `NEEDS_LARGER_POOL` or `NEEDS_SWEEP` instead.
     """
     pool, overrides = _Pool(row, shape), {}
     try:
         samples = pool.draw(n_draws) if subsets is None else pool.try_all_or_draw(n_draws, subsets)
-    except PoolTooSmall:
-        samples, overrides = np.zeros((shape.sample_size, 1), int), {"slot": [NEEDS_LARGER_POOL]}
+    except (PoolTooSmall, SamplesTooRare) as lack:
+        slot = NEEDS_LARGER_POOL if isinstance(lack, PoolTooSmall) else NEEDS_SWEEP
+        samples, overrides = np.zeros((shape.sample_size, 1), int), {"slot": [slot]}
     found = pool.describe(samples, pool.solve(samples), np.arange(samples.shape[1])) | overrides
     for j, point in enumerate(points_of(samples, pool.coords), start=1):
         found |= {f"{axis}{j}": values for axis, values in zip(shape.coordinates, point)}
     yield found
 
 
+def propose_run(row: dict) -> Iterator[dict]:
+    """The proposals of one `run` of a sweep by `turn`, as `position1`, `position2` and so on."""
+    run, sizes = row["run"], row["sizes"]["n"].tolist()
+    n_random = runs_to_list(sizes)
+    if run < 2 * n_random:
+        positions = sweep_run(sizes, row["seed"], run)
+        found = {f"position{j}": column for j, column in enumerate(positions, start=1)}
+        turns = np.arange(positions.shape[1])
+        yield {**found, "run": run, "turn": turns, "is_random": run < n_random}
+
+
+def draw_from_sweep(row: dict, shape: Shape, n_draws: int) -> Iterator[dict]:
+    """`draw_from_pool` for the valid samples of a sweep, whose points are numbered by `corner`."""
+    points = row["points"]
+    order = np.lexsort([points["corner"], points["turn"], points["run"]])
+    valid, coords = order.reshape(-1, shape.sample_size).T, stacked(points, shape.coordinates)
+    samples = end_sweep(valid, points["is_random"][valid[0]].sum(), n_draws, row["seed"])
+    found = dict(zip(shape.parameters, np.array(shape.solve(*points_of(samples, coords))) + 0.0))
+    for j, rows in enumerate(samples, start=1):
+        found |= {f"{axis}{j}": points[axis][rows] for axis in shape.coordinates}
+        if "point_id" in points:
+            found[f"point_id_{j}"] = points["point_id"][rows]
+    yield {**found, "slot": np.arange(samples.shape[1]) + 1}
+
+
 def median_line_in_group(
     row: dict, shape: Shape, n_draws: int, subsets: np.ndarray
 ) -> Iterator[dict]:

@@ -1,7 +1,8 @@
 """Samples drawn with replacement from groups of any size, and the models through them.
 
 A small group is drawn from within its task. From a large group Spark first takes a pool of the
-rows with the lowest tickets, which are the only ones that the same draws can reach.
+rows with the lowest tickets, which are the only ones that the same draws can reach. Where valid
+samples are too rare for a pool, proposals are joined to all the group's rows and tested in Spark.
 """
 
 import math
@@ -15,14 +16,25 @@ from pyspark.sql import functions as F
 
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite
-from steadyfit.kernels.draws import pool_size
-from steadyfit.kernels.search import NEEDS_LARGER_POOL, draw_from_pool, subsets_within
+from steadyfit.kernels.draws import PROPOSALS_AT_ONCE, pool_size
+from steadyfit.kernels.search import (
+    NEEDS_LARGER_POOL,
+    NEEDS_SWEEP,
+    draw_from_pool,
+    draw_from_sweep,
+    propose_run,
+    subsets_within,
+)
 from steadyfit.kernels.shapes import FLATNESS, LINE, Shape
 from steadyfit.operators.groups import Groups, unite
+from steadyfit.operators.lookup import Lookup
 from steadyfit.operators.sampling import lot, shuffled_samples, with_fingerprint
 from steadyfit.operators.tiles import map_packed, pack, with_seed
-from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings
-from steadyfit.sources.workspace import materialize_and_measure
+from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings, task_count
+from steadyfit.sources.workspace import materialize, materialize_and_measure, store
+
+# In one pass of a sweep, a task makes about this many runs of proposals at most.
+_RUNS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -81,6 +93,7 @@ def draw_models(
             map_packed(with_seed(pack(pool, keys), keys, search.seed), keys, kernel, schema),
             n_served="count_if(slot = 1)",
             n_short=f"count_if(slot = {NEEDS_LARGER_POOL})",
+            n_rare=f"count_if(slot = {NEEDS_SWEEP})",
         )
 
     usable, size = groups.where(all_finite(*shape.coordinates)), pool_size(shape, search.n_draws)
@@ -93,7 +106,10 @@ def draw_models(
     while True:
         size *= 4
         drawn, counted = draw_from(levels.split_by("level", shape.sample_size), size)
-        found.append(drawn.filter(f"slot <> {NEEDS_LARGER_POOL}"))
+        found.append(drawn.filter("slot > 0"))
+        if counted["n_rare"]:
+            rare = levels.attach(drawn.filter(f"slot = {NEEDS_SWEEP}").select(keys))
+            found.append(_draw_by_sweep(rare, search, schema))
         if not counted["n_short"]:
             return unite(found)
         levels = levels.attach(drawn.filter(f"slot = {NEEDS_LARGER_POOL}").select(keys))
@@ -105,6 +121,54 @@ def pack_for_draws(groups: Groups, seed: int) -> DataFrame:
     return with_seed(pack(points.rows, groups.keys), groups.keys, seed)
 
 
+def _draw_by_sweep(levels: Groups, search: Search, schema: str) -> DataFrame:
+    """The sweep of `steadyfit.kernels.draws` in passes. Only valid samples meet in one task."""
+    keys, shape, n_rows = levels.keys, search.shape, levels.census.rows_in_large
+    by_level = levels.split_by("level", shape.sample_size).with_draws(n_rows)
+    ranked = levels.holding(store(shuffled_samples(by_level, n_rows, [search.seed])))
+    counts = ", ".join(f"struct(count_if(level = {j}) AS n)" for j in range(shape.sample_size))
+    waiting = Lookup(with_seed(ranked.aggregate(sizes=f"array({counts})"), keys, search.seed), keys)
+    position = F.expr("aggregate(slice(sizes.n, 1, level), slot - 1, (a, b) -> a + b) AS position")
+    point = F.struct(*shape.coordinates, *({"point_id"} & set(levels.fields))).alias("point")
+    points = Lookup(ranked.attach(waiting.rows).keeping(position, point).rows, [*keys, "position"])
+
+    n_tasks, start, valid = task_count(levels.rows.sparkSession), 0, []
+    sizes = [f"sizes[{j}].n" for j in range(shape.sample_size)]
+    choices = (f"double({' + '.join(sizes[j:])})" for j in range(shape.sample_size))
+    n_runs = f"2 * ({' * '.join(choices)} / {PROPOSALS_AT_ONCE} + 1)"
+    while waiting.n_rows:
+        stop = start + max(1, min(2 * start + 2, _RUNS_PER_TASK * n_tasks // waiting.n_rows))
+        runs = waiting.rows.withColumn("run", F.expr(f"explode(sequence({start}L, {stop - 1}L))"))
+        more = _valid_proposals(runs.repartition(n_tasks, *keys, "run"), points, keys, shape)
+        start, valid = stop, [materialize(unite([*valid, more]))]
+        n_found = valid[0].filter("is_random").groupBy(keys).count()
+        served = n_found.filter(f"count >= {search.n_draws}")
+        unfinished = waiting.rows.filter(f"{start} < {n_runs}")
+        waiting = Lookup(unfinished.join(served, keys, "left_anti"), keys)
+    corners = valid[0].selectExpr("*", "posexplode(sample) AS (corner, point)")
+    packed = pack(corners.select(*keys, "run", "turn", "is_random", "corner", "point.*"), keys)
+    kernel = partial(draw_from_sweep, shape=shape, n_draws=search.n_draws)
+    return materialize(map_packed(with_seed(packed, keys, search.seed), keys, kernel, schema))
+
+
+def _valid_proposals(runs: DataFrame, points: Lookup, keys: list[str], shape: Shape) -> DataFrame:
+    """Those proposals of the runs that determine a model, each with its points as `sample`."""
+    ends = [*map(str, range(1, shape.sample_size)), ""]
+    positions = [f"position{j + 1}" for j in range(shape.sample_size)]
+    schema = ", ".join(f"{name} BIGINT" for name in ("run", "turn", *positions))
+    rows = map_packed(runs, keys, propose_run, f"{schema}, is_random BOOLEAN")
+    for position, end in zip(positions, ends):
+        rows = points.join(rows.withColumnRenamed(position, "position")).drop("position")
+        rows = rows.withColumns({axis + end: F.col("point")[axis] for axis in shape.site})
+        rows = rows.withColumnRenamed("point", f"corner{end}")
+    for p, q in combinations(ends, 2):
+        rows = rows.filter(" OR ".join(f"{axis}{p} <> {axis}{q}" for axis in shape.site))
+    if shape.needs_triangle:
+        rows = rows.filter(_is_triangle(shape.site))
+    sample = F.array(*(f"corner{end}" for end in ends)).alias("sample")
+    return rows.select(*keys, "run", "turn", "is_random", sample)
+
+
 def _with_level(groups: Groups, shape: Shape, seed: int) -> Groups:
     """The collapsed rows with their `level`, as `steadyfit.kernels.draws` defines it."""
     keys, site, ranks = groups.keys, shape.site, range(1, shape.sample_size)

@@ -10,13 +10,14 @@ import pytest
 
 from steadyfit import CIRCLE, LINE, PARABOLA, Search
 from steadyfit.kernels.draws import PoolTooSmall, Population, draw_by_level, on_levels
-from steadyfit.operators import sampling
+from steadyfit.operators import draws, sampling
 from steadyfit.operators.consensus import pairs_with_replacement
 from steadyfit.operators.groups import by_size
 from steadyfit.operators.sampling import shuffled_samples
 from steadyfit.plans import samples, steps
+from steadyfit.settings import GROUP_ROWS_KEY
 from tests.brute_force import assert_count_plausible
-from tests.support import frame_of, points_frame
+from tests.support import frame_of, points_frame, session_settings
 
 
 def usable_rows(tables, once=False) -> pd.DataFrame:
@@ -157,6 +158,24 @@ def test_the_only_triangle_among_points_on_a_line_is_found():
     assert set(counts) == set(permutations(range(3))) and counts.total() == 600
 
 
+@pytest.mark.parametrize("n_near", [2, 20], ids=["listed", "random"])
+def test_rare_triangles_are_drawn_without_packing_a_large_group(spark, monkeypatch, n_near):
+    near = [(5e-7, 1e-12), *((x, 0) for x in np.linspace(0, 1e-6, n_near))]
+    points = points_frame(spark, [*near, (0, 0), (1e-6, 0), *((x, 0) for x in range(1, 900))])
+    packed_rows, pack = [], draws.pack
+
+    def measured_pack(rows, keys):
+        packed_rows.append(rows.count())
+        return pack(rows, keys)
+
+    draw = partial(draws.draw_models, search=Search(12, shape=CIRCLE))
+    in_one_task = sorted(by_size(points, ["set_id"], draw).collect())
+    monkeypatch.setattr(draws, "pack", measured_pack)
+    with session_settings(spark, {GROUP_ROWS_KEY: "800"}):
+        assert sorted(by_size(points, ["set_id"], draw).collect()) == in_one_task
+    assert len(in_one_task) == 12 and max(packed_rows) <= 800
+
+
 def test_a_pool_never_hands_out_a_row_for_two_positions():
     pool = Population([np.array([7, 8])], [1000])
     assert pool.rows_at(np.array([500, 3, 500])).tolist() == [7, 8, 7]
