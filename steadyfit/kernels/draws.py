@@ -26,18 +26,6 @@ PROPOSALS_AT_ONCE = 1 << 17
 # A pool serves this many times the proposals that usually suffice.
 _PATIENCE = 4
 
-# The five primes of the XXH64 hash.
-_PRIMES = np.array(
-    [
-        0x9E3779B185EBCA87,
-        0xC2B2AE3D27D4EB4F,
-        0x165667B19E3779F9,
-        0x85EBCA77C2B2AE63,
-        0x27D4EB2F165667C5,
-    ],
-    np.uint64,
-)
-
 
 class PoolTooSmall(Exception):
     """The draws need more of the group's rows than the pool holds."""
@@ -55,6 +43,10 @@ class Population:
         self.starts = np.cumsum([0, *self.sizes])
         self._taken = [np.empty(0, dtype=int) for _ in rows]
 
+    def by_ticket(self, tickets: np.ndarray) -> "Population":
+        """The same rows, with each level in the order of its tickets."""
+        return Population([rows[np.argsort(tickets[rows])] for rows in self.rows], self.sizes)
+
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The rows at the given positions, which keep their rows in later calls."""
         found = np.empty_like(positions)
@@ -67,28 +59,6 @@ class Population:
         return found
 
 
-def by_ticket(lots: np.ndarray) -> np.ndarray:
-    """The rows in the order that `steadyfit.operators.sampling` gives them; copies are adjacent."""
-    firsts = np.flatnonzero(np.append(True, lots[1:] != lots[:-1]))
-    copies = np.diff(firsts, append=len(lots))
-    copy_no = np.arange(len(lots)) - firsts.repeat(copies)
-    hashed = _xxh64(copy_no.view(np.uint64), lots.view(np.uint64))
-    tickets = -np.log(((hashed >> 12) + 0.5) / 2**52) / (copies.repeat(copies) - copy_no)
-    for step in 1 << np.arange(int(copy_no.max()).bit_length()):
-        tickets[step:] += np.where(copy_no[step:] >= step, tickets[:-step], 0)
-    return np.argsort(tickets)
-
-
-def _xxh64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The hash of each 64-bit value, by which Spark's `xxhash64` takes in one more column."""
-    lane = values * _PRIMES[1]
-    state = (seeds + _PRIMES[4] + 8) ^ (lane << 31 | lane >> 33) * _PRIMES[0]
-    state = (state << 27 | state >> 37) * _PRIMES[0] + _PRIMES[3]
-    state = (state ^ state >> 33) * _PRIMES[1]
-    state = (state ^ state >> 29) * _PRIMES[2]
-    return state ^ state >> 32
-
-
 def pool_size(shape: Shape, count: int) -> int:
     """The most rows that `count` plain draws can take."""
     return shape.sample_size * _plain_attempts(count)
@@ -128,8 +98,7 @@ def on_levels(shape: Shape, coords: np.ndarray, lots: np.ndarray) -> Population:
     crowded = np.lexsort([np.minimum.reduceat(lots, sites), -np.diff(sites, append=len(lots))])
     anchors = [coords[:, [row]] for row in sites[crowded[: shape.sample_size - 1]]]
     level = sum(shape.is_spread(*anchors[: j + 1], coords).astype(int) for j in range(len(anchors)))
-    order = by_ticket(lots)
-    return Population([order[level[order] == j] for j in range(shape.sample_size)])
+    return Population([np.flatnonzero(level == j) for j in range(shape.sample_size)])
 
 
 def draw_by_level(

@@ -18,7 +18,6 @@ from steadyfit.kernels.draws import (
     PoolTooSmall,
     Population,
     SamplesTooRare,
-    by_ticket,
     draw_by_level,
     draw_plainly,
     end_sweep,
@@ -75,13 +74,14 @@ class _Pool:
             by_level = partial(draw_by_level, sweep_seed=None)
             method = by_level if "level" in self.points else draw_plainly
             return method(shape, coords, self._sampled_population(), n_draws, rng)
-        lots = self.points["lot"]
-        samples = draw_plainly(shape, coords, Population([by_ticket(lots)]), n_draws, rng)
+        lots, tickets = self.points["lot"], self.points["ticket"]
+        samples = draw_plainly(shape, coords, Population([np.argsort(tickets)]), n_draws, rng)
         if samples.size:
             return samples
         # The numbers start afresh, as they do for the second pool of a large group.
         rng = np.random.default_rng(self.seed)
-        return draw_by_level(shape, coords, on_levels(shape, coords, lots), n_draws, rng, self.seed)
+        levels = on_levels(shape, coords, lots).by_ticket(tickets)
+        return draw_by_level(shape, coords, levels, n_draws, rng, self.seed)
 
     def _sampled_population(self) -> Population:
         rows = [np.argsort(self.points["slot"], kind="stable")]

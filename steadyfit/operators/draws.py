@@ -28,7 +28,7 @@ from steadyfit.kernels.search import (
 from steadyfit.kernels.shapes import FLATNESS, LINE, Shape
 from steadyfit.operators.groups import Groups, unite
 from steadyfit.operators.lookup import Lookup
-from steadyfit.operators.sampling import lot, shuffled_samples, with_fingerprint
+from steadyfit.operators.sampling import lot, shuffled_samples, with_fingerprint, with_ticket
 from steadyfit.operators.tiles import map_packed, pack, with_seed
 from steadyfit.settings import CUTOFF, ITERATIONS, SEED, check_fit_settings, task_count
 from steadyfit.sources.workspace import materialize, materialize_and_measure, store
@@ -116,8 +116,8 @@ def draw_models(
 
 
 def pack_for_draws(groups: Groups, seed: int) -> DataFrame:
-    """One row per small group, with its `seed` and its `points`, each of which has its `lot`."""
-    points = with_fingerprint(groups).keeping(*groups.fields, lot(seed).alias("lot"))
+    """One row per small group, with its `seed` and its `points`, each with `lot` and `ticket`."""
+    points = with_ticket(groups, seed).keeping(*groups.fields, lot(seed).alias("lot"), "ticket")
     return with_seed(pack(points.rows, groups.keys), groups.keys, seed)
 
 

@@ -7,7 +7,7 @@ a smaller sample is the start of a larger one. Each copy of a row has the chance
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from steadyfit.functions.numeric import all_finite
@@ -64,10 +64,21 @@ def with_fingerprint(groups: Groups, ignoring: int | str | None = None) -> Group
 
 
 def lot(seed: int) -> Column:
-    """The hash behind a row's tickets, short of the copy's number, for a kernel to finish."""
+    """The hash behind a row's tickets, short of the copy's number, so all copies share it."""
     return F.expr(f"xxhash64({seed}L, '{_PURPOSE}', fingerprint)")
 
 
+def with_ticket(groups: Groups, seed: int) -> Groups:
+    """The rows of small groups, each copy with the `ticket` that it has in `shuffled_samples`."""
+    groups = with_fingerprint(groups)
+    alike = Window.partitionBy(*groups.keys, *groups.fields).orderBy("fingerprint")
+    so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"copies": F.count("*").over(whole), "copy_no": F.count("*").over(so_far) - 1}
+    ticketed = groups.rows.withColumns(counts).withColumn("ticket", _ticket(seed, so_far))
+    return groups.holding(ticketed.drop(*counts))
+
+
 def _samples_side_by_side(
     groups: Groups, size: int | str, seeds: Sequence[int], among: Column
 ) -> DataFrame:
@@ -89,8 +100,7 @@ def _samples_side_by_side(
     n_tickets = f"least(copies, wanted, ceil({_ample('copies * share')}))"
     by_copy = Window.partitionBy(*keys, *fields).orderBy("copy_no")
     by_copy = by_copy.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = (_exponential(seed) / F.expr("copies - copy_no") for seed in seeds)
-    tickets = F.array(*(F.sum(gap).over(by_copy) for gap in gaps))
+    tickets = F.array(*(_ticket(seed, by_copy) for seed in seeds))
     ticketed = (
         entrants.rows.withColumn("copy_no", F.expr(f"explode(sequence(0L, {n_tickets} - 1))"))
         .withColumn("tickets", tickets)
@@ -157,6 +167,10 @@ def _with_frequent(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, frequent, ["fingerprint"], "left")
 
 
+def _ticket(seed: int, copies_so_far: WindowSpec) -> Column:
+    return F.sum(_exponential(seed) / F.expr("copies - copy_no")).over(copies_so_far)
+
+
 def _exponential(seed: int) -> Column:
     """A standard exponential number for the row's `copy_no`."""
     return -F.ln(uniform(seed, _PURPOSE, "fingerprint", "copy_no"))

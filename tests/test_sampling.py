@@ -176,6 +176,14 @@ def test_rare_triangles_are_drawn_without_packing_a_large_group(spark, monkeypat
     assert len(in_one_task) == 12 and max(packed_rows) <= 800
 
 
+def test_packed_points_carry_the_tickets_of_the_shuffled_sample(spark):
+    points = points_frame(spark, [(x % 7, 0) for x in range(30)] + [(x, 1) for x in range(9)])
+    packed = by_size(points, ["set_id"], partial(draws.pack_for_draws, seed=5)).first()["points"]
+    sample = by_size(points, ["set_id"], partial(shuffled_samples, size=39, seeds=[5]))
+    by_ticket = [(point.x, point.y) for point in sorted(packed, key=lambda point: point.ticket)]
+    assert by_ticket == [(row.x, row.y) for row in sample.orderBy("slot").collect()]
+
+
 def test_a_pool_never_hands_out_a_row_for_two_positions():
     pool = Population([np.array([7, 8])], [1000])
     assert pool.rows_at(np.array([500, 3, 500])).tolist() == [7, 8, 7]
