@@ -10,7 +10,8 @@ SAMPLE_FILE_FORMAT = "samples_for_line_a_%s_b_%s.csv"
 SAMPLE_FILE_PATTERN = r"(?:^|/)samples_for_line_a_([^_/\s]+)_b_([^_/\s]+)\.csv\z"
 
 # Spark writes a file as a folder of parts, and puts a partition column's name before the folder's.
-_WRITTEN_NAME = r"([^/=]*)(?:/part-[^/]*)?\z"
+# A match starts only where a name does, or each name would cost the square of its length.
+_WRITTEN_NAME = r"(?<![^/=])([^/=]*+)(?:/part-[^/]*+)?\z"
 
 _FIELD = r',(\s*+"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 _QUOTED = r'^\s*"(.*)"\s*\z'

@@ -18,7 +18,7 @@ from steadyfit.settings import SEED
 from steadyfit.sources.commits import CommitFolder, publish
 from steadyfit.sources.csv_points import read_written_points, write_points
 from steadyfit.sources.tables import SET, read_table
-from steadyfit.sources.workspace import job_folder, materialize_and_measure, store
+from steadyfit.sources.workspace import job_folder, materialize, materialize_and_measure, store
 
 _log = logging.getLogger(__name__)
 
@@ -67,11 +67,12 @@ def _write_and_read_back(
     """The points read from new sample files, and the scored lines that the files' names carry."""
     specs = read_table(spark, data_dir, "sample_specs")
     _, folder = write_sample_files(specs, job_folder(spark, "samples", out_dir), seed, min_samples)
-    points = read_written_points(spark, folder, by=["spec_id BIGINT"])
-    name = written_name("_metadata.file_path").alias("file_name")
-    points = store(points.select("spec_id", "x", "y", name))
-    names = points.select("spec_id", "file_name").distinct()
-    points = points.drop("file_name")
+    points = read_written_points(spark, folder, ["spec_id BIGINT"], ["_metadata.file_path"])
+    points = store(points.select("spec_id", "x", "y", "file_path"))
+    # Finding the name in a path costs more than parsing a point, so it is done once per file.
+    files = materialize(points.select("spec_id", "file_path").distinct())
+    names = files.select("spec_id", written_name("file_path").alias("file_name")).distinct()
+    points = points.drop("file_path")
     lines = names.withColumns(line_in_file_name("file_name"))
     return points, score_one_line_each(points, lines, ["spec_id"])
 

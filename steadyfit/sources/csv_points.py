@@ -10,8 +10,9 @@ that is absent or not a finite decimal number is null; no line is dropped or rai
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from steadyfit import settings
 from steadyfit.functions import csv_text
@@ -19,6 +20,7 @@ from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import finite_or_null
 from steadyfit.operators.groups import repeat_rows
 from steadyfit.operators.lookup import lookup_join
+from steadyfit.sources.small_files import folder_value, is_mounted, scan_files, write_to_mount
 
 FILE = ["file"]
 
@@ -132,12 +134,28 @@ def write_points(points: DataFrame, folder: str, by: Sequence[str] = ()) -> None
     The folder must not exist yet. Doubles read back exactly, and a null is an empty field.
     """
     ordered = points.sortWithinPartitions(*by, "row_index")
+    if by and is_mounted(points.sparkSession, folder):
+        fields = (F.expr(f"nvl(string({name}), '')") for name in ("row_index", "x", "y"))
+        write_to_mount(ordered, folder, by, F.concat_ws(",", *fields), "csv", header=",x,y\n")
+        return
     layout = ordered.select(*by, F.col("row_index").alias(""), "x", "y")
     writer = layout.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*by)
     writer.csv(folder, header=True, emptyValue="")
 
 
-def read_written_points(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
-    """The rows that `write_points` wrote, whose layout is known. `by` gives names with types."""
-    schema = ", ".join(["row_index BIGINT, x DOUBLE, y DOUBLE", *by])
-    return spark.read.csv(folder, schema=schema, header=True, mode="FAILFAST")
+def read_written_points(
+    spark: SparkSession, folder: str, by: Sequence[str] = (), extra: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that `write_points` wrote, whose layout is known. `by` gives names with types.
+
+    Any `extra` columns are SQL, and may use the `_metadata` of the row's file.
+    """
+    schema = "row_index BIGINT, x DOUBLE, y DOUBLE"
+    fields = StructType.fromDDL(", ".join(by)) if by else []
+    keys = {field.name: folder_value(field.name).cast(field.dataType) for field in fields}
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        reader = reader.options(header=True, mode="FAILFAST", recursiveFileLookup=bool(by))
+        return reader.csv(folder, schema=schema).select("*", *named(keys), *map(F.expr, extra))
+
+    return scan_files(spark, read) if by else read(spark.read)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -17,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from steadyfit.plain_sql import plain_sql
 from steadyfit.sources.commits import CommitFolder
 
+# Spark's own way to list folders, and scan tasks that hold two files at its own cost per file.
+STOCK_LISTING = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "10000",
+    "spark.sql.files.maxPartitionBytes": "8m",
+}
+
 
 class Tables:
     """A folder of tables, seen by Spark jobs and by DuckDB."""
@@ -101,6 +108,20 @@ def frame_of(spark: SparkSession, **columns) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, on leaving, holds the number of tasks of each stage that ran within."""
+    context, group, widths = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        widths += (stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+
 def points_frame(spark: SparkSession, points: Iterable[tuple]) -> DataFrame:
     """Pairs of x and y as the points of set 0."""
     schema = pa.schema({"set_id": pa.int64(), "x": pa.float64(), "y": pa.float64()})

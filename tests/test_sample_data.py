@@ -5,9 +5,12 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from steadyfit.functions.csv_text import written_name
 from steadyfit.plans import sample_data
 from tests import brute_force as brute
+from tests.awkward_tables import write_table
 from tests.brute_force import assert_good_line, assert_standard_normal, close
 
 
@@ -66,6 +69,16 @@ def test_names_give_the_true_line_back(awkward):
     assert made.min() == 1
 
 
+def test_a_name_is_read_per_file_not_per_point(spark, tmp_path, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda path: n_read.add(1) or path)
+    monkeypatch.setattr(sample_data, "written_name", lambda path: written_name(counted(path)))
+    write_table(tmp_path / "sample_specs.parquet", "sample_specs", [(1, 500, 0, 2.5)])
+    (named,) = sample_data.lines_in_sample_names(spark, str(tmp_path)).collect()
+    assert (named.a, named.b) == line_in(named.file_name) and named.n_points == 500
+    assert 1 <= n_read.value <= 5
+
+
 def test_the_fit_recovers_the_generated_line(tables, tmp_path):
     specs = valid_specs(tables, min_samples=2)
     results = tables.run(sample_data.generate_and_recover_line, out_dir=str(tmp_path))
