@@ -73,8 +73,9 @@ def _write_and_read_back(
     files = materialize(points.select("spec_id", "file_path").distinct())
     names = files.select("spec_id", written_name("file_path").alias("file_name")).distinct()
     points = points.drop("file_path")
-    lines = names.withColumns(line_in_file_name("file_name"))
-    return points, score_one_line_each(points, lines, ["spec_id"])
+    # Without their names, more than twice as many lines fit a broadcast.
+    lines = names.withColumns(line_in_file_name("file_name")).drop("file_name")
+    return points, names.join(score_one_line_each(points, lines, ["spec_id"]), "spec_id")
 
 
 def lines_in_sample_names(

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from steadyfit.functions.csv_text import written_name
 from steadyfit.plans import sample_data
+from steadyfit.settings import BROADCAST_BYTES_KEY
 from tests import brute_force as brute
 from tests.awkward_tables import write_table
 from tests.brute_force import assert_good_line, assert_standard_normal, close
+from tests.support import session_settings
 
 
 def valid_specs(tables, min_samples=1) -> pd.DataFrame:
@@ -79,6 +81,13 @@ def test_a_name_is_read_per_file_not_per_point(spark, tmp_path, monkeypatch):
     assert 1 <= n_read.value <= 5
 
 
+def test_names_do_not_crowd_the_lines_out_of_a_broadcast(spark, tmp_path, capsys):
+    write_table(tmp_path / "sample_specs.parquet", "sample_specs", [(1, 5, 0, 2.5)])
+    with session_settings(spark, {BROADCAST_BYTES_KEY: "64"}):
+        sample_data.lines_in_sample_names(spark, str(tmp_path)).explain()
+    assert "salt" not in capsys.readouterr().out
+
+
 def test_the_fit_recovers_the_generated_line(tables, tmp_path):
     specs = valid_specs(tables, min_samples=2)
     results = tables.run(sample_data.generate_and_recover_line, out_dir=str(tmp_path))
