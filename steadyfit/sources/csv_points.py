@@ -9,6 +9,7 @@ that is absent or not a finite decimal number is null; no line is dropped or rai
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,19 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
 
     Short files are read in one piece and parsed where they are read. Long ones are read in splits.
     """
-    is_short = F.col("_metadata.file_size") <= settings.max_whole_file_bytes(spark)
-    whole = spark.read.options(**_TEXT_OPTIONS).text(path, wholetext=True)
-    rows = _parse_whole_files(whole.filter(is_short).selectExpr(*_TEXT_COLUMNS))
+    is_short = F.col("file_size") <= settings.max_whole_file_bytes(spark)
+
+    def read(reader: DataFrameReader, wholetext: bool) -> DataFrame:
+        text = reader.options(**_TEXT_OPTIONS).text(path, wholetext=wholetext)
+        return text.selectExpr(*_TEXT_COLUMNS, "_metadata.file_size")
+
+    whole = scan_files(spark, partial(read, wholetext=True))
+    rows = _parse_whole_files(whole.filter(is_short))
     # The filter is applied to the listing, so this reads no file.
     if not whole.filter(~is_short).rdd.getNumPartitions():
         return rows
-    long_files = spark.read.options(**_TEXT_OPTIONS).text(path).filter(~is_short)
-    return rows.union(_parse_splits(long_files.selectExpr(*_TEXT_COLUMNS)))
+    long_files = scan_files(spark, partial(read, wholetext=False)).filter(~is_short)
+    return rows.union(_parse_splits(long_files))
 
 
 def stream_text(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:

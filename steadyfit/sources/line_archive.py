@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyfit import settings
@@ -12,6 +13,7 @@ from steadyfit.functions.naming import named
 from steadyfit.operators.lookup import Lookup
 from steadyfit.sources.commits import CommitFolder
 from steadyfit.sources.csv_points import WITHOUT_CHECKSUM_FILES, read_points
+from steadyfit.sources.small_files import is_mounted, write_to_mount
 from steadyfit.sources.workspace import hadoop_path
 
 SOURCE_FILE = ["csv_path", "file_no"]
@@ -38,7 +40,7 @@ class LineArchive:
 
     def read_points(self, root: str) -> DataFrame:
         """Write all files to a new folder under `root`, and parse each by its header."""
-        folder = CommitFolder(self.spark, root).commit(self._writer(self._files).text, full=True)
+        folder = CommitFolder(self.spark, root).commit(partial(self._write, self._files), full=True)
         return self.identify(read_points(self.spark, folder))
 
     def deliver(self, inbox: str, staging: str, done: DataFrame) -> Iterator[None]:
@@ -52,7 +54,7 @@ class LineArchive:
             return
         n_deliveries = due.measured["total"] // settings.max_batch_bytes(self.spark) + 1
         n_deliveries, name = min(n_deliveries, due.n_rows), uuid.uuid4().hex
-        self._writer(due, n_deliveries).text(f"{staging}/{name}")
+        self._write(due, f"{staging}/{name}", n_deliveries)
         for delivery in range(n_deliveries):
             files, staged = hadoop_path(self.spark, f"{staging}/{name}/delivery={delivery}")
             _, delivered = hadoop_path(self.spark, f"{inbox}/{name}-{delivery}")
@@ -67,18 +69,21 @@ class LineArchive:
         known = self._files.by(["file_key"]).join(rows.selectExpr("*", file_key))
         return known.select(*SOURCE_FILE, *(name for name in rows.columns if name != "file"))
 
-    def _writer(self, files: Lookup, n_deliveries: int = 1) -> DataFrameWriter:
+    def _write(self, files: Lookup, folder: str, n_deliveries: int = 1) -> None:
         """Each part of a file goes to a task of its own, and the header goes to all of them."""
         own_part, every_part = "array(pmod(xxhash64(line_no), n_parts))", "sequence(0, n_parts - 1)"
         part = F.expr(f"explode(if(line_no = header_no, {every_part}, {own_part})) AS part")
         task = F.expr(f"int(pmod(hash(file) + part, {self._n_tasks}))")
-        return (
+        by = ["delivery", "file"]
+        lines = (
             files.join(self._lines)
             .select(F.col("file_key").alias("file"), part, "line_no", "line_text")
             .repartitionById(self._n_tasks, task)
             .withColumn("delivery", F.pmod(F.xxhash64("file"), n_deliveries))
-            .sortWithinPartitions("delivery", "file", "line_no")
-            .select("delivery", "file", "line_text")
-            .write.options(**WITHOUT_CHECKSUM_FILES)
-            .partitionBy("delivery", "file")
+            .sortWithinPartitions(*by, "line_no")
+            .select(*by, "line_text")
         )
+        if is_mounted(self.spark, folder):
+            write_to_mount(lines, folder, by, F.expr("nvl(line_text, '')"), "txt")
+        else:
+            lines.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*by).text(folder)

@@ -7,7 +7,8 @@ import pytest
 from steadyfit.plans import point_files
 from steadyfit.settings import GROUP_ROWS_KEY, WHOLE_FILE_BYTES_KEY
 from steadyfit.sources.csv_points import read_points
-from tests.support import session_settings
+from tests.awkward_tables import write_table
+from tests.support import STOCK_LISTING, session_settings, stage_widths
 
 IN_SPLITS = {WHOLE_FILE_BYTES_KEY: "0", "spark.sql.files.maxPartitionBytes": "700"}
 
@@ -40,6 +41,25 @@ def test_short_and_long_files_are_read_together(awkward):
         awkward.assert_matches_sql(point_files.scan_point_files)
 
 
+def test_fitting_many_files_takes_few_tasks(spark, tmp_path):
+    lines = [
+        (f"points-{i}.csv", 0, line_no, text)
+        for i in range(600)
+        for line_no, text in enumerate(["x,y", f"0,{i}"] if i % 2 else ["y,x", f"{i},0"])
+    ]
+    write_table(tmp_path / "csv_lines.parquet", "csv_lines", lines)
+    with session_settings(spark, STOCK_LISTING), stage_widths(spark) as widths:
+        fits = point_files.fit_line_accumulate(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert {fit.csv_path: fit.b for fit in fits} == {f"points-{i}.csv": i for i in range(600)}
+    assert len([*tmp_path.glob("out/files/*/*/file=*/part-*")]) == 600
+    assert max(widths) <= 4 * max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_an_archive_is_also_restored_to_a_store(awkward, monkeypatch):
+    monkeypatch.setattr("steadyfit.sources.line_archive.is_mounted", lambda *_: False)
+    awkward.assert_matches_sql(point_files.scan_point_files)
+
+
 def test_short_files_are_parsed_without_a_shuffle(spark, tmp_path, capsys):
     (tmp_path / "short.csv").write_text("x,y\n1,2\n")
     read_points(spark, str(tmp_path)).explain()
