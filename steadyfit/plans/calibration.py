@@ -1,15 +1,19 @@
 """The job that fuses several sensors' readings, by finding their offsets along with the lines."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyfit.functions.lines import capped_loss, signed_residual
 from steadyfit.functions.naming import named
 from steadyfit.functions.numeric import all_finite, stable_sum
+from steadyfit.kernels.offsets import judge_offset
 from steadyfit.operators.consensus import best_in
 from steadyfit.operators.draws import Search, draws_to_reach
 from steadyfit.operators.groups import Groups, by_size
 from steadyfit.operators.lookup import Lookup, lookup_join
+from steadyfit.operators.tiles import map_packed, pack
 from steadyfit.settings import CUTOFF, SEED
 from steadyfit.sources.commits import publish
 from steadyfit.sources.tables import SET, usable_points
@@ -21,6 +25,9 @@ _SENSOR = ["sensor_id"]
 _STEPS = 1000
 _FARTHEST_STEP = 1e17
 
+# A sensor's steps are summed in stretches of this many, one of which has 0 in its middle.
+_STRETCH = 8 * _STEPS
+
 # A set changes its line only for one that saves each point this many steps on average.
 _LINE_GAIN = 2.25
 
@@ -39,7 +46,8 @@ def calibrate_sensors_and_fit(
 
     A sensor costs its points' losses in all sets plus the size of its offset, so it keeps 0 unless
     other sensors contradict it. Lines and offsets are improved in turn. Every change lowers the
-    total cost by a set amount, and the job ends when neither has such a change left.
+    total cost by a set amount, and the job ends when neither has such a change left. Only the sets
+    of a sensor that moved, and the sensors of a set whose line changed, are looked at again.
     """
     search = Search(draws_to_reach(0.02), cutoff, seed)
     path = f"{job_folder(spark, 'calibration', out_dir)}/corrected_points"
@@ -50,19 +58,26 @@ def calibrate_sensors_and_fit(
         first_fits = by_size(points, SET, lambda sets: best_in(sets, search))
         or_level = {name: F.when(all_finite("a", "b"), F.col(name)).otherwise(0) for name in "ab"}
         lines = Lookup(first_fits.select("set_id", *named(or_level)), SET)
-        offsets = Lookup(points.selectExpr("sensor_id", "0L AS offset_steps").distinct(), _SENSOR)
+        links = store(points.select("set_id", "sensor_id").distinct())
+        at_zero = links.selectExpr("sensor_id", "0L AS offset_steps").distinct()
+        better = _better_offsets(lines.join(points), at_zero, cutoff)
         while True:
-            better = _better_offsets(lines.join(points), offsets.rows, cutoff)
             offsets = Lookup(better, _SENSOR, n_moved="count_if(has_moved)")
             if not offsets.measured["n_moved"]:
                 break
-            corrected = offsets.join(points).withColumn("y", F.col("y") - offset)
-            touched = corrected.filter("has_moved").select(SET).distinct()
+            sets = _linked(links, offsets.rows.filter("has_moved").select(_SENSOR), SET)
+            corrected = offsets.join(sets.join(points)).withColumn("y", F.col("y") - offset)
             with scratch_scope(spark):
-                better = _better_lines(lookup_join(corrected, touched, SET), lines.rows, search)
+                better = _better_lines(corrected, lines.rows, search)
                 lines = Lookup(better, SET, n_changed="count_if(is_changed)")
             if not lines.measured["n_changed"]:
                 break
+            sensors = _linked(links, lines.rows.filter("is_changed").select(SET), _SENSOR)
+            due, settled = (sensors.join(offsets.rows, how) for how in ("left_semi", "left_anti"))
+            better = _better_offsets(lines.join(sensors.join(points)), due, cutoff)
+            settled = settled.withColumn("has_moved", F.lit(False))
+            # A bare union would add partitions with every pass.
+            better = better.unionByName(settled).repartition(*_SENSOR)
         results = {"sensor_offset": offset, "corrected_y": F.col("y") - offset}
         corrected = offsets.join(lines.join(points))
         corrected = publish(corrected.select(*points.columns, "a", "b", *named(results)), path)
@@ -72,6 +87,11 @@ def calibrate_sensors_and_fit(
     return losses.groupBy("set_id", "sensor_id").agg(*named(summary))
 
 
+def _linked(links: DataFrame, chosen: DataFrame, keys: list[str]) -> Lookup:
+    """The sets of the chosen sensors, or the sensors of the chosen sets."""
+    return Lookup(lookup_join(links, chosen, chosen.columns).select(keys).distinct(), keys)
+
+
 def _better_lines(corrected: DataFrame, lines: DataFrame, search: Search) -> DataFrame:
     """Every set's line, and whether it `is_changed` to a clearly better fit of the given points."""
 
@@ -80,7 +100,7 @@ def _better_lines(corrected: DataFrame, lines: DataFrame, search: Search) -> Dat
         return best_in(sets, search).join(losses.aggregate(so_far=stable_sum("loss")), SET)
 
     gain = f"so_far - total_score > n_rows * {_LINE_GAIN * search.cutoff / _STEPS}d"
-    fits = by_size(corrected.select("set_id", "point_id", "x", "y"), SET, refit)
+    fits = by_size(store(corrected.select("set_id", "point_id", "x", "y")), SET, refit)
     fits = fits.filter(F.expr(gain) & all_finite("a", "b"))
     fits = fits.selectExpr("set_id", "struct(a, b) AS fit")
     return lines.join(fits, SET, "left").selectExpr(
@@ -95,7 +115,22 @@ def _better_offsets(points: DataFrame, offsets: DataFrame, cutoff: float) -> Dat
     """
     step = F.rint(signed_residual() * _STEPS / cutoff)
     step = F.greatest(F.least(step, F.lit(_FARTHEST_STEP)), F.lit(-_FARTHEST_STEP)).cast("bigint")
-    seen = points.select("sensor_id", *named({"step": step, "n": "1L", "is_current": "false"}))
+
+    def judge(sensors: Groups) -> DataFrame:
+        held = sensors.share_of(offsets.select("sensor_id", "offset_steps"))
+        if sensors.is_large:
+            return _judge_by_histogram(sensors.rows, held)
+        packed = pack(sensors.rows, _SENSOR).join(held.hint("shuffle_hash"), _SENSOR)
+        kernel = partial(judge_offset, reach=_STEPS)
+        return map_packed(packed, _SENSOR, kernel, "offset_steps BIGINT, has_moved BOOLEAN")
+
+    steps = store(points.select("sensor_id", step.alias("step")))
+    return by_size(steps, _SENSOR, judge, reads_once=True)
+
+
+def _judge_by_histogram(steps: DataFrame, offsets: DataFrame) -> DataFrame:
+    """`_better_offsets` for sensors that have more points than one task takes."""
+    seen = steps.selectExpr("sensor_id", "step", "1L AS n", "false AS is_current")
     tried = offsets.selectExpr("sensor_id", "stack(2, 0L, 0L, false, offset_steps, 0L, true)")
     counts = {"n": "sum(n)", "is_current": "bool_or(is_current)"}
     histogram = seen.union(tried).groupBy("sensor_id", "step").agg(*named(counts))
@@ -117,8 +152,8 @@ def _better_offsets(points: DataFrame, offsets: DataFrame, cutoff: float) -> Dat
 def _with_saving(histogram: DataFrame) -> DataFrame:
     """Each step's `saving`: by how many steps its sensor's points stay within the cutoff of it.
 
-    That is a second difference of running sums. They run over stretches of one cutoff and their two
-    neighbours, so no task holds more than some thousand steps of a sensor.
+    That is a second difference of running sums. They run over a stretch and one cutoff on either
+    side of it, so no task holds more than some thousand steps of a sensor, and few are held twice.
     """
     in_stretch = Window.partitionBy("sensor_id", "stretch").orderBy("place")
 
@@ -128,9 +163,14 @@ def _with_saving(histogram: DataFrame) -> DataFrame:
         return F.zeroifnull((F.col("place") + reach) * n - moment)
 
     saving = distances_up_to(_STEPS) - 2 * distances_up_to(0) + distances_up_to(-_STEPS)
+    own_place = f"pmod(step + {_STRETCH // 2}, {_STRETCH})"
+    shifts = (
+        f"CASE WHEN {own_place} < {_STEPS} THEN array(0, {_STRETCH})"
+        f" WHEN {own_place} >= {_STRETCH - _STEPS} THEN array(0, -{_STRETCH}) ELSE array(0) END"
+    )
     return (
-        histogram.selectExpr("*", f"explode(array(-{_STEPS}, 0, {_STEPS})) AS shift")
-        .selectExpr("*", f"pmod(step, {_STEPS}) + shift AS place", "step - place AS stretch")
+        histogram.selectExpr("*", f"explode({shifts}) AS shift")
+        .selectExpr("*", f"{own_place} + shift AS place", "step - place AS stretch")
         .withColumn("saving", saving)
         .filter("shift = 0")
     )

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from steadyfit import read_output
+from steadyfit.plans import calibration
 from steadyfit.plans.calibration import calibrate_sensors_and_fit
 from tests import brute_force as brute
 from tests.awkward_tables import at, write_table
@@ -46,3 +47,47 @@ def test_a_planted_offset_is_found_and_corrected(spark, tmp_path, either_size):
     corrected = read_output(spark, f"{tmp_path}/out/corrected_points").toPandas()
     assert len(corrected) == 90
     assert list(corrected.corrected_y) == pytest.approx(list(corrected.set_id * corrected.x))
+
+
+def test_sensors_whose_lines_stay_are_judged_once(spark, tmp_path, monkeypatch):
+    # Made-up readings. Sensor 2 reads 35 too high, so set 1, which it has alone, gets a new line.
+    feeds = [(0, 1, 60), (0, 2, 30), (1, 2, 10), (2, 3, 50)]
+    rows = [
+        (100 * feed + x, set_id, sensor_id, x, x + 35 * (sensor_id == 2), at(0), at(0))
+        for feed, (set_id, sensor_id, n_points) in enumerate(feeds)
+        for x in range(n_points)
+    ]
+    write_table(tmp_path / "sample_points.parquet", "sample_points", rows)
+    judged, better_offsets = [], calibration._better_offsets
+
+    def note_sensors(points, *rest):
+        judged.append({point.sensor_id for point in points.collect()})
+        return better_offsets(points, *rest)
+
+    monkeypatch.setattr(calibration, "_better_offsets", note_sensors)
+    result = calibrate_sensors_and_fit(spark, str(tmp_path)).toPandas()
+    assert set(zip(result.sensor_id, result.sensor_offset)) == {(1, 0), (2, 35), (3, 0)}
+    assert not result.total_score.any()
+    assert judged == [{1, 2, 3}, {2}]
+
+
+def test_savings_are_exact_across_stretches(spark):
+    near_edges = np.arange(-13_000, 13_001, 1000)[:, None] + np.array([-1, 0, 1, 400])
+    steps = np.array([*near_edges.flat, -(10**17), 10**17 - 1, 10**17])
+    counts = np.arange(len(steps)) % 7
+    rows = [(1, int(step), int(n)) for step, n in zip(steps, counts)]
+    histogram = spark.createDataFrame(rows, "sensor_id BIGINT, step BIGINT, n BIGINT")
+    found = calibration._with_saving(histogram).select("step", "saving").collect()
+    savings = (1000 - np.abs(steps - steps[:, None])).clip(min=0) @ counts
+    assert sorted(found) == sorted(zip(steps, savings))
+
+
+def test_offsets_follow_ties_and_far_residuals_at_either_size(spark, either_size):
+    # Made-up residuals. At a cutoff of 1000, each is its own number of steps.
+    residuals = {1: [-3000, 3000] * 9, 2: [1e300] * 200 + [700] * 9, 3: [51] * 9, 4: [5e9] * 9}
+    rows = [(sensor_id, float(y)) for sensor_id, own in residuals.items() for y in own]
+    points = spark.createDataFrame(rows, "sensor_id BIGINT, y DOUBLE")
+    points = points.selectExpr("*", "0d AS x", "0d AS a", "0d AS b")
+    held = spark.range(1, 5).selectExpr("id AS sensor_id", "50L AS offset_steps")
+    judged = calibration._better_offsets(points, held, cutoff=1000).collect()
+    assert sorted(judged) == [(1, -3000, True), (2, 700, True), (3, 50, False), (4, 0, True)]
