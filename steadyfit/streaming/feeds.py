@@ -39,13 +39,15 @@ class SeenPoints:
         """A handler that passes on each point once, and skips a batch that has none."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
+            different = batch.dropDuplicates(["point_id"])
             points, found = materialize_and_measure(
-                batch.dropDuplicates(["point_id"]), store, days=f"collect_set({self.day})"
+                different, store, n_rows="count(*)", days=f"collect_set({self.day})"
             )
             if batch_id > 0:
                 earlier = self.before(batch_id, found["days"], like=points)
-                points = store(points.join(earlier, "point_id", "left_anti"))
-            if not points.isEmpty():
+                unseen = points.join(earlier, "point_id", "left_anti")
+                points, found = materialize_and_measure(unseen, store, n_rows="count(*)")
+            if found["n_rows"]:
                 self._record(points, batch_id)
                 handle(points, batch_id)
 
@@ -88,29 +90,34 @@ def catch_up(stream: DataFrame, handle: Handler, out_dir: str) -> None:
         query.stop()
 
 
-def time_span(points: DataFrame, margin: str) -> tuple[Column, Column]:
-    """The first and last `observed_at`, widened by a margin, as literals that can skip files."""
+def time_span(rows: DataFrame, margin: str, time: str = "observed_at") -> tuple[Column, Column]:
+    """The first and last `time`, widened by a margin, as literals that can skip files."""
     ends = (
-        f"string({end}(observed_at) {sign} INTERVAL {margin})"
+        f"string({end}({time}) {sign} INTERVAL {margin})"
         for end, sign in (("min", "-"), ("max", "+"))
     )
-    first, last = (F.lit(end).cast("timestamp_ntz") for end in points.selectExpr(*ends).first())
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in rows.selectExpr(*ends).first())
     return first, last
 
 
 def plus_stored(
-    added: DataFrame, table: UpsertTable, sums: Sequence[str], within: Column | None = None
+    added: DataFrame,
+    table: UpsertTable,
+    sums: Sequence[str],
+    within: Callable[[DataFrame], Column] | None = None,
 ) -> DataFrame:
     """A batch's `sums` by the table's keys, plus those that the table holds for the same keys.
 
-    `within` is a condition on the keys that all the batch's rows meet, so that files are skipped.
+    From the batch's sums, `within` makes a condition on the keys that they all meet, so that files
+    are skipped. It is not called while the table has no files.
     """
     if not table.exists():
         return added.select(*table.keys, *sums)
     touched = Lookup(added.select(*table.keys, *sums), table.keys)
+    is_near = within(touched.rows) if within else F.lit(True)
 
     def only_touched(rows: DataFrame) -> DataFrame:
-        return touched.join(rows if within is None else rows.filter(within), "left_semi")
+        return touched.join(rows.filter(is_near), "left_semi")
 
     both = touched.rows.unionByName(table.read(only_touched).select(touched.rows.columns))
     return both.groupBy(table.keys).agg(*(F.sum(name).alias(name) for name in sums))

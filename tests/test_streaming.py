@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from steadyfit.plans import point_files
 from steadyfit.settings import BATCH_BYTES_KEY
-from steadyfit.streaming import fitting, monitoring
+from steadyfit.sources.commits import read_output
+from steadyfit.streaming import feeds, fitting, monitoring
 from tests.awkward_tables import at, write_table
 from tests.brute_force import assert_good_line, groups_with_a_line
 from tests.support import assert_same_rows, session_settings, stop_before_write
@@ -87,6 +88,39 @@ def test_late_and_untimed_points_are_set_aside(awkward, tmp_path):
     assert sorted(set_aside.point_id) == sorted(points.point_id[~is_on_time])
 
 
+def test_the_hours_to_revise_are_found_without_reading_the_points_again(
+    spark, tmp_path, monkeypatch
+):
+    time_span, rows_read = feeds.time_span, []
+
+    def counted(rows, *args):
+        rows_read.append(rows.count())
+        return time_span(rows, *args)
+
+    monkeypatch.setattr(feeds, "time_span", counted)
+    for delivery, minutes in enumerate([[0, 1, 119, 500], [57, 58, 59, 60, 61]]):
+        deliver_outliers(tmp_path, delivery, minutes)
+        hours = monitoring.stream_hourly_fit_quality(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [hour.n_points for hour in hours.orderBy("hour_start").collect()] == [5, 3, 1]
+    assert rows_read == [2]
+
+
+def test_batches_of_odd_points_of_copies_and_of_nothing(spark, tmp_path):
+    def point(point_id, set_id=1, y=5, observed=0, received=0):
+        return point_id, set_id, None, 0, y, at(observed), at(received)
+
+    first = [point(1), point(1), point(None), point(2, set_id=None), point(3, y=None)]
+    not_on_time = [point(4, observed=None), point(5, received=61)]
+    write_table(tmp_path / "point_sets.parquet", "point_sets", [(1, None, 0, 0, at(0), None)])
+    for delivery, rows in enumerate([[], first, [point(1)], not_on_time]):
+        write_table(tmp_path / f"sample_points.parquet/{delivery}.parquet", "sample_points", rows)
+        hours = monitoring.stream_hourly_fit_quality(spark, str(tmp_path), f"{tmp_path}/out")
+    assert hours.collect() == [(1, at(0), 3, 2, 10, False)]
+    set_aside = read_output(spark, f"{tmp_path}/out/set_aside")
+    assert sorted(row.point_id for row in set_aside.collect()) == [4, 5]
+    assert len(list((tmp_path / "out/hours").iterdir())) == 2
+
+
 def test_window_fits(tables):
     points = tables.sql(
         """
