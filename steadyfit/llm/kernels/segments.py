op9_exact_top_k: tighten the bounds before scoring pairs

Symptom: The search for nearest embeddings took 629 CPU seconds a GB, 445 of them in Python.
Evidence: The scoring stage took 10 task seconds with only 1 in the JVM; most pairs passed the segment bounds and were then copied, scored and sorted.
Fix: End the coarse-to-fine bounds with a level of single components, so that only pairs that can reach the top k get an integer score and a rank.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 369 -> 348 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3550 -> 791 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 87 -> 14 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 0.6 GB of input CPU 349 -> 333 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,8 @@
 Cut two vectors into segments of n components. Their squared distance is at least the sum over the
 segments of `n * ((mean - mean')² + (deviation - deviation')²)`. As the lengths are known, that
 bounds the inner product from above by the sum of `n * (mean * mean' + deviation * deviation')`.
-Finer segments cost more and bound more tightly.
+Finer segments cost more and bound more tightly. The finest are single components, which are their
+own means and have no deviation, so only rounding parts that bound from the integer score.
 """
 
 from typing import NamedTuple
@@ -24,7 +25,7 @@ _COMPONENTS_AT_ONCE = 1 << 20
 
 
 class _Rows(NamedTuple):
-    """A tile's vectors with their ids, lengths and `segment_statistics`."""
+    """A tile's vectors with their ids, lengths and the rows that bound them, coarse to fine."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -36,7 +37,8 @@ def search_tile(tile: pa.RecordBatch, k: int) -> dict:
     """Each query's best `k` candidates, leaving out those with its own id."""
     is_query, ids = np.array(tile["is_query"]), tile["vec_id"].to_numpy()
     vectors = _as_matrix(tile["vector"])
-    rows = _Rows(ids, vectors, np.linalg.norm(vectors, axis=1), segment_statistics(vectors))
+    levels = [*segment_statistics(vectors), vectors]
+    rows = _Rows(ids, vectors, np.linalg.norm(vectors, axis=1), levels)
     queries, candidates = np.flatnonzero(is_query), _contenders(rows, np.flatnonzero(~is_query), k)
     growing = k << np.arange((_LARGEST_WAVE // k).bit_length())
     waves = np.split(candidates, [*growing, *range(_LARGEST_WAVE, len(candidates), _LARGEST_WAVE)])
@@ -87,7 +89,7 @@ def _survivors(
     is_open = rows.ids[queries, None] != rows.ids[candidates]
     bars = to_beat - _SLACK * rows.lengths[queries] * rows.lengths[candidates].max(initial=0)
     for statistics in rows.levels:
-        is_open &= statistics[queries] @ statistics[candidates].T >= bars[:, None]
+        is_open &= _bounds(statistics, queries, candidates) >= bars[:, None]
         asking, alive = is_open.any(axis=1), is_open.any(axis=0)
         queries, bars, candidates = queries[asking], bars[asking], candidates[alive]
         is_open = is_open[asking].compress(alive, axis=1)
@@ -95,6 +97,11 @@ def _survivors(
     return queries[down], candidates[across]
 
 
+def _bounds(statistics: np.ndarray, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """One level's bound for each query and candidate, in doubles, as integers could overflow."""
+    return np.matmul(statistics[queries], statistics[candidates].T, dtype=float)
+
+
 def _exact(rows: _Rows, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The inner products of pairs of rows. One beyond 64 bits becomes the nearest that fits."""
     vectors, scores = rows.vectors, np.empty(len(left), np.int64)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from steadyfit.llm.kernels import segments
 from steadyfit.llm.kernels.segments import search_tile, segment_statistics
 from steadyfit.llm.vector_search import top_inner_products
 from tests.llm import brute_force
@@ -45,6 +46,43 @@ def test_a_tile_of_many_waves_and_many_copies():
     assert search_tile(tile, 5)["vec_id"].tolist() == best.ravel().tolist()
 
 
+def tile_of(vectors: np.ndarray, n_queries: int) -> pa.RecordBatch:
+    """All the vectors as candidates, and the first of them again as queries."""
+    rows = [*range(len(vectors)), *range(n_queries)]
+    is_query = np.arange(len(rows)) >= len(vectors)
+    return pa.record_batch({"vec_id": rows, "vector": list(vectors[rows]), "is_query": is_query})
+
+
+def test_the_bounds_leave_few_pairs_to_score_even_among_rough_vectors(monkeypatch):
+    exact, n_scored = segments._exact, []
+
+    def counted(rows, left, right):
+        n_scored.append(len(left))
+        return exact(rows, left, right)
+
+    monkeypatch.setattr(segments, "_exact", counted)
+    search_tile(tile_of(np.random.default_rng(0).integers(-500, 500, (4000, 64)), 50), 10)
+    assert 50 * 10 <= sum(n_scored) < 0.05 * 50 * 4000
+
+
+def test_scores_that_doubles_cannot_tell_apart_are_ranked_exactly():
+    vectors = np.array([[2**30, 1], *([2**30, n] for n in range(1, 100))])
+    hits = search_tile(tile_of(vectors, 1), 3)
+    assert hits["vec_id"].tolist() == [99, 98, 97]
+    assert hits["score"].tolist() == [2**60 + 99, 2**60 + 98, 2**60 + 97]
+
+
+@pytest.mark.parametrize("kind", ["FLOAT", "DOUBLE"])
+def test_one_unusable_component_in_any_place_drops_the_row(spark, kind):
+    unusable = [None, float("nan"), float("inf"), float("-inf")]
+    spoiled = [vector for x in unusable for vector in ([x], [x, 1.0], [1.0, x], [None, x])]
+    usable = [(0, [1.0, -0.0]), (1, [0.5]), (1, [0.5]), (2, [])]
+    vectors = [*usable, (None, [1.0]), (3, None), *enumerate(spoiled, 4)]
+    rows = spark.createDataFrame(vectors, f"vec_id INT, embedding ARRAY<{kind}>")
+    hits = top_inner_products(rows.filter("vec_id = 0 OR vec_id > 2"), rows)
+    assert sorted(map(tuple, hits.collect())) == [(0, 1, 1, 2**19), (0, 2, 1, 2**19), (0, 3, 2, 0)]
+
+
 def test_odd_vectors_and_fewer_candidates_than_asked(spark):
     unusable = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [[], [0.0, 0.0], [-0.0001], [1.0, 2.0, 3.0], [3e6, -1.0], [-1.0, 0.5]]
