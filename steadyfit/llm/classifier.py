op2_quality_classifier: shuffle the training examples once

Symptom: Training and scoring on 0.51 GB wrote and read 543 MB of shuffle.
Evidence: The sampled texts (66 MB) were shuffled four times and the label ids twice, and each of three merges shuffled about 91 MB of changes that were hardly summed first.
Fix: Store the usable labels, compare texts only if an id repeats, and deal the shards once, three to a task, onto the executors' disks for all merges.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 683 -> 542 s, shuffle 0.51 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.48 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 76 -> 46 MB; at 6 GB of input CPU 1357 -> 1188 s, shuffle 0.54 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.41 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 92 -> 92 MB; with hot keys, at 0.6 GB of input CPU 472 -> 368 s, shuffle 0.20 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 76 -> 42 MB.

@@ -1,9 +1,11 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
 Shards of the examples learn side by side with follow-the-regularised-leader updates, and their
-states are averaged in between. Only that state, whose size is fixed, passes between the tasks.
+states are averaged in between. The examples are dealt out once; after that only the state, whose
+size is fixed, passes between the tasks.
 """
 
+import math
 from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
@@ -14,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyfit.functions.seeded import uniform
-from steadyfit.llm.frames import or_empty, per_block, per_text, tasks_for, with_fields
+from steadyfit.llm.frames import dealt_once, or_empty, per_block, per_text, tasks_for, with_fields
 from steadyfit.llm.kernels import logistic
 from steadyfit.llm.kernels.logistic import Training
 from steadyfit.sources.workspace import materialize_and_measure, scratch_scope, store
 
 _SHARD_BYTES = 6 << 20
+# A task adds up the changes of its shards, and so sends at most one row per weight for all of them.
+_SHARDS_PER_TASK = 3
 
 
 class Classifier(NamedTuple):
@@ -49,24 +53,23 @@ def train_classifier(
     Without examples all weights are 0, which scores 0.5. The sample of `training.max_examples`
     labels is broadcast, so the documents are not shuffled. One seed gives one model.
     """
-    spark, chosen = docs.sparkSession, _sampled_labels(docs, labels, training)
+    spark = docs.sparkSession
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     state = np.zeros((2, 1 << training.hash_bits))
     with scratch_scope(spark):
-        examples, totals = materialize_and_measure(
-            texts.join(F.broadcast(chosen), "doc_id").distinct(),
-            store,
-            n_bytes="coalesce(sum(octet_length(text)), 0)",
-        )
+        chosen = _sampled_labels(docs, labels, training)
+        examples, n_bytes = _different_examples(texts.join(F.broadcast(chosen), "doc_id"))
+        n_blocks = n_bytes // _SHARD_BYTES + 1
         ticket = F.xxhash64("doc_id", "text", "label")
-        block = F.pmod(ticket, totals["n_bytes"] // _SHARD_BYTES + 1)
+        block = F.pmod(ticket, n_blocks)
         shards = examples.select("text", "label", ticket.alias("ticket"), block.alias("block"))
-        n_shards = shards.select("block").distinct().count()
-        n_tasks = tasks_for(spark, totals["n_bytes"])
-        for merge in range(training.n_merges if n_shards else 0):
-            learn = partial(logistic.learn_shard, state=state, training=training, merge=merge)
-            changes = per_block(shards, learn, "column INT, z DOUBLE, n DOUBLE", n_tasks)
-            state = state + _summed(changes, state.shape) / n_shards
+        n_tasks = min(tasks_for(spark, n_bytes), math.ceil(n_blocks / _SHARDS_PER_TASK))
+        with dealt_once(shards, n_tasks) as dealt:
+            n_shards = dealt.select("block").distinct().count()
+            for merge in range(training.n_merges if n_shards else 0):
+                learn = partial(logistic.learn_shard, state=state, training=training, merge=merge)
+                changes = per_block(dealt, learn, "column INT, z DOUBLE, n DOUBLE", n_tasks=None)
+                state = state + _summed(changes, state.shape) / n_shards
     return Classifier(logistic.leader(*state, training), training)
 
 
@@ -90,12 +93,22 @@ def _sampled_labels(docs: DataFrame, labels: DataFrame, training: Training) -> D
         .distinct()
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
+    usable, totals = materialize_and_measure(usable, store, n_rows="count(*)")
     ticket = uniform(training.seed, "example", "doc_id")
-    ample_share = (2 * training.max_examples + 100) / max(usable.count(), 1)
+    ample_share = (2 * training.max_examples + 100) / max(totals["n_rows"], 1)
     contenders = usable.filter(ticket < ample_share)
     return contenders.orderBy(ticket, "doc_id", "label").limit(training.max_examples)
 
 
+def _different_examples(labelled: DataFrame) -> tuple[DataFrame, int]:
+    """The different rows, stored, and their bytes of text. Texts move only if an id repeats."""
+    sizes = {"n_rows": "count(*)", "n_bytes": "coalesce(sum(octet_length(text)), 0)"}
+    examples, totals = materialize_and_measure(labelled, store, **sizes)
+    if examples.select("doc_id", "label").distinct().count() < totals["n_rows"]:
+        examples, totals = materialize_and_measure(examples.distinct(), store, **sizes)
+    return examples, totals["n_bytes"]
+
+
 def _summed(changes: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """The shards' changes, added as decimals so that their order does not matter."""
     sums = (F.sum(F.col(name).cast("decimal(28, 15)")).cast("double") for name in ("z", "n"))

@@ -3,9 +3,11 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -143,12 +145,13 @@ def per_block(
     rows: DataFrame,
     kernel: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    n_tasks: int,
+    n_tasks: int | None,
     pack_bytes: int = 0,
 ) -> DataFrame:
     """The rows that the kernel makes from the rows of each `block`, which must be bounded.
 
-    With `pack_bytes`, it gets as many whole blocks at once as reach that size.
+    With `pack_bytes`, it gets as many whole blocks at once as reach that size. `n_tasks` is None
+    for rows from `dealt_once`, which are in place already.
     """
     layout = _arrow_schema(schema)
 
@@ -164,8 +167,22 @@ def per_block(
             yield pa.record_batch(kernel(pa.concat_batches(pack)), layout)
         _return_freed_memory()
 
-    by_block = rows.repartition(n_tasks, "block").sortWithinPartitions("block")
-    return by_block.mapInArrow(apply, schema)
+    if n_tasks is not None:
+        rows = rows.repartition(n_tasks, "block").sortWithinPartitions("block")
+    return rows.mapInArrow(apply, schema)
+
+
+@contextmanager
+def dealt_once(rows: DataFrame, n_tasks: int) -> Iterator[DataFrame]:
+    """The rows on the executors' disks, for several calls of `per_block` with one shuffle in all.
+
+    Blocks are numbered from 0 and go to the tasks in turn, as a hash would spread few unevenly.
+    """
+    dealt = rows.repartitionById(n_tasks, F.col("block").cast("int")).sortWithinPartitions("block")
+    try:
+        yield dealt.persist(StorageLevel.DISK_ONLY)
+    finally:
+        dealt.unpersist()
 
 
 def tasks_for(spark: SparkSession, n_bytes: int | None) -> int:

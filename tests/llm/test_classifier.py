@@ -3,7 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from steadyfit.llm import frames
 from steadyfit.llm.classifier import Classifier, Training, score_quality, train_classifier
 from steadyfit.llm.kernels import logistic
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -40,6 +42,49 @@ def test_order_repeats_and_unusable_labels_change_nothing(spark):
     np.testing.assert_array_equal(plain.weights, shuffled.weights)
 
 
+def test_merges_read_the_shards_where_they_lie(spark, monkeypatch):
+    plans, widths = [], []
+
+    def per_block(*args, **options):
+        changes = frames.per_block(*args, **options)
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        plans.append(plan.partition("InMemoryRelation")[0])
+        widths.append(changes.rdd.getNumPartitions())
+        return changes
+
+    docs, labels = labelled(spark, range(60))
+    n_bytes = docs.selectExpr("sum(octet_length(text))").first()[0]
+    monkeypatch.setattr("steadyfit.llm.classifier._SHARD_BYTES", n_bytes // 6 + 1)
+    monkeypatch.setattr("steadyfit.llm.classifier.per_block", per_block)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    train_classifier(docs, labels, Training(hash_bits=10, n_merges=2))
+    assert not any("Exchange" in plan or "Sort" in plan for plan in plans)
+    assert widths == [2, 2]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("repeats", [[], [(0, None), (0, ""), (1, prose(9, 1)), (1, prose(50, 2))]])
+def test_shards_of_odd_rows_are_averaged_as_on_one_machine(spark, monkeypatch, repeats):
+    monkeypatch.setattr("steadyfit.llm.classifier._SHARD_BYTES", 200)
+    training = Training(hash_bits=10, n_merges=2)
+    texts = [(0, None), (None, prose(9, 0)), *((n, prose(9, n)) for n in range(1, 20)), *repeats]
+    marks = [(n, float(n % 2)) for n in range(20)] + [(2, 1.0), (3, 1.0), (None, 1.0), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id BIGINT, text STRING")
+    labels = spark.createDataFrame(marks, "doc_id BIGINT, label DOUBLE")
+
+    examples = docs.fillna("").join(labels.dropna(), "doc_id").distinct()
+    rows = examples.withColumn("ticket", F.xxhash64("doc_id", "text", "label")).toPandas()
+    blocks = rows.ticket % (len("".join(rows.text).encode()) // 200 + 1)
+    shards = [pa.record_batch(shard.to_dict("list")) for _, shard in rows.groupby(blocks)]
+    state = np.zeros((2, 1 << training.hash_bits))
+    for merge in range(training.n_merges):
+        for change in [logistic.learn_shard(shard, state, training, merge) for shard in shards]:
+            state[:, change["column"]] += np.array([change["z"], change["n"]]) / len(shards)
+
+    weights = train_classifier(docs, labels, training).weights
+    np.testing.assert_allclose(weights, logistic.leader(*state, training), atol=1e-9)
+
+
 def test_without_examples_everything_scores_one_half(spark):
     docs, labels = labelled(spark, range(3))
     scored = score_quality(docs, train_classifier(docs, labels.limit(0)))

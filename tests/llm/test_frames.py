@@ -24,3 +24,14 @@ def test_a_block_reaches_its_kernel_whole_across_batches(spark):
     rows = spark.range(75_000).selectExpr("id % 5 AS block")
     sizes = frames.per_block(rows, measure, "block BIGINT, n BIGINT", n_tasks=2)
     assert sorted(sizes.collect()) == [(block, 15_000) for block in range(5)]
+
+
+def test_blocks_that_are_dealt_once_stay_whole_and_spread_evenly(spark):
+    def measure(block):
+        return {"block": [block["block"][0].as_py()], "n": [len(block)]}
+
+    with frames.dealt_once(spark.range(72_000).selectExpr("id % 6 AS block"), 3) as dealt:
+        sizes = frames.per_block(dealt, measure, "block BIGINT, n BIGINT", n_tasks=None)
+        for _ in range(2):
+            placed = sizes.withColumn("task", F.spark_partition_id()).collect()
+            assert sorted(placed) == [(block, 12_000, block % 3) for block in range(6)]
